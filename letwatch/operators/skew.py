@@ -1,0 +1,47 @@
+"""Joining values onto rows by a key that may hold a third of the table.
+
+One host runs a tenth of all listings, a few placeholder licences are on many more, and over half
+of the listings have no licence number at all. A window or a plain shuffle join on such keys would
+leave that share of the work to one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from letwatch.session import shuffle_partitions
+
+# Several salts per partition even out the ones that hash to the same partition.
+_SALTS_PER_PARTITION = 4
+
+
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    totals: Sequence[Column] = (),
+    lookup: DataFrame | None = None,
+) -> DataFrame:
+    """Add to each row the aggregates `totals` of its group, and the group's row of `lookup`.
+
+    Rows are salted by a hash of `spread_by`. The aggregation that makes one row per group also
+    notes which salts the group has, and that row is copied to just those salts. A hot key is thus
+    split over all partitions, while a key with one row is not copied at all.
+
+    `lookup` must be unique on `keys`. Rows with a null key stay, with nulls added.
+    """
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    groups = (
+        salted.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(F.collect_set("_salt").alias("_salt"), *totals)
+    )
+    if lookup is not None:
+        groups = groups.join(lookup, list(keys), "left" if totals else "inner")
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
