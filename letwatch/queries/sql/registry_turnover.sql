@@ -22,7 +22,7 @@ SELECT
         WHERE gone.edition = e.previous AND gone.next_seen IS DISTINCT FROM e.edition
     )) AS exits,
     if(previous IS NULL, NULL, count(*) FILTER (
-        last_seen IS NULL AND filed ~ '[0-9]{4}'
+        last_seen IS NULL AND regexp_full_match(filed, '[0-9]{4}')
         AND TRY_CAST(filed AS INTEGER) <= year(e.edition) - 2
     )) AS old_filings
 FROM editions e

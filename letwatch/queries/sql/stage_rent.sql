@@ -7,12 +7,12 @@ SELECT
     END AS metric_name,
     period_id,
     period_type,
-    CASE WHEN period_day ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND period_day >= '0001'
+    CASE WHEN regexp_full_match(period_day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND period_day >= '0001'
         THEN TRY_CAST(period_day AS DATE) END AS period_start,
     territory_id,
     territory_type,
     territory_label,
-    CASE WHEN cell_value ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+    CASE WHEN regexp_full_match(cell_value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         AND isfinite(TRY_CAST(cell_value AS DOUBLE)) THEN TRY_CAST(cell_value AS DOUBLE) END
         AS rent_value,
     snapshot_date,
