@@ -1,6 +1,6 @@
 """How listings divide among the compliance categories, and how that shifts.
 
-`categories` is the table of licence checks with `category` and `irregular` added.
+`categories` has one verified row per listing and snapshot, with `category` and `irregular`.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from letwatch.analysis.sharing import shared_licence_groups
 from letwatch.functions.measures import percent, value_on
 from letwatch.operators.licences import CATEGORIES, NATIONAL_NON_TOURIST, is_impossible_number
 from letwatch.operators.listings import UNMAPPED
-from letwatch.operators.skew import with_group_values
+from letwatch.operators.lookups import with_group_size, with_lookup
 from letwatch.operators.timeline import date_sequence
 from letwatch.session import materialize
 from letwatch.settings import Rules
@@ -34,7 +35,7 @@ def category_mix(categories: DataFrame) -> DataFrame:
 
 
 def category_transitions(categories: DataFrame, first: date, last: date) -> DataFrame:
-    """The listings of `first` by their category then and on `last`, for every pair of categories."""
+    """The listings of `first` by their category then and on `last`; empty pairs count 0."""
     moves = (
         categories.where(F.col("snapshot_date").isin(first, last))
         .groupBy("listing_id")
@@ -64,7 +65,7 @@ def seasonal_let_watch(categories: DataFrame, snapshots: DataFrame) -> DataFrame
     """
     category, was = F.col("category"), F.col("was")
     in_order = Window.partitionBy("listing_id").orderBy("snapshot_date")
-    seasonal = category == "seasonal"
+    seasonal, national = category == "seasonal", F.col("licence_type") == NATIONAL_NON_TOURIST
     by_last_seen = (
         categories.withColumns(
             {"was": F.lag(category).over(in_order), "seen": F.lag("snapshot_date").over(in_order)}
@@ -73,7 +74,7 @@ def seasonal_let_watch(categories: DataFrame, snapshots: DataFrame) -> DataFrame
         .agg(
             F.count("*").alias("listings"),
             F.count_if(seasonal).alias("seasonal"),
-            F.count_if(seasonal & (F.col("licence_type") == NATIONAL_NON_TOURIST)).alias("national"),
+            F.count_if(seasonal & national).alias("national"),
             F.count_if(seasonal & (was == "unlicensed")).alias("moved_in"),
             F.count_if((category == "unlicensed") & (was == "seasonal")).alias("moved_out"),
         )
@@ -99,26 +100,30 @@ def seasonal_let_watch(categories: DataFrame, snapshots: DataFrame) -> DataFrame
 
 
 def unregistered_licence_reasons(
-    checks: DataFrame, registry_licences: DataFrame, rules: Rules
+    categories: DataFrame, registry: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Per snapshot: numbers missing from the registry as impossible, revoked or never registered."""
-    missing = checks.where(~F.col("in_registry")).select(
-        "listing_id", "snapshot_date", "edition", "licence_number", "host_id"
+    """Per snapshot, the numbers missing from the registry: impossible, revoked or never in it.
+
+    `registry` is any table of editions and their licence numbers.
+    """
+    # Impossible numbers need no lookup, which bounds its size.
+    first_editions = (
+        registry.where(~is_impossible_number(rules))
+        .groupBy("licence_number")
+        .agg(F.min("edition").alias("first_edition"))
     )
-    first_editions = registry_licences.groupBy("licence_number").agg(
-        F.min("edition").alias("first_edition")
+    traced = with_lookup(
+        categories.where(~F.col("in_registry")),
+        first_editions,
+        ["licence_number"],
+        spread_by="listing_id",
+        lookup_size=rules.highest_licence,
     )
     reason = (
         F.when(is_impossible_number(rules), "impossible")
         .when(F.col("first_edition") < F.col("edition"), "revoked")
         .otherwise("not_registered")
     )
-    traced = with_group_values(
-        materialize(missing, "unregistered"),
-        ["licence_number"],
-        spread_by="listing_id",
-        lookup=first_editions,
-    )
     return traced.groupBy("snapshot_date", reason.alias("reason")).agg(
         F.count("*").alias("listings"),
         F.count_distinct("licence_number").alias("licence_numbers"),
@@ -126,37 +131,34 @@ def unregistered_licence_reasons(
     )
 
 
-def inspection_worklist(snapshot: DataFrame, groups: DataFrame, mapping: DataFrame) -> DataFrame:
+def inspection_worklist(snapshot: DataFrame, mapping: DataFrame, rules: Rules) -> DataFrame:
     """The listings with an impossible number, or one that several hosts use on one site.
 
-    `snapshot` is one snapshot of `categories`, and `groups` its shared licence groups.
+    `snapshot` is one snapshot of `categories`, with positions.
     """
-    on_one_site = groups.where(F.col("pattern") == "possible_duplicate")
-    numbered = snapshot.where(F.col("licence_number").isNotNull()).select(
-        "listing_id", "licence_number", "host_id", "area_id", "category"
+    listed = ["listing_id", "licence_number", "host_id", "area_id"]
+    numbered = snapshot.where(F.col("licence_number").isNotNull())
+    numbered = materialize(
+        numbered.select(*listed, "category", "room_type", "longitude", "latitude"), "numbered"
+    )
+    on_one_site = (
+        shared_licence_groups(numbered, rules)
+        .where(F.col("pattern") == "possible_duplicate")
+        .select("licence_number", "pattern")
     )
-    reason = F.when(F.col("category") == "nonexistent", "nonexistent_number").when(
-        F.col("pattern").isNotNull(), "shared_on_site"
+    reason = F.coalesce(
+        F.when(F.col("category") == "nonexistent", "nonexistent_number"),
+        F.when(F.col("pattern").isNotNull(), "shared_on_site"),
     )
     flagged = (
-        with_group_values(
-            materialize(numbered, "numbered"),
-            ["licence_number"],
-            spread_by="listing_id",
-            lookup=on_one_site.select("licence_number", "pattern"),
-        )
-        .withColumn("reason", reason)
+        with_lookup(numbered, on_one_site, ["licence_number"], spread_by="listing_id")
+        .select(*listed, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
     return (
-        with_group_values(
-            materialize(flagged, "flagged"),
-            ["host_id"],
-            spread_by="listing_id",
-            totals=[F.count("*").alias("host_flagged")],
-        )
+        with_group_size(flagged, ["host_id"], "host_flagged", spread_by="listing_id")
         .join(mapping.select("area_id", "district_id"), "area_id", "left")
-        .fillna({"host_flagged": 0, "district_id": UNMAPPED})
+        .fillna({"district_id": UNMAPPED})
         .select(
             "listing_id",
             "reason",

@@ -7,9 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.licences import with_declaration
 from letwatch.operators.listings import UNMAPPED, snapshot_quarter
-from letwatch.settings import City
 
 # 2^14 registers give a standard error of 0.8 %.
 HLL_PRECISION = 14
@@ -59,7 +57,7 @@ def approx_price_quantiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_frequent_licences(facts: DataFrame, city: City, share: float = 0.005) -> DataFrame:
+def approx_frequent_licences(declarations: DataFrame, share: float = 0.005) -> DataFrame:
     """Per snapshot, the numbers that at least `share` of the listings with a number declare.
 
     A frequent-items sketch of 50 / `share` counters is off by under 7 % of the threshold. Cutting
@@ -70,8 +68,7 @@ def approx_frequent_licences(facts: DataFrame, city: City, share: float = 0.005)
         "approx_top_k", F.col("licence_number"), F.lit(most_frequent), F.lit(counters)
     )
     return (
-        with_declaration(facts, city)
-        .where(F.col("licence_number").isNotNull())
+        declarations.where(F.col("licence_number").isNotNull())
         .groupBy("snapshot_date")
         .agg(top.alias("top"), F.count("*").alias("numbered_listings"))
         .select(

@@ -11,10 +11,11 @@ from letwatch.functions.json_text import KEEP_NULLS, geojson_feature
 from letwatch.functions.text import NO_VALUE, display_number, html_escape
 from letwatch.operators.containment import with_containing_zone
 from letwatch.operators.dimensions import districts
-from letwatch.operators.licences import licence_label
+from letwatch.operators.licences import SHARING, licence_label, licence_usage, with_sharing
 from letwatch.operators.listings import FACT_KEY
-from letwatch.operators.skew import with_group_values
+from letwatch.operators.lookups import with_group_size
 from letwatch.operators.timeline import on_date
+from letwatch.session import materialize
 
 TITLE_LENGTH = 60
 RENT_CLASSES = 5
@@ -22,44 +23,24 @@ RENT_CLASSES = 5
 _BREAK_TOLERANCE = 1e-9
 
 
-def listing_map_detail(
-    facts: DataFrame, categories: DataFrame, mapping: DataFrame, snapshot: date
-) -> DataFrame:
-    """Everything known about each listing of one snapshot that can be put on a map."""
-    findings = [
-        "licence_number",
-        "in_registry",
-        "registered_places",
-        "distance_m",
-        "sharing_listings",
-        "sharing_hosts",
-    ]
-    with_portfolio = with_group_values(
-        on_date(facts, snapshot),
-        ["host_id"],
-        spread_by="listing_id",
-        totals=[F.count("*").alias("host_listings")],
-    )
+def listing_map_detail(snapshot: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Everything known about each listing that can be put on a map.
+
+    `snapshot` is one snapshot of the listing fact, verified and categorised.
+    """
+    placed = ["listing_id", "latitude", "longitude", "listing_name"]
+    offered = ["room_type", "accommodates", "minimum_nights", "price", "licence"]
+    found = ["licence_number", "in_registry", "registered_places", "distance_m"]
+    grouped_by = ["snapshot_date", "area_id", "host_id", "category"]
+    listings = materialize(snapshot.select(*placed, *offered, *found, *grouped_by), "map-listings")
+    shared = with_sharing(listings, licence_usage(listings))
     return (
-        with_portfolio.where(F.col("latitude").isNotNull())
-        .join(on_date(categories, snapshot).select("listing_id", "category", *findings), "listing_id")
+        with_group_size(shared, ["host_id"], "host_listings", spread_by="listing_id", among=listings)
+        .where(F.col("latitude").isNotNull())
         .join(mapping.select("area_id", "area_label"), "area_id", "left")
-        .fillna({"area_label": "", "host_listings": 0})
+        .fillna({"area_label": ""})
         .select(
-            "listing_id",
-            "latitude",
-            "longitude",
-            "listing_name",
-            "area_label",
-            "room_type",
-            "accommodates",
-            "minimum_nights",
-            "price",
-            "licence",
-            *findings,
-            "host_id",
-            "host_listings",
-            "category",
+            *placed, "area_label", *offered, *found, *SHARING, "host_id", "host_listings", "category"
         )
     )
 

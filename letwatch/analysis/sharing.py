@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from letwatch.functions.geo import great_circle_m
 from letwatch.operators.components import connected_components
-from letwatch.operators.licences import is_impossible_number, with_declaration
-from letwatch.operators.listings import FACT_KEY, is_entire_home
+from letwatch.operators.licences import is_impossible_number
+from letwatch.operators.listings import is_entire_home
+from letwatch.operators.lookups import with_group_size, with_lookup
 from letwatch.operators.proximity import with_clusters
-from letwatch.operators.skew import with_group_values
 from letwatch.session import materialize
-from letwatch.settings import City, Rules
+from letwatch.settings import Rules
 
 # Patterns of sharing, in the order in which they are recognised.
 PATTERNS = (
@@ -25,8 +25,8 @@ PATTERNS = (
 )
 
 
-def shared_licence_groups(snapshot: DataFrame, city: City, rules: Rules) -> DataFrame:
-    """One row per number on several listings of one snapshot of the fact, with its pattern.
+def shared_licence_groups(declarations: DataFrame, rules: Rules) -> DataFrame:
+    """One row per number that several listings of one snapshot declare, with its pattern.
 
     The spread is the diagonal of the listings' bounding box, which needs no pairwise distances.
     """
@@ -44,8 +44,7 @@ def shared_licence_groups(snapshot: DataFrame, city: City, rules: Rules) -> Data
         F.min("longitude"), F.min("latitude"), F.max("longitude"), F.max("latitude")
     )
     return (
-        with_declaration(snapshot, city)
-        .where(F.col("licence_number").isNotNull())
+        declarations.where(F.col("licence_number").isNotNull())
         .groupBy("licence_number")
         .agg(
             F.count("*").alias("listings"),
@@ -66,21 +65,27 @@ def shared_licence_patterns(groups: DataFrame) -> DataFrame:
     )
 
 
-def host_licence_networks(checks: DataFrame) -> DataFrame:
-    """One row per host with a registered number, and the network that shared numbers tie it into."""
-    claims = _registered(checks).where(F.col("host_id").isNotNull())
-    claims = materialize(claims.select("listing_id", "host_id", "licence_number").distinct(), "claims")
+def host_licence_networks(verified: DataFrame) -> DataFrame:
+    """One row per host with a registered number, and the network that shared numbers put it in."""
+    claims = _registered(verified).select("listing_id", "host_id", "licence_number")
+    claims = materialize(claims.dropna().distinct(), "claims")
 
     # Linking each host to its number's lowest host connects what linking all pairs would.
-    links = with_group_values(
-        claims, ["licence_number"], spread_by="listing_id", totals=[F.min("host_id").alias("b")]
-    ).withColumnRenamed("host_id", "a")
-    components = connected_components(links).withColumnRenamed("node", "host_id")
-
-    members = with_group_values(
-        claims, ["host_id"], spread_by="listing_id", lookup=components
+    lowest_hosts = (
+        claims.groupBy("licence_number")
+        .agg(F.min("host_id").alias("b"), F.max("host_id").alias("highest"))
+        .where(F.col("b") < F.col("highest"))
+    )
+    links = with_lookup(claims, lowest_hosts, ["licence_number"], spread_by="listing_id")
+    components = connected_components(links.withColumnRenamed("host_id", "a"))
+
+    members = with_lookup(
+        claims,
+        components.withColumnRenamed("node", "host_id"),
+        ["host_id"],
+        spread_by="listing_id",
+        lookup_size=components.count(),
     ).withColumn("component", F.coalesce("component", "host_id"))
-    members = materialize(members, "members")
     networks = members.groupBy("component").agg(
         F.min("host_id").alias("network_id"),
         F.count_distinct("host_id").alias("network_hosts"),
@@ -88,33 +93,31 @@ def host_licence_networks(checks: DataFrame) -> DataFrame:
         F.count_distinct("listing_id").alias("network_listings"),
     )
     hosts = members.select("host_id", "component").distinct()
-    return with_group_values(hosts, ["component"], spread_by="host_id", lookup=networks).drop(
-        "component"
-    )
+    return with_lookup(hosts, networks, ["component"], spread_by="host_id").drop("component")
 
 
-def shared_licence_sites(checks: DataFrame, facts: DataFrame, rules: Rules) -> DataFrame:
+def shared_licence_sites(verified: DataFrame, rules: Rules) -> DataFrame:
     """One row per located listing with a registered number, and its site among that number's.
 
-    `checks` and `facts` hold one snapshot. A site is a chain of listings close enough to be one
-    building; a licence with several sites is being used for several dwellings.
+    `verified` holds one snapshot, with positions. A site is a chain of listings close enough to be
+    one building; a licence with several sites is being used for several dwellings.
     """
-    positions = facts.select(*FACT_KEY, "longitude", "latitude").dropna()
-    located = _registered(checks).join(positions, list(FACT_KEY))
-    clustered = materialize(
-        with_clusters(located, "listing_id", "licence_number", rules.same_site_m), "clustered"
-    )
-    sites = clustered.groupBy("licence_number", "cluster").agg(
+    located = _registered(verified).dropna(subset=["longitude", "latitude"])
+    clustered = with_clusters(located, "listing_id", "licence_number", rules.same_site_m)
+    site_key = ["licence_number", "cluster"]
+    sites = clustered.groupBy(*site_key).agg(
         F.min("listing_id").alias("site_id"), F.count("*").alias("site_listings")
     )
-    sites = with_group_values(
-        sites, ["licence_number"], spread_by="cluster", totals=[F.count("*").alias("licence_sites")]
-    )
-    return with_group_values(
-        clustered, ["licence_number", "cluster"], spread_by="listing_id", lookup=sites
+    sites = materialize(sites, "sites")
+    return with_lookup(
+        clustered,
+        with_group_size(sites, ["licence_number"], "licence_sites", spread_by="cluster"),
+        site_key,
+        spread_by="listing_id",
+        lookup_size=sites.count(),
     ).select("listing_id", "licence_number", "site_id", "site_listings", "licence_sites")
 
 
-def _registered(checks: DataFrame) -> DataFrame:
+def _registered(verified: DataFrame) -> DataFrame:
     """Number 0 is a placeholder, even where the registry prints it too."""
-    return checks.where(F.col("in_registry") & (F.col("licence_number") != 0))
+    return verified.where(F.col("in_registry") & (F.col("licence_number") != 0))

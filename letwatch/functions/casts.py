@@ -35,6 +35,16 @@ def unsigned(text: Column, data_type: str = "bigint", at_most: int | None = None
     return F.when(readable, number)
 
 
+def captured_number(text: Column, pattern: str) -> Column:
+    """The digits that the first match of `pattern` captures, if they do not exceed `UINT32_MAX`.
+
+    Spark would search the text again for every mention of the match. So instead of being compared,
+    the number is shifted to where exactly the allowed ones fit an int.
+    """
+    number = F.get(F.regexp_extract_all(text, F.lit(pattern)), 0).try_cast("bigint")
+    return (number - 2**31).try_cast("int") + 2**31
+
+
 def finite_double(text: Column) -> Column:
     """A decimal number with optional sign, point and exponent that does not overflow."""
     number = text.try_cast("double")

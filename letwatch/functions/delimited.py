@@ -30,6 +30,13 @@ def cells(line: Column, delimiter: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, delimiter))
 
 
+def cell_count(line: Column, delimiter: Column) -> Column:
+    """The number of a record's cells, without cutting out those of a record that has no quotes."""
+    delimiters = F.octet_length(line) - F.octet_length(F.replace(line, delimiter))
+    quoted = F.when(line.contains('"'), F.size(written_cells(line, delimiter)))
+    return quoted.otherwise(delimiters + 1)
+
+
 def _cell_parts(line: Column, delimiter: Column, group: int) -> Column:
     """Of each cell: all of it (group 1), its quoted start (2) or what follows that (3)."""
     pattern = F.concat(delimiter, F.lit(f'((?:"({_QUOTED})"?)?([^'), delimiter, F.lit("]*+))"))
@@ -45,6 +52,6 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
-def cell_named(values: Column, header: Column, name: str) -> Column:
-    """The cell beneath the header name `name`; null if there is no such name or cell."""
-    return F.get(values, F.array_position(header, name).cast("int") - 1)
+def place_of(name: str | Column, header: Column) -> Column:
+    """Where `name` stands in a header, counted from 0 as `get` does; -1 if it is absent."""
+    return F.array_position(header, name).cast("int") - 1

@@ -55,7 +55,7 @@ def ascii_skeleton(text: Column) -> Column:
 
     Spark has no Unicode normalisation, so the decompositions are tabulated from `unicodedata`.
     Nearly all give one letter and go through `translate`; ligatures and the like are replaced
-    one by one where they occur.
+    one by one where they occur. Null gives ''.
     """
     single = {c: kept for c, kept in _decompositions().items() if len(kept) == 1}
     longer = ",".join(f"{c}:{kept}" for c, kept in _decompositions().items() if len(kept) > 1)
@@ -68,4 +68,4 @@ def ascii_skeleton(text: Column) -> Column:
         lambda so_far, c: F.replace(so_far, c, F.coalesce(F.try_element_at(ligatures, c), c)),
     )
     unaccented = F.translate(spelt_out, "".join(single), "".join(single.values()))
-    return F.lower(F.regexp_replace(unaccented, "[^A-Za-z.?]+", ""))
+    return F.coalesce(F.lower(F.regexp_replace(unaccented, "[^A-Za-z.?]+", "")), F.lit(""))

@@ -2,77 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from letwatch.models.traits import band, fit_encoder, trait_tokens
+from letwatch.models.traits import band, fit_encoder, with_tokens
 from letwatch.operators.listings import FACT_KEY
-from letwatch.operators.skew import with_group_values
-from letwatch.operators.timeline import date_sequence, newest_date
-from letwatch.session import materialize
+from letwatch.operators.lookups import with_group_size
+from letwatch.operators.timeline import distinct_dates
+from letwatch.session import materialize, summary_frame
 from letwatch.settings import Rules
 
+TRAITS = ("category", "room_type", "free_days", "reviews", "host_size")
 # Probabilities are given for a quarter, the usual time between snapshots.
 HORIZON_DAYS = 91
 RIDGE = 0.01
 
 
-def predict_exits(facts: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
+def predict_exits(categorised_facts: DataFrame, rules: Rules) -> DataFrame:
     """Score the second-newest snapshot, the last whose exits are known, from the ones before it.
 
     The model is a logistic regression on what was known at each row's own snapshot. Longer gaps
     between snapshots show more exits, so the gap is allowed for in training and then held fixed.
     """
-    observed = materialize(_observations(facts, categories, rules), "exit-traits")
-    is_scored = F.col("snapshot_date") == F.lit(newest_date(observed))
-    training, scored = observed.where(~is_scored), observed.where(is_scored)
+    known = categorised_facts.select(
+        *FACT_KEY,
+        "host_id",
+        "category",
+        "room_type",
+        band("availability_365", 0, 1, 180).alias("free_days"),
+        band("number_of_reviews", 0, 1, 10).alias("reviews"),
+    )
+    known = materialize(known, "traits")
+    snapshots = distinct_dates(known)
+    observed = materialize(_observations(known, snapshots, rules), "exits")
     shown = [*FACT_KEY, "category", "exited"]
-    if training.isEmpty():
-        return training.select(*shown, F.lit(0.0).alias("exit_probability"))
+    if len(snapshots) < 3:
+        return observed.where(F.lit(False)).select(*shown, F.lit(0.0).alias("exit_probability"))
 
+    is_scored = F.col("snapshot_date") == snapshots[-2]
+    label = F.col("exited").cast("double").alias("label")
+    profiles = observed.where(~is_scored).groupBy(*TRAITS, "log_gap", label).count()
+    training = with_tokens(materialize(profiles, "profiles"), TRAITS)
     encoder = fit_encoder(training)
     assembler = VectorAssembler(inputCols=["features", "log_gap"], outputCol="inputs")
-    examples = assembler.transform(encoder.transform(training))
-    model = LogisticRegression(featuresCol="inputs", regParam=RIDGE, maxIter=30, tol=1e-5).fit(
-        examples.withColumn("label", F.col("exited").cast("double"))
-    )
-    at_horizon = scored.withColumn("log_gap", F.lit(0.0))
-    return model.transform(assembler.transform(encoder.transform(at_horizon))).select(
+    model = LogisticRegression(
+        featuresCol="inputs", weightCol="count", regParam=RIDGE, maxIter=30, tol=1e-5
+    ).fit(assembler.transform(encoder.transform(training)))
+
+    scored = with_tokens(observed.where(is_scored), TRAITS).withColumn("log_gap", F.lit(0.0))
+    return model.transform(assembler.transform(encoder.transform(scored))).select(
         *shown, vector_to_array("probability")[1].alias("exit_probability")
     )
 
 
-def _observations(facts: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
+def _observations(known: DataFrame, snapshots: Sequence[date], rules: Rules) -> DataFrame:
     """The rows of all snapshots but the newest, with their traits and whether they `exited`."""
-    known = facts.select(*FACT_KEY, "host_id", "room_type", "availability_365", "number_of_reviews")
-    known = materialize(known.join(categories.select(*FACT_KEY, "category"), list(FACT_KEY)), "exits")
-    traits = trait_tokens(
-        category=F.col("category"),
-        room=F.col("room_type"),
-        free_days=band("availability_365", 0, 1, 180),
-        reviews=band("number_of_reviews", 0, 1, 10),
-        host=band("host_listings", 1, 2, rules.large_host_listings),
-    )
-    following = date_sequence(known).select(
-        F.col("previous_date").alias("snapshot_date"), F.col("snapshot_date").alias("next_snapshot")
+    following = summary_frame(
+        known.sparkSession, pairwise(snapshots), "snapshot_date date, next_snapshot date"
     )
-    next_seen = F.lead("snapshot_date").over(Window.partitionBy("listing_id").orderBy("snapshot_date"))
+    in_order = Window.partitionBy("listing_id").orderBy("snapshot_date")
     return (
-        with_group_values(
-            known,
-            ["snapshot_date", "host_id"],
-            spread_by="listing_id",
-            totals=[F.count("*").alias("host_listings")],
-        )
-        .withColumn("next_seen", next_seen)
+        with_group_size(known, ["snapshot_date", "host_id"], "portfolio", spread_by="listing_id")
+        .withColumn("host_size", band("portfolio", 1, 2, rules.large_host_listings))
+        .withColumn("next_seen", F.lead("snapshot_date").over(in_order))
         .join(F.broadcast(following), "snapshot_date")
         .select(
             *FACT_KEY,
-            "category",
-            traits,
+            *TRAITS,
             (~F.col("next_seen").eqNullSafe(F.col("next_snapshot"))).alias("exited"),
             F.log(F.date_diff("next_snapshot", "snapshot_date") / HORIZON_DAYS).alias("log_gap"),
         )

@@ -6,46 +6,60 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.models.traits import band, fit_encoder, trait_tokens
+from letwatch.models.traits import band, fit_encoder, with_tokens
 from letwatch.operators.listings import FACT_KEY
+from letwatch.operators.lookups import with_lookup
 from letwatch.operators.timeline import newest_date
-from letwatch.session import materialize
+from letwatch.session import cached, materialize
 from letwatch.settings import Rules
 
 # Log prices further than this from the first fit count less in the second (Huber's weights).
 OUTLIER_LOG_ERROR = 0.3
 RIDGE = 0.001
+# A profile's median is off by at most one in this many of its prices.
+MEDIAN_ACCURACY = 200
 
 
 def predict_prices(facts: DataFrame, rules: Rules) -> DataFrame:
     """One row per fact with its `predicted_price`; null only if there is no price to learn from.
 
-    Traits multiply a price, so the model is linear in its logarithm, and each fit is one pass that
-    sums the normal equations. The newest snapshot is `held_out`, to judge the model by.
+    Traits multiply a price, so the model is linear in its logarithm. It is fitted to the median
+    price of each trait profile. The newest snapshot is `held_out`, to judge the model by.
     """
-    traits = trait_tokens(
-        area=F.col("area_id"),
-        room=F.col("room_type"),
-        property=F.col("property_type_id"),
-        guests=band("accommodates", *range(1, 11)),
-        bedrooms=band("bedrooms", *range(6)),
-        stay=band("minimum_nights", 1, 2, 4, rules.seasonal_nights),
-    )
-    rows = materialize(facts.select(*FACT_KEY, "price", traits), "price-traits")
+    traits = {
+        "area": F.col("area_id"),
+        "room": F.coalesce("room_type", F.lit("")),
+        "property": F.col("property_type_id"),
+        "guests": band("accommodates", *range(1, 11)),
+        "rooms": band("bedrooms", *range(6)),
+        "stay": band("minimum_nights", 1, 2, 4, rules.seasonal_nights),
+    }
+    rows = materialize(facts.withColumns(traits).select(*FACT_KEY, "price", *traits), "traits")
     rows = rows.withColumn("held_out", F.col("snapshot_date") == F.lit(newest_date(rows)))
-    shown = [*FACT_KEY, "price", "held_out"]
 
-    training = rows.where(~F.col("held_out") & (F.col("price") > 0))
+    known_price = F.when(~F.col("held_out") & (F.col("price") > 0), F.col("price").cast("double"))
+    profiles = rows.groupBy(*traits).agg(
+        F.count(known_price).alias("prices"),
+        F.log(F.percentile_approx(known_price, 0.5, MEDIAN_ACCURACY)).alias("label"),
+    )
+    profiles = with_tokens(materialize(profiles, "profiles"), traits)
+    predictions = _with_prediction(profiles).select(*traits, "predicted_price")
+    return with_lookup(
+        rows, predictions, list(traits), spread_by="listing_id", lookup_size=profiles.count()
+    ).select(*FACT_KEY, "price", "held_out", "predicted_price")
+
+
+def _with_prediction(profiles: DataFrame) -> DataFrame:
+    training = profiles.where(F.col("prices") > 0)
     if training.isEmpty():
-        return rows.select(*shown, F.lit(None).cast("double").alias("predicted_price"))
+        return profiles.withColumn("predicted_price", F.lit(None).cast("double"))
 
     encoder = fit_encoder(training)
-    examples = encoder.transform(training).select("features", F.log("price").alias("label"))
-    regression = LinearRegression(regParam=RIDGE)
     error = F.abs(F.col("label") - F.col("prediction"))
-    weight = OUTLIER_LOG_ERROR / F.greatest(error, F.lit(OUTLIER_LOG_ERROR))
-    weighted = regression.fit(examples).transform(examples).withColumn("weight", weight)
-    model = regression.setWeightCol("weight").fit(weighted.drop("prediction"))
-    return model.transform(encoder.transform(rows)).select(
-        *shown, F.exp("prediction").alias("predicted_price")
-    )
+    trust = OUTLIER_LOG_ERROR / F.greatest(error, F.lit(OUTLIER_LOG_ERROR))
+    with cached(encoder.transform(training).select("features", "label", "prices")) as examples:
+        first = LinearRegression(weightCol="prices", regParam=RIDGE).fit(examples)
+        weighted = first.transform(examples).withColumn("weight", F.col("prices") * trust)
+        model = LinearRegression(weightCol="weight", regParam=RIDGE).fit(weighted.drop("prediction"))
+    predicted = model.transform(encoder.transform(profiles))
+    return predicted.withColumn("predicted_price", F.exp("prediction"))

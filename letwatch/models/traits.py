@@ -1,31 +1,34 @@
 """Listing traits as model inputs.
 
-Every trait becomes a token such as `guests=4`, and a model learns one weight per token. Numbers are
-put into bands, so outliers do no harm, and a null or unseen trait simply adds nothing.
+Every trait is a category, and a model learns one weight for each of its values. Numbers are put
+into bands, so outliers do no harm. However many listings there are, they fall into a limited number
+of trait profiles, and the models are fitted on those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds the size of a model however much junk the free-text traits hold.
-MOST_TRAITS = 2_000
+MOST_WEIGHTS = 2_000
 
 
-def trait_tokens(**traits: Column) -> Column:
-    tokens = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items())
-    return F.array_compact(F.array(*tokens)).alias("traits")
+def band(column: str, *lower_edges: int) -> Column:
+    """The highest of the `lower_edges` that the value reaches; -1 if none, or if it is unknown."""
+    return F.greatest(F.lit(-1), *(F.when(F.col(column) >= edge, edge) for edge in lower_edges))
 
 
-def band(column: str, *lower_edges: float) -> Column:
-    """The highest of the ascending `lower_edges` that the value reaches; null below them all."""
-    return F.coalesce(*(F.when(F.col(column) >= edge, edge) for edge in reversed(lower_edges)))
+def with_tokens(rows: DataFrame, traits: Iterable[str]) -> DataFrame:
+    """Add `tokens`, which has one text such as `guests=4` for each of the columns `traits`."""
+    tokens = (F.concat_ws("=", F.lit(name), name) for name in traits)
+    return rows.withColumn("tokens", F.array(*tokens))
 
 
 def fit_encoder(training: DataFrame) -> CountVectorizerModel:
-    """Learn the training rows' tokens. The result turns `traits` into the vector `features`."""
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MOST_TRAITS).fit(
-        training
-    )
+    """Learn to turn `tokens` into the vector `features`. A token never seen adds nothing."""
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MOST_WEIGHTS)
+    return encoder.fit(training)

@@ -14,29 +14,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.skew import with_group_values
+from letwatch.operators.lookups import with_lookup
 from letwatch.session import materialize
 
 # Sixteen megabytes of node ids.
-EDGES_FOR_ONE_TASK = 1_000_000
+ONE_TASK_EDGES = 1_000_000
 
 
-def connected_components(links: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(links: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
     """Give each `node` of the bigint pairs `a`, `b` a `component`, named after one of its nodes.
 
-    A node that is only linked to itself is left out.
+    A node that is only linked to itself is left out. The result is stored in scratch space.
     """
     edges = _simplified(links)
     passes: list[DataFrame] = []
-    while edges.count() > edges_for_one_task:
+    while edges.count() > one_task_edges:
         leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        edges = _simplified(_renamed(_renamed(edges, "a", leaders, "b"), "b", leaders, "a"))
+        edges = _simplified(contracted(edges, leaders))
         passes.append(leaders)
 
-    labels = _finish_in_one_task(edges)
+    components = materialize(_finish_in_one_task(edges), "components")
     for leaders in reversed(passes):
-        labels = materialize(_renamed(leaders, "label", labels, "node"), "labels")
-    return labels.select("node", F.col("label").alias("component"))
+        merged = _renamed(leaders, "component", components, spread_by="node")
+        components = materialize(merged, "components")
+    return components
+
+
+def contracted(links: DataFrame, components: DataFrame) -> DataFrame:
+    """The links between different `components`, with `a` and `b` replaced by their component."""
+    half = _renamed(links, "a", components, spread_by="b")
+    return _renamed(half, "b", components, spread_by="a").where(F.col("a") != F.col("b"))
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -52,17 +59,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower")
     )
-    return ends.groupBy("node").agg(F.min_by("lower.node", "lower.rank").alias("label"))
+    return ends.groupBy("node").agg(F.min_by("lower.node", "lower.rank").alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame, other: str) -> DataFrame:
-    """Replace the nodes in `column` by their label, if they have one. A hub is a hot key."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_name"))
-    joined = with_group_values(rows, [column], spread_by=other, lookup=lookup)
-    return joined.select(F.coalesce("new_name", column).alias(column), other)
+def _renamed(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in `column` by their component, if they have one. A hub is a hot key."""
+    names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
+    joined = with_lookup(rows, names, [column], spread_by=spread_by, lookup_size=names.count())
+    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def _finish_in_one_task(edges: DataFrame) -> DataFrame:
+    """Hook each node onto its lowest neighbour and follow the hooks, until no edge is left."""
+
     def label(batches):
         pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
         if not pairs:
@@ -76,6 +85,6 @@ def _finish_in_one_task(edges: DataFrame) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

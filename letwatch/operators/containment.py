@@ -1,9 +1,9 @@
 """Point-in-polygon as an equi-join.
 
 A point is inside a ring if a ray going east from it crosses an odd number of the ring's edges, and
-only edges at the point's latitude can be crossed. The outlines are therefore indexed by grid cell,
-each cell holding the few edges of its latitude band for the rings that reach it. A point is joined
-to its one cell and judged there, so points are neither multiplied nor regrouped.
+only edges at the point's latitude can be crossed. The outlines are therefore indexed by grid cell:
+for each ring that reaches it, a cell holds the few edges that a ray from inside it can meet. A
+point is joined to its one cell and judged there, so points are neither multiplied nor regrouped.
 """
 
 from __future__ import annotations
@@ -11,36 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.skew import with_group_values
+from letwatch.operators.lookups import with_lookup
+from letwatch.session import materialize
 
-# An index of this many edges takes a few tens of megabytes.
-BROADCAST_EDGES = 200_000
+# The grid has at most this many cells each way, however finely the outlines are drawn.
+MOST_CELLS_ACROSS = 1_000
 
 
-def with_containing_zone(
-    points: DataFrame, outlines: DataFrame, point_id: str, broadcast_edges: int = BROADCAST_EDGES
-) -> DataFrame:
+def with_containing_zone(points: DataFrame, outlines: DataFrame, point_id: str) -> DataFrame:
     """Add the `zone` whose outline contains each point; of several, the lowest.
 
     `points` has `longitude` and `latitude`, which are taken as plane coordinates. `outlines` has
     `zone`, a unique `boundary_id`, and `parts` as `sources.boundaries.read_polygons` gives them.
     """
-    edges = _edges(outlines)
-    size = edges.agg(
-        F.count("*").alias("edges"),
-        F.avg("ring_width").alias("width"),
-        F.avg(F.abs(F.col("y2") - F.col("y1"))).alias("height"),
-    ).first()
-    # Cells as high as a typical edge and as wide as a typical ring hold each edge a few times.
-    width, height = size.width or 1.0, size.height or 1.0
-    index = _index(edges, width, height)
-
+    edges = materialize(_edges(outlines), "outline-edges")
+    width, height = _cell_size(edges)
     x, y = F.col("longitude"), F.col("latitude")
-    placed = points.withColumns({"column": F.floor(x / width), "band": F.floor(y / height)})
-    if size.edges <= broadcast_edges:
-        placed = placed.join(F.broadcast(index), ["column", "band"], "left")
-    else:
-        placed = with_group_values(placed, ["column", "band"], spread_by=point_id, lookup=index)
+    placed = with_lookup(
+        points.withColumns({"column": F.floor(x / width), "band": F.floor(y / height)}),
+        _index(edges, width, height),
+        ["column", "band"],
+        spread_by=point_id,
+    )
 
     def is_crossed(edge: Column) -> Column:
         x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
@@ -77,10 +69,28 @@ def _edges(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _cell_size(edges: DataFrame) -> tuple[float, float]:
+    """Cells a sixth as wide as a typical ring and as high as a typical edge hold few edges each."""
+
+    def at_least_grid_step(size: Column, axis: str) -> Column:
+        return F.greatest(size, (F.max(axis) - F.min(axis)) / MOST_CELLS_ACROSS)
+
+    width, height = edges.agg(
+        at_least_grid_step(F.avg("ring_width") / 6, "x1"),
+        at_least_grid_step(F.avg(F.abs(F.col("y2") - F.col("y1"))), "y1"),
+    ).first()
+    return width or 1.0, height or 1.0
+
+
 def _index(edges: DataFrame, width: float, height: float) -> DataFrame:
+    """One row per cell that a ring reaches, with the `rings` and their edges not west of it."""
+
     def spanned(low: Column, high: Column, step: float) -> Column:
         return F.explode(F.sequence(F.floor(low / step), F.floor(high / step)))
 
+    def can_be_met(edge: Column) -> Column:
+        return F.floor(F.greatest(edge["x1"], edge["x2"]) / width) >= F.col("column")
+
     return (
         edges.withColumn("band", spanned(F.least("y1", "y2"), F.greatest("y1", "y2"), height))
         .groupBy("polygon", "ring_no", "band")
@@ -90,6 +100,7 @@ def _index(edges: DataFrame, width: float, height: float) -> DataFrame:
             F.max(F.greatest("x1", "x2")).alias("east"),
         )
         .withColumn("column", spanned(F.col("west"), F.col("east"), width))
+        .withColumn("edges", F.filter("edges", can_be_met))
         .groupBy("column", "band")
         .agg(F.collect_list(F.struct("polygon", "ring_no", "edges")).alias("rings"))
     )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions import casts, text
 from letwatch.functions.geo import great_circle_m
 from letwatch.operators.listings import FACT_KEY
-from letwatch.operators.skew import with_group_values
+from letwatch.operators.lookups import with_lookup
+from letwatch.session import summary_frame
 from letwatch.settings import City, Rules
 
 # How the listing site lays out the licence field, and the numbers that turn up in it.
@@ -21,107 +20,100 @@ NATIONAL_NON_TOURIST_PREFIX = "ESFCNT"
 # Regional numbers of hotels, hostels and other lodgings that need no dwelling licence.
 LODGING_NUMBER = "Regional registration number<br />(HB|HS|H|ATB|AJ|LLB|PB)-?[0-9]"
 
-# Kinds of declaration, in the order in which they are recognised.
+# The licence type of a let that is registered nationally as not being for tourists.
 NATIONAL_NON_TOURIST = "registro_nacional_no_turistico"
-LICENCE_TYPES = (
-    "hutb",
-    "registro_nacional_turistico",
-    NATIONAL_NON_TOURIST,
-    "exempt",
-    "sin_licencia",
-    "otra",
-)
 
 CATEGORIES = ("valid", "nonexistent", "seasonal", "unregistered", "unlicensed")
 IRREGULAR_CATEGORIES = ("nonexistent", "unregistered", "unlicensed")
 
 LABEL_LENGTH = 90
 
+SHARING = ("sharing_listings", "sharing_hosts")
 _NUMBER_KEY = ("snapshot_date", "licence_number")
-_SHARING = ("sharing_listings", "sharing_hosts")
 
 
 def with_declaration(listings: DataFrame, city: City) -> DataFrame:
     """Add the `licence_number` first mentioned in the free text, and the `licence_type`."""
     licence = F.col("licence")
-    digits = F.regexp_extract(licence, f"{city.licence_prefix}-?([0-9]+)", 1)
-    signs = (
-        F.col("licence_number").isNotNull(),
-        licence.contains(NATIONAL_TOURIST_PREFIX),
-        licence.contains(NATIONAL_NON_TOURIST_PREFIX),
-        licence.rlike("(?i)exempt"),
-        licence.isNull() | (licence == ""),
-        F.lit(True),
+    licence_type = (
+        F.when(F.col("licence_number").isNotNull(), "hutb")
+        .when(licence.contains(NATIONAL_TOURIST_PREFIX), "registro_nacional_turistico")
+        .when(licence.contains(NATIONAL_NON_TOURIST_PREFIX), NATIONAL_NON_TOURIST)
+        .when(licence.rlike("(?i)exempt"), "exempt")
+        .when(licence.isNull() | (licence == ""), "sin_licencia")
+        .otherwise("otra")
     )
-    return listings.withColumn(
-        "licence_number", casts.unsigned(digits, at_most=casts.UINT32_MAX)
-    ).withColumn("licence_type", F.coalesce(*map(F.when, signs, LICENCE_TYPES)))
+    number = casts.captured_number(licence, city.licence_pattern)
+    return listings.withColumn("licence_number", number).withColumn("licence_type", licence_type)
 
 
-def licence_usage(facts: DataFrame, city: City) -> DataFrame:
+def licence_usage(declarations: DataFrame) -> DataFrame:
     """Per snapshot and declared number: the listings and the hosts that use it."""
-    numbered = with_declaration(facts, city).where(F.col("licence_number").isNotNull())
-    return numbered.groupBy(*_NUMBER_KEY).agg(*_sharing_counts())
+    return (
+        declarations.where(F.col("licence_number").isNotNull())
+        .groupBy(*_NUMBER_KEY)
+        .agg(
+            F.count("*").alias("sharing_listings"),
+            F.count_distinct("host_id").alias("sharing_hosts"),
+        )
+    )
 
 
-def declared_licences(facts: DataFrame, city: City) -> DataFrame:
-    """Each listing's declaration, with how many listings and hosts declare the same number."""
-    counted = with_group_values(
-        with_declaration(facts, city), _NUMBER_KEY, spread_by="listing_id", totals=_sharing_counts()
-    )
-    return counted.fillna(0, _SHARING).select(
-        *FACT_KEY, "licence_number", "licence_type", *_SHARING
+def with_sharing(listings: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add the `licence_usage` of each listing's number, or zeros if it declares none.
+
+    A listing that is alone with its number needs no lookup, and most are.
+    """
+    shared = usage.where(F.col("sharing_listings") > 1)
+    numbered = F.col("licence_number").isNotNull()
+    alone = {"sharing_listings": numbered, "sharing_hosts": numbered & F.col("host_id").isNotNull()}
+    return with_lookup(listings, shared, _NUMBER_KEY, spread_by="listing_id").withColumns(
+        {name: F.coalesce(name, counts.cast("bigint")) for name, counts in alone.items()}
     )
 
 
 def with_verification(
-    listings: DataFrame,
-    registry_licences: DataFrame,
-    as_of: DataFrame,
-    city: City,
-    totals: Sequence[Column] = (),
+    declarations: DataFrame, registry_licences: DataFrame, as_of: DataFrame
 ) -> DataFrame:
     """Look each declared number up in the edition that `as_of` names for the row's snapshot.
 
-    The registry is joined once per distinct number, and the answer reaches the listings through
-    one salted join, together with any `totals` over the listings that share the number.
+    `as_of` has one row per snapshot date and is computed first, so that only the editions in force
+    are read, and their size is known.
     """
-    # One row per snapshot date.
-    editions = F.broadcast(as_of)
-    in_force = registry_licences.join(editions, "edition").select(
-        *_NUMBER_KEY, F.struct("area_id", "longitude", "latitude", "places").alias("entry")
+    snapshots = as_of.collect()
+    sizes = {row.edition: row.numbered_rows for row in snapshots if row.edition}
+    editions = summary_frame(
+        as_of.sparkSession,
+        [(row.snapshot_date, row.edition) for row in snapshots],
+        "snapshot_date date, edition date",
     )
-    entry = F.col("entry")
-    distance = great_circle_m(
-        F.col("longitude"), F.col("latitude"), entry["longitude"], entry["latitude"]
+    key = ["edition", "licence_number"]
+    attributes = ("area_id", "longitude", "latitude", "places")
+    in_force = registry_licences.where(F.col("edition").isin(*sizes)).select(
+        *key,
+        F.lit(True).alias("found"),
+        *(F.col(name).alias(f"registered_{name}") for name in attributes),
     )
-    return (
-        with_group_values(
-            with_declaration(listings, city),
-            _NUMBER_KEY,
-            spread_by="listing_id",
-            totals=totals,
-            lookup=in_force,
-        )
-        .join(editions, "snapshot_date", "left")
-        .withColumns(
-            {
-                "in_registry": F.when(F.col("licence_number").isNotNull(), entry.isNotNull()),
-                "same_area": F.col("area_id") == entry["area_id"],
-                "distance_m": distance,
-                "registered_places": entry["places"],
-            }
-        )
-        .drop("entry")
+    looked_up = with_lookup(
+        declarations.join(F.broadcast(editions), "snapshot_date", "left"),
+        in_force,
+        key,
+        spread_by="listing_id",
+        lookup_size=sum(sizes.values()),
     )
 
+    positions = ("longitude", "latitude", "registered_longitude", "registered_latitude")
+    findings = {
+        "in_registry": F.when(F.col("licence_number").isNotNull(), F.col("found").isNotNull()),
+        "same_area": F.col("area_id") == F.col("registered_area_id"),
+        "distance_m": great_circle_m(*map(F.col, positions)),
+    }
+    return looked_up.withColumns(findings).drop("found")
 
-def listing_licence_checks(
-    facts: DataFrame, registry_licences: DataFrame, as_of: DataFrame, city: City
-) -> DataFrame:
+
+def listing_licence_checks(verified: DataFrame, usage: DataFrame) -> DataFrame:
     """One row per listing and snapshot: its declaration, verified, and who else makes it."""
-    verified = with_verification(facts, registry_licences, as_of, city, _sharing_counts())
-    return verified.fillna(0, _SHARING).select(
+    return with_sharing(verified, usage).select(
         *FACT_KEY,
         "area_id",
         "host_id",
@@ -136,7 +128,7 @@ def listing_licence_checks(
         "same_area",
         "distance_m",
         "registered_places",
-        *_SHARING,
+        *SHARING,
     )
 
 
@@ -168,10 +160,3 @@ def licence_label(licence: Column) -> Column:
     parts = F.filter(F.split(licence, LINE_BREAK), lambda p: (p != "") & ~p.contains(CAPTION))
     label = text.html_escape(F.array_join(parts, " · ")).substr(1, LABEL_LENGTH)
     return F.when(licence != "", label).otherwise(text.NO_VALUE)
-
-
-def _sharing_counts() -> list[Column]:
-    return [
-        F.count("*").alias("sharing_listings"),
-        F.count_distinct("host_id").alias("sharing_hosts"),
-    ]

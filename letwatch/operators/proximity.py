@@ -2,14 +2,16 @@
 
 Space is cut into cubes so small that any two points in one are neighbours. What remains is to tell
 which nearby cubes touch. Two cubes do if their sample points are in reach of each other, and do not
-if their bounding boxes are out of reach. The few pairs in between are split into finer boxes and
-tried again, down to a tenth of a millimetre. Only aggregated boxes are ever joined, each to a
-bounded number of others, so the work stays linear when a third of all points lie on one spot.
+if their bounding boxes are out of reach. Pairs in between, unless they are connected some other way,
+are split into finer boxes and tried again, down to a tenth of a millimetre. Only aggregated boxes
+are ever joined, each to a bounded number of others, so the work stays linear when a third of all
+points lie on one spot.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
@@ -17,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions.geo import chord_m, earth_centred
-from letwatch.operators.components import connected_components
-from letwatch.operators.skew import with_group_values
+from letwatch.operators.components import connected_components, contracted
+from letwatch.operators.lookups import with_lookup
 from letwatch.session import materialize
 
 _AXES = ("x", "y", "z")
@@ -39,12 +41,19 @@ def with_clusters(points: DataFrame, point_id: str, group: str, radius_m: float)
     placed = materialize(placed.select(point_id, group, *_AXES), "points")
     cubes = materialize(grid.boxes(placed, level=0), "cubes")
 
-    components = connected_components(_touching_cubes(grid, placed, cubes))
+    pairs = _judged(grid, _nearby_cubes(grid, cubes))
+    links = pairs.where("touching").select("a", "b")
+    components = connected_components(links)
+    undecided = materialize(contracted(pairs, components), "box-pairs")
+    if finer_links := list(_finer_links(grid, placed, undecided)):
+        components = connected_components(reduce(DataFrame.union, finer_links, links))
+
     clusters = cubes.join(components, F.col("sample_id") == F.col("node"), "left").select(
         "box", F.coalesce("component", "sample_id").alias("cluster")
     )
     boxed = placed.select(point_id, group, grid.box_of_point(level=0).alias("box"))
-    return with_group_values(boxed, ["box"], spread_by=point_id, lookup=clusters).drop("box")
+    clustered = with_lookup(boxed, clusters, ["box"], spread_by=point_id, lookup_size=cubes.count())
+    return clustered.drop("box")
 
 
 class _Grid:
@@ -77,21 +86,18 @@ class _Grid:
         )
 
 
-def _touching_cubes(grid: _Grid, placed: DataFrame, cubes: DataFrame) -> DataFrame:
-    """The pairs of cubes, by sample ids `a` and `b`, that hold two neighbouring points."""
-    pairs = _judged(grid, _nearby_cubes(grid, cubes))
-    links = pairs.where("touching").select("a", "b")
+def _finer_links(grid: _Grid, placed: DataFrame, undecided: DataFrame) -> Iterator[DataFrame]:
+    """Level by level, the `a` and `b` of undecided pairs that turn out to hold two neighbours."""
     for level in range(1, _FINEST_LEVEL + 1):
-        undecided = pairs.join(pairs.where("touching"), ["a", "b"], "left_anti")
         if undecided.isEmpty():
-            break
+            return
         boxes = grid.boxes(placed, level)
         for side in ("one", "other"):
             children = boxes.select(F.col("parent").alias(f"{side}_box"), F.struct("*").alias(side))
             undecided = undecided.join(children, f"{side}_box")
         pairs = _judged(grid, undecided)
-        links = links.union(pairs.where("touching").select("a", "b"))
-    return links
+        yield pairs.where("touching").select("a", "b")
+        undecided = pairs.join(pairs.where("touching"), ["a", "b"], "left_anti")
 
 
 def _nearby_cubes(grid: _Grid, cubes: DataFrame) -> DataFrame:

@@ -6,32 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions.text import ascii_skeleton
+from letwatch.operators.lookups import with_lookup
 
 
 def area_name_matches(staged_registry: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One row per spelling of an area's name: the area it means and how often it occurs."""
-    names = (
+    """One row per spelling of an area's name: the area it means and how often it occurs.
+
+    Only letters count, whatever their case or accent. Some editions print `?` where they lost an
+    accented letter, so `?` and `.` stand for any one letter. A match is therefore as long as the
+    official name, which turns the comparison into a join on length.
+    """
+    spellings = (
         staged_registry.where(F.col("area_name").isNotNull())
         .groupBy("area_name")
         .agg(F.count("*").alias("registry_rows"))
+        .withColumn("pattern", F.translate(ascii_skeleton(F.col("area_name")), "?.", "__"))
     )
-    return _with_matching_areas(names, F.col("area_name"), mapping).select(
-        "area_name",
-        F.array_min("matches").alias("area_id"),
-        F.coalesce(F.array_size("matches"), F.lit(0)).cast("bigint").alias("candidates"),
-        "registry_rows",
+    official = mapping.select(
+        "area_id", F.translate(ascii_skeleton(F.col("official_name")), "?.", "").alias("letters")
+    )
+    fits = (F.length("pattern") == F.length("letters")) & F.like("letters", "pattern")
+    return (
+        spellings.join(official, fits, "left")
+        .groupBy("area_name")
+        .agg(
+            F.min("area_id").alias("area_id"),
+            F.count("area_id").alias("candidates"),
+            F.max("registry_rows").alias("registry_rows"),
+        )
     )
 
 
 def registry_located(staged_registry: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Give each row its area: by official code, else by name, else none. Nothing is shuffled."""
-    codes = mapping.select("area_code", F.col("area_id").alias("coded_area"))
-    coded = staged_registry.join(codes, "area_code", "left")
-    name_if_needed = F.when(F.col("coded_area").isNull(), F.col("area_name"))
-    return _with_matching_areas(coded, name_if_needed, mapping).select(
+    """Give each row its area: by official code, else by name, else none."""
+    by_code = mapping.select("area_code", F.col("area_id").alias("coded_area"))
+    by_name = (
+        area_name_matches(staged_registry, mapping)
+        .where(F.col("candidates") > 0)
+        .select("area_name", F.col("area_id").alias("named_area"))
+    )
+    coded = staged_registry.join(by_code, "area_code", "left")
+    return with_lookup(coded, by_name, ["area_name"], spread_by="case_file").select(
         "case_file",
         "edition",
-        F.coalesce("coded_area", F.array_min("matches")).alias("area_id"),
+        F.coalesce("coded_area", "named_area").alias("area_id"),
         "licence_text",
         "licence_number",
         "places",
@@ -73,42 +91,26 @@ def registry_by_area(located: DataFrame) -> DataFrame:
 
 
 def registry_as_of(listings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per snapshot date, the latest edition on or before it that prints licence numbers.
+    """Per snapshot date, the latest `edition` on or before it that prints licence numbers.
 
     The whole edition is chosen, not each licence's latest row, so a revoked licence is not found.
-    Each table is first reduced to its set of dates, and the result has one row per snapshot.
+    `numbered_rows` counts that edition's rows with a number. Both tables are first reduced to one
+    row per date, so the dates are all that is compared.
     """
     numbered = registry.where(F.col("licence_number").isNotNull()).select("edition")
     dates = (
         listings.select("snapshot_date")
         .unionByName(numbered, allowMissingColumns=True)
+        .groupBy("snapshot_date", "edition")
+        .agg(F.count("*").alias("numbered_rows"))
         .agg(
-            F.collect_set("snapshot_date").alias("snapshots"),
-            F.collect_set("edition").alias("editions"),
+            F.collect_list("snapshot_date").alias("snapshots"),
+            F.collect_list(F.struct("edition", "numbered_rows")).alias("editions"),
         )
     )
-    published = F.filter("editions", lambda edition: edition <= F.col("snapshot_date"))
-    return dates.select(F.explode("snapshots").alias("snapshot_date"), "editions").select(
-        "snapshot_date", F.array_max(published).alias("edition")
-    )
-
-
-def _with_matching_areas(rows: DataFrame, name: Column, mapping: DataFrame) -> DataFrame:
-    """Add `matches`: the ids of the areas whose official name `name` could be.
-
-    Only letters count, whatever their case or accent. Some editions print `?` where they lost an
-    accented letter, so `?` and `.` stand for any one letter. A match is therefore as long as the
-    official name, which turns the comparison into a join on length.
-    """
-    official = F.translate(ascii_skeleton(F.col("official_name")), "?.", "")
-    by_length = (
-        mapping.select("area_id", official.alias("letters"))
-        .groupBy(F.length("letters").alias("name_length"))
-        .agg(F.collect_list(F.struct("area_id", "letters")).alias("namesakes"))
-    )
-    fitting = F.filter("namesakes", lambda area: F.like(area["letters"], F.col("name_pattern")))
+    published = F.filter("editions", lambda one: one["edition"] <= F.col("snapshot_date"))
     return (
-        rows.withColumn("name_pattern", F.translate(ascii_skeleton(name), "?.", "__"))
-        .join(by_length, F.length("name_pattern") == F.col("name_length"), "left")
-        .withColumn("matches", fitting["area_id"])
+        dates.select(F.explode("snapshots").alias("snapshot_date"), "editions")
+        .withColumn("in_force", F.array_max(published))
+        .select("snapshot_date", "in_force.*")
     )

@@ -97,12 +97,12 @@ def stage_registry(raw: DataFrame, city: City) -> DataFrame:
     range check to find.
     """
     licence, area_name = F.col("numero_registre_generalitat"), F.col("nom_barri")
-    digits = F.regexp_extract(licence, rf"\A{city.licence_prefix}-?([0-9]+)\z", 1)
+    number = casts.captured_number(licence, rf"\A{city.licence_pattern}\z")
     return raw.where(F.col("n_expedient") != "").select(
         F.col("n_expedient").alias("case_file"),
         F.col("snapshot_date").alias("edition"),
         licence.alias("licence_text"),
-        casts.unsigned(digits, at_most=casts.UINT32_MAX).alias("licence_number"),
+        number.alias("licence_number"),
         casts.unsigned(F.col("codi_barri"), "int", casts.UINT8_MAX).alias("area_code"),
         F.when(area_name != "", area_name).alias("area_name"),
         casts.unsigned(F.col("numero_places"), "int", casts.UINT16_MAX).alias("places"),

@@ -21,6 +21,11 @@ def newest_date(rows: DataFrame, column: str = "snapshot_date") -> date | None:
     return rows.select(F.max(column)).first()[0]
 
 
+def distinct_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
+    """The table's dates in order. However large the table, the calendar keeps them few."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
+
+
 def latest_load(rows: DataFrame, *key: str) -> DataFrame:
     """Of the rows that share `key`, the one loaded last, whole.
 

@@ -52,30 +52,35 @@ def build(
     spark = warehouse.spark
     tables = [warehouse.tables[only]] if only else list(warehouse.tables.values())
     declared = by_table(data_checks(warehouse.settings.city))
+    # Per table: whether it was built, and what its checks found.
+    built: dict[str, Future[bool]] = {}
+    checked: dict[str, Future[Outcome]] = {}
+
+    def build_table(table: Table) -> bool:
+        needed = sorted(warehouse.needs(table.name) if only is None else ())
+        for name in needed:
+            if not built[name].result() or (gated and checked[name].result().status == "failed"):
+                log.warning("skipped %s, which needs %s", table.name, name)
+                return False
+        if table.key:
+            warehouse.store(table.name, target)
+        return True
 
-    def build_table(table: Table, needed: list[Future[Outcome]]) -> Outcome:
-        outcomes = [future.result() for future in needed]
-        blocking = [o.table for o in outcomes if o.status in ("failed", "skipped")]
-        if gated and blocking:
-            log.warning("skipped %s, which needs %s", table.name, ", ".join(blocking))
+    def check_table(table: Table) -> Outcome:
+        if not built[table.name].result():
             return Outcome(table.name, None)
-        checks = list(declared.get(table.name, ()))
         if table.rejects:
             warehouse.report_rejects(table.name, target)
-        if table.key:
-            warehouse.store(table.name, target)
-            checks.append(Key(table.name, table.key))
+        checks = declared.get(table.name, []) + ([Key(table.name, table.key)] if table.key else [])
         return Outcome(table.name, run_checks(spark, warehouse, checks))
 
-    running: dict[str, Future[Outcome]] = {}
-    with ThreadPoolExecutor(len(tables)) as pool:
+    with ThreadPoolExecutor(2 * len(tables)) as pool:
         for table in tables:
-            needed = [running[name] for name in table.inputs + table.used_with if name in running]
-            task = inheritable_thread_target(spark)(build_table)
-            running[table.name] = pool.submit(task, table, needed)
+            built[table.name] = pool.submit(inheritable_thread_target(spark)(build_table), table)
+            checked[table.name] = pool.submit(inheritable_thread_target(spark)(check_table), table)
         results = run_checks(spark, warehouse, declared[MAPPING])
 
-    outcomes = [future.result() for future in running.values()]
+    outcomes = [future.result() for future in checked.values()]
     results += [result for outcome in outcomes for result in outcome.results or ()]
     target.replace(QUALITY_REPORT, as_report(spark, results))
     return outcomes

@@ -8,7 +8,7 @@ each raw table lies `<table>_load_report` with one row per file of the last load
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions.clock import utc_literal, utc_now
+from letwatch.operators.timeline import distinct_dates
 from letwatch.session import cached, concurrently, materialize, summary_frame
 from letwatch.settings import DEFAULTS, City
 from letwatch.sinks.store import Layout, TableStore
@@ -30,7 +31,7 @@ from letwatch.sources.tables import (
     RAW_TABLES,
     SOURCE_COLUMNS,
     STAMP_COLUMNS,
-    read_input,
+    read_landed,
     source_columns,
 )
 
@@ -54,7 +55,7 @@ _PENDING_RENTS = "rent_stats_pending"
 
 def landed_in(store: TableStore) -> dict[str, DataFrame]:
     """The tables of landed files that `store` holds."""
-    return {name: read_input(store, name) for name in set(LANDED_FOR.values()) if store.has(name)}
+    return {name: read_landed(store, name) for name in set(LANDED_FOR.values()) if store.has(name)}
 
 
 def adopt_raw_tables(source: TableStore, store: TableStore) -> None:
@@ -89,7 +90,7 @@ class Loader:
             "rent_stats": self.load_rents,
             "tourist_dwellings": self.load_dwellings,
         }
-        tables = [only] if only else [table for table in loaders if LANDED_FOR[table] in landed]
+        tables = [table for table in ([only] if only else loaders) if LANDED_FOR[table] in landed]
         concurrently(self.store.spark, lambda t: loaders[t](landed[LANDED_FOR[t]]), tables)
 
     def load_and_count(self, landed: Mapping[str, DataFrame], only: str | None = None) -> DataFrame:
@@ -98,12 +99,15 @@ class Loader:
         before = self._stamps().groupBy(*key).agg(F.count("*").alias("rows_before"))
         before = materialize(before, "rows-before")
         self.load(landed, only)
-        after = self._stamps().groupBy(*key).agg(
-            F.count_if(F.col("loaded_at") == utc_literal(self.loaded_at)).alias("rows_loaded"),
-            F.count("*").alias("rows_after"),
+        just_loaded = F.col("loaded_at") == utc_literal(self.loaded_at)
+        return (
+            self._stamps()
+            .groupBy(*key)
+            .agg(F.count_if(just_loaded).alias("rows_loaded"), F.count("*").alias("rows_after"))
+            .join(before, key, "left")
+            .fillna({"rows_before": 0})
+            .select(*key, "rows_before", "rows_loaded", "rows_after")
         )
-        counts = after.join(before, key, "left").fillna({"rows_before": 0})
-        return counts.select(*key, "rows_before", "rows_loaded", "rows_after")
 
     def load_snapshots(self, files: DataFrame, kind: str) -> None:
         table = snapshot_files.TABLE_OF_KIND[kind]
@@ -135,24 +139,23 @@ class Loader:
         Carried rows exist nowhere else, so the new content of the days is stored aside before any
         day is overwritten. If a load stops in between, the next one finishes it first.
         """
-        table, unit = "rent_stats", ["stat_id", "snapshot_date"]
+        table = "rent_stats"
         self._apply_pending_rents()
         judged = rent_cubes.judge_cubes(cubes).drop("document")
         error = F.when(F.col("verdict") != "ok", F.col("verdict"))
         report, dates = self._report(table, judged.withColumn("error", error))
         winners = rent_cubes.newest_downloads(report)
 
-        with cached(rent_cubes.judge_cubes(cubes.join(winners, "cube_id", "left_semi"))) as sound:
+        with cached(rent_cubes.parse_sound_cubes(cubes.join(winners, "cube_id", "semi"))) as sound:
             rows = self.stamped(rent_cubes.decode_cells(sound))
             if not self.store.is_complete(table):
-                self.store.replace_partitions(table, rows, BY_DATE_AND_STATISTIC)
+                self.store.replace(table, rows, BY_DATE_AND_STATISTIC)
                 return
             stored = self.store.read(table).where(F.col("snapshot_date").isin(dates))
-            carried = stored.join(winners, unit, "left_anti")
+            carried = stored.join(winners, ["stat_id", "snapshot_date"], "left_anti")
             days = carried.unionByName(rows, allowMissingColumns=True)
-            filled = _dates_of(self.store.replace(_PENDING_RENTS, days))
+            self.store.swap(_PENDING_RENTS, days, {"dates": [day.isoformat() for day in dates]})
         self._apply_pending_rents()
-        self._empty_dates(table, [day for day in dates if day not in filled])
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", utc_literal(self.loaded_at))
@@ -189,27 +192,24 @@ class Loader:
         return report, summary.dates
 
     def _replace_dates(self, table: str, rows: DataFrame, dates: Sequence[date]) -> None:
-        had_rows = self.store.is_complete(table)
+        if not self.store.is_complete(table):
+            self.store.replace(table, self.stamped(rows), BY_DATE)
+            return
         self.store.replace_partitions(table, self.stamped(rows), BY_DATE)
-        if had_rows:
-            # A date delivered without records still holds its earlier load.
-            earlier = F.col("loaded_at") != utc_literal(self.loaded_at)
-            stale = self.store.read(table).where(F.col("snapshot_date").isin(dates) & earlier)
-            self._empty_dates(table, _dates_of(stale))
-
-    def _empty_dates(self, table: str, dates: Sequence[date]) -> None:
-        for day in dates:
-            self.store.replace_partition(table, self._no_rows(table), "snapshot_date", day)
+        # A date delivered without records still holds its earlier load.
+        earlier = F.col("loaded_at") != utc_literal(self.loaded_at)
+        stale = self.store.read(table).where(F.col("snapshot_date").isin(dates) & earlier)
+        self._store_no_rows(table, distinct_dates(stale))
 
     def _apply_pending_rents(self) -> None:
-        if self.store.is_complete(_PENDING_RENTS):
+        dates = set(map(date.fromisoformat, self.store.progress(_PENDING_RENTS).get("dates", ())))
+        if dates:
             pending = self.store.read(_PENDING_RENTS)
             self.store.replace_partitions("rent_stats", pending, BY_DATE_AND_STATISTIC)
-            self.store.replace(_PENDING_RENTS, self._no_rows(_PENDING_RENTS))
-
-    def _no_rows(self, table: str) -> DataFrame:
-        return self.store.read(table).limit(0)
+            self._store_no_rows("rent_stats", dates.difference(distinct_dates(pending)))
+            self.store.note_progress(_PENDING_RENTS, {})
 
-
-def _dates_of(rows: DataFrame) -> list[date]:
-    return rows.agg(F.collect_set("snapshot_date")).first()[0]
+    def _store_no_rows(self, table: str, dates: Iterable[date]) -> None:
+        for day in dates:
+            no_rows = self.store.spark.createDataFrame([], self.store.read(table).schema)
+            self.store.replace_partition(table, no_rows, "snapshot_date", day)

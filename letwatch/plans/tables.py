@@ -121,8 +121,8 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
         ),
         Table(
             "listing_licence_checks",
-            partial(licences.listing_licence_checks, city=city),
-            inputs=("listing_facts", "registry_licences", "registry_as_of"),
+            licences.listing_licence_checks,
+            inputs=("verified_facts", "licence_usage"),
             key=("snapshot_date", "listing_id"),
             sort_by=("listing_id",),
             partition_by=("snapshot_date",),
@@ -155,8 +155,14 @@ def shared_views(settings: Settings) -> list[Table]:
     return [
         Table("registry_as_of", registry.registry_as_of, ("stage_listings", "stage_registry")),
         Table(
-            "licence_categories",
-            partial(licences.with_category, rules=settings.rules),
-            inputs=("listing_licence_checks",),
+            "declarations",
+            partial(licences.with_declaration, city=settings.city),
+            inputs=("listing_facts",),
+        ),
+        Table("licence_usage", licences.licence_usage, ("declarations",)),
+        Table(
+            "verified_facts",
+            licences.with_verification,
+            inputs=("declarations", "registry_licences", "registry_as_of"),
         ),
     ]

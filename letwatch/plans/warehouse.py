@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letwatch.functions.clock import utc_literal
+from letwatch.operators.licences import with_category
 from letwatch.operators.timeline import newest_date
 from letwatch.plans.tables import shared_views, star_schema
 from letwatch.settings import DEFAULTS, Settings
@@ -17,16 +21,24 @@ from letwatch.sources.tables import RAW_TABLES, read_input
 
 log = logging.getLogger(__name__)
 
+# The stored tables whose `snapshot_date` is that of a listing snapshot.
+_BY_LISTING_SNAPSHOT = ("listings", "listing_calendar", "listing_facts", "listing_licence_checks")
+
 
 class Warehouse:
-    """`warehouse[name]` is an input table, or a table of the star schema over those inputs.
+    """`warehouse[name]` is an input table, or a table or view of the star schema over the inputs.
 
-    A table is read from `built` if it is stored there. Otherwise it is a lazy plan back to the raw
-    rows, from which Spark prunes whatever a query does not use.
+    A table is read from `built` if it is stored there. Otherwise it is a plan back to the raw rows,
+    from which Spark prunes whatever a query does not use. `filters` restricts, by name, the tables
+    that are read.
     """
 
     def __init__(
-        self, inputs: TableStore, settings: Settings = DEFAULTS, built: TableStore | None = None
+        self,
+        inputs: TableStore,
+        settings: Settings = DEFAULTS,
+        built: TableStore | None = None,
+        filters: Mapping[str, Column] | None = None,
     ):
         self.spark = inputs.spark
         self.settings = settings
@@ -34,10 +46,15 @@ class Warehouse:
         self._derivable = self.tables | {view.name: view for view in shared_views(settings)}
         self._inputs = inputs
         self._built = built
+        self._filters = filters or {}
         self._frames: dict[str, DataFrame] = {}
+        # Deriving a table may run a job, which threads that want the same table should share.
+        self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Warehouse:
+    def from_raw(
+        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    ) -> Warehouse:
         """Derive every table from the raw tables in `data_dir`."""
         return cls(TableStore(spark, data_dir), settings)
 
@@ -49,26 +66,36 @@ class Warehouse:
 
     def loaded_before(self, moment: datetime) -> Warehouse:
         """The warehouse as it would have been derived from the rows loaded before `moment`."""
-        earlier = Warehouse(self._inputs, self.settings)
-        for name in filter(self._inputs.has, RAW_TABLES):
-            earlier._frames[name] = self[name].where(F.col("loaded_at") < utc_literal(moment))
-        return earlier
+        earlier = dict.fromkeys(RAW_TABLES, F.col("loaded_at") < utc_literal(moment))
+        return Warehouse(self._inputs, self.settings, filters=earlier)
+
+    def on_snapshots(self, *days: date | None) -> Warehouse:
+        """The warehouse with only these listing snapshots, so that no others are read."""
+        wanted = dict.fromkeys(_BY_LISTING_SNAPSHOT, F.col("snapshot_date").isin(*days))
+        return Warehouse(self._inputs, self.settings, self._built, wanted)
+
+    def on_newest_snapshot(self) -> Warehouse:
+        return self.on_snapshots(newest_date(self.snapshots()))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if name not in self._derivable:
-                self._frames[name] = read_input(self._inputs, name)
-            elif self._is_built(name):
-                self._frames[name] = self._built.read(name)
-            else:
-                self._frames[name] = self.derive(name)
-        return self._frames[name]
+        with self._locks[name]:
+            if name not in self._frames:
+                derived = name in self._derivable and not self._is_built(name)
+                self._frames[name] = self.derive(name) if derived else self._read(name)
+            return self._frames[name]
 
     def derive(self, name: str) -> DataFrame:
         """The table as its inputs now give it, whatever is stored."""
         table = self._derivable[name]
         return table.derive(*(self[needed] for needed in table.inputs))
 
+    def needs(self, name: str) -> set[str]:
+        """The tables of the star schema that `name` rests on, directly or through a shared view."""
+        table = self._derivable[name]
+        direct = set(table.inputs + table.used_with) & set(self._derivable)
+        views = direct - set(self.tables)
+        return (direct - views).union(*map(self.needs, views))
+
     def store(self, name: str, target: TableStore) -> DataFrame:
         """Replace the table in `target`. Tables derived from it afterwards read the stored rows."""
         self._frames[name] = target.replace(name, self.derive(name), self.tables[name].layout)
@@ -88,8 +115,19 @@ class Warehouse:
         source = "listing_facts" if self._is_built("listing_facts") else "stage_listings"
         return self[source].select("listing_id", "snapshot_date")
 
-    def newest_snapshot(self) -> date | None:
-        return newest_date(self.snapshots())
+    def categories(self) -> DataFrame:
+        """Each listing's verified licence and category, from the stored checks if there are any."""
+        checks = "listing_licence_checks"
+        verified = self[checks if self._is_built(checks) else "verified_facts"]
+        return with_category(verified, self.settings.rules)
+
+    def categorised_facts(self) -> DataFrame:
+        """Like `categories`, with all columns of the listing fact."""
+        return with_category(self["verified_facts"], self.settings.rules)
+
+    def _read(self, name: str) -> DataFrame:
+        rows = self._built.read(name) if name in self.tables else read_input(self._inputs, name)
+        return rows.where(self._filters[name]) if name in self._filters else rows
 
     def _is_built(self, name: str) -> bool:
         storable = self._built is not None and bool(self._derivable[name].key)

@@ -127,8 +127,12 @@ class Grain(Check):
     columns: tuple[str, ...]
 
     def violations(self, tables: Tables) -> DataFrame:
-        counts = tables[self.table].groupBy(_key_text(self.columns)).agg(_row_count())
-        return counts.where(F.col("row_count") > 1)
+        keys = tables[self.table].select(*self.columns)
+        # Only text can make different keys read alike; other types are cheaper to group as they are.
+        if any(data_type == "string" for _, data_type in keys.dtypes):
+            keys = keys.select(_key_text(keys.columns))
+        repeated = keys.groupBy(*keys.columns).agg(_row_count()).where(F.col("row_count") > 1)
+        return repeated.select(_key_text(keys.columns), "row_count")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from letwatch.analysis import compliance, estimates, sharing
 from letwatch.operators import licences
 from letwatch.operators.listings import FACT_KEY
-from letwatch.operators.timeline import on_date
 from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
 
@@ -17,14 +16,16 @@ def declared_licences(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each listing's declared licence number and type, and how many others declare that number."""
-    facts = Warehouse.open(spark, data_dir, settings)["listing_facts"]
-    return licences.declared_licences(facts, settings.city)
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    counted = licences.with_sharing(warehouse["declarations"], warehouse["licence_usage"])
+    return counted.select(*FACT_KEY, "licence_number", "licence_type", *licences.SHARING)
 
 
-def licence_usage(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def licence_usage(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per snapshot and declared number, the listings and the hosts that use it."""
-    facts = Warehouse.open(spark, data_dir, settings)["listing_facts"]
-    return licences.licence_usage(facts, settings.city)
+    return Warehouse.open(spark, data_dir, settings)["licence_usage"]
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,22 +38,22 @@ def licence_categories(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each listing of each snapshot as valid, nonexistent, seasonal, unregistered or unlicensed."""
-    categories = Warehouse.open(spark, data_dir, settings)["licence_categories"]
+    categories = Warehouse.open(spark, data_dir, settings).categories()
     return categories.select(*FACT_KEY, "area_id", "category", "irregular")
 
 
 def category_mix(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How each snapshot's listings divide among the compliance categories."""
-    return compliance.category_mix(Warehouse.open(spark, data_dir, settings)["licence_categories"])
+    return compliance.category_mix(Warehouse.open(spark, data_dir, settings).categories())
 
 
 def category_transitions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where the listings of the study's first snapshot stand in its last, category by category."""
-    categories = Warehouse.open(spark, data_dir, settings)["licence_categories"]
-    dates = settings.dates
-    return compliance.category_transitions(categories, dates.first_snapshot, dates.last_snapshot)
+    ends = (settings.dates.first_snapshot, settings.dates.last_snapshot)
+    warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(*ends)
+    return compliance.category_transitions(warehouse.categories(), *ends)
 
 
 def seasonal_let_watch(
@@ -60,7 +61,7 @@ def seasonal_let_watch(
 ) -> DataFrame:
     """Per area and snapshot, whether supply is shifting to seasonal lets."""
     warehouse = Warehouse.open(spark, data_dir, settings)
-    return compliance.seasonal_let_watch(warehouse["licence_categories"], warehouse.snapshots())
+    return compliance.seasonal_let_watch(warehouse.categories(), warehouse.snapshots())
 
 
 def unregistered_licence_reasons(
@@ -69,7 +70,7 @@ def unregistered_licence_reasons(
     """Why declared numbers are missing from the registry, per snapshot."""
     warehouse = Warehouse.open(spark, data_dir, settings)
     return compliance.unregistered_licence_reasons(
-        warehouse["listing_licence_checks"], warehouse["registry_licences"], settings.rules
+        warehouse.categories(), warehouse["stage_registry"], settings.rules
     )
 
 
@@ -77,13 +78,9 @@ def inspection_worklist(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The listings of the newest snapshot to inspect first, each with its reason."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
-    newest = warehouse.newest_snapshot()
-    facts = on_date(warehouse["listing_facts"], newest)
+    warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
     return compliance.inspection_worklist(
-        on_date(warehouse["licence_categories"], newest),
-        sharing.shared_licence_groups(facts, settings.city, settings.rules),
-        warehouse["area_mapping"],
+        warehouse.categorised_facts(), warehouse["area_mapping"], settings.rules
     )
 
 
@@ -91,42 +88,36 @@ def shared_licence_groups(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each number that several of the newest listings declare, and the pattern of its sharing."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
-    facts = on_date(warehouse["listing_facts"], warehouse.newest_snapshot())
-    return sharing.shared_licence_groups(facts, settings.city, settings.rules)
+    warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
+    return sharing.shared_licence_groups(warehouse["declarations"], settings.rules)
 
 
 def shared_licence_patterns(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Shared licences and their listings, counted by pattern."""
-    return sharing.shared_licence_patterns(shared_licence_groups(spark, data_dir, settings=settings))
+    groups = shared_licence_groups(spark, data_dir, settings=settings)
+    return sharing.shared_licence_patterns(groups)
 
 
 def shared_licence_sites(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The separate sites at which each registered licence is used in the newest snapshot."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
-    newest = warehouse.newest_snapshot()
-    return sharing.shared_licence_sites(
-        on_date(warehouse["listing_licence_checks"], newest),
-        on_date(warehouse["listing_facts"], newest),
-        settings.rules,
-    )
+    warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
+    return sharing.shared_licence_sites(warehouse["verified_facts"], settings.rules)
 
 
 def host_licence_networks(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Networks of host accounts that declare the same registered licences."""
-    checks = Warehouse.open(spark, data_dir, settings)["listing_licence_checks"]
-    return sharing.host_licence_networks(checks)
+    return sharing.host_licence_networks(Warehouse.open(spark, data_dir, settings).categories())
 
 
 def approx_frequent_licences(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Placeholders and widely copied numbers: those on one in 200 numbered listings or more."""
-    facts = Warehouse.open(spark, data_dir, settings)["listing_facts"]
-    return estimates.approx_frequent_licences(facts, settings.city)
+    declarations = Warehouse.open(spark, data_dir, settings)["declarations"]
+    return estimates.approx_frequent_licences(declarations)

@@ -9,7 +9,7 @@ from letwatch.plans.ingest import LANDED_FOR, Loader, adopt_raw_tables, landed_i
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 from letwatch.sources import registry_files, rent_cubes, snapshot_files
-from letwatch.sources.tables import SOURCE_COLUMNS, read_input, source_columns
+from letwatch.sources.tables import SOURCE_COLUMNS, read_landed, source_columns
 
 
 def ingest_all_sources(
@@ -116,7 +116,7 @@ def check_cube_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_dimension_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period and territory trees of the sound cubes as lookup rows."""
-    return rent_cubes.dimension_nodes(_judged_cubes(spark, data_dir))
+    return rent_cubes.dimension_nodes(_judged_cubes(spark, data_dir).where("verdict = 'ok'"))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         kind: source_columns(inputs.read(table))
         for kind, table in snapshot_files.TABLE_OF_KIND.items()
     }
-    return snapshot_files.schema_drift(read_input(inputs, "snapshot_files"), known)
+    return snapshot_files.schema_drift(read_landed(inputs, "snapshot_files"), known)
 
 
 def _load(
@@ -140,15 +140,15 @@ def _load(
     """Load one raw table and return `columns` of it, null where no file has brought one yet."""
     inputs, store = TableStore(spark, data_dir), TableStore.at_or_scratch(spark, target)
     files = LANDED_FOR[table]
-    Loader(store, settings.city).load({files: read_input(inputs, files)}, only=table)
+    Loader(store, settings.city).load({files: read_landed(inputs, files)}, only=table)
     stored = store.read(table)
     lacking = {name: F.lit(None).cast("string") for name in columns if name not in stored.columns}
     return stored.withColumns(lacking).select(*columns)
 
 
 def _registry_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry_files.line_blocks(read_input(TableStore(spark, data_dir), "registry_files"))
+    return registry_files.line_blocks(read_landed(TableStore(spark, data_dir), "registry_files"))
 
 
 def _judged_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rent_cubes.judge_cubes(read_input(TableStore(spark, data_dir), "rent_cubes"))
+    return rent_cubes.judge_cubes(read_landed(TableStore(spark, data_dir), "rent_cubes"))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from letwatch.analysis import maps
 from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
-from letwatch.sinks.layers import replace_layers
-from letwatch.sinks.store import TableStore
+from letwatch.sinks.layers import MapStore
 from letwatch.sources import boundaries
 
 
@@ -16,13 +15,8 @@ def listing_map_detail(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All that a map or an inspector needs to know about each listing of the last snapshot."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
-    return maps.listing_map_detail(
-        warehouse["listing_facts"],
-        warehouse["licence_categories"],
-        warehouse["area_mapping"],
-        settings.dates.last_snapshot,
-    )
+    warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(settings.dates.last_snapshot)
+    return maps.listing_map_detail(warehouse.categorised_facts(), warehouse["area_mapping"])
 
 
 def licence_map_export(
@@ -30,8 +24,7 @@ def licence_map_export(
 ) -> DataFrame:
     """Write the listings as GeoJSON points with display texts, one layer per licence category."""
     features = maps.listing_features(listing_map_detail(spark, data_dir, settings=settings))
-    store = TableStore.at_or_scratch(spark, target)
-    return replace_layers(store, "licence_map", features, "category")
+    return MapStore.at_or_scratch(spark, target).replace_layers("licence_map", features, "category")
 
 
 def boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +46,7 @@ def rent_choropleth(
     """Write the outlines as GeoJSON with their rent and its class, one layer per level."""
     zone_rents = _zone_rents(Warehouse.open(spark, data_dir, settings))
     features = maps.rent_choropleth(boundary_geojson(spark, data_dir), zone_rents)
-    return replace_layers(TableStore.at_or_scratch(spark, target), "rent_map", features, "layer")
+    return MapStore.at_or_scratch(spark, target).replace_layers("rent_map", features, "layer")
 
 
 def listing_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:

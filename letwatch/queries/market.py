@@ -105,7 +105,7 @@ def area_scorecard(
     """Rent, supply, compliance and registered licences side by side for each sizeable area."""
     warehouse = Warehouse.open(spark, data_dir, settings)
     return scorecards.area_scorecard(
-        warehouse["licence_categories"],
+        warehouse.on_snapshots(settings.dates.scorecard_snapshot).categories(),
         warehouse["rent_by_area_quarter"],
         warehouse["registry_licences"],
         warehouse["area_mapping"],
@@ -133,7 +133,7 @@ def district_scorecard(
     """All districts across the four sources, numbered by falling rent."""
     warehouse = Warehouse.open(spark, data_dir, settings)
     return scorecards.district_scorecard(
-        warehouse["licence_categories"],
+        warehouse.on_snapshots(settings.dates.scorecard_snapshot).categories(),
         warehouse["rent_by_district_quarter"],
         warehouse["registry_by_area"],
         warehouse["dwellings_by_district"],

@@ -24,7 +24,7 @@ def listing_exit_model(
 ) -> DataFrame:
     """Each listing's chance of leaving after the second-newest snapshot, and whether it did."""
     warehouse = Warehouse.open(spark, data_dir, settings)
-    return predict_exits(warehouse["listing_facts"], warehouse["licence_categories"], settings.rules)
+    return predict_exits(warehouse.categorised_facts(), settings.rules)
 
 
 def rent_cap_effect_model(

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over a stored table in several batches until it has caught up."""
+"""The streaming jobs, each run over a stored table in several batches until it has caught up.
+
+Run again with the same `target`, a job resumes where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 from letwatch.streaming.area_kpis import AreaKpis
-from letwatch.streaming.feeds import StreamingJob, backfill_feed, catch_up
+from letwatch.streaming.feeds import StreamingJob
 from letwatch.streaming.licence_alerts import LicenceAlerts
 from letwatch.streaming.listings import LatestListings, PriceChanges
 from letwatch.streaming.registry_ingest import RegistryIngest
@@ -16,39 +19,44 @@ from letwatch.streaming.registry_ingest import RegistryIngest
 BATCHES = 3
 
 
-def stream_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listing_upsert(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Each listing's latest known state, upserted as raw rows arrive."""
-    return _backfilled(LatestListings(TableStore.at_or_scratch(spark)), data_dir)
+    return _backfilled(LatestListings(TableStore.at_or_scratch(spark, target)), data_dir)
 
 
-def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_changes(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Price changes, detected as rows arrive and revised by late snapshots and corrections."""
-    return _backfilled(PriceChanges(TableStore.at_or_scratch(spark)), data_dir)
+    return _backfilled(PriceChanges(TableStore.at_or_scratch(spark, target)), data_dir)
 
 
-def stream_area_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_kpis(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """The listing indicators per area and quarter, corrected after every batch."""
     mapping = Warehouse.open(spark, data_dir)["area_mapping"]
-    return _backfilled(AreaKpis(TableStore.at_or_scratch(spark), mapping), data_dir)
+    return _backfilled(AreaKpis(TableStore.at_or_scratch(spark, target), mapping), data_dir)
 
 
 def stream_licence_alerts(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """An alert for each arriving listing that is irregular under the registry then in force."""
-    warehouse, store = Warehouse.open(spark, data_dir, settings), TableStore.at_or_scratch(spark)
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    store = TableStore.at_or_scratch(spark, target)
     job = LicenceAlerts(store, warehouse["area_mapping"], warehouse["registry_licences"], settings)
     return _backfilled(job, data_dir)
 
 
 def stream_registry_ingest(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Registry files repaired and loaded as they land; returns the totals of each edition."""
-    return _backfilled(RegistryIngest(TableStore.at_or_scratch(spark), settings.city), data_dir)
+    job = RegistryIngest(TableStore.at_or_scratch(spark, target), settings.city)
+    return _backfilled(job, data_dir)
 
 
 def _backfilled(job: StreamingJob, data_dir: str) -> DataFrame:
-    feed = backfill_feed(TableStore(job.store.spark, data_dir), job.SOURCE, BATCHES)
-    catch_up(job.writer(feed))
+    job.backfill(TableStore(job.store.spark, data_dir), BATCHES)
     return job.read()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letwatch.operators import listings, registry
-from letwatch.operators.timeline import on_date
+from letwatch.operators.timeline import newest_date
 from letwatch.plans.build import build
 from letwatch.plans.incremental import ListingHistory, extend_listing_facts
 from letwatch.plans.ingest import landed_in
@@ -106,7 +106,7 @@ def registry_as_of(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The registry edition in force on each listing snapshot's date."""
-    return Warehouse.from_raw(spark, data_dir, settings)["registry_as_of"]
+    return Warehouse.from_raw(spark, data_dir, settings)["registry_as_of"].drop("numbered_rows")
 
 
 def dim_geography(
@@ -153,9 +153,9 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot(
     spark: SparkSession, data_dir: str, *, snapshot: date | None = None
 ) -> DataFrame:
-    """The market as it stands: the listing facts of the newest snapshot, or of the one asked for."""
+    """The market as it stands: the listing facts of the newest snapshot, or of a given one."""
     warehouse = Warehouse.open(spark, data_dir)
-    return on_date(warehouse["listing_facts"], snapshot or warehouse.newest_snapshot())
+    return warehouse.on_snapshots(snapshot or newest_date(warehouse.snapshots()))["listing_facts"]
 
 
 def listing_history_replay(
@@ -172,8 +172,8 @@ def listing_history_merge(
 
     A target that has no history yet starts from the snapshots before that one.
     """
-    warehouse = Warehouse.from_raw(spark, data_dir)
-    staged, snapshot = warehouse["stage_listings"], snapshot or warehouse.newest_snapshot()
+    staged = Warehouse.from_raw(spark, data_dir)["stage_listings"]
+    snapshot = snapshot or newest_date(staged)
     history = ListingHistory(TableStore.at_or_scratch(spark, target))
     if history.merged_through is None:
         history.replay(staged.where(F.col("snapshot_date") < F.lit(snapshot)))

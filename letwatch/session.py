@@ -7,15 +7,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -82,7 +79,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(
+def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one Spark action per item at once, so that small jobs fill the gaps of large ones."""
@@ -92,8 +89,11 @@ def concurrently(
         return [future.result() for future in running]
 
 
-def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few literal rows, such as one status per table, without Python workers."""
-    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    typed = literals.cast(ArrayType(StructType.fromDDL(schema)))
-    return spark.range(1, numPartitions=1).select(F.inline(typed))
+def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few literal rows, such as one status per table.
+
+    Passed through Arrow they become part of the plan, so reading them starts no Python workers.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

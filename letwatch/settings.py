@@ -20,8 +20,8 @@ class City:
     # Ids of the two rent statistics in the city's data portal.
     monthly_rent_stat: str = "b37xv8wcjh"
     rent_per_m2_stat: str = "5ibudgqbrb"
-    # Letters in front of the number of a tourist-dwelling licence.
-    licence_prefix: str = "HUTB"
+    # How a tourist-dwelling licence is written; the group is its number.
+    licence_pattern: str = "HUTB-?([0-9]+)"
 
 
 @dataclass(frozen=True)

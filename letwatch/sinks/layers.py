@@ -9,15 +9,19 @@ from pyspark.sql.types import StructType
 from letwatch.sinks.store import Layout, TableStore
 
 
-def replace_layers(store: TableStore, name: str, features: DataFrame, layer: str) -> DataFrame:
-    """Replace the map `name` with one folder of `feature` texts per value of the column `layer`.
-
-    The features' properties must hold the other columns. Returns the same rows, read back.
-    """
-    folder = f"{store.root}/{name}.geojsonl"
-    Layout(partition_by=(layer,)).writer(features.select(layer, "feature")).text(folder)
-    shape = StructType().add("properties", features.drop("feature").schema)
-    stored = store.spark.read.text(folder).withColumnRenamed("value", "feature")
-    return stored.withColumn("parsed", F.from_json("feature", shape)).select(
-        "parsed.properties.*", "feature"
-    )
+class MapStore(TableStore):
+    """The maps beneath `root`, each a folder `<map>.geojsonl` with one feature per line."""
+
+    FORMAT = "text"
+    SUFFIX = ".geojsonl"
+
+    def replace_layers(self, name: str, features: DataFrame, layer: str) -> DataFrame:
+        """Replace the map with one folder of `feature` texts per value of the column `layer`.
+
+        The features' properties must hold the other columns. Returns the same rows, read back.
+        """
+        stored = self.replace(name, features.select("feature", layer), Layout(partition_by=(layer,)))
+        shape = StructType().add("properties", features.drop("feature").schema)
+        return stored.withColumn("parsed", F.from_json("feature", shape)).select(
+            "parsed.properties.*", "feature"
+        )

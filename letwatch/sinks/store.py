@@ -1,15 +1,17 @@
 """A folder of Parquet tables, and the ways in which jobs rewrite them.
 
-Every write can be repeated after a stop without doubling rows. A table keeps its schema in a small
-descriptor beside the data, so that readers need not merge the footers of all its files and an
-empty table still has columns. One job writes a table at a time.
+Every write can be repeated after a stop without doubling rows. Each table has a small descriptor
+with its schema, so that readers need not merge the footers of all its files and an empty table
+still has columns. Files without a descriptor are someone else's: they are read, but never written
+over. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
+from datetime import date
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,26 +31,36 @@ class Layout:
 
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    rows_per_file: int | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         order = [*self.partition_by, *self.sort_by]
         ordered = rows.sortWithinPartitions(*order) if order else rows
         writer = ordered.write.mode("overwrite").partitionBy(*self.partition_by)
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
         return writer.option("partitionOverwriteMode", "static")
 
 
 UNSORTED = Layout()
 
 
+class IncompleteTableError(RuntimeError):
+    """The table's last write did not finish."""
+
+
 class TableStore:
     """The tables beneath `root`, each a file or folder named `<table>.parquet`."""
 
+    FORMAT = "parquet"
+    SUFFIX = ".parquet"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
 
     @classmethod
-    def at_or_scratch(cls, spark: SparkSession, root: str | None = None) -> TableStore:
+    def at_or_scratch(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The store at `root`, or a new and empty one in shared scratch space."""
         return cls(spark, root or scratch_folder(spark, "tables"))
 
@@ -57,7 +69,7 @@ class TableStore:
         return ControlFile(self.spark, self.root).uri() == ControlFile(self.spark, other.root).uri()
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root}/{name}{self.SUFFIX}"
 
     def has(self, name: str) -> bool:
         """Whether anything lies under this name, whoever wrote it."""
@@ -65,22 +77,26 @@ class TableStore:
 
     def is_complete(self, name: str) -> bool:
         """Whether a job finished writing this table."""
-        return self._descriptor(name) is not None
+        return "schema" in self._descriptor(name) and self.has(name)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The table's rows. `schema` saves inferring one for a table written by other means."""
-        descriptor = self._descriptor(name)
-        if descriptor is None:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(self.path(name), mergeSchema=True)
+        descriptor, reader = self._descriptor(name), self.spark.read.format(self.FORMAT)
+        if not descriptor:
+            return reader.load(self.path(name), schema=schema, mergeSchema=True)
+        if "schema" not in descriptor:
+            raise IncompleteTableError(f"the last write to {self.path(name)} did not finish")
         stored = StructType.fromJson(descriptor["schema"])
-        rows = self.spark.read.schema(stored).parquet(self.path(name) + descriptor["folder"])
+        rows = reader.load(self.path(name) + descriptor["folder"], schema=stored)
         # Spark moves partition columns to the end.
         return rows if rows.columns == stored.names else rows.to(stored)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNSORTED) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        layout.writer(rows).parquet(self.path(name))
+        if self._claim(name):
+            # Until the write is through, the folder holds neither the old rows nor the new.
+            self._record(name)
+        layout.writer(rows).save(self.path(name), self.FORMAT)
         self._describe(name, rows.schema)
         return self.read(name)
 
@@ -89,16 +105,16 @@ class TableStore:
 
         Columns seen for the first time are added to the table, and read null in older rows.
         """
-        schema = self._widened(name, rows.schema)
-        layout.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        schema = _widened(self._claim(name), rows.schema)
+        layout.writer(rows).save(self.path(name), self.FORMAT, partitionOverwriteMode="dynamic")
         self._describe(name, schema)
 
     def replace_partition(
-        self, name: str, rows: DataFrame, column: str, value: Any, layout: Layout = UNSORTED
+        self, name: str, rows: DataFrame, column: str, value: date | int, layout: Layout = UNSORTED
     ) -> None:
         """Make `rows` the partition of one date or number. No rows leave it empty."""
-        schema = self._widened(name, rows.withColumn(column, F.lit(value)).schema)
-        layout.writer(rows.drop(column)).parquet(f"{self.path(name)}/{column}={value}")
+        schema = _widened(self._claim(name), rows.withColumn(column, F.lit(value)).schema)
+        layout.writer(rows.drop(column)).save(f"{self.path(name)}/{column}={value}", self.FORMAT)
         self._describe(name, schema)
 
     def swap(
@@ -109,45 +125,48 @@ class TableStore:
         The table alternates between two folders. The new rows go to the one not in use, so a stop
         at any moment leaves the earlier rows and their progress readable.
         """
-        current = self._descriptor(name)
-        spare = "/green" if current and current["folder"] == "/blue" else "/blue"
-        layout.writer(rows).parquet(self.path(name) + spare)
+        spare = "/green" if self._claim(name).get("folder") == "/blue" else "/blue"
+        layout.writer(rows).save(self.path(name) + spare, self.FORMAT)
         self._describe(name, rows.schema, spare, progress)
 
     def progress(self, name: str) -> dict[str, Any]:
         """What was recorded with the table's last write, or noted since."""
-        descriptor = self._descriptor(name)
-        return descriptor["progress"] if descriptor else {}
+        return self._descriptor(name).get("progress", {})
 
     def note_progress(self, name: str, progress: Mapping[str, Any]) -> None:
         """Attach a note to a stored table that lasts until its next write is complete."""
-        descriptor = self._descriptor(name)
-        schema = StructType.fromJson(descriptor["schema"])
-        self._describe(name, schema, descriptor["folder"], progress)
+        self._record(name, **self._descriptor(name) | {"progress": dict(progress)})
 
-    def _widened(self, name: str, schema: StructType) -> StructType:
+    def _claim(self, name: str) -> dict[str, Any]:
+        """Make sure that the table is this library's to write; return its descriptor so far."""
         descriptor = self._descriptor(name)
-        stored = StructType.fromJson(descriptor["schema"]) if descriptor else StructType()
-        return StructType(stored.fields + [f for f in schema if f.name not in stored.names])
+        if not descriptor:
+            if self.has(name):
+                raise FileExistsError(f"{self.path(name)} was not written by letwatch")
+            self._record(name)
+        return descriptor
+
+    def _describe(
+        self, name: str, schema: StructType, folder: str = "", progress: Mapping | None = None
+    ) -> None:
+        nullable = schema.toNullable().jsonValue()
+        self._record(name, schema=nullable, folder=folder, progress=dict(progress or {}))
+
+    def _record(self, name: str, **descriptor: Any) -> None:
+        generation = self._descriptor(name).get("generation", 0) + 1
+        self._descriptor_file(name, generation).write(descriptor | {"generation": generation})
+
+    def _descriptor(self, name: str) -> dict[str, Any]:
+        found = filter(None, (self._descriptor_file(name, turn).read() for turn in (0, 1)))
+        return max(found, key=lambda descriptor: descriptor["generation"], default={})
 
     def _descriptor_file(self, name: str, generation: int) -> ControlFile:
         """Descriptors take turns in two files, so the current one is never written over."""
-        return ControlFile(self.spark, f"{self.path(name)}/_table.{generation % 2}.json")
+        file_name = f"{name}{self.SUFFIX}.{generation % 2}.json"
+        return ControlFile(self.spark, f"{self.root}/_tables/{file_name}")
 
-    def _descriptor(self, name: str) -> dict[str, Any] | None:
-        found = filter(None, (self._descriptor_file(name, turn).read() for turn in (0, 1)))
-        return max(found, key=lambda descriptor: descriptor["generation"], default=None)
 
-    def _describe(
-        self, name: str, schema: StructType, folder: str = "", progress: Mapping | None = None
-    ) -> None:
-        current = self._descriptor(name)
-        generation = current["generation"] + 1 if current else 0
-        self._descriptor_file(name, generation).write(
-            {
-                "generation": generation,
-                "schema": schema.toNullable().jsonValue(),
-                "folder": folder,
-                "progress": dict(progress or {}),
-            }
-        )
+def _widened(descriptor: Mapping[str, Any], schema: StructType) -> StructType:
+    """The described columns, followed by those of `schema` that are new."""
+    stored = StructType.fromJson(descriptor["schema"]) if "schema" in descriptor else StructType()
+    return StructType(stored.fields + [f for f in schema if f.name not in stored.names])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +35,14 @@ def columns_for(headers: DataFrame, known: Sequence[str]) -> dict[str, str]:
     return columns
 
 
-def cells_by_name(values: Column, header: Column, columns: dict[str, str]) -> list[Column]:
-    """One table column per header name, null where a file lacks the name."""
+def places_in(header: Column, columns: Mapping[str, str]) -> Column:
+    """Where each of `columns` stands in a header. Worked out per file, it serves all its rows."""
+    return F.transform(F.lit(list(columns)), lambda name: delimited.place_of(name, header))
+
+
+def cells_by_name(cells: str, places: str, columns: Mapping[str, str]) -> list[Column]:
+    """The table's columns, from a row's `cells` and their `places`; null where a file has none."""
     return [
-        delimited.cell_named(values, header, name).alias(column) for name, column in columns.items()
+        F.get(cells, F.get(places, number)).alias(column)
+        for number, column in enumerate(columns.values())
     ]

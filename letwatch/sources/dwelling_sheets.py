@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions import delimited, text
-from letwatch.sources.columns import cells_by_name, columns_for
+from letwatch.sources.columns import cells_by_name, columns_for, places_in
 
 # The months in which the statistic is taken, as file names abbreviate them.
 MONTHS = {"FEB": 2, "MAY": 5, "AGO": 8, "NOV": 11}
@@ -40,17 +40,19 @@ def read_records(sheets: DataFrame, known: Sequence[str]) -> DataFrame:
     dated = sheets.select(
         "file_id", period_date().alias("snapshot_date"), header.alias("header"), "sheet_text"
     ).where(F.col("snapshot_date").isNotNull())
+    columns = columns_for(dated, known)
     records = F.posexplode(delimited.records(F.col("sheet_text"))).alias("record_no", "record")
     starts_empty = F.col("record").rlike(r'\A(?:(?:"")?(?:,|\z)|"\z)')
     return (
-        dated.select("file_id", "snapshot_date", "header", records)
+        dated.withColumn("places", places_in(F.col("header"), columns))
+        .select("file_id", "snapshot_date", "places", records)
         .where((F.col("record_no") > 0) & ~starts_empty)
         .withColumn("cells", delimited.cells(F.col("record"), comma))
         .select(
             "file_id",
             "snapshot_date",
             F.col("record_no").cast("bigint"),
-            *cells_by_name(F.col("cells"), F.col("header"), columns_for(dated, known)),
+            *cells_by_name("cells", "places", columns),
         )
     )
 

@@ -7,16 +7,17 @@ spares a join of all lines to their files. Only unzipping and decoding run in Py
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from letwatch.functions import casts, delimited, text
+from letwatch.session import shuffle_partitions
 from letwatch.settings import City
 from letwatch.sources import unpack
-from letwatch.sources.columns import cells_by_name, columns_for
+from letwatch.sources.columns import cells_by_name, columns_for, places_in
 
 # Header names as the registry prints them.
 AREA_NAME = "NOM_BARRI"
@@ -29,7 +30,8 @@ FORMER_NAMES = {"DISTRICTE": "NOM_DISTRICTE", "BARRI": "NOM_BARRI"}
 
 # A file's usual row width is taken from this many data lines.
 WIDTH_VOTE_LINES = 500
-BLOCK_LINES = 20_000
+HEAD_LINES = 1 + WIDTH_VOTE_LINES
+BLOCK_LINES = 10_000
 
 
 def edition_date() -> Column:
@@ -50,12 +52,16 @@ def line_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         (F.substring("file_bytes", 1, 2) == F.lit(b"PK")).alias("zipped"),
         "file_bytes",
     )
-    blocks = described.mapInArrow(
-        partial(unpack.read_line_blocks, block_lines, WIDTH_VOTE_LINES + 1),
-        "file_id bigint, snapshot_date date, zipped boolean, encoding string, error string, "
-        "head array<string>, lines_before int, lines array<string>",
+    block = "encoding string, error string, head array<string>, lines_before int, lines array<string>"
+    blocks = unpack.unpacked(
+        described,
+        unpack.read_line_blocks,
+        StructType.fromDDL(block),
+        block_lines=block_lines,
+        head_lines=HEAD_LINES,
     )
-    return blocks.repartition("file_id", "lines_before")
+    dealt = blocks.repartition(shuffle_partitions(files.sparkSession), "file_id", "lines_before")
+    return dealt.withColumn("head", F.coalesce("head", F.slice("lines", 1, HEAD_LINES)))
 
 
 def file_lines(blocks: DataFrame) -> DataFrame:
@@ -76,10 +82,9 @@ def with_headers(blocks: DataFrame) -> DataFrame:
         lambda line, cell: F.concat(line, delimiter, cell),
     )
     unglued = F.when(glued_at > 0, F.array_append(F.slice(printed, 1, glued_at - 1), LATITUDE))
-    data_lines = F.concat(F.array("glued_line"), F.slice("head", 2, WIDTH_VOTE_LINES))
     widths = F.transform(
-        F.slice(F.array_compact(data_lines), 1, WIDTH_VOTE_LINES),
-        lambda line: F.size(delimited.cells(line, delimiter)),
+        F.slice(_after_header("head"), 1, WIDTH_VOTE_LINES),
+        lambda line: delimited.cell_count(line, delimiter),
     )
     return (
         blocks.withColumn("delimiter", F.when(semicolons > commas, ";").otherwise(","))
@@ -116,26 +121,15 @@ def repair_rows(headed_blocks: DataFrame, city: City) -> DataFrame:
     A line as wide as the header is taken as it is. Any other is split anew in three ways, and the
     first result with a plausible licence and position is accepted.
     """
-    line, cells, header = F.col("line"), F.col("split"), F.col("header")
-    attempts = {
-        "semicolons": F.split(line, ";"),
-        "mixed": F.split(line, "[,;]"),
-        "name_commas": _with_name_rejoined(cells, header),
-    }
-    candidates = F.array(
-        *(_reading(name, F.transform(split, text.strip)) for name, split in attempts.items())
-    )
-    accepted = F.when(F.size(cells) == F.size(header), F.array(_reading("intact", cells))).otherwise(
-        F.slice(F.filter(candidates, lambda c: _is_plausible(c["cells"], header, city)), 1, 1)
-    )
-    is_header = F.col("line_no") == 1
+    line, is_header = F.col("line"), F.col("line_no") == 1
+    intact = F.array(_reading("intact", delimited.cells(line, F.col("delimiter"))))
+    accepted = F.when(_is_intact(line), intact).otherwise(F.slice(_repairs(line, city), 1, 1))
     return (
         _numbered_lines(headed_blocks)
         .where(~is_header | F.col("glued_line").isNotNull())
         .withColumn("line", F.when(is_header, F.col("glued_line")).otherwise(F.col("line_text")))
-        .withColumn("split", delimited.cells(line, F.col("delimiter")))
         # As a generator the repair runs once per line, whatever filters follow.
-        .select("file_id", "line_no", "snapshot_date", "header", F.inline_outer(accepted))
+        .select("*", F.inline_outer(accepted))
         .fillna({"outcome": "dropped"})
     )
 
@@ -145,42 +139,48 @@ def accepted_rows(headed_blocks: DataFrame, known: Sequence[str], city: City) ->
     lower_header = F.transform("header", lambda name: F.lower(name))
     columns = columns_for(headed_blocks.select(lower_header.alias("header")), known)
     return (
-        repair_rows(headed_blocks, city)
+        repair_rows(headed_blocks.withColumn("places", places_in(lower_header, columns)), city)
         .where(F.col("outcome") != "dropped")
-        .withColumn("header", lower_header)
-        .select(
-            "file_id",
-            "line_no",
-            "snapshot_date",
-            *cells_by_name(F.col("cells"), F.col("header"), columns),
-        )
+        .select("file_id", "line_no", "snapshot_date", *cells_by_name("cells", "places", columns))
     )
 
 
 def repair_audit(headed_blocks: DataFrame, city: City) -> DataFrame:
-    """One row per file, empty or unreadable ones too: its rows loaded, repaired and dropped."""
-    files = headed_blocks.where(F.col("lines_before") == 0)
-    outcome = F.col("outcome")
+    """One row per file, empty or unreadable ones too: its rows loaded, repaired and dropped.
+
+    Lines are tallied within their block, and only the misaligned ones are split.
+    """
+    data_lines = F.when(F.col("lines_before") == 0, _after_header("lines")).otherwise(F.col("lines"))
+    misaligned = F.filter("data_lines", lambda line: ~_is_intact(line))
+    repaired = F.filter("misaligned", lambda line: F.size(_repairs(line, city)) > 0)
+    dropped = F.sum(F.size("misaligned")) - F.sum("repaired")
     return (
-        repair_rows(headed_blocks, city)
-        .select("file_id", "snapshot_date", "outcome")
-        .unionByName(files.select("file_id", "snapshot_date", "error"), allowMissingColumns=True)
-        .groupBy("file_id", "snapshot_date")
+        headed_blocks.withColumn("data_lines", data_lines)
+        .withColumn("misaligned", misaligned)
+        .withColumn("repaired", F.size(repaired))
+        .groupBy("file_id", "snapshot_date", "error")
         .agg(
-            F.count_if(outcome != "dropped").alias("loaded_rows"),
-            F.count_if(~outcome.isin("intact", "dropped")).alias("repaired_rows"),
-            F.count_if(outcome == "dropped").alias("dropped_rows"),
-            F.max("error").alias("error"),
+            (F.sum(F.size("data_lines")) - dropped).alias("loaded_rows"),
+            F.sum("repaired").alias("repaired_rows"),
+            dropped.alias("dropped_rows"),
         )
     )
 
 
 def _numbered_lines(blocks: DataFrame) -> DataFrame:
-    return blocks.select("*", F.posexplode("lines").alias("offset", "line_text")).withColumn(
-        "line_no", F.col("lines_before") + F.col("offset") + 1
+    return (
+        blocks.select("*", F.posexplode("lines").alias("offset", "line_text"))
+        .withColumn("line_no", F.col("lines_before") + F.col("offset") + 1)
+        .drop("lines", "lines_before", "offset")
     )
 
 
+def _after_header(first_lines: str) -> Column:
+    """The data lines among a file's first lines, starting with one glued to the header."""
+    later = F.slice(first_lines, 2, F.size(first_lines))
+    return F.concat(F.array_compact(F.array("glued_line")), later)
+
+
 def _current_name(name: Column) -> Column:
     return F.coalesce(*(F.when(name == old, new) for old, new in FORMER_NAMES.items()), name)
 
@@ -216,6 +216,29 @@ def _completed(names: Column, usual_width: Column) -> Column:
     )
 
 
+def _is_intact(line: Column) -> Column:
+    return delimited.cell_count(line, F.col("delimiter")) == F.size("header")
+
+
+def _repairs(line: Column, city: City) -> Column:
+    """The plausible readings of a misaligned line, in order of preference."""
+    header = F.col("header")
+    rejoined = F.transform(
+        F.array(delimited.cells(line, F.col("delimiter"))),
+        lambda cells: _with_name_rejoined(cells, header),
+    )
+    attempts = F.array(
+        _reading("semicolons", F.split(line, ";")),
+        _reading("mixed", F.split(F.replace(line, F.lit(","), F.lit(";")), ";")),
+        _reading("name_commas", rejoined[0]),
+    )
+    stripped = F.transform(
+        F.filter(attempts, lambda attempt: F.size(attempt["cells"]) == F.size(header)),
+        lambda attempt: attempt.withField("cells", F.transform(attempt["cells"], text.strip)),
+    )
+    return F.filter(stripped, lambda attempt: _is_plausible(attempt["cells"], header, city))
+
+
 def _with_name_rejoined(cells: Column, header: Column) -> Column:
     """Blame all surplus cells on unquoted commas in the area's name; null if that cannot be."""
     surplus = F.size(cells) - F.size(header)
@@ -236,13 +259,13 @@ def _reading(outcome: str, cells: Column) -> Column:
 
 def _is_plausible(cells: Column, header: Column, city: City) -> Column:
     """Shifted cells show as a licence that is none, or as a position outside the city."""
-    licence, longitude, latitude = (
-        F.coalesce(delimited.cell_named(cells, header, name), F.lit(""))
-        for name in (LICENCE, LONGITUDE, LATITUDE)
-    )
+
+    def empty_or(name: str, is_sound: Callable[[Column], Column]) -> Column:
+        found = F.array(F.get(cells, delimited.place_of(name, header)))
+        return F.forall(found, lambda cell: cell.isNull() | (cell == "") | is_sound(cell))
+
     return (
-        (F.size(cells) == F.size(header))
-        & ((licence == "") | casts.matches_whole(licence, f"{city.licence_prefix}-?[0-9]+"))
-        & ((longitude == "") | casts.comma_double(longitude).between(*city.longitudes))
-        & ((latitude == "") | casts.comma_double(latitude).between(*city.latitudes))
+        empty_or(LICENCE, lambda cell: casts.matches_whole(cell, city.licence_pattern))
+        & empty_or(LONGITUDE, lambda cell: casts.comma_double(cell).between(*city.longitudes))
+        & empty_or(LATITUDE, lambda cell: casts.comma_double(cell).between(*city.latitudes))
     )

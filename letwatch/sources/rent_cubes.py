@@ -17,26 +17,28 @@ TERRITORY_DIM = "dim1"
 CELL_KEYS = [PERIOD_DIM, TERRITORY_DIM, "value"]
 INSPECTED_CELLS = 5
 
-_NUMERIC_VALUE = r'("value"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+_NUMERIC_VALUE = r'"value"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
+_CHILD_LIST = "array<struct<id:string, type:string, label:string, values:variant>>"
 _NODE_LIST = "array<struct<path:array<int>, node_id:string, node_type:string, node_label:string>>"
 
 
 def judge_cubes(cubes: DataFrame) -> DataFrame:
     """Parse each payload into `document` and give it a `verdict`: 'ok', or what is wrong."""
-    # Quoting the figures keeps them as written; parsing would turn 12.0 into 12.
-    payload = F.regexp_replace("payload", _NUMERIC_VALUE, '$1"$2"')
     judged = F.transform(
-        F.array(parse_document(payload)),
+        F.array(parse_document(F.col("payload"))),
         lambda document: F.struct(document.alias("document"), _verdict(document).alias("verdict")),
     )
     # As a generator the parse runs once per document, whatever filters follow.
-    return cubes.select(
-        "cube_id",
-        "stat_id",
-        "fetched_at",
-        F.col("fetched_at").cast("date").alias("snapshot_date"),
-        F.inline(judged),
-    )
+    return cubes.select("cube_id", "stat_id", "fetched_at", _download_day(), F.inline(judged))
+
+
+def parse_sound_cubes(cubes: DataFrame) -> DataFrame:
+    """Parse the payloads of cubes that were judged 'ok' into `document`, with figures as text.
+
+    Quoting the figures keeps them as written; parsing would turn 12.0 into 12.
+    """
+    document = F.parse_json(F.regexp_replace("payload", _NUMERIC_VALUE, '"value":"$1"'))
+    return cubes.select("cube_id", "stat_id", _download_day(), document.alias("document"))
 
 
 def newest_downloads(judged: DataFrame) -> DataFrame:
@@ -52,8 +54,8 @@ def newest_downloads(judged: DataFrame) -> DataFrame:
     )
 
 
-def dimension_nodes(judged: DataFrame) -> DataFrame:
-    """One row per sound cube, dimension and node id, with the node's type, label and depth.
+def dimension_nodes(sound: DataFrame) -> DataFrame:
+    """One row per parsed cube, dimension and node id, with the node's type, label and depth.
 
     A node's path lists its position at each level, so the greatest path among nodes that repeat
     an id belongs to the last one in reading order, which wins.
@@ -61,15 +63,14 @@ def dimension_nodes(judged: DataFrame) -> DataFrame:
     trees = [
         F.struct(
             F.lit(dimension).alias("dimension"),
-            member(F.col("document"), f"$.dims[{position}]", "variant").alias("tree"),
+            member(F.col("document"), f"$.dims[{position}].values", "variant").alias("roots"),
         )
         for position, dimension in enumerate(["period", "territory"])
     ]
     winner = F.max(F.struct("path", "node_type", "node_label"))
     return (
-        judged.where(F.col("verdict") == "ok")
-        .select("cube_id", F.inline(F.array(*trees)))
-        .select("cube_id", "dimension", F.inline(_descendants(F.col("tree"))))
+        sound.select("cube_id", F.inline(F.array(*trees)))
+        .select("cube_id", "dimension", F.inline(_all_nodes(F.col("roots"))))
         .where(F.col("node_id").isNotNull())
         .groupBy("cube_id", "dimension", "node_id")
         .agg(
@@ -80,9 +81,9 @@ def dimension_nodes(judged: DataFrame) -> DataFrame:
     )
 
 
-def decode_cells(judged: DataFrame) -> DataFrame:
-    """One raw rent row per cell of the sound cubes. An unknown id leaves type and label null."""
-    nodes = dimension_nodes(judged)
+def decode_cells(sound: DataFrame) -> DataFrame:
+    """One raw rent row per cell of the parsed cubes. An unknown id leaves type and label null."""
+    nodes = dimension_nodes(sound)
 
     def lookup(dimension: str) -> DataFrame:
         return nodes.where(F.col("dimension") == dimension).select(
@@ -93,7 +94,7 @@ def decode_cells(judged: DataFrame) -> DataFrame:
         )
 
     cell_list = f"array<struct<{', '.join(f'{key}:string' for key in CELL_KEYS)}>>"
-    cells = judged.where(F.col("verdict") == "ok").select(
+    cells = sound.select(
         "cube_id",
         "stat_id",
         "snapshot_date",
@@ -117,6 +118,10 @@ def decode_cells(judged: DataFrame) -> DataFrame:
     )
 
 
+def _download_day() -> Column:
+    return F.col("fetched_at").cast("date").alias("snapshot_date")
+
+
 def _verdict(document: Column) -> Column:
     keys, cells = object_keys(document), elements(document, "$.values")
     first_id, second_id = member(document, "$.dims[0].id"), member(document, "$.dims[1].id")
@@ -138,23 +143,25 @@ def _verdict(document: Column) -> Column:
     )
 
 
-def _descendants(tree: Column) -> Column:
-    """All nodes beneath `tree`, found level by level within the row, so depth costs no shuffle."""
+def _all_nodes(roots: Column) -> Column:
+    """The nodes of a list of trees, found level by level within the row: depth costs no shuffle.
+
+    The walk keeps the current `level` and what it has `found`. Each step moves the one to the
+    other, and makes the children the new level.
+    """
 
-    def children(parent: Column, path: Column) -> Column:
+    def children(siblings: Column, path: Column) -> Column:
         return F.transform(
-            F.coalesce(elements(parent, "$.values"), F.array()),
-            lambda node, position: F.struct(
-                F.concat(path, F.array(position)).alias("path"), node.alias("node")
-            ),
+            F.coalesce(member(siblings, "$", _CHILD_LIST), F.array()),
+            lambda node, position: node.withField("path", F.concat(path, F.array(position))),
         )
 
-    def described(entry: Column) -> Column:
-        fields = (member(entry["node"], f"$.{k}").alias(f"node_{k}") for k in ("id", "type", "label"))
-        return F.struct(entry["path"].alias("path"), *fields)
+    def described(node: Column) -> Column:
+        fields = (node[key].alias(f"node_{key}") for key in ("id", "type", "label"))
+        return F.struct(node["path"].alias("path"), *fields)
 
     def descend(walk: Column, _: Column) -> Column:
-        deeper = F.transform(walk["level"], lambda entry: children(entry["node"], entry["path"]))
+        deeper = F.transform(walk["level"], lambda node: children(node["values"], node["path"]))
         stepped = F.struct(
             F.flatten(deeper).alias("level"),
             F.concat(walk["found"], F.transform(walk["level"], described)).alias("found"),
@@ -162,9 +169,9 @@ def _descendants(tree: Column) -> Column:
         return F.when(F.size(walk["level"]) > 0, stepped).otherwise(walk)
 
     start = F.struct(
-        children(tree, F.array().cast("array<int>")).alias("level"),
+        children(roots, F.array().cast("array<int>")).alias("level"),
         F.array().cast(_NODE_LIST).alias("found"),
     )
     # A tree cannot have more levels than lists.
-    most_levels = F.regexp_count(F.to_json(tree), F.lit(r"\["))
+    most_levels = F.regexp_count(F.to_json(roots), F.lit(r"\["))
     return F.aggregate(F.array_repeat(F.lit(0), most_levels), start, descend)["found"]

@@ -8,7 +8,6 @@ the headers. A file that breaks off halfway therefore contributes nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +22,10 @@ TABLE_OF_KIND = {"listings": "listings", "calendar": "listing_calendar"}
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file with its `header`, its number of records and, if unreadable, an `error`."""
-    return files.select("file_id", "file_kind", "snapshot_date", "file_bytes").mapInArrow(
+    return unpack.unpacked(
+        files.select("file_id", "file_kind", "snapshot_date", "file_bytes"),
         unpack.inspect_gzip_csv,
-        "file_id bigint, file_kind string, snapshot_date date, "
-        "header array<string>, loaded_rows bigint, error string",
+        StructType.fromDDL("header array<string>, loaded_rows bigint, error string"),
     )
 
 
@@ -36,14 +35,15 @@ def read_records(files: DataFrame, inspected: DataFrame, known: Sequence[str]) -
     Cells stay text as written. An empty cell is '' and a column that the file lacks is null.
     """
     columns = columns_for(inspected, known)
-    schema = StructType.fromDDL("file_id bigint, snapshot_date date, record_no bigint")
+    record = StructType().add("record_no", "long")
     for column in columns.values():
-        schema.add(column, "string")
-    unreadable = inspected.where(F.col("error").isNotNull())
-    return (
-        files.join(unreadable, "file_id", "left_anti")
-        .select("file_id", "snapshot_date", "file_bytes")
-        .mapInArrow(partial(unpack.read_gzip_csv, columns), schema)
+        record.add(column, "string")
+    readable = files.join(inspected.where(F.col("error").isNotNull()), "file_id", "left_anti")
+    return unpack.unpacked(
+        readable.select("file_id", "snapshot_date", "file_bytes"),
+        unpack.read_gzip_csv,
+        record,
+        names=list(columns),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from letwatch.session import shuffle_partitions
 from letwatch.sinks.store import TableStore
 
 # The columns that each publisher is known to print. Files may lack some and bring others.
@@ -69,6 +70,15 @@ def read_input(store: TableStore, name: str) -> DataFrame:
     return store.read(name, SCHEMAS[name])
 
 
+def read_landed(store: TableStore, name: str) -> DataFrame:
+    """Read a table of landed files, dealt out evenly over the cluster.
+
+    Thousands of files fit into one Parquet row group, which is one task's share of a scan. Moving
+    them costs little beside unpacking and parsing them.
+    """
+    return read_input(store, name).repartition(shuffle_partitions(store.spark))
+
+
 def source_columns(raw: DataFrame) -> list[str]:
     """The publisher's own columns of a raw table."""
     return [c for c in raw.columns if c not in LINEAGE_COLUMNS + STAMP_COLUMNS]

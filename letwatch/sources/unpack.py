@@ -1,8 +1,7 @@
 """Decompression inside tasks, for which Spark SQL has no function.
 
 Files are read as streams and handed back in blocks, so a task holds compressed files and one block
-of content, however large the content is. Each public function is a `mapInArrow` body that replaces
-the column `file_bytes` and passes the other columns through.
+of content, however large the content is.
 """
 
 from __future__ import annotations
@@ -14,19 +13,29 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tasks receive this module with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Batches = Iterable[pa.RecordBatch]
+type Batches = Iterable[pa.RecordBatch]
 
+# Arrow's CSV reader is six times as fast as Python's, but takes as long to start as a small file
+# takes to read. It is used from this compressed size on.
+LARGE_FILE_BYTES = 32 << 10
 _CSV_BLOCK_BYTES = 16 << 20
+_ROWS_PER_BATCH = 10_000
+
 _UNREADABLE = (
     OSError,
     EOFError,
@@ -40,68 +49,61 @@ _UNREADABLE = (
 )
 
 
-def inspect_gzip_csv(batches: Batches) -> Batches:
-    """Per file: `header`, `loaded_rows`, and an `error` if it cannot be read to its end."""
-    for batch in batches:
-        headers, counts, errors = zip(*(_inspect(data.as_py()) for data in batch["file_bytes"]))
-        yield (
-            batch.drop_columns("file_bytes")
-            .append_column("header", pa.array(headers, pa.list_(pa.string())))
-            .append_column("loaded_rows", pa.array(counts, pa.int64()))
-            .append_column("error", pa.array(errors, pa.string()))
-        )
-
-
-def read_gzip_csv(columns: Mapping[str, str], batches: Batches) -> Batches:
-    """Per record: `record_no`, and for each header name in `columns` the cell beneath it."""
-    for passed, data in _files(batches):
-        header, blocks = _open_gzip_csv(data)
-        done = 0
-        for block in blocks:
-            size = block.num_rows
-            table = {name: pa.repeat(value, size) for name, value in passed.items()}
-            table["record_no"] = pa.arange(done + 1, done + size + 1)
-            lacking = pa.nulls(size, pa.string())
-            for name, column in columns.items():
-                table[column] = block[header.index(name)] if name in header else lacking
-            done += size
-            yield pa.record_batch(table)
+def unpacked(
+    files: DataFrame, reader: Callable[..., Batches], adds: StructType, **options: object
+) -> DataFrame:
+    """Replace the column `file_bytes` by those that one of the readers below `adds`."""
+    passed = files.drop("file_bytes")
+    schema = StructType(passed.schema.fields + adds.fields).toNullable()
+    read = partial(reader, schema=to_arrow_schema(schema), **options)
+    return files.select(*passed.columns, "file_bytes").mapInArrow(read, schema)
+
+
+def inspect_gzip_csv(batches: Batches, schema: pa.Schema) -> Batches:
+    """Per file: its header, its number of records, and an error if it cannot be read to its end."""
+    return _as_batches(((*passed, *_inspect(data)) for *passed, data in _files(batches)), schema)
 
 
-def read_line_blocks(block_lines: int, head_lines: int, batches: Batches) -> Batches:
-    """Per block of non-blank lines: `encoding`, `error`, `head`, `lines_before` and `lines`.
+def read_gzip_csv(batches: Batches, schema: pa.Schema, names: Sequence[str]) -> Batches:
+    """Per record of readable files: its number, and the cell beneath each of the header `names`."""
+    for large, files in groupby(_files(batches), lambda file: _is_large(file[-1])):
+        if large:
+            yield from _read_large_files(files, names, schema)
+        else:
+            yield from _as_batches(_read_small_files(files, names), schema)
 
-    Each block carries the first `head_lines` lines of its file, so that it can be interpreted
-    alone. An empty or unreadable file gives one block without lines.
+
+def read_line_blocks(
+    batches: Batches, schema: pa.Schema, block_lines: int, head_lines: int
+) -> Batches:
+    """Per block of non-blank lines: encoding, error, head, the lines before it, and its lines.
+
+    A file's later blocks carry its first `head_lines` lines, so that they can be interpreted alone.
+    An empty or unreadable file gives one block without lines.
     """
-    for passed, data in _files(batches):
-        try:
-            encoding, error = _encoding(data), None
-            lines = _lines(data, encoding)
-        except _UNREADABLE as problem:
-            encoding, error, lines = None, _describe(problem), iter(())
-        block, lines_before = list(islice(lines, max(block_lines, head_lines))), 0
-        head = pa.array([block[:head_lines]], pa.list_(pa.string()))
-        while True:
-            table = {name: pa.repeat(value, 1) for name, value in passed.items()}
-            table["encoding"] = pa.array([encoding], pa.string())
-            table["error"] = pa.array([error], pa.string())
-            table["head"] = head
-            table["lines_before"] = pa.array([lines_before], pa.int32())
-            table["lines"] = pa.array([block], pa.list_(pa.string()))
-            yield pa.record_batch(table)
-            lines_before += len(block)
-            block = list(islice(lines, block_lines))
-            if not block:
-                break
-
-
-def _files(batches: Batches) -> Iterator[tuple[dict[str, pa.Scalar], bytes]]:
+    pending, pending_lines = [], 0
+    for *passed, data in _files(batches):
+        for block in _line_blocks(data, max(block_lines, head_lines), head_lines):
+            pending.append((*passed, *block))
+            pending_lines += len(block[-1]) + 1
+            if pending_lines >= _ROWS_PER_BATCH:
+                yield from _as_batches(pending, schema)
+                pending, pending_lines = [], 0
+    yield from _as_batches(pending, schema)
+
+
+def _files(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            values = {name: batch[name][row] for name in batch.schema.names}
-            data = values.pop("file_bytes").as_py()
-            yield values, data
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
+def _is_large(data: bytes) -> bool:
+    return len(data) >= LARGE_FILE_BYTES
 
 
 def _describe(problem: Exception) -> str:
@@ -110,19 +112,54 @@ def _describe(problem: Exception) -> str:
 
 def _inspect(data: bytes) -> tuple[list[str] | None, int, str | None]:
     try:
-        header, blocks = _open_gzip_csv(data)
-        return header, sum(block.num_rows for block in blocks), None
+        header, records = _open_csv(data)
+        if _is_large(data):
+            return header, sum(map(len, _csv_blocks(data, len(header)))), None
+        widths = [len(record) for record in records]
+        if set(widths) - {len(header)}:
+            raise ValueError("a record is not as wide as the header")
+        return header, len(widths), None
     except _UNREADABLE as problem:
         return None, 0, _describe(problem)
 
 
-def _open_gzip_csv(data: bytes) -> tuple[list[str], Iterator[pa.RecordBatch]]:
-    """A file's header, and its records as blocks of text columns in the header's order."""
-    with gzip.open(io.BytesIO(data), "rt", encoding="utf-8-sig", newline="") as text:
-        header = next(filter(None, csv.reader(text)), None)
+def _read_small_files(files: Iterable[tuple], names: Sequence[str]) -> Iterator[tuple]:
+    for *passed, data in files:
+        header, records = _open_csv(data)
+        # Each record gets a null and its number appended, to be picked like any cell.
+        pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in names))
+        for number, record in enumerate(records, 1):
+            yield *passed, *pick([*record, None, number])
+
+
+def _read_large_files(files: Iterable[tuple], names: Sequence[str], schema: pa.Schema) -> Batches:
+    for *passed, data in files:
+        header, done = _open_csv(data)[0], 0
+        for block in _csv_blocks(data, len(header)):
+            size, lacking = len(block), pa.nulls(len(block), pa.string())
+            columns = [
+                *(pa.repeat(value, size) for value in passed),
+                pa.arange(done + 1, done + size + 1),
+                *(block[header.index(name)] if name in header else lacking for name in names),
+            ]
+            yield pa.record_batch(columns, schema=schema)
+            done += size
+
+
+def _open_csv(data: bytes) -> tuple[list[str], Iterator[list[str]]]:
+    """A gzip CSV file's header and its records, without blank lines."""
+    csv.field_size_limit(sys.maxsize)
+    text = gzip.open(io.BytesIO(data), "rt", encoding="utf-8-sig", newline="")
+    records = filter(None, csv.reader(text))
+    header = next(records, None)
     if header is None:
         raise ValueError("the file has no header")
-    positions = [str(position) for position in range(len(header))]
+    return header, records
+
+
+def _csv_blocks(data: bytes, width: int) -> Batches:
+    """A gzip CSV file's records as blocks of text columns."""
+    positions = [str(position) for position in range(width)]
     reader = arrow_csv.open_csv(
         pa.CompressedInputStream(pa.BufferReader(data), "gzip"),
         arrow_csv.ReadOptions(
@@ -131,24 +168,36 @@ def _open_gzip_csv(data: bytes) -> tuple[list[str], Iterator[pa.RecordBatch]]:
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(positions, pa.string())),
     )
-    return header, (block if number else block.slice(1) for number, block in enumerate(reader))
+    return (block if number else block.slice(1) for number, block in enumerate(reader))
+
+
+def _line_blocks(data: bytes, block_lines: int, head_lines: int) -> Iterator[tuple]:
+    try:
+        encoding = _encoding(data)
+    except _UNREADABLE as problem:
+        yield None, _describe(problem), None, 0, []
+        return
+    lines = (line.removesuffix("\n") for line in _open_text(data, encoding) if not line.isspace())
+    first = list(islice(lines, block_lines))
+    yield encoding, None, None, 0, first
+    for number, block in enumerate(batched(lines, block_lines), 1):
+        yield encoding, None, first[:head_lines], number * block_lines, block
 
 
 def _encoding(data: bytes) -> str:
     """UTF-8 if all of the text is, else Latin-1. Reading to the end also proves the archive."""
     try:
-        sum(1 for _ in _lines(data, "utf-8"))
+        sum(map(len, _open_text(data, "utf-8")))
         return "utf-8"
     except UnicodeDecodeError:
-        sum(1 for _ in _lines(data, "latin-1"))
+        sum(map(len, _open_text(data, "latin-1")))
         return "latin-1"
 
 
-def _lines(data: bytes, encoding: str) -> Iterator[str]:
-    """The non-blank lines of a text file, or of the first member of a ZIP archive."""
+def _open_text(data: bytes, encoding: str) -> io.TextIOWrapper:
+    """The text of a plain file, or of the first member of a ZIP archive."""
     content = io.BytesIO(data)
     if data.startswith(b"PK"):
         archive = zipfile.ZipFile(content)
         content = archive.open(archive.infolist()[0])
-    with io.TextIOWrapper(content, "utf-8-sig" if encoding == "utf-8" else encoding) as text:
-        yield from (line.removesuffix("\n") for line in text if not line.isspace())
+    return io.TextIOWrapper(content, "utf-8-sig" if encoding == "utf-8" else encoding)

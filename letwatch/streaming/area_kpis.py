@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from letwatch.operators.listings import is_entire_home, snapshot_quarter, with_area
 from letwatch.operators.staging import stage_listings
 from letwatch.sinks.store import Layout, TableStore
-from letwatch.streaming.feeds import StreamingJob
+from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 from letwatch.streaming.listings import latest_per_snapshot
 
 _KEY = ("area_id", "quarter_start")
@@ -24,6 +24,7 @@ class AreaKpis(StreamingJob):
     """
 
     NAME = "live_area_kpis"
+    READS = (*LISTING_LOAD, "neighbourhood_cleansed", "room_type", "price")
 
     def __init__(self, store: TableStore, mapping: DataFrame):
         super().__init__(store)

@@ -8,12 +8,13 @@ from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from letwatch.session import scratch_folder
-from letwatch.sinks.store import TableStore
-from letwatch.sources.tables import SCHEMAS, read_input
+from letwatch.sinks.store import Layout, TableStore
+from letwatch.sources.tables import SCHEMAS, STAMP_COLUMNS, read_input
+
+# The raw columns that tell one load of a listing from another.
+LISTING_LOAD = ("id", *STAMP_COLUMNS)
 
 
 class StreamingJob(ABC):
@@ -21,6 +22,8 @@ class StreamingJob(ABC):
 
     NAME: ClassVar[str]
     SOURCE: ClassVar[str] = "listings"
+    # The columns of the source that the result depends on.
+    READS: ClassVar[tuple[str, ...]] = ("*",)
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -33,6 +36,27 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def catch_up(self, folder: str, files_per_batch: int | None = None) -> None:
+        """Process the files that have arrived in `folder` since the last run, then stop."""
+        feed = read_feed(self.store.spark, folder, self.SOURCE, files_per_batch)
+        self.writer(feed).trigger(availableNow=True).start().awaitTermination()
+
+    def backfill(self, inputs: TableStore, batches: int) -> None:
+        """Catch up with the source table in `inputs`, in about `batches` parts.
+
+        A batch cannot take part of a file, so a table with too few files is first cut into more.
+        The pieces stay in the job's store, where a resumed run finds them.
+        """
+        source, name = inputs, self.SOURCE
+        rows = read_input(inputs, name)
+        if len(rows.inputFiles()) < batches:
+            source, name = self.store, f"{self.NAME}_backfill"
+            if not source.is_complete(name):
+                pieces = Layout(rows_per_file=math.ceil(rows.count() / batches))
+                source.replace(name, rows.select(*self.READS), pieces)
+            rows = source.read(name)
+        self.catch_up(source.path(name), math.ceil(len(rows.inputFiles()) / batches))
+
     def _for_each_batch(
         self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:
@@ -52,28 +76,7 @@ def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files that appear in `folder`, with the fixed schema of the input `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def backfill_feed(store: TableStore, table: str, batches: int) -> DataFrame:
-    """Stream a stored table in about `batches` parts, to bring a new streaming job up to date.
-
-    A file source cannot take part of a file, so a table with too few files is first dealt out
-    into more, by a hash of each row.
-    """
-    rows, folder = read_input(store, table), store.path(table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        folder = scratch_folder(store.spark, "backfill")
-        part = F.pmod(F.xxhash64("*"), F.lit(batches))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-        files = len(store.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(store.spark, folder, table, math.ceil(files / batches))
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from letwatch.operators.licences import with_category, with_verification
+from letwatch.operators.licences import with_category, with_declaration, with_verification
 from letwatch.operators.listings import with_area
 from letwatch.operators.registry import registry_as_of
 from letwatch.operators.staging import stage_listings
+from letwatch.operators.timeline import distinct_dates
 from letwatch.session import cached, materialize
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import Layout, TableStore
-from letwatch.streaming.feeds import StreamingJob
+from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 
 _KEY = ["listing_id", "snapshot_date", "loaded_at"]
 _JUDGED = ["area_id", "licence", "minimum_nights", "longitude", "latitude"]
@@ -28,6 +29,7 @@ class LicenceAlerts(StreamingJob):
     """
 
     NAME = "licence_alerts"
+    READS = (*LISTING_LOAD, "neighbourhood_cleansed", "license", "minimum_nights")
 
     def __init__(
         self,
@@ -43,16 +45,11 @@ class LicenceAlerts(StreamingJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         registry = materialize(self.registry_licences, "registry")
-        # One licence stands for each edition, so that batches need not scan all to find the dates.
-        editions = materialize(
-            registry.groupBy("edition").agg(F.min("licence_number").alias("licence_number")),
-            "editions",
-        )
 
         def log_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                as_of = registry_as_of(batch, editions)
-                verified = with_verification(batch, registry, as_of, self.settings.city)
+                declarations = with_declaration(batch, self.settings.city)
+                verified = with_verification(declarations, registry, registry_as_of(batch, registry))
                 alerts = with_category(verified, self.settings.rules).where("irregular")
                 self._append(alerts.select(*_KEY, *_LOGGED), batch, batch_id)
 
@@ -65,9 +62,8 @@ class LicenceAlerts(StreamingJob):
     def _append(self, alerts: DataFrame, batch: DataFrame, batch_id: int) -> None:
         alerts = alerts.dropDuplicates(_KEY)
         if self.store.is_complete(self.NAME):
-            snapshots = batch.agg(F.collect_set("snapshot_date")).first()[0]
             logged = self.store.read(self.NAME).where(
-                (F.col("batch_id") < batch_id) & F.col("snapshot_date").isin(snapshots)
+                (F.col("batch_id") < batch_id) & F.col("snapshot_date").isin(distinct_dates(batch))
             )
             alerts = alerts.join(logged, _KEY, "left_anti")
         layout = Layout(sort_by=("snapshot_date", "listing_id"))

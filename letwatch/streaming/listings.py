@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from letwatch.operators.staging import stage_listings
 from letwatch.operators.timeline import with_predecessors
 from letwatch.sinks.store import TableStore
-from letwatch.streaming.feeds import StreamingJob
+from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 from letwatch.streaming.upserts import UpsertTable
 
 
@@ -34,7 +34,9 @@ class LatestListings(StreamingJob):
     """One row per listing ever seen, from the latest load of its newest snapshot."""
 
     NAME = "latest_listings"
-    _SHOWN = "host_id neighbourhood room_type price minimum_nights availability_365 licence".split()
+    _OFFER = ("room_type", "price", "minimum_nights", "availability_365")
+    _SHOWN = ("host_id", "neighbourhood", *_OFFER, "licence")
+    READS = (*LISTING_LOAD, "host_id", "neighbourhood_cleansed", *_OFFER, "license")
 
     def __init__(self, store: TableStore):
         super().__init__(store)
@@ -65,6 +67,7 @@ class PriceChanges(StreamingJob):
     """
 
     NAME = "live_price_changes"
+    READS = (*LISTING_LOAD, "price")
 
     def __init__(self, store: TableStore):
         super().__init__(store)
