@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from letwatch.session import build_session
 from letwatch.sinks.store import TableStore
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # Test jobs end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -37,6 +39,21 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with expected rows and with the queries' SQL statements."""
+"""Writing and reading test tables, and comparing results with expected rows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,44 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow import parquet
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from letwatch.queries import sql
 from letwatch.sources.tables import SCHEMAS
+from tests.made_up import MAPPING
+
+
+class Stop(Exception):
+    """Stands for a process that is killed at the point where this is raised."""
+
+
+def stop(*_: object, **__: object) -> None:
+    raise Stop
+
+
+def arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
+def input_frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
+
+
+def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
+    """Write all input tables. Those not given are empty, except for a small area mapping."""
+    folder.mkdir(exist_ok=True)
+    given = {"area_mapping": MAPPING} | tables
+    for table in SCHEMAS:
+        parquet.write_table(arrow_table(table, given.get(table, [])), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def read_table(data_dir: str, table: str) -> list[dict]:
+    return parquet.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -45,12 +79,6 @@ def sql_records(name: str, data_dir: str | Path) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str | Path) -> None:
-    columns, rows = sql_result(name, data_dir)
-    assert frame.columns == columns
-    assert_same_rows(frame, rows)
-
-
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def sortable(value: object) -> tuple:
         return (value is not None, round(value, 6) if isinstance(value, float) else value)

@@ -1,16 +1,46 @@
-"""Every query whose result SQL can state gives that result on the generated sample."""
+"""Every query whose result SQL can state gives that result on usual, odd and empty tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from letwatch.queries import sql
 from letwatch.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, rows_of, sql_result
 
 STATED = sorted(set(all_queries()) & set(sql.names()))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of the selected cases. Small queries leave cores idle, so six run at once."""
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+        frame = all_queries()[name](spark, data_dir)
+        return frame.columns, rows_of(frame)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_gives_what_its_sql_states(spark, sample_dir, name):
-    assert_matches_sql(all_queries()[name](spark, sample_dir), name, sample_dir)
+def test_query_gives_what_its_sql_states(request, results, name, tables):
+    columns, rows = results[name, tables].result()
+    stated_columns, stated_rows = sql_result(name, request.getfixturevalue(tables))
+    assert columns == stated_columns
+    assert_same_rows(rows, stated_rows)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", sorted(set(all_queries()) - set(STATED)))
+def test_other_queries_give_no_rows_for_empty_tables(results, name, tables):
+    columns, rows = results[name, tables].result()
+    assert columns
+    assert rows == []
