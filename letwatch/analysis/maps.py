@@ -11,7 +11,7 @@ from letwatch.functions.json_text import KEEP_NULLS, geojson_feature
 from letwatch.functions.text import NO_VALUE, display_number, html_escape
 from letwatch.operators.containment import with_containing_zone
 from letwatch.operators.dimensions import districts
-from letwatch.operators.licences import SHARING, licence_label, licence_usage, with_sharing
+from letwatch.operators.licences import SHARING, licence_label, with_sharing
 from letwatch.operators.listings import FACT_KEY
 from letwatch.operators.lookups import with_group_size
 from letwatch.operators.timeline import on_date
@@ -33,7 +33,7 @@ def listing_map_detail(snapshot: DataFrame, mapping: DataFrame) -> DataFrame:
     found = ["licence_number", "in_registry", "registered_places", "distance_m"]
     grouped_by = ["snapshot_date", "area_id", "host_id", "category"]
     listings = materialize(snapshot.select(*placed, *offered, *found, *grouped_by), "map-listings")
-    shared = with_sharing(listings, licence_usage(listings))
+    shared = with_sharing(listings)
     return (
         with_group_size(shared, ["host_id"], "host_listings", spread_by="listing_id", among=listings)
         .where(F.col("latitude").isNotNull())

@@ -67,7 +67,9 @@ def money(text: Column) -> Column:
     to_cents = F.regexp_extract_all(
         figure, F.lit(r"\A([0-9]++\.?[0-9]{0,2}|\.[0-9]{1,2})[0-9]*+\z")
     )
-    return F.get(to_cents, 0).try_cast("decimal(18,2)")
+    # Most prices only have to lose their currency sign, which takes half the time.
+    usual = F.when(matches_whole(text, r"\$[0-9]++\.[0-9]{2}"), F.substr(text, F.lit(2)))
+    return usual.otherwise(F.get(to_cents, 0)).try_cast("decimal(18,2)")
 
 
 def flag(text: Column) -> Column:

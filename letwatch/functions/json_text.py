@@ -9,7 +9,7 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
+    """The text as a variant, or null unless it is exactly one complete JSON object.
 
     Spark's parser stops after the first value and ignores the rest. Inside a list with a closing
     checksum, trailing text makes the list malformed or displaces the checksum.
@@ -17,7 +17,7 @@ def parse_document(text: Column) -> Column:
     checksum = F.crc32(text.cast("binary"))
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
     complete = F.filter(F.array(listed), lambda v: member(v, "$[1]", "bigint") == checksum)
-    return member(F.get(complete, 0), "$[0]", "variant")
+    return F.when(text.rlike(r"\A\s*\{"), member(F.get(complete, 0), "$[0]", "variant"))
 
 
 def member(document: Column, path: str, data_type: str = "string") -> Column:

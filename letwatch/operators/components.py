@@ -66,7 +66,7 @@ def _renamed(rows: DataFrame, column: str, components: DataFrame, spread_by: str
     """Replace the nodes in `column` by their component, if they have one. A hub is a hot key."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
     joined = with_lookup(rows, names, [column], spread_by=spread_by, lookup_size=names.count())
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def _finish_in_one_task(edges: DataFrame) -> DataFrame:

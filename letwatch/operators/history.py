@@ -7,6 +7,9 @@ listing has one row per snapshot, which bounds every window here.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +23,11 @@ HISTORY_COLUMNS = ("listing_id", "valid_from", "valid_to", "version_id", "neighb
 def replay_history(staged_listings: DataFrame) -> DataFrame:
     """The history that merging every snapshot in date order gives, in one pass."""
     in_order = Window.partitionBy("listing_id").orderBy("valid_from")
-    state = F.struct(*TRACKED)
+    seen_before = F.lag("valid_from").over(in_order).isNotNull()
+    as_before = (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in TRACKED)
     return (
         _candidate_versions(staged_listings)
-        .withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_order)))
+        .withColumn("unchanged", reduce(and_, as_before, seen_before))
         .where(~F.col("unchanged"))
         .withColumns({"valid_to": F.lead("valid_from").over(in_order), "version_id": _version_id()})
         .select(*HISTORY_COLUMNS)

@@ -9,7 +9,6 @@ from letwatch.functions import casts, text
 from letwatch.functions.geo import great_circle_m
 from letwatch.operators.listings import FACT_KEY
 from letwatch.operators.lookups import with_lookup
-from letwatch.session import summary_frame
 from letwatch.settings import City, Rules
 
 # How the listing site lays out the licence field, and the numbers that turn up in it.
@@ -22,6 +21,15 @@ LODGING_NUMBER = "Regional registration number<br />(HB|HS|H|ATB|AJ|LLB|PB)-?[0-
 
 # The licence type of a let that is registered nationally as not being for tourists.
 NATIONAL_NON_TOURIST = "registro_nacional_no_turistico"
+# All licence types, in the order in which they are recognised.
+LICENCE_TYPES = (
+    "hutb",
+    "registro_nacional_turistico",
+    NATIONAL_NON_TOURIST,
+    "exempt",
+    "sin_licencia",
+    "otra",
+)
 
 CATEGORIES = ("valid", "nonexistent", "seasonal", "unregistered", "unlicensed")
 IRREGULAR_CATEGORIES = ("nonexistent", "unregistered", "unlicensed")
@@ -35,14 +43,15 @@ _NUMBER_KEY = ("snapshot_date", "licence_number")
 def with_declaration(listings: DataFrame, city: City) -> DataFrame:
     """Add the `licence_number` first mentioned in the free text, and the `licence_type`."""
     licence = F.col("licence")
-    licence_type = (
-        F.when(F.col("licence_number").isNotNull(), "hutb")
-        .when(licence.contains(NATIONAL_TOURIST_PREFIX), "registro_nacional_turistico")
-        .when(licence.contains(NATIONAL_NON_TOURIST_PREFIX), NATIONAL_NON_TOURIST)
-        .when(licence.rlike("(?i)exempt"), "exempt")
-        .when(licence.isNull() | (licence == ""), "sin_licencia")
-        .otherwise("otra")
+    signs = (
+        F.col("licence_number").isNotNull(),
+        licence.contains(NATIONAL_TOURIST_PREFIX),
+        licence.contains(NATIONAL_NON_TOURIST_PREFIX),
+        licence.rlike("(?i)exempt"),
+        licence.isNull() | (licence == ""),
+        F.lit(True),
     )
+    licence_type = F.coalesce(*map(F.when, signs, LICENCE_TYPES))
     number = casts.captured_number(licence, city.licence_pattern)
     return listings.withColumn("licence_number", number).withColumn("licence_type", licence_type)
 
@@ -59,15 +68,15 @@ def licence_usage(declarations: DataFrame) -> DataFrame:
     )
 
 
-def with_sharing(listings: DataFrame, usage: DataFrame) -> DataFrame:
+def with_sharing(declarations: DataFrame) -> DataFrame:
     """Add the `licence_usage` of each listing's number, or zeros if it declares none.
 
     A listing that is alone with its number needs no lookup, and most are.
     """
-    shared = usage.where(F.col("sharing_listings") > 1)
+    shared = licence_usage(declarations).where(F.col("sharing_listings") > 1)
     numbered = F.col("licence_number").isNotNull()
     alone = {"sharing_listings": numbered, "sharing_hosts": numbered & F.col("host_id").isNotNull()}
-    return with_lookup(listings, shared, _NUMBER_KEY, spread_by="listing_id").withColumns(
+    return with_lookup(declarations, shared, _NUMBER_KEY, spread_by="listing_id").withColumns(
         {name: F.coalesce(name, counts.cast("bigint")) for name, counts in alone.items()}
     )
 
@@ -77,16 +86,10 @@ def with_verification(
 ) -> DataFrame:
     """Look each declared number up in the edition that `as_of` names for the row's snapshot.
 
-    `as_of` has one row per snapshot date and is computed first, so that only the editions in force
-    are read, and their size is known.
+    `as_of` is the result of `registry.editions_in_force`. It tells which editions have to be read,
+    and how large they are.
     """
-    snapshots = as_of.collect()
-    sizes = {row.edition: row.numbered_rows for row in snapshots if row.edition}
-    editions = summary_frame(
-        as_of.sparkSession,
-        [(row.snapshot_date, row.edition) for row in snapshots],
-        "snapshot_date date, edition date",
-    )
+    sizes = {row.edition: row.numbered_rows for row in as_of.collect() if row.edition}
     key = ["edition", "licence_number"]
     attributes = ("area_id", "longitude", "latitude", "places")
     in_force = registry_licences.where(F.col("edition").isin(*sizes)).select(
@@ -95,7 +98,7 @@ def with_verification(
         *(F.col(name).alias(f"registered_{name}") for name in attributes),
     )
     looked_up = with_lookup(
-        declarations.join(F.broadcast(editions), "snapshot_date", "left"),
+        declarations.join(F.broadcast(as_of.drop("numbered_rows")), "snapshot_date", "left"),
         in_force,
         key,
         spread_by="listing_id",
@@ -111,9 +114,11 @@ def with_verification(
     return looked_up.withColumns(findings).drop("found")
 
 
-def listing_licence_checks(verified: DataFrame, usage: DataFrame) -> DataFrame:
+def listing_licence_checks(
+    declarations_with_sharing: DataFrame, registry_licences: DataFrame, as_of: DataFrame
+) -> DataFrame:
     """One row per listing and snapshot: its declaration, verified, and who else makes it."""
-    return with_sharing(verified, usage).select(
+    return with_verification(declarations_with_sharing, registry_licences, as_of).select(
         *FACT_KEY,
         "area_id",
         "host_id",

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.session import materialize, shuffle_partitions
+from letwatch.session import materialize, shuffle_partitions, summary_frame
 
 # The session setting that says up to how many rows a lookup is broadcast. Lookups hold a few
 # numbers and ids per row, so the default stands for some tens of megabytes.
 BROADCAST_ROWS_SETTING = "spark.letwatch.broadcastRows"
 BROADCAST_ROWS = 1_000_000
+# Up to this many rows can stand in a plan as literals.
+FEW_ROWS = 10_000
 
 # Several slices per partition even out the ones that hash to the same partition.
 _SLICES_PER_PARTITION = 4
@@ -33,30 +35,25 @@ def with_lookup(
     *,
     spread_by: str,
     lookup_size: int | None = None,
+    usually_few: bool = False,
 ) -> DataFrame:
     """Left-join `lookup`, which must be unique on `keys`, without overloading any task.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out by a hash of
     `spread_by`, and that key's lookup row is copied to each share.
 
-    `lookup_size` is an upper bound on the lookup's rows. Without one, the lookup is computed now
-    and counted.
+    `lookup_size` is an upper bound on the lookup's rows. Without one, the lookup is computed now,
+    stored and counted. One that has `usually_few` rows is only stored if it turns out to have more.
     """
+    spark = rows.sparkSession
+    if usually_few and len(few := lookup.take(FEW_ROWS + 1)) <= FEW_ROWS:
+        lookup, lookup_size = summary_frame(spark, few, lookup.schema), len(few)
     if lookup_size is None:
         lookup = materialize(lookup, "lookup")
         lookup_size = lookup.count()
-    if lookup_size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
+    if lookup_size <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-
-    rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
-    hot = F.broadcast(materialize(_hot_keys(rows), "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = lookup.join(hot, "_key", "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = salted.join(copies.drop("_key", "_salts"), [*keys, "_salt"], "left")
-    return joined.drop("_key", "_salts", "_salt")
+    return _salted_join(rows, lookup, keys, spread_by)
 
 
 def with_group_size(
@@ -80,6 +77,20 @@ def with_group_size(
     )
 
 
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
+    hot = F.broadcast(materialize(_hot_keys(rows), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.join(hot, "_key", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    joined = salted.join(copies.drop("_key", "_salts"), [*keys, "_salt"], "left")
+    return joined.drop("_key", "_salts", "_salt")
+
+
 def _hot_keys(rows: DataFrame) -> DataFrame:
     """Each `_key` with more than one slice of the rows, and the `_salts` that cut it to size.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from letwatch.functions.text import ascii_skeleton
 from letwatch.operators.lookups import with_lookup
+from letwatch.session import summary_frame
 
 
 def area_name_matches(staged_registry: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def registry_located(staged_registry: DataFrame, mapping: DataFrame) -> DataFram
         .select("area_name", F.col("area_id").alias("named_area"))
     )
     coded = staged_registry.join(by_code, "area_code", "left")
-    return with_lookup(coded, by_name, ["area_name"], spread_by="case_file").select(
+    named = with_lookup(coded, by_name, ["area_name"], spread_by="case_file", usually_few=True)
+    return named.select(
         "case_file",
         "edition",
         F.coalesce("coded_area", "named_area").alias("area_id"),
@@ -114,3 +116,9 @@ def registry_as_of(listings: DataFrame, registry: DataFrame) -> DataFrame:
         .withColumn("in_force", F.array_max(published))
         .select("snapshot_date", "in_force.*")
     )
+
+
+def editions_in_force(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """`registry_as_of` computed now, so that later plans can name the editions they read."""
+    as_of = registry_as_of(listings, registry)
+    return summary_frame(as_of.sparkSession, as_of.collect(), as_of.schema)

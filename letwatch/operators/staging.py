@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,31 +19,8 @@ RENT_PER_M2 = "rent_price_per_m2"
 
 def stage_listings(raw: DataFrame) -> DataFrame:
     """Type and rename the listings. An unreadable id rejects the row; other bad cells are null."""
-
-    def typed(reading, *names: str) -> list[Column]:
-        return [reading(F.col(name)).alias(name) for name in names]
-
-    return raw.select(
-        casts.unsigned(F.col("id")).alias("listing_id"),
-        *typed(casts.unsigned, "host_id"),
-        "listing_name",
-        *typed(casts.iso_day, "host_since"),
-        F.col("neighbourhood_cleansed").alias("neighbourhood"),
-        F.col("neighbourhood_group_cleansed").alias("neighbourhood_group"),
-        *typed(casts.finite_double, "latitude", "longitude"),
-        "property_type",
-        "room_type",
-        *typed(casts.signed_int, "accommodates", "bedrooms", "beds"),
-        *typed(casts.money, "price"),
-        *typed(casts.signed_int, "minimum_nights", "maximum_nights"),
-        *typed(casts.signed_int, *(f"availability_{days}" for days in (30, 60, 90, 365))),
-        *typed(casts.signed_int, "number_of_reviews"),
-        *typed(casts.iso_day, "first_review", "last_review"),
-        *typed(casts.finite_double, "review_scores_rating"),
-        *typed(casts.flag, "instant_bookable"),
-        F.col("license").alias("licence"),
-        *_load_columns(raw),
-    ).where(F.col("listing_id").isNotNull())
+    typed = raw.select(*_listing_columns(), *_load_columns(raw))
+    return typed.where(F.col("listing_id").isNotNull())
 
 
 def rejected_listings(raw: DataFrame) -> DataFrame:
@@ -125,5 +105,34 @@ def stage_dwellings(raw: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _listing_columns() -> tuple[Column, ...]:
+    """Nearly every job starts from these expressions, which take a noticeable time to build."""
+
+    def typed(reading: Callable[[Column], Column], *names: str) -> list[Column]:
+        return [reading(F.col(name)).alias(name) for name in names]
+
+    return (
+        casts.unsigned(F.col("id")).alias("listing_id"),
+        *typed(casts.unsigned, "host_id"),
+        F.col("listing_name"),
+        *typed(casts.iso_day, "host_since"),
+        F.col("neighbourhood_cleansed").alias("neighbourhood"),
+        F.col("neighbourhood_group_cleansed").alias("neighbourhood_group"),
+        *typed(casts.finite_double, "latitude", "longitude"),
+        F.col("property_type"),
+        F.col("room_type"),
+        *typed(casts.signed_int, "accommodates", "bedrooms", "beds"),
+        *typed(casts.money, "price"),
+        *typed(casts.signed_int, "minimum_nights", "maximum_nights"),
+        *typed(casts.signed_int, *(f"availability_{days}" for days in (30, 60, 90, 365))),
+        *typed(casts.signed_int, "number_of_reviews"),
+        *typed(casts.iso_day, "first_review", "last_review"),
+        *typed(casts.finite_double, "review_scores_rating"),
+        *typed(casts.flag, "instant_bookable"),
+        F.col("license").alias("licence"),
+    )
+
+
 def _load_columns(raw: DataFrame) -> list[str]:
     return [*STAMP_COLUMNS, *(name for name in LINEAGE_COLUMNS if name in raw.columns)]

@@ -12,8 +12,9 @@ from pyspark import inheritable_thread_target
 from letwatch.plans.tables import Table
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality.checks import CheckResult, Key, as_report, by_table, run_checks
-from letwatch.quality.suite import MAPPING, data_checks
+from letwatch.quality.suite import build_checks, data_checks
 from letwatch.sinks.store import TableStore
+from letwatch.sources.tables import MAPPING
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ def build(
     """
     spark = warehouse.spark
     tables = [warehouse.tables[only]] if only else list(warehouse.tables.values())
-    declared = by_table(data_checks(warehouse.settings.city))
+    declared = by_table(data_checks(warehouse.settings.city) + build_checks())
     # Per table: whether it was built, and what its checks found.
     built: dict[str, Future[bool]] = {}
     checked: dict[str, Future[Outcome]] = {}

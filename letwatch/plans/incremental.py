@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.operators.history import merge_snapshot, replay_history
-from letwatch.operators.timeline import newest_date, on_date
+from letwatch.operators.timeline import distinct_dates, newest_date, on_date
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality.checks import require_key
 from letwatch.session import cached
@@ -91,6 +91,15 @@ class ListingHistory:
         versions = merge_snapshot(self.store.read(self.OPEN), on_date(staged_listings, snapshot))
         self._commit(versions, snapshot, starts_anew=False)
 
+    def catch_up(self, staged_listings: DataFrame) -> None:
+        """Merge, in date order, every snapshot that is newer than the history."""
+        through = self.merged_through
+        if through is None:
+            self.replay(staged_listings)
+            return
+        for snapshot in distinct_dates(staged_listings.where(F.col("snapshot_date") > through)):
+            self.merge(staged_listings, snapshot)
+
     def _commit(self, versions: DataFrame, through: date | None, starts_anew: bool) -> None:
         earlier = self.store.progress(self.OPEN)
         merge_no = earlier.get("merge_no", -1) + 1

@@ -11,6 +11,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from letwatch.sources import (
 )
 from letwatch.sources.tables import (
     RAW_TABLES,
+    SCHEMAS,
     SOURCE_COLUMNS,
     STAMP_COLUMNS,
     read_landed,
@@ -58,16 +60,17 @@ def landed_in(store: TableStore) -> dict[str, DataFrame]:
     return {name: read_landed(store, name) for name in set(LANDED_FOR.values()) if store.has(name)}
 
 
-def adopt_raw_tables(source: TableStore, store: TableStore) -> None:
-    """Start each raw table that `store` lacks as a copy of the one in `source`."""
+def create_raw_tables(store: TableStore, copied_from: TableStore | None = None) -> None:
+    """Start each raw table that `store` lacks: as a copy if there is one to make, else empty."""
 
-    def adopt(name: str) -> None:
-        if source.has(name) and not store.is_complete(name):
-            layout = BY_DATE_AND_STATISTIC if name == "rent_stats" else BY_DATE
-            store.replace(name, source.read(name), layout)
+    def create(name: str) -> None:
+        layout = BY_DATE_AND_STATISTIC if name == "rent_stats" else BY_DATE
+        if copied_from and copied_from.has(name):
+            store.replace(name, copied_from.read(name), layout)
+        else:
+            store.replace(name, summary_frame(store.spark, [], SCHEMAS[name]), layout)
 
-    if not source.is_same_as(store):
-        concurrently(store.spark, adopt, RAW_TABLES)
+    concurrently(store.spark, create, filterfalse(store.is_complete, RAW_TABLES))
 
 
 class Loader:

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from letwatch.functions.clock import utc_now
 from letwatch.plans.build import build
-from letwatch.plans.ingest import Loader, adopt_raw_tables
+from letwatch.plans.ingest import Loader, create_raw_tables
 from letwatch.plans.run_lock import exclusive_run
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality.freshness import source_freshness
+from letwatch.session import concurrently
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.files import ControlFile
 from letwatch.sinks.store import TableStore
-from letwatch.sources.tables import LOOKUP_TABLES, read_input
 
 log = logging.getLogger(__name__)
 
@@ -26,24 +26,26 @@ RETRIES = 3
 
 
 def refresh(
-    inputs: TableStore,
-    landed: Mapping[str, DataFrame],
     store: TableStore,
+    landed: Mapping[str, DataFrame],
+    lookups: Mapping[str, DataFrame],
     settings: Settings = DEFAULTS,
+    *,
+    start_from: TableStore | None = None,
     first_retry_seconds: float = 5.0,
 ) -> None:
-    """Bring the raw tables and the warehouse in `store` up to date with the `landed` files.
+    """Bring the raw tables and the warehouse in `store` up to date.
+
+    `landed` holds the tables of files to load and `lookups` the hand-kept tables, both by name. Raw
+    tables that the store lacks are first copied from `start_from`.
 
-    `inputs` holds the hand-kept lookups, and any raw tables that a new store should start from.
     Failed checks and stale sources are reported and stop nothing. Every step can be repeated, and
     a run that stopped is resumed after its last finished step.
     """
 
     def load() -> None:
-        if not inputs.is_same_as(store):
-            for name in filter(inputs.has, LOOKUP_TABLES):
-                store.replace(name, read_input(inputs, name))
-        adopt_raw_tables(inputs, store)
+        concurrently(store.spark, lambda name: store.replace(name, lookups[name]), lookups)
+        create_raw_tables(store, start_from)
         Loader(store, settings.city).load(landed)
 
     def rebuild() -> None:

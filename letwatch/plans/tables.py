@@ -122,7 +122,7 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
         Table(
             "listing_licence_checks",
             licences.listing_licence_checks,
-            inputs=("verified_facts", "licence_usage"),
+            inputs=("declarations_with_sharing", "registry_licences", "editions_in_force"),
             key=("snapshot_date", "listing_id"),
             sort_by=("listing_id",),
             partition_by=("snapshot_date",),
@@ -153,16 +153,17 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
 def shared_views(settings: Settings) -> list[Table]:
     """Steps that several tables or analyses have in common, and that no build reports on."""
     return [
-        Table("registry_as_of", registry.registry_as_of, ("stage_listings", "stage_registry")),
+        # The raw listings have every snapshot date that the staged ones have, and need no parsing.
+        Table("editions_in_force", registry.editions_in_force, ("listings", "stage_registry")),
         Table(
             "declarations",
             partial(licences.with_declaration, city=settings.city),
             inputs=("listing_facts",),
         ),
-        Table("licence_usage", licences.licence_usage, ("declarations",)),
+        Table("declarations_with_sharing", licences.with_sharing, ("declarations",)),
         Table(
             "verified_facts",
             licences.with_verification,
-            inputs=("declarations", "registry_licences", "registry_as_of"),
+            inputs=("declarations", "registry_licences", "editions_in_force"),
         ),
     ]

@@ -15,6 +15,7 @@ from letwatch.functions.clock import utc_literal
 from letwatch.operators.licences import with_category
 from letwatch.operators.timeline import newest_date
 from letwatch.plans.tables import shared_views, star_schema
+from letwatch.session import concurrently
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 from letwatch.sources.tables import RAW_TABLES, read_input
@@ -87,6 +88,8 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """The table as its inputs now give it, whatever is stored."""
         table = self._derivable[name]
+        pending = set(table.inputs).intersection(self._derivable).difference(self._frames)
+        concurrently(self.spark, self.__getitem__, pending)
         return table.derive(*(self[needed] for needed in table.inputs))
 
     def needs(self, name: str) -> set[str]:

@@ -1,7 +1,8 @@
-"""What must hold of the data that enters the warehouse."""
+"""What must hold of the data that enters the warehouse, and of the tables built from it."""
 
 from __future__ import annotations
 
+from letwatch.operators.licences import LICENCE_TYPES
 from letwatch.operators.listings import ROOM_TYPES
 from letwatch.operators.staging import MONTHLY_RENT, RENT_PER_M2
 from letwatch.quality.checks import (
@@ -15,8 +16,8 @@ from letwatch.quality.checks import (
     Unique,
 )
 from letwatch.settings import City
+from letwatch.sources.tables import MAPPING
 
-MAPPING = "area_mapping"
 MAPPING_COVERAGE = Coverage("stage_listings", "neighbourhood", MAPPING, tolerated_share=0.01)
 
 
@@ -56,3 +57,14 @@ def data_checks(city: City) -> list[Check]:
         Relationship("rent_by_area_quarter", "area_id", MAPPING),
         Relationship("rent_by_district_quarter", "district_id", MAPPING),
     ]
+
+
+def build_checks() -> list[Check]:
+    """What a build checks besides `data_checks` and the key of each table that it stores."""
+    identifying = ("area_id", "neighbourhood", "area_label", "district_id", "district_label")
+    return [
+        *(Required(MAPPING, column) for column in identifying),
+        Unique(MAPPING, "area_code"),
+        Relationship("listing_facts", "property_type_id", "dim_property_type"),
+        Accepted("listing_licence_checks", "licence_type", LICENCE_TYPES),
+    ]

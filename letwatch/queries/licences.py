@@ -16,8 +16,7 @@ def declared_licences(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each listing's declared licence number and type, and how many others declare that number."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
-    counted = licences.with_sharing(warehouse["declarations"], warehouse["licence_usage"])
+    counted = Warehouse.open(spark, data_dir, settings)["declarations_with_sharing"]
     return counted.select(*FACT_KEY, "licence_number", "licence_type", *licences.SHARING)
 
 
@@ -25,7 +24,7 @@ def licence_usage(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per snapshot and declared number, the listings and the hosts that use it."""
-    return Warehouse.open(spark, data_dir, settings)["licence_usage"]
+    return licences.licence_usage(Warehouse.open(spark, data_dir, settings)["declarations"])
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letwatch.plans.ingest import LANDED_FOR, Loader, adopt_raw_tables, landed_in
+from letwatch.plans.ingest import LANDED_FOR, Loader, create_raw_tables, landed_in
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
-from letwatch.sources import registry_files, rent_cubes, snapshot_files
-from letwatch.sources.tables import SOURCE_COLUMNS, read_landed, source_columns
+from letwatch.sources import dwelling_sheets, registry_files, rent_cubes, snapshot_files
+from letwatch.sources.tables import SOURCE_COLUMNS, read_input, read_landed, source_columns
 
 
 def ingest_all_sources(
@@ -25,7 +25,7 @@ def ingest_all_sources(
     Returns, per table and date, the rows before the load, brought by it, and stored after it.
     """
     inputs, store = TableStore(spark, data_dir), TableStore.at_or_scratch(spark, target)
-    adopt_raw_tables(inputs, store)
+    create_raw_tables(store, copied_from=inputs)
     return Loader(store, settings.city).load_and_count(landed_in(inputs), only)
 
 
@@ -80,6 +80,19 @@ def ingest_dwelling_sheets(
     return _load(spark, data_dir, target, "tourist_dwellings", columns)
 
 
+def landed_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date that each registry file and dwelling sheet would replace, read from its name."""
+    inputs = TableStore(spark, data_dir)
+
+    def dated(table: str, day: Column) -> DataFrame:
+        return read_input(inputs, LANDED_FOR[table]).select(
+            F.lit(table).alias("table_name"), "file_id", "file_name", day.alias("snapshot_date")
+        )
+
+    editions = dated("licence_registry", registry_files.edition_date())
+    return editions.union(dated("tourist_dwellings", dwelling_sheets.period_date()))
+
+
 def registry_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, non-blank lines of the registry's files, however packed and encoded."""
     return registry_files.file_lines(_registry_blocks(spark, data_dir))

@@ -33,18 +33,31 @@ def boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundaries.as_geojson(boundaries.read_polygons(outlines))
 
 
+def rent_by_official_code(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The last quarter's rents of areas and districts, keyed by the codes that outlines carry."""
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    return maps.rent_by_official_code(
+        warehouse["rent_by_area_quarter"],
+        warehouse["rent_by_district_quarter"],
+        warehouse["area_mapping"],
+        settings.dates.rent_quarter,
+    )
+
+
 def rent_class_breaks(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The edges of five rent classes that the area and the district map have in common."""
-    return maps.rent_class_breaks(_zone_rents(Warehouse.open(spark, data_dir, settings)))
+    return maps.rent_class_breaks(rent_by_official_code(spark, data_dir, settings=settings))
 
 
 def rent_choropleth(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the outlines as GeoJSON with their rent and its class, one layer per level."""
-    zone_rents = _zone_rents(Warehouse.open(spark, data_dir, settings))
+    zone_rents = rent_by_official_code(spark, data_dir, settings=settings)
     features = maps.rent_choropleth(boundary_geojson(spark, data_dir), zone_rents)
     return MapStore.at_or_scratch(spark, target).replace_layers("rent_map", features, "layer")
 
@@ -56,12 +69,3 @@ def listing_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.listing_boundary_check(
         warehouse["listing_facts"], polygons, warehouse["area_mapping"]
     )
-
-
-def _zone_rents(warehouse: Warehouse) -> DataFrame:
-    return maps.rent_by_official_code(
-        warehouse["rent_by_area_quarter"],
-        warehouse["rent_by_district_quarter"],
-        warehouse["area_mapping"],
-        warehouse.settings.dates.rent_quarter,
-    )

@@ -103,9 +103,10 @@ def area_scorecard(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rent, supply, compliance and registered licences side by side for each sizeable area."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
+    snapshot = settings.dates.scorecard_snapshot
+    warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(snapshot)
     return scorecards.area_scorecard(
-        warehouse.on_snapshots(settings.dates.scorecard_snapshot).categories(),
+        warehouse.categories(),
         warehouse["rent_by_area_quarter"],
         warehouse["registry_licences"],
         warehouse["area_mapping"],
@@ -131,9 +132,10 @@ def district_scorecard(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All districts across the four sources, numbered by falling rent."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
+    snapshot = settings.dates.scorecard_snapshot
+    warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(snapshot)
     return scorecards.district_scorecard(
-        warehouse.on_snapshots(settings.dates.scorecard_snapshot).categories(),
+        warehouse.categories(),
         warehouse["rent_by_district_quarter"],
         warehouse["registry_by_area"],
         warehouse["dwellings_by_district"],

@@ -20,6 +20,7 @@ from letwatch.quality.checks import require_key
 from letwatch.session import summary_frame
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
+from letwatch.sources.tables import MAPPING, read_input
 
 # When the incrementally loaded fact had its first run.
 FIRST_INCREMENTAL_RUN = datetime(2026, 4, 1)
@@ -30,7 +31,8 @@ def quarterly_refresh(
 ) -> DataFrame:
     """The scheduled run from landed files to the area indicators; returns the refreshed mart."""
     inputs, store = TableStore(spark, data_dir), TableStore.at_or_scratch(spark, target)
-    refresh(inputs, landed_in(inputs), store, settings)
+    lookups = {} if inputs.is_same_as(store) else {MAPPING: read_input(inputs, MAPPING)}
+    refresh(store, landed_in(inputs), lookups, settings, start_from=inputs)
     return store.read("area_quarter_mart")
 
 
@@ -106,7 +108,9 @@ def registry_as_of(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The registry edition in force on each listing snapshot's date."""
-    return Warehouse.from_raw(spark, data_dir, settings)["registry_as_of"].drop("numbered_rows")
+    warehouse = Warehouse.from_raw(spark, data_dir, settings)
+    as_of = registry.registry_as_of(warehouse["stage_listings"], warehouse["stage_registry"])
+    return as_of.drop("numbered_rows")
 
 
 def dim_geography(

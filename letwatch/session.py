@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from letwatch.sinks.files import ControlFile
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Raw text compresses so well that a megabyte of Parquet can be a task's worth of rows.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A build compiles several hundred stages. Kept in one class loader, they are compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # JSON allows an object to repeat a key; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep one state row per listing, which has to live off the heap.
@@ -62,11 +69,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared scratch space and continue from there.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
-    size of the rows instead of an estimate.
+    size of the rows instead of an estimate. The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    ControlFile(spark, folder).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -84,16 +92,20 @@ def concurrently[Item, Result](
 ) -> list[Result]:
     """Submit one Spark action per item at once, so that small jobs fill the gaps of large ones."""
     items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 
-def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def summary_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few literal rows, such as one status per table.
 
     Passed through Arrow they become part of the plan, so reading them starts no Python workers.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

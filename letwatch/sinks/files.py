@@ -30,6 +30,9 @@ class ControlFile:
         """When the file was last written, in seconds since the epoch."""
         return self._file_system.getFileStatus(self._path).getModificationTime() / 1000
 
+    def delete_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
     def read(self) -> dict[str, Any] | None:
         """The file's JSON object; None if it is missing or its writer stopped halfway."""
         if not self.exists():

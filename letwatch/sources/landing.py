@@ -4,6 +4,7 @@
     registry/<any name>
     rent/<stat_id>_<anything>.json
     dwellings/<anything>_<month><year>.csv
+    area_mapping.csv, area_boundaries.csv
 
 A file's modification time stands for when it was published or fetched.
 """
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from letwatch.functions import casts
 from letwatch.sinks.files import ControlFile
-from letwatch.sources.tables import SCHEMAS
+from letwatch.sources.tables import LOOKUP_TABLES, SCHEMAS
 
 
 def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -56,17 +57,15 @@ def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
-def read_lookup_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a hand-kept CSV with the table's fixed schema; a wrong header or cell is an error."""
-    return spark.read.csv(
-        path,
-        schema=SCHEMAS[table],
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        escape='"',
-    )
+def landed_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The hand-kept CSV files in `root`, read with fixed schemas. A wrong header or cell fails."""
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    paths = {table: f"{root}/{table}.csv" for table in LOOKUP_TABLES}
+    return {
+        table: spark.read.csv(path, SCHEMAS[table], multiLine=True, escape='"', **strictly)
+        for table, path in paths.items()
+        if ControlFile(spark, path).exists()
+    }
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +84,4 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _text(content: Column) -> Column:
     """UTF-8 text without its byte-order mark."""
-    return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("﻿"))
+    return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))

@@ -17,6 +17,10 @@ TERRITORY_DIM = "dim1"
 CELL_KEYS = [PERIOD_DIM, TERRITORY_DIM, "value"]
 INSPECTED_CELLS = 5
 
+# A fold cannot stop early, so trees are walked in growing strides that a finished walk skips.
+# Together they reach deeper than the JSON parser, which accepts a thousand nested brackets.
+_STRIDES = [4, 16, 64, 512]
+
 _NUMERIC_VALUE = r'"value"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
 _CHILD_LIST = "array<struct<id:string, type:string, label:string, values:variant>>"
 _NODE_LIST = "array<struct<path:array<int>, node_id:string, node_type:string, node_label:string>>"
@@ -123,22 +127,27 @@ def _download_day() -> Column:
 
 
 def _verdict(document: Column) -> Column:
-    keys, cells = object_keys(document), elements(document, "$.values")
-    first_id, second_id = member(document, "$.dims[0].id"), member(document, "$.dims[1].id")
+    """Reading a list or an object copies it, so a sound document is only probed for small parts."""
+
+    def lacks(path: str) -> Column:
+        return member(document, path, "variant").isNull()
 
     def is_bad(cell: Column) -> Column:
         absent = F.array_except(F.lit(CELL_KEYS), object_keys(cell))
-        return absent.isNull() | (F.size(absent) > 0)
+        return cell.isNotNull() & ~F.array_size(absent).eqNullSafe(0)
 
+    first_id, second_id = member(document, "$.dims[0].id"), member(document, "$.dims[1].id")
+    cells = (member(document, f"$.values[{place}]", "variant") for place in range(INSPECTED_CELLS))
+    wrong_dims = (
+        F.when(lacks("$.dims"), "missing_keys")
+        .when(lacks("$.dims[1]"), "too_few_dims")
+        .otherwise("wrong_dim_ids")
+    )
     return (
-        F.when(keys.isNull(), "not_json")
-        .when(~F.array_contains(keys, "dims") | cells.isNull(), "missing_keys")
-        .when(F.coalesce(F.size(elements(document, "$.dims")), F.lit(0)) < 2, "too_few_dims")
-        .when(
-            ~(first_id.eqNullSafe(PERIOD_DIM) & second_id.eqNullSafe(TERRITORY_DIM)),
-            "wrong_dim_ids",
-        )
-        .when(F.exists(F.slice(cells, 1, INSPECTED_CELLS), is_bad), "bad_cell")
+        F.when(document.isNull(), "not_json")
+        .when(lacks("$.values[0]") & elements(document, "$.values").isNull(), "missing_keys")
+        .when(~first_id.eqNullSafe(PERIOD_DIM) | ~second_id.eqNullSafe(TERRITORY_DIM), wrong_dims)
+        .when(F.exists(F.array(*cells), is_bad), "bad_cell")
         .otherwise("ok")
     )
 
@@ -162,16 +171,17 @@ def _all_nodes(roots: Column) -> Column:
 
     def descend(walk: Column, _: Column) -> Column:
         deeper = F.transform(walk["level"], lambda node: children(node["values"], node["path"]))
-        stepped = F.struct(
+        return F.struct(
             F.flatten(deeper).alias("level"),
             F.concat(walk["found"], F.transform(walk["level"], described)).alias("found"),
         )
-        return F.when(F.size(walk["level"]) > 0, stepped).otherwise(walk)
+
+    def stride(walk: Column, levels: Column) -> Column:
+        steps = F.when(F.size(walk["level"]) > 0, levels).otherwise(0)
+        return F.aggregate(F.array_repeat(levels, steps), walk, descend)
 
     start = F.struct(
         children(roots, F.array().cast("array<int>")).alias("level"),
         F.array().cast(_NODE_LIST).alias("found"),
     )
-    # A tree cannot have more levels than lists.
-    most_levels = F.regexp_count(F.to_json(roots), F.lit(r"\["))
-    return F.aggregate(F.array_repeat(F.lit(0), most_levels), start, descend)["found"]
+    return F.aggregate(F.lit(_STRIDES), start, stride)["found"]

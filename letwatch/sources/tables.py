@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from letwatch.session import shuffle_partitions
 from letwatch.sinks.store import TableStore
 
 # The columns that each publisher is known to print. Files may lack some and bring others.
@@ -33,7 +32,8 @@ SOURCE_COLUMNS = {
     ).split(),
 }
 RAW_TABLES = tuple(SOURCE_COLUMNS)
-LOOKUP_TABLES = ("area_mapping", "area_boundaries")
+MAPPING = "area_mapping"
+LOOKUP_TABLES = (MAPPING, "area_boundaries")
 
 # Columns that a load adds to the publisher's: where a row came from, and when.
 LINEAGE_COLUMNS = ("batch_id", "file_id", "record_no", "line_no")
@@ -71,12 +71,13 @@ def read_input(store: TableStore, name: str) -> DataFrame:
 
 
 def read_landed(store: TableStore, name: str) -> DataFrame:
-    """Read a table of landed files, dealt out evenly over the cluster.
+    """Read a table of landed files, dealt out anew if its scan would leave cores idle.
 
     Thousands of files fit into one Parquet row group, which is one task's share of a scan. Moving
     them costs little beside unpacking and parsing them.
     """
-    return read_input(store, name).repartition(shuffle_partitions(store.spark))
+    files, cores = read_input(store, name), store.spark.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores)
 
 
 def source_columns(raw: DataFrame) -> list[str]:

@@ -27,6 +27,7 @@ class StreamingJob(ABC):
 
     def __init__(self, store: TableStore):
         self.store = store
+        self.checkpoint_folder = f"{store.root}/_checkpoints/{self.NAME}"
 
     @abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -67,7 +68,7 @@ class StreamingJob(ABC):
         """
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.NAME}")
+            .option("checkpointLocation", self.checkpoint_folder)
             .foreachBatch(on_batch)
         )
 

@@ -15,6 +15,8 @@ from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+
 LICENCE, POSITION = "NUMERO_REGISTRE_GENERALITAT", ["LONGITUD_X", "LATITUD_Y"]
 
 
@@ -108,7 +110,7 @@ class RegistryFile:
         content = content or b""
         is_utf8 = content.decode(errors="ignore").encode() == content
         self.encoding = "utf-8" if is_utf8 else "latin-1"
-        text = content.decode(self.encoding).removeprefix("﻿")
+        text = content.decode(self.encoding).removeprefix("\N{BYTE ORDER MARK}")
         self.lines = [line for line in re.split("[\r\n]", text) if line.strip()]
 
         first = self.lines[0] if self.lines else ""
@@ -238,16 +240,20 @@ def polygons_of(geometry: dict) -> list:
     return [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
 
 
-def contains(geometry: dict, x: float, y: float) -> bool:
-    def encloses(ring: list) -> bool:
+def contains(geometry: dict, positions: Sequence[tuple]) -> np.ndarray:
+    """For each longitude and latitude, whether the geometry contains it; false if one is None."""
+    points = np.array(positions, dtype=float) @ [1, 1j]
+
+    def encloses(ring: list) -> np.ndarray:
         """The angles that a ring's edges span at a point inside it add up to a full turn."""
-        bearings = [math.atan2(ring_y - y, ring_x - x) for ring_x, ring_y in ring]
-        steps = (b - a for a, b in zip(bearings, bearings[1:] + bearings[:1]))
-        return abs(sum(math.remainder(step, math.tau) for step in steps)) > math.pi
+        rays = np.array(ring) @ [1, 1j] - points[:, None]
+        return abs(np.angle(np.roll(rays, 1, axis=1) * rays.conj()).sum(axis=1)) > math.pi
 
-    return any(
-        encloses(outer) and not any(map(encloses, holes)) for outer, *holes in polygons_of(geometry)
-    )
+    inside = [
+        encloses(outer) & ~np.any([encloses(hole) for hole in holes], axis=0)
+        for outer, *holes in polygons_of(geometry)
+    ]
+    return np.any(inside, axis=0)
 
 
 def distance_m(one: dict, other: dict) -> float:

@@ -219,7 +219,7 @@ def _snapshot_files() -> list[dict]:
         (autumn, csv_text(header, *awkward)),
         (autumn, csv_text(["estimated_revenue_l365d", "id", "ID"], ["9", "3", "4"], ending="\r\n")),
         (autumn, large),
-        (JUNE, "﻿id,price\n1,$7.00"),
+        (JUNE, "\N{BYTE ORDER MARK}id,price\n1,$7.00"),
         (DECEMBER, csv_text(header)),
         (EARLY_MARCH, large[:-20]),
         (EARLY_MARCH, b"not gzip"),

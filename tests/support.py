@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +27,19 @@ class Stop(Exception):
     """Stands for a process that is killed at the point where this is raised."""
 
 
-def stop(*_: object, **__: object) -> None:
-    raise Stop
+@contextmanager
+def stopping(owner: object, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Within the block, `method` raises `Stop` once it has run `after_calls` times."""
+    original, calls = getattr(owner, method), count()
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if next(calls) >= after_calls:
+            raise Stop(f"stopped in {method}")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, interrupted):
+        with pytest.raises((Stop, StreamingQueryException), match=f"stopped in {method}"):
+            yield
 
 
 def arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
