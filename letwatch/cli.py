@@ -20,6 +20,7 @@ from letwatch.session import build_session
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 from letwatch.sources.landing import landed_lookups, landed_tables
+from letwatch.streaming.jobs import JOBS
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,14 @@ def _advance(args: Namespace) -> None:
         (history.replay if args.full_refresh else history.catch_up)(warehouse["stage_listings"])
 
 
+def _stream(args: Namespace) -> None:
+    """Apply the Parquet files that have arrived in a feed folder to one live table."""
+    store = _store(args)
+    warehouse = Warehouse(store, args.settings, built=store)
+    job = JOBS[args.job](TableStore(store.spark, f"{store.root}/live"), warehouse)
+    job.catch_up(args.feed, args.files_per_batch)
+
+
 def _store(args: Namespace) -> TableStore:
     return TableStore(build_session(args.master), args.store)
 
@@ -112,6 +121,10 @@ def _parser() -> ArgumentParser:
     advance = command("advance", _advance, "store")
     advance.add_argument("--full-refresh", action="store_true", help="rebuild both from scratch")
 
+    stream = command("stream", _stream, "feed", "store")
+    stream.add_argument("job", choices=JOBS, help="the table to keep, beneath <store>/live")
+    stream.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
+
     run = command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="a name from `list`")
     run.add_argument("data_dir", help="the folder of input tables")
@@ -123,6 +136,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--output", help="a new folder for the result as Parquet")
     run.add_argument("--rows", type=int, default=40, help="how many rows to show")
 
-    for each, default in ((load, DEFAULTS), (scheduled, DEFAULTS), (advance, DEFAULTS), (run, None)):
+    for each in (load, scheduled, advance, stream, run):
+        default = None if each is run else DEFAULTS
         each.add_argument("--settings", type=_settings, default=default, help="a TOML file")
     return parser

@@ -10,11 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
-from letwatch.streaming.area_kpis import AreaKpis
-from letwatch.streaming.feeds import StreamingJob
-from letwatch.streaming.licence_alerts import LicenceAlerts
-from letwatch.streaming.listings import LatestListings, PriceChanges
-from letwatch.streaming.registry_ingest import RegistryIngest
+from letwatch.streaming.jobs import JOBS
 
 BATCHES = 3
 
@@ -23,40 +19,39 @@ def stream_listing_upsert(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Each listing's latest known state, upserted as raw rows arrive."""
-    return _backfilled(LatestListings(TableStore.at_or_scratch(spark, target)), data_dir)
+    return _backfilled("latest_listings", spark, data_dir, target)
 
 
 def stream_price_changes(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Price changes, detected as rows arrive and revised by late snapshots and corrections."""
-    return _backfilled(PriceChanges(TableStore.at_or_scratch(spark, target)), data_dir)
+    return _backfilled("live_price_changes", spark, data_dir, target)
 
 
 def stream_area_kpis(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """The listing indicators per area and quarter, corrected after every batch."""
-    mapping = Warehouse.open(spark, data_dir)["area_mapping"]
-    return _backfilled(AreaKpis(TableStore.at_or_scratch(spark, target), mapping), data_dir)
+    return _backfilled("live_area_kpis", spark, data_dir, target)
 
 
 def stream_licence_alerts(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """An alert for each arriving listing that is irregular under the registry then in force."""
-    warehouse = Warehouse.open(spark, data_dir, settings)
-    store = TableStore.at_or_scratch(spark, target)
-    job = LicenceAlerts(store, warehouse["area_mapping"], warehouse["registry_licences"], settings)
-    return _backfilled(job, data_dir)
+    return _backfilled("licence_alerts", spark, data_dir, target, settings)
 
 
 def stream_registry_ingest(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Registry files repaired and loaded as they land; returns the totals of each edition."""
-    job = RegistryIngest(TableStore.at_or_scratch(spark, target), settings.city)
-    return _backfilled(job, data_dir)
+    return _backfilled("licence_registry", spark, data_dir, target, settings)
 
 
-def _backfilled(job: StreamingJob, data_dir: str) -> DataFrame:
-    job.backfill(TableStore(job.store.spark, data_dir), BATCHES)
+def _backfilled(
+    name: str, spark: SparkSession, data_dir: str, target: str | None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    job = JOBS[name](TableStore.at_or_scratch(spark, target), warehouse)
+    job.backfill(TableStore(spark, data_dir), BATCHES)
     return job.read()

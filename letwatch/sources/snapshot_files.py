@@ -13,23 +13,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from letwatch.session import shuffle_partitions
 from letwatch.sources import unpack
 from letwatch.sources.columns import columns_for
 
 # The raw table that each kind of file is loaded into.
 TABLE_OF_KIND = {"listings": "listings", "calendar": "listing_calendar"}
+# From this compressed size on, a file's records are handed to other tasks to store.
+HUGE_FILE_BYTES = 2 << 20
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file with its `header`, its number of records and, if unreadable, an `error`."""
+    size = F.length("file_bytes").alias("file_size")
     return unpack.unpacked(
-        files.select("file_id", "file_kind", "snapshot_date", "file_bytes"),
+        files.select("file_id", "file_kind", "snapshot_date", size, "file_bytes"),
         unpack.inspect_gzip_csv,
         StructType.fromDDL("header array<string>, loaded_rows bigint, error string"),
     )
 
 
-def read_records(files: DataFrame, inspected: DataFrame, known: Sequence[str]) -> DataFrame:
+def read_records(
+    files: DataFrame,
+    inspected: DataFrame,
+    known: Sequence[str],
+    huge_file_bytes: int = HUGE_FILE_BYTES,
+) -> DataFrame:
     """One row per record of the readable files, with the `known` columns and any new ones.
 
     Cells stay text as written. An empty cell is '' and a column that the file lacks is null.
@@ -38,13 +47,20 @@ def read_records(files: DataFrame, inspected: DataFrame, known: Sequence[str]) -
     record = StructType().add("record_no", "long")
     for column in columns.values():
         record.add(column, "string")
-    readable = files.join(inspected.where(F.col("error").isNotNull()), "file_id", "left_anti")
-    return unpack.unpacked(
-        readable.select("file_id", "snapshot_date", "file_bytes"),
-        unpack.read_gzip_csv,
-        record,
-        names=list(columns),
-    )
+
+    def records_of(chosen: DataFrame, spread_over: int | None = None) -> DataFrame:
+        described = chosen.select("file_id", "snapshot_date", "file_bytes")
+        return unpack.unpacked(
+            described, unpack.read_gzip_csv, record, spread_over=spread_over, names=list(columns)
+        )
+
+    unreadable, is_huge = F.col("error").isNotNull(), F.col("file_size") >= huge_file_bytes
+    usual = records_of(files.join(inspected.where(unreadable | is_huge), "file_id", "left_anti"))
+    huge = inspected.where(is_huge & ~unreadable)
+    if huge.isEmpty():
+        return usual
+    tasks = shuffle_partitions(files.sparkSession)
+    return usual.union(records_of(files.join(huge, "file_id", "semi"), spread_over=tasks))
 
 
 def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.operators.listings import is_entire_home, snapshot_quarter, with_area
 from letwatch.operators.staging import stage_listings
-from letwatch.sinks.store import Layout, TableStore
+from letwatch.sinks.store import Layout
 from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 from letwatch.streaming.listings import latest_per_snapshot
 
@@ -26,10 +26,6 @@ class AreaKpis(StreamingJob):
     NAME = "live_area_kpis"
     READS = (*LISTING_LOAD, "neighbourhood_cleansed", "room_type", "price")
 
-    def __init__(self, store: TableStore, mapping: DataFrame):
-        super().__init__(store)
-        self.mapping = mapping
-
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         # In a stream this is the batch's own time, which Spark logs and uses again on a replay.
         this_batch = F.current_timestamp()
@@ -42,7 +38,7 @@ class AreaKpis(StreamingJob):
             "batch",
         )
         touched = (
-            with_area(stage_listings(feed), self.mapping)
+            with_area(stage_listings(feed), self.warehouse["area_mapping"])
             .withColumn("batch", this_batch)
             .groupBy("listing_id", snapshot_quarter())
             .agg(F.collect_set(load).alias("loads"))

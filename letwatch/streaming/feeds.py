@@ -10,23 +10,30 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from letwatch.plans.warehouse import Warehouse
 from letwatch.sinks.store import Layout, TableStore
 from letwatch.sources.tables import SCHEMAS, STAMP_COLUMNS, read_input
 
 # The raw columns that tell one load of a listing from another.
 LISTING_LOAD = ("id", *STAMP_COLUMNS)
+# A file of one row group is read by one task, so a large batch needs many.
+_ROWS_PER_PIECE = 100_000
 
 
 class StreamingJob(ABC):
-    """Turns a stream of the input table `SOURCE` into the table `NAME` of `store`."""
+    """Turns a stream of the input table `SOURCE` into the table `NAME` of `store`.
+
+    `warehouse` supplies the settings, and the tables that stay fixed while the job runs.
+    """
 
     NAME: ClassVar[str]
     SOURCE: ClassVar[str] = "listings"
     # The columns of the source that the result depends on.
     READS: ClassVar[tuple[str, ...]] = ("*",)
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, warehouse: Warehouse):
         self.store = store
+        self.warehouse = warehouse
         self.checkpoint_folder = f"{store.root}/_checkpoints/{self.NAME}"
 
     @abstractmethod
@@ -43,20 +50,19 @@ class StreamingJob(ABC):
         self.writer(feed).trigger(availableNow=True).start().awaitTermination()
 
     def backfill(self, inputs: TableStore, batches: int) -> None:
-        """Catch up with the source table in `inputs`, in about `batches` parts.
+        """Work through the source table in `inputs` in about `batches` parts.
 
         A batch cannot take part of a file, so a table with too few files is first cut into more.
-        The pieces stay in the job's store, where a resumed run finds them.
+        The pieces stay in the job's store, and a resumed backfill goes on with them.
         """
-        source, name = inputs, self.SOURCE
-        rows = read_input(inputs, name)
-        if len(rows.inputFiles()) < batches:
-            source, name = self.store, f"{self.NAME}_backfill"
-            if not source.is_complete(name):
-                pieces = Layout(rows_per_file=math.ceil(rows.count() / batches))
-                source.replace(name, rows.select(*self.READS), pieces)
-            rows = source.read(name)
-        self.catch_up(source.path(name), math.ceil(len(rows.inputFiles()) / batches))
+        rows, pieces = read_input(inputs, self.SOURCE), f"{self.NAME}_backfill"
+        folder = inputs.path(self.SOURCE)
+        if not self.store.is_complete(pieces) and len(rows.inputFiles()) < batches:
+            layout = Layout(rows_per_file=min(math.ceil(rows.count() / batches), _ROWS_PER_PIECE))
+            self.store.replace(pieces, rows.select(*self.READS), layout)
+        if self.store.is_complete(pieces):
+            rows, folder = self.store.read(pieces), self.store.path(pieces)
+        self.catch_up(folder, math.ceil(len(rows.inputFiles()) / batches))
 
     def _for_each_batch(
         self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.operators.licences import with_category, with_declaration, with_verification
 from letwatch.operators.listings import with_area
-from letwatch.operators.registry import registry_as_of
+from letwatch.operators.registry import editions_in_force
 from letwatch.operators.staging import stage_listings
-from letwatch.operators.timeline import distinct_dates
 from letwatch.session import cached, materialize
-from letwatch.settings import DEFAULTS, Settings
-from letwatch.sinks.store import Layout, TableStore
+from letwatch.sinks.store import Layout
 from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 
 _KEY = ["listing_id", "snapshot_date", "loaded_at"]
-_JUDGED = ["area_id", "licence", "minimum_nights", "longitude", "latitude"]
+_JUDGED = ["area_id", "licence", "licence_number", "minimum_nights", "longitude", "latitude"]
 _LOGGED = ["area_id", "licence_number", "edition", "category"]
 
 
@@ -31,39 +31,28 @@ class LicenceAlerts(StreamingJob):
     NAME = "licence_alerts"
     READS = (*LISTING_LOAD, "neighbourhood_cleansed", "license", "minimum_nights")
 
-    def __init__(
-        self,
-        store: TableStore,
-        mapping: DataFrame,
-        registry_licences: DataFrame,
-        settings: Settings = DEFAULTS,
-    ):
-        super().__init__(store)
-        self.mapping = mapping
-        self.registry_licences = registry_licences
-        self.settings = settings
-
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        registry = materialize(self.registry_licences, "registry")
+        settings, mapping = self.warehouse.settings, self.warehouse["area_mapping"]
+        registry = materialize(self.warehouse["registry_licences"], "registry")
 
         def log_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                declarations = with_declaration(batch, self.settings.city)
-                verified = with_verification(declarations, registry, registry_as_of(batch, registry))
-                alerts = with_category(verified, self.settings.rules).where("irregular")
-                self._append(alerts.select(*_KEY, *_LOGGED), batch, batch_id)
+                as_of = editions_in_force(batch, registry)
+                judged = with_category(with_verification(batch, registry, as_of), settings.rules)
+                snapshots = [row.snapshot_date for row in as_of.collect()]
+                self._append(judged.where("irregular").select(*_KEY, *_LOGGED), snapshots, batch_id)
 
-        listings = with_area(stage_listings(feed), self.mapping).select(*_KEY, *_JUDGED)
-        return self._for_each_batch(listings, log_batch)
+        listings = with_declaration(with_area(stage_listings(feed), mapping), settings.city)
+        return self._for_each_batch(listings.select(*_KEY, *_JUDGED), log_batch)
 
     def read(self) -> DataFrame:
         return self.store.read(self.NAME).drop("batch_id")
 
-    def _append(self, alerts: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def _append(self, alerts: DataFrame, snapshots: list[date], batch_id: int) -> None:
         alerts = alerts.dropDuplicates(_KEY)
         if self.store.is_complete(self.NAME):
             logged = self.store.read(self.NAME).where(
-                (F.col("batch_id") < batch_id) & F.col("snapshot_date").isin(distinct_dates(batch))
+                (F.col("batch_id") < batch_id) & F.col("snapshot_date").isin(snapshots)
             )
             alerts = alerts.join(logged, _KEY, "left_anti")
         layout = Layout(sort_by=("snapshot_date", "listing_id"))

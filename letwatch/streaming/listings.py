@@ -1,8 +1,9 @@
 """Each listing's latest state and price changes, kept current from a stream of raw listings.
 
 Corrections and whole snapshots can come months late and must still count, so there is no
-watermark: the state is one small row per listing. The aggregates do not depend on the order of
-arrival, and are combined within each task before the shuffle.
+watermark. The state is one small row per listing, which grows with the number of load runs at most:
+copies of a row collapse within each task, before the shuffle. The aggregates do not depend on the
+order of arrival.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.operators.staging import stage_listings
 from letwatch.operators.timeline import with_predecessors
-from letwatch.sinks.store import TableStore
 from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 from letwatch.streaming.upserts import UpsertTable
 
@@ -38,9 +38,9 @@ class LatestListings(StreamingJob):
     _SHOWN = ("host_id", "neighbourhood", *_OFFER, "licence")
     READS = (*LISTING_LOAD, "host_id", "neighbourhood_cleansed", *_OFFER, "license")
 
-    def __init__(self, store: TableStore):
-        super().__init__(store)
-        self._table = UpsertTable(store, self.NAME, "listing_id")
+    @property
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.store, self.NAME, "listing_id")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         newest = F.max(F.struct("snapshot_date", "loaded_at", *self._SHOWN))
@@ -69,9 +69,9 @@ class PriceChanges(StreamingJob):
     NAME = "live_price_changes"
     READS = (*LISTING_LOAD, "price")
 
-    def __init__(self, store: TableStore):
-        super().__init__(store)
-        self._table = UpsertTable(store, self.NAME, "listing_id")
+    @property
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.store, self.NAME, "listing_id")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         priced = F.filter(latest_per_snapshot(F.col("loads")), lambda s: s["price"].isNotNull())

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.plans.ingest import Loader
 from letwatch.session import cached
-from letwatch.settings import DEFAULTS, City
-from letwatch.sinks.store import Layout, TableStore
+from letwatch.sinks.store import Layout
 from letwatch.sources import registry_files
 from letwatch.streaming.feeds import StreamingJob
 
@@ -25,10 +24,6 @@ class RegistryIngest(StreamingJob):
     SOURCE = "registry_files"
     AUDIT = "licence_registry_audit"
 
-    def __init__(self, store: TableStore, city: City = DEFAULTS.city):
-        super().__init__(store)
-        self.city = city
-
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return self._for_each_batch(feed, self._load_batch)
 
@@ -48,13 +43,14 @@ class RegistryIngest(StreamingJob):
         )
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
-        loader = Loader(self.store, self.city)
+        city = self.warehouse.settings.city
+        loader = Loader(self.store, city)
         with cached(registry_files.with_headers(registry_files.line_blocks(files))) as blocks:
-            rows = registry_files.accepted_rows(blocks, loader.known_columns(self.NAME), self.city)
+            rows = registry_files.accepted_rows(blocks, loader.known_columns(self.NAME), city)
             self.store.replace_partitions(
                 self.NAME,
                 loader.stamped(rows).withColumn("batch_id", F.lit(batch_id)),
                 Layout(partition_by=("snapshot_date", "batch_id")),
             )
-            audit = registry_files.repair_audit(blocks, self.city)
+            audit = registry_files.repair_audit(blocks, city)
             self.store.replace_partition(self.AUDIT, audit, "batch_id", batch_id)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import parquet
 from pyspark.sql.types import StructType
 
 from letwatch.cli import main
@@ -17,7 +18,7 @@ from letwatch.settings import Settings
 from letwatch.sources.landing import landed_lookups
 from letwatch.sources.tables import SCHEMAS
 from tests.made_up import JUNE, MAPPING, MARCH, PER_M2, csv_text, cube_text, listing, zipped
-from tests.support import rows_of, write_tables
+from tests.support import arrow_table, rows_of, write_tables
 
 PUBLISHED = datetime(2026, 3, 1, 0, 30, tzinfo=UTC)
 
@@ -64,6 +65,16 @@ def test_refresh_then_load_and_advance(spark, store, tmp_path):
     assert rows_of(ListingHistory(store).read(), "price", "valid_to") == [(80, JUNE), (90, None)]
 
 
+def test_a_stream_takes_in_what_has_arrived_since_its_last_run(spark, tmp_path):
+    tables, feed = write_tables(tmp_path / "store"), tmp_path / "feed"
+    feed.mkdir()
+    for number in (1, 2):
+        parquet.write_table(arrow_table("listings", [listing(number)]), feed / f"{number}.parquet")
+        assert main(["stream", str(feed), tables, "licence_alerts"]) == 0
+    alerts = spark.read.parquet(f"{tables}/live/licence_alerts.parquet")
+    assert rows_of(alerts, "listing_id", "batch_id") == [(1, 0), (2, 1)]
+
+
 def test_a_query_takes_its_settings_from_a_file_and_saves_its_result(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", listings=[listing(1), listing(2)])
     settings, output = tmp_path / "settings.toml", str(tmp_path / "result")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from letwatch.plans.ingest import LANDED_FOR, Loader
 from letwatch.settings import DEFAULTS
 from letwatch.sinks.store import TableStore
-from letwatch.sources import registry_files
+from letwatch.sources import registry_files, snapshot_files
 from tests import by_hand
 from tests.made_up import (
     DECEMBER,
@@ -70,6 +71,20 @@ def test_header_names_that_spark_would_confuse_get_columns_of_their_own(load):
     assert sorted(cell for cell in row if isinstance(cell, str)) == ["1", "2", "3", "4"]
 
 
+def test_a_huge_file_is_stored_by_many_tasks_and_keeps_its_record_numbers(spark):
+    ids = [f"{n * n:x}" for n in range(120_000)]
+    huge, small = snapshot_file(1, JUNE, "id\n" + "\n".join(ids)), snapshot_file(2, JUNE, "id\na")
+    cut_off = snapshot_file(3, JUNE, huge["file_bytes"][:-20])
+    files = input_frame(spark, "snapshot_files", [huge, small, cut_off])
+    inspected = snapshot_files.inspect_files(files)
+    records = snapshot_files.read_records(files, inspected, ["id", "beds"], huge_file_bytes=100_000)
+    assert rows_of(records.drop("snapshot_date")) == [
+        *((1, number, cell, None) for number, cell in enumerate(ids, 1)),
+        (2, 1, "a", None),
+    ]
+    assert records.where("file_id = 1").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_a_column_once_added_stays_when_later_sheets_lack_it(load):
     load("tourist_dwellings", sheet(1, "CUDIS,New Figure\n01,5"))
     stored = load("tourist_dwellings", sheet(2, "codigo\n02", "t_FEB2021.csv"), sheet(3, "x", "t.csv"))

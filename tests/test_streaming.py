@@ -10,22 +10,18 @@ from pyarrow import parquet
 from letwatch.plans.warehouse import Warehouse
 from letwatch.session import summary_frame
 from letwatch.sinks.files import ControlFile
-from letwatch.streaming.area_kpis import AreaKpis
 from letwatch.streaming.feeds import StreamingJob
-from letwatch.streaming.licence_alerts import LicenceAlerts
-from letwatch.streaming.listings import LatestListings, PriceChanges
+from letwatch.streaming.jobs import JOBS
 from letwatch.streaming.registry_ingest import RegistryIngest
 from letwatch.streaming.upserts import UpsertTable
 from tests.made_up import registry_file
 from tests.support import arrow_table, assert_same_rows, read_table, rows_of, sql_result, stopping
 
-JOBS = {
-    "stream_listing_upsert": lambda store, _: LatestListings(store),
-    "stream_price_changes": lambda store, _: PriceChanges(store),
-    "stream_area_kpis": lambda store, tables: AreaKpis(store, tables["area_mapping"]),
-    "stream_licence_alerts": lambda store, tables: LicenceAlerts(
-        store, tables["area_mapping"], tables["registry_licences"]
-    ),
+QUERY_OF_JOB = {
+    "latest_listings": "stream_listing_upsert",
+    "live_price_changes": "stream_price_changes",
+    "live_area_kpis": "stream_area_kpis",
+    "licence_alerts": "stream_licence_alerts",
 }
 
 
@@ -46,17 +42,17 @@ def run_with_stops(job: StreamingJob, feed: Path, first: list[dict], second: lis
     job.catch_up(str(feed))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_listings_in_random_order_and_repeated_across_batches(spark, store, odd_dir, tmp_path, name):
+@pytest.mark.parametrize("name", QUERY_OF_JOB)
+def test_listings_shuffled_and_repeated_across_batches(spark, store, odd_dir, tmp_path, name):
     rows = read_table(odd_dir, "listings")
     job = JOBS[name](store, Warehouse.from_raw(spark, odd_dir))
     run_with_stops(job, tmp_path / "feed", rows[:700], rows[500:])
-    assert_same_rows(job.read(), sql_result(name, odd_dir)[1])
+    assert_same_rows(job.read(), sql_result(QUERY_OF_JOB[name], odd_dir)[1])
 
 
 def test_registry_files_of_one_edition_add_up_and_can_bring_new_columns(store, tmp_path):
     first, second = registry_file(1, "N_EXPEDIENT\na"), registry_file(2, "N_EXPEDIENT,NEW\nb;x\nc")
-    job = RegistryIngest(store)
+    job = RegistryIngest(store, Warehouse(store))
     run_with_stops(job, tmp_path / "feed", [first], [second])
     assert rows_of(store.read(job.NAME), "n_expedient", "new") == [("a", None), ("b", "x")]
     assert rows_of(job.read().drop("snapshot_date")) == [(2, 2, 1, 1)]
