@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: tasks shuffle a summary of fixed size instead of their rows."""
+"""Estimates from mergeable sketches: tasks shuffle a summary of fixed size, not their rows."""
 
 from __future__ import annotations
 
@@ -30,21 +30,27 @@ def approx_distinct_supply(staged_listings: DataFrame, mapping: DataFrame) -> Da
         territory("district", F.col("district_id")),
         territory("city", F.lit("")),
     )
-    counted = {"listing_id": "listings_estimate", "host_id": "hosts_estimate"}
     return (
         staged_listings.join(mapping, "neighbourhood", "left")
         .fillna(UNMAPPED, ["area_id", "district_id"])
         .groupBy(snapshot_quarter(), "area_id", "district_id")
-        .agg(*(F.hll_sketch_agg(key, HLL_PRECISION).alias(key) for key in counted))
+        .agg(
+            F.hll_sketch_agg("listing_id", HLL_PRECISION).alias("listings"),
+            F.hll_sketch_agg("host_id", HLL_PRECISION).alias("hosts"),
+        )
         .select("*", F.inline(levels))
         .groupBy("quarter_start", "geo_level", "territory_id")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(k)).alias(name) for k, name in counted.items()))
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg("listings")).alias("listings_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("hosts_estimate"),
+        )
     )
 
 
 def approx_price_quantiles(facts: DataFrame) -> DataFrame:
     """Per snapshot and area: the lowest and highest nightly price and the quintiles between."""
-    quantiles = F.percentile_approx("price", [p / 100 for p in PRICE_PERCENTILES], QUANTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in PRICE_PERCENTILES]
+    quantiles = F.percentile_approx("price", shares, QUANTILE_ACCURACY)
     return (
         facts.where(F.col("price").isNotNull())
         .groupBy("snapshot_date", "area_id")

@@ -33,15 +33,15 @@ def listing_map_detail(snapshot: DataFrame, mapping: DataFrame) -> DataFrame:
     found = ["licence_number", "in_registry", "registered_places", "distance_m"]
     grouped_by = ["snapshot_date", "area_id", "host_id", "category"]
     listings = materialize(snapshot.select(*placed, *offered, *found, *grouped_by), "map-listings")
-    shared = with_sharing(listings)
+    counted = with_group_size(
+        with_sharing(listings), ["host_id"], "host_listings", spread_by="listing_id", among=listings
+    )
+    hosted = ["host_id", "host_listings"]
     return (
-        with_group_size(shared, ["host_id"], "host_listings", spread_by="listing_id", among=listings)
-        .where(F.col("latitude").isNotNull())
+        counted.where(F.col("latitude").isNotNull())
         .join(mapping.select("area_id", "area_label"), "area_id", "left")
         .fillna({"area_label": ""})
-        .select(
-            *placed, "area_label", *offered, *found, *SHARING, "host_id", "host_listings", "category"
-        )
+        .select(*placed, "area_label", *offered, *found, *SHARING, *hosted, "category")
     )
 
 
@@ -68,7 +68,10 @@ def listing_features(detail: DataFrame) -> DataFrame:
         display_number(F.col("accommodates")).alias("accommodates_text"),
         licence_label(F.col("licence")).alias("licence_label"),
         display_number(F.col("host_listings")).alias("host_listings_text"),
-        *(F.when(has_number, text).otherwise(NO_VALUE).alias(n) for n, text in about_number.items()),
+        *(
+            F.when(has_number, text).otherwise(NO_VALUE).alias(column)
+            for column, text in about_number.items()
+        ),
     )
     point = F.struct(
         F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")

@@ -14,7 +14,7 @@ from letwatch.plans.ingest import LANDED_FOR, Loader
 from letwatch.plans.refresh import refresh
 from letwatch.plans.run_lock import RunActiveError, exclusive_run
 from letwatch.plans.warehouse import Warehouse
-from letwatch.quality.checks import DataQualityError
+from letwatch.quality.results import DataQualityError
 from letwatch.queries.catalog import all_queries
 from letwatch.session import build_session
 from letwatch.settings import DEFAULTS, Settings

@@ -35,6 +35,12 @@ def unsigned(text: Column, data_type: str = "bigint", at_most: int | None = None
     return F.when(readable, number)
 
 
+def is_id(text: Column) -> Column:
+    """Whether `unsigned` can read the text; never null. Up to 18 digits fit without trying."""
+    fits = (F.octet_length(text) <= 18) | text.try_cast("bigint").isNotNull()
+    return text.isNotNull() & matches_whole(text, "[0-9]+") & fits
+
+
 def captured_number(text: Column, pattern: str) -> Column:
     """The digits that the first match of `pattern` captures, if they do not exceed `UINT32_MAX`.
 

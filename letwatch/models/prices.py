@@ -58,8 +58,9 @@ def _with_prediction(profiles: DataFrame) -> DataFrame:
     error = F.abs(F.col("label") - F.col("prediction"))
     trust = OUTLIER_LOG_ERROR / F.greatest(error, F.lit(OUTLIER_LOG_ERROR))
     with cached(encoder.transform(training).select("features", "label", "prices")) as examples:
-        first = LinearRegression(weightCol="prices", regParam=RIDGE).fit(examples)
+        regression = LinearRegression(weightCol="weight", regParam=RIDGE)
+        first = regression.fit(examples.withColumn("weight", F.col("prices")))
         weighted = first.transform(examples).withColumn("weight", F.col("prices") * trust)
-        model = LinearRegression(weightCol="weight", regParam=RIDGE).fit(weighted.drop("prediction"))
+        model = regression.fit(weighted.drop("prediction"))
     predicted = model.transform(encoder.transform(profiles))
     return predicted.withColumn("predicted_price", F.exp("prediction"))

@@ -2,17 +2,17 @@
 
 The cap reached all areas at once, while tourist supply changed course by different amounts in
 different areas. For each area the yearly trends of rent, registered case files and advertised
-dwellings are fitted before and after the cap. The change in the rent trend is then regressed, across
-areas, on the changes in the two supply trends. Differencing removes whatever is constant about an
-area. The slopes give supply's part, and the intercept is the slowdown of an area whose supply kept
-its course.
+dwellings are fitted before and after the cap. The change in the rent trend is then regressed,
+across areas, on the changes in the two supply trends. Differencing removes whatever is constant
+about an area. The slopes give supply's part, and the intercept is the slowdown of an area whose
+supply kept its course.
 
 No area escaped the cap, so its part also holds anything else that hit the whole city at that time.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from letwatch.settings import Dates
 
 _DAYS_PER_YEAR = 365.25
 # Supply is not published on quarter starts; a figure this close to a phase still counts for it.
-_SLACK_DAYS = 45
+_SLACK = timedelta(days=45)
 # Keeps the normal equations solvable when a supply trend is the same in every area.
 _RIDGE = 1e-6
 
@@ -50,9 +50,7 @@ def rent_cap_effect(
         "trends",
     )
     change, fit = F.col("rent_change_pts"), F.col("fit")
-    supply = fit["licence"] * F.col("licence_change_pts") + fit["dwelling"] * F.col(
-        "dwelling_change_pts"
-    )
+    supply = sum(fit[name] * F.col(f"{name}_change_pts") for name in ("licence", "dwelling"))
     return areas.withColumn("fit", _fit(areas).scalar()).select(
         "area_id",
         "area_label",
@@ -76,7 +74,7 @@ def _trends(
     day = F.col(dated_by)
 
     def trend(start: date, end: date) -> Column:
-        within = day.between(F.date_sub(F.lit(start), _SLACK_DAYS), F.date_add(F.lit(end), _SLACK_DAYS))
+        within = day.between(start - _SLACK, end + _SLACK)
         years = F.date_diff(day, F.lit(start)) / _DAYS_PER_YEAR
         return 100 * F.regr_slope(F.when(within, F.log(value)), years)
 

@@ -62,7 +62,7 @@ def listing_kpis(facts: DataFrame) -> DataFrame:
 
 
 def fact_drift(full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """Per snapshot: the rows of a full rebuild that an incrementally loaded fact lacks or has stale."""
+    """Per snapshot: the rows of a full rebuild that the incremental fact lacks or has stale."""
     values = [name for name in full.columns if name not in FACT_KEY]
     stored = incremental.select(*FACT_KEY, F.struct(*values).alias("stored"))
     return (

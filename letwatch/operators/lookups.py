@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from letwatch.session import materialize, shuffle_partitions, summary_frame
 
 # The session setting that says up to how many rows a lookup is broadcast. Lookups hold a few
-# numbers and ids per row, so the default stands for some tens of megabytes.
+# numbers and ids per row, so the default stands for about a hundred megabytes.
 BROADCAST_ROWS_SETTING = "spark.letwatch.broadcastRows"
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 2_000_000
 # Up to this many rows can stand in a plan as literals.
 FEW_ROWS = 10_000
 
@@ -71,9 +71,9 @@ def with_group_size(
     """
     counted = (rows if among is None else among).dropna(subset=list(keys))
     sizes = counted.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-    alone = F.least(F.lit(1), *(F.when(F.col(key).isNull(), 0) for key in keys))
+    ungrouped = (F.when(F.col(key).isNull(), 0) for key in keys)
     return with_lookup(rows, sizes, keys, spread_by=spread_by).withColumn(
-        name, F.coalesce(name, alone)
+        name, F.coalesce(name, *ungrouped, F.lit(1))
     )
 
 

@@ -2,10 +2,10 @@
 
 Space is cut into cubes so small that any two points in one are neighbours. What remains is to tell
 which nearby cubes touch. Two cubes do if their sample points are in reach of each other, and do not
-if their bounding boxes are out of reach. Pairs in between, unless they are connected some other way,
-are split into finer boxes and tried again, down to a tenth of a millimetre. Only aggregated boxes
-are ever joined, each to a bounded number of others, so the work stays linear when a third of all
-points lie on one spot.
+if their bounding boxes are out of reach. Pairs in between, unless they are connected some other
+way, are split into finer boxes and tried again, down to a tenth of a millimetre. Only aggregated
+boxes are ever joined, each to a bounded number of others, so the work stays linear when a third of
+all points lie on one spot.
 """
 
 from __future__ import annotations

@@ -19,33 +19,30 @@ RENT_PER_M2 = "rent_price_per_m2"
 
 def stage_listings(raw: DataFrame) -> DataFrame:
     """Type and rename the listings. An unreadable id rejects the row; other bad cells are null."""
-    typed = raw.select(*_listing_columns(), *_load_columns(raw))
-    return typed.where(F.col("listing_id").isNotNull())
+    return raw.where(_has_listing_key()).select(*_listing_columns(), *_load_columns(raw))
 
 
 def rejected_listings(raw: DataFrame) -> DataFrame:
     """The raw rows that `stage_listings` rejects, identified well enough to find them."""
-    return raw.where(casts.unsigned(F.col("id")).isNull()).select("id", *_load_columns(raw))
+    return raw.where(~_has_listing_key()).select("id", *_load_columns(raw))
 
 
 def stage_calendar(raw: DataFrame) -> DataFrame:
     """Type the day calendar. An unreadable listing or day rejects the row."""
-    return raw.select(
-        casts.unsigned(F.col("listing_id")).alias("listing_id"),
-        casts.iso_day(F.col("calendar_date")).alias("calendar_date"),
+    return raw.where(_has_calendar_key()).select(
+        F.col("listing_id").try_cast("bigint"),
+        F.col("calendar_date").try_cast("date"),
         casts.flag(F.col("available")).alias("is_available"),
         casts.signed_int(F.col("minimum_nights")).alias("minimum_nights"),
         casts.signed_int(F.col("maximum_nights")).alias("maximum_nights"),
         *_load_columns(raw),
-    ).where(F.col("listing_id").isNotNull() & F.col("calendar_date").isNotNull())
+    )
 
 
 def rejected_calendar_days(raw: DataFrame) -> DataFrame:
     """The raw rows that `stage_calendar` rejects, identified well enough to find them."""
-    listing, day = casts.unsigned(F.col("listing_id")), casts.iso_day(F.col("calendar_date"))
-    return raw.where(listing.isNull() | day.isNull()).select(
-        "listing_id", "calendar_date", *_load_columns(raw)
-    )
+    rejected = raw.where(~_has_calendar_key())
+    return rejected.select("listing_id", "calendar_date", *_load_columns(raw))
 
 
 def stage_rent(raw: DataFrame, city: City) -> DataFrame:
@@ -105,6 +102,14 @@ def stage_dwellings(raw: DataFrame) -> DataFrame:
     )
 
 
+def _has_listing_key() -> Column:
+    return casts.is_id(F.col("id"))
+
+
+def _has_calendar_key() -> Column:
+    return casts.is_id(F.col("listing_id")) & casts.iso_day(F.col("calendar_date")).isNotNull()
+
+
 @cache
 def _listing_columns() -> tuple[Column, ...]:
     """Nearly every job starts from these expressions, which take a noticeable time to build."""
@@ -113,7 +118,7 @@ def _listing_columns() -> tuple[Column, ...]:
         return [reading(F.col(name)).alias(name) for name in names]
 
     return (
-        casts.unsigned(F.col("id")).alias("listing_id"),
+        F.col("id").try_cast("bigint").alias("listing_id"),
         *typed(casts.unsigned, "host_id"),
         F.col("listing_name"),
         *typed(casts.iso_day, "host_since"),

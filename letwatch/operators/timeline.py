@@ -12,8 +12,12 @@ from letwatch.sources.tables import LINEAGE_COLUMNS
 
 def on_date(rows: DataFrame, day: date | None = None, column: str = "snapshot_date") -> DataFrame:
     """The rows of `day`, or of the table's newest date. Either filter reaches the file scan."""
-    wanted = F.lit(day) if day else rows.select(F.max(column)).scalar()
-    return rows.where(F.col(column) == wanted)
+    return rows.where(F.col(column) == day if day else is_newest(rows, column))
+
+
+def is_newest(rows: DataFrame, column: str = "snapshot_date") -> Column:
+    """Whether `column` holds the newest date that it has in `rows`."""
+    return F.col(column) == rows.select(F.max(column)).scalar()
 
 
 def newest_date(rows: DataFrame, column: str = "snapshot_date") -> date | None:
@@ -91,7 +95,9 @@ def turnover(appeared: DataFrame, column: str, **flags: Column) -> DataFrame:
         F.inline(with_predecessors(F.col("dates"), "now", "before"))
     )
     now, before = F.col("now"), F.col("before")
-    stayed = F.when(now["latest"]["last_seen"] == before[column], now["latest"]["keys"]).otherwise(0)
+    # Keys stayed if they were last seen on the date before, which is the latest they can have been.
+    latest = now["latest"]
+    stayed = F.when(latest["last_seen"] == before[column], latest["keys"]).otherwise(0)
     changes = {
         "first_entries": now["first_entries"],
         "returned": now["present"] - now["first_entries"] - stayed,

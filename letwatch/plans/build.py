@@ -11,15 +11,14 @@ from pyspark import inheritable_thread_target
 
 from letwatch.plans.tables import Table
 from letwatch.plans.warehouse import Warehouse
-from letwatch.quality.checks import CheckResult, Key, as_report, by_table, run_checks
+from letwatch.quality.checks import Key
+from letwatch.quality.results import QUALITY_REPORT, CheckResult, as_report, by_table, run_checks
 from letwatch.quality.suite import build_checks, data_checks
 from letwatch.sinks.store import TableStore
 from letwatch.sources.tables import MAPPING
 
 log = logging.getLogger(__name__)
 
-QUALITY_REPORT = "quality_report"
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -28,6 +27,11 @@ class Outcome:
     table: str
     results: Sequence[CheckResult] | None
 
+    @property
+    def row_count(self) -> int | None:
+        """The rows that the checks found on reading the table back."""
+        return self.results[0].checked_rows if self.results else None
+
     @property
     def failed_checks(self) -> int | None:
         return None if self.results is None else sum(r.status == "error" for r in self.results)
@@ -50,6 +54,8 @@ def build(
     unless the build is `gated`: then whatever depends on a failed table is skipped, and keeps its
     earlier version.
     """
+    if only and only not in warehouse.tables:
+        raise ValueError(f"{only} is none of the tables {', '.join(warehouse.tables)}")
     spark = warehouse.spark
     tables = [warehouse.tables[only]] if only else list(warehouse.tables.values())
     declared = by_table(data_checks(warehouse.settings.city) + build_checks())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from letwatch.operators.history import merge_snapshot, replay_history
 from letwatch.operators.timeline import distinct_dates, newest_date, on_date
 from letwatch.plans.warehouse import Warehouse
-from letwatch.quality.checks import require_key
+from letwatch.quality.results import require_key
 from letwatch.session import cached
 from letwatch.sinks.store import Layout, TableStore
 

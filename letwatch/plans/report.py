@@ -42,12 +42,9 @@ def market_report(warehouse: Warehouse, target: TableStore) -> dict[str, DataFra
         ],
     )
     declarations = licences.with_declaration(facts, city)
-    as_of = registry.registry_as_of(facts, numbers)
-    verified = licences.with_verification(declarations, numbers, as_of)
-    categories = materialize(
-        licences.with_category(verified, rules).select(*FACT_KEY, "area_id", "category", "irregular"),
-        "report",
-    )
+    as_of = registry.editions_in_force(facts, numbers)
+    judged = licences.with_category(licences.with_verification(declarations, numbers, as_of), rules)
+    categories = materialize(judged.select(*FACT_KEY, "area_id", "category", "irregular"), "report")
     shared = sharing.shared_licence_groups(on_date(declarations), rules)
     city_series = series.macro_series(area_rents, by_area, dwellings)
 

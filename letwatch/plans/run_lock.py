@@ -28,12 +28,13 @@ def exclusive_run(store: TableStore, lease_seconds: float = LEASE_SECONDS) -> It
     """
     folder = f"{store.root}/_runs"
 
-    def lock_file(number: int) -> ControlFile:
-        return ControlFile(store.spark, f"{folder}/{number}")
+    def lock_file(name: int | str) -> ControlFile:
+        return ControlFile(store.spark, f"{folder}/{name}")
 
     names = ControlFile(store.spark, folder).child_names()
     last = max((int(name) for name in names if name.isdigit()), default=0)
-    if last and _is_held(lock_file(last), lease_seconds):
+    unreleased = last and f"{last}.released" not in names
+    if unreleased and time.time() - lock_file(last).modified_at() < lease_seconds:
         raise RunActiveError(f"run {last} is still active in {store.root}")
 
     lock, holder = lock_file(last + 1), {"application": store.spark.sparkContext.applicationId}
@@ -57,9 +58,4 @@ def exclusive_run(store: TableStore, lease_seconds: float = LEASE_SECONDS) -> It
     finally:
         finished.set()
         heartbeat.join()
-        lock.write({**holder, "released": True})
-
-
-def _is_held(lock: ControlFile, lease_seconds: float) -> bool:
-    released = (lock.read() or {}).get("released", False)
-    return not released and time.time() - lock.modified_at() < lease_seconds
+        lock_file(f"{last + 1}.released").write(holder)

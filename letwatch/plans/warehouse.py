@@ -81,7 +81,7 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._frames:
-                derived = name in self._derivable and not self._is_built(name)
+                derived = name in self._derivable and not self.is_built(name)
                 self._frames[name] = self.derive(name) if derived else self._read(name)
             return self._frames[name]
 
@@ -101,8 +101,9 @@ class Warehouse:
 
     def store(self, name: str, target: TableStore) -> DataFrame:
         """Replace the table in `target`. Tables derived from it afterwards read the stored rows."""
-        self._frames[name] = target.replace(name, self.derive(name), self.tables[name].layout)
-        return self._frames[name]
+        with self._locks[name]:
+            self._frames[name] = target.replace(name, self.derive(name), self.tables[name].layout)
+            return self._frames[name]
 
     def report_rejects(self, name: str, target: TableStore) -> int:
         """Store the raw rows that staging table `name` cannot read, and log them as an error."""
@@ -115,23 +116,24 @@ class Warehouse:
 
     def snapshots(self) -> DataFrame:
         """Each listing's snapshots, repeats allowed, from the table that has them cheapest."""
-        source = "listing_facts" if self._is_built("listing_facts") else "stage_listings"
+        source = "listing_facts" if self.is_built("listing_facts") else "stage_listings"
         return self[source].select("listing_id", "snapshot_date")
 
     def categories(self) -> DataFrame:
         """Each listing's verified licence and category, from the stored checks if there are any."""
         checks = "listing_licence_checks"
-        verified = self[checks if self._is_built(checks) else "verified_facts"]
+        verified = self[checks if self.is_built(checks) else "verified_facts"]
         return with_category(verified, self.settings.rules)
 
     def categorised_facts(self) -> DataFrame:
         """Like `categories`, with all columns of the listing fact."""
         return with_category(self["verified_facts"], self.settings.rules)
 
+    def is_built(self, name: str) -> bool:
+        """Whether the table is read as an earlier run stored it."""
+        storable = self._built is not None and bool(self._derivable[name].key)
+        return storable and self._built.is_complete(name)
+
     def _read(self, name: str) -> DataFrame:
         rows = self._built.read(name) if name in self.tables else read_input(self._inputs, name)
         return rows.where(self._filters[name]) if name in self._filters else rows
-
-    def _is_built(self, name: str) -> bool:
-        storable = self._built is not None and bool(self._derivable[name].key)
-        return storable and self._built.is_complete(name)

@@ -1,27 +1,26 @@
-"""Kinds of data check, and running declared checks to a graded result.
+"""Kinds of data check.
 
 A check can list its `violations` for someone who has to mend them, and reduce them to a number of
 `failures` for the report. Null passes every check except `Required` and `Key`.
+
+Most checks need no more than a few counts. A table's rows are therefore counted once, by all that
+its checks are `counted_by`, and `failures` is an aggregate over those counts. Only the checks for
+repeats make a pass of their own.
 """
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.timeline import on_date
-from letwatch.session import concurrently, summary_frame
-
-log = logging.getLogger(__name__)
+from letwatch.operators.timeline import is_newest, on_date
 
 
 class Tables(Protocol):
@@ -32,7 +31,7 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A statement about one table. A failure with `severity` 'warn' is reported but stops nothing."""
+    """A statement about one table. A failure of `severity` 'warn' is only reported."""
 
     kind: ClassVar[str]
     table: str
@@ -47,14 +46,18 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """What is wrong, aggregated per offending value."""
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """Rows whose one column adds up to the number of failures."""
-        return self.violations(tables).select(F.lit(1))
+    def counted_by(self) -> dict[str, Column]:
+        """The columns that `failures` needs beside `row_count`."""
+        return {}
+
+    def failures(self, tables: Tables) -> Column:
+        """Aggregate: the number of failures, where null means none."""
+        return self.violations(tables).select(F.count("*")).scalar()
 
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A check that judges each row alone, so that all those of a table share one scan."""
+    """A check that judges each row alone. Every row that fails is a failure."""
 
     column: str
 
@@ -62,6 +65,16 @@ class RowCheck(Check):
     def fails(self) -> Column:
         """Whether a row fails."""
 
+    def counted_by(self) -> dict[str, Column]:
+        return {self._verdict: self.fails()}
+
+    def failures(self, tables: Tables) -> Column:
+        return _rows_where(F.col(self._verdict))
+
+    @property
+    def _verdict(self) -> str:
+        return f"{self.column}_fails_{self.kind}_{self.severity}"
+
 
 @dataclass(frozen=True)
 class Required(RowCheck):
@@ -95,80 +108,36 @@ class InRange(RowCheck):
             .where(self.fails())
             .groupBy(*self.per, F.when(value < self.low, "below").otherwise("above").alias("side"))
             .agg(
-                _row_count(),
-                F.min(value).alias("least_value"),
-                F.max(value).alias("greatest_value"),
+                row_count(), F.min(value).alias("least_value"), F.max(value).alias("greatest_value")
             )
         )
 
 
-@dataclass(frozen=True)
-class Unique(Check):
-    """No value occurs twice, in the whole table or only within its newest snapshot."""
-
-    kind = "unique"
-    column: str
-    newest_snapshot_only: bool = False
-
-    def violations(self, tables: Tables) -> DataFrame:
-        rows = on_date(tables[self.table]) if self.newest_snapshot_only else tables[self.table]
-        return (
-            _value_counts(rows, self.column)
-            .where(F.col("row_count") > 1)
-            .select(F.col(self.column).cast("string").alias("key_value"), "row_count")
-        )
-
-
-@dataclass(frozen=True)
-class Grain(Check):
-    """No combination of the columns occurs twice, with null read as ''."""
-
-    kind = "grain"
-    columns: tuple[str, ...]
-
-    def violations(self, tables: Tables) -> DataFrame:
-        keys = tables[self.table].select(*self.columns)
-        # Only text can make different keys read alike; other types are cheaper to group as they are.
-        if any(data_type == "string" for _, data_type in keys.dtypes):
-            keys = keys.select(_key_text(keys.columns))
-        repeated = keys.groupBy(*keys.columns).agg(_row_count()).where(F.col("row_count") > 1)
-        return repeated.select(_key_text(keys.columns), "row_count")
-
-
-@dataclass(frozen=True)
-class Key(Check):
-    """The columns identify a row: none is null and no combination occurs twice."""
-
-    kind = "key"
-    columns: tuple[str, ...]
-
-    def violations(self, tables: Tables) -> DataFrame:
-        incomplete = reduce(or_, (F.col(name).isNull() for name in self.columns))
-        return (
-            tables[self.table]
-            .groupBy(*self.columns)
-            .agg(_row_count())
-            .where(incomplete | (F.col("row_count") > 1))
-            .select(_key_text(self.columns), "row_count")
-        )
-
-
 @dataclass(frozen=True)
 class Accepted(Check):
-    """The column holds only the listed values."""
+    """The column holds only the listed values. Each other value is one failure."""
 
     kind = "accepted"
     column: str
     values: tuple[str, ...]
 
     def violations(self, tables: Tables) -> DataFrame:
-        others = tables[self.table].where(~F.col(self.column).isin(*self.values))
+        others = tables[self.table].where(self._is_other())
         return _value_counts(others, self.column).withColumnRenamed(self.column, "bad_value")
 
+    def counted_by(self) -> dict[str, Column]:
+        return {self.column: F.col(self.column)}
+
+    def failures(self, tables: Tables) -> Column:
+        return F.count_distinct(F.when(self._is_other(), F.col(self.column)))
+
+    def _is_other(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Every value is found in the column of the same name of `parent`."""
+    """Every value is found in the column of the same name of `parent`. Each orphan row fails."""
 
     kind = "relationship"
     column: str
@@ -181,32 +150,36 @@ class Relationship(Check):
             .withColumnRenamed(self.column, "orphan_value")
         )
 
-    def failures(self, tables: Tables) -> DataFrame:
-        return self.violations(tables).select("row_count")
+    def counted_by(self) -> dict[str, Column]:
+        return {self.column: F.col(self.column)}
+
+    def failures(self, tables: Tables) -> Column:
+        return _rows_where(self._is_orphan(tables))
+
+    def _is_orphan(self, tables: Tables) -> Column:
+        value = F.col(self.column)
+        has_parent = value.isin(tables[self.parent].select(self.column))
+        # Negating the subquery itself would turn its hash join into a nested loop.
+        return F.when(has_parent, False).otherwise(value.isNotNull())
 
 
 @dataclass(frozen=True)
-class Coverage(Check):
-    """In the newest snapshot, at most `tolerated_share` of the rows have a value `parent` lacks."""
+class Coverage(Relationship):
+    """In the newest snapshot, at most `tolerated_share` of the rows are orphans."""
 
     kind = "coverage"
-    column: str
-    parent: str
     tolerated_share: float
 
     def measure(self, tables: Tables) -> DataFrame:
         """One row for the newest snapshot, whether it passes or not."""
-        known = tables[self.parent].select(self.column, F.lit(True).alias("known")).distinct()
-        unmapped = F.col(self.column).isNotNull() & F.col("known").isNull()
         return (
             on_date(tables[self.table])
-            .groupBy("snapshot_date", self.column)
-            .agg(_row_count())
-            .join(known, self.column, "left")
+            .groupBy(*self.counted_by())
+            .agg(row_count())
             .groupBy("snapshot_date")
             .agg(
                 F.sum("row_count").alias("total_rows"),
-                F.sum(F.when(unmapped, F.col("row_count")).otherwise(0)).alias("unmapped_rows"),
+                _rows_where(self._is_orphan(tables)).alias("unmapped_rows"),
             )
             .withColumn("unmapped_share", F.col("unmapped_rows") / F.col("total_rows"))
             .withColumn("passed", F.col("unmapped_share") <= self.tolerated_share)
@@ -215,67 +188,64 @@ class Coverage(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return self.measure(tables).where(~F.col("passed"))
 
+    def counted_by(self) -> dict[str, Column]:
+        return {name: F.col(name) for name in ("snapshot_date", self.column)}
 
-@dataclass(frozen=True)
-class CheckResult:
-    check: Check
-    failures: int
-
-    @property
-    def status(self) -> str:
-        return self.check.severity if self.failures else "pass"
-
-    def __str__(self) -> str:
-        subject = ".".join(filter(None, (self.check.table, self.check.column_name)))
-        return f"{self.check.kind} check on {subject}: {self.failures} failing"
+    def failures(self, tables: Tables) -> Column:
+        newest = is_newest(tables[self.table])
+        share = F.try_divide(_rows_where(newest & self._is_orphan(tables)), _rows_where(newest))
+        return F.when(share > self.tolerated_share, 1)
 
 
-class DataQualityError(Exception):
-    """Checks of severity 'error' failed."""
-
-
-def run_checks(spark: SparkSession, tables: Tables, checks: Iterable[Check]) -> list[CheckResult]:
-    """Run the checks, one Spark query per table, and log those that fail."""
-    groups = by_table(checks).values()
-    per_table = concurrently(spark, lambda group: _run_on_one_table(tables, group), groups)
-    results = [result for group in per_table for result in group]
-    for result in results:
-        if result.failures:
-            log.log(logging.ERROR if result.status == "error" else logging.WARNING, "%s", result)
-    return results
+@dataclass(frozen=True)
+class Unique(Check):
+    """No value occurs twice, in the whole table or only within its newest snapshot."""
 
+    kind = "unique"
+    column: str
+    newest_snapshot_only: bool = False
 
-def signal_errors(results: Iterable[CheckResult], *, strict: bool = True) -> None:
-    """Log an overall failure if any check ended in an error, and raise it if `strict`."""
-    errors = [str(result) for result in results if result.status == "error"]
-    if errors:
-        log.error("the data failed %d checks", len(errors))
-        if strict:
-            raise DataQualityError("; ".join(errors))
+    def violations(self, tables: Tables) -> DataFrame:
+        rows = on_date(tables[self.table]) if self.newest_snapshot_only else tables[self.table]
+        return (
+            _value_counts(rows, self.column)
+            .where(F.col("row_count") > 1)
+            .select(F.col(self.column).cast("string").alias("key_value"), "row_count")
+        )
 
 
-def require_key(rows: DataFrame, table: str, *key: str) -> None:
-    """Raise `DataQualityError` if `key` is null or repeated in any of the rows."""
-    signal_errors(run_checks(rows.sparkSession, {table: rows}, [Key(table, key)]))
+@dataclass(frozen=True)
+class Grain(Check):
+    """No combination of the columns occurs twice, with null read as ''."""
 
+    kind = "grain"
+    columns: tuple[str, ...]
 
-def as_report(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
-    return summary_frame(
-        spark,
-        [(r.check.kind, r.check.table, r.check.column_name, r.failures, r.status) for r in results],
-        "check_kind string, table_name string, column_name string, failures bigint, status string",
-    )
+    def violations(self, tables: Tables) -> DataFrame:
+        keys = tables[self.table].select(*self.columns)
+        # Only text can make different keys read alike; other types are grouped as they are.
+        if any(data_type == "string" for _, data_type in keys.dtypes):
+            keys = keys.select(_key_text(keys.columns))
+        repeated = keys.groupBy(*keys.columns).agg(row_count()).where(F.col("row_count") > 1)
+        return repeated.select(_key_text(keys.columns), "row_count")
 
 
-def list_violations(tables: Tables, checks: Iterable[Check]) -> DataFrame:
-    """The violations of checks of one kind, under their table's and column's name."""
+@dataclass(frozen=True)
+class Key(Check):
+    """The columns identify a row: none is null and no combination occurs twice."""
 
-    def labelled(check: Check) -> DataFrame:
-        labels = {"table_name": check.table, "column_name": check.column_name}
-        named = [F.lit(value).alias(name) for name, value in labels.items() if value]
-        return check.violations(tables).select(*named, "*")
+    kind = "key"
+    columns: tuple[str, ...]
 
-    return reduce(DataFrame.unionByName, map(labelled, checks))
+    def violations(self, tables: Tables) -> DataFrame:
+        incomplete = reduce(or_, (F.col(name).isNull() for name in self.columns))
+        return (
+            tables[self.table]
+            .groupBy(*self.columns)
+            .agg(row_count())
+            .where(incomplete | (F.col("row_count") > 1))
+            .select(_key_text(self.columns), "row_count")
+        )
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -288,34 +258,16 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
-    groups = defaultdict(list)
-    for check in checks:
-        groups[check.table].append(check)
-    return dict(groups)
-
-
-def _run_on_one_table(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
-    parts, row_counts = [], []
-    for number, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            row_counts += [F.lit(number), F.count_if(check.fails())]
-        else:
-            parts.append(check.failures(tables).select(F.lit(number), "*"))
-    if row_counts:
-        tallies = tables[checks[0].table].agg(F.create_map(*row_counts).alias("tallies"))
-        parts.append(tallies.select(F.explode("tallies")))
-    tallied = reduce(DataFrame.union, (part.toDF("number", "failures") for part in parts))
-    failures = dict(tallied.groupBy("number").sum("failures").collect())
-    return [CheckResult(check, failures.get(number, 0)) for number, check in enumerate(checks)]
+def row_count() -> Column:
+    return F.count("*").alias("row_count")
 
 
-def _row_count() -> Column:
-    return F.count("*").alias("row_count")
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(_row_count())
+    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(row_count())
 
 
 def _key_text(columns: Sequence[str]) -> Column:

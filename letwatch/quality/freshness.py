@@ -32,14 +32,12 @@ def source_freshness(
 
     def graded(name: str) -> DataFrame:
         warn_after, error_after = limits[name]
+        status = F.when(age <= warn_after, "pass").when(age <= error_after, "warn")
         return (
             tables[name]
             .agg(F.lit(name).alias("table_name"), F.max("loaded_at").alias("newest_loaded_at"))
             .withColumn("age_days", seconds / _SECONDS_PER_DAY)
-            .withColumn(
-                "status",
-                F.when(age <= warn_after, "pass").when(age <= error_after, "warn").otherwise("error"),
-            )
+            .withColumn("status", status.otherwise("error"))
         )
 
     return reduce(DataFrame.union, map(graded, limits))

@@ -76,7 +76,8 @@ def ingest_dwelling_sheets(
     """Load the tourist-dwelling sheets under harmonised headers, dated by their file names."""
     columns = ["file_id", "snapshot_date", *SOURCE_COLUMNS["tourist_dwellings"]]
     # Some periods print the ratio of places to dwellings under a name in the singular.
-    columns.insert(columns.index("plazas_por_vivienda_turistica") + 1, "plaza_por_vivienda_turistica")
+    ratio_at = columns.index("plazas_por_vivienda_turistica")
+    columns.insert(ratio_at + 1, "plaza_por_vivienda_turistica")
     return _load(spark, data_dir, target, "tourist_dwellings", columns)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from letwatch.analysis import estimates, rents, scorecards, series, supply
 from letwatch.operators import listings
 from letwatch.plans import report
 from letwatch.plans.warehouse import Warehouse
-from letwatch.queries.warehouse import row_counts
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 
@@ -19,7 +21,11 @@ def market_report(
     """Store all sections of the market and licence analysis; returns each one's row count."""
     warehouse = Warehouse.open(spark, data_dir, settings)
     sections = report.market_report(warehouse, TableStore.at_or_scratch(spark, target))
-    return row_counts(sections, "section")
+    counts = (
+        rows.agg(F.lit(name).alias("section"), F.count("*").alias("row_count"))
+        for name, rows in sections.items()
+    )
+    return reduce(DataFrame.union, counts)
 
 
 def listing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

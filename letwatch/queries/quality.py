@@ -8,9 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letwatch.plans.build import QUALITY_REPORT
 from letwatch.plans.warehouse import Warehouse
-from letwatch.quality import checks, freshness
+from letwatch.quality import checks, freshness, results
 from letwatch.quality.suite import MAPPING_COVERAGE, data_checks
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
@@ -33,10 +32,10 @@ def quality_report(
     Warnings are neither.
     """
     warehouse = Warehouse.open(spark, data_dir, settings)
-    results = checks.run_checks(spark, warehouse, data_checks(settings.city))
+    found = results.run_checks(spark, warehouse, data_checks(settings.city))
     store = TableStore.at_or_scratch(spark, target)
-    report = store.replace(QUALITY_REPORT, checks.as_report(spark, results))
-    checks.signal_errors(results, strict=strict)
+    report = store.replace(results.QUALITY_REPORT, results.as_report(spark, found))
+    results.signal_errors(found, strict=strict)
     return report
 
 
@@ -49,7 +48,7 @@ def check_required_values(
         checks.null_counts(warehouse[table], [check.column for check in required]).select(
             F.lit(table).alias("table_name"), "*"
         )
-        for table, required in checks.by_table(_declared(checks.Required, settings)).items()
+        for table, required in results.by_table(_declared(checks.Required, settings)).items()
     )
     return reduce(DataFrame.union, counts)
 
@@ -96,11 +95,11 @@ def source_freshness(
 
 
 def _declared(kind: type[checks.Check], settings: Settings) -> list[checks.Check]:
-    return [check for check in data_checks(settings.city) if isinstance(check, kind)]
+    return [check for check in data_checks(settings.city) if type(check) is kind]
 
 
 def _violations(
     kind: type[checks.Check], spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir, settings)
-    return checks.list_violations(warehouse, _declared(kind, settings))
+    return results.list_violations(warehouse, _declared(kind, settings))

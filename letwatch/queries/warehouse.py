@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +10,11 @@ from pyspark.sql import functions as F
 from letwatch.operators import listings, registry
 from letwatch.operators.timeline import newest_date
 from letwatch.plans.build import build
-from letwatch.plans.incremental import ListingHistory, extend_listing_facts
+from letwatch.plans.incremental import FACTS, ListingHistory, extend_listing_facts
 from letwatch.plans.ingest import landed_in
 from letwatch.plans.refresh import refresh
 from letwatch.plans.warehouse import Warehouse
-from letwatch.quality.checks import require_key
+from letwatch.quality.results import require_key
 from letwatch.session import summary_frame
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
@@ -47,8 +45,8 @@ def build_warehouse(
     """Build and check all tables, or `only` one; returns each table's row count."""
     store = TableStore.at_or_scratch(spark, target)
     warehouse = Warehouse(TableStore(spark, data_dir), settings, built=store if only else None)
-    outcomes = build(warehouse, store, only=only)
-    return row_counts({outcome.table: warehouse[outcome.table] for outcome in outcomes}, "table_name")
+    counts = [(outcome.table, outcome.row_count) for outcome in build(warehouse, store, only=only)]
+    return summary_frame(spark, counts, "table_name string, row_count bigint")
 
 
 def gated_build(
@@ -150,8 +148,9 @@ def listing_facts_incremental(
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, what the incrementally loaded fact misses; tells when a full refresh is due."""
-    full = Warehouse.from_raw(spark, data_dir)["listing_facts"]
-    return listings.fact_drift(full, listing_facts_incremental(spark, data_dir))
+    full, kept = Warehouse.from_raw(spark, data_dir), Warehouse.open(spark, data_dir)
+    stored = kept[FACTS] if kept.is_built(FACTS) else listing_facts_incremental(spark, data_dir)
+    return listings.fact_drift(full[FACTS], stored)
 
 
 def latest_snapshot(
@@ -239,20 +238,11 @@ def area_quarter_mart(
     return _stored("area_quarter_mart", spark, data_dir, target, settings)
 
 
-def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """One row per table with its name and its `row_count`."""
-    counts = (
-        rows.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.union, counts)
-
-
 def _stored(
-    table: str, spark: SparkSession, data_dir: str, target: str | None, settings: Settings = DEFAULTS
+    name: str, spark: SparkSession, data_dir: str, target: str | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     warehouse = Warehouse.from_raw(spark, data_dir, settings)
-    return warehouse.store(table, TableStore.at_or_scratch(spark, target))
+    return warehouse.store(name, TableStore.at_or_scratch(spark, target))
 
 
 def _staged_with_rejects(

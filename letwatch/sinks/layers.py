@@ -20,7 +20,8 @@ class MapStore(TableStore):
 
         The features' properties must hold the other columns. Returns the same rows, read back.
         """
-        stored = self.replace(name, features.select("feature", layer), Layout(partition_by=(layer,)))
+        by_layer = Layout(partition_by=(layer,))
+        stored = self.replace(name, features.select("feature", layer), by_layer)
         shape = StructType().add("properties", features.drop("feature").schema)
         return stored.withColumn("parsed", F.from_json("feature", shape)).select(
             "parsed.properties.*", "feature"

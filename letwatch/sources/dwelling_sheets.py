@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions import delimited, text
+from letwatch.session import shuffle_partitions
 from letwatch.sources.columns import cells_by_name, columns_for, places_in
 
 # The months in which the statistic is taken, as file names abbreviate them.
@@ -16,6 +17,8 @@ MONTHS = {"FEB": 2, "MAY": 5, "AGO": 8, "NOV": 11}
 DISTRICT_COLUMN = "codigo"
 FORMER_DISTRICT_COLUMN = "cudis"
 
+BLOCK_RECORDS = 10_000
+
 
 def period_date() -> Column:
     """The first day of the month that ends the file name (`_AGO2020.csv`); null if none does."""
@@ -33,7 +36,9 @@ def inspect_sheets(sheets: DataFrame) -> DataFrame:
     )
 
 
-def read_records(sheets: DataFrame, known: Sequence[str]) -> DataFrame:
+def read_records(
+    sheets: DataFrame, known: Sequence[str], block_records: int = BLOCK_RECORDS
+) -> DataFrame:
     """One row per record whose first cell is filled, which leaves out blank and footnote rows."""
     comma = F.lit(",")
     header = F.transform(delimited.cells(delimited.first_record(F.col("sheet_text")), comma), _name)
@@ -41,19 +46,30 @@ def read_records(sheets: DataFrame, known: Sequence[str]) -> DataFrame:
         "file_id", period_date().alias("snapshot_date"), header.alias("header"), "sheet_text"
     ).where(F.col("snapshot_date").isNotNull())
     columns = columns_for(dated, known)
-    records = F.posexplode(delimited.records(F.col("sheet_text"))).alias("record_no", "record")
+    placed = dated.withColumn("places", places_in(F.col("header"), columns))
     starts_empty = F.col("record").rlike(r'\A(?:(?:"")?(?:,|\z)|"\z)')
     return (
-        dated.withColumn("places", places_in(F.col("header"), columns))
-        .select("file_id", "snapshot_date", "places", records)
+        _numbered_records(placed, block_records)
         .where((F.col("record_no") > 0) & ~starts_empty)
         .withColumn("cells", delimited.cells(F.col("record"), comma))
-        .select(
-            "file_id",
-            "snapshot_date",
-            F.col("record_no").cast("bigint"),
-            *cells_by_name("cells", "places", columns),
-        )
+        .select("file_id", "snapshot_date", "record_no", *cells_by_name("cells", "places", columns))
+    )
+
+
+def _numbered_records(sheets: DataFrame, block_records: int) -> DataFrame:
+    """One row per `record`; the header is number 0. A large sheet is dealt out in blocks."""
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.size("records"), F.lit(block_records)),
+        lambda start: F.struct(
+            start.alias("start"), F.slice("records", start + 1, block_records).alias("block")
+        ),
+    )
+    return (
+        sheets.withColumn("records", delimited.records(F.col("sheet_text")))
+        .select("file_id", "snapshot_date", "places", F.inline(blocks))
+        .repartition(shuffle_partitions(sheets.sparkSession), "file_id", "start")
+        .select("*", F.posexplode("block").alias("offset", "record"))
+        .withColumn("record_no", F.col("start").cast("bigint") + F.col("offset"))
     )
 
 

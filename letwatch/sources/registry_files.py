@@ -32,6 +32,7 @@ FORMER_NAMES = {"DISTRICTE": "NOM_DISTRICTE", "BARRI": "NOM_BARRI"}
 WIDTH_VOTE_LINES = 500
 HEAD_LINES = 1 + WIDTH_VOTE_LINES
 BLOCK_LINES = 10_000
+_BLOCK = "encoding string, error string, head array<string>, lines_before int, lines array<string>"
 
 
 def edition_date() -> Column:
@@ -52,11 +53,10 @@ def line_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         (F.substring("file_bytes", 1, 2) == F.lit(b"PK")).alias("zipped"),
         "file_bytes",
     )
-    block = "encoding string, error string, head array<string>, lines_before int, lines array<string>"
     blocks = unpack.unpacked(
         described,
         unpack.read_line_blocks,
-        StructType.fromDDL(block),
+        StructType.fromDDL(_BLOCK),
         block_lines=block_lines,
         head_lines=HEAD_LINES,
     )
@@ -150,7 +150,8 @@ def repair_audit(headed_blocks: DataFrame, city: City) -> DataFrame:
 
     Lines are tallied within their block, and only the misaligned ones are split.
     """
-    data_lines = F.when(F.col("lines_before") == 0, _after_header("lines")).otherwise(F.col("lines"))
+    has_header = F.col("lines_before") == 0
+    data_lines = F.when(has_header, _after_header("lines")).otherwise(F.col("lines"))
     misaligned = F.filter("data_lines", lambda line: ~_is_intact(line))
     repaired = F.filter("misaligned", lambda line: F.size(_repairs(line, city)) > 0)
     dropped = F.sum(F.size("misaligned")) - F.sum("repaired")

@@ -19,7 +19,7 @@ from letwatch.streaming.upserts import UpsertTable
 
 
 def latest_per_snapshot(loads: Column) -> Column:
-    """Of structs that start with `snapshot_date` and `loaded_at`, each snapshot's last, in order."""
+    """Each snapshot's last load, in order. Loads start with `snapshot_date` and `loaded_at`."""
     return F.aggregate(
         F.sort_array(loads),
         F.slice(loads, 1, 0),

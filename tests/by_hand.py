@@ -1,4 +1,4 @@
-"""Slow and plain readings of landed files, and all-pairs geometry, to hold the Spark jobs against."""
+"""Plain readings of landed files, and all-pairs geometry, to hold the Spark jobs against."""
 
 from __future__ import annotations
 
@@ -40,7 +40,8 @@ def sheet_period(file_name: str) -> date | None:
 
 def sheet_rows(text: str) -> list[dict]:
     printed, *records = csv_records(text)
-    names = [re.sub("^cudis$", "codigo", name.strip().lower().replace(" ", "_")) for name in printed]
+    words = (name.lower().strip().split(" ") for name in printed)
+    names = [re.sub("^cudis$", "codigo", "_".join(name)) for name in words]
     return [dict(zip(names, record)) for record in records if record[0]]
 
 
@@ -184,8 +185,11 @@ class RegistryFile:
             "LONGITUD_X": r"2([.,]([0-2][0-9]*|30*)?)?",
             "LATITUD_Y": r"41[.,]([34][0-9]*|50*)",
         }
-        checked = [(formats[n], cell) for n, cell in zip(self.header, cells) if cell and n in formats]
-        return len(cells) == len(self.header) and all(re.fullmatch(*pair) for pair in checked)
+        return len(cells) == len(self.header) and all(
+            re.fullmatch(formats[name], cell)
+            for name, cell in zip(self.header, cells)
+            if cell and name in formats
+        )
 
 
 def deliveries(table: str, files: Sequence[dict]) -> list[tuple[dict, list[dict]]]:

@@ -1,4 +1,4 @@
-"""Builders of input rows and files. Every name, number and licence here is made up for the tests."""
+"""Builders of input rows and files. All names, numbers and licences are made up for the tests."""
 
 from __future__ import annotations
 
@@ -133,7 +133,9 @@ def cube_text(periods: list, territories: list, cells: list) -> str:
     return json.dumps({"dims": dims, "values": cells})
 
 
-def cube(cube_id: int, payload: str, stat_id: str = PER_M2, fetched_at: datetime = at(JUNE)) -> dict:
+def cube(
+    cube_id: int, payload: str, stat_id: str = PER_M2, fetched_at: datetime = at(JUNE)
+) -> dict:
     return {"cube_id": cube_id, "stat_id": stat_id, "fetched_at": fetched_at, "payload": payload}
 
 

@@ -231,9 +231,10 @@ def _snapshot_files() -> list[dict]:
 
 
 def _maps() -> list[dict]:
-    square = {"type": "Polygon", "coordinates": [[[2.0, 41.123456789012345], [2.1, 41.4], [2, 1e-7]]]}
+    ring = [[2.0, 41.123456789012345], [2.1, 41.4], [2, 1e-7]]
+    shape = {"type": "Polygon", "coordinates": [ring]}
     named = {"properties": {"neighbourhood": 'Plaça "A"', "neighbourhood_group": None}}
-    features = [named | {"geometry": square}] * 2 + [{"properties": None, "geometry": None}, {}]
+    features = [named | {"geometry": shape}] * 2 + [{"properties": None, "geometry": None}, {}]
     texts = [json.dumps({"features": features}, indent=1), '{"features": []}', '{"features": {}}']
     texts += ['[{"features": [{}]}]', '{"features": [{}]} and more']
     return [{"snapshot_date": day, "geojson": text} for day, text in zip(SNAPSHOTS, texts)]

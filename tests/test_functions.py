@@ -98,8 +98,8 @@ def test_a_long_quoted_cell_does_not_overflow_the_stack(spark):
 
 
 def test_skeleton_equals_unicode_decomposition_for_every_code_point(spark):
-    characters = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
-    changing = "".join(c for c in characters if unicodedata.normalize("NFKD", c) != c or c.isascii())
+    characters = map(chr, range(sys.maxunicode + 1))
+    changing = "".join(c for c in characters if c.isascii() or unicodedata.decomposition(c))
     names = [changing[start : start + 50] for start in range(0, len(changing), 50)]
     expected = [re.sub("[^A-Za-z.?]", "", unicodedata.normalize("NFKD", n)).lower() for n in names]
     assert applied(spark, text.ascii_skeleton, names) == expected
@@ -129,7 +129,8 @@ def test_licence_label_drops_captions_and_is_cut_after_escaping(spark):
 
 
 def test_great_circle_distance_from_nothing_to_half_the_globe(spark):
-    zero = F.lit(0.0)
-    longitudes = [0.0, 0.001, 180.0, None]
-    found = applied(spark, lambda lon: geo.great_circle_m(zero, zero, lon, zero), longitudes, "double")
+    def along_the_equator(longitude):
+        return geo.great_circle_m(F.lit(0.0), F.lit(0.0), longitude, F.lit(0.0))
+
+    found = applied(spark, along_the_equator, [0.0, 0.001, 180.0, None], "double")
     assert found == [0, pytest.approx(111.19508), pytest.approx(20_015_114.44), None]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from letwatch.plans.ingest import LANDED_FOR, Loader
 from letwatch.settings import DEFAULTS
 from letwatch.sinks.store import TableStore
-from letwatch.sources import registry_files, snapshot_files
+from letwatch.sources import dwelling_sheets, registry_files, snapshot_files
 from tests import by_hand
 from tests.made_up import (
     DECEMBER,
@@ -87,17 +87,27 @@ def test_a_huge_file_is_stored_by_many_tasks_and_keeps_its_record_numbers(spark)
 
 def test_a_column_once_added_stays_when_later_sheets_lack_it(load):
     load("tourist_dwellings", sheet(1, "CUDIS,New Figure\n01,5"))
-    stored = load("tourist_dwellings", sheet(2, "codigo\n02", "t_FEB2021.csv"), sheet(3, "x", "t.csv"))
+    later, undated = sheet(2, "codigo\n02", "t_FEB2021.csv"), sheet(3, "codigo\n03", "t.csv")
+    stored = load("tourist_dwellings", later, undated)
     assert rows_of(stored, "snapshot_date", "codigo", "new_figure") == [
         (date(2020, 8, 1), "01", "5"),
         (date(2021, 2, 1), "02", None),
     ]
 
 
+@pytest.mark.parametrize("records", [5, 6])
+def test_a_sheet_cut_into_blocks_keeps_every_record_and_its_number(spark, records):
+    numbers = range(1, records + 1)
+    files = [sheet(1, "codigo" + "".join(f"\n{n}" for n in numbers)), sheet(2, "")]
+    rows = dwelling_sheets.read_records(input_frame(spark, "dwelling_sheets", files), ["codigo"], 3)
+    assert rows_of(rows, "record_no", "codigo") == [(n, str(n)) for n in numbers]
+
+
 def test_a_rent_reload_replaces_only_the_statistics_delivered_whole(load, store):
     load("rent_stats", *(cube(n, cells(n), stat) for n, stat in enumerate("abcd")))
     stored = load("rent_stats", cube(5, cells(8, 8), "a"), cube(6, cells(), "b"), cube(7, "{", "c"))
-    assert rows_of(stored, "stat_id", "cell_value") == [("a", "8"), ("a", "8"), ("c", "2"), ("d", "3")]
+    values = rows_of(stored, "stat_id", "cell_value")
+    assert values == [("a", "8"), ("a", "8"), ("c", "2"), ("d", "3")]
     assert (7, "not_json") in rows_of(store.read("rent_stats_load_report"), "cube_id", "error")
 
 
@@ -110,7 +120,8 @@ def test_a_rent_load_that_stopped_is_finished_by_the_next(load):
 
 def test_a_registry_file_cut_into_blocks_reads_as_it_does_whole(spark):
     file = registry_file(1, REGISTRY_HEADER + "\n".join(REGISTRY_LINES * 150))
-    blocks = registry_files.line_blocks(input_frame(spark, "registry_files", [file]), block_lines=600)
+    landed = input_frame(spark, "registry_files", [file])
+    blocks = registry_files.line_blocks(landed, block_lines=600)
     headed, whole = registry_files.with_headers(blocks), by_hand.RegistryFile(**file)
     assert blocks.count() == 3
     repaired = registry_files.repair_rows(headed, DEFAULTS.city)

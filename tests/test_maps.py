@@ -87,7 +87,7 @@ def test_exported_points_carry_their_display_texts(spark, data_dir, tmp_path):
         if detail["licence_number"] is None:
             about_number = dict.fromkeys(about_number, "—")
         properties = about_number | {
-            **{name: detail[name] for name in ("listing_id", "category", "area_label", "room_type")},
+            **{key: detail[key] for key in ("listing_id", "category", "area_label", "room_type")},
             "title": html.escape(detail["listing_name"] or str(row.listing_id))[:60],
             "price_text": shown(detail["price"], " $"),
             "minimum_nights_text": shown(detail["minimum_nights"]),

@@ -24,10 +24,9 @@ def area_under_roc(scores_and_outcomes: list[tuple[float, bool]]) -> float:
 def test_predicted_prices_beat_the_median_of_area_and_room_type(spark, sample_dir):
     facts = sql_records("listing_facts", sample_dir)
     result = models.missing_price_model(spark, sample_dir).collect()
-    assert_same_rows(
-        [row[:4] for row in result],
-        [(f["listing_id"], f["snapshot_date"], f["price"], f["snapshot_date"] == JUNE) for f in facts],
-    )
+    passed = [(fact["listing_id"], fact["snapshot_date"], fact["price"]) for fact in facts]
+    assert_same_rows([row[:3] for row in result], passed)
+    assert all(row.held_out == (row.snapshot_date == JUNE) for row in result)
     assert all(0 < row.predicted_price < math.inf for row in result)
 
     training, held_out = defaultdict(list), []
@@ -79,7 +78,7 @@ def test_exit_probabilities_rank_better_than_the_exit_rates_of_categories(spark,
 
 def test_the_newest_snapshot_does_not_reach_the_exit_model(spark, tmp_path):
     present = {SEPTEMBER: range(8), DECEMBER: range(3, 9), MARCH: range(9)}
-    known = [listing(n, day, minimum_nights=str(8 * n)) for day, ids in present.items() for n in ids]
+    known = [listing(n, day, minimum_nights=str(8 * n)) for day in present for n in present[day]]
     scores = []
     for survivor in (0, 8):
         tables = write_tables(tmp_path / str(survivor), listings=[*known, listing(survivor, JUNE)])
@@ -112,7 +111,9 @@ def test_a_planted_cap_effect_is_told_apart_from_a_planted_supply_effect(spark,
             rents.append(rent_cell(f"A{code}", day, repr(15 * math.exp(trend * since_cap))))
             registry += [case_file(str(n), day, None, codi_barri=str(code)) for n in range(count)]
     mapping = [area(code, 1, str(code), str(code)) for code in range(1, 8)]
-    tables = write_tables(tmp_path, rent_stats=rents, licence_registry=registry, area_mapping=mapping)
+    tables = write_tables(
+        tmp_path, rent_stats=rents, licence_registry=registry, area_mapping=mapping
+    )
 
     effects = models.rent_cap_effect_model(spark, tables).collect()
     assert len(effects) == 6

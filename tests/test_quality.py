@@ -8,6 +8,7 @@ import pytest
 
 from letwatch.quality import checks
 from letwatch.quality.freshness import source_freshness
+from letwatch.quality.results import CheckResult, DataQualityError, run_checks, signal_errors
 from letwatch.session import summary_frame
 from tests.made_up import JUNE, MARCH, at
 from tests.support import rows_of
@@ -20,7 +21,7 @@ def failures(spark, check: checks.Check, values: list[int | None]) -> int:
         "t": summary_frame(spark, rows, "n int, snapshot_date date"),
         "parent": summary_frame(spark, [(1,), (2,), (2,)], "n int"),
     }
-    (result,) = checks.run_checks(spark, tables, [check])
+    (result,) = run_checks(spark, tables, [check])
     assert check.violations(tables).isEmpty() == (result.failures == 0)
     return result.failures
 
@@ -45,13 +46,22 @@ def test_a_check_can_pass_and_can_fail(spark, check, sound, faulty, expected):
     assert failures(spark, check, faulty) == expected
 
 
+def test_a_column_can_have_one_range_that_warns_and_one_that_fails(spark):
+    tables = {"t": spark.range(10)}
+    narrow, wide = checks.InRange("t", "id", 2, severity="warn"), checks.InRange("t", "id", 1)
+    results = run_checks(spark, tables, [narrow, wide])
+    assert results == [CheckResult(narrow, 10, failures=2), CheckResult(wide, 10, failures=1)]
+    with pytest.raises(ValueError, match="same kind, column and severity"):
+        run_checks(spark, tables, [wide, checks.InRange("t", "id", 5)])
+
+
 def test_errors_fail_a_run_and_warnings_do_not():
-    passed = checks.CheckResult(checks.Required("t", "a"), 0)
-    warned = checks.CheckResult(checks.Required("t", "b", severity="warn"), 5)
-    failed = checks.CheckResult(checks.Required("t", "c"), 1)
-    checks.signal_errors([passed, warned])
-    with pytest.raises(checks.DataQualityError, match=r"^required check on t\.c: 1 failing$"):
-        checks.signal_errors([passed, warned, failed])
+    passed = CheckResult(checks.Required("t", "a"), 9, failures=0)
+    warned = CheckResult(checks.Required("t", "b", severity="warn"), 9, failures=5)
+    failed = CheckResult(checks.Required("t", "c"), 9, failures=1)
+    signal_errors([passed, warned])
+    with pytest.raises(DataQualityError, match=r"^required check on t\.c: 1 failing$"):
+        signal_errors([passed, warned, failed])
 
 
 def test_a_table_is_stale_only_beyond_its_limit_whatever_the_zone_of_now(spark):

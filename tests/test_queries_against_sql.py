@@ -16,7 +16,7 @@ STATED = sorted(set(all_queries()) & set(sql.names()))
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The columns and rows of the selected cases. Small queries leave cores idle, so six run at once."""
+    """The selected cases' columns and rows. Small queries leave cores idle, so six run at once."""
 
     def run(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         frame = all_queries()[name](spark, data_dir)

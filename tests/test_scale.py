@@ -1,4 +1,4 @@
-"""What keeps the jobs fast on large and skewed tables: pruned scans, few shuffles, split hot keys."""
+"""What keeps the jobs fast on large and skewed tables: pruned scans and split hot keys."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from letwatch.operators.lookups import BROADCAST_ROWS_SETTING, FEW_ROWS, with_lookup
 from letwatch.plans.warehouse import Warehouse
-from letwatch.queries import licences, market
+from letwatch.queries import licences, market, quality
 from letwatch.queries.catalog import all_queries
 from tests.support import assert_same_rows, sql_result
 
@@ -60,14 +60,20 @@ def test_a_scorecard_reads_one_snapshot_and_only_the_editions_it_needs(spark, od
 
 
 @pytest.mark.parametrize(
-    "query", [licences.category_transitions, licences.seasonal_let_watch, market.district_scorecard]
+    "query",
+    [
+        licences.category_transitions,
+        licences.seasonal_let_watch,
+        market.district_scorecard,
+        quality.check_mapping_coverage,
+    ],
 )
 def test_analyses_use_neither_nested_loops_nor_python(spark, odd_dir, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(query(spark, odd_dir)))
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, too_large_to_broadcast, hot_key):
+def test_a_key_with_a_third_of_the_rows_is_split(spark, too_large_to_broadcast, hot_key):
     total = 6 * FEW_ROWS
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
     lookup = spark.range(total).selectExpr("id AS key", "-id AS value")

@@ -28,7 +28,8 @@ def sites_by_all_pairs(points: list[dict]) -> dict[int, set[int]]:
     near = (
         (one["listing_id"], other["listing_id"])
         for one, other in combinations(points, 2)
-        if one["licence_number"] == other["licence_number"] and by_hand.distance_m(one, other) <= 350
+        if one["licence_number"] == other["licence_number"]
+        and by_hand.distance_m(one, other) <= 350
     )
     return by_hand.groups((point["listing_id"] for point in points), near)
 
@@ -55,7 +56,8 @@ def test_host_networks(spark, data_dir):
 
 
 def test_licence_sites(spark, data_dir):
-    newest = {(f["listing_id"], f["snapshot_date"]): f for f in sql_records("latest_snapshot", data_dir)}
+    facts = sql_records("latest_snapshot", data_dir)
+    newest = {(fact["listing_id"], fact["snapshot_date"]): fact for fact in facts}
     placed = (
         check | newest[key]
         for check in registered_checks(data_dir)
