@@ -36,7 +36,10 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_categories(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each listing of each snapshot as valid, nonexistent, seasonal, unregistered or unlicensed."""
+    """Each listing of each snapshot as valid, nonexistent, seasonal, unregistered or unlicensed.
+
+    All but valid and seasonal lets are `irregular`. The rules are set out in `docs/tables.md`.
+    """
     categories = Warehouse.open(spark, data_dir, settings).categories()
     return categories.select(*FACT_KEY, "area_id", "category", "irregular")
 
@@ -49,7 +52,10 @@ def category_mix(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 def category_transitions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Where the listings of the study's first snapshot stand in its last, category by category."""
+    """Where the listings of the study's first snapshot stand in its last, category by category.
+
+    Every pair of categories has a row. A listing that is missing from the last snapshot is 'gone'.
+    """
     ends = (settings.dates.first_snapshot, settings.dates.last_snapshot)
     warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(*ends)
     return compliance.category_transitions(warehouse.categories(), *ends)
@@ -58,7 +64,11 @@ def category_transitions(
 def seasonal_let_watch(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per area and snapshot, whether supply is shifting to seasonal lets."""
+    """Per area and snapshot, whether supply is shifting to seasonal lets.
+
+    Seasonal lets need no tourist licence, so `moved_in` and `moved_out` count the listings that
+    changed between unlicensed and seasonal since the snapshot before.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings)
     return compliance.seasonal_let_watch(warehouse.categories(), warehouse.snapshots())
 
@@ -66,7 +76,11 @@ def seasonal_let_watch(
 def unregistered_licence_reasons(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Why declared numbers are missing from the registry, per snapshot."""
+    """Why declared numbers are missing from the registry, per snapshot.
+
+    A number is 'impossible' if it was never issued, 'revoked' if an earlier edition has it, and
+    otherwise 'not_registered'.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings)
     return compliance.unregistered_licence_reasons(
         warehouse.categories(), warehouse["stage_registry"], settings.rules
@@ -76,7 +90,11 @@ def unregistered_licence_reasons(
 def inspection_worklist(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The listings of the newest snapshot to inspect first, each with its reason."""
+    """The listings of the newest snapshot to inspect first, each with its reason.
+
+    They declare a number that was never issued, or one that several hosts use on one site.
+    `host_flagged` tells how many of the list the same host runs.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
     return compliance.inspection_worklist(
         warehouse.categorised_facts(), warehouse["area_mapping"], settings.rules
@@ -86,7 +104,10 @@ def inspection_worklist(
 def shared_licence_groups(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each number that several of the newest listings declare, and the pattern of its sharing."""
+    """Each number that several of the newest listings declare, and the pattern of its sharing.
+
+    The patterns tell a copied number from a flat let by the room; see `docs/tables.md`.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
     return sharing.shared_licence_groups(warehouse["declarations"], settings.rules)
 
@@ -102,7 +123,11 @@ def shared_licence_patterns(
 def shared_licence_sites(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The separate sites at which each registered licence is used in the newest snapshot."""
+    """The separate sites at which each registered licence is used in the newest snapshot.
+
+    A licence covers one dwelling, so more than one of `licence_sites` is suspect. There is one row
+    per listing; a site is a chain of listings close enough to be one building.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
     return sharing.shared_licence_sites(warehouse["verified_facts"], settings.rules)
 
@@ -110,13 +135,20 @@ def shared_licence_sites(
 def host_licence_networks(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Networks of host accounts that declare the same registered licences."""
+    """Networks of host accounts that declare the same registered licences.
+
+    One row per host with a registered number. Chains of shared numbers, in any snapshots, can
+    reveal one operator behind many accounts.
+    """
     return sharing.host_licence_networks(Warehouse.open(spark, data_dir, settings).categories())
 
 
 def approx_frequent_licences(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Placeholders and widely copied numbers: those on one in 200 numbered listings or more."""
+    """Placeholders and widely copied numbers: those on one in 200 numbered listings or more.
+
+    Counts are estimated, to within a thousandth of the snapshot's numbered listings.
+    """
     declarations = Warehouse.open(spark, data_dir, settings)["declarations"]
     return estimates.approx_frequent_licences(declarations)

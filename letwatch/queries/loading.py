@@ -32,7 +32,11 @@ def ingest_all_sources(
 def ingest_listing_files(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Load the gzip CSV listing snapshots, each by its own header, as text."""
+    """Load the gzip CSV listing snapshots, each by its own header, as text.
+
+    An empty cell is '' and a column that a file lacks is null. An unreadable file adds no rows and
+    is reported. Columns that appear for the first time are stored too.
+    """
     columns = [*SOURCE_COLUMNS["listings"], "estimated_revenue_l365d"]
     return _load(spark, data_dir, target, "listings", ["file_id", "snapshot_date", *columns])
 
@@ -57,7 +61,10 @@ def ingest_neighbourhood_maps(
 def ingest_rent_cubes(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Load the cells of each statistic's last sound download of each day."""
+    """Load the cells of each statistic's last sound download of each day.
+
+    Only the statistics delivered are replaced. Rejected downloads are reported with their fault.
+    """
     statistic, *cell = SOURCE_COLUMNS["rent_stats"]
     return _load(spark, data_dir, target, "rent_stats", [statistic, "snapshot_date", *cell])
 
@@ -65,7 +72,10 @@ def ingest_rent_cubes(
 def ingest_registry_files(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Unpack, mend, date and load the licence registry's files."""
+    """Unpack, mend, date and load the licence registry's files.
+
+    Rows that cannot be mended are left out; `registry_repair_audit` counts them per file.
+    """
     columns = ["file_id", "line_no", "snapshot_date", *SOURCE_COLUMNS["licence_registry"]]
     return _load(spark, data_dir, target, "licence_registry", columns, settings)
 
@@ -73,7 +83,10 @@ def ingest_registry_files(
 def ingest_dwelling_sheets(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Load the tourist-dwelling sheets under harmonised headers, dated by their file names."""
+    """Load the tourist-dwelling sheets under harmonised headers, dated by their file names.
+
+    Blank and footnote rows are left out. A file whose name gives no period is reported.
+    """
     columns = ["file_id", "snapshot_date", *SOURCE_COLUMNS["tourist_dwellings"]]
     # Some periods print the ratio of places to dwellings under a name in the singular.
     ratio_at = columns.index("plazas_por_vivienda_turistica")
@@ -100,7 +113,11 @@ def registry_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry file's delimiter and true header, with the names joined by '|'."""
+    """Each registry file's delimiter and true header, with the names joined by '|'.
+
+    Some editions glue their first row to the header, use former names, or print fewer names than
+    their rows have cells. Unmended, every row of such a file would look misaligned.
+    """
     headers = registry_files.file_headers(_registry_blocks(spark, data_dir))
     return headers.withColumn("header", F.array_join("header", "|"))
 
@@ -108,7 +125,11 @@ def registry_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_row_repair(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How each data line of the registry was read, with its accepted cells joined by '|'."""
+    """How each data line of the registry was read, with its accepted cells joined by '|'.
+
+    The outcome is 'intact', the repair that gave a plausible row ('semicolons', 'mixed' or
+    'name_commas'), or 'dropped'.
+    """
     blocks = registry_files.with_headers(_registry_blocks(spark, data_dir))
     return registry_files.repair_rows(blocks, settings.city).select(
         "file_id", "line_no", "outcome", F.array_join("cells", "|").alias("cells")
@@ -124,12 +145,18 @@ def registry_repair_audit(
 
 
 def check_cube_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each downloaded cube still has the expected shape, and if not, why."""
+    """Whether each downloaded cube still has the expected shape, and if not, why.
+
+    The verdict is 'not_json', 'missing_keys', 'too_few_dims', 'wrong_dim_ids', 'bad_cell' or 'ok'.
+    """
     return _judged_cubes(spark, data_dir).select("cube_id", "stat_id", "verdict")
 
 
 def cube_dimension_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period and territory trees of the sound cubes as lookup rows."""
+    """The period and territory trees of the sound cubes as lookup rows.
+
+    One row per cube, dimension and node id. Where a tree repeats an id, the last node counts.
+    """
     return rent_cubes.dimension_nodes(_judged_cubes(spark, data_dir).where("verdict = 'ok'"))
 
 

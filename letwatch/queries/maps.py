@@ -14,7 +14,10 @@ from letwatch.sources import boundaries
 def listing_map_detail(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """All that a map or an inspector needs to know about each listing of the last snapshot."""
+    """All that a map or an inspector needs to know about each listing of the last snapshot.
+
+    Listings without a latitude are left out, but still count towards their host's portfolio.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(settings.dates.last_snapshot)
     return maps.listing_map_detail(warehouse.categorised_facts(), warehouse["area_mapping"])
 
@@ -28,7 +31,10 @@ def licence_map_export(
 
 
 def boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official outlines of areas and districts, converted from WKT to GeoJSON."""
+    """The official outlines of areas and districts, converted from WKT to GeoJSON.
+
+    Holes and islands are kept. Text that is no polygon keeps its row, without a geometry.
+    """
     outlines = Warehouse.open(spark, data_dir)["area_boundaries"]
     return boundaries.as_geojson(boundaries.read_polygons(outlines))
 
@@ -56,14 +62,20 @@ def rent_class_breaks(
 def rent_choropleth(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the outlines as GeoJSON with their rent and its class, one layer per level."""
+    """Write the outlines as GeoJSON with their rent and its class, one layer per level.
+
+    Outlines without a rent stay, so that the map has no holes.
+    """
     zone_rents = rent_by_official_code(spark, data_dir, settings=settings)
     features = maps.rent_choropleth(boundary_geojson(spark, data_dir), zone_rents)
     return MapStore.at_or_scratch(spark, target).replace_layers("rent_map", features, "layer")
 
 
 def listing_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official area that each listing lies in, compared with the one it names."""
+    """The official area that each listing lies in, compared with the one it names.
+
+    Published positions are blurred, so some disagreement along the borders is to be expected.
+    """
     warehouse = Warehouse.open(spark, data_dir)
     polygons = boundaries.read_polygons(warehouse["area_boundaries"])
     return maps.listing_boundary_check(

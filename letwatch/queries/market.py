@@ -18,7 +18,10 @@ from letwatch.sinks.store import TableStore
 def market_report(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store all sections of the market and licence analysis; returns each one's row count."""
+    """Store all sections of the market and licence analysis; returns each one's row count.
+
+    The sections describe one state of the data, at the dates in `settings`.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings)
     sections = report.market_report(warehouse, TableStore.at_or_scratch(spark, target))
     counts = (
@@ -36,13 +39,19 @@ def listing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_concentration(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per snapshot, how much of the supply large hosts run."""
+    """Per snapshot, how much of the supply large hosts run.
+
+    Listings without a host count as supply, but never form a host of their own.
+    """
     facts = Warehouse.open(spark, data_dir, settings)["listing_facts"]
     return supply.host_concentration(facts, settings.rules)
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that enter and leave the market between consecutive snapshots."""
+    """The listings that enter and leave the market between consecutive snapshots.
+
+    One that returns is an entry again. The first snapshot has neither entries nor exits.
+    """
     return supply.listing_churn(Warehouse.open(spark, data_dir).snapshots())
 
 
@@ -53,7 +62,10 @@ def area_month_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listings and hosts per quarter for areas, districts and the city."""
+    """Estimated distinct listings and hosts per quarter for areas, districts and the city.
+
+    The standard error is under one percent. A host in several areas counts once in their district.
+    """
     warehouse = Warehouse.open(spark, data_dir)
     return estimates.approx_distinct_supply(warehouse["stage_listings"], warehouse["area_mapping"])
 
@@ -71,7 +83,10 @@ def registry_trend(
 
 
 def registry_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The case files that enter, return to and leave the registry with each edition."""
+    """The case files that enter, return to and leave the registry with each edition.
+
+    `old_filings` tells growth by late registration of old applications from growth by new ones.
+    """
     return supply.registry_turnover(Warehouse.open(spark, data_dir)["stage_registry"])
 
 
@@ -108,7 +123,10 @@ def top_rent_areas(
 def area_scorecard(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rent, supply, compliance and registered licences side by side for each sizeable area."""
+    """Rent, supply, compliance and registered licences side by side for each sizeable area.
+
+    Areas with few listings are left out, since their shares are too noisy to compare.
+    """
     snapshot = settings.dates.scorecard_snapshot
     warehouse = Warehouse.open(spark, data_dir, settings).on_snapshots(snapshot)
     return scorecards.area_scorecard(
@@ -130,7 +148,10 @@ def top_seasonal_areas(
 def rent_rank_correlation(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How closely, by rank, area rents go with each measure of short-let supply."""
+    """How closely, by rank, area rents go with each measure of short-let supply.
+
+    `rho` is Spearman's coefficient over the areas of the scorecard that have both values.
+    """
     return scorecards.rent_rank_correlation(area_scorecard(spark, data_dir, settings=settings))
 
 

@@ -14,7 +14,10 @@ from letwatch.settings import DEFAULTS, Settings
 def missing_price_model(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A nightly price predicted for every listing, also those published without one."""
+    """A nightly price predicted for every listing, also those published without one.
+
+    The model learns from traits alone. The newest snapshot is `held_out`, to judge it by.
+    """
     facts = Warehouse.open(spark, data_dir, settings)["listing_facts"]
     return predict_prices(facts, settings.rules)
 
@@ -22,7 +25,10 @@ def missing_price_model(
 def listing_exit_model(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each listing's chance of leaving after the second-newest snapshot, and whether it did."""
+    """Each listing's chance of leaving after the second-newest snapshot, and whether it did.
+
+    The model learns from earlier snapshots only, so at least three are needed.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings)
     return predict_exits(warehouse.categorised_facts(), settings.rules)
 
@@ -30,7 +36,10 @@ def listing_exit_model(
 def rent_cap_effect_model(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each area's slowdown in rents, split between tourist supply and the rent cap."""
+    """Each area's slowdown in rents, split between tourist supply and the rent cap.
+
+    No area escaped the cap, so its part includes whatever else hit the whole city at that time.
+    """
     warehouse = Warehouse.open(spark, data_dir, settings)
     return rent_cap_effect(
         warehouse["rent_by_area_quarter"],

@@ -37,7 +37,10 @@ def stream_area_kpis(spark: SparkSession, data_dir: str, *, target: str | None =
 def stream_licence_alerts(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """An alert for each arriving listing that is irregular under the registry then in force."""
+    """An alert for each arriving listing that is irregular under the registry then in force.
+
+    Each load of a listing is judged anew; its exact copies alert once.
+    """
     return _backfilled("licence_alerts", spark, data_dir, target, settings)
 
 

@@ -27,7 +27,11 @@ FIRST_INCREMENTAL_RUN = datetime(2026, 4, 1)
 def quarterly_refresh(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The scheduled run from landed files to the area indicators; returns the refreshed mart."""
+    """The scheduled run from landed files to the area indicators; returns the refreshed mart.
+
+    It loads every landed source, rebuilds and checks every table and grades freshness. A failed
+    step is retried, a stopped run is resumed, and a second run on the same `target` is refused.
+    """
     inputs, store = TableStore(spark, data_dir), TableStore.at_or_scratch(spark, target)
     lookups = {} if inputs.is_same_as(store) else {MAPPING: read_input(inputs, MAPPING)}
     refresh(store, landed_in(inputs), lookups, settings, start_from=inputs)
@@ -42,7 +46,10 @@ def build_warehouse(
     settings: Settings = DEFAULTS,
     only: str | None = None,
 ) -> DataFrame:
-    """Build and check all tables, or `only` one; returns each table's row count."""
+    """Build and check all tables, or `only` one; returns each table's row count.
+
+    Failed checks go to the stored quality report and stop nothing.
+    """
     store = TableStore.at_or_scratch(spark, target)
     warehouse = Warehouse(TableStore(spark, data_dir), settings, built=store if only else None)
     counts = [(outcome.table, outcome.row_count) for outcome in build(warehouse, store, only=only)]
@@ -52,7 +59,11 @@ def build_warehouse(
 def gated_build(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build with the checks as gates; returns whether each table is ok, warned, failed or skipped."""
+    """Build with the checks as gates; returns each table as ok, warned, failed or skipped.
+
+    Whatever depends on a failed table is skipped and keeps its earlier version, so a bad delivery
+    does not reach the mart. Warnings block nothing.
+    """
     warehouse = Warehouse.from_raw(spark, data_dir, settings)
     outcomes = build(warehouse, TableStore.at_or_scratch(spark, target), gated=True)
     return summary_frame(
@@ -63,12 +74,15 @@ def gated_build(
 
 
 def stage_listings(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """The raw listings, typed. Rows with an unreadable id are stored aside and logged."""
+    """The raw listings, typed. Rows with an unreadable id are stored aside and logged.
+
+    Any other unreadable cell becomes null. Repeated rows stay, for the checks to find.
+    """
     return _staged_with_rejects("stage_listings", spark, data_dir, target)
 
 
 def stage_calendar(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """The raw day calendar, typed. Rows with an unreadable id or day are stored aside and logged."""
+    """The raw day calendar, typed. Rows with an unreadable id or day are set aside and logged."""
     return _staged_with_rejects("stage_calendar", spark, data_dir, target)
 
 
@@ -80,7 +94,10 @@ def stage_rent(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAU
 def stage_registry(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The raw licence registry, typed and without its filler rows."""
+    """The raw licence registry, typed and without its filler rows.
+
+    A row has a licence number only if its whole licence cell is one.
+    """
     return Warehouse.from_raw(spark, data_dir, settings)["stage_registry"]
 
 
@@ -90,7 +107,11 @@ def stage_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of an area's name in the registry, and the official area it matches."""
+    """Each spelling of an area's name in the registry, and the official area it matches.
+
+    Case, accents and punctuation are ignored, and '?' or '.' stands for a lost letter. More than
+    one of `candidates` marks an ambiguous spelling; the lowest area id is then taken.
+    """
     warehouse = Warehouse.from_raw(spark, data_dir)
     return registry.area_name_matches(warehouse["stage_registry"], warehouse["area_mapping"])
 
@@ -105,7 +126,10 @@ def registry_located(
 def registry_as_of(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The registry edition in force on each listing snapshot's date."""
+    """The registry edition in force on each listing snapshot's date.
+
+    That is the latest one on or before the date that prints licence numbers, or null.
+    """
     warehouse = Warehouse.from_raw(spark, data_dir, settings)
     as_of = registry.registry_as_of(warehouse["stage_listings"], warehouse["stage_registry"])
     return as_of.drop("numbered_rows")
@@ -121,14 +145,21 @@ def dim_geography(
 def dim_property_type(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Store the dimension of property and room types, and prove its hashed ids unique."""
+    """Store the dimension of property and room types, and prove its hashed ids unique.
+
+    An id depends on its pair of types alone, so facts stay valid across rebuilds.
+    """
     dimension = _stored("dim_property_type", spark, data_dir, target)
     require_key(dimension, "dim_property_type", "property_type_id")
     return dimension
 
 
 def listing_facts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Store the listing fact in full: one row per listing and snapshot."""
+    """Store the listing fact in full: one row per listing and snapshot.
+
+    Where a listing was loaded more than once, the latest load counts, whole. One whose
+    neighbourhood the mapping lacks stays, with the area ''.
+    """
     return _stored("listing_facts", spark, data_dir, target)
 
 
@@ -139,7 +170,11 @@ def listing_facts_incremental(
     target: str | None = None,
     first_run: datetime = FIRST_INCREMENTAL_RUN,
 ) -> DataFrame:
-    """The listing fact as incremental runs leave it: one at `first_run`, one now, and a repeat."""
+    """The listing fact as incremental runs leave it: one at `first_run`, one now, and a repeat.
+
+    A run adds only the snapshots newer than the stored ones, so rows that arrive late for those are
+    missing until a full refresh. `letwatch advance` makes a single run.
+    """
     warehouse, store = Warehouse.from_raw(spark, data_dir), TableStore.at_or_scratch(spark, target)
     extend_listing_facts(warehouse.loaded_before(first_run), store)
     extend_listing_facts(warehouse, store)
@@ -147,7 +182,11 @@ def listing_facts_incremental(
 
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot, what the incrementally loaded fact misses; tells when a full refresh is due."""
+    """Per snapshot, what the incrementally loaded fact misses; tells when a full refresh is due.
+
+    A full rebuild is compared with the fact stored in `data_dir` or, if there is none, with that of
+    `listing_facts_incremental`.
+    """
     full, kept = Warehouse.from_raw(spark, data_dir), Warehouse.open(spark, data_dir)
     stored = kept[FACTS] if kept.is_built(FACTS) else listing_facts_incremental(spark, data_dir)
     return listings.fact_drift(full[FACTS], stored)
@@ -164,7 +203,10 @@ def latest_snapshot(
 def listing_history_replay(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Store the version history of all listings, rebuilt from every snapshot."""
+    """Store the version history of all listings, rebuilt from every snapshot.
+
+    A change of price, room type or yearly availability opens a version. Absence closes none.
+    """
     return _stored("listing_history_replay", spark, data_dir, target)
 
 
@@ -185,7 +227,10 @@ def listing_history_merge(
 
 
 def price_changes(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Store every change of a listing's nightly price."""
+    """Store every change of a listing's nightly price.
+
+    A price is compared with the last one known, so a snapshot without prices hides no change.
+    """
     return _stored("price_changes", spark, data_dir, target)
 
 
@@ -206,14 +251,20 @@ def rent_by_district_quarter(
 def registry_licences(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store one row per registry edition and licence number."""
+    """Store one row per registry edition and licence number.
+
+    This is the table that declared numbers are looked up in. Several case files can share a number.
+    """
     return _stored("registry_licences", spark, data_dir, target, settings)
 
 
 def registry_by_area(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the case files, licences and bed places of each area and edition."""
+    """Store the case files, licences and bed places of each area and edition.
+
+    Case files can be counted in every edition; licences and places only where they are printed.
+    """
     return _stored("registry_by_area", spark, data_dir, target, settings)
 
 
@@ -227,14 +278,22 @@ def dwellings_by_district(
 def listing_licence_checks(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store every declared licence, verified against the edition in force on its snapshot."""
+    """Store every declared licence, verified against the edition in force on its snapshot.
+
+    One row per listing and snapshot tells whether its number is registered, whether in the same
+    area and how far away, and how many listings and hosts share it.
+    """
     return _stored("listing_licence_checks", spark, data_dir, target, settings)
 
 
 def area_quarter_mart(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store short-let supply beside residential rent per area and quarter, with their changes."""
+    """Store short-let supply beside residential rent per area and quarter, with their changes.
+
+    An area has a row for each quarter with listings or a rent. A change is the difference from its
+    previous row, even across a gap.
+    """
     return _stored("area_quarter_mart", spark, data_dir, target, settings)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from letwatch.operators.lookups import with_lookup
 from letwatch.session import shuffle_partitions
 from letwatch.sources import unpack
 from letwatch.sources.columns import columns_for
@@ -20,7 +21,8 @@ from letwatch.sources.columns import columns_for
 # The raw table that each kind of file is loaded into.
 TABLE_OF_KIND = {"listings": "listings", "calendar": "listing_calendar"}
 # From this compressed size on, a file's records are handed to other tasks to store.
-HUGE_FILE_BYTES = 2 << 20
+HUGE_FILE_BYTES = 8 << 20
+_BLOCK_RECORDS = 10_000
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -48,19 +50,26 @@ def read_records(
     for column in columns.values():
         record.add(column, "string")
 
-    def records_of(chosen: DataFrame, spread_over: int | None = None) -> DataFrame:
+    def records_of(chosen: DataFrame) -> DataFrame:
         described = chosen.select("file_id", "snapshot_date", "file_bytes")
-        return unpack.unpacked(
-            described, unpack.read_gzip_csv, record, spread_over=spread_over, names=list(columns)
-        )
-
-    unreadable, is_huge = F.col("error").isNotNull(), F.col("file_size") >= huge_file_bytes
-    usual = records_of(files.join(inspected.where(unreadable | is_huge), "file_id", "left_anti"))
-    huge = inspected.where(is_huge & ~unreadable)
-    if huge.isEmpty():
-        return usual
+        return unpack.unpacked(described, unpack.read_gzip_csv, record, names=list(columns))
+
+    unreadable_files, huge_files = inspected.agg(
+        F.count("error"), F.count_if(F.col("file_size") >= huge_file_bytes)
+    ).first()
+    if unreadable_files:
+        errors = inspected.select("file_id", "error").dropna()
+        files = with_lookup(
+            files, errors, ["file_id"], spread_by="file_id", lookup_size=unreadable_files
+        ).where(F.col("error").isNull())
+    if not huge_files:
+        return records_of(files)
+
+    is_huge = F.length("file_bytes") >= huge_file_bytes
+    block = ["file_id", F.floor(F.col("record_no") / _BLOCK_RECORDS)]
     tasks = shuffle_partitions(files.sparkSession)
-    return usual.union(records_of(files.join(huge, "file_id", "semi"), spread_over=tasks))
+    dealt_out = records_of(files.where(is_huge)).repartition(tasks, *block)
+    return records_of(files.where(~is_huge)).union(dealt_out)
 
 
 def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -50,30 +50,13 @@ _UNREADABLE = (
 
 
 def unpacked(
-    files: DataFrame,
-    reader: Callable[..., Batches],
-    adds: StructType,
-    *,
-    spread_over: int | None = None,
-    **options: object,
+    files: DataFrame, reader: Callable[..., Batches], adds: StructType, **options: object
 ) -> DataFrame:
-    """Replace the column `file_bytes` by those that one of the readers below `adds`.
-
-    With `spread_over`, the reader's output is shuffled to that many tasks in closed parcels, and
-    only there becomes rows. That leaves the task of a huge file a tenth of the work. The reader
-    must then keep files apart, so that a retried task packs the same parcels.
-    """
+    """Replace the column `file_bytes` by those that one of the readers below `adds`."""
     passed = files.drop("file_bytes")
-    files = files.select(*passed.columns, "file_bytes")
     schema = StructType(passed.schema.fields + adds.fields).toNullable()
     read = partial(reader, schema=to_arrow_schema(schema), **options)
-    if spread_over is None:
-        return files.mapInArrow(read, schema)
-    return (
-        files.mapInArrow(lambda batches: _as_parcels(read(batches)), "parcel binary")
-        .repartition(spread_over, "parcel")
-        .mapInArrow(partial(_from_parcels, schema=to_arrow_schema(schema)), schema)
-    )
+    return files.select(*passed.columns, "file_bytes").mapInArrow(read, schema)
 
 
 def inspect_gzip_csv(batches: Batches, schema: pa.Schema) -> Batches:
@@ -110,7 +93,11 @@ def read_line_blocks(
 
 
 def _files(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
+    """The task's files, which are one scan split's worth, all received before any is unpacked.
+
+    The worker's socket can stall for good if it fills up in both directions at once.
+    """
+    for batch in list(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
@@ -119,19 +106,6 @@ def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _as_parcels(batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            parcel = batch.slice(start, _ROWS_PER_BATCH).serialize()
-            yield pa.record_batch({"parcel": [parcel.to_pybytes()]})
-
-
-def _from_parcels(batches: Batches, schema: pa.Schema) -> Batches:
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            yield pa.ipc.read_record_batch(pa.py_buffer(parcel.as_py()), schema)
-
-
 def _is_large(data: bytes) -> bool:
     return len(data) >= LARGE_FILE_BYTES
 
