@@ -169,3 +169,15 @@ def inspection_worklist(snapshot: DataFrame, mapping: DataFrame, rules: Rules) -
             "district_id",
         )
     )
+
+
+def over_capacity_listings(snapshot: DataFrame) -> DataFrame:
+    """The verified listings that take more guests than their licence has bed places.
+
+    No dwelling is licensed for nobody, so 0 places are taken to be unknown.
+    """
+    guests, places = F.col("accommodates"), F.col("registered_places")
+    listed = ["listing_id", "licence_number", "host_id", "area_id"]
+    return snapshot.where((places > 0) & (guests > places)).select(
+        *listed, guests, places, (guests - places).alias("excess_guests")
+    )

@@ -12,7 +12,7 @@ from letwatch.functions.text import NO_VALUE, display_number, html_escape
 from letwatch.operators.containment import with_containing_zone
 from letwatch.operators.dimensions import districts
 from letwatch.operators.licences import SHARING, licence_label, with_sharing
-from letwatch.operators.listings import FACT_KEY
+from letwatch.operators.listings import FACT_KEY, UNMAPPED
 from letwatch.operators.lookups import with_group_size
 from letwatch.operators.timeline import on_date
 from letwatch.session import materialize
@@ -128,10 +128,7 @@ def rent_choropleth(outlines: DataFrame, zone_rents: DataFrame) -> DataFrame:
 
 def listing_boundary_check(facts: DataFrame, polygons: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per listing and snapshot: the area it lies in, and whether that is the one it names."""
-    outlines = polygons.where(F.col("layer") == "area").join(
-        mapping.select(F.col("area_code").alias("code"), F.col("area_id").alias("zone")), "code"
-    )
-    return with_containing_zone(facts, outlines, "listing_id").select(
+    return _located(facts, polygons, mapping).select(
         *FACT_KEY,
         "area_id",
         F.col("zone").alias("located_area_id"),
@@ -139,6 +136,37 @@ def listing_boundary_check(facts: DataFrame, polygons: DataFrame, mapping: DataF
     )
 
 
+def unmapped_name_suggestions(
+    facts: DataFrame, polygons: DataFrame, mapping: DataFrame
+) -> DataFrame:
+    """Per neighbourhood name that the mapping lacks, the area in which most of its rows lie.
+
+    Ties go to the lowest area id. `agreeing_share` is that area's share of the located rows.
+    """
+    unmapped = facts.where((F.col("area_id") == UNMAPPED) & (F.col("neighbourhood") != ""))
+    located = F.when(F.col("zone").isNotNull(), F.col("count"))
+    most_rows_first = F.when(located.isNotNull(), F.struct(-located, "zone"))
+    return (
+        _located(unmapped, polygons, mapping)
+        .groupBy("neighbourhood", "zone")
+        .count()
+        .groupBy("neighbourhood")
+        .agg(
+            F.sum("count").alias("fact_rows"),
+            F.min_by("zone", most_rows_first).alias("suggested_area_id"),
+            (F.max(located) / F.sum(located)).alias("agreeing_share"),
+        )
+    )
+
+
+def _located(facts: DataFrame, polygons: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add the mapped area that each listing lies in, as `zone`."""
+    outlines = polygons.where(F.col("layer") == "area").join(
+        mapping.select(F.col("area_code").alias("code"), F.col("area_id").alias("zone")), "code"
+    )
+    return with_containing_zone(facts, outlines, "listing_id")
+
+
 def _breaks(zone_rents: DataFrame) -> DataFrame:
     """An exact percentile holds its values in memory; the mapping bounds their number."""
     quantiles = [step / RENT_CLASSES for step in range(RENT_CLASSES + 1)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions.measures import percent
 from letwatch.operators.listings import FACT_KEY, UNMAPPED
-from letwatch.operators.timeline import appearances, latest_load, turnover
+from letwatch.operators.timeline import appearances, latest_load, turnover, with_exits
 from letwatch.settings import Rules
 
 # A case file that enters the registry this many years after it was filed is an old filing.
@@ -41,6 +44,29 @@ def listing_churn(listings: DataFrame) -> DataFrame:
     )
 
 
+def exits_by_host_size(facts: DataFrame, snapshots: Sequence[date], rules: Rules) -> DataFrame:
+    """Per snapshot and size of host: the listings, and how many are gone by the next snapshot."""
+    portfolio = F.col("portfolio")
+    host_size = (
+        F.when(F.col("host_id").isNull(), "unknown")
+        .when(portfolio >= rules.large_host_listings, "large")
+        .when(portfolio > 1, "small")
+        .otherwise("single")
+    )
+    return (
+        with_exits(facts, snapshots)
+        .groupBy("snapshot_date", "host_id")
+        .agg(F.count("*").alias("portfolio"), F.count_if("exited").alias("gone"))
+        .groupBy("snapshot_date", host_size.alias("host_size"))
+        .agg(
+            F.count("host_id").alias("hosts"),
+            F.sum(portfolio).alias("listings"),
+            F.sum("gone").alias("exits"),
+            percent(F.sum("gone"), F.sum(portfolio)).alias("exit_pct"),
+        )
+    )
+
+
 def registry_turnover(staged_registry: DataFrame) -> DataFrame:
     """Per edition: case files that enter, return or leave, and newcomers filed long ago."""
     # A case file reads district-year-serial.

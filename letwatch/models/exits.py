@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.models.traits import band, fit_encoder, with_tokens
 from letwatch.operators.listings import FACT_KEY
 from letwatch.operators.lookups import with_group_size
-from letwatch.operators.timeline import distinct_dates
-from letwatch.session import materialize, summary_frame
+from letwatch.operators.timeline import distinct_dates, with_exits
+from letwatch.session import materialize
 from letwatch.settings import Rules
 
 TRAITS = ("category", "room_type", "free_days", "reviews", "host_size")
@@ -41,7 +40,8 @@ def predict_exits(categorised_facts: DataFrame, rules: Rules) -> DataFrame:
     )
     known = materialize(known, "traits")
     snapshots = distinct_dates(known)
-    observed = materialize(_observations(known, snapshots, rules), "exits")
+    observed = _observations(known, snapshots, rules)
+    observed = materialize(observed.select(*FACT_KEY, *TRAITS, "exited", "log_gap"), "exits")
     shown = [*FACT_KEY, "category", "exited"]
     if len(snapshots) < 3:
         return observed.where(F.lit(False)).select(*shown, F.lit(0.0).alias("exit_probability"))
@@ -64,19 +64,10 @@ def predict_exits(categorised_facts: DataFrame, rules: Rules) -> DataFrame:
 
 def _observations(known: DataFrame, snapshots: Sequence[date], rules: Rules) -> DataFrame:
     """The rows of all snapshots but the newest, with their traits and whether they `exited`."""
-    following = summary_frame(
-        known.sparkSession, pairwise(snapshots), "snapshot_date date, next_snapshot date"
-    )
-    in_order = Window.partitionBy("listing_id").orderBy("snapshot_date")
-    return (
-        with_group_size(known, ["snapshot_date", "host_id"], "portfolio", spread_by="listing_id")
-        .withColumn("host_size", band("portfolio", 1, 2, rules.large_host_listings))
-        .withColumn("next_seen", F.lead("snapshot_date").over(in_order))
-        .join(F.broadcast(following), "snapshot_date")
-        .select(
-            *FACT_KEY,
-            *TRAITS,
-            (~F.col("next_seen").eqNullSafe(F.col("next_snapshot"))).alias("exited"),
-            F.log(F.date_diff("next_snapshot", "snapshot_date") / HORIZON_DAYS).alias("log_gap"),
-        )
+    sized = with_group_size(known, ["snapshot_date", "host_id"], "hosted", spread_by="listing_id")
+    return with_exits(sized, snapshots).withColumns(
+        {
+            "host_size": band("hosted", 1, 2, rules.large_host_listings),
+            "log_gap": F.log(F.date_diff("next_snapshot", "snapshot_date") / HORIZON_DAYS),
+        }
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from letwatch.session import summary_frame
 from letwatch.sources.tables import LINEAGE_COLUMNS
 
 
@@ -73,6 +76,24 @@ def date_sequence(rows: DataFrame, column: str = "snapshot_date") -> DataFrame:
     )
 
 
+def with_exits(listings: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+    """Add the `next_snapshot`, and whether the listing `exited` before it.
+
+    `listings` has one row per listing and snapshot. Those of the newest snapshot, whose exits are
+    not known yet, are left out.
+    """
+    following = summary_frame(
+        listings.sparkSession, pairwise(snapshots), "snapshot_date date, next_snapshot date"
+    )
+    in_order = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    return (
+        listings.withColumn("next_seen", F.lead("snapshot_date").over(in_order))
+        .join(F.broadcast(following), "snapshot_date")
+        .withColumn("exited", ~F.col("next_seen").eqNullSafe(F.col("next_snapshot")))
+        .drop("next_seen")
+    )
+
+
 def turnover(appeared: DataFrame, column: str, **flags: Column) -> DataFrame:
     """Per date of `appearances`: the keys `present`, `first_entries`, `returned` and `exits`.
 

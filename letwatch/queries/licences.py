@@ -101,6 +101,17 @@ def inspection_worklist(
     )
 
 
+def over_capacity_listings(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The newest listings that take more guests than their licence has bed places.
+
+    Such a listing can be 'valid' by its category, which only asks whether the number is registered.
+    """
+    warehouse = Warehouse.open(spark, data_dir, settings).on_newest_snapshot()
+    return compliance.over_capacity_listings(warehouse.categories())
+
+
 def shared_licence_groups(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -81,3 +81,15 @@ def listing_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.listing_boundary_check(
         warehouse["listing_facts"], polygons, warehouse["area_mapping"]
     )
+
+
+def unmapped_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each neighbourhood name that the mapping lacks, the area where its listings lie.
+
+    When `check_mapping_coverage` fails, this tells whoever keeps the mapping what a name means.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    polygons = boundaries.read_polygons(warehouse["area_boundaries"])
+    return maps.unmapped_name_suggestions(
+        warehouse["listing_facts"], polygons, warehouse["area_mapping"]
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from letwatch.analysis import estimates, rents, scorecards, series, supply
 from letwatch.operators import listings
+from letwatch.operators.timeline import distinct_dates
 from letwatch.plans import report
 from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
@@ -55,6 +56,18 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.listing_churn(Warehouse.open(spark, data_dir).snapshots())
 
 
+def exits_by_host_size(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Who leaves the market: exit rates of hosts with one listing, a few or many, per snapshot.
+
+    It shows whether supply concentrates because private hosts give up.
+    """
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    snapshots = distinct_dates(warehouse.snapshots())
+    return supply.exits_by_host_size(warehouse["listing_facts"], snapshots, settings.rules)
+
+
 def area_month_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free nights per snapshot, area and coming month, from the day calendars."""
     warehouse = Warehouse.open(spark, data_dir)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from letwatch.queries import maps
 from tests import by_hand
-from tests.made_up import JUNE, listing
+from tests.made_up import JUNE, listing, outline
 from tests.support import assert_same_rows, read_table, sql_records, write_tables
 
 
@@ -51,9 +51,9 @@ def test_listings_lie_in_the_areas_that_trying_every_outline_finds(spark, data_d
     facts = sql_records("listing_facts", data_dir)
     positions = [(fact["longitude"], fact["latitude"]) for fact in facts]
     inside = [
-        (area_of[outline["code"]], by_hand.contains(outline["geometry"], positions))
-        for outline in outlines(data_dir).values()
-        if outline["layer"] == "area" and outline["code"] in area_of and outline["geometry"]
+        (area_of[shape["code"]], by_hand.contains(shape["geometry"], positions))
+        for shape in outlines(data_dir).values()
+        if shape["layer"] == "area" and shape["code"] in area_of and shape["geometry"]
     ]
     expected = []
     for number, fact in enumerate(facts):
@@ -63,6 +63,27 @@ def test_listings_lie_in_the_areas_that_trying_every_outline_finds(spark, data_d
     assert_same_rows(maps.listing_boundary_check(spark, data_dir), expected)
 
 
+def test_an_unmapped_name_is_placed_where_most_of_its_listings_lie(spark, tmp_path):
+    squares = [
+        outline(n, f"0{n}", f"POLYGON(({n} 41, {n + 1} 41, {n + 1} 42, {n} 42))") for n in (1, 2)
+    ]
+    longitudes = {
+        "Port": ["2.5", "2.6", "2.7", "1.5", "9", "9", "9", "9"],
+        "Border": ["2.5", "1.5"],
+        "Nowhere": ["9", None],
+        "Hill": ["1.5"],
+        "": ["1.5"],
+        None: ["1.5"],
+    }
+    placed = ((name, x) for name in longitudes for x in longitudes[name])
+    rows = [listing(n, neighbourhood_cleansed=p[0], longitude=p[1]) for n, p in enumerate(placed)]
+    tables = write_tables(tmp_path, listings=rows * 2, area_boundaries=squares)
+    assert_same_rows(
+        maps.unmapped_name_suggestions(spark, tables),
+        [("Port", 8, "A2", 0.75), ("Border", 2, "A1", 0.5), ("Nowhere", 2, None, None)],
+    )
+
+
 def test_exported_points_carry_their_display_texts(spark, data_dir, tmp_path):
     def shown(number, unit: str = "") -> str:
         return "—" if number is None else f"{round(number):,}{unit}"
