@@ -35,6 +35,7 @@ class UsageError(Exception):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("letwatch").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     try:
         args.command(args)

@@ -71,6 +71,7 @@ def build(
                 return False
         if table.key:
             warehouse.store(table.name, target)
+            log.info("stored %s", target.path(table.name))
         return True
 
     def check_table(table: Table) -> Outcome:

@@ -187,6 +187,7 @@ class Loader:
             *(F.sum(count).alias(count) for count in mended),
         ).first()
         where = self.store.path(name)
+        log.info("%s: replacing %d dates", table, len(summary.dates))
         if summary.rejected:
             log.error("%s: %d files were not loaded; see %s", table, summary.rejected, where)
         for count in mended:

@@ -67,6 +67,7 @@ def refresh(
                 _with_retries(name, step, first_retry_seconds)
                 finished.append(name)
                 journal.write({"finished": finished})
+                log.info("finished step '%s'", name)
 
 
 def _with_retries(name: str, step: Callable[[], None], first_retry_seconds: float) -> None:

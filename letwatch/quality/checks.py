@@ -3,15 +3,14 @@
 A check can list its `violations` for someone who has to mend them, and reduce them to a number of
 `failures` for the report. Null passes every check except `Required` and `Key`.
 
-Most checks need no more than a few counts. A table's rows are therefore counted once, by all that
-its checks are `counted_by`, and `failures` is an aggregate over those counts. Only the checks for
-repeats make a pass of their own.
+Every check works on the table's rows counted by some columns. Checks of one table therefore share a
+pass over it, and no value, however common, is shuffled more than once per task.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -42,17 +41,20 @@ class Check(ABC):
         """The column under test; '' for a check on several."""
         return getattr(self, "column", "")
 
+    @abstractmethod
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
+        """The values, by name, by which the table's rows have to be counted."""
+
+    @abstractmethod
+    def failures(self, tables: Tables) -> Column:
+        """Aggregate over those counts: the number of failures, where null means none."""
+
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
         """What is wrong, aggregated per offending value."""
 
-    def counted_by(self) -> dict[str, Column]:
-        """The columns that `failures` needs beside `row_count`."""
-        return {}
-
-    def failures(self, tables: Tables) -> Column:
-        """Aggregate: the number of failures, where null means none."""
-        return self.violations(tables).select(F.count("*")).scalar()
+    def _counts(self, tables: Tables) -> DataFrame:
+        return count_rows(tables[self.table], self.counted_by(tables))
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class RowCheck(Check):
     def fails(self) -> Column:
         """Whether a row fails."""
 
-    def counted_by(self) -> dict[str, Column]:
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
         return {self._verdict: self.fails()}
 
     def failures(self, tables: Tables) -> Column:
@@ -73,7 +75,8 @@ class RowCheck(Check):
 
     @property
     def _verdict(self) -> str:
-        return f"{self.column}_fails_{self.kind}_{self.severity}"
+        """A column name that no other check in the same pass has."""
+        return f"{self.column}_fails_{id(self)}"
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,9 @@ class InRange(RowCheck):
             .where(self.fails())
             .groupBy(*self.per, F.when(value < self.low, "below").otherwise("above").alias("side"))
             .agg(
-                row_count(), F.min(value).alias("least_value"), F.max(value).alias("greatest_value")
+                F.count("*").alias("row_count"),
+                F.min(value).alias("least_value"),
+                F.max(value).alias("greatest_value"),
             )
         )
 
@@ -121,16 +126,15 @@ class Accepted(Check):
     column: str
     values: tuple[str, ...]
 
-    def violations(self, tables: Tables) -> DataFrame:
-        others = tables[self.table].where(self._is_other())
-        return _value_counts(others, self.column).withColumnRenamed(self.column, "bad_value")
-
-    def counted_by(self) -> dict[str, Column]:
-        return {self.column: F.col(self.column)}
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
+        return _by_name(self.column)
 
     def failures(self, tables: Tables) -> Column:
         return F.count_distinct(F.when(self._is_other(), F.col(self.column)))
 
+    def violations(self, tables: Tables) -> DataFrame:
+        return self._counts(tables).where(self._is_other()).toDF("bad_value", "row_count")
+
     def _is_other(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
@@ -143,19 +147,16 @@ class Relationship(Check):
     column: str
     parent: str
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return (
-            _value_counts(tables[self.table], self.column)
-            .join(tables[self.parent], self.column, "left_anti")
-            .withColumnRenamed(self.column, "orphan_value")
-        )
-
-    def counted_by(self) -> dict[str, Column]:
-        return {self.column: F.col(self.column)}
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
+        return _by_name(self.column)
 
     def failures(self, tables: Tables) -> Column:
         return _rows_where(self._is_orphan(tables))
 
+    def violations(self, tables: Tables) -> DataFrame:
+        orphans = self._counts(tables).dropna().join(tables[self.parent], self.column, "left_anti")
+        return orphans.toDF("orphan_value", "row_count")
+
     def _is_orphan(self, tables: Tables) -> Column:
         value = F.col(self.column)
         has_parent = value.isin(tables[self.parent].select(self.column))
@@ -170,12 +171,21 @@ class Coverage(Relationship):
     kind = "coverage"
     tolerated_share: float
 
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
+        return _by_name("snapshot_date", self.column)
+
+    def failures(self, tables: Tables) -> Column:
+        newest = is_newest(tables[self.table])
+        share = F.try_divide(_rows_where(newest & self._is_orphan(tables)), _rows_where(newest))
+        return F.when(share > self.tolerated_share, 1)
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return self.measure(tables).where(~F.col("passed"))
+
     def measure(self, tables: Tables) -> DataFrame:
         """One row for the newest snapshot, whether it passes or not."""
         return (
-            on_date(tables[self.table])
-            .groupBy(*self.counted_by())
-            .agg(row_count())
+            count_rows(on_date(tables[self.table]), self.counted_by(tables))
             .groupBy("snapshot_date")
             .agg(
                 F.sum("row_count").alias("total_rows"),
@@ -185,67 +195,75 @@ class Coverage(Relationship):
             .withColumn("passed", F.col("unmapped_share") <= self.tolerated_share)
         )
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return self.measure(tables).where(~F.col("passed"))
 
-    def counted_by(self) -> dict[str, Column]:
-        return {name: F.col(name) for name in ("snapshot_date", self.column)}
+@dataclass(frozen=True)
+class RepeatCheck(Check):
+    """A check that needs the rows counted by exactly its key. Each offending key is one failure."""
+
+    @abstractmethod
+    def offends(self, tables: Tables) -> Column:
+        """Whether a key, with its `row_count`, fails."""
 
     def failures(self, tables: Tables) -> Column:
-        newest = is_newest(tables[self.table])
-        share = F.try_divide(_rows_where(newest & self._is_orphan(tables)), _rows_where(newest))
-        return F.when(share > self.tolerated_share, 1)
+        return F.count_if(self.offends(tables))
+
+    def violations(self, tables: Tables) -> DataFrame:
+        shown = [self.column_name] if self.column_name else list(self.counted_by(tables))
+        offending = self._counts(tables).where(self.offends(tables))
+        return offending.select(_as_text(shown).alias("key_value"), "row_count")
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(RepeatCheck):
     """No value occurs twice, in the whole table or only within its newest snapshot."""
 
     kind = "unique"
     column: str
     newest_snapshot_only: bool = False
 
-    def violations(self, tables: Tables) -> DataFrame:
-        rows = on_date(tables[self.table]) if self.newest_snapshot_only else tables[self.table]
-        return (
-            _value_counts(rows, self.column)
-            .where(F.col("row_count") > 1)
-            .select(F.col(self.column).cast("string").alias("key_value"), "row_count")
-        )
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
+        return _by_name(self.column, *(["snapshot_date"] if self.newest_snapshot_only else []))
+
+    def offends(self, tables: Tables) -> Column:
+        repeated = F.col(self.column).isNotNull() & (F.col("row_count") > 1)
+        return repeated & is_newest(tables[self.table]) if self.newest_snapshot_only else repeated
 
 
 @dataclass(frozen=True)
-class Grain(Check):
+class Grain(RepeatCheck):
     """No combination of the columns occurs twice, with null read as ''."""
 
     kind = "grain"
     columns: tuple[str, ...]
 
-    def violations(self, tables: Tables) -> DataFrame:
-        keys = tables[self.table].select(*self.columns)
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
         # Only text can make different keys read alike; other types are grouped as they are.
-        if any(data_type == "string" for _, data_type in keys.dtypes):
-            keys = keys.select(_key_text(keys.columns))
-        repeated = keys.groupBy(*keys.columns).agg(row_count()).where(F.col("row_count") > 1)
-        return repeated.select(_key_text(keys.columns), "row_count")
+        types = dict(tables[self.table].dtypes)
+        has_text = any(types[name] == "string" for name in self.columns)
+        return {"key_text": _as_text(self.columns)} if has_text else _by_name(*self.columns)
+
+    def offends(self, tables: Tables) -> Column:
+        return F.col("row_count") > 1
 
 
 @dataclass(frozen=True)
-class Key(Check):
+class Key(RepeatCheck):
     """The columns identify a row: none is null and no combination occurs twice."""
 
     kind = "key"
     columns: tuple[str, ...]
 
-    def violations(self, tables: Tables) -> DataFrame:
-        incomplete = reduce(or_, (F.col(name).isNull() for name in self.columns))
-        return (
-            tables[self.table]
-            .groupBy(*self.columns)
-            .agg(row_count())
-            .where(incomplete | (F.col("row_count") > 1))
-            .select(_key_text(self.columns), "row_count")
-        )
+    def counted_by(self, tables: Tables) -> dict[str, Column]:
+        return _by_name(*self.columns)
+
+    def offends(self, tables: Tables) -> Column:
+        return reduce(or_, map(F.isnull, self.columns), F.col("row_count") > 1)
+
+
+def count_rows(rows: DataFrame, by: Mapping[str, Column]) -> DataFrame:
+    """One row per combination of the named values, with its `row_count`."""
+    grouped = rows.groupBy(*(value.alias(name) for name, value in by.items()))
+    return grouped.agg(F.count("*").alias("row_count"))
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -258,18 +276,13 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def row_count() -> Column:
-    return F.count("*").alias("row_count")
+def _by_name(*columns: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in columns}
 
 
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(row_count())
-
-
-def _key_text(columns: Sequence[str]) -> Column:
-    parts = F.array(*(F.col(name).cast("string") for name in columns))
-    return F.array_join(parts, "|", "").alias("key_value")
+def _as_text(columns: Sequence[str]) -> Column:
+    return F.array_join(F.array(*(F.col(name).cast("string") for name in columns)), "|", "")

@@ -6,12 +6,12 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letwatch.quality.checks import Check, Key, Tables, row_count
+from letwatch.quality.checks import Check, Key, RepeatCheck, Tables, count_rows
 from letwatch.session import concurrently, summary_frame
 
 log = logging.getLogger(__name__)
@@ -39,10 +39,13 @@ class DataQualityError(Exception):
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Iterable[Check]) -> list[CheckResult]:
-    """Run the checks, one Spark query per table, and log those that fail."""
-    groups = by_table(checks).values()
-    per_table = concurrently(spark, lambda group: _run_on_one_table(tables, group), groups)
-    results = [result for group in per_table for result in group]
+    """Run the checks in as few passes over their tables as they allow, and log those that fail."""
+    passes = defaultdict(list)
+    for check in checks:
+        key = frozenset(check.counted_by(tables)) if isinstance(check, RepeatCheck) else None
+        passes[check.table, key].append(check)
+    per_pass = concurrently(spark, partial(_run_in_one_pass, tables), passes.values())
+    results = [result for found in per_pass for result in found]
     for result in results:
         if result.failures:
             log.log(logging.ERROR if result.status == "error" else logging.WARNING, "%s", result)
@@ -89,16 +92,9 @@ def by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
     return dict(groups)
 
 
-def _run_on_one_table(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
-    table = checks[0].table
-    if len({(check.kind, check.column_name, check.severity) for check in checks}) < len(checks):
-        raise ValueError(f"two checks on {table} have the same kind, column and severity")
-    columns = {name: value for check in checks for name, value in check.counted_by().items()}
-    checked_rows, *failures = (
-        tables[table]
-        .groupBy(*(value.alias(name) for name, value in columns.items()))
-        .agg(row_count())
-        .agg(F.sum("row_count"), *(check.failures(tables) for check in checks))
-        .first()
-    )
+def _run_in_one_pass(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
+    by = {name: value for check in checks for name, value in check.counted_by(tables).items()}
+    tallies = (check.failures(tables) for check in checks)
+    counts = count_rows(tables[checks[0].table], by)
+    checked_rows, *failures = counts.agg(F.sum("row_count"), *tallies).first()
     return [CheckResult(check, checked_rows or 0, n or 0) for check, n in zip(checks, failures)]

@@ -2,5 +2,5 @@
 
 Each takes `(spark, data_dir)` and returns a DataFrame. Those with parameters take `settings`. Those
 that store tables take a `target` folder and return what they stored; without one they write to a
-new folder in shared scratch space. No query writes to `data_dir`.
+new folder in shared scratch space. Nothing is written to `data_dir` unless it is the `target`.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, timedelta, timezone
 
 import pytest
@@ -46,13 +47,12 @@ def test_a_check_can_pass_and_can_fail(spark, check, sound, faulty, expected):
     assert failures(spark, check, faulty) == expected
 
 
-def test_a_column_can_have_one_range_that_warns_and_one_that_fails(spark):
+def test_several_ranges_on_one_column_are_judged_apart(spark):
     tables = {"t": spark.range(10)}
     narrow, wide = checks.InRange("t", "id", 2, severity="warn"), checks.InRange("t", "id", 1)
     results = run_checks(spark, tables, [narrow, wide])
     assert results == [CheckResult(narrow, 10, failures=2), CheckResult(wide, 10, failures=1)]
-    with pytest.raises(ValueError, match="same kind, column and severity"):
-        run_checks(spark, tables, [wide, checks.InRange("t", "id", 5)])
+    assert [r.failures for r in run_checks(spark, tables, [wide, replace(wide, low=5)])] == [1, 5]
 
 
 def test_errors_fail_a_run_and_warnings_do_not():
