@@ -92,19 +92,22 @@ def registry_by_area(located: DataFrame) -> DataFrame:
     )
 
 
-def registry_as_of(listings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per snapshot date, the latest `edition` on or before it that prints licence numbers.
+def numbered_editions(registry: DataFrame) -> DataFrame:
+    """One row per edition that prints licence numbers, with its count of `numbered_rows`."""
+    numbered = registry.where(F.col("licence_number").isNotNull())
+    return numbered.groupBy("edition").agg(F.count("*").alias("numbered_rows"))
+
+
+def registry_as_of(listings: DataFrame, editions: DataFrame) -> DataFrame:
+    """Per snapshot date, the latest of the `numbered_editions` on or before it.
 
     The whole edition is chosen, not each licence's latest row, so a revoked licence is not found.
-    `numbered_rows` counts that edition's rows with a number. Both tables are first reduced to one
-    row per date, so the dates are all that is compared.
+    Both sides have one row per date, so dates are all that is gathered and compared.
     """
-    numbered = registry.where(F.col("licence_number").isNotNull()).select("edition")
     dates = (
         listings.select("snapshot_date")
-        .unionByName(numbered, allowMissingColumns=True)
-        .groupBy("snapshot_date", "edition")
-        .agg(F.count("*").alias("numbered_rows"))
+        .distinct()
+        .unionByName(editions, allowMissingColumns=True)
         .agg(
             F.collect_list("snapshot_date").alias("snapshots"),
             F.collect_list(F.struct("edition", "numbered_rows")).alias("editions"),
@@ -118,7 +121,7 @@ def registry_as_of(listings: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def editions_in_force(listings: DataFrame, registry: DataFrame) -> DataFrame:
+def editions_in_force(listings: DataFrame, editions: DataFrame) -> DataFrame:
     """`registry_as_of` computed now, so that later plans can name the editions they read."""
-    as_of = registry_as_of(listings, registry)
+    as_of = registry_as_of(listings, editions)
     return summary_frame(as_of.sparkSession, as_of.collect(), as_of.schema)

@@ -115,7 +115,7 @@ def _listing_columns() -> tuple[Column, ...]:
     """Nearly every job starts from these expressions, which take a noticeable time to build."""
 
     def typed(reading: Callable[[Column], Column], *names: str) -> list[Column]:
-        return [reading(F.col(name)).alias(name) for name in names]
+        return [_compiled_apart(reading(F.col(name))).alias(name) for name in names]
 
     return (
         F.col("id").try_cast("bigint").alias("listing_id"),
@@ -139,5 +139,14 @@ def _listing_columns() -> tuple[Column, ...]:
     )
 
 
+def _compiled_apart(value: Column) -> Column:
+    """The same value, mentioned twice, which makes Spark compute it once in a method of its own.
+
+    Twenty readings in one method take the JVM so long to optimise that the first few million rows
+    go at half speed.
+    """
+    return F.least(value, value)
+
+
 def _load_columns(raw: DataFrame) -> list[str]:
     return [*STAMP_COLUMNS, *(name for name in LINEAGE_COLUMNS if name in raw.columns)]

@@ -42,7 +42,7 @@ def market_report(warehouse: Warehouse, target: TableStore) -> dict[str, DataFra
         ],
     )
     declarations = licences.with_declaration(facts, city)
-    as_of = registry.editions_in_force(facts, numbers)
+    as_of = registry.editions_in_force(facts, registry.numbered_editions(numbers))
     judged = licences.with_category(licences.with_verification(declarations, numbers, as_of), rules)
     categories = materialize(judged.select(*FACT_KEY, "area_id", "category", "irregular"), "report")
     shared = sharing.shared_licence_groups(on_date(declarations), rules)

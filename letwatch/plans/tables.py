@@ -153,8 +153,9 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
 def shared_views(settings: Settings) -> list[Table]:
     """Steps that several tables or analyses have in common, and that no build reports on."""
     return [
+        Table("numbered_editions", registry.numbered_editions, ("stage_registry",)),
         # The raw listings have every snapshot date that the staged ones have, and need no parsing.
-        Table("editions_in_force", registry.editions_in_force, ("listings", "stage_registry")),
+        Table("editions_in_force", registry.editions_in_force, ("listings", "numbered_editions")),
         Table(
             "declarations",
             partial(licences.with_declaration, city=settings.city),

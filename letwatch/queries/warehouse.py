@@ -131,7 +131,7 @@ def registry_as_of(
     That is the latest one on or before the date that prints licence numbers, or null.
     """
     warehouse = Warehouse.from_raw(spark, data_dir, settings)
-    as_of = registry.registry_as_of(warehouse["stage_listings"], warehouse["stage_registry"])
+    as_of = registry.registry_as_of(warehouse["stage_listings"], warehouse["numbered_editions"])
     return as_of.drop("numbered_rows")
 
 

@@ -24,8 +24,8 @@ _LOGGED = ["area_id", "licence_number", "edition", "category"]
 class LicenceAlerts(StreamingJob):
     """One alert per load of a listing that is irregular under the edition in force.
 
-    Copies are recognised in the log itself, so the job keeps no state and no row is too late. The
-    registry is prepared once, when the job starts.
+    Copies are recognised in the log itself, so the job keeps no state and no row is too late. A
+    batch reads only the editions that are in force on its snapshots.
     """
 
     NAME = "licence_alerts"
@@ -33,11 +33,12 @@ class LicenceAlerts(StreamingJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         settings, mapping = self.warehouse.settings, self.warehouse["area_mapping"]
-        registry = materialize(self.warehouse["registry_licences"], "registry")
+        registry = self.warehouse["registry_licences"]
+        editions = materialize(self.warehouse["numbered_editions"], "editions")
 
         def log_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                as_of = editions_in_force(batch, registry)
+                as_of = editions_in_force(batch, editions)
                 judged = with_category(with_verification(batch, registry, as_of), settings.rules)
                 snapshots = [row.snapshot_date for row in as_of.collect()]
                 self._append(judged.where("irregular").select(*_KEY, *_LOGGED), snapshots, batch_id)
