@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from letwatch.analysis.sharing import shared_licence_groups
 from letwatch.functions.measures import percent, value_on
+from letwatch.operators.dimensions import with_mapped
 from letwatch.operators.licences import CATEGORIES, NATIONAL_NON_TOURIST, is_impossible_number
 from letwatch.operators.listings import UNMAPPED
 from letwatch.operators.lookups import with_group_size, with_lookup
@@ -155,9 +156,9 @@ def inspection_worklist(snapshot: DataFrame, mapping: DataFrame, rules: Rules) -
         .select(*listed, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+    counted = with_group_size(flagged, ["host_id"], "host_flagged", spread_by="listing_id")
     return (
-        with_group_size(flagged, ["host_id"], "host_flagged", spread_by="listing_id")
-        .join(mapping.select("area_id", "district_id"), "area_id", "left")
+        with_mapped(counted, mapping, "area_id", "district_id")
         .fillna({"district_id": UNMAPPED})
         .select(
             "listing_id",

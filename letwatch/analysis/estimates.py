@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letwatch.operators.dimensions import with_mapped
 from letwatch.operators.listings import UNMAPPED, snapshot_quarter
 
 # 2^14 registers give a standard error of 0.8 %.
@@ -31,7 +32,7 @@ def approx_distinct_supply(staged_listings: DataFrame, mapping: DataFrame) -> Da
         territory("city", F.lit("")),
     )
     return (
-        staged_listings.join(mapping, "neighbourhood", "left")
+        with_mapped(staged_listings, mapping, "neighbourhood", "area_id", "district_id")
         .fillna(UNMAPPED, ["area_id", "district_id"])
         .groupBy(snapshot_quarter(), "area_id", "district_id")
         .agg(

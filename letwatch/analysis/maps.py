@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from letwatch.functions.json_text import KEEP_NULLS, geojson_feature
 from letwatch.functions.text import NO_VALUE, display_number, html_escape
 from letwatch.operators.containment import with_containing_zone
-from letwatch.operators.dimensions import districts
+from letwatch.operators.dimensions import districts, with_mapped
 from letwatch.operators.licences import SHARING, licence_label, with_sharing
 from letwatch.operators.listings import FACT_KEY, UNMAPPED
 from letwatch.operators.lookups import with_group_size
@@ -38,8 +38,8 @@ def listing_map_detail(snapshot: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     hosted = ["host_id", "host_listings"]
     return (
-        counted.where(F.col("latitude").isNotNull())
-        .join(mapping.select("area_id", "area_label"), "area_id", "left")
+        with_mapped(counted, mapping, "area_id", "area_label")
+        .where(F.col("latitude").isNotNull())
         .fillna({"area_label": ""})
         .select(*placed, "area_label", *offered, *found, *SHARING, *hosted, "category")
     )

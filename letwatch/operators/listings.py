@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.dimensions import property_type_id
+from letwatch.operators.dimensions import property_type_id, with_mapped
 from letwatch.operators.timeline import latest_load
 
 # The room types that listings are published with.
@@ -39,8 +39,7 @@ def current_listings(staged: DataFrame) -> DataFrame:
 
 def with_area(listings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the `area_id` whose neighbourhood name is exactly the listing's."""
-    areas = mapping.select("neighbourhood", "area_id")
-    return listings.join(areas, "neighbourhood", "left").fillna({"area_id": UNMAPPED})
+    return with_mapped(listings, mapping, "neighbourhood", "area_id").fillna({"area_id": UNMAPPED})
 
 
 def listing_facts(staged: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.functions.text import ascii_skeleton
+from letwatch.operators.dimensions import with_mapped
 from letwatch.operators.lookups import with_lookup
 from letwatch.session import summary_frame
 
@@ -40,18 +41,17 @@ def area_name_matches(staged_registry: DataFrame, mapping: DataFrame) -> DataFra
 
 def registry_located(staged_registry: DataFrame, mapping: DataFrame) -> DataFrame:
     """Give each row its area: by official code, else by name, else none."""
-    by_code = mapping.select("area_code", F.col("area_id").alias("coded_area"))
     by_name = (
         area_name_matches(staged_registry, mapping)
         .where(F.col("candidates") > 0)
         .select("area_name", F.col("area_id").alias("named_area"))
     )
-    coded = staged_registry.join(by_code, "area_code", "left")
+    coded = with_mapped(staged_registry, mapping, "area_code", "area_id")
     named = with_lookup(coded, by_name, ["area_name"], spread_by="case_file", usually_few=True)
     return named.select(
         "case_file",
         "edition",
-        F.coalesce("coded_area", "named_area").alias("area_id"),
+        F.coalesce("area_id", "named_area").alias("area_id"),
         "licence_text",
         "licence_number",
         "places",

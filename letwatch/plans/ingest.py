@@ -65,7 +65,7 @@ def create_raw_tables(store: TableStore, copied_from: TableStore | None = None)
 
     def create(name: str) -> None:
         layout = BY_DATE_AND_STATISTIC if name == "rent_stats" else BY_DATE
-        if copied_from and copied_from.has(name):
+        if copied_from and copied_from.has(name) and not copied_from.is_same_as(store):
             store.replace(name, copied_from.read(name), layout)
         else:
             store.replace(name, summary_frame(store.spark, [], SCHEMAS[name]), layout)
@@ -113,6 +113,7 @@ class Loader:
         )
 
     def load_snapshots(self, files: DataFrame, kind: str) -> None:
+        """Load the gzip CSV files of one `kind`, 'listings' or 'calendar'."""
         table = snapshot_files.TABLE_OF_KIND[kind]
         of_kind = files.where(F.col("file_kind") == kind)
         inspected, dates = self._report(table, snapshot_files.inspect_files(of_kind))
@@ -120,10 +121,12 @@ class Loader:
         self._replace_dates(table, rows, dates)
 
     def load_maps(self, maps: DataFrame) -> None:
+        """Load the outlines in the snapshots' GeoJSON maps."""
         _, dates = self._report("neighbourhoods", neighbourhood_maps.inspect_maps(maps))
         self._replace_dates("neighbourhoods", neighbourhood_maps.read_outlines(maps), dates)
 
     def load_registry(self, files: DataFrame) -> None:
+        """Load the registry's files, which are unpacked once for both the report and the rows."""
         table = "licence_registry"
         with cached(registry_files.with_headers(registry_files.line_blocks(files))) as blocks:
             _, dates = self._report(table, registry_files.repair_audit(blocks, self.city))
@@ -131,6 +134,7 @@ class Loader:
             self._replace_dates(table, rows, dates)
 
     def load_dwellings(self, sheets: DataFrame) -> None:
+        """Load the dwelling sheets whose names give a period."""
         table = "tourist_dwellings"
         _, dates = self._report(table, dwelling_sheets.inspect_sheets(sheets))
         rows = dwelling_sheets.read_records(sheets, self.known_columns(table))

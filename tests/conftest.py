@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from letwatch.queries.warehouse import build_warehouse
 from letwatch.session import build_session
 from letwatch.sinks.store import TableStore
 from tests.odd_tables import odd_tables
@@ -47,6 +48,14 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def built_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables with the star schema stored beside them, as in a store that is in use."""
+    folder = write_tables(tmp_path_factory.mktemp("built"), **odd_tables())
+    build_warehouse(spark, folder, target=folder)
+    return folder
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from letwatch.operators.history import HISTORY_COLUMNS, replay_history
 from letwatch.plans.incremental import FACTS, ListingHistory, extend_listing_facts
 from letwatch.plans.warehouse import Warehouse
+from letwatch.queries.warehouse import incremental_drift_audit, listing_facts
 from letwatch.sinks.store import TableStore
 from tests.made_up import DECEMBER, EARLY_MARCH, JUNE, MARCH, SEPTEMBER, at, listing
 from tests.support import assert_same_rows, rows_of, stopping, write_tables
@@ -38,6 +39,14 @@ def test_late_rows_wait_for_a_full_refresh_and_stored_files_stay(warehouse, stor
     assert len(keys(extend_listing_facts(warehouse, store, full_refresh=True))) == 5
 
 
+def test_the_audit_of_a_stored_fact_finds_what_was_loaded_since(spark, tmp_path):
+    stored = [listing(1), listing(2), listing(3, price=None)]
+    folder = write_tables(tmp_path, listings=stored)
+    listing_facts(spark, folder, target=folder)
+    write_tables(tmp_path, listings=[*stored, listing(2, loaded_at=at(JUNE), price=""), listing(4)])
+    assert rows_of(incremental_drift_audit(spark, folder)) == [(SEPTEMBER, 4, 3, 1, 1, True)]
+
+
 def test_a_run_that_committed_only_its_newest_snapshot_is_completed(warehouse, store):
     extend_listing_facts(warehouse.loaded_before(at(MARCH)), store)
     with stopping(TableStore, "replace_partitions"):

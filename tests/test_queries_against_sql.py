@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -12,6 +13,8 @@ from letwatch.queries.catalog import all_queries
 from tests.support import assert_same_rows, rows_of, sql_result
 
 STATED = sorted(set(all_queries()) & set(sql.names()))
+# Between them, these read every stored table that an analysis uses.
+ON_STORED_TABLES = ["market_report", "quality_report", "listing_map_detail", "top_seasonal_areas"]
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +32,13 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *product(STATED, ["sample_dir", "odd_dir", "empty_dir"]),
+        *product(ON_STORED_TABLES, ["built_dir"]),
+    ],
+)
 def test_query_gives_what_its_sql_states(request, results, name, tables):
     columns, rows = results[name, tables].result()
     stated_columns, stated_rows = sql_result(name, request.getfixturevalue(tables))
