@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -93,6 +93,8 @@ def _stream(args: Namespace) -> None:
     warehouse = Warehouse(store, args.settings, built=store)
     job = JOBS[args.job](TableStore(store.spark, f"{store.root}/live"), warehouse)
     job.catch_up(args.feed, args.files_per_batch)
+    if args.output:
+        job.read().write.parquet(args.output)
 
 
 def _store(args: Namespace) -> TableStore:
@@ -108,7 +110,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, *folders: str) -> ArgumentParser:
+    def command(name: str, action: Callable[[Namespace], None], *folders: str) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         for folder in folders:
@@ -125,6 +127,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "feed", "store")
     stream.add_argument("job", choices=JOBS, help="the table to keep, beneath <store>/live")
     stream.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
+    stream.add_argument("--output", help="a new folder for the current table as plain Parquet")
 
     run = command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="a name from `list`")

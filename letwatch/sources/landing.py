@@ -21,39 +21,35 @@ from letwatch.sources.tables import LOOKUP_TABLES, SCHEMAS
 
 
 def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables of landed files, for those subfolders of `root` that exist."""
-    name, content = F.col("file_name"), F.col("file_bytes")
+    """The tables of landed files, for those subfolders of `root` that exist.
+
+    Files are chosen by name before they are opened, so loading one source reads no other's bytes.
+    """
     day = casts.iso_day(F.split_part("path", F.lit("/"), F.lit(-2)))
-    kind = F.regexp_extract(name, r"\A(listings|calendar).*\.csv\.gz\z", 1)
-    shapes = {
-        "snapshot_files": (
-            "snapshots",
-            day.isNotNull() & (kind != ""),
-            {"file_kind": kind, "snapshot_date": day},
-        ),
-        "neighbourhood_maps": (
-            "snapshots",
-            day.isNotNull() & (name == "neighbourhoods.geojson"),
-            {"snapshot_date": day, "geojson": _text(content)},
-        ),
-        "registry_files": ("registry", F.lit(True), {"last_modified": F.col("modified")}),
-        "rent_cubes": (
-            "rent",
-            name.endswith(".json"),
-            {
-                "cube_id": F.col("file_id"),
-                "stat_id": F.regexp_extract(name, r"\A[^_.]*", 0),
-                "fetched_at": F.col("modified"),
-                "payload": _text(content),
-            },
-        ),
-        "dwelling_sheets": ("dwellings", name.endswith(".csv"), {"sheet_text": _text(content)}),
+    text = _text(F.col("file_bytes"))
+    cube = {
+        "cube_id": F.col("file_id"),
+        "stat_id": F.regexp_extract("file_name", r"\A[^_.]*", 0),
+        "fetched_at": F.col("last_modified"),
+        "payload": text,
     }
+    # Per kind of file: its table, its subfolder, its name, and the columns that it is given.
+    kinds = [
+        ("snapshot_files", "snapshots", "listings*.csv.gz", {"file_kind": F.lit("listings")}),
+        ("snapshot_files", "snapshots", "calendar*.csv.gz", {"file_kind": F.lit("calendar")}),
+        ("neighbourhood_maps", "snapshots", "neighbourhoods.geojson", {"geojson": text}),
+        ("registry_files", "registry", "*", {}),
+        ("rent_cubes", "rent", "*.json", cube),
+        ("dwelling_sheets", "dwellings", "*.csv", {"sheet_text": text}),
+    ]
     tables = {}
-    for table, (folder, wanted, columns) in shapes.items():
+    for table, folder, pattern, columns in kinds:
         if ControlFile(spark, f"{root}/{folder}").exists():
-            files = _files(spark, f"{root}/{folder}").where(wanted).withColumns(columns)
-            tables[table] = files.select(*StructType.fromDDL(SCHEMAS[table]).names)
+            files = _files(spark, f"{root}/{folder}", pattern).withColumns(columns)
+            if folder == "snapshots":
+                files = files.withColumn("snapshot_date", day).where(day.isNotNull())
+            files = files.select(*StructType.fromDDL(SCHEMAS[table]).names)
+            tables[table] = tables[table].union(files) if table in tables else files
     return tables
 
 
@@ -68,8 +64,8 @@ def landed_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     in_utc = F.timestamp_add(
         "SECOND", F.unix_seconds("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
     )
@@ -77,7 +73,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
         "path",
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        in_utc.alias("modified"),
+        in_utc.alias("last_modified"),
         F.col("content").alias("file_bytes"),
     )
 

@@ -159,7 +159,8 @@ class RegistryFile:
     def _mended(self, printed: list[str]) -> list[str]:
         names = [f"NOM_{name}" if name in ("DISTRICTE", "BARRI") else name for name in printed]
         if self.usual_width == len(names) + 1:
-            return "|".join(names).replace(" -".join(POSITION), "|".join(POSITION)).split("|")
+            parts = {" -".join(POSITION): POSITION}
+            return [part for name in names for part in parts.get(name, [name])]
         if self.usual_width == len(names) + 2 and LICENCE not in names and names[-2:] == POSITION:
             names[-2:-2] = [LICENCE, "NUMERO_PLACES"]
         return names
@@ -236,8 +237,14 @@ def wkt_geometry(wkt: str) -> dict | None:
     if not kind or not geometry:
         return None
     geometry["type"] = kind
-    found = [point for polygon in polygons_of(geometry) for ring in polygon for point in ring]
-    return geometry if all(isinstance(point, list) for point in found) else None
+    return geometry if _depths(polygons_of(geometry)) == {4} else None
+
+
+def _depths(nested: list | float) -> set[int]:
+    """How many lists deep the numbers lie."""
+    if not isinstance(nested, list):
+        return {0}
+    return {depth + 1 for item in nested for depth in _depths(item)}
 
 
 def polygons_of(geometry: dict) -> list:

@@ -196,6 +196,7 @@ def _boundaries() -> list[dict]:
         ("03", "POINT (2.1 41.4)"),
         ("03", "POLYGON ((2.1 41.4, 2.2))"),
         ("04", f"POLYGON ({west}"),
+        ("04", f"POLYGON (({west}))"),
         ("04", "POLYGON EMPTY"),
     ]
     areas = [made_up.outline(number, *shape) for number, shape in enumerate(shapes)]
@@ -257,6 +258,7 @@ def _registry_files() -> list[dict]:
         "N_EXPEDIENT,LONGITUD_X -LATITUD_Y\n2,2.1\n1,2.1,41.4",
         "N_EXPEDIENT,LONGITUD_X,LATITUD_Y\n" + "1,HUTB-1,4,2.1,41.4\n" * 251 + "2,2.1,41.4\n" * 300,
         "N_EXPEDIENT\n1,2,3",
+        "N_EXPEDIENT,LONGITUD_X -LATITUD_Y \n1,2.1,41.4",
     ]
     names = ["2025_4T.zip", "current.csv", "2021_5T.csv", "2019_1T"]
     return [

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from letwatch.cli import main
 from letwatch.plans.incremental import ListingHistory
 from letwatch.settings import Settings
-from letwatch.sources.landing import landed_lookups
+from letwatch.sources.landing import landed_lookups, landed_tables
 from letwatch.sources.tables import SCHEMAS
 from tests.made_up import JUNE, MAPPING, MARCH, PER_M2, csv_text, cube_text, listing, zipped
 from tests.support import arrow_table, rows_of, write_tables
@@ -65,12 +65,23 @@ def test_refresh_then_load_and_advance(spark, store, tmp_path):
     assert rows_of(ListingHistory(store).read(), "price", "valid_to") == [(80, JUNE), (90, None)]
 
 
+def test_loading_listings_opens_no_calendar(spark, tmp_path):
+    land_listing(tmp_path, MARCH, "$1.00")
+    land(tmp_path, f"snapshots/{MARCH}/calendar.csv.gz", "listing_id")
+    files = landed_tables(spark, str(tmp_path))["snapshot_files"]
+    assert rows_of(files, "file_kind") == [("calendar",), ("listings",)]
+    (opened,) = files.where("file_kind = 'listings'").inputFiles()
+    assert opened.endswith("listings.csv.gz")
+
+
 def test_a_stream_takes_in_what_has_arrived_since_its_last_run(spark, tmp_path):
     tables, feed = write_tables(tmp_path / "store"), tmp_path / "feed"
     feed.mkdir()
     for number in (1, 2):
         parquet.write_table(arrow_table("listings", [listing(number)]), feed / f"{number}.parquet")
-        assert main(["stream", str(feed), tables, "licence_alerts"]) == 0
+        output = str(tmp_path / f"alerts-{number}")
+        assert main(["stream", str(feed), tables, "licence_alerts", "--output", output]) == 0
+        assert spark.read.parquet(output).count() == number
     alerts = spark.read.parquet(f"{tables}/live/licence_alerts.parquet")
     assert rows_of(alerts, "listing_id", "batch_id") == [(1, 0), (2, 1)]
 
