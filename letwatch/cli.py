@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
@@ -57,7 +58,9 @@ def _run(args: Namespace) -> None:
     options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
     if surplus := sorted(options.keys() - inspect.signature(query).parameters.keys()):
         raise UsageError(f"{args.query} takes no --{surplus[0]}")
-    result = query(build_session(args.master), args.data_dir, **options)
+    spark = build_session(args.master)
+    with exclusive_run(TableStore(spark, args.target)) if args.target else nullcontext():
+        result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -36,6 +36,7 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,11 +44,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("letwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        # A stream cannot merge its partitions, and would run 200 tasks for every batch.
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

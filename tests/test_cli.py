@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from letwatch.cli import main
 from letwatch.plans.incremental import ListingHistory
+from letwatch.plans.run_lock import exclusive_run
 from letwatch.settings import Settings
 from letwatch.sources.landing import landed_lookups, landed_tables
 from letwatch.sources.tables import SCHEMAS
@@ -101,6 +102,12 @@ def test_failed_checks_and_misplaced_options_set_the_exit_status(odd_dir, store)
     assert main(["run", "listing_churn", odd_dir, "--strict"]) == 1
 
 
+def test_no_query_writes_to_a_store_that_another_run_holds(odd_dir, store):
+    with exclusive_run(store):
+        assert main(["run", "dim_geography", odd_dir, "--target", store.root]) == 1
+    assert not store.has("dim_geography")
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     assert all(len(line.split()) > 3 for line in capsys.readouterr().out.splitlines())
