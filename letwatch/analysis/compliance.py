@@ -118,7 +118,6 @@ def unregistered_licence_reasons(
         first_editions,
         ["licence_number"],
         spread_by="listing_id",
-        lookup_size=rules.highest_licence,
     )
     reason = (
         F.when(is_impossible_number(rules), "impossible")

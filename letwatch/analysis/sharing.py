@@ -84,7 +84,7 @@ def host_licence_networks(verified: DataFrame) -> DataFrame:
         components.withColumnRenamed("node", "host_id"),
         ["host_id"],
         spread_by="listing_id",
-        lookup_size=components.count(),
+        stored=True,
     ).withColumn("component", F.coalesce("component", "host_id"))
     networks = members.groupBy("component").agg(
         F.min("host_id").alias("network_id"),
@@ -114,7 +114,6 @@ def shared_licence_sites(verified: DataFrame, rules: Rules) -> DataFrame:
         with_group_size(sites, ["licence_number"], "licence_sites", spread_by="cluster"),
         site_key,
         spread_by="listing_id",
-        lookup_size=sites.count(),
     ).select("listing_id", "licence_number", "site_id", "site_listings", "licence_sites")
 
 

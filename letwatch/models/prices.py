@@ -44,9 +44,8 @@ def predict_prices(facts: DataFrame, rules: Rules) -> DataFrame:
     )
     profiles = with_tokens(materialize(profiles, "profiles"), traits)
     predictions = _with_prediction(profiles).select(*traits, "predicted_price")
-    return with_lookup(
-        rows, predictions, list(traits), spread_by="listing_id", lookup_size=profiles.count()
-    ).select(*FACT_KEY, "price", "held_out", "predicted_price")
+    predicted = with_lookup(rows, predictions, list(traits), spread_by="listing_id")
+    return predicted.select(*FACT_KEY, "price", "held_out", "predicted_price")
 
 
 def _with_prediction(profiles: DataFrame) -> DataFrame:

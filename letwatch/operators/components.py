@@ -3,37 +3,31 @@
 In each pass every node joins the neighbour, or itself, that a fresh hash ranks lowest. That shrinks
 any graph, long chains and hubs included, by a constant factor, so the passes are logarithmic in
 number and their total cost is linear (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). The last passes would be all overhead, so once the edges have been counted and
-found few, one task finishes them.
+analysis", 2020).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.operators.lookups import with_lookup
 from letwatch.session import materialize
 
-# Sixteen megabytes of node ids.
-ONE_TASK_EDGES = 1_000_000
 
-
-def connected_components(links: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the bigint pairs `a`, `b` a `component`, named after one of its nodes.
 
     A node that is only linked to itself is left out. The result is stored in scratch space.
     """
     edges = _simplified(links)
     passes: list[DataFrame] = []
-    while edges.count() > one_task_edges:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
         edges = _simplified(contracted(edges, leaders))
         passes.append(leaders)
 
-    components = materialize(_finish_in_one_task(edges), "components")
+    components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
         merged = _renamed(leaders, "component", components, spread_by="node")
         components = materialize(merged, "components")
@@ -65,26 +59,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by their component, if they have one. A hub is a hot key."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    joined = with_lookup(rows, names, [column], spread_by=spread_by, lookup_size=names.count())
+    joined = with_lookup(rows, names, [column], spread_by=spread_by, stored=True)
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    """Hook each node onto its lowest neighbour and follow the hooks, until no edge is left."""
-
-    def label(batches):
-        pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

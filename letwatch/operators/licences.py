@@ -102,7 +102,6 @@ def with_verification(
         in_force,
         key,
         spread_by="listing_id",
-        lookup_size=sum(sizes.values()),
     )
 
     positions = ("longitude", "latitude", "registered_longitude", "registered_latitude")

@@ -8,19 +8,25 @@ leave that share of the work to one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from letwatch.session import materialize, shuffle_partitions, summary_frame
 
-# The session setting that says up to how many rows a lookup is broadcast. Lookups hold a few
-# numbers and ids per row, so the default stands for about a hundred megabytes.
+# The session settings that say up to how many bytes in memory, and rows, a table is broadcast.
+BROADCAST_BYTES_SETTING = "spark.letwatch.broadcastBytes"
+BROADCAST_BYTES = 64 << 20
 BROADCAST_ROWS_SETTING = "spark.letwatch.broadcastRows"
 BROADCAST_ROWS = 2_000_000
 # Up to this many rows can stand in a plan as literals.
 FEW_ROWS = 10_000
 
+# Spark's row format gives every value a slot of this size, and stores longer content behind it.
+_SLOT_BYTES = 8
 # Several slices per partition even out the ones that hash to the same partition.
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 50_000
@@ -28,32 +34,54 @@ _MOST_SLICES = 50_000
 _COUNTERS_PER_SLICE = 16
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `table` is small enough to broadcast. It is read to find out, so it should be stored.
+
+    The size is that of the rows in memory. Parquet can be a hundred times smaller.
+    """
+    settings = table.sparkSession.conf
+    row_bytes = _bytes_of(F.struct("*"), table.schema)
+    rows, size = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    most_rows = int(settings.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    most_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return rows <= most_rows and size <= most_bytes
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, ready for a join on a key that is never hot, such as an id."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def with_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     *,
     spread_by: str,
-    lookup_size: int | None = None,
+    stored: bool = False,
     usually_few: bool = False,
 ) -> DataFrame:
     """Left-join `lookup`, which must be unique on `keys`, without overloading any task.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out by a hash of
-    `spread_by`, and that key's lookup row is copied to each share.
+    `spread_by`, that key's lookup row is copied to each share, and rows with a null key bypass the
+    join. Either way `rows` are computed once.
 
-    `lookup_size` is an upper bound on the lookup's rows. Without one, the lookup is computed now,
-    stored and counted. One that has `usually_few` rows is only stored if it turns out to have more.
+    The lookup is computed and stored now in order to be measured, unless it is `stored` already.
+    One that has `usually_few` rows is only stored if it turns out to have more.
     """
-    spark = rows.sparkSession
     if usually_few and len(few := lookup.take(FEW_ROWS + 1)) <= FEW_ROWS:
-        lookup, lookup_size = summary_frame(spark, few, lookup.schema), len(few)
-    if lookup_size is None:
+        literal = summary_frame(rows.sparkSession, few, lookup.schema)
+        return rows.join(F.broadcast(literal), list(keys), "left")
+    if not stored:
         lookup = materialize(lookup, "lookup")
-        lookup_size = lookup.count()
-    if lookup_size <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    return _salted_join(rows, lookup, keys, spread_by)
+
+    rows = materialize(rows, "probes")
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    joined = _salted_join(rows.where(has_key), lookup, keys, spread_by)
+    return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
 
 
 def with_group_size(
@@ -77,6 +105,19 @@ def with_group_size(
     )
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType(elementType=item_kind):
+            total = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, item_kind))
+            return F.coalesce(total, slot)
+    return slot
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:

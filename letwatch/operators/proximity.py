@@ -52,8 +52,7 @@ def with_clusters(points: DataFrame, point_id: str, group: str, radius_m: float)
         "box", F.coalesce("component", "sample_id").alias("cluster")
     )
     boxed = placed.select(point_id, group, grid.box_of_point(level=0).alias("box"))
-    clustered = with_lookup(boxed, clusters, ["box"], spread_by=point_id, lookup_size=cubes.count())
-    return clustered.drop("box")
+    return with_lookup(boxed, clusters, ["box"], spread_by=point_id).drop("box")
 
 
 class _Grid:

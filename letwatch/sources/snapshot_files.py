@@ -60,7 +60,7 @@ def read_records(
     if unreadable_files:
         errors = inspected.select("file_id", "error").dropna()
         files = with_lookup(
-            files, errors, ["file_id"], spread_by="file_id", lookup_size=unreadable_files
+            files, errors, ["file_id"], spread_by="file_id"
         ).where(F.col("error").isNull())
     if not huge_files:
         return records_of(files)

@@ -7,8 +7,6 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
-import pytest
-
 from letwatch.operators.components import connected_components
 from letwatch.operators.proximity import with_clusters
 from letwatch.queries import licences
@@ -73,14 +71,13 @@ def test_licence_sites(spark, data_dir):
     assert_same_rows(licences.shared_licence_sites(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 100, 1_000_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, one_task_edges):
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     draw = Random(1)
     chain = list(pairwise(draw.sample(range(300), 300)))
     hub = [(2**63 - 1, spoke) for spoke in range(1_000, 1_300)] * 2
     scattered = [(-draw.randrange(1, 400), -draw.randrange(1, 400)) for _ in range(200)]
     links = chain + hub + scattered + [(5_000, 5_000)]
-    found = connected_components(summary_frame(spark, links, "a bigint, b bigint"), one_task_edges)
+    found = connected_components(summary_frame(spark, links, "a bigint, b bigint"))
     expected = by_hand.groups({node for link in links for node in link}, links).values()
     assert partition(rows_of(found)) == {frozenset(group) for group in expected if len(group) > 1}
 
