@@ -11,15 +11,23 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letwatch.llm import corpus, exact_dedup, mixing, packing, simhash, token_files
+from letwatch.llm import corpus, exact_dedup, mixing, packing, simhash, substring_dedup, token_files
 from letwatch.llm.batches import Batches, values_of
+from letwatch.llm.embedding_dedup import Descent
+from letwatch.llm.language_model import LanguageModel
+from letwatch.llm.quality import QualityModel
 from letwatch.llm.tokenizing import Encoder
+from letwatch.llm.toxicity import ToxicityModel
 from letwatch.session import scratch_folder
 
 SOURCE_WEIGHTS = mixing.weights_in_turn((1, 2, 3))
+# The fold, and the number of folds, that each model never learns from and can be judged on.
+QUALITY_HOLD_OUT = (1, 3)
+TOXICITY_HOLD_OUT = (0, 5)
+LANGUAGE_MODEL_HOLD_OUT = (2, 7)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +69,62 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    return QualityModel.fit(docs, _training_labels(labels, "quality", QUALITY_HOLD_OUT))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = quality_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    return scores.select("doc_id", _held_out(QUALITY_HOLD_OUT), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the labelled examples nearest to it."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = _training_labels(read_table(spark, data_dir, "labels"), "toxic", TOXICITY_HOLD_OUT)
+    scores = ToxicityModel.fit(docs, labels).score(docs)
+    evidence = F.to_json("evidence").alias("evidence")
+    return scores.select("doc_id", _held_out(TOXICITY_HOLD_OUT), "score", "predicted", evidence)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near copies among the vectors with its label."""
+    found = Descent().near_duplicates(read_table(spark, data_dir, "embeddings"), within="label")
+    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others."""
+    cut = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(corpus.single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus, and under its unigrams."""
+    docs = read_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(docs.where(~corpus.in_fold(*LANGUAGE_MODEL_HOLD_OUT)))
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(LANGUAGE_MODEL_HOLD_OUT),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _held_out(hold_out: tuple[int, int]) -> Column:
+    return corpus.in_fold(*hold_out).alias("held_out")
+
+
+def _training_labels(labels: DataFrame, column: str, hold_out: tuple[int, int]) -> DataFrame:
+    return labels.where(~corpus.in_fold(*hold_out)).select("doc_id", F.col(column).alias("label"))
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     """Replace `token_ids` by `ids_crc32`, their checksum as little-endian 32-bit integers."""
 
