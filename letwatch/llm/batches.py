@@ -76,6 +76,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def translated(data: np.ndarray, table: bytes) -> np.ndarray:
+    """Each byte's entry in `table`. Indexing an array would first widen every byte to eight."""
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

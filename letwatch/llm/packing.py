@@ -36,7 +36,8 @@ def pack(docs: DataFrame, encoder: Encoder, sequence_length: int = 1024) -> Data
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
-    encoded = corpus.texts_of(docs).mapInArrow(partial(_encode, encoder=encoder), _ENCODED)
+    encode = partial(_encode, encoder=encoder.on_workers(docs.sparkSession))
+    encoded = corpus.texts_of(docs).mapInArrow(encode, _ENCODED)
     placed = with_position(materialize(encoded, "token-ids"), F.col("doc_tokens"))
 
     first, end = F.col("position"), F.col("position") + F.col("doc_tokens")

@@ -66,7 +66,7 @@ def write_token_files(
     task = partial(
         _write_shard,
         folder=target.uri(),
-        encoder=encoder,
+        encoder=encoder.on_workers(docs.sparkSession),
         length=sequence_length,
         rows=batch_sequences,
     )

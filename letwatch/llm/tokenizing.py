@@ -1,30 +1,38 @@
 """Texts to token ids with the `tokenizers` library, asking it once for each distinct word.
 
-A byte-level BPE never merges across white space that follows something else. So a text can be cut
-there, and its ids are those of its pieces, end to end. Most pieces repeat, and looking them up is
-several times as fast as encoding them again. Other kinds of tokenizer get whole texts.
+A byte-level BPE never merges across certain places, such as a space that follows a letter. So a
+text can be cut there, and its ids are those of its pieces, end to end. Most pieces repeat, and
+looking them up is many times as fast as encoding them. Other kinds of tokenizer get whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, pre_tokenizers
 
-from letwatch.llm.batches import Batches, binary_array, bounds_of, bytes_of, ranges, text_slices
+from letwatch.llm.batches import Batches, binary_array, bounds_of, bytes_of, text_slices, translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task remembers the ids of up to this many pieces, none longer than this many bytes.
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 400_000, 48
-_PIECES_AT_ONCE = 2_000
+# A worker remembers the ids of the first pieces that it meets, up to this many bytes of pieces.
+_REMEMBERED_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
+_PIECES_PER_CALL = 64
+
+_SPACES, _MARKS = " \n", ".,!?;:"
+_IS_SPACE = bytes(chr(byte) in _SPACES for byte in range(256))
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,7 @@ class Encoder:
 
     definition: str
     end_id: int = 0
+    memory: Broadcast | None = None
 
     @classmethod
     def from_file(cls, path: str | None = None, end_id: int = 0) -> Encoder:
@@ -40,77 +49,112 @@ class Encoder:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         return cls(file.read_text(encoding="utf-8"), end_id)
 
+    def on_workers(self, spark: SparkSession) -> Encoder:
+        """An encoder that remembers pieces from task to task, as workers keep broadcast values."""
+        return replace(self, memory=spark.sparkContext.broadcast({}))
+
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the batches, each with the ids of its column `text` and their bounds.
 
         No special tokens are added, except the end id after each text. The ids have the narrowest
         unsigned type that holds the vocabulary.
         """
+        memory = self.memory.value if self.memory else {}
+        if "lexicon" not in memory:
+            memory["lexicon"] = _Lexicon(self.definition, self.end_id)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            ids, bounds = memory["lexicon"].ids_of(batch["text"])
+            yield batch, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
+
+class _Lexicon:
+    """A tokenizer, the pieces that it has encoded, and the bytes of their ids."""
+
+    def __init__(self, definition: str, end_id: int):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        highest = max(self.end_id, *tokenizer.get_vocab().values())
-        id_type = np.dtype(np.uint16 if highest < 2**16 else np.uint32)
-        by_words = _splits_at_spaces(tokenizer)
-        remembered: dict[bytes, bytes] = {}
-
-        for batch in text_slices(batches):
-            data, text_bounds = bytes_of(batch["text"])
-            is_cut = _safe_cuts(data) if by_words else np.zeros(len(data) + 1, bool)
-            is_cut[text_bounds] = True
-            cuts = np.flatnonzero(is_cut)
-            pieces = binary_array(data, cuts).dictionary_encode()
-            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-            ids, id_bounds = _ids_of(distinct, tokenizer, id_type, remembered)
-
-            codes = pieces.indices.to_numpy()
-            sizes = np.diff(id_bounds)[codes]
-            bounds = bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-            ended = np.insert(ids[ranges(id_bounds[codes], sizes)], bounds[1:], self.end_id)
-            yield batch, ended, bounds + np.arange(len(bounds))
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._id_type = np.dtype("uint16" if max(end_id, *vocabulary.values()) < 2**16 else "uint32")
+        self._token_bytes = _token_bytes(self._tokenizer, vocabulary)
+        self._pieces = self._ids = pa.array([], pa.binary())
+
+    def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._token_bytes is None:
+            return self._encoded(texts.to_pylist())
+        data, text_bounds = bytes_of(texts)
+        is_cut = _safe_cuts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, binary_array(data, cuts)]).dictionary_encode()
+        all_ids = pa.concat_arrays([self._ids, self._ids_of_new(coded.dictionary[known:])])
+        kept = np.searchsorted(bytes_of(coded.dictionary)[1][1:], _REMEMBERED_BYTES)
+        self._pieces, self._ids = coded.dictionary[:kept], all_ids[:kept]
+
+        ids, bounds = bytes_of(all_ids.take(coded.indices[known:]))
+        bounds = bounds[np.searchsorted(cuts, text_bounds)] // self._id_type.itemsize
+        return ids.view(self._id_type), bounds
+
+    def _ids_of_new(self, pieces: pa.Array) -> pa.Array:
+        """Encode many pieces per call, wherever their seam is a safe cut, and part them by bytes."""
+        data, bounds = bytes_of(pieces)
+        is_break = ~_safe_cuts(data)[bounds]
+        is_break[::_PIECES_PER_CALL] = True
+        joined, spans = data.tobytes(), pairwise(bounds[is_break].tolist())
+        ids, _ = self._encoded(joined[start:end].decode() for start, end in spans)
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return binary_array(ids, id_bounds * self._id_type.itemsize)
+
+    def _encoded(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, self._id_type)], []
+        for some in batched(texts, 16):
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), self._id_type))
+            sizes.extend(map(len, encodings))
+        return np.concatenate(ids), bounds_of(np.array(sizes, np.int64))
+
+
+def _token_bytes(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None if `_safe_cuts` is not safe for it."""
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
+        return None
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
+    added = tokenizer.get_added_tokens_decoder()
+    is_plain = (
         splitter["type"] == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        and set(pre_tokenizers.ByteLevel.alphabet()) <= vocabulary.keys()
+        and not any(
+            getattr(tokenizer.model, option, True)
+            for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        )
+        and not any(
+            token.lstrip or token.rstrip or set(token.content) & set(_SPACES + _MARKS)
+            for token in added.values()
+        )
     )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space or line feed after a character that is surely no white space.
+    """Whether a token surely begins at each byte, whatever stands further left or right.
 
-    In UTF-8, white space beyond ASCII has two bytes and begins with C2, or three and E1 to E3.
+    One begins at a punctuation mark after a letter or digit, and at white space after anything
+    else. In UTF-8, white space beyond ASCII has two bytes and begins with C2, or three and E1 to E3.
     """
-    is_cut = np.append((data == 0x20) | (data == 0x0A), False)
+    is_cut = np.append(translated(data, _IS_SPACE).view(bool), False)
     is_cut[1:] &= data > 0x20
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= data[:-2] - np.uint8(0xE1) > 0xE3 - 0xE1
+    is_cut[1:-1] |= (translated(data[1:], _IS_MARK) & translated(data[:-1], _IS_ALPHANUMERIC)) > 0
     return is_cut
-
-
-def _ids_of(
-    pieces: list[bytes], tokenizer: Tokenizer, id_type: np.dtype, remembered: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of distinct `pieces`, and their bounds."""
-    packed = list(map(remembered.get, pieces))
-    unknown = [place for place, ids in enumerate(packed) if ids is None]
-    for places in batched(unknown, _PIECES_AT_ONCE):
-        texts = [pieces[place].decode(errors="replace") for place in places]
-        lists = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(lists), id_type).tobytes()
-        spans = pairwise((bounds_of(list(map(len, lists))) * id_type.itemsize).tolist())
-        for place, (start, end) in zip(places, spans):
-            packed[place] = data[start:end]
-            if len(remembered) < _REMEMBERED_PIECES and len(pieces[place]) <= _REMEMBERED_BYTES:
-                remembered[pieces[place]] = packed[place]
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // id_type.itemsize
-    return np.frombuffer(b"".join(packed), id_type), bounds_of(sizes)

@@ -18,7 +18,7 @@ from letwatch.llm.tokenizing import Encoder
 from letwatch.llm.words import Words
 from tests.llm.made_up import ODD_TEXTS, lower, words_of
 
-TRICKY = [*"aZé'1.\x00\x1c\x08\x0e \t\n\r\x0b\x0c\x85\xa0   　日🙂", "'s", " ", " "]
+TRICKY = [*"aZé'1.,$\x00\x1c\x08\x0e \t\n\r\x0b\x0c\x85\xa0   　日🙂", "'s", " ", " "]
 
 
 @settings(deadline=None, database=None)
