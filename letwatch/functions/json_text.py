@@ -1,4 +1,4 @@
-"""Reading JSON documents whose shape cannot be trusted, and writing GeoJSON features."""
+"""Writing GeoJSON features."""
 
 from __future__ import annotations
 
@@ -8,33 +8,6 @@ from pyspark.sql import functions as F
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON object.
-
-    Spark's parser stops after the first value and ignores the rest. Inside a list with a closing
-    checksum, trailing text makes the list malformed or displaces the checksum.
-    """
-    checksum = F.crc32(text.cast("binary"))
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    complete = F.filter(F.array(listed), lambda v: member(v, "$[1]", "bigint") == checksum)
-    return F.when(text.rlike(r"\A\s*\{"), member(F.get(complete, 0), "$[0]", "variant"))
-
-
-def member(document: Column, path: str, data_type: str = "string") -> Column:
-    """The value at `path`; null if it is missing or of another shape."""
-    return F.try_variant_get(document, path, data_type)
-
-
-def elements(document: Column, path: str) -> Column:
-    """The elements of the list at `path`; null if there is no list."""
-    return member(document, path, "array<variant>")
-
-
-def object_keys(document: Column) -> Column:
-    """The keys of an object, those with a null value included; null for anything else."""
-    return F.map_keys(member(document, "$", "map<string,variant>"))
-
-
 def geojson_feature(geometry: Column, properties: Column) -> Column:
     """A GeoJSON Feature from a geometry that is already JSON text and a struct of properties."""
     return F.concat(

@@ -8,7 +8,7 @@ each raw table lies `<table>_load_report` with one row per file of the last load
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from functools import partial
 from itertools import filterfalse
@@ -116,29 +116,24 @@ class Loader:
         """Load the gzip CSV files of one `kind`, 'listings' or 'calendar'."""
         table = snapshot_files.TABLE_OF_KIND[kind]
         of_kind = files.where(F.col("file_kind") == kind)
-        inspected, dates = self._report(table, snapshot_files.inspect_files(of_kind))
-        rows = snapshot_files.read_records(of_kind, inspected, self.known_columns(table))
-        self._replace_dates(table, rows, dates)
+        self._load(table, *snapshot_files.read_files(of_kind, self.known_columns(table)))
 
     def load_maps(self, maps: DataFrame) -> None:
         """Load the outlines in the snapshots' GeoJSON maps."""
-        _, dates = self._report("neighbourhoods", neighbourhood_maps.inspect_maps(maps))
-        self._replace_dates("neighbourhoods", neighbourhood_maps.read_outlines(maps), dates)
+        with cached(neighbourhood_maps.parse_maps(maps)) as parsed:
+            outlines = neighbourhood_maps.read_outlines(parsed)
+            self._load("neighbourhoods", parsed.drop("features"), outlines)
 
     def load_registry(self, files: DataFrame) -> None:
         """Load the registry's files, which are unpacked once for both the report and the rows."""
-        table = "licence_registry"
+        table, city = "licence_registry", self.city
         with cached(registry_files.with_headers(registry_files.line_blocks(files))) as blocks:
-            _, dates = self._report(table, registry_files.repair_audit(blocks, self.city))
-            rows = registry_files.accepted_rows(blocks, self.known_columns(table), self.city)
-            self._replace_dates(table, rows, dates)
+            self._load(table, *registry_files.read_files(blocks, self.known_columns(table), city))
 
     def load_dwellings(self, sheets: DataFrame) -> None:
         """Load the dwelling sheets whose names give a period."""
         table = "tourist_dwellings"
-        _, dates = self._report(table, dwelling_sheets.inspect_sheets(sheets))
-        rows = dwelling_sheets.read_records(sheets, self.known_columns(table))
-        self._replace_dates(table, rows, dates)
+        self._load(table, *dwelling_sheets.read_files(sheets, self.known_columns(table)))
 
     def load_rents(self, cubes: DataFrame) -> None:
         """Replace the delivered statistics of each day, and carry the day's others over.
@@ -148,7 +143,7 @@ class Loader:
         """
         table = "rent_stats"
         self._apply_pending_rents()
-        judged = rent_cubes.judge_cubes(cubes).drop("document")
+        judged = rent_cubes.judge_cubes(cubes)
         error = F.when(F.col("verdict") != "ok", F.col("verdict"))
         report, dates = self._report(table, judged.withColumn("error", error))
         winners = rent_cubes.newest_downloads(report)
@@ -199,7 +194,9 @@ class Loader:
                 log.warning("%s: %s is %d; see %s", table, count, summary[count], where)
         return report, summary.dates
 
-    def _replace_dates(self, table: str, rows: DataFrame, dates: Sequence[date]) -> None:
+    def _load(self, table: str, files: DataFrame, rows: DataFrame) -> None:
+        """Report on the `files`, and let the `rows` of the sound ones replace their dates."""
+        _, dates = self._report(table, files)
         if not self.store.is_complete(table):
             self.store.replace(table, self.stamped(rows), BY_DATE)
             return

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from letwatch.plans import archive
 from letwatch.plans.ingest import LANDED_FOR, Loader, create_raw_tables, landed_in
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
@@ -94,6 +95,27 @@ def ingest_dwelling_sheets(
     return _load(spark, data_dir, target, "tourist_dwellings", columns)
 
 
+def landing_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    only: str | None = None,
+    landing: str | None = None,
+) -> DataFrame:
+    """Keep the downloads as files under dated names, and load the raw tables from those alone.
+
+    The files go to `landing`, by default `<target>/landing`. Returns, per source and name, the date
+    that the name gives, the files, their bytes and the rows restored from them.
+    """
+    store = TableStore.at_or_scratch(spark, target)
+    folder = landing or f"{store.root}/landing"
+    archived = archive.archive(landed_in(TableStore(spark, data_dir)), folder, store)
+    archive.restore(folder, store, settings.city, only)
+    return archive.restored_files(archived, store)
+
+
 def landed_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date that each registry file and dwelling sheet would replace, read from its name."""
     inputs = TableStore(spark, data_dir)
@@ -149,7 +171,7 @@ def check_cube_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The verdict is 'not_json', 'missing_keys', 'too_few_dims', 'wrong_dim_ids', 'bad_cell' or 'ok'.
     """
-    return _judged_cubes(spark, data_dir).select("cube_id", "stat_id", "verdict")
+    return rent_cubes.judge_cubes(_cubes(spark, data_dir)).select("cube_id", "stat_id", "verdict")
 
 
 def cube_dimension_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +179,7 @@ def cube_dimension_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per cube, dimension and node id. Where a tree repeats an id, the last node counts.
     """
-    return rent_cubes.dimension_nodes(_judged_cubes(spark, data_dir).where("verdict = 'ok'"))
+    return rent_cubes.dimension_nodes(rent_cubes.sound_trees(_cubes(spark, data_dir)))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,5 +213,5 @@ def _registry_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_files.line_blocks(read_landed(TableStore(spark, data_dir), "registry_files"))
 
 
-def _judged_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rent_cubes.judge_cubes(read_landed(TableStore(spark, data_dir), "rent_cubes"))
+def _cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(TableStore(spark, data_dir), "rent_cubes")

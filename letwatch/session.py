@@ -26,8 +26,6 @@ SESSION_DEFAULTS = {
     # A build compiles several hundred stages. Kept in one class loader, they are compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # JSON allows an object to repeat a key; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep one state row per listing, which has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,7 +57,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, beneath `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave that setting unset; it then gets a temporary folder.
+    The new folder is removed when the application ends. Only a single-machine session may leave the
+    setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -68,19 +67,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="letwatch-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    ControlFile(spark, folder).create_temporary_folder()
+    return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once into shared scratch space and continue from there.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
-    size of the rows instead of an estimate. The new folder is removed when the application ends.
+    size of the rows instead of an estimate.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder, mode="errorifexists")
-    ControlFile(spark, folder).delete_on_exit()
+    folder = f"{scratch_folder(spark, label)}/rows"
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

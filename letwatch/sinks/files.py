@@ -30,7 +30,14 @@ class ControlFile:
         """When the file was last written, in seconds since the epoch."""
         return self._file_system.getFileStatus(self._path).getModificationTime() / 1000
 
-    def delete_on_exit(self) -> None:
+    def delete(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def create_temporary_folder(self) -> None:
+        """Make a folder here that is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
     def read(self) -> dict[str, Any] | None:

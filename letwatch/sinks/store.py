@@ -8,6 +8,7 @@ over. One job writes a table at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -23,18 +24,22 @@ from letwatch.sinks.files import ControlFile
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table lies on disk: one folder per `partition_by` value, files sorted by `sort_by`.
+    """How a table lies on disk: one folder per `partition_by` value, rows sorted by `sort_by`.
 
-    Sorting inside each file lets Parquet's statistics skip row groups and pages on lookups, and
-    costs no shuffle.
+    The files hold ranges of that order which do not overlap, so Parquet's statistics let a lookup
+    skip all but a few. That takes a shuffle, and the rows are computed twice to choose the ranges.
+    The small batches of a stream are therefore sorted `within_files` only.
     """
 
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     rows_per_file: int | None = None
+    within_files: bool = False
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         order = [*self.partition_by, *self.sort_by]
+        if self.sort_by and not self.within_files:
+            rows = rows.repartitionByRange(*order)
         ordered = rows.sortWithinPartitions(*order) if order else rows
         writer = ordered.write.mode("overwrite").partitionBy(*self.partition_by)
         if self.rows_per_file:
@@ -77,7 +82,13 @@ class TableStore:
 
     def is_complete(self, name: str) -> bool:
         """Whether a job finished writing this table."""
-        return "schema" in self._descriptor(name) and self.has(name)
+        descriptor = self._descriptor(name)
+        folder = self.path(name) + descriptor.get("folder", "")
+        return "schema" in descriptor and ControlFile(self.spark, folder).exists()
+
+    def version(self, name: str) -> int:
+        """A number that grows whenever the table is written to."""
+        return self._descriptor(name).get("generation", 0)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The table's rows. `schema` saves inferring one for a table written by other means."""
@@ -92,12 +103,23 @@ class TableStore:
         return rows if rows.columns == stored.names else rows.to(stored)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNSORTED) -> DataFrame:
-        """Replace the whole table, and return it as stored."""
-        if self._claim(name):
-            # Until the write is through, the folder holds neither the old rows nor the new.
-            self._record(name)
+        """Replace the whole table, and return it as stored. `rows` may be derived from it.
+
+        Where there are earlier rows, the new ones are first written beside them, and stand for the
+        table while its own folder is rewritten. A stop at any moment leaves one of the two readable.
+        """
+        schema, stand_in = rows.schema, None
+        self._claim(name)
+        if self.is_complete(name):
+            suffix = f".{uuid.uuid4().hex}"
+            stand_in = self.path(name) + suffix
+            Layout(partition_by=layout.partition_by).writer(rows).save(stand_in, self.FORMAT)
+            self._describe(name, schema, suffix)
+            rows = self.read(name)
         layout.writer(rows).save(self.path(name), self.FORMAT)
-        self._describe(name, rows.schema)
+        self._describe(name, schema)
+        if stand_in:
+            ControlFile(self.spark, stand_in).delete()
         return self.read(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, layout: Layout) -> None:
@@ -105,22 +127,27 @@ class TableStore:
 
         Columns seen for the first time are added to the table, and read null in older rows.
         """
-        schema = _widened(self._claim(name), rows.schema)
-        layout.writer(rows).save(self.path(name), self.FORMAT, partitionOverwriteMode="dynamic")
-        self._describe(name, schema)
+        descriptor = self._claim(name)
+        folder = descriptor.get("folder", "")
+        writer = layout.writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(name) + folder, self.FORMAT)
+        self._describe(name, _widened(descriptor, rows.schema), folder)
 
     def replace_partition(
         self, name: str, rows: DataFrame, column: str, value: date | int, layout: Layout = UNSORTED
     ) -> None:
         """Make `rows` the partition of one date or number. No rows leave it empty."""
-        schema = _widened(self._claim(name), rows.withColumn(column, F.lit(value)).schema)
-        layout.writer(rows.drop(column)).save(f"{self.path(name)}/{column}={value}", self.FORMAT)
-        self._describe(name, schema)
+        descriptor = self._claim(name)
+        folder = descriptor.get("folder", "")
+        partition = f"{self.path(name)}{folder}/{column}={value}"
+        layout.writer(rows.drop(column)).save(partition, self.FORMAT)
+        schema = _widened(descriptor, rows.withColumn(column, F.lit(value)).schema)
+        self._describe(name, schema, folder)
 
     def swap(
         self, name: str, rows: DataFrame, progress: Mapping[str, Any], layout: Layout = UNSORTED
     ) -> None:
-        """Replace a table with rows derived from itself, recording `progress` in the same step.
+        """Replace a job's own state with a single write, recording `progress` in the same step.
 
         The table alternates between two folders. The new rows go to the one not in use, so a stop
         at any moment leaves the earlier rows and their progress readable.
@@ -153,7 +180,7 @@ class TableStore:
         self._record(name, schema=nullable, folder=folder, progress=dict(progress or {}))
 
     def _record(self, name: str, **descriptor: Any) -> None:
-        generation = self._descriptor(name).get("generation", 0) + 1
+        generation = self.version(name) + 1
         self._descriptor_file(name, generation).write(descriptor | {"generation": generation})
 
     def _descriptor(self, name: str) -> dict[str, Any]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from letwatch.sources.tables import LINEAGE_COLUMNS, STAMP_COLUMNS
 
 # More distinct header names than this mean that data is being read as headers.
 MOST_COLUMNS = 10_000
+TOO_MANY_NAMES = f"with this file's header, the landed files name over {MOST_COLUMNS} columns"
 
 
 def columns_for(headers: DataFrame, known: Sequence[str]) -> dict[str, str]:
@@ -20,13 +22,17 @@ def columns_for(headers: DataFrame, known: Sequence[str]) -> dict[str, str]:
 
     A name is its own column unless it is empty or Spark, which ignores case, would confuse it
     with another. It then gets a suffix that depends on its spelling alone.
+
+    Where the headers have too many names, those with the rarest ones get no columns. Their files
+    are to be rejected, which `surplus_error` tells, so that they cannot stop the others.
     """
-    names = headers.select(F.explode("header").alias("name")).distinct().take(MOST_COLUMNS + 1)
+    names = _commonest_names(headers)
     if len(names) > MOST_COLUMNS:
-        raise ValueError(f"the landed files have more than {MOST_COLUMNS} distinct column names")
+        fitting = surplus_error(F.col("header"), [*known, *names[:MOST_COLUMNS]]).isNull()
+        names = _commonest_names(headers.where(fitting))
     columns = {name: name for name in known}
     taken = {name.lower() for name in (*known, *LINEAGE_COLUMNS, *STAMP_COLUMNS, "")}
-    for name in sorted({row.name for row in names} - set(known)):
+    for name in sorted(set(names) - set(known)):
         column = f"{name}_{zlib.crc32(name.encode()):08x}" if name.lower() in taken else name
         # An earlier load may have added the suffixed column already.
         columns.pop(column, None)
@@ -35,6 +41,13 @@ def columns_for(headers: DataFrame, known: Sequence[str]) -> dict[str, str]:
     return columns
 
 
+def surplus_error(header: Column, names: Iterable[str]) -> Column:
+    """Why a file is rejected if its `header` has any but these `names`; otherwise null."""
+    # One literal, where thousands would each take a call to the JVM.
+    allowed = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    return F.when(F.array_size(F.array_except(header, allowed)) > 0, TOO_MANY_NAMES)
+
+
 def places_in(header: Column, columns: Mapping[str, str]) -> Column:
     """Where each of `columns` stands in a header. Worked out per file, it serves all its rows."""
     return F.transform(F.lit(list(columns)), lambda name: delimited.place_of(name, header))
@@ -46,3 +59,15 @@ def cells_by_name(cells: str, places: str, columns: Mapping[str, str]) -> list[C
         F.get(cells, F.get(places, number)).alias(column)
         for number, column in enumerate(columns.values())
     ]
+
+
+def _commonest_names(headers: DataFrame) -> list[str]:
+    """The names, one more than `MOST_COLUMNS` at most; of equally common ones, narrow files' first."""
+    return [
+        row.name
+        for row in headers.select(F.explode("header").alias("name"), F.size("header").alias("width"))
+        .groupBy("name")
+        .agg(F.count("*").alias("uses"), F.min("width").alias("width"))
+        .orderBy(F.col("width") > MOST_COLUMNS, F.desc("uses"), "width", "name")
+        .take(MOST_COLUMNS + 1)
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from letwatch.functions import delimited, text
 from letwatch.session import shuffle_partitions
-from letwatch.sources.columns import cells_by_name, columns_for, places_in
+from letwatch.sources.columns import cells_by_name, columns_for, places_in, surplus_error
 
 # The months in which the statistic is taken, as file names abbreviate them.
 MONTHS = {"FEB": 2, "MAY": 5, "AGO": 8, "NOV": 11}
@@ -29,31 +29,33 @@ def period_date() -> Column:
     return F.make_date(name.substr(-8, 4).try_cast("int"), month, F.lit(1))
 
 
-def inspect_sheets(sheets: DataFrame) -> DataFrame:
-    """One row per sheet with its period, or an `error` if its name gives none."""
-    return sheets.select("file_id", period_date().alias("snapshot_date")).withColumn(
-        "error", F.when(F.col("snapshot_date").isNull(), "the file name ends in no period")
-    )
-
-
-def read_records(
+def read_files(
     sheets: DataFrame, known: Sequence[str], block_records: int = BLOCK_RECORDS
-) -> DataFrame:
-    """One row per record whose first cell is filled, which leaves out blank and footnote rows."""
+) -> tuple[DataFrame, DataFrame]:
+    """One row per sheet with its period or an `error`, and one per record of the sound sheets.
+
+    Only records whose first cell is filled count, which leaves out blank and footnote rows.
+    """
     comma = F.lit(",")
     header = F.transform(delimited.cells(delimited.first_record(F.col("sheet_text")), comma), _name)
-    dated = sheets.select(
+    described = sheets.select(
         "file_id", period_date().alias("snapshot_date"), header.alias("header"), "sheet_text"
-    ).where(F.col("snapshot_date").isNotNull())
-    columns = columns_for(dated, known)
-    placed = dated.withColumn("places", places_in(F.col("header"), columns))
+    )
+    is_dated = F.col("snapshot_date").isNotNull()
+    columns = columns_for(described.where(is_dated), known)
+    undated = F.when(~is_dated, "the file name ends in no period")
+    judged = described.withColumn("error", undated.otherwise(surplus_error(F.col("header"), columns)))
+
+    sound = judged.where(F.col("error").isNull())
+    placed = sound.withColumn("places", places_in(F.col("header"), columns))
     starts_empty = F.col("record").rlike(r'\A(?:(?:"")?(?:,|\z)|"\z)')
-    return (
+    records = (
         _numbered_records(placed, block_records)
         .where((F.col("record_no") > 0) & ~starts_empty)
         .withColumn("cells", delimited.cells(F.col("record"), comma))
         .select("file_id", "snapshot_date", "record_no", *cells_by_name("cells", "places", columns))
     )
+    return judged.select("file_id", "snapshot_date", "error"), records
 
 
 def _numbered_records(sheets: DataFrame, block_records: int) -> DataFrame:

@@ -1,12 +1,14 @@
 """A landing folder of downloaded files, presented as the tables that the loader reads.
 
     snapshots/<yyyy-MM-dd>/listings*.csv.gz, calendar*.csv.gz, neighbourhoods.geojson
-    registry/<any name>
-    rent/<stat_id>_<anything>.json
+    registry/<yyyy-MM-dd>_<published name>
+    rent/<stat_id>_<yyyy-MM-dd>.json
     dwellings/<anything>_<month><year>.csv
     area_mapping.csv, area_boundaries.csv
 
-A file's modification time stands for when it was published or fetched.
+Files are dated by their names, so a copy of the folder loads as the original does. Only a registry
+file or cube whose name lacks the date falls back on its modification time. Further folders may lie
+between a source's folder and these names, and a name may escape characters as in a URL.
 """
 
 from __future__ import annotations
@@ -19,40 +21,68 @@ from letwatch.functions import casts
 from letwatch.sinks.files import ControlFile
 from letwatch.sources.tables import LOOKUP_TABLES, SCHEMAS
 
+# Each table of landed files with its subfolder, and the names of the files that belong to it.
+LANDED_AS = {
+    "snapshot_files": ("snapshots", ["listings*.csv.gz", "calendar*.csv.gz"]),
+    "neighbourhood_maps": ("snapshots", ["neighbourhoods.geojson"]),
+    "registry_files": ("registry", ["*"]),
+    "rent_cubes": ("rent", ["*.json"]),
+    "dwelling_sheets": ("dwellings", ["*"]),
+}
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of landed files, for those subfolders of `root` that exist.
 
     Files are chosen by name before they are opened, so loading one source reads no other's bytes.
     """
-    day = casts.iso_day(F.split_part("path", F.lit("/"), F.lit(-2)))
-    text = _text(F.col("file_bytes"))
-    cube = {
-        "cube_id": F.col("file_id"),
-        "stat_id": F.regexp_extract("file_name", r"\A[^_.]*", 0),
-        "fetched_at": F.col("last_modified"),
-        "payload": text,
-    }
-    # Per kind of file: its table, its subfolder, its name, and the columns that it is given.
-    kinds = [
-        ("snapshot_files", "snapshots", "listings*.csv.gz", {"file_kind": F.lit("listings")}),
-        ("snapshot_files", "snapshots", "calendar*.csv.gz", {"file_kind": F.lit("calendar")}),
-        ("neighbourhood_maps", "snapshots", "neighbourhoods.geojson", {"geojson": text}),
-        ("registry_files", "registry", "*", {}),
-        ("rent_cubes", "rent", "*.json", cube),
-        ("dwelling_sheets", "dwellings", "*.csv", {"sheet_text": text}),
-    ]
     tables = {}
-    for table, folder, pattern, columns in kinds:
-        if ControlFile(spark, f"{root}/{folder}").exists():
-            files = _files(spark, f"{root}/{folder}", pattern).withColumns(columns)
+    for table, (folder, patterns) in LANDED_AS.items():
+        for pattern in patterns if ControlFile(spark, f"{root}/{folder}").exists() else ():
+            text = _text(F.col("file_bytes"))
+            files = (
+                described(_files(spark, root, folder, pattern), table)
+                .withColumn("file_kind", F.lit(pattern.partition("*")[0]))
+                .withColumns(dict.fromkeys(["geojson", "payload", "sheet_text"], text))
+            )
             if folder == "snapshots":
-                files = files.withColumn("snapshot_date", day).where(day.isNotNull())
+                files = files.where(F.col("snapshot_date").isNotNull())
             files = files.select(*StructType.fromDDL(SCHEMAS[table]).names)
             tables[table] = tables[table].union(files) if table in tables else files
     return tables
 
 
+def undated_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The `path` of each snapshot file that cannot be loaded because its folder names no day."""
+    if not ControlFile(spark, f"{root}/snapshots").exists():
+        return spark.createDataFrame([], "path string")
+    files = described(_files(spark, root, "snapshots", "*"), "snapshot_files")
+    return files.where(F.col("snapshot_date").isNull()).select("path")
+
+
+def described(files: DataFrame, table: str) -> DataFrame:
+    """Add what the `path` within the landing folder, or else `modified_at`, tells about a file."""
+    written = F.substring_index("path", "/", -1)
+    name = F.coalesce(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))), written)
+
+    def moment(pattern: str) -> Column:
+        day = casts.iso_day(F.regexp_extract(name, pattern, 1))
+        return F.coalesce(day.cast("timestamp_ntz"), "modified_at")
+
+    columns = {"file_id": F.xxhash64("path"), "file_name": name}
+    if table == "registry_files":
+        prefix = rf"\A({_DAY})_"
+        columns |= {"file_name": F.regexp_replace(name, prefix, ""), "last_modified": moment(prefix)}
+    elif table == "rent_cubes":
+        suffix = rf"_({_DAY})\.json\z"
+        statistic = F.regexp_extract(name, rf"(?s)\A(?:.*(?={suffix})|[^_.]*)", 0)
+        columns = {"cube_id": columns["file_id"], "stat_id": statistic, "fetched_at": moment(suffix)}
+    elif table != "dwelling_sheets":
+        columns["snapshot_date"] = casts.iso_day(F.split_part("path", F.lit("/"), F.lit(-2)))
+    return files.withColumns(columns)
+
+
 def landed_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The hand-kept CSV files in `root`, read with fixed schemas. A wrong header or cell fails."""
     strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -64,17 +94,16 @@ def landed_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+def _files(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.load(
+        f"{root}/{folder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     in_utc = F.timestamp_add(
         "SECOND", F.unix_seconds("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
     )
+    within_root = F.substr("path", F.lit(len(ControlFile(spark, root).uri().rstrip("/")) + 2))
     return files.select(
-        "path",
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        in_utc.alias("last_modified"),
-        F.col("content").alias("file_bytes"),
+        within_root.alias("path"), in_utc.alias("modified_at"), F.col("content").alias("file_bytes")
     )
 
 

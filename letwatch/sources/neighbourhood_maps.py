@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.functions.json_text import elements, member, parse_document
+from letwatch.sources import json_documents
 
+_FEATURES = (
+    "features array<struct<neighbourhood: string, neighbourhood_group: string, "
+    "geometry_type: string, geometry_geojson: string>>"
+)
 
-def inspect_maps(maps: DataFrame) -> DataFrame:
-    """One row per map, with an `error` unless it is a JSON object with a list of features."""
-    error = F.when(_features().isNull(), "not a JSON object with a features list")
-    return maps.select("snapshot_date", error.alias("error"))
 
+def parse_maps(maps: DataFrame) -> DataFrame:
+    """One row per map with its `features`, or an `error` unless it is an object with such a list."""
+    texts = maps.select("snapshot_date", "geojson")
+    error = F.when(F.col("features").isNull(), "not a JSON object with a features list")
+    parsed = json_documents.parsed(texts, json_documents.map_features, _FEATURES)
+    return parsed.withColumn("error", error)
 
-def read_outlines(maps: DataFrame) -> DataFrame:
+
+def read_outlines(parsed: DataFrame) -> DataFrame:
     """One row per feature, numbered from 1, with its names and its geometry as JSON text."""
-    feature = F.col("feature")
-    return maps.select(
-        "snapshot_date", F.posexplode(_features()).alias("position", "feature")
-    ).select(
-        "snapshot_date",
-        (F.col("position") + 1).alias("feature_no"),
-        member(feature, "$.properties.neighbourhood").alias("neighbourhood"),
-        member(feature, "$.properties.neighbourhood_group").alias("neighbourhood_group"),
-        member(feature, "$.geometry.type").alias("geometry_type"),
-        member(feature, "$.geometry").alias("geometry_geojson"),
+    features = parsed.select("snapshot_date", F.posexplode("features").alias("position", "feature"))
+    return features.select(
+        "snapshot_date", (F.col("position") + 1).alias("feature_no"), "feature.*"
     )
-
-
-def _features() -> Column:
-    return elements(parse_document(F.col("geojson")), "$.features")

@@ -17,7 +17,7 @@ from letwatch.functions import casts, delimited, text
 from letwatch.session import shuffle_partitions
 from letwatch.settings import City
 from letwatch.sources import unpack
-from letwatch.sources.columns import cells_by_name, columns_for, places_in
+from letwatch.sources.columns import cells_by_name, columns_for, places_in, surplus_error
 
 # Header names as the registry prints them.
 AREA_NAME = "NOM_BARRI"
@@ -134,15 +134,28 @@ def repair_rows(headed_blocks: DataFrame, city: City) -> DataFrame:
     )
 
 
-def accepted_rows(headed_blocks: DataFrame, known: Sequence[str], city: City) -> DataFrame:
-    """The lines that were not dropped, each cell in the column that its header names."""
+def read_files(
+    headed_blocks: DataFrame, known: Sequence[str], city: City
+) -> tuple[DataFrame, DataFrame]:
+    """The `repair_audit`, and the accepted lines with each cell in the column its header names."""
     lower_header = F.transform("header", lambda name: F.lower(name))
-    columns = columns_for(headed_blocks.select(lower_header.alias("header")), known)
-    return (
-        repair_rows(headed_blocks.withColumn("places", places_in(lower_header, columns)), city)
+    first_blocks = headed_blocks.where(F.col("lines_before") == 0)
+    columns = columns_for(first_blocks.select(lower_header.alias("header")), known)
+    is_sound = F.col("error").isNull()
+    blocks = headed_blocks.withColumn(
+        "error", F.coalesce("error", surplus_error(lower_header, columns))
+    ).withColumns(
+        {
+            "lines": F.when(is_sound, F.col("lines")).otherwise(F.array()),
+            "glued_line": F.when(is_sound, F.col("glued_line")),
+        }
+    )
+    rows = (
+        repair_rows(blocks.withColumn("places", places_in(lower_header, columns)), city)
         .where(F.col("outcome") != "dropped")
         .select("file_id", "line_no", "snapshot_date", *cells_by_name("cells", "places", columns))
     )
+    return repair_audit(blocks, city), rows
 
 
 def repair_audit(headed_blocks: DataFrame, city: City) -> DataFrame:

@@ -1,7 +1,7 @@
 """Statistical cubes: JSON documents with a period tree, a territory tree and a list of cells.
 
 The portal's format is undocumented and has changed without notice, so every document is judged
-before it is used. Documents are parsed as Spark variants, which hold up to 128 MiB each.
+before it is used.
 """
 
 from __future__ import annotations
@@ -9,40 +9,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letwatch.functions.json_text import elements, member, object_keys, parse_document
+from letwatch.sources import json_documents
+from letwatch.sources.json_documents import CELL_KEYS, DIMENSIONS
 
-# The ids of the two dimensions, which are also the keys by which a cell names its nodes.
-PERIOD_DIM = "dim0"
-TERRITORY_DIM = "dim1"
-CELL_KEYS = [PERIOD_DIM, TERRITORY_DIM, "value"]
-INSPECTED_CELLS = 5
+_SHAPE = "keys array<string>, dim_ids array<string>, cell_keys array<array<string>>"
+_NODES = (
+    "nodes array<struct<dimension: string, node_id: string, node_type: string, "
+    "node_label: string, depth: int>>"
+)
+_CELLS = "cells array<struct<period_id: string, territory_id: string, cell_value: string>>"
 
-# A fold cannot stop early, so trees are walked in growing strides that a finished walk skips.
-# Together they reach deeper than the JSON parser, which accepts a thousand nested brackets.
-_STRIDES = [4, 16, 64, 512]
 
-_NUMERIC_VALUE = r'"value"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
-_CHILD_LIST = "array<struct<id:string, type:string, label:string, values:variant>>"
-_NODE_LIST = "array<struct<path:array<int>, node_id:string, node_type:string, node_label:string>>"
+def judge_cubes(cubes: DataFrame) -> DataFrame:
+    """Give each download a `verdict`: 'ok', or what is wrong."""
+    return _judged(json_documents.parsed(_downloads(cubes), json_documents.cube_shape, _SHAPE))
 
 
-def judge_cubes(cubes: DataFrame) -> DataFrame:
-    """Parse each payload into `document` and give it a `verdict`: 'ok', or what is wrong."""
-    judged = F.transform(
-        F.array(parse_document(F.col("payload"))),
-        lambda document: F.struct(document.alias("document"), _verdict(document).alias("verdict")),
-    )
-    # As a generator the parse runs once per document, whatever filters follow.
-    return cubes.select("cube_id", "stat_id", "fetched_at", _download_day(), F.inline(judged))
+def sound_trees(cubes: DataFrame) -> DataFrame:
+    """The downloads that are judged 'ok', with the `nodes` of their trees."""
+    parts = json_documents.cube_shape_and_nodes
+    judged = _judged(json_documents.parsed(_downloads(cubes), parts, f"{_SHAPE}, {_NODES}"))
+    return judged.where(F.col("verdict") == "ok")
 
 
 def parse_sound_cubes(cubes: DataFrame) -> DataFrame:
-    """Parse the payloads of cubes that were judged 'ok' into `document`, with figures as text.
-
-    Quoting the figures keeps them as written; parsing would turn 12.0 into 12.
-    """
-    document = F.parse_json(F.regexp_replace("payload", _NUMERIC_VALUE, '"value":"$1"'))
-    return cubes.select("cube_id", "stat_id", _download_day(), document.alias("document"))
+    """The `nodes` and `cells` of cubes that were judged 'ok', with figures as they are written."""
+    parts = json_documents.cube_nodes_and_cells
+    return json_documents.parsed(_downloads(cubes), parts, f"{_NODES}, {_CELLS}")
 
 
 def newest_downloads(judged: DataFrame) -> DataFrame:
@@ -61,27 +54,15 @@ def newest_downloads(judged: DataFrame) -> DataFrame:
 def dimension_nodes(sound: DataFrame) -> DataFrame:
     """One row per parsed cube, dimension and node id, with the node's type, label and depth.
 
-    A node's path lists its position at each level, so the greatest path among nodes that repeat
-    an id belongs to the last one in reading order, which wins.
+    Of nodes that repeat an id, the last one in reading order wins.
     """
-    trees = [
-        F.struct(
-            F.lit(dimension).alias("dimension"),
-            member(F.col("document"), f"$.dims[{position}].values", "variant").alias("roots"),
-        )
-        for position, dimension in enumerate(["period", "territory"])
-    ]
-    winner = F.max(F.struct("path", "node_type", "node_label"))
+    described = F.struct("node.node_type", "node.node_label", "node.depth")
     return (
-        sound.select("cube_id", F.inline(F.array(*trees)))
-        .select("cube_id", "dimension", F.inline(_all_nodes(F.col("roots"))))
-        .where(F.col("node_id").isNotNull())
-        .groupBy("cube_id", "dimension", "node_id")
-        .agg(
-            winner["node_type"].alias("node_type"),
-            winner["node_label"].alias("node_label"),
-            F.size(winner["path"]).alias("depth"),
-        )
+        sound.select("cube_id", F.posexplode("nodes").alias("position", "node"))
+        .where(F.col("node.node_id").isNotNull())
+        .groupBy("cube_id", "node.dimension", "node.node_id")
+        .agg(F.max_by(described, "position").alias("winner"))
+        .select("cube_id", "dimension", "node_id", "winner.*")
     )
 
 
@@ -97,15 +78,7 @@ def decode_cells(sound: DataFrame) -> DataFrame:
             F.col("node_label").alias(f"{dimension}_label"),
         )
 
-    cell_list = f"array<struct<{', '.join(f'{key}:string' for key in CELL_KEYS)}>>"
-    cells = sound.select(
-        "cube_id",
-        "stat_id",
-        "snapshot_date",
-        F.inline(member(F.col("document"), "$.values", cell_list)).alias(
-            "period_id", "territory_id", "cell_value"
-        ),
-    )
+    cells = sound.select("cube_id", "stat_id", "snapshot_date", F.inline("cells"))
     return (
         cells.join(lookup("period"), ["cube_id", "period_id"], "left")
         .join(lookup("territory"), ["cube_id", "territory_id"], "left")
@@ -122,66 +95,21 @@ def decode_cells(sound: DataFrame) -> DataFrame:
     )
 
 
-def _download_day() -> Column:
-    return F.col("fetched_at").cast("date").alias("snapshot_date")
-
+def _downloads(cubes: DataFrame) -> DataFrame:
+    day = F.col("fetched_at").cast("date").alias("snapshot_date")
+    return cubes.select("cube_id", "stat_id", "fetched_at", day, "payload")
 
-def _verdict(document: Column) -> Column:
-    """Reading a list or an object copies it, so a sound document is only probed for small parts."""
 
-    def lacks(path: str) -> Column:
-        return member(document, path, "variant").isNull()
+def _judged(shapes: DataFrame) -> DataFrame:
+    def is_incomplete(keys: Column) -> Column:
+        return F.size(F.array_except(F.lit(CELL_KEYS), keys)) > 0
 
-    def is_bad(cell: Column) -> Column:
-        absent = F.array_except(F.lit(CELL_KEYS), object_keys(cell))
-        return cell.isNotNull() & ~F.array_size(absent).eqNullSafe(0)
-
-    first_id, second_id = member(document, "$.dims[0].id"), member(document, "$.dims[1].id")
-    cells = (member(document, f"$.values[{place}]", "variant") for place in range(INSPECTED_CELLS))
-    wrong_dims = (
-        F.when(lacks("$.dims"), "missing_keys")
-        .when(lacks("$.dims[1]"), "too_few_dims")
-        .otherwise("wrong_dim_ids")
-    )
-    return (
-        F.when(document.isNull(), "not_json")
-        .when(lacks("$.values[0]") & elements(document, "$.values").isNull(), "missing_keys")
-        .when(~first_id.eqNullSafe(PERIOD_DIM) | ~second_id.eqNullSafe(TERRITORY_DIM), wrong_dims)
-        .when(F.exists(F.array(*cells), is_bad), "bad_cell")
+    verdict = (
+        F.when(F.col("keys").isNull(), "not_json")
+        .when(~F.array_contains("keys", "dims") | F.col("cell_keys").isNull(), "missing_keys")
+        .when(F.zeroifnull(F.array_size("dim_ids")) < len(DIMENSIONS), "too_few_dims")
+        .when(F.slice("dim_ids", 1, len(DIMENSIONS)) != F.lit(list(DIMENSIONS)), "wrong_dim_ids")
+        .when(F.exists("cell_keys", is_incomplete), "bad_cell")
         .otherwise("ok")
     )
-
-
-def _all_nodes(roots: Column) -> Column:
-    """The nodes of a list of trees, found level by level within the row: depth costs no shuffle.
-
-    The walk keeps the current `level` and what it has `found`. Each step moves the one to the
-    other, and makes the children the new level.
-    """
-
-    def children(siblings: Column, path: Column) -> Column:
-        return F.transform(
-            F.coalesce(member(siblings, "$", _CHILD_LIST), F.array()),
-            lambda node, position: node.withField("path", F.concat(path, F.array(position))),
-        )
-
-    def described(node: Column) -> Column:
-        fields = (node[key].alias(f"node_{key}") for key in ("id", "type", "label"))
-        return F.struct(node["path"].alias("path"), *fields)
-
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = F.transform(walk["level"], lambda node: children(node["values"], node["path"]))
-        return F.struct(
-            F.flatten(deeper).alias("level"),
-            F.concat(walk["found"], F.transform(walk["level"], described)).alias("found"),
-        )
-
-    def stride(walk: Column, levels: Column) -> Column:
-        steps = F.when(F.size(walk["level"]) > 0, levels).otherwise(0)
-        return F.aggregate(F.array_repeat(levels, steps), walk, descend)
-
-    start = F.struct(
-        children(roots, F.array().cast("array<int>")).alias("level"),
-        F.array().cast(_NODE_LIST).alias("found"),
-    )
-    return F.aggregate(F.lit(_STRIDES), start, stride)["found"]
+    return shapes.withColumn("verdict", verdict).drop("keys", "dim_ids", "cell_keys")

@@ -1,8 +1,8 @@
 """Gzip CSV snapshots of listings and day calendars, each read by its own header.
 
-Headers change between snapshots, so the files are read twice. The first pass finds each file's
-header and whether it is whole; the second emits the records of the whole ones under the union of
-the headers. A file that breaks off halfway therefore contributes nothing.
+Headers change between snapshots, so the first lines of all files decide the table's columns. Each
+file is then parsed once, into scratch space, and only the records of files that ended cleanly are
+passed on. A file that breaks off halfway therefore contributes nothing.
 """
 
 from __future__ import annotations
@@ -14,62 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letwatch.operators.lookups import with_lookup
-from letwatch.session import shuffle_partitions
+from letwatch.session import materialize
 from letwatch.sources import unpack
 from letwatch.sources.columns import columns_for
 
 # The raw table that each kind of file is loaded into.
 TABLE_OF_KIND = {"listings": "listings", "calendar": "listing_calendar"}
-# From this compressed size on, a file's records are handed to other tasks to store.
-HUGE_FILE_BYTES = 8 << 20
-_BLOCK_RECORDS = 10_000
-
-
-def inspect_files(files: DataFrame) -> DataFrame:
-    """One row per file with its `header`, its number of records and, if unreadable, an `error`."""
-    size = F.length("file_bytes").alias("file_size")
-    return unpack.unpacked(
-        files.select("file_id", "file_kind", "snapshot_date", size, "file_bytes"),
-        unpack.inspect_gzip_csv,
-        StructType.fromDDL("header array<string>, loaded_rows bigint, error string"),
-    )
+# One task parses a file, but sets its records aside in pieces that many tasks can store.
+PIECE_RECORDS = 250_000
+
+_OUTCOME = "outcome struct<header: array<string>, loaded_rows: bigint, error: string>"
 
 
-def read_records(
-    files: DataFrame,
-    inspected: DataFrame,
-    known: Sequence[str],
-    huge_file_bytes: int = HUGE_FILE_BYTES,
-) -> DataFrame:
-    """One row per record of the readable files, with the `known` columns and any new ones.
+def read_files(
+    files: DataFrame, known: Sequence[str], piece_records: int = PIECE_RECORDS
+) -> tuple[DataFrame, DataFrame]:
+    """One row per file, and one per record of the readable files.
 
-    Cells stay text as written. An empty cell is '' and a column that the file lacks is null.
+    A file has its `header` and `loaded_rows` or, if unreadable, an `error`. A record has the `known`
+    columns and any new ones. Cells stay text as written: an empty cell is '', and a column that the
+    file lacks is null.
     """
-    columns = columns_for(inspected, known)
-    record = StructType().add("record_no", "long")
-    for column in columns.values():
-        record.add(column, "string")
-
-    def records_of(chosen: DataFrame) -> DataFrame:
-        described = chosen.select("file_id", "snapshot_date", "file_bytes")
-        return unpack.unpacked(described, unpack.read_gzip_csv, record, names=list(columns))
-
-    unreadable_files, huge_files = inspected.agg(
-        F.count("error"), F.count_if(F.col("file_size") >= huge_file_bytes)
-    ).first()
-    if unreadable_files:
-        errors = inspected.select("file_id", "error").dropna()
-        files = with_lookup(
-            files, errors, ["file_id"], spread_by="file_id"
-        ).where(F.col("error").isNull())
-    if not huge_files:
-        return records_of(files)
-
-    is_huge = F.length("file_bytes") >= huge_file_bytes
-    block = ["file_id", F.floor(F.col("record_no") / _BLOCK_RECORDS)]
-    tasks = shuffle_partitions(files.sparkSession)
-    dealt_out = records_of(files.where(is_huge)).repartition(tasks, *block)
-    return records_of(files.where(~is_huge)).union(dealt_out)
+    header = StructType.fromDDL("header array<string>")
+    headers = unpack.unpacked(files.select("file_bytes"), unpack.read_gzip_headers, header)
+    columns = columns_for(headers, known)
+    cells = {f"cell_{number}": column for number, column in enumerate(columns.values())}
+    fields = ", ".join([_OUTCOME, "record_no bigint", *(f"{cell} string" for cell in cells)])
+    parsed = materialize(_parse(files, fields, list(columns)), "records", piece_records)
+
+    outcomes = _outcomes(parsed)
+    errors = outcomes.select("file_id", "error").dropna()
+    records = parsed.where(F.col("record_no").isNotNull()).drop("outcome")
+    judged = with_lookup(records, errors, ["file_id"], spread_by="record_no", usually_few=True)
+    named = (F.col(cell).alias(column) for cell, column in cells.items())
+    sound = judged.where(F.col("error").isNull())
+    return outcomes, sound.select("file_id", "snapshot_date", "record_no", *named)
 
 
 def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -82,7 +61,7 @@ def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFr
     )
     known_columns = known_by_kind[F.col("file_kind")]
     headers = (
-        inspect_files(files.where(F.col("file_kind").isin(*known)))
+        _outcomes(_parse(files.where(F.col("file_kind").isin(*known)), _OUTCOME, names=None))
         .where(F.col("error").isNull())
         .groupBy("file_kind", "snapshot_date", "header")
         .agg(F.count("*").alias("alike"))
@@ -101,3 +80,13 @@ def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFr
             .otherwise("present"),
         )
     )
+
+
+def _parse(files: DataFrame, fields: str, names: Sequence[str] | None) -> DataFrame:
+    described = files.select("file_id", "file_kind", "snapshot_date", "file_bytes")
+    return unpack.unpacked(described, unpack.read_gzip_csv, StructType.fromDDL(fields), names=names)
+
+
+def _outcomes(parsed: DataFrame) -> DataFrame:
+    ended = parsed.where(F.col("outcome.loaded_rows").isNotNull())
+    return ended.select("file_id", "file_kind", "snapshot_date", "outcome.*")

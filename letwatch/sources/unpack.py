@@ -1,41 +1,46 @@
 """Decompression inside tasks, for which Spark SQL has no function.
 
-Files are read as streams and handed back in blocks, so a task holds compressed files and one block
-of content, however large the content is.
+Files are read as streams and handed back in blocks, so a task holds a burst of compressed files and
+one block of content, however large the content is.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import gzip
 import io
 import lzma
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
-from itertools import batched, groupby, islice
-from operator import itemgetter
+from itertools import batched, chain, islice, zip_longest
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Tasks receive this module with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from letwatch.sources.columns import TOO_MANY_NAMES
+from letwatch.tasks import Batches, joined, read_ahead, ship_with_tasks
 
-type Batches = Iterable[pa.RecordBatch]
+ship_with_tasks(__name__)
 
-# Arrow's CSV reader is six times as fast as Python's, but takes as long to start as a small file
-# takes to read. It is used from this compressed size on.
-LARGE_FILE_BYTES = 32 << 10
-_CSV_BLOCK_BYTES = 16 << 20
+# How much text is parsed at once, and how much for a header. A longer record widens its block.
+CSV_BLOCK_BYTES = 4 << 20
+_HEADER_BYTES = 4 << 10
 _ROWS_PER_BATCH = 10_000
 
+# A line of CSV with its line break. A double quote opens quoting only at the start of a cell.
+_LINE = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]'
+_WHOLE_LINES = re.compile(b"(?:%s)*+" % _LINE)
+_FIRST_RECORD = re.compile(rb"[\r\n]*+(?:%s|.*)" % _LINE, re.DOTALL)
+
 _UNREADABLE = (
     OSError,
     EOFError,
@@ -52,25 +57,34 @@ _UNREADABLE = (
 def unpacked(
     files: DataFrame, reader: Callable[..., Batches], adds: StructType, **options: object
 ) -> DataFrame:
-    """Replace the column `file_bytes` by those that one of the readers below `adds`."""
-    passed = files.drop("file_bytes")
-    schema = StructType(passed.schema.fields + adds.fields).toNullable()
-    read = partial(reader, schema=to_arrow_schema(schema), **options)
-    return files.select(*passed.columns, "file_bytes").mapInArrow(read, schema)
+    """Replace the last column, a file's content, by those that one of the readers below `adds`."""
+    schema = StructType(files.schema.fields[:-1] + adds.fields).toNullable()
+    return files.mapInArrow(partial(reader, schema=to_arrow_schema(schema), **options), schema)
+
+
+def read_gzip_headers(batches: Batches, schema: pa.Schema) -> Batches:
+    """Per file that has one, its header. No more of the file is inflated than that takes."""
 
+    def headers() -> Iterator[tuple]:
+        for *passed, data in each_file(batches):
+            with suppress(*_UNREADABLE):
+                yield *passed, _open_csv(data, _HEADER_BYTES)[0]
 
-def inspect_gzip_csv(batches: Batches, schema: pa.Schema) -> Batches:
-    """Per file: its header, its number of records, and an error if it cannot be read to its end."""
-    return _as_batches(((*passed, *_inspect(data)) for *passed, data in _files(batches)), schema)
+    return _as_batches(headers(), schema)
 
 
-def read_gzip_csv(batches: Batches, schema: pa.Schema, names: Sequence[str]) -> Batches:
-    """Per record of readable files: its number, and the cell beneath each of the header `names`."""
-    for large, files in groupby(_files(batches), lambda file: _is_large(file[-1])):
-        if large:
-            yield from _read_large_files(files, names, schema)
-        else:
-            yield from _as_batches(_read_small_files(files, names), schema)
+def read_gzip_csv(batches: Batches, schema: pa.Schema, names: Sequence[str] | None) -> Batches:
+    """Per record its number and its cell beneath each of the `names`, then the file's outcome.
+
+    The outcome is a row of its own with the header and the number of records, or with the error
+    that makes the records before it void. Without `names`, only outcomes are returned.
+    """
+    blocks = (
+        block
+        for *passed, data in each_file(batches)
+        for block in _records_and_outcome(passed, data, schema, names)
+    )
+    return joined(blocks, CSV_BLOCK_BYTES)
 
 
 def read_line_blocks(
@@ -82,7 +96,7 @@ def read_line_blocks(
     An empty or unreadable file gives one block without lines.
     """
     pending, pending_lines = [], 0
-    for *passed, data in _files(batches):
+    for *passed, data in each_file(batches):
         for block in _line_blocks(data, max(block_lines, head_lines), head_lines):
             pending.append((*passed, *block))
             pending_lines += len(block[-1]) + 1
@@ -92,13 +106,11 @@ def read_line_blocks(
     yield from _as_batches(pending, schema)
 
 
-def _files(batches: Batches) -> Iterator[tuple]:
-    """The task's files, which are one scan split's worth, all received before any is unpacked.
-
-    The worker's socket can stall for good if it fills up in both directions at once.
-    """
-    for batch in list(batches):
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def each_file(batches: Batches) -> Iterator[tuple]:
+    """The task's rows as Python values, one at a time."""
+    for batch in read_ahead(batches):
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
 
 
 def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
@@ -106,73 +118,73 @@ def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _is_large(data: bytes) -> bool:
-    return len(data) >= LARGE_FILE_BYTES
-
-
 def _describe(problem: Exception) -> str:
     return f"{type(problem).__name__}: {problem}"
 
 
-def _inspect(data: bytes) -> tuple[list[str] | None, int, str | None]:
+def _records_and_outcome(
+    passed: Sequence, data: bytes, schema: pa.Schema, names: Sequence[str] | None
+) -> Batches:
+    constants = list(map(pa.scalar, passed, schema.types))
+
+    def batch(size: int, *filled: pa.Array | None) -> pa.RecordBatch:
+        given = chain((pa.repeat(value, size) for value in constants), filled)
+        columns = (
+            pa.nulls(size, kind) if column is None else column
+            for kind, column in zip_longest(schema.types, given)
+        )
+        return pa.record_batch(list(columns), schema=schema)
+
     try:
-        header, records = _open_csv(data)
-        if _is_large(data):
-            return header, sum(map(len, _csv_blocks(data, len(header)))), None
-        widths = [len(record) for record in records]
-        if set(widths) - {len(header)}:
-            raise ValueError("a record is not as wide as the header")
-        return header, len(widths), None
+        (header, texts), done = _open_csv(data, CSV_BLOCK_BYTES), 0
+        if names is not None and not set(header) <= set(names):
+            raise ValueError(TOO_MANY_NAMES)
+        for block in _parsed(texts, len(header)):
+            if names is not None:
+                cells = dict(zip(reversed(header), reversed(block.columns)))
+                numbers = pa.arange(done + 1, done + len(block) + 1)
+                yield batch(len(block), None, numbers, *map(cells.get, names))
+            done += len(block)
+        outcome = (header, done, None)
     except _UNREADABLE as problem:
-        return None, 0, _describe(problem)
-
-
-def _read_small_files(files: Iterable[tuple], names: Sequence[str]) -> Iterator[tuple]:
-    for *passed, data in files:
-        header, records = _open_csv(data)
-        # Each record gets a null and its number appended, to be picked like any cell.
-        pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in names))
-        for number, record in enumerate(records, 1):
-            yield *passed, *pick([*record, None, number])
-
-
-def _read_large_files(files: Iterable[tuple], names: Sequence[str], schema: pa.Schema) -> Batches:
-    for *passed, data in files:
-        header, done = _open_csv(data)[0], 0
-        for block in _csv_blocks(data, len(header)):
-            size, lacking = len(block), pa.nulls(len(block), pa.string())
-            columns = [
-                *(pa.repeat(value, size) for value in passed),
-                pa.arange(done + 1, done + size + 1),
-                *(block[header.index(name)] if name in header else lacking for name in names),
-            ]
-            yield pa.record_batch(columns, schema=schema)
-            done += size
-
-
-def _open_csv(data: bytes) -> tuple[list[str], Iterator[list[str]]]:
-    """A gzip CSV file's header and its records, without blank lines."""
-    csv.field_size_limit(sys.maxsize)
-    text = gzip.open(io.BytesIO(data), "rt", encoding="utf-8-sig", newline="")
-    records = filter(None, csv.reader(text))
-    header = next(records, None)
-    if header is None:
+        outcome = (None, 0, _describe(problem))
+    yield batch(1, pa.array([outcome], schema.types[len(passed)]))
+
+
+def _open_csv(data: bytes, block_bytes: int) -> tuple[list[str], Iterator[bytes]]:
+    """A gzip CSV file's header, and the text behind it in blocks of whole records."""
+    texts = _whole_records(gzip.open(io.BytesIO(data)), block_bytes)
+    first = next((text for text in texts if text.strip(b"\r\n")), None)
+    if first is None:
         raise ValueError("the file has no header")
-    return header, records
+    end = _FIRST_RECORD.match(first).end()
+    csv.field_size_limit(sys.maxsize)
+    return next(csv.reader([first[:end].decode().lstrip("\r\n")])), chain([first[end:]], texts)
+
 
+def _whole_records(content: gzip.GzipFile, block_bytes: int) -> Iterator[bytes]:
+    held = content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while more := content.read(max(block_bytes, len(held))):
+        held += more
+        if content.peek(1):
+            end = _WHOLE_LINES.match(held).end() if b'"' in held else held.rfind(b"\n") + 1
+            yield held[:end]
+            held = held[end:]
+    yield held
 
-def _csv_blocks(data: bytes, width: int) -> Batches:
-    """A gzip CSV file's records as blocks of text columns."""
+
+def _parsed(texts: Iterable[bytes], width: int) -> Batches:
+    """The records of the `texts` as columns of strings, without blank lines."""
     positions = [str(position) for position in range(width)]
-    reader = arrow_csv.open_csv(
-        pa.CompressedInputStream(pa.BufferReader(data), "gzip"),
-        arrow_csv.ReadOptions(
-            column_names=positions, block_size=_CSV_BLOCK_BYTES, use_threads=False
-        ),
-        arrow_csv.ParseOptions(newlines_in_values=True),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(positions, pa.string())),
-    )
-    return (block if number else block.slice(1) for number, block in enumerate(reader))
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+    as_text = arrow_csv.ConvertOptions(column_types=dict.fromkeys(positions, pa.string()))
+    for text in texts:
+        # The line break keeps Arrow from taking a first cell's U+FEFF for a byte-order mark.
+        block = pa.BufferReader(b"\n" + text)
+        reading = arrow_csv.ReadOptions(
+            column_names=positions, block_size=block.size() + 1, use_threads=False
+        )
+        yield from arrow_csv.read_csv(block, reading, parsing, as_text).to_batches()
 
 
 def _line_blocks(data: bytes, block_lines: int, head_lines: int) -> Iterator[tuple]:

@@ -46,11 +46,10 @@ class RegistryIngest(StreamingJob):
         city = self.warehouse.settings.city
         loader = Loader(self.store, city)
         with cached(registry_files.with_headers(registry_files.line_blocks(files))) as blocks:
-            rows = registry_files.accepted_rows(blocks, loader.known_columns(self.NAME), city)
+            audit, rows = registry_files.read_files(blocks, loader.known_columns(self.NAME), city)
             self.store.replace_partitions(
                 self.NAME,
                 loader.stamped(rows).withColumn("batch_id", F.lit(batch_id)),
                 Layout(partition_by=("snapshot_date", "batch_id")),
             )
-            audit = registry_files.repair_audit(blocks, city)
             self.store.replace_partition(self.AUDIT, audit, "batch_id", batch_id)

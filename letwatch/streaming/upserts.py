@@ -26,7 +26,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has one row per key. Applying it again changes nothing."""
         since_settling = batch_id - self._settled_through()
-        layout = Layout(sort_by=(self.key,))
+        layout = Layout(sort_by=(self.key,), within_files=True)
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self.store.replace_partition(self._recent, numbered, "slot", since_settling, layout)
         if since_settling >= self.settle_every:

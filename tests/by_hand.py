@@ -18,6 +18,9 @@ from datetime import date
 import numpy as np
 
 LICENCE, POSITION = "NUMERO_REGISTRE_GENERALITAT", ["LONGITUD_X", "LATITUD_Y"]
+# What early editions of the registry call two columns, and the degrees within which the city lies.
+FORMER_NAMES = {"DISTRICTE": "NOM_DISTRICTE", "BARRI": "NOM_BARRI"}
+BOUNDS = {"LONGITUD_X": (2.0, 2.3), "LATITUD_Y": (41.3, 41.5)}
 
 
 def csv_records(text: str, delimiter: str = ",") -> list[list[str]]:
@@ -40,8 +43,8 @@ def sheet_period(file_name: str) -> date | None:
 
 def sheet_rows(text: str) -> list[dict]:
     printed, *records = csv_records(text)
-    words = (name.lower().strip().split(" ") for name in printed)
-    names = [re.sub("^cudis$", "codigo", "_".join(name)) for name in words]
+    cleaned = (name.strip().lower().replace(" ", "_") for name in printed)
+    names = ["codigo" if name == "cudis" else name for name in cleaned]
     return [dict(zip(names, record)) for record in records if record[0]]
 
 
@@ -157,9 +160,9 @@ class RegistryFile:
         return csv_records(line, self.delimiter)[0]
 
     def _mended(self, printed: list[str]) -> list[str]:
-        names = [f"NOM_{name}" if name in ("DISTRICTE", "BARRI") else name for name in printed]
+        names = [FORMER_NAMES.get(name, name) for name in printed]
         if self.usual_width == len(names) + 1:
-            parts = {" -".join(POSITION): POSITION}
+            parts = {"LONGITUD_X -LATITUD_Y": POSITION}
             return [part for name in names for part in parts.get(name, [name])]
         if self.usual_width == len(names) + 2 and LICENCE not in names and names[-2:] == POSITION:
             names[-2:-2] = [LICENCE, "NUMERO_PLACES"]
@@ -181,16 +184,17 @@ class RegistryFile:
         return next((one for one in stripped if self._is_valid(one[1])), ("dropped", None))
 
     def _is_valid(self, cells: list[str]) -> bool:
-        formats = {
-            LICENCE: "HUTB-?[0-9]+",
-            "LONGITUD_X": r"2([.,]([0-2][0-9]*|30*)?)?",
-            "LATITUD_Y": r"41[.,]([34][0-9]*|50*)",
-        }
-        return len(cells) == len(self.header) and all(
-            re.fullmatch(formats[name], cell)
-            for name, cell in zip(self.header, cells)
-            if cell and name in formats
-        )
+        return len(cells) == len(self.header) and all(map(_is_plausible, self.header, cells))
+
+
+def _is_plausible(name: str, cell: str) -> bool:
+    if cell and name in BOUNDS:
+        low, high = BOUNDS[name]
+        try:
+            return low <= float(cell.replace(",", ".")) <= high
+        except ValueError:
+            return False
+    return not cell or name != LICENCE or bool(re.fullmatch("HUTB-?[0-9]+", cell))
 
 
 def deliveries(table: str, files: Sequence[dict]) -> list[tuple[dict, list[dict]]]:

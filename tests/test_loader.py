@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from letwatch.plans.ingest import LANDED_FOR, Loader
+from letwatch.queries import loading
 from letwatch.settings import DEFAULTS
 from letwatch.sinks.store import TableStore
 from letwatch.sources import dwelling_sheets, registry_files, snapshot_files
+from letwatch.sources.columns import MOST_COLUMNS, TOO_MANY_NAMES
 from tests import by_hand
 from tests.made_up import (
     DECEMBER,
@@ -24,7 +27,7 @@ from tests.made_up import (
     snapshot_file,
 )
 from tests.odd_tables import REGISTRY_HEADER, REGISTRY_LINES
-from tests.support import input_frame, rows_of, stopping
+from tests.support import input_frame, rows_of, stopping, write_tables
 
 
 @pytest.fixture
@@ -76,8 +79,7 @@ def test_a_huge_file_is_stored_by_many_tasks_and_keeps_its_record_numbers(spark)
     huge, small = snapshot_file(1, JUNE, "id\n" + "\n".join(ids)), snapshot_file(2, JUNE, "id\na")
     cut_off = snapshot_file(3, JUNE, huge["file_bytes"][:-20])
     files = input_frame(spark, "snapshot_files", [huge, small, cut_off])
-    inspected = snapshot_files.inspect_files(files)
-    records = snapshot_files.read_records(files, inspected, ["id", "beds"], huge_file_bytes=100_000)
+    _, records = snapshot_files.read_files(files, ["id", "beds"], piece_records=10_000)
     assert rows_of(records.drop("snapshot_date")) == [
         *((1, number, cell, None) for number, cell in enumerate(ids, 1)),
         (2, 1, "a", None),
@@ -99,7 +101,8 @@ def test_a_column_once_added_stays_when_later_sheets_lack_it(load):
 def test_a_sheet_cut_into_blocks_keeps_every_record_and_its_number(spark, records):
     numbers = range(1, records + 1)
     files = [sheet(1, "codigo" + "".join(f"\n{n}" for n in numbers)), sheet(2, "")]
-    rows = dwelling_sheets.read_records(input_frame(spark, "dwelling_sheets", files), ["codigo"], 3)
+    sheets = input_frame(spark, "dwelling_sheets", files)
+    _, rows = dwelling_sheets.read_files(sheets, ["codigo"], block_records=3)
     assert rows_of(rows, "record_no", "codigo") == [(n, str(n)) for n in numbers]
 
 
@@ -128,3 +131,48 @@ def test_a_registry_file_cut_into_blocks_reads_as_it_does_whole(spark):
     assert rows_of(repaired, "line_no", "outcome", "cells") == whole.readings()
     audit = registry_files.repair_audit(headed, DEFAULTS.city)
     assert rows_of(audit, "loaded_rows", "repaired_rows", "dropped_rows") == [whole.tally()]
+
+
+def test_padded_files_and_huge_cells_load_like_any_other(spark, tmp_path):
+    lines = "".join(f"{n},{n**7:x}\n" for n in range(10_000))
+    padded = gzip.compress(f"id,description\n{lines}".encode()) + bytes(512)
+    huge = 'id,description\n1,a\n2,"' + "line,\n" * 7_000_000 + '"\n3,c'
+    files = [snapshot_file(1, JUNE, padded), snapshot_file(2, JUNE, huge)]
+    loaded = loading.ingest_listing_files(spark, write_tables(tmp_path, snapshot_files=files))
+    sizes = loaded.groupBy("file_id").agg(F.count("*"), F.max(F.length("description")))
+    assert rows_of(sizes) == [(1, 10_000, 24), (2, 3, 42_000_000)]
+
+
+@pytest.mark.parametrize(
+    ("table", "key", "file"),
+    [
+        ("listings", "id", lambda file_id, text: snapshot_file(file_id, JUNE, text)),
+        ("licence_registry", "n_expedient", registry_file),
+        ("tourist_dwellings", "codigo", sheet),
+    ],
+)
+def test_a_file_with_a_flood_of_column_names_stops_no_other(load, store, table, key, file):
+    flood = ",".join(f"c{n}" for n in range(MOST_COLUMNS))
+    stored = load(table, file(1, f"{key},zed\na,b"), file(2, f"{flood}\n{flood}"))
+    assert rows_of(stored, key, "zed") == [("a", "b")]
+    assert "c1" not in stored.columns
+    rejected = store.read(f"{table}_load_report").where(F.col("error").contains(TOO_MANY_NAMES))
+    assert rows_of(rejected, "file_id") == [(2,)]
+
+
+@pytest.mark.parametrize("depth", [520, 30_000])
+def test_json_of_any_depth_and_with_repeated_keys_loads_in_full(spark, tmp_path, depth):
+    chain = "".join(f'{{"id": "n{n}", "type": "t{n}", "values": [' for n in range(1, depth + 1))
+    payload = cube_text([], ["chain"], [{"dim0": "p", "dim1": f"n{depth}", "value": "figure"}])
+    payload = payload.replace('"chain"', chain + "]}" * depth)
+    payload = payload.replace('"figure"', '1, "value": 12.50')
+    geojson = '{"features": [{"properties": {"neighbourhood": "a", "neighbourhood": "b"}}]}'
+    maps = [{"snapshot_date": JUNE, "geojson": geojson}]
+    folder = write_tables(tmp_path, rent_cubes=[cube(1, payload)], neighbourhood_maps=maps)
+
+    assert rows_of(loading.check_cube_contract(spark, folder), "verdict") == [("ok",)]
+    nodes = loading.cube_dimension_nodes(spark, folder)
+    assert rows_of(nodes, "depth") == [(n,) for n in range(1, depth + 1)]
+    loaded = loading.ingest_rent_cubes(spark, folder)
+    assert rows_of(loaded, "territory_type", "cell_value") == [(f"t{depth}", "12.50")]
+    assert rows_of(loading.ingest_neighbourhood_maps(spark, folder), "neighbourhood") == [("b",)]

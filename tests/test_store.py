@@ -15,7 +15,7 @@ from letwatch.session import materialize, summary_frame
 from letwatch.sinks.files import ControlFile
 from letwatch.sinks.store import IncompleteTableError, Layout
 from tests.made_up import JUNE, MARCH
-from tests.support import rows_of, stopping
+from tests.support import rows_of, session_settings, stopping
 
 BY_DAY = Layout(sort_by=("n",), partition_by=("day",))
 
@@ -50,8 +50,17 @@ def test_files_written_by_others_are_read_but_never_written_over(store, rows):
     assert rows_of(store.read("t")) == [(JUNE, 1)]
 
 
-def test_a_half_replaced_table_is_not_taken_for_whole(store, rows):
-    store.replace("t", rows((JUNE, 1)))
+def test_the_files_of_a_sorted_table_hold_ranges_that_do_not_overlap(spark, store):
+    shuffled = spark.range(4_000).selectExpr("id % 5 AS area", "hash(id) AS n")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.replace("t", shuffled, Layout(sort_by=("area", "n")))
+    files = sorted(Path(store.path("t")).glob("*.parquet"))
+    stored = [tuple(row.values()) for f in files for row in parquet.read_table(f).to_pylist()]
+    assert len(files) > 4
+    assert stored == rows_of(shuffled)
+
+
+def test_a_table_whose_first_write_stopped_is_not_taken_for_whole(store, rows):
     with stopping(DataFrameWriter, "save"):
         store.replace("t", rows((JUNE, 2)))
     with pytest.raises(IncompleteTableError):
@@ -59,6 +68,21 @@ def test_a_half_replaced_table_is_not_taken_for_whole(store, rows):
     assert rows_of(store.replace("t", rows((JUNE, 2)))) == [(JUNE, 2)]
 
 
+def test_a_stopped_replacement_leaves_the_earlier_rows_or_the_new_ones(store, rows):
+    store.replace("t", rows((JUNE, 1)), BY_DAY)
+    with pytest.raises(Exception, match="halfway"):
+        store.replace("t", rows((JUNE, 2)).where("raise_error('halfway') IS NULL"), BY_DAY)
+    assert rows_of(store.read("t")) == [(JUNE, 1)]
+
+    with stopping(DataFrameWriter, "save", after_calls=1):
+        store.replace("t", rows((JUNE, 2)), BY_DAY)
+    store.replace_partitions("t", rows((MARCH, 3)), BY_DAY)
+    assert rows_of(store.read("t")) == [(MARCH, 3), (JUNE, 2)]
+
+    store.replace("t", store.read("t").selectExpr("day", "n * 10 AS n"), BY_DAY)
+    assert sorted(parquet.read_table(store.path("t"))["n"].to_pylist()) == [20, 30]
+
+
 def test_a_stopped_swap_leaves_the_earlier_rows_and_progress(store, rows):
     def count_up(step: int) -> None:
         store.swap("t", store.read("t").selectExpr("day", "n + 1 AS n"), {"step": step})

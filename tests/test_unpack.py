@@ -5,24 +5,34 @@ from __future__ import annotations
 import gzip
 import subprocess
 import sys
+from random import Random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from letwatch.sources import unpack
+from letwatch import tasks
+from letwatch.sources import json_documents, unpack
+from tests import by_hand
 
-RECORD = pa.schema({"record_no": pa.int64(), "a": pa.string(), "b": pa.string()})
-FINDINGS = pa.schema({"header": pa.list_(pa.string()), "rows": pa.int64(), "error": pa.string()})
+OUTCOME = pa.struct({"header": pa.list_(pa.string()), "rows": pa.int64(), "error": pa.string()})
+ROW = pa.schema({"outcome": OUTCOME, "record_no": pa.int64(), "a": pa.string(), "b": pa.string()})
 
 
 def batch_of(content: bytes) -> pa.RecordBatch:
     return pa.record_batch({"file_bytes": [gzip.compress(content)]})
 
 
-@pytest.fixture(params=[0, sys.maxsize], ids=["large", "small"])
-def either_csv_reader(request, monkeypatch) -> None:
-    monkeypatch.setattr(unpack, "LARGE_FILE_BYTES", request.param)
+def read(content: bytes, block_bytes: int) -> list[tuple] | None:
+    """The cells beneath a and b; None if the file is unreadable."""
+    with mock.patch.object(unpack, "CSV_BLOCK_BYTES", block_bytes):
+        batches = list(unpack.read_gzip_csv([batch_of(content)], ROW, ["a", "b"]))
+    *records, last = pa.Table.from_batches(batches).to_pylist()
+    if last["outcome"]["error"]:
+        return None
+    assert [row["record_no"] for row in records] == list(range(1, last["outcome"]["rows"] + 1))
+    return [(row["a"], row["b"]) for row in records]
 
 
 # The contents are made up for the test, and those without records are corrupted on purpose.
@@ -38,22 +48,29 @@ def either_csv_reader(request, monkeypatch) -> None:
         (b"a,b\n1,\xff\n", None),
     ],
 )
-def test_small_and_large_files_are_read_alike(either_csv_reader, content, records):
-    (found,) = next(unpack.inspect_gzip_csv([batch_of(content)], FINDINGS)).to_pylist()
-    assert (found["error"] is None, found["rows"]) == (records is not None, len(records or ()))
-    if records is not None:
-        read = unpack.read_gzip_csv([batch_of(content)], RECORD, ["a", "b"])
-        rows = [tuple(row.values()) for batch in read for row in batch.to_pylist()]
-        assert rows == [(number, *record) for number, record in enumerate(records, 1)]
+@pytest.mark.parametrize("block_bytes", [1, 5, 1 << 20])
+def test_a_file_reads_alike_in_blocks_of_any_size(content, records, block_bytes):
+    assert read(content, block_bytes) == records
 
 
-def test_all_input_is_received_before_any_output_is_sent(either_csv_reader):
-    batches = iter([batch_of(b"a,b\n" + b"1,2\n" * 20_000)] * 3)
-    next(unpack.read_gzip_csv(batches, RECORD, ["a", "b"]))
-    assert list(batches) == []
+def test_any_mix_of_quotes_and_line_breaks_reads_as_in_pythons_own_reader():
+    draw, pieces = Random(1), ["x", "\ufeff", ",", ",", '"', '"', '""', "\n", "\r\n"]
+    for _ in range(4_000):
+        text = "a,b\n" + "".join(draw.choices(pieces, k=draw.randrange(9)))
+        _, *records = by_hand.csv_records(text)
+        expected = list(map(tuple, records)) if {*map(len, records)} <= {2} else None
+        assert read(text.encode(), draw.choice([1, 3, 100])) == expected, text
+
+
+def test_a_task_takes_in_a_bounded_burst_of_files_before_it_answers():
+    file = batch_of(b"a,b\n" + b"1,2\n" * 300_000)
+    batches = iter([file] * 5)
+    with mock.patch.object(tasks, "READ_AHEAD_BYTES", 3 * file.nbytes):
+        next(unpack.read_gzip_csv(batches, ROW, ["a", "b"]))
+    assert len(list(batches)) == 2
 
 
 def test_executors_can_load_the_readers_without_the_package():
-    readers = (unpack.inspect_gzip_csv, unpack.read_gzip_csv, unpack.read_line_blocks)
+    readers = (json_documents.cube_shape, unpack.read_gzip_csv, unpack.read_line_blocks)
     load = "import pickle, sys; sys.modules['letwatch'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(readers), check=True)
