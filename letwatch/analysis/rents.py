@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letwatch.analysis.ranking import ranked
+from letwatch.functions import casts
 from letwatch.functions.measures import annual_growth_pct, percent_change
 from letwatch.operators.listings import is_entire_home, snapshot_quarter
+from letwatch.operators.timeline import date_sequence
 from letwatch.settings import Dates
 
 
@@ -116,3 +118,24 @@ def rent_pressure_regression(ranking: DataFrame) -> DataFrame:
             "r_squared"
         ),
     )
+
+
+def rent_revisions(raw_rents: DataFrame) -> DataFrame:
+    """Each figure that differs between two consecutive extractions, and how."""
+    cell = ["stat_id", "period_id", "territory_id"]
+    figures = (
+        raw_rents.dropna(subset=cell)
+        .groupBy("snapshot_date", *cell)
+        .agg(F.max(casts.finite_double(F.col("cell_value"))).alias("new_value"))
+    )
+    steps = F.broadcast(date_sequence(raw_rents).dropna())
+    earlier = figures.toDF("previous_date", *cell, "previous_value").join(steps, "previous_date")
+    before, after = F.col("previous_value"), F.col("new_value")
+    revision = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn")
+    return (
+        earlier.join(
+            figures.join(steps, "snapshot_date"), ["snapshot_date", *cell, "previous_date"], "full"
+        )
+        .where(~before.eqNullSafe(after))
+        .withColumn("revision", revision.otherwise("revised"))
+    )

@@ -9,7 +9,7 @@ from letwatch.functions.geo import great_circle_m
 from letwatch.operators.components import connected_components
 from letwatch.operators.licences import is_impossible_number
 from letwatch.operators.listings import is_entire_home
-from letwatch.operators.lookups import with_group_size, with_lookup
+from letwatch.operators.lookups import Size, with_group_size, with_lookup
 from letwatch.operators.proximity import with_clusters
 from letwatch.session import materialize
 from letwatch.settings import Rules
@@ -84,7 +84,7 @@ def host_licence_networks(verified: DataFrame) -> DataFrame:
         components.withColumnRenamed("node", "host_id"),
         ["host_id"],
         spread_by="listing_id",
-        stored=True,
+        size=Size.of(components),
     ).withColumn("component", F.coalesce("component", "host_id"))
     networks = members.groupBy("component").agg(
         F.min("host_id").alias("network_id"),

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from letwatch.functions.measures import percent
 from letwatch.operators.listings import FACT_KEY, UNMAPPED
-from letwatch.operators.timeline import appearances, latest_load, turnover, with_exits
+from letwatch.operators.timeline import (
+    appearances,
+    date_sequence,
+    latest_load,
+    latest_per_snapshot,
+    turnover,
+    with_exits,
+    with_predecessors,
+)
 from letwatch.settings import Rules
 
 # A case file that enters the registry this many years after it was filed is an old filing.
@@ -106,3 +114,70 @@ def area_month_availability(staged_calendar: DataFrame, facts: DataFrame) -> Dat
             F.try_divide(F.sum("free"), F.sum("known")).alias("free_share"),
         )
     )
+
+
+def calendar_pickup(staged_calendar: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per snapshot, area and category: the coming nights taken and released since the one before.
+
+    The calendar is shuffled once: all loads of one night meet in an array as long as the snapshots
+    are many. Nights are folded into listings before the join.
+    """
+    loads = F.collect_set(F.struct("snapshot_date", "loaded_at", "is_available"))
+    was_free, is_free = F.col("earlier.is_available"), F.col("later.is_available")
+    nights = {
+        "compared_nights": F.count("*"),
+        "free_before": F.count_if(was_free),
+        "taken_nights": F.count_if(was_free & ~is_free),
+        "released_nights": F.count_if(is_free & ~was_free),
+    }
+    by_listing = (
+        staged_calendar.where(F.col("calendar_date") >= F.col("snapshot_date"))
+        .groupBy("listing_id", "calendar_date")
+        .agg(loads.alias("loads"))
+        .withColumn("loads", latest_per_snapshot(F.col("loads")))
+        .select("listing_id", F.inline(with_predecessors(F.col("loads"), "later", "earlier")))
+        .where(was_free.isNotNull() & is_free.isNotNull())
+        .withColumn("previous_date", F.col("earlier.snapshot_date"))
+        .groupBy("listing_id", "later.snapshot_date", "previous_date")
+        .agg(*(count.alias(name) for name, count in nights.items()))
+        .join(F.broadcast(date_sequence(staged_calendar)), ["snapshot_date", "previous_date"])
+    )
+    return (
+        by_listing.join(categories.select(*FACT_KEY, "area_id", "category"), list(FACT_KEY), "left")
+        .fillna({"area_id": UNMAPPED, "category": ""})
+        .groupBy("snapshot_date", "area_id", "category")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(F.col("taken_nights") > 0).alias("listings_taken"),
+            *(F.sum(name).alias(name) for name in nights),
+        )
+        .withColumn("pickup_share", F.try_divide("taken_nights", "free_before"))
+    )
+
+
+def registered_licence_activity(
+    in_force: DataFrame, declarations: DataFrame, newest: date | None
+) -> DataFrame:
+    """For each licence of one edition: whether a listing uses it, once used it or never did.
+
+    Declarations are reduced to one row per number first, so a placeholder is no hot key.
+    """
+    is_current = F.col("snapshot_date") == F.lit(newest)
+    declared = declarations.groupBy("licence_number").agg(
+        F.count_if(is_current).alias("listings"),
+        F.max("snapshot_date").alias("last_declared"),
+        F.collect_set(F.when(is_current, F.col("area_id"))).alias("areas"),
+    )
+    status = (
+        F.when(F.array_contains("areas", F.col("area_id")), "advertised")
+        .when(F.col("listings") > 0, "unconfirmed")
+        .when(F.col("last_declared").isNotNull(), "withdrawn")
+        .otherwise("never_declared")
+    )
+    return (
+        in_force.select("licence_number", "edition", "area_id", "places")
+        .join(declared, "licence_number", "left")
+        .fillna({"listings": 0})
+        .withColumn("status", status)
+        .drop("areas")
+    )

@@ -10,8 +10,9 @@ from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
-from letwatch.plans.incremental import ListingHistory, extend_listing_facts
-from letwatch.plans.ingest import LANDED_FOR, Loader
+from letwatch.plans.archive import restore
+from letwatch.plans.build import build
+from letwatch.plans.ingest import LANDED_FOR
 from letwatch.plans.refresh import refresh
 from letwatch.plans.run_lock import RunActiveError, exclusive_run
 from letwatch.plans.warehouse import Warehouse
@@ -71,7 +72,7 @@ def _load(args: Namespace) -> None:
     """Load the files of a landing folder into the raw tables of a store."""
     store = _store(args)
     with exclusive_run(store):
-        Loader(store, args.settings.city).load(landed_tables(store.spark, args.landing), args.only)
+        restore(args.landing, store, args.settings.city, args.only)
 
 
 def _refresh(args: Namespace) -> None:
@@ -82,12 +83,10 @@ def _refresh(args: Namespace) -> None:
 
 
 def _advance(args: Namespace) -> None:
-    """Add a store's new listing snapshots to its listing fact and its version history."""
+    """Add a store's new snapshots to its listing fact and history, and update the other tables."""
     store = _store(args)
-    warehouse, history = Warehouse(store, args.settings), ListingHistory(store)
     with exclusive_run(store):
-        extend_listing_facts(warehouse, store, full_refresh=args.full_refresh)
-        (history.replay if args.full_refresh else history.catch_up)(warehouse["stage_listings"])
+        build(Warehouse(store, args.settings), store, incremental=not args.full_refresh)
 
 
 def _stream(args: Namespace) -> None:
@@ -125,7 +124,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--only", choices=LANDED_FOR, help="load just this raw table")
     scheduled = command("refresh", _refresh, "landing", "store")
     advance = command("advance", _advance, "store")
-    advance.add_argument("--full-refresh", action="store_true", help="rebuild both from scratch")
+    advance.add_argument("--full-refresh", action="store_true", help="take in late rows too")
 
     stream = command("stream", _stream, "feed", "store")
     stream.add_argument("job", choices=JOBS, help="the table to keep, beneath <store>/live")

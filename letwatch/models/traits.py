@@ -13,8 +13,8 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of a model however much junk the free-text traits hold.
-MOST_WEIGHTS = 2_000
+# The most that a Spark vector can index. The default would drop the rarest values without a word.
+_EVERY_VALUE = 2**31 - 1
 
 
 def band(column: str, *lower_edges: int) -> Column:
@@ -30,5 +30,5 @@ def with_tokens(rows: DataFrame, traits: Iterable[str]) -> DataFrame:
 
 def fit_encoder(training: DataFrame) -> CountVectorizerModel:
     """Learn to turn `tokens` into the vector `features`. A token never seen adds nothing."""
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MOST_WEIGHTS)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_VALUE)
     return encoder.fit(training)

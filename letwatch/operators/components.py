@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.lookups import with_lookup
+from letwatch.operators.lookups import Size, with_lookup
 from letwatch.session import materialize
 
 
@@ -29,15 +29,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
-        merged = _renamed(leaders, "component", components, spread_by="node")
+        merged = _renamed(leaders, components, component="node")
         components = materialize(merged, "components")
     return components
 
 
 def contracted(links: DataFrame, components: DataFrame) -> DataFrame:
     """The links between different `components`, with `a` and `b` replaced by their component."""
-    half = _renamed(links, "a", components, spread_by="b")
-    return _renamed(half, "b", components, spread_by="a").where(F.col("a") != F.col("b"))
+    return _renamed(links, components, a="b", b="a").where(F.col("a") != F.col("b"))
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -56,8 +55,14 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("lower.node", "lower.rank").alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in `column` by their component, if they have one. A hub is a hot key."""
-    names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    joined = with_lookup(rows, names, [column], spread_by=spread_by, stored=True)
-    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, components: DataFrame, **spread_by: str) -> DataFrame:
+    """Replace the nodes in the named columns by their component, if they have one.
+
+    A hub is a hot key, so each column names another by which its rows can be spread.
+    """
+    size = Size.of(components)
+    for column, other in spread_by.items():
+        names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
+        joined = with_lookup(rows, names, [column], spread_by=other, size=size)
+        rows = joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+    return rows

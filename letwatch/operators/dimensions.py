@@ -25,10 +25,10 @@ def dim_geography(mapping: DataFrame, city: City) -> DataFrame:
 def with_mapped(rows: DataFrame, mapping: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add `columns` of the area whose `key` is the row's; null if there is none.
 
-    A few areas hold half of all rows, so the rows stay where they are and the mapping is broadcast.
-    It is kept by hand and has one row per area of one city.
+    A few areas hold half of all rows, so the rows should stay where they are. The mapping has one
+    row per area of one city, and Spark broadcasts it once it has seen how small it is.
     """
-    return rows.join(F.broadcast(mapping.select(key, *columns)), key, "left")
+    return rows.join(mapping.select(key, *columns), key, "left")
 
 
 def districts(mapping: DataFrame) -> DataFrame:

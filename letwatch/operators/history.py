@@ -1,8 +1,8 @@
 """Version history of listings (a slowly changing dimension of type 2) and their price changes.
 
 Versions are dated by snapshots, never by the time of a run, so history can be rebuilt. Absence
-closes nothing: a listing that vanishes keeps its open version. After repeated loads are removed a
-listing has one row per snapshot, which bounds every window here.
+closes nothing: a listing that vanishes keeps its open version. The input has one row per listing
+and snapshot, as the listing fact has, which bounds every window here.
 """
 
 from __future__ import annotations
@@ -13,20 +13,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letwatch.operators.listings import current_listings
-
 # A change in any of these opens a new version. The neighbourhood is only carried along.
 TRACKED = ("price", "room_type", "availability_365")
 HISTORY_COLUMNS = ("listing_id", "valid_from", "valid_to", "version_id", "neighbourhood", *TRACKED)
 
 
-def replay_history(staged_listings: DataFrame) -> DataFrame:
+def replay_history(listings: DataFrame) -> DataFrame:
     """The history that merging every snapshot in date order gives, in one pass."""
     in_order = Window.partitionBy("listing_id").orderBy("valid_from")
     seen_before = F.lag("valid_from").over(in_order).isNotNull()
     as_before = (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in TRACKED)
     return (
-        _candidate_versions(staged_listings)
+        _candidate_versions(listings)
         .withColumn("unchanged", reduce(and_, as_before, seen_before))
         .where(~F.col("unchanged"))
         .withColumns({"valid_to": F.lead("valid_from").over(in_order), "version_id": _version_id()})
@@ -34,7 +32,7 @@ def replay_history(staged_listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot(open_versions: DataFrame, staged_snapshot: DataFrame) -> DataFrame:
+def merge_snapshot(open_versions: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Apply the rows of one snapshot to the open versions.
 
     Returns those versions and the new ones, each with its `action`: 'kept', 'closed', 'changed'
@@ -43,7 +41,7 @@ def merge_snapshot(open_versions: DataFrame, staged_snapshot: DataFrame) -> Data
     version = F.struct("valid_from", "neighbourhood", *TRACKED)
     old, new = F.col("old"), F.col("new")
     paired = open_versions.select("listing_id", version.alias("old")).join(
-        _candidate_versions(staged_snapshot).select("listing_id", version.alias("new")),
+        _candidate_versions(snapshot).select("listing_id", version.alias("new")),
         "listing_id",
         "full",
     )
@@ -83,8 +81,8 @@ def price_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_versions(staged_listings: DataFrame) -> DataFrame:
-    return current_listings(staged_listings).select(
+def _candidate_versions(listings: DataFrame) -> DataFrame:
+    return listings.select(
         "listing_id", F.col("snapshot_date").alias("valid_from"), "neighbourhood", *TRACKED
     )
 

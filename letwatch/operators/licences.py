@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from letwatch.functions import casts, text
 from letwatch.functions.geo import great_circle_m
 from letwatch.operators.listings import FACT_KEY
-from letwatch.operators.lookups import with_lookup
+from letwatch.operators.lookups import Size, with_lookup
+from letwatch.operators.registry import editions_in_force
+from letwatch.session import materialize
 from letwatch.settings import City, Rules
 
 # How the listing site lays out the licence field, and the numbers that turn up in it.
@@ -38,6 +40,13 @@ LABEL_LENGTH = 90
 
 SHARING = ("sharing_listings", "sharing_hosts")
 _NUMBER_KEY = ("snapshot_date", "licence_number")
+_DECLARED = (
+    *FACT_KEY,
+    *"area_id host_id room_type accommodates minimum_nights".split(),
+    *"licence licence_type licence_number".split(),
+)
+# A licence as it is looked up: seven values of fixed width and an area id of the mapping.
+_LICENCE_BYTES = 96
 
 
 def with_declaration(listings: DataFrame, city: City) -> DataFrame:
@@ -90,6 +99,7 @@ def with_verification(
     and how large they are.
     """
     sizes = {row.edition: row.numbered_rows for row in as_of.collect() if row.edition}
+    licences = sum(sizes.values())
     key = ["edition", "licence_number"]
     attributes = ("area_id", "longitude", "latitude", "places")
     in_force = registry_licences.where(F.col("edition").isin(*sizes)).select(
@@ -102,6 +112,7 @@ def with_verification(
         in_force,
         key,
         spread_by="listing_id",
+        size=Size(licences, licences * _LICENCE_BYTES),
     )
 
     positions = ("longitude", "latitude", "registered_longitude", "registered_latitude")
@@ -114,26 +125,17 @@ def with_verification(
 
 
 def listing_licence_checks(
-    declarations_with_sharing: DataFrame, registry_licences: DataFrame, as_of: DataFrame
+    declarations: DataFrame, registry_licences: DataFrame, numbered_editions: DataFrame
 ) -> DataFrame:
-    """One row per listing and snapshot: its declaration, verified, and who else makes it."""
-    return with_verification(declarations_with_sharing, registry_licences, as_of).select(
-        *FACT_KEY,
-        "area_id",
-        "host_id",
-        "room_type",
-        "accommodates",
-        "minimum_nights",
-        "licence",
-        "licence_type",
-        "licence_number",
-        "edition",
-        "in_registry",
-        "same_area",
-        "distance_m",
-        "registered_places",
-        *SHARING,
-    )
+    """One row per listing and snapshot: its declaration, verified, and who else makes it.
+
+    The declarations are needed for their dates, their counts and themselves, so they are set aside.
+    """
+    declared = materialize(declarations.select(*_DECLARED, "longitude", "latitude"), "declarations")
+    as_of = editions_in_force(declared, numbered_editions)
+    findings = ("edition", "in_registry", "same_area", "distance_m", "registered_places")
+    verified = with_verification(with_sharing(declared), registry_licences, as_of)
+    return verified.select(*_DECLARED, *findings, *SHARING)
 
 
 def is_impossible_number(rules: Rules) -> Column:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -34,22 +35,27 @@ _MOST_SLICES = 50_000
 _COUNTERS_PER_SLICE = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is small enough to broadcast. It is read to find out, so it should be stored.
+class Size(NamedTuple):
+    """A table's rows and their bytes in memory. Its Parquet files can be a hundred times smaller."""
 
-    The size is that of the rows in memory. Parquet can be a hundred times smaller.
-    """
-    settings = table.sparkSession.conf
-    row_bytes = _bytes_of(F.struct("*"), table.schema)
-    rows, size = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    most_rows = int(settings.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    most_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return rows <= most_rows and size <= most_bytes
+    rows: int
+    bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Size:
+        """Read `table`, which should therefore be stored, and measure it."""
+        row_bytes = _bytes_of(F.struct("*"), table.schema)
+        return cls(*table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+    def fits_broadcast(self, spark: SparkSession) -> bool:
+        most_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+        most_bytes = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+        return self.rows <= most_rows and self.bytes <= most_bytes
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, ready for a join on a key that is never hot, such as an id."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if Size.of(table).fits_broadcast(table.sparkSession) else table
 
 
 def with_lookup(
@@ -58,7 +64,7 @@ def with_lookup(
     keys: Sequence[str],
     *,
     spread_by: str,
-    stored: bool = False,
+    size: Size | None = None,
     usually_few: bool = False,
 ) -> DataFrame:
     """Left-join `lookup`, which must be unique on `keys`, without overloading any task.
@@ -67,15 +73,16 @@ def with_lookup(
     `spread_by`, that key's lookup row is copied to each share, and rows with a null key bypass the
     join. Either way `rows` are computed once.
 
-    The lookup is computed and stored now in order to be measured, unless it is `stored` already.
-    One that has `usually_few` rows is only stored if it turns out to have more.
+    `size` is an upper bound on the lookup's. Without one, the lookup is computed now, stored and
+    measured. One that has `usually_few` rows is only stored if it turns out to have more.
     """
+    spark = rows.sparkSession
     if usually_few and len(few := lookup.take(FEW_ROWS + 1)) <= FEW_ROWS:
-        literal = summary_frame(rows.sparkSession, few, lookup.schema)
-        return rows.join(F.broadcast(literal), list(keys), "left")
-    if not stored:
+        return rows.join(F.broadcast(summary_frame(spark, few, lookup.schema)), list(keys), "left")
+    if size is None:
         lookup = materialize(lookup, "lookup")
-    if fits_broadcast(lookup):
+        size = Size.of(lookup)
+    if size.fits_broadcast(spark):
         return rows.join(F.broadcast(lookup), list(keys), "left")
 
     rows = materialize(rows, "probes")

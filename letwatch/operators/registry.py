@@ -41,12 +41,12 @@ def area_name_matches(staged_registry: DataFrame, mapping: DataFrame) -> DataFra
 
 def registry_located(staged_registry: DataFrame, mapping: DataFrame) -> DataFrame:
     """Give each row its area: by official code, else by name, else none."""
+    coded = with_mapped(staged_registry, mapping, "area_code", "area_id")
     by_name = (
-        area_name_matches(staged_registry, mapping)
+        area_name_matches(coded.where(F.col("area_id").isNull()), mapping)
         .where(F.col("candidates") > 0)
         .select("area_name", F.col("area_id").alias("named_area"))
     )
-    coded = with_mapped(staged_registry, mapping, "area_code", "area_id")
     named = with_lookup(coded, by_name, ["area_name"], spread_by="case_file", usually_few=True)
     return named.select(
         "case_file",

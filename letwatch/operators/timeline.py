@@ -49,6 +49,18 @@ def latest_load(rows: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def latest_per_snapshot(loads: Column) -> Column:
+    """Each snapshot's last load, in order. Loads start with `snapshot_date` and `loaded_at`."""
+    return F.aggregate(
+        F.sort_array(loads),
+        F.slice(loads, 1, 0),
+        lambda kept, load: F.concat(
+            F.filter(kept, lambda other: other["snapshot_date"] != load["snapshot_date"]),
+            F.array(load),
+        ),
+    )
+
+
 def with_predecessors(ordered: Column, name: str, previous: str) -> Column:
     """Pair each element of an array with the one before it, which is null for the first."""
     return F.transform(

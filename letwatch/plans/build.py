@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 
+from letwatch.plans.incremental import EXTENSIONS
 from letwatch.plans.tables import Table
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality.checks import Key
@@ -46,30 +47,46 @@ class Outcome:
 
 
 def build(
-    warehouse: Warehouse, target: TableStore, *, only: str | None = None, gated: bool = False
+    warehouse: Warehouse,
+    target: TableStore,
+    *,
+    only: str | None = None,
+    gated: bool = False,
+    incremental: bool = False,
 ) -> list[Outcome]:
     """Store all tables, or `only` one, check each, and write the quality report.
 
     A table starts as soon as those it needs are done. Failed checks are reported and stop nothing,
     unless the build is `gated`: then whatever depends on a failed table is skipped, and keeps its
-    earlier version.
+    earlier version. An `incremental` build adds only new snapshots to the stored listing fact and
+    history, and derives the tables that rest on those from what is then stored.
     """
     if only and only not in warehouse.tables:
         raise ValueError(f"{only} is none of the tables {', '.join(warehouse.tables)}")
     spark = warehouse.spark
     tables = [warehouse.tables[only]] if only else list(warehouse.tables.values())
     declared = by_table(data_checks(warehouse.settings.city) + build_checks())
+    if only is None:
+        warehouse.compute_once("stage_registry")
+        # An incremental build types only the new listings in full.
+        if not incremental:
+            warehouse.compute_once("stage_listings")
     # Per table: whether it was built, and what its checks found.
     built: dict[str, Future[bool]] = {}
     checked: dict[str, Future[Outcome]] = {}
 
     def build_table(table: Table) -> bool:
         needed = sorted(warehouse.needs(table.name) if only is None else ())
-        for name in needed:
-            if not built[name].result() or (gated and checked[name].result().status == "failed"):
-                log.warning("skipped %s, which needs %s", table.name, name)
-                return False
-        if table.key:
+        gates = (table.gated_by or needed) if gated and needed else ()
+        obstacles = [name for name in needed if not built[name].result()]
+        obstacles += [name for name in gates if checked[name].result().status == "failed"]
+        if obstacles:
+            log.warning("skipped %s, which needs %s", table.name, obstacles[0])
+            return False
+        if incremental and table.name in EXTENSIONS:
+            EXTENSIONS[table.name](warehouse, target)
+            warehouse.use_stored(table.name, target)
+        elif table.key:
             warehouse.store(table.name, target)
             log.info("stored %s", target.path(table.name))
         return True

@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.history import merge_snapshot, replay_history
+from letwatch.operators.history import HISTORY_COLUMNS, merge_snapshot, replay_history
+from letwatch.operators.listings import current_listings
 from letwatch.operators.timeline import distinct_dates, newest_date, on_date
+from letwatch.plans.tables import FACTS, HISTORY
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality.results import require_key
-from letwatch.session import cached
+from letwatch.session import cached, materialize
 from letwatch.sinks.store import Layout, TableStore
 
-FACTS = "listing_facts"
-
 
 def extend_listing_facts(
     warehouse: Warehouse, target: TableStore, *, full_refresh: bool = False
@@ -42,8 +42,36 @@ def extend_listing_facts(
     return target.read(FACTS)
 
 
+def extend_history(warehouse: Warehouse, target: TableStore) -> DataFrame:
+    """Merge the fact's later snapshots, oldest first, into the warehouse's stored history.
+
+    Later means after the last version was opened. A snapshot since then that was merged already
+    changed nothing, and does so again, so a repeated run needs no record of the first.
+    """
+    last_change = target.is_complete(HISTORY) and newest_date(target.read(HISTORY), "valid_from")
+    if not last_change:
+        return warehouse.store(HISTORY, target)
+    stored, facts = target.read(HISTORY), warehouse[FACTS]
+    snapshots = distinct_dates(facts.where(F.col("snapshot_date") > last_change))
+    if not snapshots:
+        return stored
+
+    is_open = F.col("valid_to").isNull()
+    closed, merged = stored.where(~is_open), stored
+    for snapshot in snapshots:
+        merged = merge_snapshot(merged.where(is_open), on_date(facts, snapshot))
+        merged = materialize(merged.select(*HISTORY_COLUMNS), "versions")
+        closed = closed.union(merged.where(~is_open))
+    history = closed.union(merged.where(is_open))
+    return target.replace(HISTORY, history, warehouse.tables[HISTORY].layout)
+
+
+# The tables that an incremental build extends, instead of deriving them anew.
+EXTENSIONS = {FACTS: extend_listing_facts, HISTORY: extend_history}
+
+
 class ListingHistory:
-    """The stored version history of listings, advanced one snapshot at a time.
+    """A version history kept apart from any warehouse, which tells what each merge did.
 
     Closed versions never change again, so a merge reads and rewrites only the open ones and adds a
     partition with those it closed. That partition counts from the moment the open versions are
@@ -76,7 +104,8 @@ class ListingHistory:
 
     def replay(self, staged_listings: DataFrame) -> None:
         """Replace the history with the one that all these snapshots give."""
-        versions = replay_history(staged_listings).withColumn("action", F.lit("kept"))
+        versions = replay_history(current_listings(staged_listings))
+        versions = versions.withColumn("action", F.lit("kept"))
         self._commit(versions, newest_date(staged_listings), starts_anew=True)
 
     def merge(self, staged_listings: DataFrame, snapshot: date | None = None) -> None:
@@ -88,18 +117,10 @@ class ListingHistory:
             return
         if through and snapshot < through:
             raise ValueError(f"the history has reached {through}; replay it to take in {snapshot}")
-        versions = merge_snapshot(self.store.read(self.OPEN), on_date(staged_listings, snapshot))
+        listings = current_listings(on_date(staged_listings, snapshot))
+        versions = merge_snapshot(self.store.read(self.OPEN), listings)
         self._commit(versions, snapshot, starts_anew=False)
 
-    def catch_up(self, staged_listings: DataFrame) -> None:
-        """Merge, in date order, every snapshot that is newer than the history."""
-        through = self.merged_through
-        if through is None:
-            self.replay(staged_listings)
-            return
-        for snapshot in distinct_dates(staged_listings.where(F.col("snapshot_date") > through)):
-            self.merge(staged_listings, snapshot)
-
     def _commit(self, versions: DataFrame, through: date | None, starts_anew: bool) -> None:
         earlier = self.store.progress(self.OPEN)
         merge_no = earlier.get("merge_no", -1) + 1

@@ -6,7 +6,8 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from letwatch.functions.clock import utc_now
 from letwatch.plans.build import build
@@ -39,8 +40,9 @@ def refresh(
     `landed` holds the tables of files to load and `lookups` the hand-kept tables, both by name. Raw
     tables that the store lacks are first copied from `start_from`.
 
-    Failed checks and stale sources are reported and stop nothing. Every step can be repeated, and
-    a run that stopped is resumed after its last finished step.
+    Failed checks and stale sources are reported and stop nothing. Every step can be repeated. A
+    run that stopped is resumed after its last finished step, unless a file has landed or a lookup
+    has changed since: then it starts over.
     """
 
     def load() -> None:
@@ -59,17 +61,27 @@ def refresh(
     steps = {"load": load, "build": rebuild, "freshness": grade_freshness}
     journal = ControlFile(store.spark, f"{store.root}/_refresh.json")
     with exclusive_run(store):
-        finished = (journal.read() or {}).get("finished", [])
-        if finished == list(steps):
+        inputs, earlier = _digests(store.spark, {**landed, **lookups}), journal.read() or {}
+        finished = earlier.get("finished", [])
+        if finished == list(steps) or earlier.get("inputs") != inputs:
             finished = []
         for name, step in steps.items():
             if name not in finished:
                 _with_retries(name, step, first_retry_seconds)
                 finished.append(name)
-                journal.write({"finished": finished})
+                journal.write({"finished": finished, "inputs": inputs})
                 log.info("finished step '%s'", name)
 
 
+def _digests(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each table, a checksum of its rows that does not depend on their order."""
+
+    def digest(rows: DataFrame) -> str:
+        return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+    return dict(zip(tables, concurrently(spark, digest, tables.values())))
+
+
 def _with_retries(name: str, step: Callable[[], None], first_retry_seconds: float) -> None:
     for attempt in range(RETRIES + 1):
         try:

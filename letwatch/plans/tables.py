@@ -22,6 +22,10 @@ from letwatch.operators.listings import FACT_KEY
 from letwatch.settings import Settings
 from letwatch.sinks.store import Layout
 
+FACTS = "listing_facts"
+HISTORY = "listing_history_replay"
+LICENCE_CHECKS = "listing_licence_checks"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,6 +40,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # Dimensions that the table is not computed from, but that its users will join it to.
     used_with: tuple[str, ...] = ()
+    # The tables whose failed checks hold this one back, where they are not those it is made from.
+    gated_by: tuple[str, ...] = ()
     # Takes the same inputs and gives the rows that `derive` cannot read.
     rejects: Callable[..., DataFrame] | None = None
 
@@ -122,7 +128,7 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
         Table(
             "listing_licence_checks",
             licences.listing_licence_checks,
-            inputs=("declarations_with_sharing", "registry_licences", "editions_in_force"),
+            inputs=("declarations", "registry_licences", "numbered_editions"),
             key=("snapshot_date", "listing_id"),
             sort_by=("listing_id",),
             partition_by=("snapshot_date",),
@@ -131,8 +137,10 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
         Table(
             "listing_history_replay",
             history.replay_history,
-            inputs=("stage_listings",),
+            inputs=("listing_facts",),
             key=("listing_id", "valid_from"),
+            # It takes nothing from the fact but staged values, so an unmapped area does no harm.
+            gated_by=("stage_listings",),
         ),
         Table(
             "price_changes",

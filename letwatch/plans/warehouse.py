@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from letwatch.functions.clock import utc_literal
 from letwatch.operators.licences import with_category
 from letwatch.operators.timeline import newest_date
-from letwatch.plans.tables import shared_views, star_schema
-from letwatch.session import concurrently
+from letwatch.plans.tables import FACTS, LICENCE_CHECKS, shared_views, star_schema
+from letwatch.session import concurrently, materialize
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 from letwatch.sources.tables import RAW_TABLES, read_input
@@ -23,7 +23,7 @@ from letwatch.sources.tables import RAW_TABLES, read_input
 log = logging.getLogger(__name__)
 
 # The stored tables whose `snapshot_date` is that of a listing snapshot.
-_BY_LISTING_SNAPSHOT = ("listings", "listing_calendar", "listing_facts", "listing_licence_checks")
+_BY_LISTING_SNAPSHOT = ("listings", "listing_calendar", FACTS, LICENCE_CHECKS)
 
 
 class Warehouse:
@@ -49,6 +49,7 @@ class Warehouse:
         self._built = built
         self._filters = filters or {}
         self._frames: dict[str, DataFrame] = {}
+        self._computed_once: dict[str, Collection[str] | None] = {}
         # Deriving a table may run a job, which threads that want the same table should share.
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
@@ -78,11 +79,21 @@ class Warehouse:
     def on_newest_snapshot(self) -> Warehouse:
         return self.on_snapshots(newest_date(self.snapshots()))
 
+    def compute_once(self, view: str, columns: Collection[str] | None = None) -> None:
+        """Set a view aside when it is first used, for a job that will read it many times.
+
+        If the job needs only some `columns`, the others are not computed and read as null.
+        """
+        self._computed_once[view] = columns
+
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._frames:
                 derived = name in self._derivable and not self.is_built(name)
-                self._frames[name] = self.derive(name) if derived else self._read(name)
+                rows = self.derive(name) if derived else self._read(name)
+                if name in self._computed_once:
+                    rows = _set_aside(rows, name, self._computed_once[name])
+                self._frames[name] = rows
             return self._frames[name]
 
     def derive(self, name: str) -> DataFrame:
@@ -103,8 +114,15 @@ class Warehouse:
         """Replace the table in `target`. Tables derived from it afterwards read the stored rows."""
         with self._locks[name]:
             self._frames[name] = target.replace(name, self.derive(name), self.tables[name].layout)
+            if name == LICENCE_CHECKS:
+                target.note_progress(name, _state_of_facts(target))
             return self._frames[name]
 
+    def use_stored(self, name: str, target: TableStore) -> None:
+        """From now on read the table as `target` holds it."""
+        with self._locks[name]:
+            self._frames[name] = target.read(name)
+
     def report_rejects(self, name: str, target: TableStore) -> int:
         """Store the raw rows that staging table `name` cannot read, and log them as an error."""
         table = self.tables[name]
@@ -116,13 +134,12 @@ class Warehouse:
 
     def snapshots(self) -> DataFrame:
         """Each listing's snapshots, repeats allowed, from the table that has them cheapest."""
-        source = "listing_facts" if self.is_built("listing_facts") else "stage_listings"
+        source = FACTS if self.is_built(FACTS) else "stage_listings"
         return self[source].select("listing_id", "snapshot_date")
 
     def categories(self) -> DataFrame:
         """Each listing's verified licence and category, from the stored checks if there are any."""
-        checks = "listing_licence_checks"
-        verified = self[checks if self.is_built(checks) else "verified_facts"]
+        verified = self[LICENCE_CHECKS if self.is_built(LICENCE_CHECKS) else "verified_facts"]
         return with_category(verified, self.settings.rules)
 
     def categorised_facts(self) -> DataFrame:
@@ -130,10 +147,27 @@ class Warehouse:
         return with_category(self["verified_facts"], self.settings.rules)
 
     def is_built(self, name: str) -> bool:
-        """Whether the table is read as an earlier run stored it."""
-        storable = self._built is not None and bool(self._derivable[name].key)
-        return storable and self._built.is_complete(name)
+        """Whether the table is read as an earlier run stored it.
+
+        Analyses use the licence checks together with the fact, so checks that were made before the
+        fact last changed are not.
+        """
+        built = self._built
+        if built is None or not self._derivable[name].key or not built.is_complete(name):
+            return False
+        return name != LICENCE_CHECKS or built.progress(name) == _state_of_facts(built)
 
     def _read(self, name: str) -> DataFrame:
         rows = self._built.read(name) if name in self.tables else read_input(self._inputs, name)
         return rows.where(self._filters[name]) if name in self._filters else rows
+
+
+def _state_of_facts(store: TableStore) -> dict[str, int]:
+    return {"facts_version": store.version(FACTS)}
+
+
+def _set_aside(rows: DataFrame, label: str, columns: Collection[str] | None) -> DataFrame:
+    if columns is None:
+        return materialize(rows, label)
+    stored = materialize(rows.select(*(name for name in rows.columns if name in columns)), label)
+    return stored.to(rows.schema.toNullable())

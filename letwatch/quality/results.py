@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letwatch.quality.checks import Check, Key, RepeatCheck, Tables, count_rows
+from letwatch.quality.checks import Check, Key, RepeatCheck, RowCheck, Tables, count_rows
 from letwatch.session import concurrently, summary_frame
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,8 @@ class DataQualityError(Exception):
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Iterable[Check]) -> list[CheckResult]:
     """Run the checks in as few passes over their tables as they allow, and log those that fail."""
-    passes = defaultdict(list)
-    for check in checks:
-        key = frozenset(check.counted_by(tables)) if isinstance(check, RepeatCheck) else None
-        passes[check.table, key].append(check)
-    per_pass = concurrently(spark, partial(_run_in_one_pass, tables), passes.values())
+    passes = [one for alike in by_table(checks).values() for one in _passes(tables, alike)]
+    per_pass = concurrently(spark, partial(_run_in_one_pass, tables), passes)
     results = [result for found in per_pass for result in found]
     for result in results:
         if result.failures:
@@ -92,6 +89,19 @@ def by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
     return dict(groups)
 
 
+def _passes(tables: Tables, checks: Sequence[Check]) -> list[list[Check]]:
+    """One table's checks: a pass per key that must not repeat, and one for all the rest.
+
+    A check on a column of such a key is answered by the same counts, and joins that key's pass.
+    """
+    keys = {c: frozenset(c.counted_by(tables)) for c in checks if isinstance(c, RepeatCheck)}
+    passes = defaultdict(list)
+    for check in checks:
+        hosts = (key for key in keys.values() if isinstance(check, RowCheck) and check.column in key)
+        passes[keys.get(check) or next(hosts, None)].append(check)
+    return list(passes.values())
+
+
 def _run_in_one_pass(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     by = {name: value for check in checks for name, value in check.counted_by(tables).items()}
     tallies = (check.failures(tables) for check in checks)

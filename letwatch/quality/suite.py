@@ -16,9 +16,15 @@ from letwatch.quality.checks import (
     Unique,
 )
 from letwatch.settings import City
-from letwatch.sources.tables import MAPPING
+from letwatch.sources.tables import LINEAGE_COLUMNS, MAPPING, STAMP_COLUMNS
 
 MAPPING_COVERAGE = Coverage("stage_listings", "neighbourhood", MAPPING, tolerated_share=0.01)
+# All that `data_checks` reads of the staged listings, directly or through the listing fact.
+CHECKED_LISTING_COLUMNS = {
+    *("listing_id", "neighbourhood", "room_type"),
+    *STAMP_COLUMNS,
+    *LINEAGE_COLUMNS,
+}
 
 
 def data_checks(city: City) -> list[Check]:
@@ -65,6 +71,7 @@ def build_checks() -> list[Check]:
     return [
         *(Required(MAPPING, column) for column in identifying),
         Unique(MAPPING, "area_code"),
+        Required("registry_located", "case_file"),
         Relationship("listing_facts", "property_type_id", "dim_property_type"),
         Accepted("listing_licence_checks", "licence_type", LICENCE_TYPES),
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from letwatch.analysis import estimates, rents, scorecards, series, supply
 from letwatch.operators import listings
-from letwatch.operators.timeline import distinct_dates
+from letwatch.operators.timeline import distinct_dates, newest_date
 from letwatch.plans import report
 from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
@@ -74,6 +74,42 @@ def area_month_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.area_month_availability(warehouse["stage_calendar"], warehouse["listing_facts"])
 
 
+def calendar_pickup(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The nights that went from free to taken between snapshots, per area and licence category.
+
+    It tells supply that is let from supply that is only advertised. A calendar does not say whether
+    a night was booked or blocked.
+    """
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    return supply.calendar_pickup(warehouse["stage_calendar"], warehouse.categories())
+
+
+def registered_licence_activity(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each licence in force on the newest snapshot, and whether listings use it.
+
+    It is 'advertised' if one declares it in its own area, 'unconfirmed' if only elsewhere,
+    'withdrawn' if only in earlier snapshots, and otherwise 'never_declared'.
+    """
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    newest = newest_date(warehouse.snapshots())
+    published = warehouse["numbered_editions"].where(F.col("edition") <= F.lit(newest))
+    edition = F.lit(newest_date(published, "edition"))
+    in_force = warehouse["registry_licences"].where(F.col("edition") == edition)
+    return supply.registered_licence_activity(in_force, warehouse["declarations"], newest)
+
+
+def rent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rent figure that the publisher added, revised or withdrew between two extractions.
+
+    Figures are compared as numbers. Where an extraction repeats a cell, its greatest value counts.
+    """
+    return rents.rent_revisions(Warehouse.from_raw(spark, data_dir)["rent_stats"])
+
+
 def approx_distinct_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listings and hosts per quarter for areas, districts and the city.
 

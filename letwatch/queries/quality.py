@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality import checks, freshness, results
-from letwatch.quality.suite import MAPPING_COVERAGE, data_checks
+from letwatch.quality.suite import CHECKED_LISTING_COLUMNS, MAPPING_COVERAGE, data_checks
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
 
@@ -32,6 +32,8 @@ def quality_report(
     Warnings are neither.
     """
     warehouse = Warehouse.open(spark, data_dir, settings)
+    warehouse.compute_once("stage_listings", CHECKED_LISTING_COLUMNS)
+    warehouse.compute_once("stage_registry")
     found = results.run_checks(spark, warehouse, data_checks(settings.city))
     store = TableStore.at_or_scratch(spark, target)
     report = store.replace(results.QUALITY_REPORT, results.as_report(spark, found))

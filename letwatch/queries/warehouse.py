@@ -7,12 +7,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from letwatch.analysis.totals import snapshot_totals
 from letwatch.operators import listings, registry
 from letwatch.operators.timeline import newest_date
 from letwatch.plans.build import build
-from letwatch.plans.incremental import FACTS, ListingHistory, extend_listing_facts
+from letwatch.plans.incremental import ListingHistory, extend_listing_facts
 from letwatch.plans.ingest import landed_in
 from letwatch.plans.refresh import refresh
+from letwatch.plans.tables import FACTS, HISTORY, LICENCE_CHECKS
 from letwatch.plans.warehouse import Warehouse
 from letwatch.quality.results import require_key
 from letwatch.session import summary_frame
@@ -73,6 +75,30 @@ def gated_build(
     )
 
 
+def advance_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    first_run: datetime = FIRST_INCREMENTAL_RUN,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Bring a stored warehouse up to date; returns the totals of its tables per snapshot.
+
+    New snapshots are added to the listing fact and merged into the history. Licence checks, price
+    changes and the mart then follow from those, so late rows wait for a `full_refresh`. A `target`
+    without a warehouse first gets that of the rows loaded before `first_run`.
+    """
+    warehouse = Warehouse.from_raw(spark, data_dir, settings)
+    store = TableStore.at_or_scratch(spark, target)
+    if not full_refresh and not store.is_complete(FACTS):
+        build(warehouse.loaded_before(first_run), store)
+    build(warehouse, store, incremental=not full_refresh)
+    tables = (FACTS, LICENCE_CHECKS, HISTORY, "price_changes", "area_quarter_mart")
+    return snapshot_totals(*map(store.read, tables))
+
+
 def stage_listings(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """The raw listings, typed. Rows with an unreadable id are stored aside and logged.
 
@@ -173,7 +199,7 @@ def listing_facts_incremental(
     """The listing fact as incremental runs leave it: one at `first_run`, one now, and a repeat.
 
     A run adds only the snapshots newer than the stored ones, so rows that arrive late for those are
-    missing until a full refresh. `letwatch advance` makes a single run.
+    missing until a full refresh.
     """
     warehouse, store = Warehouse.from_raw(spark, data_dir), TableStore.at_or_scratch(spark, target)
     extend_listing_facts(warehouse.loaded_before(first_run), store)

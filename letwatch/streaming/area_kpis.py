@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.operators.listings import is_entire_home, snapshot_quarter, with_area
 from letwatch.operators.staging import stage_listings
+from letwatch.operators.timeline import latest_per_snapshot
 from letwatch.sinks.store import Layout
 from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
-from letwatch.streaming.listings import latest_per_snapshot
 
 _KEY = ("area_id", "quarter_start")
+_LOAD = ["listing_id", "snapshot_date", "loaded_at"]
 
 
 class AreaKpis(StreamingJob):
     """Listings, the share of entire homes and the mean price per area and quarter.
 
-    The state holds the loads of each listing in each quarter. For a listing that a batch touches,
-    what it contributed before is subtracted from the stored totals and what it contributes now is
-    added. A correction can thus move a listing to another area, and no batch reads earlier rows.
+    The state holds the distinct loads of each listing in each quarter; a copy that is delivered
+    again is dropped before it gets there. For a listing that a batch touches, what it contributed
+    before is subtracted from the stored totals and what it contributes now is added. A correction
+    can thus move a listing to another area, and no batch reads earlier rows.
     """
 
     NAME = "live_area_kpis"
     READS = (*LISTING_LOAD, "neighbourhood_cleansed", "room_type", "price")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        # In a stream this is the batch's own time, which Spark logs and uses again on a replay.
-        this_batch = F.current_timestamp()
         load = F.struct(
             "snapshot_date",
             "loaded_at",
@@ -39,10 +41,11 @@ class AreaKpis(StreamingJob):
         )
         touched = (
             with_area(stage_listings(feed), self.warehouse["area_mapping"])
-            .withColumn("batch", this_batch)
+            .select(*_LOAD, "area_id", "room_type", "price")
+            .dropDuplicates(_LOAD)
+            .withColumn("batch", _batch_number())
             .groupBy("listing_id", snapshot_quarter())
             .agg(F.collect_set(load).alias("loads"))
-            .withColumn("earlier_loads", F.filter("loads", lambda one: one["batch"] != this_batch))
         )
         return self._for_each_batch(touched, self._add_batch)
 
@@ -59,12 +62,23 @@ class AreaKpis(StreamingJob):
             # Spark commits a batch's state only once all its rows have been read.
             touched.write.format("noop").mode("append").save()
             return
-        totals = _corrections(touched)
+        earlier = F.filter("loads", lambda load: load["batch"] < batch_id)
+        totals = _corrections(touched.withColumn("earlier_loads", earlier))
         if self.store.is_complete(self.NAME):
             totals = totals.unionByName(self.store.read(self.NAME))
         sums = [F.sum(name).alias(name) for name in totals.columns if name not in _KEY]
         totals = totals.groupBy(*_KEY).agg(*sums).where(F.col("fact_rows") > 0)
-        self.store.swap(self.NAME, totals, {"batch_id": batch_id}, Layout(sort_by=_KEY))
+        layout = Layout(sort_by=_KEY, within_files=True)
+        self.store.swap(self.NAME, totals, {"batch_id": batch_id}, layout)
+
+
+def _batch_number() -> Column:
+    """The number of the running batch, which Spark tells its tasks but no SQL function returns."""
+
+    def numbers(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(numbers, "bigint")("listing_id")
 
 
 def _corrections(touched: DataFrame) -> DataFrame:

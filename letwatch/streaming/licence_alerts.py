@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.operators.licences import with_category, with_declaration, with_verification
 from letwatch.operators.listings import with_area
-from letwatch.operators.registry import editions_in_force
+from letwatch.operators.registry import editions_in_force, numbered_editions
 from letwatch.operators.staging import stage_listings
 from letwatch.session import cached, materialize
 from letwatch.sinks.store import Layout
@@ -24,8 +22,8 @@ _LOGGED = ["area_id", "licence_number", "edition", "category"]
 class LicenceAlerts(StreamingJob):
     """One alert per load of a listing that is irregular under the edition in force.
 
-    Copies are recognised in the log itself, so the job keeps no state and no row is too late. A
-    batch reads only the editions that are in force on its snapshots.
+    Copies are recognised in keyed state that never expires, so no row is too late and no batch
+    reads the log. A batch reads only the editions that are in force on its snapshots.
     """
 
     NAME = "licence_alerts"
@@ -34,27 +32,21 @@ class LicenceAlerts(StreamingJob):
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         settings, mapping = self.warehouse.settings, self.warehouse["area_mapping"]
         registry = self.warehouse["registry_licences"]
-        editions = materialize(self.warehouse["numbered_editions"], "editions")
+        if not self.warehouse.is_built("registry_licences"):
+            registry = materialize(registry, "registry")
+        editions = materialize(numbered_editions(registry), "editions")
+        layout = Layout(sort_by=("snapshot_date", "listing_id"), within_files=True)
 
         def log_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 as_of = editions_in_force(batch, editions)
                 judged = with_category(with_verification(batch, registry, as_of), settings.rules)
-                snapshots = [row.snapshot_date for row in as_of.collect()]
-                self._append(judged.where("irregular").select(*_KEY, *_LOGGED), snapshots, batch_id)
+                alerts = judged.where("irregular").select(*_KEY, *_LOGGED)
+                self.store.replace_partition(self.NAME, alerts, "batch_id", batch_id, layout)
 
         listings = with_declaration(with_area(stage_listings(feed), mapping), settings.city)
-        return self._for_each_batch(listings.select(*_KEY, *_JUDGED), log_batch)
+        new_loads = listings.select(*_KEY, *_JUDGED).dropDuplicates(_KEY)
+        return self._for_each_batch(new_loads, log_batch)
 
     def read(self) -> DataFrame:
         return self.store.read(self.NAME).drop("batch_id")
-
-    def _append(self, alerts: DataFrame, snapshots: list[date], batch_id: int) -> None:
-        alerts = alerts.dropDuplicates(_KEY)
-        if self.store.is_complete(self.NAME):
-            logged = self.store.read(self.NAME).where(
-                (F.col("batch_id") < batch_id) & F.col("snapshot_date").isin(snapshots)
-            )
-            alerts = alerts.join(logged, _KEY, "left_anti")
-        layout = Layout(sort_by=("snapshot_date", "listing_id"))
-        self.store.replace_partition(self.NAME, alerts, "batch_id", batch_id, layout)

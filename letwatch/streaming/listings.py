@@ -13,23 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from letwatch.operators.staging import stage_listings
-from letwatch.operators.timeline import with_predecessors
+from letwatch.operators.timeline import latest_per_snapshot, with_predecessors
 from letwatch.streaming.feeds import LISTING_LOAD, StreamingJob
 from letwatch.streaming.upserts import UpsertTable
 
 
-def latest_per_snapshot(loads: Column) -> Column:
-    """Each snapshot's last load, in order. Loads start with `snapshot_date` and `loaded_at`."""
-    return F.aggregate(
-        F.sort_array(loads),
-        F.slice(loads, 1, 0),
-        lambda kept, load: F.concat(
-            F.filter(kept, lambda other: other["snapshot_date"] != load["snapshot_date"]),
-            F.array(load),
-        ),
-    )
-
-
 class LatestListings(StreamingJob):
     """One row per listing ever seen, from the latest load of its newest snapshot."""
 

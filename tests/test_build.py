@@ -12,8 +12,18 @@ from letwatch.plans import refresh
 from letwatch.plans.run_lock import RunActiveError, exclusive_run
 from letwatch.plans.warehouse import Warehouse
 from letwatch.queries import licences, warehouse
-from tests.made_up import MAPPING, SEPTEMBER, case_file, listing, rent_cell
-from tests.support import Stop, input_frame, rows_of, write_tables
+from tests.made_up import (
+    JUNE,
+    MAPPING,
+    MARCH,
+    SEPTEMBER,
+    area,
+    case_file,
+    listing,
+    rent_cell,
+    snapshot_file,
+)
+from tests.support import Stop, input_frame, rows_of, stopping, write_tables
 
 SOUND = {
     "listings": [listing(1, license="HUTB-1"), listing("unreadable")],
@@ -72,7 +82,7 @@ def test_the_date_dimension_has_every_day_with_monday_first(spark):
     ]
 
 
-def test_a_refresh_retries_a_failed_step_and_a_later_run_resumes_there(spark, store, caplog):
+def test_a_refresh_retries_a_failed_step_and_resumes_there_on_the_same_input(spark, store, caplog):
     lookups = {"area_mapping": input_frame(spark, "area_mapping", MAPPING)}
 
     def run() -> None:
@@ -93,6 +103,23 @@ def test_a_refresh_retries_a_failed_step_and_a_later_run_resumes_there(spark, st
     assert set(rows_of(store.read("source_freshness"), "status")) == {("error",)}
 
 
+def test_a_resumed_refresh_loads_what_has_landed_or_been_corrected_since(spark, store):
+    def run(days: list[date], mapping: list[dict]) -> None:
+        text = "id,neighbourhood_cleansed\n1,Docks"
+        files = [snapshot_file(number, day, text) for number, day in enumerate(days)]
+        landed = {"snapshot_files": input_frame(spark, "snapshot_files", files)}
+        lookups = {"area_mapping": input_frame(spark, "area_mapping", mapping)}
+        refresh.refresh(store, landed, lookups, first_retry_seconds=0)
+
+    with stopping(refresh, "build"):
+        run([MARCH], MAPPING)
+    run([MARCH, JUNE], [*MAPPING, area(5, 3, "Docks", "els Molls")])
+    assert rows_of(store.read("area_quarter_mart"), "area_id", "quarter_start") == [
+        ("A5", date(2026, 1, 1)),
+        ("A5", date(2026, 4, 1)),
+    ]
+
+
 def test_a_refresh_is_refused_while_another_run_holds_the_store(store):
     with exclusive_run(store), pytest.raises(RunActiveError):
         refresh.refresh(store, {}, {})

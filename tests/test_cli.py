@@ -13,7 +13,6 @@ from pyarrow import parquet
 from pyspark.sql.types import StructType
 
 from letwatch.cli import main
-from letwatch.plans.incremental import ListingHistory
 from letwatch.plans.run_lock import exclusive_run
 from letwatch.settings import Settings
 from letwatch.sources.landing import landed_lookups, landed_tables
@@ -63,7 +62,10 @@ def test_refresh_then_load_and_advance(spark, store, tmp_path):
     assert main(["load", str(landing), store.root, "--only", "listings"]) == 0
     assert main(["advance", store.root]) == 0
     assert rows_of(store.read("listing_facts"), "snapshot_date") == [(MARCH,), (JUNE,)]
-    assert rows_of(ListingHistory(store).read(), "price", "valid_to") == [(80, JUNE), (90, None)]
+    history = store.read("listing_history_replay")
+    assert rows_of(history, "price", "valid_to") == [(80, JUNE), (90, None)]
+    assert rows_of(store.read("price_changes")) == [(1, JUNE, 80, 90)]
+    assert rows_of(store.read("listing_licence_checks"), "snapshot_date") == [(MARCH,), (JUNE,)]
 
 
 def test_loading_listings_opens_no_calendar(spark, tmp_path):

@@ -5,13 +5,21 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from letwatch.operators.history import HISTORY_COLUMNS, replay_history
-from letwatch.plans.incremental import FACTS, ListingHistory, extend_listing_facts
+from letwatch.operators.history import HISTORY_COLUMNS
+from letwatch.operators.timeline import distinct_dates
+from letwatch.plans.incremental import ListingHistory, extend_listing_facts
+from letwatch.plans.tables import FACTS, HISTORY
 from letwatch.plans.warehouse import Warehouse
-from letwatch.queries.warehouse import incremental_drift_audit, listing_facts
+from letwatch.queries import licences
+from letwatch.queries.warehouse import (
+    advance_warehouse,
+    build_warehouse,
+    incremental_drift_audit,
+    listing_facts,
+)
 from letwatch.sinks.store import TableStore
-from tests.made_up import DECEMBER, EARLY_MARCH, JUNE, MARCH, SEPTEMBER, at, listing
-from tests.support import assert_same_rows, rows_of, stopping, write_tables
+from tests.made_up import DECEMBER, EARLY_MARCH, JUNE, MARCH, SEPTEMBER, at, case_file, listing
+from tests.support import assert_same_rows, rows_of, sql_result, stopping, write_tables
 
 
 @pytest.fixture
@@ -57,10 +65,10 @@ def test_a_run_that_committed_only_its_newest_snapshot_is_completed(warehouse, s
 
 
 def test_merging_each_snapshot_in_turn_equals_replaying_all(spark, odd_dir, store):
-    staged, history = Warehouse.from_raw(spark, odd_dir)["stage_listings"], ListingHistory(store)
-    history.merge(staged, SEPTEMBER)
-    history.catch_up(staged)
-    assert_same_rows(history.read().select(*HISTORY_COLUMNS), rows_of(replay_history(staged)))
+    odd, history = Warehouse.from_raw(spark, odd_dir), ListingHistory(store)
+    for snapshot in distinct_dates(odd["stage_listings"]):
+        history.merge(odd["stage_listings"], snapshot)
+    assert_same_rows(history.read().select(*HISTORY_COLUMNS), rows_of(odd[HISTORY]))
 
 
 def test_a_merge_is_all_or_nothing_and_happens_once(warehouse, store):
@@ -78,3 +86,33 @@ def test_a_merge_is_all_or_nothing_and_happens_once(warehouse, store):
         assert versions() == [(EARLY_MARCH, MARCH, "closed"), (MARCH, None, "changed")]
     with pytest.raises(ValueError, match="replay"):
         history.merge(staged, DECEMBER)
+
+
+def test_an_advanced_store_answers_as_its_raw_tables_do_even_after_a_stop(spark, tmp_path):
+    def crowded(day, price: str) -> dict:
+        return listing(1, day, license="HUTB-1", accommodates="9", price=price)
+
+    registry, first = [case_file("a", SEPTEMBER, "HUTB-1")], [crowded(SEPTEMBER, "$80"), listing(2)]
+    folder = write_tables(tmp_path, listings=first, licence_registry=registry)
+    build_warehouse(spark, folder, target=folder)
+    later = [crowded(MARCH, "$95"), crowded(JUNE, "$90"), listing(2, JUNE), listing(3, JUNE)]
+    write_tables(tmp_path, listings=first + later, licence_registry=registry)
+
+    def assert_answers_as_from_raw() -> None:
+        for name in ("over_capacity_listings", "category_mix", "category_transitions"):
+            assert_same_rows(getattr(licences, name)(spark, folder), sql_result(name, folder)[1])
+
+    store = TableStore(spark, folder)
+    extend_listing_facts(Warehouse.from_raw(spark, folder), store)
+    assert_answers_as_from_raw()
+    fact_files = set(store.read(FACTS).inputFiles())
+    for _ in range(2):
+        assert rows_of(advance_warehouse(spark, folder, target=folder)) == [
+            (SEPTEMBER, 2, 2, 1, 2, 0, 0, 0, 2),
+            (MARCH, 1, 1, 1, 1, 1, 1, 15, 1),
+            (JUNE, 3, 3, 1, 2, 1, 1, -5, 3),
+        ]
+    assert_answers_as_from_raw()
+    assert_same_rows(store.read("price_changes"), sql_result("price_changes", folder)[1])
+    assert licences.over_capacity_listings(spark, folder).count() == 1
+    assert set(store.read(FACTS).inputFiles()) == fact_files

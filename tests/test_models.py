@@ -51,6 +51,16 @@ def test_held_out_prices_and_unseen_traits_do_not_reach_the_price_model(spark, t
     assert_same_rows(result.select("predicted_price"), [(100.0,)] * 3)
 
 
+def test_every_one_of_thousands_of_trait_values_gets_its_weight(spark, tmp_path):
+    rows = [
+        listing(n, day, property_type=f"Type {n}", price="$400" if n % 2 else "$25")
+        for n in range(2_200)
+        for day in (MARCH, JUNE)
+    ]
+    result = models.missing_price_model(spark, write_tables(tmp_path, listings=rows)).collect()
+    assert all(row.predicted_price == pytest.approx(float(row.price), rel=0.05) for row in result)
+
+
 def test_without_a_price_to_learn_from_nothing_is_predicted(spark, tmp_path):
     tables = write_tables(tmp_path, listings=[listing(1, price=""), listing(1, JUNE)])
     assert rows_of(models.missing_price_model(spark, tables), "predicted_price") == [(None,)] * 2

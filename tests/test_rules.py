@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from hashlib import md5
 
 import pytest
 
@@ -205,3 +206,46 @@ def test_rent_classes_pool_areas_and_count_each_district_once(spark, tmp_path):
     cells = [rent_cell(territory, date(2026, 1, 1), value) for territory, value in rents.items()]
     breaks = maps.rent_class_breaks(spark, write_tables(tmp_path, rent_stats=cells))
     assert_same_rows(breaks, enumerate([1.0, 1.6, 2.4, 3.6, 6.0, 9.0]))
+
+
+def test_rent_revisions_compare_numbers_between_consecutive_extractions(spark, tmp_path):
+    figures = {
+        SEPTEMBER: [("A1", "12"), ("A2", "5"), ("A3", "7")],
+        MARCH: [("A1", "12.0"), ("A2", "4"), ("A2", "6"), ("A3", ".."), (None, "1")],
+        JUNE: [("A3", "7")],
+    }
+    cells = [
+        rent_cell(territory, date(2025, 1, 1), value, snapshot_date=day)
+        for day, printed in figures.items()
+        for territory, value in printed
+    ]
+    revisions = market.rent_revisions(spark, write_tables(tmp_path, rent_stats=cells))
+    assert rows_of(revisions.drop("stat_id", "period_id")) == [
+        (MARCH, "A2", SEPTEMBER, 5.0, 6.0, "revised"),
+        (MARCH, "A3", SEPTEMBER, 7.0, None, "withdrawn"),
+        (JUNE, "A1", MARCH, 12.0, None, "withdrawn"),
+        (JUNE, "A2", MARCH, 6.0, None, "withdrawn"),
+        (JUNE, "A3", MARCH, None, 7.0, "added"),
+    ]
+
+
+def test_the_rent_regression_needs_two_areas_that_differ_in_supply(spark, tmp_path):
+    places = ["Old Town", *["Harbour"] * 2, *["Hill"] * 3]
+    listings = [listing(n, MARCH, neighbourhood_cleansed=name) for n, name in enumerate(places)]
+    quarters = (date(2026, 1, 1), date(2026, 4, 1))
+    figures = {"A1": "10", "A2": "14", "A3": "12"}
+    rents = [rent_cell(a, quarter, value) for quarter in quarters for a, value in figures.items()]
+    tables = write_tables(tmp_path, listings=[*listings, listing(1, JUNE)], rent_stats=rents)
+    assert_same_rows(
+        market.rent_pressure_regression(spark, tables),
+        [(quarters[0], 3, 1.0, 10.0, 0.25), (quarters[1], 1, None, None, None)],
+    )
+
+
+def test_a_property_type_id_depends_on_its_pair_alone(spark, tmp_path):
+    pairs = [("ab", "c"), ("a", "bc"), (None, "abc"), ("", "abc")]
+    rows = [listing(n, property_type=kind, room_type=room) for n, (kind, room) in enumerate(pairs)]
+    dimension = warehouse.dim_property_type(spark, write_tables(tmp_path, listings=rows))
+    spelled = {b"2:abc": ("ab", "c"), b"1:abc": ("a", "bc"), b"0:abc": ("", "abc")}
+    expected = [(int(md5(text).hexdigest()[:15], 16), *pair) for text, pair in spelled.items()]
+    assert_same_rows(dimension, expected)

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.operators.lookups import BROADCAST_ROWS_SETTING, FEW_ROWS, with_lookup
+from letwatch.operators.lookups import (
+    BROADCAST_BYTES_SETTING,
+    BROADCAST_ROWS_SETTING,
+    FEW_ROWS,
+    with_lookup,
+)
 from letwatch.plans.warehouse import Warehouse
-from letwatch.queries import licences, market, quality
+from letwatch.queries import licences, market, quality, warehouse
 from letwatch.queries.catalog import all_queries
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, session_settings, sql_result
 
 
 @pytest.fixture
@@ -32,11 +38,28 @@ def too_large_to_broadcast(spark) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def reads_of(spark):
+    """Run a query, and tell how many of its Spark executions scanned each table."""
+
+    def reads(query, data_dir: str) -> Counter:
+        bus = spark.sparkContext._jsc.sc().listenerBus()
+        status = spark._jsparkSession.sharedState().statusStore()
+        bus.waitUntilEmpty()
+        last_before = status.executionsList().last().executionId()
+        query(spark, data_dir).collect()
+        bus.waitUntilEmpty()
+        numbers = range(last_before + 1, status.executionsList().last().executionId() + 1)
+        plans = (status.execution(n).get().physicalPlanDescription() for n in numbers)
+        scans = rf"Location: .*{re.escape(data_dir)}/(\w+)\.parquet"
+        return Counter(table for plan in plans for table in set(re.findall(scans, plan)))
+
+    spark.range(1).collect()
+    return reads
 
 
 def test_the_mart_reads_six_listing_columns_and_drops_copies_before_shuffling(
@@ -90,3 +113,29 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, too_large_to_broadcast,
 @pytest.mark.parametrize("name", ["listing_map_detail", "inspection_worklist"])
 def test_salted_joins_give_the_same_rows(spark, odd_dir, too_large_to_broadcast, name):
     assert_same_rows(all_queries()[name](spark, odd_dir), sql_result(name, odd_dir)[1])
+
+
+def test_a_lookup_of_few_but_heavy_rows_is_not_broadcast(spark, plan_of):
+    keys = spark.range(10)
+    light, heavy = (keys.withColumn("edges", F.array_repeat(F.lit("x"), n)) for n in (1, 50_000))
+    limits = {BROADCAST_BYTES_SETTING: "1000000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        plans = [plan_of(with_lookup(keys, t, ["id"], spread_by="id")) for t in (light, heavy)]
+    assert ["SortMergeJoin" in plan for plan in plans] == [False, True]
+
+
+def test_builds_and_checks_stage_each_large_table_once(odd_dir, reads_of):
+    large = ("listings", "licence_registry", "listing_calendar")
+    assert list(map(reads_of(warehouse.build_warehouse, odd_dir).get, large)) == [2, 1, 2]
+    assert list(map(reads_of(quality.quality_report, odd_dir).get, large)) == [1, 1, 1]
+
+
+def test_salted_licence_checks_read_the_listings_once(
+    spark, odd_dir, too_large_to_broadcast, reads_of
+):
+    def checked(*arguments) -> DataFrame:
+        checks = warehouse.listing_licence_checks(*arguments)
+        assert_same_rows(checks, sql_result("listing_licence_checks", odd_dir)[1])
+        return checks
+
+    assert reads_of(checked, odd_dir)["listings"] == 1

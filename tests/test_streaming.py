@@ -14,7 +14,7 @@ from letwatch.streaming.feeds import StreamingJob
 from letwatch.streaming.jobs import JOBS
 from letwatch.streaming.registry_ingest import RegistryIngest
 from letwatch.streaming.upserts import UpsertTable
-from tests.made_up import registry_file
+from tests.made_up import listing, registry_file
 from tests.support import arrow_table, assert_same_rows, read_table, rows_of, sql_result, stopping
 
 QUERY_OF_JOB = {
@@ -50,6 +50,22 @@ def test_listings_shuffled_and_repeated_across_batches(spark, store, odd_dir, tm
     assert_same_rows(job.read(), sql_result(QUERY_OF_JOB[name], odd_dir)[1])
 
 
+@pytest.mark.parametrize("name", ["live_area_kpis", "licence_alerts"])
+def test_a_copy_delivered_again_adds_no_state(spark, store, empty_dir, tmp_path, name):
+    job, feed, seen = JOBS[name](store, Warehouse.from_raw(spark, empty_dir)), tmp_path / "feed", []
+    feed.mkdir()
+    for number in range(2):
+        parquet.write_table(arrow_table("listings", [listing(1)]), feed / f"{number}.parquet")
+        job.catch_up(str(feed))
+        operators = [int(folder.name) for folder in Path(job.checkpoint_folder).glob("state/*")]
+        states = (
+            spark.read.load(job.checkpoint_folder, "statestore", operatorId=n) for n in operators
+        )
+        seen.append([rows_of(job.read()), *(state.collect() for state in states)])
+    assert seen[0] == seen[1]
+    assert {len(rows) for rows in seen[0]} == {1}
+
+
 def test_registry_files_of_one_edition_add_up_and_can_bring_new_columns(store, tmp_path):
     first, second = registry_file(1, "N_EXPEDIENT\na"), registry_file(2, "N_EXPEDIENT,NEW\nb;x\nc")
     job = RegistryIngest(store, Warehouse(store))
