@@ -13,9 +13,6 @@ rules for untidy input:
 Each operator states what it does with ties and with rows that share an id.
 """
 
-import sys
+from letwatch.tasks import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks receive this package with their closure, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

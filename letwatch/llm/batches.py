@@ -5,34 +5,17 @@ Ragged data is held as flat values and `bounds`: item `i` owns `values[bounds[i]
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-type Batches = Iterable[pa.RecordBatch]
+from letwatch.tasks import Batches, read_ahead
 
 # The arrays that an operator builds are some thirty times as large as the text it works on.
 SLICE_BYTES = 2 << 20
-_READ_AHEAD_BYTES = 64 << 20
-
-
-def read_ahead(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The same batches, received in bursts.
-
-    A worker that takes in a burst before it answers seldom has its socket full both ways at once,
-    which some kernels do not recover from.
-    """
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _READ_AHEAD_BYTES:
-            yield from held
-            held, size = [], 0
-    yield from held
 
 
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

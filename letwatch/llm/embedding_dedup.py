@@ -29,11 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from letwatch.llm.batches import Batches, list_array, read_ahead, runs, values_of
+from letwatch.llm.batches import list_array, runs, values_of
 from letwatch.llm.forests import spanning_forest
 from letwatch.operators.components import connected_components
 from letwatch.operators.lookups import broadcast_if_small, with_lookup
 from letwatch.session import materialize
+from letwatch.tasks import Batches, read_ahead
 
 # The descent has converged when a pass adds no more than this share of the links.
 _SETTLED_SHARE = 0.002

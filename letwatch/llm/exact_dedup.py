@@ -22,18 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
-from letwatch.llm.batches import (
-    Batches,
-    binary_array,
-    bounds_of,
-    bytes_of,
-    owners,
-    ranges,
-    read_ahead,
-    text_slices,
-)
+from letwatch.llm.batches import binary_array, bounds_of, bytes_of, owners, ranges, text_slices
 from letwatch.operators.lookups import with_lookup
 from letwatch.session import materialize
+from letwatch.tasks import Batches, read_ahead
 
 # A name holds its level, the partition that gave it, and its number there, so it is given once.
 _LEVEL_SHIFT, _PARTITION_SHIFT = 57, 33

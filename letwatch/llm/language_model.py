@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
 from letwatch.llm.batches import (
-    Batches,
     bounds_of,
     list_array,
     owners,
@@ -39,6 +38,7 @@ from letwatch.llm.batches import (
 from letwatch.llm.suffix_tree import ROOT, ROOT_HASH, Counts, Smoothing, SuffixTree, Tokens
 from letwatch.llm.words import extended
 from letwatch.session import materialize, summary_frame
+from letwatch.tasks import Batches, joined
 
 _SLICE_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
@@ -233,18 +233,7 @@ def _by_context(rows: DataFrame, contexts: int, *aggregates) -> np.ndarray:
 
 def _slices(batches: Batches) -> Batches:
     """Slices of about equal size, small batches joined, whose rows a 16-bit slot can number."""
-
-    def joined() -> Batches:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            if (size := size + batch.nbytes) >= _SLICE_BYTES:
-                yield pa.concat_batches(held) if len(held) > 1 else batch
-                held, size = [], 0
-        if held:
-            yield pa.concat_batches(held)
-
-    for batch in text_slices(joined(), _SLICE_BYTES):
+    for batch in text_slices(joined(batches, _SLICE_BYTES), _SLICE_BYTES):
         for first in range(0, len(batch), 1 << 15):
             yield batch.slice(first, 1 << 15)
 

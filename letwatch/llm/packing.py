@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
-from letwatch.llm.batches import Batches, list_array
+from letwatch.llm.batches import list_array
 from letwatch.llm.prefix_sums import with_position
 from letwatch.llm.tokenizing import Encoder
 from letwatch.session import materialize
+from letwatch.tasks import Batches
 
 _ENCODED = "doc_id bigint, part int, place bigint, doc_tokens bigint, token_ids array<int>"
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
 from letwatch.llm.attention import GatedAttention
-from letwatch.llm.batches import Batches, list_array, text_slices, values_of
+from letwatch.llm.batches import list_array, text_slices, values_of
 from letwatch.llm.passages import FEATURES, passage_features
 from letwatch.session import materialize
+from letwatch.tasks import Batches
 
 
 @dataclass(frozen=True)

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letwatch.llm import corpus, exact_dedup, mixing, packing, simhash, substring_dedup, token_files
-from letwatch.llm.batches import Batches, values_of
+from letwatch.llm.batches import values_of
 from letwatch.llm.embedding_dedup import Descent
 from letwatch.llm.language_model import LanguageModel
 from letwatch.llm.quality import QualityModel
 from letwatch.llm.tokenizing import Encoder
 from letwatch.llm.toxicity import ToxicityModel
 from letwatch.session import scratch_folder
+from letwatch.tasks import Batches
 
 SOURCE_WEIGHTS = mixing.weights_in_turn((1, 2, 3))
 # The fold, and the number of folds, that each model never learns from and can be judged on.

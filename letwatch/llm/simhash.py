@@ -26,20 +26,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from letwatch.llm import corpus
-from letwatch.llm.batches import (
-    Batches,
-    bounds_of,
-    owners,
-    ranges,
-    read_ahead,
-    text_slices,
-    values_of,
-)
+from letwatch.llm.batches import bounds_of, owners, ranges, text_slices, values_of
 from letwatch.llm.forests import spanning_forest
 from letwatch.llm.words import Words
 from letwatch.operators.components import connected_components
-from letwatch.operators.lookups import broadcast_if_small, with_lookup
+from letwatch.operators.lookups import Size, broadcast_if_small, with_lookup
 from letwatch.session import materialize, shuffle_partitions
+from letwatch.tasks import Batches, read_ahead
 
 HASH_SEED = 42
 _BYTES = 8
@@ -138,9 +131,10 @@ def _posting_lists(prints: DataFrame, max_distance: int, list_size: int) -> Iter
         )
         parts = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / list_size).alias("parts"))
         long_lists = materialize(parts.where(F.col("parts") > 1), "long-lists")
-        sized = with_lookup(postings, long_lists, _LIST, spread_by="fingerprint", stored=True)
+        size = Size.of(long_lists)
+        sized = with_lookup(postings, long_lists, _LIST, spread_by="fingerprint", size=size)
         sized = sized.fillna({"parts": 1})
-        if depth + 1 == depths or long_lists.isEmpty():
+        if depth + 1 == depths or not size.rows:
             yield sized
             return
         sized = materialize(sized, "postings")

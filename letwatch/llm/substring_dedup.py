@@ -30,13 +30,11 @@ from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
 from letwatch.llm.batches import (
-    Batches,
     binary_array,
     bounds_of,
     bytes_of,
     owners,
     ranges,
-    read_ahead,
     runs,
     text_slices,
     values_of,
@@ -44,6 +42,7 @@ from letwatch.llm.batches import (
 from letwatch.llm.words import Words, extended
 from letwatch.operators.lookups import broadcast_if_small, with_lookup
 from letwatch.session import materialize
+from letwatch.tasks import Batches, read_ahead
 
 # Shorter anchors make longer blocks, but are shared by chance more often.
 _ANCHOR_WORDS = 8

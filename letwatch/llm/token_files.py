@@ -17,7 +17,6 @@ a lost executor can leave a stray file behind, but never a wrong shard.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -26,16 +25,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs, parquet
+from pyarrow import parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
-from letwatch.llm.batches import Batches, list_array, owners, values_of
+from letwatch.llm.batches import list_array, owners, values_of
 from letwatch.llm.tokenizing import Encoder
 from letwatch.session import materialize, shuffle_partitions
 from letwatch.sinks.files import ControlFile
+from letwatch.tasks import Batches, file_system
 
 MANIFEST = "manifest"
 _SHARD = (
@@ -115,20 +115,13 @@ class TokenFiles:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path, whose special characters are not escaped."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_shard(batches: Batches, folder: str, encoder: Encoder, length: int, rows: int) -> Batches:
     blocks = _sequence_batches(encoder.encode(batches), length, rows)
     if (first := next(blocks, None)) is None:
         return
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}.arrow"
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
     documents = tokens = sequences = 0
     with system.open_output_stream(f"{path}/{name}") as file:
@@ -174,7 +167,7 @@ def _sequences(ids: np.ndarray, doc_ids: np.ndarray, ends: np.ndarray, length: i
 
 
 def _read_shards(batches: Batches, folder: str) -> Batches:
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     for shard in [row for batch in batches for row in batch.to_pylist()]:
         with system.open_input_file(f"{path}/{shard['file_name']}") as file:
             reader = pa.ipc.open_file(file)

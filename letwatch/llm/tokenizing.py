@@ -20,7 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from letwatch.llm.batches import Batches, binary_array, bounds_of, bytes_of, text_slices, translated
+from letwatch.llm.batches import binary_array, bounds_of, bytes_of, text_slices, translated
+from letwatch.tasks import Batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from letwatch.llm import corpus
 from letwatch.llm.attention import sigmoid
 from letwatch.llm.batches import (
-    Batches,
     binary_array,
     bounds_of,
     bytes_of,
@@ -38,6 +37,7 @@ from letwatch.llm.batches import (
 from letwatch.llm.block_max import BlockMaxIndex
 from letwatch.llm.words import SPACE, Words
 from letwatch.session import materialize
+from letwatch.tasks import Batches
 
 # A word also counts as its first letters, so that an unseen inflection finds the seen ones.
 _STEM_LETTERS = (4, 5)

@@ -7,33 +7,26 @@ from tokenizers import Tokenizer
 
 from letwatch.llm.tokenizing import Encoder
 from letwatch.operators.lookups import BROADCAST_ROWS_SETTING
-
-
-def _with_settings(spark, settings: dict[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+from tests.support import session_settings
 
 
 @pytest.fixture
 def scattered(spark) -> Iterator[None]:
     """Small tables stay in many partitions and reach Python in many batches, as large ones do."""
-    yield from _with_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        },
-    )
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture
 def without_broadcasts(spark) -> Iterator[None]:
     """No table is small enough to be broadcast."""
     settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    yield from _with_settings(spark, settings)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")
