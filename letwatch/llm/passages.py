@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from letwatch.llm.batches import bounds_of, bytes_of, owners, ranges, runs
+from letwatch.llm.batches import bounds_of, bytes_of, owners, ranges, runs, translated
 from letwatch.llm.words import Words, extended
 
 # Kinds of byte. All others, which are ASCII symbols and control codes, form a last kind.
@@ -24,12 +24,9 @@ _BYTE_KINDS = (
     b";:'\"()-",
 )
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF_BYTE = np.array(
-    [
-        next((kind for kind, members in enumerate(_BYTE_KINDS) if byte in members), _KINDS - 1)
-        for byte in range(256)
-    ],
-    np.uint8,
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in enumerate(_BYTE_KINDS) if byte in members), _KINDS - 1)
+    for byte in range(256)
 )
 # Words are counted by their length in bytes: 1, 2 to 3, 4 to 7, 8 to 15, 16 to 31, and more.
 _LENGTH_EDGES = (2, 4, 8, 16, 32)
@@ -78,11 +75,11 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
     )
 
     lengths = np.searchsorted(_LENGTH_EDGES, np.diff(words.offsets) - 1, side="right")
+    word_edges = (words.joined[words.offsets[:-1]], words.joined[words.offsets[1:] - 2])
     features = np.column_stack(
         [
-            shares(passage_of_byte, _KIND_OF_BYTE[data], _KINDS),
-            shares(passage, _KIND_OF_BYTE[words.joined[words.offsets[:-1]]], _KINDS),
-            shares(passage, _KIND_OF_BYTE[words.joined[words.offsets[1:] - 2]], _KINDS),
+            shares(passage_of_byte, translated(data, _KIND_OF_BYTE), _KINDS),
+            *(shares(passage, translated(edge, _KIND_OF_BYTE), _KINDS) for edge in word_edges),
             shares(passage, lengths, len(_LENGTH_EDGES) + 1),
             *(count / np.maximum(sizes, 1) for count in repetition),
             sizes / passage_words,

@@ -32,6 +32,7 @@ from letwatch.llm.batches import (
     owners,
     places_in,
     text_slices,
+    translated,
     values_of,
 )
 from letwatch.llm.block_max import BlockMaxIndex
@@ -40,9 +41,9 @@ from letwatch.session import materialize
 from letwatch.tasks import Batches
 
 # A word also counts as its first letters, so that an unseen inflection finds the seen ones.
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = range(3, 9)
 # ASCII punctuation separates terms, and these marks are trimmed from them.
-_TERM_BYTE = np.array([b if b > 127 or chr(b).isalnum() else SPACE for b in range(256)], np.uint8)
+_TERM_BYTE = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _TRIMMED = " \xa0«»“”„‘’…¿¡–—"
 # A term must be this many times as common in toxic texts as in others.
 _LEAST_LIFT = 3.0
@@ -69,6 +70,7 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         neighbours: int = 15,
+        least_precision: float = 0.7,
         sample_documents: int = 100_000,
         sample_postings: int = 2_000_000,
     ) -> ToxicityModel:
@@ -77,9 +79,11 @@ class ToxicityModel:
         The sample is drawn by a hash of the id, and has at most `sample_documents` whole documents.
         The index, which every executor gets, holds as many of them as `sample_postings` allow. Null
         and contradictory labels are not used. Without any, every text scores one half.
+
+        A term enters the vocabulary only if `least_precision` of the sampled texts with it are toxic.
         """
         sample = corpus.labelled_texts(docs, labels, sample_documents)
-        vocabulary = _telling_terms(sample)
+        vocabulary = _telling_terms(sample, least_precision)
         idf = _inverse_frequencies(corpus.texts_of(docs), vocabulary)
         counted = materialize(_term_counts(sample, vocabulary), "examples")
 
@@ -147,7 +151,7 @@ class ToxicityModel:
         return toxic / (np.bincount(rows, weights, len(bounds) - 1) + _PRESUMPTION)
 
 
-def _telling_terms(sample: DataFrame) -> pa.Array:
+def _telling_terms(sample: DataFrame, least_precision: float) -> pa.Array:
     """The terms that go with label 1, by a G-test so strict that chance passes about one term."""
     total, toxic_total = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     tallies = (
@@ -168,7 +172,7 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
         - log_likelihood(F.lit(toxic_total), F.lit(total))
     )
     lifted = toxic * (total - toxic_total) >= _LEAST_LIFT * (texts - toxic) * toxic_total
-    telling = candidates.where(lifted & (statistic > least)).select("term")
+    telling = candidates.where(lifted & (toxic >= least_precision * texts) & (statistic > least))
     return telling.toArrow()["term"].combine_chunks().sort()
 
 
@@ -213,7 +217,7 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Each word's text and code, and the terms of all codes: first the words, then each stem."""
     data, bounds = bytes_of(texts)
-    words = Words.of(binary_array(_TERM_BYTE[data], bounds), lower=True)
+    words = Words.of(binary_array(translated(data, _TERM_BYTE), bounds), lower=True)
     codes, distinct = words.coded()
     whole = pc.utf8_trim(pc.utf8_lower(distinct.cast(pa.string())), _TRIMMED)
     stems = (

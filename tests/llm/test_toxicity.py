@@ -56,7 +56,7 @@ def test_the_evidence_is_the_nearest_examples_by_brute_force(spark, rows, model)
     counts = {}
     for doc_id, text in rows:
         words = re.findall(r"\w+", text.lower())
-        terms = words + [word[:n] + "*" for word in words for n in (4, 5) if len(word) >= n]
+        terms = words + [word[:n] + "*" for word in words for n in range(3, 9) if len(word) >= n]
         counts[doc_id] = Counter(term for term in terms if term in vocabulary)
     frequencies = Counter(term for own in counts.values() for term in own)
 
