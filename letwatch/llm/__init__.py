@@ -12,7 +12,3 @@ rules for untidy input:
 
 Each operator states what it does with ties and with rows that share an id.
 """
-
-from letwatch.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)

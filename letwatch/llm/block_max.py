@@ -1,8 +1,8 @@
-"""Exact nearest neighbours among sparse vectors, by a block-max inverted index (Ding and Suel, 2011).
+"""Exact nearest neighbours among sparse vectors, by a block-max index (Ding and Suel, 2011).
 
-The indexed vectors are cut into blocks. For each term and block, the index holds the postings and
-their greatest weight. A query's ceiling in a block follows from those maxima alone, so blocks are
-scored from the highest ceiling down, and the rest are skipped once none can enter the result.
+The indexed vectors are cut into blocks, and so is each term's posting list. Every such *run* of
+postings carries its greatest weight. A query's ceiling in a block follows from those maxima alone,
+so blocks are scored from the highest ceiling down, and skipped once none can enter the result.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from letwatch.llm.batches import bounds_of, owners, ranges
+from letwatch.llm.batches import owners, ranges, runs
 
 # Products are rounded to this many decimals, so that equal ones tie whatever the order of summing.
 _DECIMALS = 12
@@ -19,10 +19,12 @@ _DECIMALS = 12
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    maxima: np.ndarray  # by term and block
-    bounds: np.ndarray  # of each term and block among the postings
-    vectors: np.ndarray  # of each posting, the number of its vector
-    weights: np.ndarray
+    term_bounds: np.ndarray  # of the terms among the runs
+    blocks: np.ndarray  # by run
+    maxima: np.ndarray  # by run
+    run_bounds: np.ndarray  # of the runs among the postings
+    vectors: np.ndarray  # by posting
+    weights: np.ndarray  # by posting
 
     @classmethod
     def of(
@@ -37,38 +39,47 @@ class BlockMaxIndex:
 
         Vectors with the same heaviest term share blocks, which keeps the ceilings of others low.
         """
-        vectors, count = owners(bounds), len(bounds) - 1
-        heaviest, by_weight = np.zeros(count, np.int64), np.argsort(weights, kind="stable")
+        vectors, by_weight = owners(bounds), np.argsort(weights, kind="stable")
+        heaviest = np.zeros(len(bounds) - 1, np.int64)
         heaviest[vectors[by_weight]] = terms[by_weight]
-        block = np.argsort(np.lexsort((np.diff(bounds), heaviest))) // block_size
-        blocks = -(-count // block_size)
+        blocks = (np.argsort(np.lexsort((np.diff(bounds), heaviest))) // block_size)[vectors]
 
-        cells = terms.astype(np.int64) * blocks + block[vectors]
-        maxima = np.zeros(vocabulary * blocks)
-        np.maximum.at(maxima, cells, weights)
-        order = np.argsort(cells, kind="stable")
-        cell_bounds = bounds_of(np.bincount(cells, minlength=len(maxima)))
-        return cls(maxima.reshape(vocabulary, blocks), cell_bounds, vectors[order], weights[order])
+        order = np.lexsort((blocks, terms))
+        run_bounds = runs(terms[order], blocks[order])
+        firsts = order[run_bounds[:-1]]
+        return cls(
+            np.searchsorted(terms[firsts], np.arange(vocabulary + 1)),
+            blocks[firsts],
+            np.maximum.reduceat(weights[order], run_bounds[:-1]),
+            run_bounds,
+            vectors[order],
+            weights[order],
+        )
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The `k` vectors with the highest positive products, and those; ties go to low numbers."""
-        ceilings = weights @ self.maxima[terms]
-        waiting = np.argsort(-ceilings)[: np.count_nonzero(ceilings)]
-        found, products, step = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            more, their_products = self._products(terms, weights, waiting[:step])
+        sizes = self.term_bounds[terms + 1] - self.term_bounds[terms]
+        own_runs, factors = ranges(self.term_bounds[terms], sizes), np.repeat(weights, sizes)
+        ceilings = np.bincount(self.blocks[own_runs], factors * self.maxima[own_runs])
+        order = np.argsort(-ceilings)
+        turns, ceilings = np.argsort(order)[self.blocks[own_runs]], ceilings[order]
+
+        found, products = np.empty(0, np.int64), np.empty(0)
+        done, hopeful = 0, np.count_nonzero(ceilings)
+        while done < hopeful:
+            until = min(4 * done + 4, hopeful)
+            due = (done <= turns) & (turns < until)
+            more, their_products = self._products(own_runs[due], factors[due])
             found, products = np.append(found, more), np.append(products, their_products)
             best = np.lexsort((found, -products))[:k]
-            found, products, waiting = found[best], products[best], waiting[step:]
+            found, products, done = found[best], products[best], until
             if len(found) == k:
-                waiting = waiting[ceilings[waiting] + 10.0**-_DECIMALS >= products[-1]]
-            step *= 4
+                hopeful = np.count_nonzero(ceilings + 10.0**-_DECIMALS >= products[-1])
         return found, products
 
-    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
-        cells = (terms.astype(np.int64)[:, None] * self.maxima.shape[1] + blocks).ravel()
-        sizes = self.bounds[cells + 1] - self.bounds[cells]
-        postings = ranges(self.bounds[cells], sizes)
-        parts = self.weights[postings] * np.repeat(np.repeat(weights, len(blocks)), sizes)
+    def _products(self, due_runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        sizes = self.run_bounds[due_runs + 1] - self.run_bounds[due_runs]
+        postings = ranges(self.run_bounds[due_runs], sizes)
         vectors, slots = np.unique(self.vectors[postings], return_inverse=True)
+        parts = self.weights[postings] * np.repeat(factors, sizes)
         return vectors, np.bincount(slots, parts).round(_DECIMALS)

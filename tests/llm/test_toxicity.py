@@ -107,4 +107,5 @@ def test_the_index_is_exact_although_it_skips_blocks():
             expected = np.argsort(-exact, kind="stable")[: min(5, np.count_nonzero(exact))]
             (used,) = np.nonzero(query)
             assert index.nearest(used, query[used], 5)[0].tolist() == expected.tolist()
-    assert sum(len(call.args[-1]) for call in spy.call_args_list) < 0.3 * 200 * 3_000 / 16
+    scored = sum(len(set(index.blocks[call.args[1]])) for call in spy.call_args_list)
+    assert scored < 0.3 * 200 * 3_000 / 16
