@@ -36,7 +36,7 @@ _COUNTERS_PER_SLICE = 16
 
 
 class Size(NamedTuple):
-    """A table's rows and their bytes in memory. Its Parquet files can be a hundred times smaller."""
+    """A table's rows and their bytes in memory. As Parquet it can be a hundred times smaller."""
 
     rows: int
     bytes: int

@@ -64,7 +64,9 @@ def archive(landed: Mapping[str, DataFrame], root: str, reports: TableStore) ->
     return materialize(unpacked(files, write, StructType.fromDDL("size_bytes bigint")), "archived")
 
 
-def restore(root: str, store: TableStore, city: City = DEFAULTS.city, only: str | None = None) -> None:
+def restore(
+    root: str, store: TableStore, city: City = DEFAULTS.city, only: str | None = None
+) -> None:
     """Load all sources of a landing folder, or `only` one raw table's, into `store`."""
     _report(store, UNDATED_FILES, landing.undated_snapshots(store.spark, root))
     Loader(store, city).load(landing.landed_tables(store.spark, root), only)
@@ -86,8 +88,8 @@ def restored_files(archived: DataFrame, store: TableStore) -> DataFrame:
         day, key = traces[source]
         files = landing.described(undated.where(F.col("source") == source), source)
         files = files.withColumn("snapshot_date", day)
-        tables = (t for t, fed_by in LANDED_FOR.items() if fed_by == source and store.is_complete(t))
-        origins = (store.read(table).select(*key) for table in tables)
+        tables = (table for table, fed_by in LANDED_FOR.items() if fed_by == source)
+        origins = (store.read(table).select(*key) for table in filter(store.is_complete, tables))
         counts = reduce(DataFrame.union, origins, files.select(*key).limit(0)).groupBy(*key).count()
         return files.join(counts, key, "left").select(
             "source", "archive_name", "snapshot_date", "size_bytes", "count"
@@ -122,10 +124,11 @@ def _as_files(source: str, downloads: DataFrame) -> DataFrame:
         case "dwelling_sheets":
             content = "sheet_text"
     written = _escaped(_telling_its_kind(name) if source == "snapshot_files" else name)
+    subfolder, _ = landing.LANDED_AS[source]
     return downloads.select(
         F.lit(source).alias("source"),
         F.concat_ws("/", folder, name).alias("archive_name"),
-        F.concat_ws("/", F.lit(landing.LANDED_AS[source][0]), download, folder, written).alias("path"),
+        F.concat_ws("/", F.lit(subfolder), download, folder, written).alias("path"),
         F.col(content).cast("binary").alias("content"),
     )
 

@@ -97,7 +97,8 @@ def _passes(tables: Tables, checks: Sequence[Check]) -> list[list[Check]]:
     keys = {c: frozenset(c.counted_by(tables)) for c in checks if isinstance(c, RepeatCheck)}
     passes = defaultdict(list)
     for check in checks:
-        hosts = (key for key in keys.values() if isinstance(check, RowCheck) and check.column in key)
+        column = check.column if isinstance(check, RowCheck) else None
+        hosts = (key for key in keys.values() if column in key)
         passes[keys.get(check) or next(hosts, None)].append(check)
     return list(passes.values())
 

@@ -106,7 +106,7 @@ class TableStore:
         """Replace the whole table, and return it as stored. `rows` may be derived from it.
 
         Where there are earlier rows, the new ones are first written beside them, and stand for the
-        table while its own folder is rewritten. A stop at any moment leaves one of the two readable.
+        table while its own folder is rewritten. Any stop leaves one of the two readable.
         """
         schema, stand_in = rows.schema, None
         self._claim(name)

@@ -62,12 +62,11 @@ def cells_by_name(cells: str, places: str, columns: Mapping[str, str]) -> list[C
 
 
 def _commonest_names(headers: DataFrame) -> list[str]:
-    """The names, one more than `MOST_COLUMNS` at most; of equally common ones, narrow files' first."""
-    return [
-        row.name
-        for row in headers.select(F.explode("header").alias("name"), F.size("header").alias("width"))
+    """Up to one more than `MOST_COLUMNS` names; of equally common ones, narrow files' first."""
+    ranked = (
+        headers.select(F.explode("header").alias("name"), F.size("header").alias("width"))
         .groupBy("name")
         .agg(F.count("*").alias("uses"), F.min("width").alias("width"))
         .orderBy(F.col("width") > MOST_COLUMNS, F.desc("uses"), "width", "name")
-        .take(MOST_COLUMNS + 1)
-    ]
+    )
+    return [row.name for row in ranked.take(MOST_COLUMNS + 1)]

@@ -44,7 +44,8 @@ def read_files(
     is_dated = F.col("snapshot_date").isNotNull()
     columns = columns_for(described.where(is_dated), known)
     undated = F.when(~is_dated, "the file name ends in no period")
-    judged = described.withColumn("error", undated.otherwise(surplus_error(F.col("header"), columns)))
+    error = undated.otherwise(surplus_error(F.col("header"), columns))
+    judged = described.withColumn("error", error)
 
     sound = judged.where(F.col("error").isNull())
     placed = sound.withColumn("places", places_in(F.col("header"), columns))

@@ -73,11 +73,11 @@ def described(files: DataFrame, table: str) -> DataFrame:
     columns = {"file_id": F.xxhash64("path"), "file_name": name}
     if table == "registry_files":
         prefix = rf"\A({_DAY})_"
-        columns |= {"file_name": F.regexp_replace(name, prefix, ""), "last_modified": moment(prefix)}
+        columns.update(file_name=F.regexp_replace(name, prefix, ""), last_modified=moment(prefix))
     elif table == "rent_cubes":
         suffix = rf"_({_DAY})\.json\z"
         statistic = F.regexp_extract(name, rf"(?s)\A(?:.*(?={suffix})|[^_.]*)", 0)
-        columns = {"cube_id": columns["file_id"], "stat_id": statistic, "fetched_at": moment(suffix)}
+        columns.update(cube_id=columns["file_id"], stat_id=statistic, fetched_at=moment(suffix))
     elif table != "dwelling_sheets":
         columns["snapshot_date"] = casts.iso_day(F.split_part("path", F.lit("/"), F.lit(-2)))
     return files.withColumns(columns)

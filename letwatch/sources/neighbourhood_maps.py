@@ -14,7 +14,7 @@ _FEATURES = (
 
 
 def parse_maps(maps: DataFrame) -> DataFrame:
-    """One row per map with its `features`, or an `error` unless it is an object with such a list."""
+    """One row per map with its `features`, or an `error` if it is no object with such a list."""
     texts = maps.select("snapshot_date", "geojson")
     error = F.when(F.col("features").isNull(), "not a JSON object with a features list")
     parsed = json_documents.parsed(texts, json_documents.map_features, _FEATURES)

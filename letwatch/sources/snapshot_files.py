@@ -31,9 +31,9 @@ def read_files(
 ) -> tuple[DataFrame, DataFrame]:
     """One row per file, and one per record of the readable files.
 
-    A file has its `header` and `loaded_rows` or, if unreadable, an `error`. A record has the `known`
-    columns and any new ones. Cells stay text as written: an empty cell is '', and a column that the
-    file lacks is null.
+    A file has its `header` and `loaded_rows` or, if unreadable, an `error`. A record has the
+    `known` columns and any new ones. Cells stay text as written: an empty cell is '', and a column
+    that the file lacks is null.
     """
     header = StructType.fromDDL("header array<string>")
     headers = unpack.unpacked(files.select("file_bytes"), unpack.read_gzip_headers, header)

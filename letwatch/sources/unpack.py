@@ -27,9 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from letwatch.sources.columns import TOO_MANY_NAMES
-from letwatch.tasks import Batches, joined, read_ahead, ship_with_tasks
-
-ship_with_tasks(__name__)
+from letwatch.tasks import Batches, joined, read_ahead
 
 # How much text is parsed at once, and how much for a header. A longer record widens its block.
 CSV_BLOCK_BYTES = 4 << 20

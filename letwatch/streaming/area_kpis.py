@@ -76,7 +76,8 @@ def _batch_number() -> Column:
     """The number of the running batch, which Spark tells its tasks but no SQL function returns."""
 
     def numbers(rows: pa.Array) -> pa.Array:
-        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+        batch_id = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(batch_id), len(rows))
 
     return F.arrow_udf(numbers, "bigint")("listing_id")
 

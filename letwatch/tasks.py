@@ -14,10 +14,8 @@ type Batches = Iterable[pa.RecordBatch]
 
 READ_AHEAD_BYTES = 64 << 20
 
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with each task's closure, so executors need no copy of it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+# Tasks receive the library's code with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -53,6 +51,3 @@ def _bursts(batches: Batches, size: int) -> Iterator[list[pa.RecordBatch]]:
             held, held_bytes = [], 0
     if held:
         yield held
-
-
-ship_with_tasks(__name__)

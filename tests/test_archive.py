@@ -1,4 +1,4 @@
-"""A landing folder holds every download unchanged, and restores the same tables wherever it lies."""
+"""A landing folder holds downloads unchanged, and restores the same tables wherever it lies."""
 
 from __future__ import annotations
 

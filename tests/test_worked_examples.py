@@ -34,8 +34,8 @@ ROOM, SEASON = {"room_type": "Private room"}, {"minimum_nights": "31"}
 
 
 def let(number: int, day: date, place: str, host: int | None, licence=None, **cells: str) -> dict:
-    host_id = host and str(host)
-    return listing(number, day, neighbourhood_cleansed=place, host_id=host_id, license=licence, **cells)
+    own = {"neighbourhood_cleansed": place, "host_id": host and str(host), "license": licence}
+    return listing(number, day, **own, **cells)
 
 
 def rents(territory: str, figures: dict[date, int]) -> list[dict]:
@@ -155,7 +155,12 @@ ANSWERS = {
     "registry_by_area": (
         "*",
         "true",
-        [("A1", OLD, 2, 0, None), ("A1", MIDDLE, 1, 1, 4), ("A1", NEW, 2, 2, 12), ("A2", NEW, 1, 1, 0)],
+        [
+            ("A1", OLD, 2, 0, None),
+            ("A1", MIDDLE, 1, 1, 4),
+            ("A1", NEW, 2, 2, 12),
+            ("A2", NEW, 1, 1, 0),
+        ],
     ),
     "registry_trend": ("*", "true", [(OLD, 2, None), (MIDDLE, 1, 4), (NEW, 3, 12)]),
     "registry_turnover": (
