@@ -129,9 +129,10 @@ class Descent:
             .mapInArrow(self._propose, "node bigint, negated double, other bigint")
             .withColumn("fresh", F.lit(True))
         )
+        listed = graph.select("node", F.inline("list")).withColumn("fresh", F.lit(False))
         # Cosines are negated so that an ascending sort puts the nearest first.
         lists = (
-            proposals.union(graph.select("node", F.inline("list")))
+            proposals.union(listed)
             .repartition("node")
             .groupBy("node", "other")
             .agg(F.min("negated").alias("negated"), F.bool_and("fresh").alias("fresh"))
@@ -222,6 +223,8 @@ def _neighbourhood_meetings(graph: DataFrame, seed: int) -> DataFrame:
         entries.select("node", "other", "fresh")
         .union(entries.select("other", "node", "fresh"))
         .toDF("meeting", "node", "fresh")
+        .groupBy("meeting", "node")
+        .agg(F.bool_or("fresh").alias("fresh"))
         .join(graph.where(~F.col("crowded")), "node")
         .select("scope", "meeting", F.xxhash64("node", F.lit(seed)).alias("turn"), *_MEMBER)
     )
