@@ -26,8 +26,8 @@ from letwatch.tasks import Batches
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker remembers the ids of the first pieces that it meets, up to this many bytes of pieces.
-_REMEMBERED_BYTES = 8 << 20
-_SLICE_BYTES = 6 << 20
+_REMEMBERED_BYTES = 4 << 20
+_SLICE_BYTES = 4 << 20
 _PIECES_PER_CALL = 64
 
 _SPACES, _MARKS = " \n", ".,!?;:"
@@ -66,6 +66,8 @@ class Encoder:
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, bounds = memory["lexicon"].ids_of(batch["text"])
             yield batch, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        # An idle worker would keep its working memory, beside the executor's busy ones.
+        pa.default_memory_pool().release_unused()
 
 
 class _Lexicon:
