@@ -1,15 +1,15 @@
-"""Near-duplicate embeddings from a neighbour graph built by NN-descent (Dong, Charikar and Li, 2011).
+"""Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of the nearest ones it has met. At first it meets those that fall on its
 side of random hyperplanes. Then, pass by pass, the neighbours of each vector meet each other, since
 a neighbour's neighbour is likely to be near. List entries that reach the threshold are the links.
 
 - A list that holds only links is *saturated*, and doubles in size.
-- A vector whose list is saturated at the largest size is *crowded*. It leaves the descent, and is
-  compared with all vectors of its group in tiles. Links between crowded vectors are counted there
-  and reduced to a spanning forest, so a group of near copies never yields all its pairs.
-- An audit compares a sample of vectors with all others in the same way. While the graph lacks too
-  many of their links, the descent goes on with new hyperplanes.
+- A vector whose list is saturated at the largest size is *crowded*, and its neighbours become its
+  whole component. Meetings record only a forest of *ties* that holds the component together, and
+  its links are counted at the end, in tiles. So a group of near copies never yields all its pairs.
+- An audit counts the true links of a sample of vectors by brute force. While the graph lacks too
+  many of them, the descent goes on with new hyperplanes.
 
 Equal vectors are one node with a weight. Meetings are cut from a sorted table in runs of bounded
 size, so neither a large group nor a vector that is everyone's neighbour overloads a task.
@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from letwatch.llm.batches import list_array, runs, values_of
 from letwatch.llm.forests import spanning_forest
@@ -40,8 +39,6 @@ from letwatch.tasks import Batches, read_ahead
 _SETTLED_SHARE = 0.002
 _BELOW_ALL, _ABOVE_ALL = -2.0, 2.0
 _MEMBER = ("node", "vector", "floor", "fresh")
-# `node` is connected to `other`, if that is not null, and has `links` more direct links.
-_FINDING = pa.schema({"node": "int64", "other": "int64", "links": "int64"})
 
 
 @dataclass(frozen=True)
@@ -49,7 +46,7 @@ class NearDuplicates:
     """`groups` has one row per id: `vec_id`, `n_links`, `component_id` and `kept`."""
 
     groups: DataFrame
-    recall: float  # of the audited vectors' links; 1 if they have none
+    recall: float  # the mean share found of an audited vector's links; 1 if none has any
     passes: int
 
 
@@ -78,51 +75,68 @@ class Descent:
         nodes = usable.groupBy("scope", "vector").agg(
             F.min("vec_id").alias("node"), F.count("*").alias("weight")
         )
-        graph, recall, passes = self._descend(materialize(nodes, "nodes"))
+        nodes = materialize(nodes, "nodes")
+        audited = materialize(nodes.orderBy(F.xxhash64("node")).limit(self.audit_size), "audited")
+        truth = materialize(self._count_links(audited, nodes, credited=F.lit(False)), "audit")
+
+        graph, passes = _unacquainted(nodes), 0
+        while True:
+            graph = self._after(graph, self._projected_meetings(graph, seed=passes))
+            while passes < self.most_passes:
+                passes += 1
+                graph = self._after(graph, _neighbourhood_meetings(graph, seed=passes))
+                if self._has_settled(graph):
+                    break
+            linked = materialize(self._linked_nodes(graph), "linked")
+            recall = _recall(linked, truth)
+            if recall >= self.wanted_recall or passes == self.most_passes:
+                break
         if recall < self.wanted_recall:
             warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
-        exact = self._search(graph.where("crowded"), graph)
-        findings = materialize(_listed_links(graph, self.threshold).union(exact), "findings")
-        return NearDuplicates(_groups(rows, graph, findings), recall, passes)
-
-    def _descend(self, nodes: DataFrame) -> tuple[DataFrame, float, int]:
-        nobody = F.array().cast("array<struct<negated: double, other: bigint, fresh: boolean>>")
-        graph = nodes.withColumns(
-            {"list": nobody, "floor": F.lit(_BELOW_ALL), "crowded": F.lit(False)}
+        return NearDuplicates(_groups(rows, nodes, linked), recall, passes)
+
+    def _has_settled(self, graph: DataFrame) -> bool:
+        fresh, total = self._listed_links(graph).agg(F.count_if("fresh"), F.count("*")).first()
+        return fresh <= _SETTLED_SHARE * total
+
+    def _listed_links(self, graph: DataFrame) -> DataFrame:
+        return graph.select("node", F.inline("list")).where(F.col("negated") <= -self.threshold)
+
+    def _linked_nodes(self, graph: DataFrame) -> DataFrame:
+        """Each `node` that has `links`, weighted by the rows they stand for, and its component."""
+        listed = self._listed_links(graph).select("node", "other")
+        ties = graph.select("node", F.explode("ties"))
+        components = connected_components(listed.union(ties).toDF("a", "b"))
+        members = graph.drop("scope", "list", "ties").join(components.toDF("node", "scope"), "node")
+        members, is_sparse = materialize(members, "members"), ~F.col("crowded")
+
+        weights = members.where(is_sparse).select("node", "weight").toDF("other", "links")
+        between_sparse = (
+            listed.union(listed.select("other", "node"))
+            .distinct()
+            .join(weights, "other")
+            .join(members.where(is_sparse), "node", "left_semi")
+            .select("node", "links")
         )
-        graph = self._after(graph, self._projected_meetings(graph, seed=0))
-        sparse = graph.where(~F.col("crowded"))
-        audited = materialize(sparse.orderBy(F.xxhash64("node")).limit(self.audit_size), "audited")
-        truth = materialize(self._search(audited, sparse), "audit")
-
-        recall, passes, is_link = 1.0, 0, F.col("negated") <= -self.threshold
-        while passes < self.most_passes:
-            passes += 1
-            members = _neighbourhood_meetings(graph, seed=passes)
-            if recall < self.wanted_recall:
-                members = members.unionByName(self._projected_meetings(graph, seed=passes))
-            graph = self._after(graph, members)
-            links = graph.select(F.inline("list")).where(is_link)
-            fresh, total = links.agg(F.count_if("fresh"), F.count("*")).first()
-            recall = _recall(graph, truth)
-            if recall >= self.wanted_recall and fresh <= _SETTLED_SHARE * total:
-                break
-        return graph, recall if passes else _recall(graph, truth), passes
+        with_crowded = self._count_links(members.where("crowded"), members, credited=is_sparse)
+        links = _summed(between_sparse.union(with_crowded))
+        lowest = components.groupBy("component").agg(F.min("node").alias("component_id"))
+        return with_lookup(components, lowest, ["component"], spread_by="node").join(links, "node")
 
     def _projected_meetings(self, graph: DataFrame, seed: int) -> DataFrame:
         """Per set of hyperplanes, each scope's vectors in the order of the sides they fall on."""
-        members = graph.where(~F.col("crowded")).select("scope", "node", "vector", "floor")
+        members = graph.select("scope", "node", "vector", "floor")
         schema = members.withColumn("sides", F.array().cast("array<bigint>")).schema
         return (
             members.mapInArrow(partial(_sides, projections=self.projections, seed=seed), schema)
             .select("*", F.posexplode("sides").alias("projection", "turn"))
-            .withColumns({"meeting": F.xxhash64("scope", "projection"), "fresh": F.lit(True)})
+            .withColumns({"meeting": F.xxhash64("projection", F.lit(seed)), "fresh": F.lit(True)})
             .select("scope", "meeting", "turn", *_MEMBER)
         )
 
     def _after(self, graph: DataFrame, members: DataFrame) -> DataFrame:
         """The graph once the `members` of each meeting have been compared with each other."""
-        order = ("scope", "meeting", "turn", "node")
+        order = ("scope", "meeting", "turn", F.xxhash64("meeting", "node"))
         proposals = (
             members.repartitionByRange(*order)
             .sortWithinPartitions(*order)
@@ -130,28 +144,33 @@ class Descent:
             .withColumn("fresh", F.lit(True))
         )
         listed = graph.select("node", F.inline("list")).withColumn("fresh", F.lit(False))
-        # Cosines are negated so that an ascending sort puts the nearest first.
+        # Cosines are negated so that an ascending sort puts the nearest first. A tie has none.
+        is_tie, entry = F.isnan("negated"), F.struct("negated", "other", "fresh")
         lists = (
             proposals.union(listed)
             .repartition("node")
-            .groupBy("node", "other")
+            .groupBy("node", "other", is_tie.alias("is_tie"))
             .agg(F.min("negated").alias("negated"), F.bool_and("fresh").alias("fresh"))
             .groupBy("node")
             .agg(
-                F.sort_array(F.collect_list(F.struct("negated", "other", "fresh"))).alias("list"),
-                F.count_if(F.col("negated") <= -self.threshold).alias("linked"),
+                F.sort_array(F.collect_list(F.when(~is_tie, entry))).alias("list"),
+                F.collect_list(F.when(is_tie, F.col("other"))).alias("new_ties"),
+                F.count_if(F.col("negated") <= -self.threshold).cast("int").alias("linked"),
             )
         )
-        size = self._list_size(F.col("linked"))
-        crowded = F.col("crowded") | (F.zeroifnull("linked") >= self.most_neighbours)
+        size, overflows = self._list_size(F.col("linked")), F.col("linked") >= self.most_neighbours
+        crowded = F.col("crowded") | overflows.eqNullSafe(True)
+        given_up = F.when(overflows, F.slice("list.other", 1, "linked"))
+        ties = F.flatten(F.array_compact(F.array("ties", "new_ties", given_up)))
         last = F.coalesce(-F.get("list", size - 1)["negated"], F.lit(_BELOW_ALL))
         updates = {
             "list": F.when(~crowded, F.slice("list", 1, size)),
+            "ties": F.array_distinct(ties),
             "floor": F.when(crowded, _ABOVE_ALL).otherwise(F.least(last, F.lit(self.threshold))),
             "crowded": crowded,
         }
         updated = graph.drop("list").join(lists, "node", "left").withColumns(updates)
-        return materialize(updated.drop("linked"), "graph")
+        return materialize(updated.select(*graph.columns), "graph")
 
     def _list_size(self, linked: Column) -> Column:
         """The list size, doubled until it has room for more than the `linked` entries."""
@@ -160,27 +179,41 @@ class Descent:
         return F.least(doubled, F.lit(self.most_neighbours)).cast("int")
 
     def _propose(self, batches: Batches) -> Batches:
-        """For each member of each meeting, the others that could enter its list."""
         for batch, bounds in _meetings(batches, self.meeting_size):
-            (values, vector_bounds), nodes = values_of(batch["vector"]), batch["node"].to_numpy()
-            floors, fresh = batch["floor"].to_numpy(), batch["fresh"].to_numpy(zero_copy_only=False)
+            values, vector_bounds = values_of(batch["vector"])
+            members = [batch[c].to_numpy(zero_copy_only=False) for c in ("node", "floor", "fresh")]
             proposals = []
             for a, b in pairwise(bounds):
                 units = _units(values[vector_bounds[a] : vector_bounds[b]], b - a)
-                cosines = units @ units.T
-                is_new = (fresh[a:b, None] | fresh[a:b]) & (nodes[a:b, None] != nodes[a:b])
-                cosines[~is_new] = -np.inf
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, : self.most_neighbours]
-                cosines = np.take_along_axis(cosines, best, axis=1)
-                wanted = cosines >= floors[a:b, None]
-                wanted[:, self.neighbours :] &= cosines[:, self.neighbours :] >= self.threshold
-                own, others = a + np.nonzero(wanted)[0], a + best[wanted]
-                proposals.append((nodes[own], -cosines[wanted], nodes[others]))
+                proposals.extend(self._meet(units, *(column[a:b] for column in members)))
             columns = list(map(np.concatenate, zip(*proposals)))
             yield pa.record_batch(columns, names=["node", "negated", "other"])
 
-    def _search(self, queries: DataFrame, among: DataFrame) -> DataFrame:
-        """The findings of comparing each of `queries` with all of its scope `among` the nodes."""
+    def _meet(
+        self, units: np.ndarray, nodes: np.ndarray, floors: np.ndarray, fresh: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The others that could enter each member's list, and ties for links that no list takes."""
+        cosines = units @ units.T
+        cosines[~(fresh[:, None] | fresh)] = -np.inf
+        np.fill_diagonal(cosines, -np.inf)
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, : self.most_neighbours]
+        nearest = np.take_along_axis(cosines, best, axis=1)
+        wanted = nearest >= floors[:, None]
+        wanted[:, self.neighbours :] &= nearest[:, self.neighbours :] >= self.threshold
+        own, others = np.nonzero(wanted)[0], best[wanted]
+        yield nodes[own], -nearest[wanted], nodes[others]
+
+        cosines[own, others] = cosines[others, own] = -np.inf
+        own, others = np.nonzero(cosines >= self.threshold)
+        if len(own):
+            hanging, roots = spanning_forest(nodes[own], nodes[others])
+            yield hanging, np.full(len(hanging), np.nan), roots
+
+    def _count_links(self, queries: DataFrame, among: DataFrame, credited: Column) -> DataFrame:
+        """The exact `links` of each `node` of `queries`, from tiles of its scope `among` the nodes.
+
+        A link also counts for its other end, if that is `credited`.
+        """
         sides = {"query_part": queries, "other_part": among}
         asked, searched = (
             side.groupBy("scope").agg(F.ceil(F.count("*") / self.tile_size).alias(f"{name}s"))
@@ -189,7 +222,7 @@ class Descent:
         parts = broadcast_if_small(materialize(asked.join(searched, "scope"), "tiles"))
         tiled = (
             sides[own]
-            .select("scope", "node", "weight", "vector", "crowded")
+            .select("scope", "node", "weight", "vector", credited.alias("credited"))
             .join(parts, "scope")
             .withColumn(own, F.pmod(F.hash("node"), f"{own}s"))
             .withColumn(crossed, F.explode(F.sequence(F.lit(0), F.col(f"{crossed}s") - 1)))
@@ -197,13 +230,13 @@ class Descent:
             for own, crossed in (sides, reversed(sides))
         )
         tiles = DataFrame.unionByName(*tiled).groupBy("scope", *sides)
-        return tiles.applyInArrow(
-            lambda tile: _tile_findings(tile, self.threshold), from_arrow_schema(_FINDING)
+        return _summed(
+            tiles.applyInArrow(lambda tile: _tally(tile, self.threshold), "node long, links long")
         )
 
 
 def _one_per_id(vectors: DataFrame, within: str | None) -> DataFrame:
-    """`vec_id`, `vector`, and the `scope` in which it is compared; null if it links with nothing."""
+    """`vec_id`, `vector`, and the `scope` it is compared in; null if it links with nothing."""
     vector, group = F.col("embedding"), F.col(within) if within else F.lit(0)
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     is_usable = group.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
@@ -216,8 +249,15 @@ def _one_per_id(vectors: DataFrame, within: str | None) -> DataFrame:
     )
 
 
+def _unacquainted(nodes: DataFrame) -> DataFrame:
+    """The graph before any meeting. A candidate must reach a node's `floor` to enter its list."""
+    entries = "array<struct<negated: double, other: bigint, fresh: boolean>>"
+    empty = {"list": F.array().cast(entries), "ties": F.array().cast("array<bigint>")}
+    return nodes.withColumns(empty | {"floor": F.lit(_BELOW_ALL), "crowded": F.lit(False)})
+
+
 def _neighbourhood_meetings(graph: DataFrame, seed: int) -> DataFrame:
-    """The join of neighbours with neighbours: at each node meet its list, and those that list it."""
+    """Neighbours joined with neighbours: at each node meet its list, and those that list it."""
     entries = graph.select("node", F.inline("list"))
     return (
         entries.select("node", "other", "fresh")
@@ -225,41 +265,25 @@ def _neighbourhood_meetings(graph: DataFrame, seed: int) -> DataFrame:
         .toDF("meeting", "node", "fresh")
         .groupBy("meeting", "node")
         .agg(F.bool_or("fresh").alias("fresh"))
-        .join(graph.where(~F.col("crowded")), "node")
+        .join(graph, "node")
         .select("scope", "meeting", F.xxhash64("node", F.lit(seed)).alias("turn"), *_MEMBER)
     )
 
 
-def _recall(graph: DataFrame, truth: DataFrame) -> float:
-    """The share of true links that are in a list of either end, or will be searched for."""
-    is_found = F.col("crowded") | F.array_contains("list.other", F.col("other"))
-    found, total = (
-        graph.join(broadcast_if_small(truth), "node")
-        .groupBy(F.least("node", "other"), F.greatest("node", "other"))
-        .agg(F.bool_or(is_found).alias("found"))
-        .agg(F.count_if("found"), F.count("*"))
-        .first()
-    )
-    return found / total if total else 1.0
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _listed_links(graph: DataFrame, threshold: float) -> DataFrame:
-    """The findings for links between nodes of which neither is crowded."""
-    links = graph.select("node", F.inline("list")).where(F.col("negated") <= -threshold)
-    pairs = links.select("node", "other").union(links.select("other", "node")).distinct()
-    sparse = graph.where(~F.col("crowded"))
-    weights = sparse.select(F.col("node").alias("other"), F.col("weight").alias("links"))
-    return pairs.join(weights, "other").join(sparse, "node", "left_semi").select(*_FINDING.names)
+def _recall(linked: DataFrame, truth: DataFrame) -> float:
+    """Vectors count alike, so that the many links of one crowd cannot hide the loss of pairs."""
+    found = linked.join(F.broadcast(truth.toDF("node", "true_links")), "node")
+    (shares,) = found.agg(F.zeroifnull(F.sum(F.col("links") / F.col("true_links")))).first()
+    return shares / audited if (audited := truth.count()) else 1.0
 
 
-def _groups(rows: DataFrame, graph: DataFrame, findings: DataFrame) -> DataFrame:
+def _groups(rows: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """Spread what was found for the nodes over all the rows that they stand for."""
-    components = connected_components(findings.toDF("a", "b", "links"))
-    lowest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    linked = with_lookup(components, lowest, ["component"], spread_by="node").join(
-        findings.groupBy("node").agg(F.sum("links").alias("links")), "node"
-    )
-    copies = graph.where(F.col("weight") > 1).select("scope", "vector", "node", "weight")
+    copies = nodes.where(F.col("weight") > 1)
     members = with_lookup(rows, copies, ["scope", "vector"], spread_by="vec_id").select(
         "vec_id", F.coalesce("node", "vec_id").alias("node"), "weight"
     )
@@ -307,25 +331,14 @@ def _meetings(batches: Batches, size: int) -> Iterator[tuple[pa.RecordBatch, lis
         yield batch, [0, len(batch)]
 
 
-def _tile_findings(tile: pa.Table, threshold: float) -> pa.Table:
-    nodes, weights, crowded, is_query = (
-        tile[column].to_numpy() for column in ("node", "weight", "crowded", "is_query")
+def _tally(tile: pa.Table, threshold: float) -> pa.Table:
+    nodes, weights, credited, is_query = (
+        tile[column].to_numpy() for column in ("node", "weight", "credited", "is_query")
     )
     units = _units(values_of(tile["vector"])[0], len(tile))
-    queries, others = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    rows, columns = np.nonzero(units[queries] @ units[others].T >= threshold)
-    a, b = queries[rows], others[columns]
-    a, b = a[nodes[a] != nodes[b]], b[nodes[a] != nodes[b]]
-
-    in_crowd = crowded[a] & crowded[b]
-    tallies = np.bincount(a[in_crowd], weights[b[in_crowd]]).astype(np.int64)
-    tallied = np.flatnonzero(tallies)
-    hanging, roots = spanning_forest(nodes[a[in_crowd]], nodes[b[in_crowd]])
-    a, b = a[~in_crowd], b[~in_crowd]
-    findings = (
-        (nodes[a], nodes[b], weights[b]),
-        (nodes[b], nodes[a], weights[a]),
-        (nodes[tallied], pa.nulls(len(tallied), pa.int64()), tallies[tallied]),
-        (hanging, roots, np.zeros(len(hanging), np.int64)),
-    )
-    return pa.concat_tables(pa.table(list(columns), schema=_FINDING) for columns in findings)
+    is_link = units[is_query] @ units[~is_query].T >= threshold
+    is_link &= nodes[is_query, None] != nodes[~is_query]
+    links = np.empty(len(tile), np.int64)
+    links[is_query] = is_link @ weights[~is_query]
+    links[~is_query] = weights[is_query] @ is_link * credited[~is_query]
+    return pa.table({"node": nodes[links > 0], "links": links[links > 0]})

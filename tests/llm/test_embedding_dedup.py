@@ -42,18 +42,27 @@ def test_saturated_lists_grow_and_crowds_keep_every_link(spark, scattered):
     centres[1] = centres[0] + 0.42 * random.normal(size=24)
     crowds = [c + 0.04 * random.normal(size=(n, 24)) for c, n in zip(centres, (240, 100, 44, 24))]
     copies = [crowds[0][:3]] * 4 + [crowds[2][:1]] * 5
-    rows = as_rows(random.permutation(np.vstack([*crowds, *copies, random.normal(size=(300, 24))])), 2)
+    vectors = np.vstack([*crowds, *copies, random.normal(size=(300, 24))])
+    rows = as_rows(random.permutation(vectors), labels=2)
     found = Descent(tile_size=50).near_duplicates(documents(spark, rows, VECTOR), within="label")
     assert_same_rows(found.groups, groups_by_all_pairs(rows))
 
 
+def test_a_tight_crowd_far_larger_than_a_meeting_is_one_group(spark):
+    random = np.random.default_rng(3)
+    rows = as_rows(random.normal(size=8) + 1e-9 * random.normal(size=(1_500, 8)))
+    found = Descent(meeting_size=48).near_duplicates(documents(spark, rows, VECTOR))
+    assert set(rows_of(found.groups, "n_links", "component_id")) == {(1_499, 0)}
+
+
 def test_the_descent_finds_what_the_first_meetings_miss(spark):
     rows = as_rows(np.random.default_rng(2).normal(size=(1_500, 5)))
     vectors, weak = documents(spark, rows, VECTOR), {"projections": 2, "meeting_size": 24}
-    true_links = sum(row[1] for row in groups_by_all_pairs(rows))
+    true_links = {vec_id: links for vec_id, links, *_ in groups_by_all_pairs(rows) if links}
 
     def share_found(found) -> float:
-        return sum(links for (links,) in rows_of(found.groups, "n_links")) / true_links
+        counts = dict(rows_of(found.groups, "vec_id", "n_links"))
+        return np.mean([counts[vec_id] / links for vec_id, links in true_links.items()])
 
     with pytest.warns(UserWarning, match="audited links"):
         seeded = Descent(**weak, most_passes=0).near_duplicates(vectors)
