@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,7 +38,7 @@ def archive(landed: Mapping[str, DataFrame], root: str, reports: TableStore) ->
     """Write each download beneath `root`. Of cubes, only each day's last sound one is kept.
 
     Returns one row per file: its `source`, `archive_name`, `path` within the folder, and
-    `size_bytes`. Archiving the same downloads again writes the same files.
+    `size_bytes`. A download that is there already stays; other content under its id is refused.
     """
     if "rent_cubes" in landed:
         judged = materialize(rent_cubes.judge_cubes(landed["rent_cubes"]), "verdicts")
@@ -51,13 +52,7 @@ def archive(landed: Mapping[str, DataFrame], root: str, reports: TableStore) ->
         system, base = file_system(folder)
         written = []
         for source, name, path, content in each_file(batches):
-            parent = f"{base}/{path}".rpartition("/")[0]
-            # Readers skip names that begin with an underscore, so they never see half a file.
-            unfinished = f"{parent}/_{uuid.uuid4().hex}"
-            system.create_dir(parent)
-            with system.open_output_stream(unfinished, compression=None) as file:
-                file.write(content)
-            system.move(unfinished, f"{base}/{path}")
+            _keep(system, f"{base}/{path}", content)
             written.append(dict(zip(schema.names, (source, name, path, len(content)))))
         yield pa.RecordBatch.from_pylist(written, schema)
 
@@ -106,6 +101,21 @@ def restored_files(archived: DataFrame, store: TableStore) -> DataFrame:
     )
 
 
+def _keep(system: fs.FileSystem, path: str, content: bytes) -> None:
+    if system.get_file_info(path).is_file:
+        with system.open_input_stream(path, compression=None) as file:
+            if file.read() != content:
+                raise FileExistsError(f"another download is kept as {path}")
+        return
+    parent = path.rpartition("/")[0]
+    # Readers skip names that begin with an underscore, so they never see half a file.
+    unfinished = f"{parent}/_{uuid.uuid4().hex}"
+    system.create_dir(parent)
+    with system.open_output_stream(unfinished, compression=None) as file:
+        file.write(content)
+    system.move(unfinished, path)
+
+
 def _as_files(source: str, downloads: DataFrame) -> DataFrame:
     """Each download's source, its name, its path within the landing folder, and its content."""
     name, day = F.col("file_name"), F.col("snapshot_date")

@@ -7,13 +7,16 @@ import shutil
 from collections import Counter
 from datetime import date, datetime
 
-from letwatch.plans.archive import REJECTED_CUBES, UNDATED_FILES, restore
+import pytest
+from pyspark.errors import PythonException
+
+from letwatch.plans.archive import REJECTED_CUBES, UNDATED_FILES, archive, restore
 from letwatch.plans.ingest import LANDED_FOR
 from letwatch.queries.loading import landing_archive
 from letwatch.sinks.store import TableStore
 from tests import by_hand
 from tests.made_up import JUNE, cube, cube_text, registry_file, sheet, snapshot_file
-from tests.support import assert_same_rows, read_table, rows_of, write_tables
+from tests.support import assert_same_rows, input_frame, read_table, rows_of, write_tables
 
 CUBE = cube_text([], [], [{"dim0": "p", "dim1": "t", "value": 1}])
 MAP = '{"features": [{}, {}]}'
@@ -70,6 +73,19 @@ def test_a_copy_with_other_modification_times_restores_the_same_rows(spark, stor
     assert rows_of(restored.read(UNDATED_FILES)) == [("snapshots/listings.csv.gz",)]
 
 
+def test_archiving_again_adds_no_file_and_overwrites_none(spark, store, tmp_path):
+    def keep(text: str) -> None:
+        sheets = input_frame(spark, "dwelling_sheets", [sheet(1, text)])
+        archive({"dwelling_sheets": sheets}, str(tmp_path / "landing"), store)
+
+    keep("first")
+    keep("first")
+    with pytest.raises(PythonException, match="another download"):
+        keep("second")
+    files = [path for path in (tmp_path / "landing").rglob("*") if path.is_file()]
+    assert [file.read_text() for file in files] == ["first"]
+
+
 def test_the_archive_of_the_sample_restores_every_row_on_its_date(spark, sample_dir):
     expected, restored = Counter(), Counter()
     for table, source in LANDED_FOR.items():
