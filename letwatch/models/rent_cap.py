@@ -8,6 +8,7 @@ about an area. The slopes give supply's part, and the intercept is the slowdown
 supply kept its course.
 
 No area escaped the cap, so its part also holds anything else that hit the whole city at that time.
+Fitting the same line to towns without a cap takes out what they went through as well.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _DAYS_PER_YEAR = 365.25
 _SLACK = timedelta(days=45)
 # Keeps the normal equations solvable when a supply trend is the same in every area.
 _RIDGE = 1e-6
+_SUPPLY = ("licence", "dwelling")
 
 
 def rent_cap_effect(
@@ -39,18 +41,9 @@ def rent_cap_effect(
     Trends are in percent a year and their changes in percentage points, negative for a slowdown.
     `supply_effect_pts` and `cap_effect_pts` add up to `rent_change_pts`.
     """
-    licences = _trends(registry_by_area, "area_id", "edition", "case_files", dates, "licence")
-    advertised = _trends(dwellings, "district_id", "period", "dwellings", dates, "dwelling")
-    areas = materialize(
-        _trends(area_rents, "area_id", "quarter_start", "rent_per_m2", dates, "rent")
-        .join(mapping.select("area_id", "area_label", "district_id"), "area_id")
-        .join(licences, "area_id", "left")
-        .join(advertised, "district_id", "left")
-        .fillna(0.0, ["licence_change_pts", "dwelling_change_pts"]),
-        "trends",
-    )
-    change, fit = F.col("rent_change_pts"), F.col("fit")
-    supply = sum(fit[name] * F.col(f"{name}_change_pts") for name in ("licence", "dwelling"))
+    trends = _city_trends(area_rents, registry_by_area, dwellings, mapping, dates)
+    areas = materialize(trends, "trends")
+    change, fit, supply = F.col("rent_change_pts"), F.col("fit"), _supply_effect()
     return areas.withColumn("fit", _fit(areas).scalar()).select(
         "area_id",
         "area_label",
@@ -67,29 +60,77 @@ def rent_cap_effect(
     )
 
 
+def rent_cap_against_controls(
+    area_rents: DataFrame,
+    registry_by_area: DataFrame,
+    dwellings: DataFrame,
+    mapping: DataFrame,
+    controls: DataFrame,
+    dates: Dates,
+) -> DataFrame:
+    """Per mapped area: the change in its rent trend, less that of uncapped areas with its supply.
+
+    Where `controls` prints a quarter more than once, its greatest figures count. Without a control
+    area that has a rent trend on both sides of the cap, the expectation and the effect are null.
+    """
+    figures = {"rent": "rent_per_m2", "licence": "case_files", "dwelling": "dwellings"}
+    quarters = controls.groupBy("control_id", "quarter_start").agg(
+        *(F.max(column).alias(column) for column in figures.values())
+    )
+    fitted = _fit(_comparable(_trends(quarters, "control_id", "quarter_start", dates, **figures)))
+    expected = F.col("fit.intercept") + _supply_effect()
+    areas = _city_trends(area_rents, registry_by_area, dwellings, mapping, dates)
+    return areas.withColumn("fit", materialize(fitted, "fit").scalar()).select(
+        "area_id",
+        "area_label",
+        "rent_change_pts",
+        expected.alias("expected_change_pts"),
+        (F.col("rent_change_pts") - expected).alias("cap_effect_pts"),
+        F.col("fit.areas").alias("control_areas"),
+    )
+
+
+def _supply_effect() -> Column:
+    return sum(F.col(f"fit.{name}") * F.col(f"{name}_change_pts") for name in _SUPPLY)
+
+
+def _city_trends(
+    rents: DataFrame, registry: DataFrame, dwellings: DataFrame, mapping: DataFrame, dates: Dates
+) -> DataFrame:
+    licences = _trends(registry, "area_id", "edition", dates, licence="case_files")
+    advertised = _trends(dwellings, "district_id", "period", dates, dwelling="dwellings")
+    return _comparable(
+        _trends(rents, "area_id", "quarter_start", dates, rent="rent_per_m2")
+        .join(mapping.select("area_id", "area_label", "district_id"), "area_id")
+        .join(licences, "area_id", "left")
+        .join(advertised, "district_id", "left")
+    )
+
+
+def _comparable(trends: DataFrame) -> DataFrame:
+    """The areas whose change in rents is known. A supply that is not known kept its course."""
+    known = trends.dropna(subset="rent_change_pts")
+    return known.fillna(0.0, [f"{name}_change_pts" for name in _SUPPLY])
+
+
 def _trends(
-    table: DataFrame, territory: str, dated_by: str, value: str, dates: Dates, prefix: str
+    table: DataFrame, territory: str, dated_by: str, dates: Dates, **figures: str
 ) -> DataFrame:
-    """The log-linear trend of `value` before and after the cap, and the change between them."""
+    """Per named column: its log-linear trend before and after the cap, and the change between."""
     day = F.col(dated_by)
 
-    def trend(start: date, end: date) -> Column:
-        within = day.between(start - _SLACK, end + _SLACK)
+    def trend(column: str, start: date, end: date) -> Column:
+        counts = day.between(start - _SLACK, end + _SLACK) & (F.col(column) > 0)
         years = F.date_diff(day, F.lit(start)) / _DAYS_PER_YEAR
-        return 100 * F.regr_slope(F.when(within, F.log(value)), years)
-
-    before = trend(dates.rent_start_quarter, dates.rent_cap_quarter)
-    after = trend(dates.rent_cap_quarter, dates.rent_quarter)
-    return (
-        table.where(F.col(value) > 0)
-        .groupBy(territory)
-        .agg(
-            before.alias(f"{prefix}_before_pct"),
-            after.alias(f"{prefix}_after_pct"),
-            (after - before).alias(f"{prefix}_change_pts"),
-        )
-        .dropna()
-    )
+        return 100 * F.regr_slope(F.when(counts, F.log(column)), years)
+
+    trends = []
+    for name, column in figures.items():
+        before = trend(column, dates.rent_start_quarter, dates.rent_cap_quarter)
+        after = trend(column, dates.rent_cap_quarter, dates.rent_quarter)
+        parts = {"before_pct": before, "after_pct": after, "change_pts": after - before}
+        trends += [value.alias(f"{name}_{part}") for part, value in parts.items()]
+    return table.groupBy(territory).agg(*trends)
 
 
 def _fit(areas: DataFrame) -> DataFrame:
@@ -112,5 +153,6 @@ def _fit(areas: DataFrame) -> DataFrame:
             dwelling.alias("dwelling"),
             (F.avg(y) - licence * mean_u - dwelling * mean_v).alias("intercept"),
             F.when(count > 3, F.sqrt(variance)).alias("standard_error"),
+            count.alias("areas"),
         ).alias("fit")
     )

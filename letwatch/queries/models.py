@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from letwatch.models import rent_cap
 from letwatch.models.exits import predict_exits
 from letwatch.models.prices import predict_prices
-from letwatch.models.rent_cap import rent_cap_effect
 from letwatch.plans.warehouse import Warehouse
 from letwatch.settings import DEFAULTS, Settings
 
+_RENTS_AND_SUPPLY = (
+    "rent_by_area_quarter",
+    "registry_by_area",
+    "dwellings_by_district",
+    "area_mapping",
+)
+
 
 def missing_price_model(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
@@ -41,10 +48,18 @@ def rent_cap_effect_model(
     No area escaped the cap, so its part includes whatever else hit the whole city at that time.
     """
     warehouse = Warehouse.open(spark, data_dir, settings)
-    return rent_cap_effect(
-        warehouse["rent_by_area_quarter"],
-        warehouse["registry_by_area"],
-        warehouse["dwellings_by_district"],
-        warehouse["area_mapping"],
-        settings.dates,
-    )
+    tables = (warehouse[name] for name in _RENTS_AND_SUPPLY)
+    return rent_cap.rent_cap_effect(*tables, settings.dates)
+
+
+def rent_cap_against_controls(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each area's slowdown in rents beyond that of towns without a cap, in points a year.
+
+    It is a difference in differences against the table `control_areas`, allowing for each area's
+    change in tourist supply. It assumes that the city would otherwise have moved with them.
+    """
+    warehouse = Warehouse.open(spark, data_dir, settings)
+    tables = (warehouse[name] for name in (*_RENTS_AND_SUPPLY, "control_areas"))
+    return rent_cap.rent_cap_against_controls(*tables, settings.dates)

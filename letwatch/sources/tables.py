@@ -53,6 +53,10 @@ SCHEMAS = {
         "boundary_id bigint, layer string, official_code string, boundary_name string, "
         "geometria_wgs84 string"
     ),
+    "control_areas": (
+        "control_id bigint, town string, quarter_start date, rent_per_m2 double, "
+        "case_files bigint, dwellings bigint"
+    ),
     "snapshot_files": (
         "file_id bigint, file_name string, file_kind string, snapshot_date date, file_bytes binary"
     ),

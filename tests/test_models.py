@@ -131,3 +131,29 @@ def test_a_planted_cap_effect_is_told_apart_from_a_planted_supply_effect(spark,
         assert row.cap_effect_pts == pytest.approx(100 * cap_effect, abs=1e-4)
         assert row.city_cap_effect_pts == pytest.approx(100 * cap_effect, abs=1e-4)
         assert row.supply_effect_pts + row.cap_effect_pts == pytest.approx(row.rent_change_pts)
+
+
+def test_a_slowdown_that_uncapped_towns_share_is_not_put_down_to_the_cap(spark, tmp_path):
+    cap = date(2024, 1, 1)
+    quarters = [date(year, 1, 1) for year in range(2022, 2027)]
+
+    def grown(quarter: date, before_pct: float, change_pts: float) -> float:
+        years = (quarter - cap).days / 365.25
+        return math.exp((before_pct * years + change_pts * max(years, 0)) / 100)
+
+    # Rents slow by 2 points everywhere, gain half of any change in supply, and lose 3 to the cap.
+    controls = [
+        {
+            "control_id": n,
+            "quarter_start": quarter,
+            "rent_per_m2": 10 * grown(quarter, n, n / 2 - 2),
+            "case_files": round(10**9 * grown(quarter, 1, n)),
+        }
+        for n in range(8)
+        for quarter in quarters
+    ]
+    controls += [controls[0], controls[1] | {"rent_per_m2": 0.0}, controls[2] | {"control_id": 99}]
+    rents = [rent_cell("A1", quarter, str(15 * grown(quarter, 6, -5))) for quarter in quarters]
+    tables = write_tables(tmp_path, rent_stats=rents, control_areas=controls)
+    ((area_id, _, *figures),) = rows_of(models.rent_cap_against_controls(spark, tables))
+    assert (area_id, figures) == ("A1", pytest.approx([-5, -2, -3, 8], abs=1e-4))
