@@ -21,7 +21,7 @@ import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +52,13 @@ class NearDuplicates:
 
 @dataclass(frozen=True)
 class Descent:
+    """Only `threshold` says what a link is. The other settings trade work for recall."""
+
     threshold: float = 0.93
+    # The size of a list at first, and once it is crowded.
     neighbours: int = 8
     most_neighbours: int = 32
+    # Sets of hyperplanes. There are twice as many after each audit that fails, up to eightfold.
     projections: int = 8
     meeting_size: int = 256
     audit_size: int = 2_000
@@ -80,8 +84,9 @@ class Descent:
         truth = materialize(self._count_links(audited, nodes, credited=F.lit(False)), "audit")
 
         graph, passes = _unacquainted(nodes), 0
-        while True:
-            graph = self._after(graph, self._projected_meetings(graph, seed=passes))
+        for attempt in count():
+            projections = self.projections << min(attempt, 3)
+            graph = self._after(graph, _projected_meetings(graph, projections, seed=attempt))
             while passes < self.most_passes:
                 passes += 1
                 graph = self._after(graph, _neighbourhood_meetings(graph, seed=passes))
@@ -123,17 +128,6 @@ class Descent:
         lowest = components.groupBy("component").agg(F.min("node").alias("component_id"))
         return with_lookup(components, lowest, ["component"], spread_by="node").join(links, "node")
 
-    def _projected_meetings(self, graph: DataFrame, seed: int) -> DataFrame:
-        """Per set of hyperplanes, each scope's vectors in the order of the sides they fall on."""
-        members = graph.select("scope", "node", "vector", "floor")
-        schema = members.withColumn("sides", F.array().cast("array<bigint>")).schema
-        return (
-            members.mapInArrow(partial(_sides, projections=self.projections, seed=seed), schema)
-            .select("*", F.posexplode("sides").alias("projection", "turn"))
-            .withColumns({"meeting": F.xxhash64("projection", F.lit(seed)), "fresh": F.lit(True)})
-            .select("scope", "meeting", "turn", *_MEMBER)
-        )
-
     def _after(self, graph: DataFrame, members: DataFrame) -> DataFrame:
         """The graph once the `members` of each meeting have been compared with each other."""
         order = ("scope", "meeting", "turn", F.xxhash64("meeting", "node"))
@@ -256,6 +250,17 @@ def _unacquainted(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns(empty | {"floor": F.lit(_BELOW_ALL), "crowded": F.lit(False)})
 
 
+def _projected_meetings(graph: DataFrame, projections: int, seed: int) -> DataFrame:
+    """Per set of hyperplanes, each scope's vectors in the order of the sides they fall on."""
+    members = graph.select("scope", "node", "vector", "floor")
+    schema = members.withColumn("sides", F.array().cast("array<bigint>")).schema
+    return (
+        members.mapInArrow(partial(_sides, projections=projections, seed=seed), schema)
+        .withColumn("fresh", F.lit(True))
+        .select("scope", F.posexplode("sides").alias("meeting", "turn"), *_MEMBER)
+    )
+
+
 def _neighbourhood_meetings(graph: DataFrame, seed: int) -> DataFrame:
     """Neighbours joined with neighbours: at each node meet its list, and those that list it."""
     entries = graph.select("node", F.inline("list"))

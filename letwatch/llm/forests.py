@@ -1,6 +1,6 @@
 """Reducing the links that one task finds to a forest that connects the same nodes.
 
-A group of near copies has links by the square of its size. Its forest has fewer than it has members.
+A group of near copies has links by the square of its size. Its forest has fewer links than members.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ iteration is one aggregation. The rates are then rounded into whole copies.
 
 Documents of one source and size have one rate, so all of this runs on a histogram of *cells*, in
 which a source with a third of the corpus has no more rows than it has distinct sizes. Everything
-is a DataFrame expression, and nothing but single totals reaches the driver.
+is a DataFrame expression, and nothing but single totals is collected.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Labels say whether a document is good, not where it goes wrong. So a document is
 and gated attention learns from the documents' labels how to weigh them. A short stretch of junk can
 then decide a long document, where features averaged over the whole text would drown it.
 
-Executors compute the features. The network is small, and is fitted on the driver to a bounded
+Executors compute the features. The network is small, and is fitted in one process to a bounded
 sample of them; it then scores all documents in one pass without a shuffle.
 """
 
@@ -78,8 +78,8 @@ class QualityModel:
         for batch in text_slices(batches):
             features, bounds = passage_features(batch["text"], self.passage_words)
             scores, attention = self.network.predict(features, bounds)
-            weights = list_array(attention.astype(np.float32), bounds)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "attention": weights})
+            columns = [batch["doc_id"], scores, list_array(attention.astype(np.float32), bounds)]
+            yield pa.record_batch(columns, names=["doc_id", "score", "attention"])
 
 
 def _describe(batches: Batches, passage_words: int) -> Batches:

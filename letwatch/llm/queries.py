@@ -48,7 +48,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_digests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the documents as token files to `target`, and read each one's place and checksum back."""
+    """Write token files to `target`, and read each document's place and checksum back."""
     folder = target or scratch_folder(spark, "token-files")
     docs = read_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, Encoder.from_file())

@@ -192,6 +192,7 @@ def _near_pairs(probes: np.ndarray, listed: np.ndarray, max_distance: int) -> np
         shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
         candidates = np.flatnonzero(shared_bytes >= _BYTES - max_distance)
         distance = np.bitwise_count(difference[candidates])
-        rows, columns = np.divmod(candidates[(0 < distance) & (distance <= max_distance)], len(listed))
+        verified = candidates[(0 < distance) & (distance <= max_distance)]
+        rows, columns = np.divmod(verified, len(listed))
         pairs.append(np.stack([some[rows], listed[columns]]))
     return np.hstack(pairs)

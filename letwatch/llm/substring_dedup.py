@@ -95,9 +95,8 @@ def drop_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
         .withColumn("spans", F.flatten("spans"))
     )
     marked = _rows(docs).join(broadcast_if_small(materialize(spans, "spans")), list(_ROW), "left")
-    return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans")).mapInArrow(
-        _cut, "doc_id bigint, text string, n_words bigint, n_removed bigint"
-    )
+    marked = marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+    return marked.mapInArrow(_cut, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 
 def _rows(docs: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ class SuffixTree:
         return states
 
     def pruned(self, worth: np.ndarray) -> SuffixTree:
-        """Retain the contexts whose `worth`, with that of their retained extensions, is positive."""
+        """Retain each context whose `worth`, with that of its retained extensions, is positive."""
         worth, retained = worth.copy(), self.depths == 0
         levels = [np.flatnonzero(self.depths == d) for d in range(1, self.depths[-1] + 1)]
         for level in reversed(levels):

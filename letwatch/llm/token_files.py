@@ -91,7 +91,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFiles:
-    """The sequences of a folder on a local or mounted disk, by number. It needs no Spark session."""
+    """The sequences of a folder on a local or mounted disk, by number, without a Spark session."""
 
     def __init__(self, folder: str | Path):
         self._folder = Path(folder)
@@ -115,7 +115,9 @@ class TokenFiles:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-def _write_shard(batches: Batches, folder: str, encoder: Encoder, length: int, rows: int) -> Batches:
+def _write_shard(
+    batches: Batches, folder: str, encoder: Encoder, length: int, rows: int
+) -> Batches:
     blocks = _sequence_batches(encoder.encode(batches), length, rows)
     if (first := next(blocks, None)) is None:
         return
@@ -152,7 +154,9 @@ def _sequence_batches(encoded: Iterable[tuple], length: int, rows: int) -> Itera
         yield _sequences(ids, doc_ids, ends, length)
 
 
-def _sequences(ids: np.ndarray, doc_ids: np.ndarray, ends: np.ndarray, length: int) -> pa.RecordBatch:
+def _sequences(
+    ids: np.ndarray, doc_ids: np.ndarray, ends: np.ndarray, length: int
+) -> pa.RecordBatch:
     padded = np.pad(ids, (0, -len(ids) % length))
     mask = np.arange(len(padded)) < len(ids)
     bounds = np.searchsorted(ends, np.arange(0, len(padded) + 1, length), side="right")

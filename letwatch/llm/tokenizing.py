@@ -80,7 +80,8 @@ class _Lexicon:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
-        self._id_type = np.dtype("uint16" if max(end_id, *vocabulary.values()) < 2**16 else "uint32")
+        highest = max(end_id, *vocabulary.values())
+        self._id_type = np.dtype(np.uint16 if highest < 2**16 else np.uint32)
         self._token_bytes = _token_bytes(self._tokenizer, vocabulary)
         self._pieces = self._ids = pa.array([], pa.binary())
 
@@ -103,7 +104,7 @@ class _Lexicon:
         return ids.view(self._id_type), bounds
 
     def _ids_of_new(self, pieces: pa.Array) -> pa.Array:
-        """Encode many pieces per call, wherever their seam is a safe cut, and part them by bytes."""
+        """Encode many pieces per call where their seams are safe cuts, and part them by bytes."""
         data, bounds = bytes_of(pieces)
         is_break = ~_safe_cuts(data)[bounds]
         is_break[::_PIECES_PER_CALL] = True
@@ -152,8 +153,9 @@ def _token_bytes(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> np.ndarray
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Whether a token surely begins at each byte, whatever stands further left or right.
 
-    One begins at a punctuation mark after a letter or digit, and at white space after anything
-    else. In UTF-8, white space beyond ASCII has two bytes and begins with C2, or three and E1 to E3.
+    One begins at a punctuation mark after a letter or digit, and at a space or line feed after
+    anything but white space. In UTF-8, white space beyond ASCII has two bytes and begins with C2,
+    or has three and begins with E1 to E3.
     """
     is_cut = np.append(translated(data, _IS_SPACE).view(bool), False)
     is_cut[1:] &= data > 0x20

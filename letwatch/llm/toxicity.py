@@ -80,7 +80,7 @@ class ToxicityModel:
         The index, which every executor gets, holds as many of them as `sample_postings` allow. Null
         and contradictory labels are not used. Without any, every text scores one half.
 
-        A term enters the vocabulary only if `least_precision` of the sampled texts with it are toxic.
+        A term is only used if `least_precision` of the sampled texts that have it are toxic.
         """
         sample = corpus.labelled_texts(docs, labels, sample_documents)
         vocabulary = _telling_terms(sample, least_precision)
