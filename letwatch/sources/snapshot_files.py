@@ -37,16 +37,19 @@ def read_files(
     """
     header = StructType.fromDDL("header array<string>")
     headers = unpack.unpacked(files.select("file_bytes"), unpack.read_gzip_headers, header)
-    columns = columns_for(headers, known)
-    cells = {f"cell_{number}": column for number, column in enumerate(columns.values())}
-    fields = ", ".join([_OUTCOME, "record_no bigint", *(f"{cell} string" for cell in cells)])
-    parsed = materialize(_parse(files, fields, list(columns)), "records", piece_records)
+    cells = {name: f"cell_{number}" for number, name in enumerate(columns_for(headers, known))}
+    fields = ", ".join([_OUTCOME, "record_no bigint", *map("{} string".format, cells.values())])
+    parsed = materialize(_parse(files, fields, list(cells)), "records", piece_records)
 
     outcomes = _outcomes(parsed)
     errors = outcomes.select("file_id", "error").dropna()
     records = parsed.where(F.col("record_no").isNotNull()).drop("outcome")
     judged = with_lookup(records, errors, ["file_id"], spread_by="record_no", usually_few=True)
-    named = (F.col(cell).alias(column) for cell, column in cells.items())
+    columns = columns_for(outcomes, known)
+    named = (
+        (F.col(cells[name]) if name in cells else F.lit(None).cast("string")).alias(column)
+        for name, column in columns.items()
+    )
     sound = judged.where(F.col("error").isNull())
     return outcomes, sound.select("file_id", "snapshot_date", "record_no", *named)
 

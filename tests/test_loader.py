@@ -77,7 +77,8 @@ def test_header_names_that_spark_would_confuse_get_columns_of_their_own(load):
 def test_a_huge_file_is_stored_by_many_tasks_and_keeps_its_record_numbers(spark):
     ids = [f"{n * n:x}" for n in range(120_000)]
     huge, small = snapshot_file(1, JUNE, "id\n" + "\n".join(ids)), snapshot_file(2, JUNE, "id\na")
-    cut_off = snapshot_file(3, JUNE, huge["file_bytes"][:-20])
+    with_new_column = snapshot_file(3, JUNE, "other\n" + "\n".join(ids))
+    cut_off = snapshot_file(3, JUNE, with_new_column["file_bytes"][:-20])
     files = input_frame(spark, "snapshot_files", [huge, small, cut_off])
     _, records = snapshot_files.read_files(files, ["id", "beds"], piece_records=10_000)
     assert rows_of(records.drop("snapshot_date")) == [
