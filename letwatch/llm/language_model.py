@@ -9,8 +9,9 @@ Fitting takes three steps, each over all training texts:
 3. A context is retained if its next-word distribution diverges enough from its parent's. The
    divergence is estimated leaving each token out in turn, or sparse counts alone would pass.
 
-Scoring sends each token, with its longest retained suffix, to its word's shard. Tokens travel in
-arrays, one row per batch and shard, and the shard of a very common word is dealt out by document.
+Scoring sends each token, with its longest retained suffix, to its word's shard, and the shards send
+their sums on to the documents. Both travel in arrays, one row per pair of tasks, and there is never
+more than one sum per token. The shard of a very common word is dealt out by document.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from letwatch.tasks import Batches, joined
 
 _SLICE_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
+_SLOT_BITS = 15
 # One task merges up to this many partial counts of a shard.
 _MERGED_AT_ONCE = 16
 
@@ -50,7 +52,10 @@ _ROUTE = ("shard", "salt")
 _BUNDLE = "shard bigint, salt bigint, words array<bigint>, sizes array<int>, contexts array<int>"
 _COUNTS = f"{_BUNDLE}, counts array<bigint>"
 _TOKENS = f"{_BUNDLE}, slots array<smallint>, doc_ids array<bigint>"
-_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_SUMS = {
+    **dict.fromkeys(["doc_id", "n_tokens", "n_known"], "bigint"),
+    **dict.fromkeys(["base_score", "score"], "double"),
+}
 
 
 @dataclass(frozen=True)
@@ -86,8 +91,7 @@ class _Routes:
         """Each token's place in a list of shards, salts and words, and that list, sorted by route."""
         shards = (tokens.hashes % np.uint64(self.shards)).astype(np.int64)
         salts = np.append(self.hot_salts, self.usual_salts)[places_in(shards, self.hot_shards)]
-        mixed = extended(doc_ids.view(np.uint64), np.uint64(0)) >> np.uint64(1)
-        salt = mixed.astype(np.int64)[tokens.rows] % salts[tokens.codes]
+        salt = _scattered(doc_ids)[tokens.rows] % salts[tokens.codes]
         addresses = pa.array(salt << 32 | tokens.codes).dictionary_encode()
         salt, codes = np.divmod(addresses.dictionary.to_numpy(), 1 << 32)
         order = np.lexsort((salt, shards[codes]))
@@ -150,18 +154,25 @@ class LanguageModel:
         each as a text, and their figures are added. A model of no texts gives scores of zero.
         """
         texts = corpus.texts_of(docs)
-        routes = _Routes.of(self.shards, self.word_shares, _text_bytes(texts) / self.task_bytes)
+        tasks = _text_bytes(texts) / self.task_bytes
+        routes = _Routes.of(self.shards, self.word_shares, tasks)
         tokens = texts.mapInArrow(partial(_bundle_tokens, tree=self.tree, routes=routes), _TOKENS)
         counts = routes.with_salts(self.counts).withColumn(
             "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
         )
-        tree, smoothing = self.tree, self.smoothing
-        parts = tokens.groupBy(*_ROUTE).cogroup(counts.groupBy(*_ROUTE))
-        parts = parts.applyInArrow(
-            lambda bundles, counted: _score_shard(bundles, _summed(counted, tree), smoothing),
-            ", ".join(["doc_id bigint", *map(" ".join, _SUMS.items())]),
+        tree, smoothing, buckets = self.tree, self.smoothing, max(math.ceil(tasks), 1)
+
+        def score_shard(bundles: pa.Table, counted: pa.Table) -> pa.Table:
+            sums = _by_document(_score_tokens(bundles, _summed(counted, tree), smoothing))
+            return _bundle_sums(sums, buckets)
+
+        sums = tokens.groupBy(*_ROUTE).cogroup(counts.groupBy(*_ROUTE))
+        arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _SUMS.items())
+        return (
+            sums.applyInArrow(score_shard, f"bucket bigint, {arrays}")
+            .groupBy("bucket")
+            .applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items())))
         )
-        return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _text_bytes(texts: DataFrame) -> int:
@@ -231,11 +242,16 @@ def _by_context(rows: DataFrame, contexts: int, *aggregates) -> np.ndarray:
     return values
 
 
+def _scattered(doc_ids: np.ndarray) -> np.ndarray:
+    """A non-negative hash of each id."""
+    return (extended(doc_ids.view(np.uint64), np.uint64(0)) >> np.uint64(16)).astype(np.int64)
+
+
 def _slices(batches: Batches) -> Batches:
     """Slices of about equal size, small batches joined, whose rows a 16-bit slot can number."""
     for batch in text_slices(joined(batches, _SLICE_BYTES), _SLICE_BYTES):
-        for first in range(0, len(batch), 1 << 15):
-            yield batch.slice(first, 1 << 15)
+        for first in range(0, len(batch), 1 << _SLOT_BITS):
+            yield batch.slice(first, 1 << _SLOT_BITS)
 
 
 def _common_contexts(batches: Batches, max_depth: int, share: float) -> Batches:
@@ -292,12 +308,15 @@ def _bundle_tokens(batches: Batches, tree: SuffixTree, routes: _Routes) -> Batch
     for batch in _slices(batches):
         tokens, doc_ids = Tokens.of(batch["text"]), batch["doc_id"].to_numpy()
         places, listed = routes.address(tokens, doc_ids)
-        order = np.argsort(places)
-        bundle = owners(runs(listed["shard"], listed["salt"]))[places[order]]
-        present, slots = np.unique(bundle * len(batch) + tokens.rows[order], return_inverse=True)
+        # In this order, lookups in the shard run forwards and the arrays compress well.
+        keys = np.sort((places * len(tree) + tree.states(tokens)) << _SLOT_BITS | tokens.rows)
+        places, states = np.divmod(keys >> _SLOT_BITS, len(tree))
+        bundle = owners(runs(listed["shard"], listed["salt"]))[places]
+        rows = keys % (1 << _SLOT_BITS)
+        present, slots = np.unique(bundle * len(batch) + rows, return_inverse=True)
         bounds = runs(present // len(batch))
         items = {
-            "contexts": tree.states(tokens)[order],
+            "contexts": states.astype(np.int32),
             "slots": (slots - bounds[bundle]).astype(np.int16),
         }
         listed_ids = list_array(doc_ids[present % len(batch)], bounds)
@@ -334,8 +353,8 @@ def _divergences(batches: Batches, tree: SuffixTree, smoothing: Smoothing) -> Ba
         yield pa.record_batch({"context": contexts.astype(np.int32), "divergence": sums[contexts]})
 
 
-def _score_shard(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> pa.Table:
-    """Per document, the sums over its tokens in these bundles."""
+def _score_tokens(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> pa.Table:
+    """Per bundle and document, the sums over its tokens."""
     # The entry -1, of a word that was never seen, reads the last of these.
     logs = np.log10(np.append(smoothing.probabilities(counted), smoothing.unseen))
     escapes = np.log10(smoothing.escapes)
@@ -357,10 +376,30 @@ def _score_shard(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> pa
         rows = doc_bounds[owners(bounds)] + slots
         by_document = partial(np.bincount, rows, minlength=len(doc_ids))
         columns = (
+            doc_ids,
             by_document(),
             by_document(places >= 0).astype(np.int64),
             by_document(logs[counted.entries(places, ROOT)]).astype(np.float64),
             by_document(scores).astype(np.float64),
         )
-        sums.append(pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, columns))}))
+        sums.append(pa.table(dict(zip(_SUMS, columns))))
     return pa.concat_tables(sums)
+
+
+def _by_document(sums: pa.Table) -> pa.Table:
+    totals = [(name, "sum") for name in sums.column_names[1:]]
+    added = sums.group_by("doc_id", use_threads=False).aggregate(totals)
+    return added.rename_columns({f"{name}_sum": name for name, _ in totals})
+
+
+def _bundle_sums(sums: pa.Table, buckets: int) -> pa.Table:
+    """One row of arrays for each bucket of documents."""
+    bucket = _scattered(sums["doc_id"].to_numpy()) % buckets
+    order = np.argsort(bucket, kind="stable")
+    bounds = runs(bucket[order])
+    arrays = {name: list_array(sums[name].to_numpy()[order], bounds) for name in _SUMS}
+    return pa.table({"bucket": bucket[order[bounds[:-1]]], **arrays})
+
+
+def _add_up(bundles: pa.Table) -> pa.Table:
+    return _by_document(pa.table({name: values_of(bundles[name])[0] for name in _SUMS}))
