@@ -23,7 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.llm import corpus
@@ -52,6 +52,7 @@ _ROUTE = ("shard", "salt")
 _BUNDLE = "shard bigint, salt bigint, words array<bigint>, sizes array<int>, contexts array<int>"
 _COUNTS = f"{_BUNDLE}, counts array<bigint>"
 _TOKENS = f"{_BUNDLE}, slots array<smallint>, doc_ids array<bigint>"
+_TALLIES = ("total", "followers", "once", "twice")
 _SUMS = {
     **dict.fromkeys(["doc_id", "n_tokens", "n_known"], "bigint"),
     **dict.fromkeys(["base_score", "score"], "double"),
@@ -88,7 +89,7 @@ class _Routes:
         return rows.join(F.broadcast(hot), "shard", "left").fillna({"salts": self.usual_salts})
 
     def address(self, tokens: Tokens, doc_ids: np.ndarray) -> tuple[np.ndarray, dict]:
-        """Each token's place in a list of shards, salts and words, and that list, sorted by route."""
+        """Each token's place in a list of shards, salts and words, and that list, by route."""
         shards = (tokens.hashes % np.uint64(self.shards)).astype(np.int64)
         salts = np.append(self.hot_salts, self.usual_salts)[places_in(shards, self.hot_shards)]
         salt = _scattered(doc_ids)[tokens.rows] % salts[tokens.codes]
@@ -123,8 +124,8 @@ class LanguageModel:
 
         A context has at most `max_depth` tokens, and occurs twice or more and before at least
         `min_share` of all tokens. Its Kullback-Leibler divergence from its parent, times its count,
-        exceeds `min_divergence` nats, unless its extensions make up for it. A shard holds the counts
-        of about `task_bytes` of text, which does not change any score.
+        exceeds `min_divergence` nats, unless its extensions make up for it. A shard holds the
+        counts of about `task_bytes` of text, which does not change any score.
         """
         texts = corpus.texts_of(docs)
         size = _text_bytes(texts)
@@ -212,7 +213,8 @@ def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
 
     def merged(bundles: DataFrame) -> DataFrame:
         summed = bundles.groupBy(*_ROUTE).applyInArrow(lambda group: _merge(group, tree), _COUNTS)
-        return materialize(summed, "counts")
+        # Spark reads thousands of rows of a file at once, and each of these has megabytes.
+        return materialize(summed, "counts", rows_per_file=1)
 
     parts = merged(texts.mapInArrow(partial(_bundle_counts, tree=tree, routes=routes), _COUNTS))
     parts = routes.with_salts(parts)
@@ -226,15 +228,14 @@ def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
 
 def _smoothing(counts: DataFrame, contexts: int) -> Smoothing:
     """Each context's discount is estimated from the words that followed it once and twice."""
-    entries = counts.select(F.inline(F.arrays_zip("contexts", "counts"))).toDF("context", "count")
-    rare = (F.count_if(F.col("count") == times) for times in (1, 2))
-    totals, followers, once, twice = _by_context(
-        entries, contexts, F.sum("count"), F.count("*"), *rare
+    parts = counts.select("contexts", "counts").mapInArrow(
+        _tally_followers, ", ".join(f"{name} bigint" for name in ("context", *_TALLIES))
     )
+    totals, followers, once, twice = _by_context(parts, contexts, *map(F.sum, _TALLIES))
     return Smoothing(totals, followers, (once + 1) / (once + 2 * twice + 2))
 
 
-def _by_context(rows: DataFrame, contexts: int, *aggregates) -> np.ndarray:
+def _by_context(rows: DataFrame, contexts: int, *aggregates: Column) -> np.ndarray:
     """For each aggregate, its value for every context of the tree; zero where it has no rows."""
     found = rows.groupBy("context").agg(*aggregates).toArrow()
     values = np.zeros((len(aggregates), contexts))
@@ -342,9 +343,22 @@ def _merge(bundles: pa.Table, tree: SuffixTree) -> pa.Table:
     return pa.table(_count_bundles(listed, summed.keys, summed.counts, tree))
 
 
+def _tally_followers(batches: Batches) -> Batches:
+    for bundle in _one_by_one(batches):
+        contexts, counts = (values_of(column)[0] for column in bundle.columns)
+        seen = np.flatnonzero(np.bincount(contexts))
+        tallies = (np.bincount(contexts, each) for each in (counts, None, counts == 1, counts == 2))
+        columns = [seen, *(tally[seen].astype(np.int64) for tally in tallies)]
+        yield pa.record_batch(columns, names=["context", *_TALLIES])
+
+
+def _one_by_one(batches: Batches) -> Batches:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def _divergences(batches: Batches, tree: SuffixTree, smoothing: Smoothing) -> Batches:
     """Each shard's part of every context's count times its divergence from its parent."""
-    for bundle in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+    for bundle in _one_by_one(batches):
         counted = _summed(bundle, tree)
         logs = np.log(smoothing.probabilities(counted, leave_out=1))
         gains = counted.counts * (logs - logs[counted.parent_entries()])
