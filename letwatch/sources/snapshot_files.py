@@ -1,8 +1,8 @@
 """Gzip CSV snapshots of listings and day calendars, each read by its own header.
 
-Headers change between snapshots, so the first lines of all files decide the table's columns. Each
-file is then parsed once, into scratch space, and only the records of files that ended cleanly are
-passed on. A file that breaks off halfway therefore contributes nothing.
+Headers change between snapshots, and a file can break off halfway. So each file is parsed once,
+into blocks in scratch space. The headers of the files that ended cleanly then decide the table's
+columns, and only their blocks are passed on, dealt out over all tasks.
 """
 
 from __future__ import annotations
@@ -14,44 +14,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letwatch.operators.lookups import with_lookup
-from letwatch.session import materialize
+from letwatch.session import materialize, shuffle_partitions
 from letwatch.sources import unpack
-from letwatch.sources.columns import columns_for
+from letwatch.sources.columns import columns_for, surplus_error
 
 # The raw table that each kind of file is loaded into.
 TABLE_OF_KIND = {"listings": "listings", "calendar": "listing_calendar"}
-# One task parses a file, but sets its records aside in pieces that many tasks can store.
-PIECE_RECORDS = 250_000
 
-_OUTCOME = "outcome struct<header: array<string>, loaded_rows: bigint, error: string>"
+_PARSED = "outcome struct<header: array<string>, loaded_rows: bigint, error: string>, block binary"
 
 
-def read_files(
-    files: DataFrame, known: Sequence[str], piece_records: int = PIECE_RECORDS
-) -> tuple[DataFrame, DataFrame]:
+def read_files(files: DataFrame, known: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """One row per file, and one per record of the readable files.
 
     A file has its `header` and `loaded_rows` or, if unreadable, an `error`. A record has the
     `known` columns and any new ones. Cells stay text as written: an empty cell is '', and a column
     that the file lacks is null.
     """
-    header = StructType.fromDDL("header array<string>")
-    headers = unpack.unpacked(files.select("file_bytes"), unpack.read_gzip_headers, header)
-    cells = {name: f"cell_{number}" for number, name in enumerate(columns_for(headers, known))}
-    fields = ", ".join([_OUTCOME, "record_no bigint", *map("{} string".format, cells.values())])
-    parsed = materialize(_parse(files, fields, list(cells)), "records", piece_records)
+    parsed = materialize(_parse(files, keep_records=True), "records")
+    columns = columns_for(_outcomes(parsed), known)
+    surplus = surplus_error(F.col("header"), columns)
+    outcomes = _outcomes(parsed).withColumns(
+        {
+            "loaded_rows": F.when(surplus.isNull(), F.col("loaded_rows")).otherwise(0),
+            "error": F.coalesce("error", surplus),
+        }
+    )
 
-    outcomes = _outcomes(parsed)
     errors = outcomes.select("file_id", "error").dropna()
-    records = parsed.where(F.col("record_no").isNotNull()).drop("outcome")
-    judged = with_lookup(records, errors, ["file_id"], spread_by="record_no", usually_few=True)
-    columns = columns_for(outcomes, known)
-    named = (
-        (F.col(cells[name]) if name in cells else F.lit(None).cast("string")).alias(column)
-        for name, column in columns.items()
+    blocks = (
+        with_lookup(parsed, errors, ["file_id"], spread_by="block", usually_few=True)
+        .where(F.col("block").isNotNull() & F.col("error").isNull())
+        .select("file_id", "snapshot_date", "block")
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", F.crc32("block"))
     )
-    sound = judged.where(F.col("error").isNull())
-    return outcomes, sound.select("file_id", "snapshot_date", "record_no", *named)
+    record = StructType().add("record_no", "long")
+    for column in columns.values():
+        record.add(column, "string")
+    return outcomes, unpack.unpacked(blocks, unpack.read_record_blocks, record, names=list(columns))
 
 
 def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -64,7 +64,7 @@ def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFr
     )
     known_columns = known_by_kind[F.col("file_kind")]
     headers = (
-        _outcomes(_parse(files.where(F.col("file_kind").isin(*known)), _OUTCOME, names=None))
+        _outcomes(_parse(files.where(F.col("file_kind").isin(*known)), keep_records=False))
         .where(F.col("error").isNull())
         .groupBy("file_kind", "snapshot_date", "header")
         .agg(F.count("*").alias("alike"))
@@ -85,9 +85,10 @@ def schema_drift(files: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFr
     )
 
 
-def _parse(files: DataFrame, fields: str, names: Sequence[str] | None) -> DataFrame:
+def _parse(files: DataFrame, keep_records: bool) -> DataFrame:
     described = files.select("file_id", "file_kind", "snapshot_date", "file_bytes")
-    return unpack.unpacked(described, unpack.read_gzip_csv, StructType.fromDDL(fields), names=names)
+    adds = StructType.fromDDL(_PARSED)
+    return unpack.unpacked(described, unpack.read_gzip_csv, adds, keep_records=keep_records)
 
 
 def _outcomes(parsed: DataFrame) -> DataFrame:

@@ -16,22 +16,20 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
 from functools import partial
-from itertools import batched, chain, islice, zip_longest
+from itertools import batched, chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from letwatch.sources.columns import TOO_MANY_NAMES
 from letwatch.tasks import Batches, joined, read_ahead
 
-# How much text is parsed at once, and how much for a header. A longer record widens its block.
+# How much text is parsed at once. A longer record widens its block.
 CSV_BLOCK_BYTES = 4 << 20
-_HEADER_BYTES = 4 << 10
 _ROWS_PER_BATCH = 10_000
 
 # A line of CSV with its line break. A double quote opens quoting only at the start of a cell.
@@ -60,28 +58,31 @@ def unpacked(
     return files.mapInArrow(partial(reader, schema=to_arrow_schema(schema), **options), schema)
 
 
-def read_gzip_headers(batches: Batches, schema: pa.Schema) -> Batches:
-    """Per file that has one, its header. No more of the file is inflated than that takes."""
+def read_gzip_csv(batches: Batches, schema: pa.Schema, keep_records: bool = True) -> Batches:
+    """Per file: a row for each block of parsed records, then one with the file's outcome.
 
-    def headers() -> Iterator[tuple]:
-        for *passed, data in each_file(batches):
-            with suppress(*_UNREADABLE):
-                yield *passed, _open_csv(data, _HEADER_BYTES)[0]
+    The outcome is the header and the number of records, or the error that makes the blocks void.
+    A block is compressed Arrow, so setting it aside costs nothing per record.
+    """
+    singles = (
+        pa.record_batch([[value] for value in (*passed, *row)], schema=schema)
+        for *passed, data in each_file(batches)
+        for row in _blocks_and_outcome(data, keep_records)
+    )
+    return joined(singles, CSV_BLOCK_BYTES)
 
-    return _as_batches(headers(), schema)
 
+def read_record_blocks(batches: Batches, schema: pa.Schema, names: Sequence[str]) -> Batches:
+    """Per record of such blocks: its number, and its cell beneath each of the header `names`."""
 
-def read_gzip_csv(batches: Batches, schema: pa.Schema, names: Sequence[str] | None) -> Batches:
-    """Per record its number and its cell beneath each of the `names`, then the file's outcome.
+    def records(*passed: object, block: bytes) -> pa.RecordBatch:
+        (batch,) = pa.ipc.open_stream(block)
+        header, lacking = batch.column_names[1:], pa.nulls(len(batch), pa.string())
+        constants = (pa.repeat(value, len(batch)) for value in map(pa.scalar, passed, schema.types))
+        cells = (batch[header.index(name) + 1] if name in header else lacking for name in names)
+        return pa.record_batch([*constants, batch[0], *cells], schema=schema)
 
-    The outcome is a row of its own with the header and the number of records, or with the error
-    that makes the records before it void. Without `names`, only outcomes are returned.
-    """
-    blocks = (
-        block
-        for *passed, data in each_file(batches)
-        for block in _records_and_outcome(passed, data, schema, names)
-    )
+    blocks = (records(*passed, block=block) for *passed, block in each_file(batches))
     return joined(blocks, CSV_BLOCK_BYTES)
 
 
@@ -120,38 +121,30 @@ def _describe(problem: Exception) -> str:
     return f"{type(problem).__name__}: {problem}"
 
 
-def _records_and_outcome(
-    passed: Sequence, data: bytes, schema: pa.Schema, names: Sequence[str] | None
-) -> Batches:
-    constants = list(map(pa.scalar, passed, schema.types))
-
-    def batch(size: int, *filled: pa.Array | None) -> pa.RecordBatch:
-        given = chain((pa.repeat(value, size) for value in constants), filled)
-        columns = (
-            pa.nulls(size, kind) if column is None else column
-            for kind, column in zip_longest(schema.types, given)
-        )
-        return pa.record_batch(list(columns), schema=schema)
-
+def _blocks_and_outcome(data: bytes, keep_records: bool) -> Iterator[tuple]:
     try:
-        (header, texts), done = _open_csv(data, CSV_BLOCK_BYTES), 0
-        if names is not None and not set(header) <= set(names):
-            raise ValueError(TOO_MANY_NAMES)
+        (header, texts), done = _open_csv(data), 0
         for block in _parsed(texts, len(header)):
-            if names is not None:
-                cells = dict(zip(reversed(header), reversed(block.columns)))
+            if keep_records:
                 numbers = pa.arange(done + 1, done + len(block) + 1)
-                yield batch(len(block), None, numbers, *map(cells.get, names))
+                yield None, _packed(pa.record_batch([numbers, *block.columns], ["", *header]))
             done += len(block)
-        outcome = (header, done, None)
+        yield (header, done, None), None
     except _UNREADABLE as problem:
-        outcome = (None, 0, _describe(problem))
-    yield batch(1, pa.array([outcome], schema.types[len(passed)]))
+        yield (None, 0, _describe(problem)), None
+
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return packed.getvalue().to_pybytes()
 
-def _open_csv(data: bytes, block_bytes: int) -> tuple[list[str], Iterator[bytes]]:
+
+def _open_csv(data: bytes) -> tuple[list[str], Iterator[bytes]]:
     """A gzip CSV file's header, and the text behind it in blocks of whole records."""
-    texts = _whole_records(gzip.open(io.BytesIO(data)), block_bytes)
+    texts = _whole_records(gzip.open(io.BytesIO(data)))
     first = next((text for text in texts if text.strip(b"\r\n")), None)
     if first is None:
         raise ValueError("the file has no header")
@@ -160,17 +153,28 @@ def _open_csv(data: bytes, block_bytes: int) -> tuple[list[str], Iterator[bytes]
     return next(csv.reader([first[:end].decode().lstrip("\r\n")])), chain([first[end:]], texts)
 
 
-def _whole_records(content: gzip.GzipFile, block_bytes: int) -> Iterator[bytes]:
+def _whole_records(content: gzip.GzipFile) -> Iterator[bytes]:
     held = content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while more := content.read(max(block_bytes, len(held))):
+    while more := content.read(max(CSV_BLOCK_BYTES, len(held))):
         held += more
         if content.peek(1):
-            end = _WHOLE_LINES.match(held).end() if b'"' in held else held.rfind(b"\n") + 1
+            end = _end_of_records(held)
             yield held[:end]
             held = held[end:]
     yield held
 
 
+def _end_of_records(text: bytes) -> int:
+    """Where the last whole line of `text` ends; 0 if it has none."""
+    data = np.frombuffer(b"\n" + text, np.uint8)
+    quotes = np.flatnonzero(data == ord('"'))
+    if data[quotes[::2] - 1].tobytes().translate(None, b',\r\n"'):
+        # A quote in the middle of a cell opens nothing, so counting quotes would mislead.
+        return _WHOLE_LINES.match(text).end()
+    breaks = np.flatnonzero(data == ord("\n"))
+    return int(breaks[np.searchsorted(quotes, breaks) % 2 == 0][-1])
+
+
 def _parsed(texts: Iterable[bytes], width: int) -> Batches:
     """The records of the `texts` as columns of strings, without blank lines."""
     positions = [str(position) for position in range(width)]

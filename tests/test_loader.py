@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from letwatch.plans.ingest import LANDED_FOR, Loader
 from letwatch.queries import loading
 from letwatch.settings import DEFAULTS
 from letwatch.sinks.store import TableStore
-from letwatch.sources import dwelling_sheets, registry_files, snapshot_files
+from letwatch.sources import dwelling_sheets, registry_files, snapshot_files, unpack
 from letwatch.sources.columns import MOST_COLUMNS, TOO_MANY_NAMES
 from tests import by_hand
 from tests.made_up import (
@@ -80,7 +81,8 @@ def test_a_huge_file_is_stored_by_many_tasks_and_keeps_its_record_numbers(spark)
     with_new_column = snapshot_file(3, JUNE, "other\n" + "\n".join(ids))
     cut_off = snapshot_file(3, JUNE, with_new_column["file_bytes"][:-20])
     files = input_frame(spark, "snapshot_files", [huge, small, cut_off])
-    _, records = snapshot_files.read_files(files, ["id", "beds"], piece_records=10_000)
+    with mock.patch.object(unpack, "CSV_BLOCK_BYTES", 50_000):
+        _, records = snapshot_files.read_files(files, ["id", "beds"])
     assert rows_of(records.drop("snapshot_date")) == [
         *((1, number, cell, None) for number, cell in enumerate(ids, 1)),
         (2, 1, "a", None),

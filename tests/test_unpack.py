@@ -17,7 +17,8 @@ from letwatch.sources import json_documents, unpack
 from tests import by_hand
 
 OUTCOME = pa.struct({"header": pa.list_(pa.string()), "rows": pa.int64(), "error": pa.string()})
-ROW = pa.schema({"outcome": OUTCOME, "record_no": pa.int64(), "a": pa.string(), "b": pa.string()})
+PARSED = pa.schema({"outcome": OUTCOME, "block": pa.binary()})
+RECORD = pa.schema({"record_no": pa.int64(), "a": pa.string(), "b": pa.string()})
 
 
 def batch_of(content: bytes) -> pa.RecordBatch:
@@ -27,10 +28,13 @@ def batch_of(content: bytes) -> pa.RecordBatch:
 def read(content: bytes, block_bytes: int) -> list[tuple] | None:
     """The cells beneath a and b; None if the file is unreadable."""
     with mock.patch.object(unpack, "CSV_BLOCK_BYTES", block_bytes):
-        batches = list(unpack.read_gzip_csv([batch_of(content)], ROW, ["a", "b"]))
-    *records, last = pa.Table.from_batches(batches).to_pylist()
+        parsed = pa.Table.from_batches(unpack.read_gzip_csv([batch_of(content)], PARSED))
+    last = parsed.to_pylist()[-1]
     if last["outcome"]["error"]:
         return None
+    blocks = parsed.select(["block"]).drop_null().to_batches()
+    batches = unpack.read_record_blocks(blocks, RECORD, ["a", "b"])
+    records = [row for batch in batches for row in batch.to_pylist()]
     assert [row["record_no"] for row in records] == list(range(1, last["outcome"]["rows"] + 1))
     return [(row["a"], row["b"]) for row in records]
 
@@ -63,10 +67,13 @@ def test_any_mix_of_quotes_and_line_breaks_reads_as_in_pythons_own_reader():
 
 
 def test_a_task_takes_in_a_bounded_burst_of_files_before_it_answers():
-    file = batch_of(b"a,b\n" + b"1,2\n" * 300_000)
+    file = batch_of(b"a,b\n1,2\n")
     batches = iter([file] * 5)
-    with mock.patch.object(tasks, "READ_AHEAD_BYTES", 3 * file.nbytes):
-        next(unpack.read_gzip_csv(batches, ROW, ["a", "b"]))
+    with (
+        mock.patch.object(tasks, "READ_AHEAD_BYTES", 3 * file.nbytes),
+        mock.patch.object(unpack, "CSV_BLOCK_BYTES", 1),
+    ):
+        next(unpack.read_gzip_csv(batches, PARSED))
     assert len(list(batches)) == 2
 
 
