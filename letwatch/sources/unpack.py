@@ -80,7 +80,8 @@ def read_record_blocks(batches: Batches, schema: pa.Schema, names: Sequence[str]
         header, lacking = batch.column_names[1:], pa.nulls(len(batch), pa.string())
         constants = (pa.repeat(value, len(batch)) for value in map(pa.scalar, passed, schema.types))
         cells = (batch[header.index(name) + 1] if name in header else lacking for name in names)
-        return pa.record_batch([*constants, batch[0], *cells], schema=schema)
+        texts = (column.cast(pa.string()) for column in cells)
+        return pa.record_batch([*constants, batch[0], *texts], schema=schema)
 
     blocks = (records(*passed, block=block) for *passed, block in each_file(batches))
     return joined(blocks, CSV_BLOCK_BYTES)
@@ -127,7 +128,9 @@ def _blocks_and_outcome(data: bytes, keep_records: bool) -> Iterator[tuple]:
         for block in _parsed(texts, len(header)):
             if keep_records:
                 numbers = pa.arange(done + 1, done + len(block) + 1)
-                yield None, _packed(pa.record_batch([numbers, *block.columns], ["", *header]))
+                # The codes of a dictionary compress far better than the offsets of strings.
+                cells = (column.dictionary_encode() for column in block.columns)
+                yield None, _packed(pa.record_batch([numbers, *cells], ["", *header]))
             done += len(block)
         yield (header, done, None), None
     except _UNREADABLE as problem:
