@@ -39,12 +39,21 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def unused_name(docs: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the documents' own."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
+def repeated(docs: DataFrame, version: Column, wanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, each as often as `wanted` says; by default never.
+
+    `wanted` has `doc_id`, `version` and `copies`. Rows that agree in id and `version` are
+    represented by one of them. That and the join share one shuffle.
+    """
+    *key, copies, copy = (_unused_name(docs, name) for name in ("id", "version", "copies", "copy"))
+    wanted = wanted.where(F.col("copies") > 0).select("doc_id", "version", "copies")
+    return (
+        docs.withColumns(dict(zip(key, (doc_id(), version))))
+        .dropDuplicates(key)
+        .join(wanted.toDF(*key, copies), key)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
+        .drop(*key, copies, copy)
+    )
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -81,3 +90,11 @@ def within_budget(sample: DataFrame, cost: Column, budget: int) -> DataFrame:
     spent = F.sum("cost").over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id")))
     afforded = costs.withColumn("spent", spent).where(F.col("spent") <= budget)
     return sample.join(F.broadcast(afforded.select("doc_id")), "doc_id", "left_semi")
+
+
+def _unused_name(docs: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the documents' own."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -79,15 +79,9 @@ def exact_duplicates(docs: DataFrame, *carried: Column, block_bytes: int = 4096)
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     """Exactly one row of each text, with all its columns: one of those with the largest id."""
-    key = corpus.unused_name(docs, "key")
-    kept = (
-        identities(docs, block_bytes)
-        .groupBy("identity", "version")
-        .agg(F.max("doc_id").alias("doc_id"))
-        .select(F.struct(*_ROW).alias(key))
-    )
-    keyed = docs.withColumn(key, F.struct(corpus.doc_id(), _version()))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    groups = identities(docs, block_bytes).groupBy("identity", "version")
+    kept = groups.agg(F.max("doc_id").alias("doc_id"), F.lit(1).alias("copies"))
+    return corpus.repeated(docs, _version(), kept)
 
 
 def _version() -> Column:

@@ -94,20 +94,9 @@ def mix(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
 
     Rows that agree in id, source and text are represented by one of them.
     """
-    key, copies, copy = (corpus.unused_name(docs, name) for name in ("key", "copies", "copy"))
-    wanted = (
-        plan_mix(docs, weights, **options)
-        .groupBy(F.struct("doc_id", "version").alias(key))
-        .agg(F.sum("copies").alias(copies))
-        .where(F.col(copies) > 0)
-    )
-    return (
-        docs.withColumn(key, F.struct(corpus.doc_id(), _version()))
-        .dropDuplicates([key])
-        .join(wanted, key)
-        .withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies, copy)
-    )
+    plan = plan_mix(docs, weights, **options)
+    wanted = plan.groupBy("doc_id", "version").agg(F.sum("copies").alias("copies"))
+    return corpus.repeated(docs, _version(), wanted)
 
 
 def _stratum() -> Column:

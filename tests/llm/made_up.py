@@ -16,7 +16,7 @@ DOCUMENT = "doc_id bigint, text string"
 
 # Names that the operators use for their own working and result columns.
 CLASHING = (
-    "key key_ copies copy version name identity size position part place label score fingerprint "
+    "id id_ copies copy version name identity size position part place label score fingerprint "
     "component_id start length token_ids spans stratum predicted kept"
 ).split()
 

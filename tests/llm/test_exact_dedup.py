@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from random import Random
 from unittest import mock
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from letwatch.llm import exact_dedup, queries, statements
 from tests.llm.made_up import documents, odd_rows, with_ids
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 def verdicts_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -64,5 +65,14 @@ def test_one_row_of_each_text_stays(spark):
     assert rows_of(kept, "doc_id", "text") == [(3, ""), (4, "a"), (4, "b"), (5, "A")]
 
 
+def test_choosing_the_rows_that_stay_shuffles_their_texts_once(spark, tmp_path, capsys):
+    documents(spark, [(1, "a"), (2, "a")]).write.parquet(f"{tmp_path}/documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.drop_exact_duplicates(spark.read.parquet(f"{tmp_path}/documents"))
+        kept.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert sum(int(width) >= len(kept.columns) for width in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert exact_dedup.exact_duplicates(documents(spark, [])).collect() == []
