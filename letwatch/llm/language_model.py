@@ -1,23 +1,23 @@
 """Scoring texts with a variable-order language model: a probabilistic suffix tree over words.
 
-Fitting takes three steps, each over all training texts:
-
-1. Contexts that precede at least a given share of all tokens become candidates. There can be only
-   so many per depth as that share goes into one, so the tree is small enough for every executor.
-2. Every word is counted after each of its candidate contexts. These counts grow with the corpus.
-   They are a table, sharded by the counted word, and are never collected.
-3. A context is retained if its next-word distribution diverges enough from its parent's. The
-   divergence is estimated leaving each token out in turn, or sparse counts alone would pass.
-
-Scoring sends each token, with its longest retained suffix, to its word's shard, and the shards send
-their sums on to the documents. Both travel in arrays, one row per pair of tasks, and there is never
-more than one sum per token. The shard of a very common word is dealt out by document.
+Every context that occurs twice is a candidate. It is retained if its next-word distribution
+diverges enough from its parent's. The divergence is estimated leaving each token out in turn, or
+sparse counts alone would pass. How common a context is decides only where it is kept:
+
+- The *trunk* has the few contexts that could overload a task. Every executor knows them, and the
+  counts of the words after them are a table, sharded by the counted word.
+- The *branches* have all other contexts. They are a table, sharded by context, that grows with the
+  corpus and is never collected. A join brings them the trunk's probabilities that they build on.
+
+Scoring sends each token to its word's shard, for its score in the trunk, and to its branch's shard,
+for what its longer retained suffixes add. The shards send their sums on to the documents. Both
+travel in bundles, one row per pair of tasks. A shard with too many tokens is dealt out by document.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -36,7 +36,16 @@ from letwatch.llm.batches import (
     text_slices,
     values_of,
 )
-from letwatch.llm.suffix_tree import ROOT, ROOT_HASH, Counts, Smoothing, SuffixTree, Tokens
+from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, parcelled, unpacked
+from letwatch.llm.suffix_tree import (
+    MIN_COUNT,
+    ROOT,
+    ROOT_HASH,
+    Counts,
+    Smoothing,
+    SuffixTree,
+    Tokens,
+)
 from letwatch.llm.words import extended
 from letwatch.session import materialize, summary_frame
 from letwatch.tasks import Batches, joined
@@ -46,6 +55,10 @@ _TOKENS_AT_ONCE = 1 << 19
 _SLOT_BITS = 15
 # One task merges up to this many partial counts of a shard.
 _MERGED_AT_ONCE = 16
+# A token takes more memory in a branch than in the trunk, so branches have more shards.
+_BRANCH_SHARDS_PER_SHARD = 2
+# A context is in the trunk if it precedes this share of all tokens, or would fill a branch shard.
+_TRUNK_SHARE = 0.01
 
 # A bundle lists `words`; the `sizes` say how many items of its further arrays belong to each.
 _ROUTE = ("shard", "salt")
@@ -57,6 +70,8 @@ _SUMS = {
     **dict.fromkeys(["doc_id", "n_tokens", "n_known"], "bigint"),
     **dict.fromkeys(["base_score", "score"], "double"),
 }
+_BUNDLED_SUMS = ", ".join(["bucket bigint", *(f"{n} array<{kind}>" for n, kind in _SUMS.items())])
+_PARCELS = "branch bigint, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -88,11 +103,18 @@ class _Routes:
         hot = summary_frame(rows.sparkSession, pairs, "shard bigint, salts bigint")
         return rows.join(F.broadcast(hot), "shard", "left").fillna({"salts": self.usual_salts})
 
+    def salts_of(self, shards: np.ndarray) -> np.ndarray:
+        return np.append(self.hot_salts, self.usual_salts)[places_in(shards, self.hot_shards)]
+
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `salt` of its shard."""
+        salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+        return self.with_salts(rows).withColumn("salt", salt)
+
     def address(self, tokens: Tokens, doc_ids: np.ndarray) -> tuple[np.ndarray, dict]:
         """Each token's place in a list of shards, salts and words, and that list, by route."""
         shards = (tokens.hashes % np.uint64(self.shards)).astype(np.int64)
-        salts = np.append(self.hot_salts, self.usual_salts)[places_in(shards, self.hot_shards)]
-        salt = _scattered(doc_ids)[tokens.rows] % salts[tokens.codes]
+        salt = _scattered(doc_ids)[tokens.rows] % self.salts_of(shards)[tokens.codes]
         addresses = pa.array(salt << 32 | tokens.codes).dictionary_encode()
         salt, codes = np.divmod(addresses.dictionary.to_numpy(), 1 << 32)
         order = np.lexsort((salt, shards[codes]))
@@ -103,9 +125,10 @@ class _Routes:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    tree: SuffixTree
-    smoothing: Smoothing
-    counts: DataFrame  # one bundle per shard
+    branching: Branching
+    smoothing: Smoothing  # of the trunk
+    counts: DataFrame  # of the trunk, one bundle per shard
+    branches: DataFrame  # one row per branch shard
     shards: int
     word_shares: dict[int, float]
     task_bytes: int
@@ -116,32 +139,36 @@ class LanguageModel:
         docs: DataFrame,
         *,
         max_depth: int = 4,
-        min_share: float = 2e-5,
         min_divergence: float = 3.0,
         task_bytes: int = 16 << 20,
     ) -> LanguageModel:
         """Learn from every row of `docs`, repeated ones each time.
 
-        A context has at most `max_depth` tokens, and occurs twice or more and before at least
-        `min_share` of all tokens. Its Kullback-Leibler divergence from its parent, times its count,
-        exceeds `min_divergence` nats, unless its extensions make up for it. A shard holds the
-        counts of about `task_bytes` of text, which does not change any score.
+        A context has at most `max_depth` tokens, and occurs twice or more. Its Kullback-Leibler
+        divergence from its parent, times its count, exceeds `min_divergence` nats, unless its
+        extensions make up for it. A shard holds the counts of about `task_bytes` of text, which
+        does not change any score.
         """
         texts = corpus.texts_of(docs)
         size = _text_bytes(texts)
         # Nearly every context is common within a tiny partition.
         merged = texts.coalesce(max(size // (2 * _SLICE_BYTES), 1))
-        candidates, word_shares = _candidates(merged, max_depth, min_share)
         shards = max(math.ceil(size / task_bytes), 1)
-        counts = _counts(texts, candidates, _Routes.of(shards, word_shares, size / task_bytes))
-
-        smoothing = _smoothing(counts, len(candidates))
-        task = partial(_divergences, tree=candidates, smoothing=smoothing)
-        parts = counts.mapInArrow(task, "context int, divergence double")
-        (divergences,) = _by_context(parts, len(candidates), F.sum("divergence"))
-        is_common = smoothing.totals >= min_share * smoothing.totals[ROOT]
-        tree = candidates.pruned(np.where(is_common, divergences - min_divergence, -np.inf))
-        return cls(tree, smoothing, counts, shards, word_shares, task_bytes)
+        branch_shards = shards * _BRANCH_SHARDS_PER_SHARD
+        trunk, word_shares = _trunk(merged, max_depth, min(_TRUNK_SHARE, 1 / branch_shards))
+        routes = _Routes.of(shards, word_shares, size / task_bytes)
+        counts = _counts(texts, trunk, routes)
+        smoothing = _smoothing(counts, len(trunk))
+
+        branching = Branching(trunk, max_depth, branch_shards, _coded_words(texts, size))
+        branches = _branches(texts, branching, counts, smoothing, routes, min_divergence)
+        task = partial(_divergences, tree=trunk, smoothing=smoothing)
+        parts = counts.mapInArrow(task, "context int, worth double").union(
+            branches.select(F.inline(F.arrays_zip("stems", "worths")))
+        )
+        (worths,) = _by_context(parts, len(trunk), F.sum("worth"))
+        branching = replace(branching, trunk=trunk.pruned(worths - min_divergence))
+        return cls(branching, smoothing, counts, branches, shards, word_shares, task_bytes)
 
     @property
     def train_tokens(self) -> int:
@@ -157,42 +184,66 @@ class LanguageModel:
         texts = corpus.texts_of(docs)
         tasks = _text_bytes(texts) / self.task_bytes
         routes = _Routes.of(self.shards, self.word_shares, tasks)
-        tokens = texts.mapInArrow(partial(_bundle_tokens, tree=self.tree, routes=routes), _TOKENS)
-        counts = routes.with_salts(self.counts).withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        )
-        tree, smoothing, buckets = self.tree, self.smoothing, max(math.ceil(tasks), 1)
+        tree, smoothing, buckets = self.branching.trunk, self.smoothing, max(math.ceil(tasks), 1)
+        tokens = texts.mapInArrow(partial(_bundle_tokens, tree=tree, routes=routes), _TOKENS)
 
         def score_shard(bundles: pa.Table, counted: pa.Table) -> pa.Table:
             sums = _by_document(_score_tokens(bundles, _summed(counted, tree), smoothing))
             return _bundle_sums(sums, buckets)
 
-        sums = tokens.groupBy(*_ROUTE).cogroup(counts.groupBy(*_ROUTE))
-        arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _SUMS.items())
+        sums = tokens.groupBy(*_ROUTE).cogroup(routes.dealt_out(self.counts).groupBy(*_ROUTE))
         return (
-            sums.applyInArrow(score_shard, f"bucket bigint, {arrays}")
+            sums.applyInArrow(score_shard, _BUNDLED_SUMS)
+            .union(self._branch_sums(texts, max(round(tasks / self.shards), 1), buckets))
             .groupBy("bucket")
             .applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items())))
         )
 
+    def _branch_sums(self, texts: DataFrame, salts: int, buckets: int) -> DataFrame:
+        """Bundles of what the branches add to the documents' scores."""
+        branching = self.branching
+
+        def bundle(batches: Batches) -> Batches:
+            for batch in _slices(batches):
+                salt_of = _scattered(batch["doc_id"].to_numpy()) % salts
+                for salt in np.unique(salt_of):
+                    part = batch.filter(salt_of == salt)
+                    tokens = Tokens.of(part["text"])
+                    sent = branching.bundles(tokens, doc_id=part["doc_id"].to_numpy()[tokens.rows])
+                    yield from sent.append_column("salt", [np.full(len(sent), salt)]).to_batches()
+
+        def score_shard(bundles: pa.Table, grown: pa.Table) -> pa.Table:
+            doc_ids, gains = np.empty(0, np.int64), np.empty(0)
+            if len(bundles) and len(grown):
+                doc_ids, gains = branching.gains(bundles, grown)
+            none = np.zeros_like(doc_ids)
+            sums = (doc_ids, none, none, np.zeros_like(gains), gains)
+            return _bundle_sums(pa.table(dict(zip(_SUMS, sums))), buckets)
+
+        grams = texts.mapInArrow(bundle, f"{_PARCELS}, salt bigint")
+        salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint")))
+        grown = self.branches.select("branch", "escapes", "gains", salt.alias("salt"))
+        met = grams.groupBy("branch", "salt").cogroup(grown.groupBy("branch", "salt"))
+        return met.applyInArrow(score_shard, _BUNDLED_SUMS)
+
 
 def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[SuffixTree, dict]:
-    """A tree with every context that has `min_share`, and the approximate shares of common words.
+def _trunk(texts: DataFrame, max_depth: int, share: float) -> tuple[SuffixTree, dict]:
+    """A tree with every context that has `share`, and the approximate shares of common words.
 
     Each batch reports the contexts that have half that share within it. What goes unreported adds
-    up to less than the other half, so no context is missed, and at most `2 / min_share` per depth
+    up to less than the other half, so no context is missed, and at most `2 / share` per depth
     are collected.
     """
-    task = partial(_common_contexts, max_depth=max_depth, share=min_share / 2)
+    task = partial(_common_contexts, max_depth=max_depth, share=share / 2)
     fields = ("depth", "context", "parent", "oldest")
     reported = texts.mapInArrow(task, ", ".join(f"{name} bigint" for name in (*fields, "count")))
     summed = materialize(reported.groupBy(*fields).agg(F.sum("count").alias("count")), "contexts")
     (total,) = summed.where(F.col("depth") == 0).agg(F.zeroifnull(F.sum("count"))).first()
-    least = max(total * min_share / 2, 2)
+    least = max(total * share / 2, MIN_COUNT)
     common = summed.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow()
     common = common.sort_by([("depth", "ascending"), ("count", "descending")])
     depths, contexts, parents, oldest, counts = (column.to_numpy() for column in common.columns)
@@ -208,6 +259,60 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Suf
     return tree, dict(zip(words.tolist(), (counts[depths == 1] / total).tolist()))
 
 
+def _coded_words(texts: DataFrame, size: int) -> np.ndarray:
+    """The commonest words of a sample. They travel in fewer bytes, which changes no score."""
+    sample = texts.sample(min(4 * _SLICE_BYTES / max(size, 1), 1.0), seed=0)
+    _, word_shares = _trunk(sample, max_depth=1, share=1 / (8 * CODED_WORDS))
+    return np.array(list(word_shares)[:CODED_WORDS], np.uint64)
+
+
+def _branches(
+    texts: DataFrame,
+    branching: Branching,
+    counts: DataFrame,
+    smoothing: Smoothing,
+    routes: _Routes,
+    min_divergence: float,
+) -> DataFrame:
+    """One stored row per branch shard, which first asks the trunk's shards for what it needs."""
+    trunk = branching.trunk
+
+    def bundle(batches: Batches) -> Batches:
+        for batch in _slices(batches):
+            yield from branching.bundles(Tokens.of(batch["text"])).to_batches()
+
+    def ask(bundles: pa.Table) -> pa.Table:
+        needs = branching.needs(bundles)
+        shards = (needs["word"] % np.uint64(routes.shards)).astype(np.int64)
+        branch = np.full(len(shards), bundles["branch"][0].as_py())
+        route = {"shard": shards, "salt": branch % routes.salts_of(shards)}
+        return parcelled(route, needs | {"branch": branch})
+
+    def answer(questions: pa.Table, bundles: pa.Table) -> pa.Table:
+        if not len(questions):
+            return parcelled({"branch": np.empty(0, np.int64)}, {})
+        asked, counted = unpacked(questions["parcel"]), _summed(bundles, trunk)
+        places = places_in(asked["word"].view(np.int64), counted.words)
+        entries = counted.entries(places, asked["stem"])
+        answers = {
+            "key": extended(trunk.hashes[asked["stem"]], asked["word"]),
+            "whole": smoothing.probabilities(counted)[entries],
+            "left_out": smoothing.probabilities(counted, leave_out=1)[entries],
+        }
+        return parcelled({"branch": asked["branch"]}, answers)
+
+    def grow(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+        return branching.grown(bundles, answers, min_divergence)
+
+    # Asking and growing read this one shuffle.
+    grams = texts.mapInArrow(bundle, _PARCELS).repartition(branching.shards, "branch")
+    questions = grams.groupBy("branch").applyInArrow(ask, "shard long, salt long, parcel binary")
+    asked = questions.groupBy(*_ROUTE).cogroup(routes.dealt_out(counts).groupBy(*_ROUTE))
+    answers = asked.applyInArrow(answer, _PARCELS).repartition(branching.shards, "branch")
+    grown = grams.groupBy("branch").cogroup(answers.groupBy("branch")).applyInArrow(grow, GROWN)
+    return materialize(grown, "branches", rows_per_file=1)
+
+
 def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
     """One stored bundle of counts per shard. The parts of a salted shard are merged in stages."""
 
@@ -227,12 +332,10 @@ def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
 
 
 def _smoothing(counts: DataFrame, contexts: int) -> Smoothing:
-    """Each context's discount is estimated from the words that followed it once and twice."""
     parts = counts.select("contexts", "counts").mapInArrow(
         _tally_followers, ", ".join(f"{name} bigint" for name in ("context", *_TALLIES))
     )
-    totals, followers, once, twice = _by_context(parts, contexts, *map(F.sum, _TALLIES))
-    return Smoothing(totals, followers, (once + 1) / (once + 2 * twice + 2))
+    return Smoothing.of(*_by_context(parts, contexts, *map(F.sum, _TALLIES)))
 
 
 def _by_context(rows: DataFrame, contexts: int, *aggregates: Column) -> np.ndarray:

@@ -19,7 +19,9 @@ from letwatch.llm.words import Words, extended, hashes_of
 ROOT = 0
 ROOT_HASH = 1
 # The token that ends a text. In a context it stands for the start of the text.
-_END_HASH = np.uint64(2)
+END_HASH = np.uint64(2)
+# Leaving one token out of a context that occurs once leaves nothing to estimate from.
+MIN_COUNT = 2
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Tokens:
         (codes, distinct), sizes = words.coded(), words.counts + 1
         return cls(
             np.insert(codes, words.bounds[1:], len(distinct)),
-            np.append(hashes_of(distinct), _END_HASH),
+            np.append(hashes_of(distinct), END_HASH),
             owners(bounds_of(sizes)),
             ranges(0, sizes),
         )
@@ -133,6 +135,18 @@ class Smoothing:
     followers: np.ndarray
     discounts: np.ndarray
 
+    @classmethod
+    def of(
+        cls, totals: np.ndarray, followers: np.ndarray, once: np.ndarray, twice: np.ndarray
+    ) -> Smoothing:
+        """Each context's discount is estimated from the words that followed it once and twice."""
+        return cls(totals, followers, (once + 1) / (once + 2 * twice + 2))
+
+    @property
+    def shared_out(self) -> np.ndarray:
+        """The share of each context's mass that its discount frees."""
+        return self.discounts * self.followers / np.maximum(self.totals, 1)
+
     @property
     def unseen(self) -> float:
         """The root's probability of a word that was never seen."""
@@ -141,7 +155,7 @@ class Smoothing:
     @property
     def escapes(self) -> np.ndarray:
         """For each context, the factor on its parent's probability of a word not seen after it."""
-        escapes = self.discounts * self.followers / np.maximum(self.totals, 1)
+        escapes = self.shared_out
         escapes[ROOT] = self.unseen
         return escapes
 
@@ -152,9 +166,15 @@ class Smoothing:
         depths = counted.tree.depths[contexts]
         for depth in range(1, counted.tree.depths[-1] + 1):
             level = np.flatnonzero(depths == depth)
-            context, count = contexts[level], counts[level] - leave_out
-            discount = self.discounts[context]
-            shared_out = discount * (self.followers[context] - (count == 0)) * found[above[level]]
-            found[level] = np.maximum(count - discount, 0) + shared_out
-            found[level] /= self.totals[context] - leave_out
+            inherited = found[above[level]]
+            found[level] = self.interpolated(contexts[level], counts[level], inherited, leave_out)
         return found
+
+    def interpolated(
+        self, contexts: np.ndarray, counts: np.ndarray, inherited: np.ndarray, leave_out: int = 0
+    ) -> np.ndarray:
+        """The probabilities of words seen after `contexts`, given those under their parents."""
+        counts, discounts = counts - leave_out, self.discounts[contexts]
+        shared_out = discounts * (self.followers[contexts] - (counts == 0)) * inherited
+        own = np.maximum(counts - discounts, 0)
+        return (own + shared_out) / (self.totals[contexts] - leave_out)

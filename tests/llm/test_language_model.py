@@ -5,10 +5,15 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from letwatch.llm import queries
+from letwatch.llm.branches import unpacked
 from letwatch.llm.language_model import LanguageModel
+from letwatch.llm.suffix_tree import END_HASH, ROOT_HASH, Tokens
+from letwatch.llm.words import extended
 from tests.llm.made_up import documents, lower, odd_rows, prose, with_ids, words_of
 from tests.support import assert_same_rows, read_table
 
@@ -22,17 +27,20 @@ def tokens_of(text: str | None) -> list[str]:
 class TreeByHand:
     """The same model over dictionaries, with contexts as tuples of words."""
 
-    def __init__(self, texts: list[str | None], depth: int, min_share: float):
+    def __init__(self, texts: list[str | None], depth: int):
         self.depth, self.after = depth, defaultdict(Counter)
         for text in texts:
             for history, token in self.steps(text):
                 for cut in range(len(history) + 1):
                     self.after[history[cut:]][token] += 1
-        least = max(2, min_share * self.after[()].total())
+        self.tallies = {
+            context: (after.total(), *map(list(after.values()).count, (1, 2)))
+            for context, after in self.after.items()
+        }
         worth = {
             context: self.divergence(context) - 3
             for context, after in self.after.items()
-            if context and after.total() >= least
+            if context and after.total() >= 2
         }
         for context in sorted(worth, key=len, reverse=True):
             if len(context) > 1:
@@ -44,11 +52,10 @@ class TreeByHand:
         return [(tokens[max(n - self.depth, 0) : n], tokens[n]) for n in range(1, len(tokens))]
 
     def probability(self, context: tuple, token: str, leave_out: int = 0) -> float:
-        after = self.after[context]
-        count, total = after[token] - leave_out, after.total() - leave_out
+        after, (total, once, twice) = self.after[context], self.tallies[context]
+        count, total = after[token] - leave_out, total - leave_out
         if not context:
             return (count + 1) / (total + len(after) + 1)
-        once, twice = map(list(after.values()).count, (1, 2))
         discount = (once + 1) / (once + 2 * twice + 2)
         followers = len(after) - (leave_out and not count)
         shared_out = discount * followers * self.probability(context[1:], token, leave_out)
@@ -70,6 +77,22 @@ class TreeByHand:
         return len(steps), sum(token in self.after[()] for _, token in steps), base, score
 
 
+def states_among(contexts: list[tuple], model: LanguageModel) -> set[tuple]:
+    """The contexts that the model retains, in its trunk or branches, with all their suffixes."""
+    trunk, branches = model.branching.trunk, model.branches.toArrow()
+    retained = {*trunk.hashes[trunk.retained], *unpacked(branches["escapes"])["key"]}
+
+    def is_state(context: tuple) -> bool:
+        suffix = np.array([ROOT_HASH], np.uint64)
+        for word in reversed(context):
+            oldest = END_HASH if word == START else Tokens.of(pa.array([word])).hashes[0]
+            if (suffix := extended(suffix, oldest))[0] not in retained:
+                return False
+        return True
+
+    return set(filter(is_state, contexts))
+
+
 def patterned(draw: Random) -> str:
     """Phrases whose last word depends on the first, among noise and one very common word."""
     phrases = ["red the the apple", "Blue the the sky", "the", "green tea", prose(draw, 1)]
@@ -95,17 +118,25 @@ def test_the_sample_has_the_unigram_base_and_the_tree_beats_it(spark, sample_dir
     )
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
 
+    texts = {d["doc_id"]: d["text"] for d in read_table(sample_dir, "documents")}
+    by_hand = TreeByHand([text for n, text in texts.items() if n not in held_out], depth=4)
+    assert_same_rows(
+        [(row.doc_id, row.score) for row in scores],
+        [(n, by_hand.figures(text)[-1]) for n, text in texts.items()],
+    )
+
 
 @pytest.mark.parametrize("task_bytes", [16 << 20, 400])
 def test_scores_equal_a_tree_built_by_hand_however_it_is_sharded(spark, scattered, task_bytes):
     draw = Random(1)
     training = [(n, patterned(draw)) for n in range(300)] + [(1, "twice"), (1, "twice"), (2, None)]
     scored = [(n, patterned(draw)) for n in range(40)] + odd_rows()
-    model = LanguageModel.fit(documents(spark, training), min_share=0.002, task_bytes=task_bytes)
-    by_hand = TreeByHand([text for _, text in training], depth=4, min_share=0.002)
+    model = LanguageModel.fit(documents(spark, training), task_bytes=task_bytes)
+    by_hand = TreeByHand([text for _, text in training], depth=4)
 
     assert ("red", "the", "the") in by_hand.states
-    assert len(by_hand.states) == model.tree.retained.sum() < len(model.tree)
+    assert states_among(list(by_hand.after), model) == by_hand.states
+    assert len(by_hand.states) < sum(after.total() >= 2 for after in by_hand.after.values())
     for state in by_hand.states:
         anything = [*by_hand.after[()], " unseen"]
         assert sum(by_hand.probability(state, token) for token in anything) == pytest.approx(1)
@@ -115,6 +146,29 @@ def test_scores_equal_a_tree_built_by_hand_however_it_is_sharded(spark, scattere
     )
 
 
+def test_a_telling_context_is_retained_however_small_its_share(spark):
+    training = [(n, "the " * 1_000) for n in range(200)] + [(200, "the quartz clock")] * 3
+    by_hand = TreeByHand([text for _, text in training], depth=4)
+    assert ("quartz",) in by_hand.states
+
+    scored = [(1, "quartz clock"), (2, "the quartz the")]
+    assert_same_rows(
+        LanguageModel.fit(documents(spark, training)).score(documents(spark, scored)),
+        [(doc_id, *by_hand.figures(text)) for doc_id, text in scored],
+    )
+
+
+def test_a_small_model_scores_a_far_larger_table(spark, without_broadcasts):
+    draw = Random(2)
+    phrases = [prose(draw, 4) for _ in range(60)]
+    rows = [(n, " the ".join(draw.choices(phrases, k=4))) for n in range(600)]
+    model = LanguageModel.fit(documents(spark, rows[:100]), task_bytes=4_000)
+    by_hand = TreeByHand([text for _, text in rows[:100]], depth=4)
+    assert_same_rows(
+        model.score(documents(spark, rows)), [(n, *by_hand.figures(text)) for n, text in rows]
+    )
+
+
 def test_a_model_of_nothing_and_rows_that_share_an_id(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
