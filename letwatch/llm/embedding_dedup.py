@@ -5,9 +5,9 @@ side of random hyperplanes. Then, pass by pass, the neighbours of each vector me
 a neighbour's neighbour is likely to be near. List entries that reach the threshold are the links.
 
 - A list that holds only links is *saturated*, and doubles in size.
-- A vector whose list is saturated at the largest size is *crowded*, and its neighbours become its
-  whole component. Meetings record only a forest of *ties* that holds the component together, and
-  its links are counted at the end, in tiles. So a group of near copies never yields all its pairs.
+- A vector whose list is saturated at the largest size is *crowded*. It gives up its list and is
+  compared with every vector of its scope, in tiles. A tile yields counts, and a forest that spans
+  its links. So a group of near copies loses no link, and never yields all its pairs.
 - An audit counts the true links of a sample of vectors by brute force. While the graph lacks too
   many of them, the descent goes on with new hyperplanes.
 
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letwatch.llm.batches import list_array, runs, values_of
+from letwatch.llm.batches import list_array, places_in, runs, values_of
 from letwatch.llm.forests import spanning_forest
 from letwatch.operators.components import connected_components
 from letwatch.operators.lookups import broadcast_if_small, with_lookup
@@ -81,7 +81,7 @@ class Descent:
         )
         nodes = materialize(nodes, "nodes")
         audited = materialize(nodes.orderBy(F.xxhash64("node")).limit(self.audit_size), "audited")
-        truth = materialize(self._count_links(audited, nodes, credited=F.lit(False)), "audit")
+        truth = materialize(_summed(self._search(audited, nodes, credited=F.lit(False))), "audit")
 
         graph, passes = _unacquainted(nodes), 0
         for attempt in count():
@@ -110,21 +110,21 @@ class Descent:
     def _linked_nodes(self, graph: DataFrame) -> DataFrame:
         """Each `node` that has `links`, weighted by the rows they stand for, and its component."""
         listed = self._listed_links(graph).select("node", "other")
-        ties = graph.select("node", F.explode("ties"))
+        is_sparse = ~F.col("crowded")
+        searched = self._search(graph.where("crowded"), graph, credited=is_sparse)
+        with_crowded = materialize(searched, "crowds")
+        ties = with_crowded.select("node", "root")
         components = connected_components(listed.union(ties).toDF("a", "b"))
-        members = graph.drop("scope", "list", "ties").join(components.toDF("node", "scope"), "node")
-        members, is_sparse = materialize(members, "members"), ~F.col("crowded")
 
-        weights = members.where(is_sparse).select("node", "weight").toDF("other", "links")
+        weights = graph.where(is_sparse).select("node", "weight").toDF("other", "links")
         between_sparse = (
             listed.union(listed.select("other", "node"))
             .distinct()
             .join(weights, "other")
-            .join(members.where(is_sparse), "node", "left_semi")
+            .join(graph.where(is_sparse), "node", "left_semi")
             .select("node", "links")
         )
-        with_crowded = self._count_links(members.where("crowded"), members, credited=is_sparse)
-        links = _summed(between_sparse.union(with_crowded))
+        links = _summed(between_sparse.union(with_crowded.drop("root")))
         lowest = components.groupBy("component").agg(F.min("node").alias("component_id"))
         return with_lookup(components, lowest, ["component"], spread_by="node").join(links, "node")
 
@@ -138,28 +138,24 @@ class Descent:
             .withColumn("fresh", F.lit(True))
         )
         listed = graph.select("node", F.inline("list")).withColumn("fresh", F.lit(False))
-        # Cosines are negated so that an ascending sort puts the nearest first. A tie has none.
-        is_tie, entry = F.isnan("negated"), F.struct("negated", "other", "fresh")
+        # Cosines are negated so that an ascending sort puts the nearest first.
+        entry = F.struct("negated", "other", "fresh")
         lists = (
             proposals.union(listed)
             .repartition("node")
-            .groupBy("node", "other", is_tie.alias("is_tie"))
+            .groupBy("node", "other")
             .agg(F.min("negated").alias("negated"), F.bool_and("fresh").alias("fresh"))
             .groupBy("node")
             .agg(
-                F.sort_array(F.collect_list(F.when(~is_tie, entry))).alias("list"),
-                F.collect_list(F.when(is_tie, F.col("other"))).alias("new_ties"),
+                F.sort_array(F.collect_list(entry)).alias("list"),
                 F.count_if(F.col("negated") <= -self.threshold).cast("int").alias("linked"),
             )
         )
         size, overflows = self._list_size(F.col("linked")), F.col("linked") >= self.most_neighbours
         crowded = F.col("crowded") | overflows.eqNullSafe(True)
-        given_up = F.when(overflows, F.slice("list.other", 1, "linked"))
-        ties = F.flatten(F.array_compact(F.array("ties", "new_ties", given_up)))
         last = F.coalesce(-F.get("list", size - 1)["negated"], F.lit(_BELOW_ALL))
         updates = {
             "list": F.when(~crowded, F.slice("list", 1, size)),
-            "ties": F.array_distinct(ties),
             "floor": F.when(crowded, _ABOVE_ALL).otherwise(F.least(last, F.lit(self.threshold))),
             "crowded": crowded,
         }
@@ -179,14 +175,14 @@ class Descent:
             proposals = []
             for a, b in pairwise(bounds):
                 units = _units(values[vector_bounds[a] : vector_bounds[b]], b - a)
-                proposals.extend(self._meet(units, *(column[a:b] for column in members)))
+                proposals.append(self._meet(units, *(column[a:b] for column in members)))
             columns = list(map(np.concatenate, zip(*proposals)))
             yield pa.record_batch(columns, names=["node", "negated", "other"])
 
     def _meet(
         self, units: np.ndarray, nodes: np.ndarray, floors: np.ndarray, fresh: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """The others that could enter each member's list, and ties for links that no list takes."""
+    ) -> tuple[np.ndarray, ...]:
+        """The others that could enter each member's list."""
         cosines = units @ units.T
         cosines[~(fresh[:, None] | fresh)] = -np.inf
         np.fill_diagonal(cosines, -np.inf)
@@ -195,17 +191,12 @@ class Descent:
         wanted = nearest >= floors[:, None]
         wanted[:, self.neighbours :] &= nearest[:, self.neighbours :] >= self.threshold
         own, others = np.nonzero(wanted)[0], best[wanted]
-        yield nodes[own], -nearest[wanted], nodes[others]
+        return nodes[own], -nearest[wanted], nodes[others]
 
-        cosines[own, others] = cosines[others, own] = -np.inf
-        own, others = np.nonzero(cosines >= self.threshold)
-        if len(own):
-            hanging, roots = spanning_forest(nodes[own], nodes[others])
-            yield hanging, np.full(len(hanging), np.nan), roots
-
-    def _count_links(self, queries: DataFrame, among: DataFrame, credited: Column) -> DataFrame:
-        """The exact `links` of each `node` of `queries`, from tiles of its scope `among` the nodes.
+    def _search(self, queries: DataFrame, among: DataFrame, credited: Column) -> DataFrame:
+        """Compare each of the `queries` with its whole scope `among` the nodes, in tiles.
 
+        Per tile, a linked `node` has its `links` and the `root` that they connect it with.
         A link also counts for its other end, if that is `credited`.
         """
         sides = {"query_part": queries, "other_part": among}
@@ -224,9 +215,8 @@ class Descent:
             for own, crossed in (sides, reversed(sides))
         )
         tiles = DataFrame.unionByName(*tiled).groupBy("scope", *sides)
-        return _summed(
-            tiles.applyInArrow(lambda tile: _tally(tile, self.threshold), "node long, links long")
-        )
+        schema = "node long, links long, root long"
+        return tiles.applyInArrow(lambda tile: _tally(tile, self.threshold), schema)
 
 
 def _one_per_id(vectors: DataFrame, within: str | None) -> DataFrame:
@@ -246,7 +236,7 @@ def _one_per_id(vectors: DataFrame, within: str | None) -> DataFrame:
 def _unacquainted(nodes: DataFrame) -> DataFrame:
     """The graph before any meeting. A candidate must reach a node's `floor` to enter its list."""
     entries = "array<struct<negated: double, other: bigint, fresh: boolean>>"
-    empty = {"list": F.array().cast(entries), "ties": F.array().cast("array<bigint>")}
+    empty = {"list": F.array().cast(entries)}
     return nodes.withColumns(empty | {"floor": F.lit(_BELOW_ALL), "crowded": F.lit(False)})
 
 
@@ -276,7 +266,7 @@ def _neighbourhood_meetings(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+    return counts.groupBy("node").agg(F.sum("links").alias("links")).where(F.col("links") > 0)
 
 
 def _recall(linked: DataFrame, truth: DataFrame) -> float:
@@ -346,4 +336,10 @@ def _tally(tile: pa.Table, threshold: float) -> pa.Table:
     links = np.empty(len(tile), np.int64)
     links[is_query] = is_link @ weights[~is_query]
     links[~is_query] = weights[is_query] @ is_link * credited[~is_query]
-    return pa.table({"node": nodes[links > 0], "links": links[links > 0]})
+
+    own, others = np.nonzero(is_link)
+    hanging, above = spanning_forest(nodes[is_query][own], nodes[~is_query][others])
+    places, roots = places_in(nodes, hanging), nodes.copy()
+    roots[places >= 0] = above[places[places >= 0]]
+    found = pa.table({"node": nodes, "links": links, "root": roots})
+    return found.filter((links > 0) | (places >= 0))

@@ -55,6 +55,20 @@ def test_a_tight_crowd_far_larger_than_a_meeting_is_one_group(spark):
     assert set(rows_of(found.groups, "n_links", "component_id")) == {(1_499, 0)}
 
 
+def test_a_vector_near_one_member_of_a_crowd_joins_the_crowd(spark):
+    sideways = np.random.default_rng(4).normal(size=(800, 63))
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+
+    def tilted(angle: float) -> np.ndarray:
+        return np.insert(math.sin(angle) * sideways, 0, math.cos(angle), axis=1)
+
+    rows = as_rows(np.vstack([tilted(0.05), tilted(0.05 + math.acos(0.931))[:12]]))
+    expected = groups_by_all_pairs(rows)
+    assert {row[1:] for row in expected[800:]} == {(1, 0, False)}
+    found = Descent(meeting_size=48, tile_size=300).near_duplicates(documents(spark, rows, VECTOR))
+    assert_same_rows(found.groups, expected)
+
+
 def test_the_descent_finds_what_the_first_meetings_miss(spark):
     rows = as_rows(np.random.default_rng(2).normal(size=(1_500, 5)))
     vectors, weak = documents(spark, rows, VECTOR), {"projections": 2, "meeting_size": 24}
