@@ -5,18 +5,18 @@ that head. Branches are sharded by their heads, so one task can count, smooth an
 No head is hot in training, or it would be in the trunk.
 
 A token travels as a *gram*: its word, and then the words before it from the newest to the oldest.
+The grams of a corpus are larger than its text, so the shards take turns, one *wave* at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from letwatch.llm.batches import places_in, runs
+from letwatch.llm.batches import bounds_of, list_array, places_in, runs, values_of
 from letwatch.llm.suffix_tree import (
     END_HASH,
     MIN_COUNT,
@@ -31,12 +31,28 @@ from letwatch.llm.words import extended
 type Columns = dict[str, np.ndarray]
 
 CODED_WORDS = (1 << 16) - 1
-GROWN = "branch bigint, escapes binary, gains binary, stems array<int>, worths array<double>"
+GROWN = "branch bigint, escapes binary, entries binary, stems array<int>, worths array<double>"
+
+
+@dataclass(frozen=True)
+class Wave:
+    """One of `count` equal parts into which numbered things fall."""
+
+    number: int
+    count: int
+
+    @classmethod
+    def all_of(cls, count: int) -> list[Wave]:
+        return [cls(number, count) for number in range(count)]
+
+    def has[Numbers](self, numbers: Numbers) -> Numbers:
+        return numbers % self.count == self.number
 
 
 def packed(columns: Columns) -> bytes:
-    """Columns of equal length as one compressed parcel."""
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    """Columns of any lengths as one compressed parcel."""
+    lists = {name: list_array(column, [0, len(column)]) for name, column in columns.items()}
+    batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
@@ -49,7 +65,7 @@ def unpacked(parcels: pa.ChunkedArray) -> Columns:
     table = pa.concat_tables(
         pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for parcel in parcels
     )
-    return {name: table[name].to_numpy() for name in table.column_names}
+    return {name: values_of(table[name])[0] for name in table.column_names}
 
 
 def parcelled(keys: Columns, columns: Columns) -> pa.Table:
@@ -73,9 +89,9 @@ class _Level:
     stems: np.ndarray
     worths: np.ndarray
     escapes: np.ndarray
-    entries: np.ndarray
     owners: np.ndarray
-    gains: np.ndarray
+    answers: np.ndarray  # the trunk's answer for the entry's stem and word
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -87,29 +103,40 @@ class Branching:
     shards: int
     coded_words: np.ndarray  # these travel in two bytes, all others as their hashes
 
-    def bundles(self, tokens: Tokens, **items: np.ndarray) -> pa.Table:
-        """Per `branch` shard, the grams and `items` of tokens that reach past a retained stem."""
-        positions, end = np.arange(len(tokens.codes)), len(tokens.hashes) - 1
-        codes = [
-            np.where(tokens.places >= back, tokens.codes.take(positions - back, mode="clip"), end)
-            for back in range(self.max_depth + 1)
-        ]
-        stems, heads = self._forks([tokens.hashes[each] for each in codes])
-        sent = np.flatnonzero((heads != ROOT_HASH) & self.trunk.retained[stems])
-        # In this order the heads compress well.
+    def bundles(self, tokens: Tokens, wave: Wave, **items: np.ndarray) -> pa.Table:
+        """Per `branch` shard of the `wave`, the grams of tokens that reach past a retained stem.
+
+        Each gram brings its stem, and the `items` of its text.
+        """
+        stems, heads = self._forks(tokens)
+        shards = (heads >> np.uint64(32)).view(np.int64) * self.shards >> 32
+        sent = np.flatnonzero(wave.has(np.arange(self.shards))[shards] & (heads != ROOT_HASH))
+        sent = sent[self.trunk.retained[stems[sent]]]
+        # In this order the heads compress well, and those of a shard lie together.
         sent = sent[np.argsort(heads[sent])]
+        backs, shards = np.arange(self.max_depth + 1), shards[sent]
+        codes = tokens.codes.take(sent[:, None] - backs, mode="clip")
+        codes[tokens.places[sent, None] < backs] = len(tokens.hashes) - 1
         short = (places_in(tokens.hashes, self.coded_words) + 1).astype(np.uint16)
-        long = np.where(short == 0, tokens.hashes, np.uint64(0))
-        columns = {name: values[sent] for name, values in items.items()}
-        for back, each in enumerate(column[sent] for column in codes):
-            columns |= {f"short{back}": short[each], f"long{back}": long[each]}
-        shards = (heads[sent] >> np.uint64(32)).astype(np.int64) % self.shards
-        return parcelled({"branch": shards}, columns)
+
+        def parcel(first: int, end: int) -> bytes:
+            at, grams = sent[first:end], codes[first:end]
+            columns = {name: values[tokens.rows[at]] for name, values in items.items()}
+            parts = {"newest": grams[:, 1], "others": np.delete(grams, 1, axis=1).ravel()}
+            for name, words in parts.items():
+                coded = short[words]
+                columns[f"{name}_low"] = coded.astype(np.uint8)
+                columns[f"{name}_high"] = (coded >> 8).astype(np.uint8)
+                columns[f"{name}_rare"] = tokens.hashes[words[coded == 0]]
+            return packed(columns | {"stem": stems[at]})
+
+        bounds = runs(shards)
+        parcels = pa.array([parcel(*each) for each in pairwise(bounds)], pa.binary())
+        return pa.table({"branch": shards[bounds[:-1]], "parcel": parcels})
 
     def needs(self, bundles: pa.Table) -> Columns:
         """The distinct pairs of `stem` and `word` whose probabilities a shard builds on."""
-        grams, _ = self._grams(bundles)
-        stems, _ = self._forks(grams)
+        grams, stems, _ = self._grams(bundles)
         _, examples = _kinds(extended(self.trunk.hashes[stems], grams[0]))
         examples = examples[np.lexsort((stems[examples], grams[0][examples]))]
         return {"stem": stems[examples], "word": grams[0][examples]}
@@ -117,112 +144,174 @@ class Branching:
     def grown(self, bundles: pa.Table, answers: pa.Table, min_divergence: float) -> pa.Table:
         """One row with a shard's retained contexts, and the `worths` they add to their `stems`.
 
-        For an entry, `gains` has the log10 ratio of its probability to that under the parent. For
-        a context, `escapes` has the same ratio for all words that were not seen after it.
+        For a context, `escapes` has the log10 ratio of its probability to that under the parent,
+        for all words that were not seen after it. `entries` has the counts of the other words and
+        their probabilities in the trunk, which take far less room than a hash and a ratio each.
         """
-        levels = self._levels(self._grams(bundles)[0], unpacked(answers["parcel"]))
+        (grams, stems, _), answers = self._grams(bundles), unpacked(answers["parcel"])
+        answered = places_in(extended(self.trunk.hashes[stems], grams[0]), answers["key"])
+        answers["word"] = np.empty_like(answers["key"])
+        answers["word"][answered] = grams[0]
+        levels = self._levels(grams, stems, answers, answered)
         for level, above in pairwise(reversed(levels)):
             adds = (level.parents >= 0) & (level.worths > min_divergence)
             np.add.at(above.worths, level.parents[adds], level.worths[adds] - min_divergence)
 
         worths, retained = np.zeros(len(self.trunk)), np.empty(0, bool)
-        escapes, gains = [], []
+        kept, earlier = [], 0
         for level in levels:
             # The parent -1, of a head, reads the appended value.
             retained = (level.worths > min_divergence) & np.append(retained, True)[level.parents]
-            heads, entries = retained & (level.parents < 0), retained[level.owners]
+            heads, seen = retained & (level.parents < 0), np.flatnonzero(retained[level.owners])
             np.add.at(worths, level.stems[heads], level.worths[heads] - min_divergence)
-            escapes.append((level.hashes[retained], level.escapes[retained]))
-            gains.append((level.entries[entries], level.gains[entries]))
-        ratios = {
-            name: [packed(dict(zip(("key", "ratio"), map(np.concatenate, zip(*parts)))))]
-            for name, parts in {"escapes": escapes, "gains": gains}.items()
+            numbers = earlier + np.cumsum(retained) - 1
+            entries = (numbers[level.owners[seen]], level.answers[seen], level.counts[seen])
+            kept.append((level.hashes[retained], level.escapes[retained], *entries))
+            earlier += np.count_nonzero(retained)
+        hashes, escapes, *entries = map(np.concatenate, zip(*kept))
+        parcels = {
+            "escapes": [packed({"key": hashes, "ratio": escapes})],
+            "entries": [_packed_entries(*entries, answers)],
         }
         stems = np.flatnonzero(worths).astype(np.int32)
         added = {"stems": [stems], "worths": [worths[stems]]}
-        return pa.table({"branch": bundles["branch"][:1], **ratios, **added})
+        return pa.table({"branch": bundles["branch"][:1], **parcels, **added})
 
     def gains(self, bundles: pa.Table, grown: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Documents, and how much more their tokens score in this shard than under their stems."""
-        (grams, items), escapes = self._grams(bundles), unpacked(grown["escapes"])
-        seen, depths = unpacked(grown["gains"]), self.trunk.depths[self._forks(grams)[0]]
-        positions, contexts = map(np.concatenate, zip(*self._beyond(grams, depths)))
-        found = places_in(contexts, escapes["key"])
-        positions, contexts, found = (each[found >= 0] for each in (positions, contexts, found))
-        entries = places_in(extended(contexts, grams[0][positions]), seen["key"])
-        ratios = np.where(entries >= 0, seen["ratio"][entries], escapes["ratio"][found])
+        grams, stems, items = self._grams(bundles)
+        escapes, seen = unpacked(grown["escapes"]), _unpacked_entries(grown["entries"])
+        at, hashes = np.arange(len(stems)), np.full(len(stems), ROOT_HASH, np.uint64)
+        stem_depths, retained = self.trunk.depths[stems], []
+        for depth, oldest in enumerate(grams[1:], 1):
+            hashes = extended(hashes, oldest := oldest[at])
+            found = places_in(hashes, escapes["key"])
+            retained.append((at[found >= 0], found[found >= 0]))
+            # No context is retained without its parent.
+            goes_on = ((found >= 0) | (stem_depths[at] >= depth)) & (oldest != END_HASH)
+            at, hashes = at[goes_on], hashes[goes_on]
+
+        positions, contexts = map(np.concatenate, zip(*retained))
+        keys = extended(escapes["key"][seen["owner"]], seen["word"])
+        entries = places_in(extended(escapes["key"][contexts], grams[0][positions]), keys)
+        smoothing = _smoothing(seen["owner"], seen["count"])
+        ratios, so_far = escapes["ratio"][contexts], np.ones(len(stems))
+        for first, end in pairwise(bounds_of([len(at) for at, _ in retained])):
+            known = first + np.flatnonzero(entries[first:end] >= 0)
+            at, entry = positions[known], entries[known]
+            above = seen["whole"][entry] * so_far[at]
+            ratio = smoothing.interpolated(contexts[known], seen["count"][entry], above) / above
+            ratios[known] = np.log10(ratio)
+            so_far[at] *= ratio
         documents, examples = _kinds(doc_ids := items["doc_id"][positions])
         return doc_ids[examples], np.bincount(documents, ratios).astype(np.float64)
 
-    def _grams(self, bundles: pa.Table) -> tuple[list[np.ndarray], Columns]:
+    def _grams(self, bundles: pa.Table) -> tuple[list[np.ndarray], np.ndarray, Columns]:
+        """The hashes of the grams' words, their stems, and their items."""
         columns, hashes = unpacked(bundles["parcel"]), np.append(np.uint64(0), self.coded_words)
-        grams = [
-            hashes[columns.pop(f"short{back}")] | columns.pop(f"long{back}")
-            for back in range(self.max_depth + 1)
-        ]
-        return grams, columns
-
-    def _forks(self, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Each gram's stem, and the hash of its head; that of the root if it ends in the trunk."""
-        positions = np.arange(len(grams[0]))
-        stems = np.full(len(positions), ROOT, np.int32)
-        heads, contexts = np.full((2, len(positions)), ROOT_HASH, np.uint64)
-        for oldest in grams[1:]:
-            contexts = extended(contexts, oldest[positions])
-            found = places_in(contexts, self.trunk.hashes)
-            heads[positions[found < 0]] = contexts[found < 0]
-            stems[positions[found >= 0]] = found[found >= 0]
-            goes_on = (found >= 0) & (oldest[positions] != END_HASH)
-            positions, contexts = positions[goes_on], contexts[goes_on]
-        return stems, heads
 
-    def _beyond(self, grams: list[np.ndarray], stem_depths: np.ndarray) -> Iterator[tuple]:
-        """Depth by depth: the grams that have a context outside the trunk, and its hash."""
-        contexts = np.full(len(stem_depths), ROOT_HASH, np.uint64)
-        reaches = np.ones(len(stem_depths), bool)
-        for depth, oldest in enumerate(grams[1:], 1):
-            contexts = extended(contexts, oldest)
-            positions = np.flatnonzero(reaches & (stem_depths < depth))
-            yield positions, contexts[positions]
-            reaches &= oldest != END_HASH
+        def words(name: str) -> np.ndarray:
+            coded = columns.pop(f"{name}_high").astype(np.uint16) << 8 | columns.pop(f"{name}_low")
+            found = hashes[coded]
+            found[np.flatnonzero(coded == 0)] = columns.pop(f"{name}_rare")
+            return found
+
+        word, *older = words("others").reshape(-1, self.max_depth).T
+        return [word, words("newest"), *older], columns.pop("stem"), columns
+
+    def _forks(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's stem, and the hash of its head; that of the root if it ends in the trunk."""
+        stems = np.full(len(tokens.codes), ROOT, np.int32)
+        heads = np.full(len(stems), ROOT_HASH, np.uint64)
+        if not self.max_depth:
+            return stems, heads
+        # Contexts of one word are looked up once per distinct word.
+        of_words = extended(np.full_like(tokens.hashes, ROOT_HASH), tokens.hashes)
+        before = np.roll(tokens.codes, 1)
+        heads, found = of_words[before], places_in(of_words, self.trunk.hashes)[before]
+        positions = np.arange(len(stems))
+        for depth in range(1, self.max_depth + 1):
+            in_trunk = np.flatnonzero(found >= 0)
+            positions = positions[in_trunk]
+            contexts = heads[positions]
+            stems[positions], heads[positions] = found[in_trunk], ROOT_HASH
+            if depth < self.max_depth:
+                reaches, contexts = tokens.deepened(positions, contexts, depth + 1)
+                positions, found = positions[reaches], places_in(contexts, self.trunk.hashes)
+                heads[positions] = contexts
+        return stems, heads
 
-    def _levels(self, grams: list[np.ndarray], answers: Columns) -> list[_Level]:
+    def _levels(
+        self, grams: list[np.ndarray], stems: np.ndarray, answers: Columns, answered: np.ndarray
+    ) -> list[_Level]:
         """Every repeated context of a shard. Its worth is its count times its divergence."""
-        stems, _ = self._forks(grams)
-        answered = places_in(extended(self.trunk.hashes[stems], grams[0]), answers["key"])
         whole, left_out = answers["whole"][answered], answers["left_out"][answered]
-        levels, parents, repeats = [], np.full(len(stems), -1), np.ones(len(stems), bool)
-        for at, hashes in self._beyond(grams, self.trunk.depths[stems]):
-            at, hashes = at[repeats[at]], hashes[repeats[at]]
-            contexts, _ = _kinds(hashes)
-            repeats[at] = np.bincount(contexts)[contexts] >= MIN_COUNT
-            at, hashes = at[repeats[at]], hashes[repeats[at]]
-
-            contexts, examples = _kinds(hashes)
-            entries, firsts = _kinds(keys := extended(hashes, grams[0][at]))
+        levels, parents, stem_depths = [], np.full(len(stems), -1), self.trunk.depths[stems]
+        going, suffixes = np.arange(len(stems)), np.full(len(stems), ROOT_HASH, np.uint64)
+        for depth, oldest in enumerate(grams[1:], 1):
+            suffixes = extended(suffixes, oldest := oldest[going])
+            kinds, examples = _kinds(suffixes)
+            in_trunk = stem_depths[going[examples]] >= depth
+            repeated = (np.bincount(kinds) >= MIN_COUNT) & ~in_trunk
+            chosen = np.flatnonzero(repeated[kinds])
+            at, hashes = going[chosen], suffixes[chosen]
+            contexts, examples = (np.cumsum(repeated) - 1)[kinds[chosen]], examples[repeated]
+
+            entries, firsts = _kinds(extended(hashes, grams[0][at]))
             owners, counts = contexts[firsts], np.bincount(entries)
-            tallies = (counts, None, counts == 1, counts == 2)
-            smoothing = Smoothing.of(*(np.bincount(owners, each) for each in tallies))
+            smoothing = _smoothing(owners, counts)
             above, above_left_out = whole[at[firsts]], left_out[at[firsts]]
             own = smoothing.interpolated(owners, counts, above)
             own_left_out = smoothing.interpolated(owners, counts, above_left_out, leave_out=1)
             divergences = np.bincount(owners, counts * np.log(own_left_out / above_left_out))
             levels.append(
                 _Level(
-                    hashes=hashes[examples],
-                    parents=parents[at[examples]],
-                    stems=stems[at[examples]],
+                    hashes=suffixes[examples],
+                    parents=parents[going[examples]],
+                    stems=stems[going[examples]],
                     worths=divergences.astype(np.float64),
                     escapes=np.log10(smoothing.shared_out),
-                    entries=keys[firsts],
                     owners=owners,
-                    gains=np.log10(own / above),
+                    answers=answered[at[firsts]],
+                    counts=counts,
                 )
             )
             parents[at], whole[at], left_out[at] = contexts, own[entries], own_left_out[entries]
+            goes_on = np.flatnonzero((repeated | in_trunk)[kinds] & (oldest != END_HASH))
+            going, suffixes = going[goes_on], suffixes[goes_on]
         return levels
 
 
+def _smoothing(contexts: np.ndarray, counts: np.ndarray) -> Smoothing:
+    tallies = (counts, None, counts == 1, counts == 2)
+    return Smoothing.of(*(np.bincount(contexts, each) for each in tallies))
+
+
+def _packed_entries(
+    contexts: np.ndarray, answered: np.ndarray, counts: np.ndarray, answers: Columns
+) -> bytes:
+    """Entries by context. Each names its answer by the step from that of the entry before."""
+    used = np.bincount(answered, minlength=len(answers["word"])) > 0
+    answered, size = (np.cumsum(used) - 1)[answered], np.count_nonzero(used)
+    order = np.argsort(contexts * size + answered)
+    high, low = np.divmod(np.diff(answered[order], prepend=0) % size, 256)
+    numbers = {"followers": np.bincount(contexts), "high": high, "low": low, "count": counts[order]}
+    narrow = {name: n.astype(np.min_scalar_type(n.max(initial=0))) for name, n in numbers.items()}
+    return packed(narrow | {name: answers[name][used] for name in ("word", "whole")})
+
+
+def _unpacked_entries(parcel: pa.ChunkedArray) -> Columns:
+    """Each entry's `owner`, `word` and `count`, and the word's `whole` probability in the trunk."""
+    stored = unpacked(parcel)
+    steps = stored["high"].astype(np.int64) * 256 + stored["low"]
+    answered = np.cumsum(steps) % len(stored["word"])
+    return {
+        "owner": np.repeat(np.arange(len(stored["followers"])), stored["followers"]),
+        "count": stored["count"].astype(np.int64),
+        **{name: stored[name][answered] for name in ("word", "whole")},
+    }
+
+
 def _kinds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's number among the distinct ones, and a position at which each of those stands."""
     coded = pa.array(values).dictionary_encode()

@@ -12,13 +12,16 @@ sparse counts alone would pass. How common a context is decides only where it is
 Scoring sends each token to its word's shard, for its score in the trunk, and to its branch's shard,
 for what its longer retained suffixes add. The shards send their sums on to the documents. Both
 travel in bundles, one row per pair of tasks. A shard with too many tokens is dealt out by document.
+
+Fitting and scoring run in waves. Each stores its result and frees its shuffle files before the next
+begins, so the disks hold the model and one wave. Every wave reads the texts anew.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -36,7 +39,7 @@ from letwatch.llm.batches import (
     text_slices,
     values_of,
 )
-from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, parcelled, unpacked
+from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, Wave, parcelled, unpacked
 from letwatch.llm.suffix_tree import (
     MIN_COUNT,
     ROOT,
@@ -47,7 +50,7 @@ from letwatch.llm.suffix_tree import (
     Tokens,
 )
 from letwatch.llm.words import extended
-from letwatch.session import materialize, summary_frame
+from letwatch.session import materialize, releasing_shuffles, summary_frame
 from letwatch.tasks import Batches, joined
 
 _SLICE_BYTES = 4 << 20
@@ -59,6 +62,10 @@ _MERGED_AT_ONCE = 16
 _BRANCH_SHARDS_PER_SHARD = 2
 # A context is in the trunk if it precedes this share of all tokens, or would fill a branch shard.
 _TRUNK_SHARE = 0.01
+_WAVES = 3
+# The more shards, the more partial sums a document gets, up to two per token. Scoring therefore
+# takes one more wave for every so many shards, and at most twice as many as fitting.
+_SHARDS_PER_ADDED_WAVE = 128
 
 # A bundle lists `words`; the `sizes` say how many items of its further arrays belong to each.
 _ROUTE = ("shard", "salt")
@@ -157,11 +164,14 @@ class LanguageModel:
         branch_shards = shards * _BRANCH_SHARDS_PER_SHARD
         trunk, word_shares = _trunk(merged, max_depth, min(_TRUNK_SHARE, 1 / branch_shards))
         routes = _Routes.of(shards, word_shares, size / task_bytes)
-        counts = _counts(texts, trunk, routes)
+        with releasing_shuffles(docs.sparkSession):
+            counts = _counts(texts, trunk, routes)
         smoothing = _smoothing(counts, len(trunk))
 
         branching = Branching(trunk, max_depth, branch_shards, _coded_words(texts, size))
-        branches = _branches(texts, branching, counts, smoothing, routes, min_divergence)
+        grow = partial(_branches, texts, branching, counts, smoothing, routes, min_divergence)
+        with releasing_shuffles(docs.sparkSession):
+            branches = reduce(DataFrame.union, map(grow, Wave.all_of(min(shards, _WAVES))))
         task = partial(_divergences, tree=trunk, smoothing=smoothing)
         parts = counts.mapInArrow(task, "context int, worth double").union(
             branches.select(F.inline(F.arrays_zip("stems", "worths")))
@@ -184,7 +194,27 @@ class LanguageModel:
         texts = corpus.texts_of(docs)
         tasks = _text_bytes(texts) / self.task_bytes
         routes = _Routes.of(self.shards, self.word_shares, tasks)
-        tree, smoothing, buckets = self.branching.trunk, self.smoothing, max(math.ceil(tasks), 1)
+        salts, buckets = max(round(tasks / self.shards), 1), max(math.ceil(tasks), 1)
+        waves = min(buckets, _WAVES + self.shards // _SHARDS_PER_ADDED_WAVE, 2 * _WAVES)
+
+        def sums_of(wave: Wave) -> DataFrame:
+            """The trunk's sums for some of the documents, and some branches' sums for all."""
+            some = texts.where(wave.has(F.pmod(F.xxhash64("doc_id"), F.lit(waves))))
+            sums = (
+                self._trunk_sums(some, routes, buckets)
+                .union(self._branch_sums(texts, wave, salts, buckets))
+                .groupBy("bucket")
+                .applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items())))
+            )
+            return materialize(sums, "sums")
+
+        with releasing_shuffles(docs.sparkSession):
+            parts = reduce(DataFrame.union, map(sums_of, Wave.all_of(waves)))
+        return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+
+    def _trunk_sums(self, texts: DataFrame, routes: _Routes, buckets: int) -> DataFrame:
+        """Bundles of the documents' figures under the trunk."""
+        tree, smoothing = self.branching.trunk, self.smoothing
         tokens = texts.mapInArrow(partial(_bundle_tokens, tree=tree, routes=routes), _TOKENS)
 
         def score_shard(bundles: pa.Table, counted: pa.Table) -> pa.Table:
@@ -192,15 +222,10 @@ class LanguageModel:
             return _bundle_sums(sums, buckets)
 
         sums = tokens.groupBy(*_ROUTE).cogroup(routes.dealt_out(self.counts).groupBy(*_ROUTE))
-        return (
-            sums.applyInArrow(score_shard, _BUNDLED_SUMS)
-            .union(self._branch_sums(texts, max(round(tasks / self.shards), 1), buckets))
-            .groupBy("bucket")
-            .applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items())))
-        )
+        return sums.applyInArrow(score_shard, _BUNDLED_SUMS)
 
-    def _branch_sums(self, texts: DataFrame, salts: int, buckets: int) -> DataFrame:
-        """Bundles of what the branches add to the documents' scores."""
+    def _branch_sums(self, texts: DataFrame, wave: Wave, salts: int, buckets: int) -> DataFrame:
+        """Bundles of what the branches of one `wave` add to the documents' scores."""
         branching = self.branching
 
         def bundle(batches: Batches) -> Batches:
@@ -209,7 +234,7 @@ class LanguageModel:
                 for salt in np.unique(salt_of):
                     part = batch.filter(salt_of == salt)
                     tokens = Tokens.of(part["text"])
-                    sent = branching.bundles(tokens, doc_id=part["doc_id"].to_numpy()[tokens.rows])
+                    sent = branching.bundles(tokens, wave, doc_id=part["doc_id"].to_numpy())
                     yield from sent.append_column("salt", [np.full(len(sent), salt)]).to_batches()
 
         def score_shard(bundles: pa.Table, grown: pa.Table) -> pa.Table:
@@ -222,7 +247,8 @@ class LanguageModel:
 
         grams = texts.mapInArrow(bundle, f"{_PARCELS}, salt bigint")
         salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint")))
-        grown = self.branches.select("branch", "escapes", "gains", salt.alias("salt"))
+        grown = self.branches.where(wave.has(F.col("branch")))
+        grown = grown.select("branch", "escapes", "entries", salt.alias("salt"))
         met = grams.groupBy("branch", "salt").cogroup(grown.groupBy("branch", "salt"))
         return met.applyInArrow(score_shard, _BUNDLED_SUMS)
 
@@ -273,13 +299,14 @@ def _branches(
     smoothing: Smoothing,
     routes: _Routes,
     min_divergence: float,
+    wave: Wave,
 ) -> DataFrame:
-    """One stored row per branch shard, which first asks the trunk's shards for what it needs."""
+    """One stored row per branch shard of the `wave`, which asks the trunk for what it needs."""
     trunk = branching.trunk
 
     def bundle(batches: Batches) -> Batches:
         for batch in _slices(batches):
-            yield from branching.bundles(Tokens.of(batch["text"])).to_batches()
+            yield from branching.bundles(Tokens.of(batch["text"]), wave).to_batches()
 
     def ask(bundles: pa.Table) -> pa.Table:
         needs = branching.needs(bundles)

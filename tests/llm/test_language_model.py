@@ -1,19 +1,22 @@
 from __future__ import annotations
 
 import math
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from letwatch.llm import queries
+from letwatch.llm import language_model, queries
 from letwatch.llm.branches import unpacked
 from letwatch.llm.language_model import LanguageModel
 from letwatch.llm.suffix_tree import END_HASH, ROOT_HASH, Tokens
 from letwatch.llm.words import extended
+from letwatch.session import materialize
 from tests.llm.made_up import documents, lower, odd_rows, prose, with_ids, words_of
 from tests.support import assert_same_rows, read_table
 
@@ -173,3 +176,26 @@ def test_a_model_of_nothing_and_rows_that_share_an_id(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
     assert_same_rows(model.score(documents(spark, [(1, "a b"), (1, None)])), [(1, 4, 0, 0.0, 0.0)])
+
+
+def test_each_wave_frees_its_shuffle_files_before_the_next_begins(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    left_by = defaultdict(list)
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watched(rows, label: str, **options):
+        before = shuffle_files()
+        stored, deadline = materialize(rows, label, **options), time.monotonic() + 10
+        if label in ("branches", "sums"):
+            while shuffle_files() - before and time.monotonic() < deadline:
+                time.sleep(0.1)
+            left_by[label].append(len(shuffle_files() - before))
+        return stored
+
+    monkeypatch.setattr(language_model, "materialize", watched)
+    draw = Random(3)
+    docs = documents(spark, [(n, patterned(draw)) for n in range(100)])
+    assert LanguageModel.fit(docs, task_bytes=1_500).score(docs).count() == 100
+    assert left_by == {"branches": [0, 0, 0], "sums": [0, 0, 0]}
