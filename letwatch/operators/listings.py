@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.operators.dimensions import property_type_id, with_mapped
-from letwatch.operators.timeline import latest_load
+from letwatch.operators.timeline import latest_load, latest_load_in_place
 
 # The room types that listings are published with.
 ENTIRE_HOME = "Entire home/apt"
@@ -44,7 +44,16 @@ def with_area(listings: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def listing_facts(staged: DataFrame, mapping: DataFrame) -> DataFrame:
     """One typed row per listing and snapshot, keyed to its area and property type."""
-    return with_area(current_listings(staged), mapping).select(
+    return _as_facts(current_listings(staged), mapping)
+
+
+def whole_listing_facts(staged: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The same rows, for a job that takes all their columns: a pass more, and a shuffle less."""
+    return _as_facts(latest_load_in_place(staged, *FACT_KEY), mapping)
+
+
+def _as_facts(current: DataFrame, mapping: DataFrame) -> DataFrame:
+    return with_area(current, mapping).select(
         *FACT_KEY, "area_id", property_type_id().alias("property_type_id"), *_CARRIED
     )
 

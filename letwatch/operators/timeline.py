@@ -9,9 +9,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letwatch.session import summary_frame
+from letwatch.session import materialize, summary_frame
 from letwatch.sources.tables import LINEAGE_COLUMNS
 
+# The bitmap of repeated keys has at most this many rows of 64 bits, so it can always be broadcast.
+_BITMAP_WORDS = 1 << 19
+
 
 def on_date(rows: DataFrame, day: date | None = None, column: str = "snapshot_date") -> DataFrame:
     """The rows of `day`, or of the table's newest date. Either filter reaches the file scan."""
@@ -49,6 +52,23 @@ def latest_load(rows: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def latest_load_in_place(rows: DataFrame, *key: str) -> DataFrame:
+    """`latest_load` for wide rows, of which only those whose key may repeat are shuffled.
+
+    The keys are counted now, and each repeated one sets a bit of a bitmap. A row whose bit is clear
+    is alone with its key. One that shares a bit by chance merely takes the longer way.
+    """
+    hashed = F.xxhash64(*key)
+    word, place = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), F.pmod(hashed, F.lit(64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_loads")).where(F.col("_loads") > 1)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(materialize(bitmap, "repeats")), word == F.col("_word"), "left")
+    is_alone = F.zeroifnull("_bits").bitwiseAND(bit) == 0
+    alone, others = (marked.where(side).drop(*bitmap.columns) for side in (is_alone, ~is_alone))
+    return alone.union(latest_load(others, *key))
+
+
 def latest_per_snapshot(loads: Column) -> Column:
     """Each snapshot's last load, in order. Loads start with `snapshot_date` and `loaded_at`."""
     return F.aggregate(

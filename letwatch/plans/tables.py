@@ -44,6 +44,11 @@ class Table:
     gated_by: tuple[str, ...] = ()
     # Takes the same inputs and gives the rows that `derive` cannot read.
     rejects: Callable[..., DataFrame] | None = None
+    # Gives the same rows as `derive`, at less cost when all columns are stored.
+    derive_whole: Callable[..., DataFrame] | None = None
+    # The first column of the stored order, if `derive` only takes windows over it. One shuffle of
+    # the input into ranges of that column then serves both the windows and the order.
+    windowed_by: str | None = None
 
     @property
     def layout(self) -> Layout:
@@ -94,6 +99,7 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
             key=FACT_KEY,
             sort_by=("area_id", "listing_id"),
             partition_by=("snapshot_date",),
+            derive_whole=listings.whole_listing_facts,
         ),
         Table(
             "rent_by_area_quarter",
@@ -141,12 +147,14 @@ def star_schema(spark: SparkSession, settings: Settings) -> list[Table]:
             key=("listing_id", "valid_from"),
             # It takes nothing from the fact but staged values, so an unmapped area does no harm.
             gated_by=("stage_listings",),
+            windowed_by="listing_id",
         ),
         Table(
             "price_changes",
             history.price_changes,
             inputs=("listing_history_replay",),
             key=("listing_id", "changed_at"),
+            windowed_by="listing_id",
         ),
         Table(
             "area_quarter_mart",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from letwatch.functions.clock import utc_literal
 from letwatch.operators.licences import with_category
 from letwatch.operators.timeline import newest_date
-from letwatch.plans.tables import FACTS, LICENCE_CHECKS, shared_views, star_schema
+from letwatch.plans.tables import FACTS, LICENCE_CHECKS, Table, shared_views, star_schema
 from letwatch.session import concurrently, materialize
 from letwatch.settings import DEFAULTS, Settings
 from letwatch.sinks.store import TableStore
@@ -99,9 +99,7 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """The table as its inputs now give it, whatever is stored."""
         table = self._derivable[name]
-        pending = set(table.inputs).intersection(self._derivable).difference(self._frames)
-        concurrently(self.spark, self.__getitem__, pending)
-        return table.derive(*(self[needed] for needed in table.inputs))
+        return table.derive(*self._inputs_of(table))
 
     def needs(self, name: str) -> set[str]:
         """The tables of the star schema that `name` rests on, directly or through a shared view."""
@@ -113,7 +111,12 @@ class Warehouse:
     def store(self, name: str, target: TableStore) -> DataFrame:
         """Replace the table in `target`. Tables derived from it afterwards read the stored rows."""
         with self._locks[name]:
-            self._frames[name] = target.replace(name, self.derive(name), self.tables[name].layout)
+            table = self.tables[name]
+            inputs, in_ranges = self._inputs_of(table), table.windowed_by is not None
+            if in_ranges:
+                inputs = [rows.repartitionByRange(table.windowed_by) for rows in inputs]
+            rows = (table.derive_whole or table.derive)(*inputs)
+            self._frames[name] = target.replace(name, rows, table.layout, in_ranges=in_ranges)
             if name == LICENCE_CHECKS:
                 target.note_progress(name, _state_of_facts(target))
             return self._frames[name]
@@ -157,6 +160,11 @@ class Warehouse:
             return False
         return name != LICENCE_CHECKS or built.progress(name) == _state_of_facts(built)
 
+    def _inputs_of(self, table: Table) -> list[DataFrame]:
+        pending = set(table.inputs).intersection(self._derivable).difference(self._frames)
+        concurrently(self.spark, self.__getitem__, pending)
+        return [self[needed] for needed in table.inputs]
+
     def _read(self, name: str) -> DataFrame:
         rows = self._built.read(name) if name in self.tables else read_input(self._inputs, name)
         return rows.where(self._filters[name]) if name in self._filters else rows

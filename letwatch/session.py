@@ -34,6 +34,8 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For every Parquet file that the jobs write. It is much smaller than Spark's default, Snappy.
+PARQUET_OPTIONS = {"parquet.compression": "zstd"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -81,7 +83,7 @@ def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFram
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    rows.write.options(maxRecordsPerFile=rows_per_file, **PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any, Self
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from letwatch.session import scratch_folder
+from letwatch.session import PARQUET_OPTIONS, scratch_folder
 from letwatch.sinks.files import ControlFile
 
 
@@ -44,7 +44,7 @@ class Layout:
         writer = ordered.write.mode("overwrite").partitionBy(*self.partition_by)
         if self.rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.rows_per_file)
-        return writer.option("partitionOverwriteMode", "static")
+        return writer.options(partitionOverwriteMode="static", **PARQUET_OPTIONS)
 
 
 UNSORTED = Layout()
@@ -102,11 +102,15 @@ class TableStore:
         # Spark moves partition columns to the end.
         return rows if rows.columns == stored.names else rows.to(stored)
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = UNSORTED) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout = UNSORTED, *, in_ranges: bool = False
+    ) -> DataFrame:
         """Replace the whole table, and return it as stored. `rows` may be derived from it.
 
         Where there are earlier rows, the new ones are first written beside them, and stand for the
         table while its own folder is rewritten. Any stop leaves one of the two readable.
+
+        Rows whose partitions are `in_ranges` of the layout's order already need no shuffle.
         """
         schema, stand_in = rows.schema, None
         self._claim(name)
@@ -116,6 +120,8 @@ class TableStore:
             Layout(partition_by=layout.partition_by).writer(rows).save(stand_in, self.FORMAT)
             self._describe(name, schema, suffix)
             rows = self.read(name)
+        elif in_ranges:
+            layout = replace(layout, within_files=True)
         layout.writer(rows).save(self.path(name), self.FORMAT)
         self._describe(name, schema)
         if stand_in:
