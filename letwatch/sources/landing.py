@@ -13,12 +13,16 @@ between a source's folder and these names, and a name may escape characters as i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letwatch.functions import casts
+from letwatch.session import concurrently
 from letwatch.sinks.files import ControlFile
+from letwatch.sources.folders import Folder
 from letwatch.sources.tables import LOOKUP_TABLES, SCHEMAS
 
 # Each table of landed files with its subfolder, and the names of the files that belong to it.
@@ -37,12 +41,15 @@ def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
     Files are chosen by name before they are opened, so loading one source reads no other's bytes.
     """
+    names = {folder for folder, _ in LANDED_AS.values()}
+    present = [name for name in names if ControlFile(spark, f"{root}/{name}").exists()]
+    folders = dict(zip(present, concurrently(spark, partial(Folder, spark, root), present)))
     tables = {}
     for table, (folder, patterns) in LANDED_AS.items():
-        for pattern in patterns if ControlFile(spark, f"{root}/{folder}").exists() else ():
+        for pattern in patterns if folder in folders else ():
             text = _text(F.col("file_bytes"))
             files = (
-                described(_files(spark, root, folder, pattern), table)
+                described(folders[folder].files(pattern), table)
                 .withColumn("file_kind", F.lit(pattern.partition("*")[0]))
                 .withColumns(dict.fromkeys(["geojson", "payload", "sheet_text"], text))
             )
@@ -57,7 +64,7 @@ def undated_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The `path` of each snapshot file that cannot be loaded because its folder names no day."""
     if not ControlFile(spark, f"{root}/snapshots").exists():
         return spark.createDataFrame([], "path string")
-    files = described(_files(spark, root, "snapshots", "*"), "snapshot_files")
+    files = described(Folder(spark, root, "snapshots").paths(), "snapshot_files")
     return files.where(F.col("snapshot_date").isNull()).select("path")
 
 
@@ -94,19 +101,6 @@ def landed_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _files(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(
-        f"{root}/{folder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    in_utc = F.timestamp_add(
-        "SECOND", F.unix_seconds("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
-    within_root = F.substr("path", F.lit(len(ControlFile(spark, root).uri().rstrip("/")) + 2))
-    return files.select(
-        within_root.alias("path"), in_utc.alias("modified_at"), F.col("content").alias("file_bytes")
-    )
-
-
 def _text(content: Column) -> Column:
     """UTF-8 text without its byte-order mark."""
     return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))

@@ -14,6 +14,8 @@ from letwatch.plans.archive import REJECTED_CUBES, UNDATED_FILES, archive, resto
 from letwatch.plans.ingest import LANDED_FOR
 from letwatch.queries.loading import landing_archive
 from letwatch.sinks.store import TableStore
+from letwatch.sources import folders
+from letwatch.sources.landing import landed_tables
 from tests import by_hand
 from tests.made_up import JUNE, cube, cube_text, registry_file, sheet, snapshot_file
 from tests.support import assert_same_rows, input_frame, read_table, rows_of, write_tables
@@ -94,3 +96,34 @@ def test_the_archive_of_the_sample_restores_every_row_on_its_date(spark, sample_
     for row in landing_archive(spark, sample_dir).collect():
         restored[row.source, row.snapshot_date] += row.restored_rows
     assert restored == expected
+
+
+def test_a_folder_for_each_download_does_not_cost_a_task_each(spark, tmp_path):
+    context = spark.sparkContext
+    downloads = 100 * context.defaultParallelism
+    for number in range(downloads):
+        (folder := tmp_path / f"dwellings/{number}").mkdir(parents=True)
+        (folder / "t_AGO2020.csv").write_text(str(number))
+    context.setLocalProperty("spark.jobGroup.id", "many-folders")
+    try:
+        sheets = landed_tables(spark, str(tmp_path))["dwelling_sheets"].collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(int(sheet.sheet_text) for sheet in sheets) == list(range(downloads))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many-folders"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < downloads / 4
+
+
+def test_tasks_find_the_same_files_as_sparks_own_reader(spark, tmp_path, monkeypatch):
+    shown = ["a.json", "1/2/día %2F+.json", "_k=v/b.json"]
+    for name in (*shown, "_half.json", ".c.json", "_tmp/d.json", "ajson", "e.json._COPYING_"):
+        (file := tmp_path / "rent" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(name)
+    (tmp_path / "rent/empty.json").touch()
+
+    found = rows_of(folders.Folder(spark, str(tmp_path), "rent").files("*.json"))
+    assert [path for path, *_ in found] == sorted(f"rent/{name}" for name in shown)
+    monkeypatch.setattr(folders, "_is_open", lambda root: False)
+    assert rows_of(folders.Folder(spark, str(tmp_path), "rent").files("*.json")) == found
