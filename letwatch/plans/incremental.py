@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letwatch.operators.history import HISTORY_COLUMNS, merge_snapshot, replay_history
-from letwatch.operators.listings import current_listings
+from letwatch.operators.listings import current_listings, whole_listing_facts
 from letwatch.operators.timeline import distinct_dates, newest_date, on_date
-from letwatch.plans.tables import FACTS, HISTORY
-from letwatch.plans.warehouse import Warehouse
+from letwatch.plans.tables import FACTS, HISTORY, LICENCE_CHECKS
+from letwatch.plans.warehouse import Warehouse, note_checks_current
 from letwatch.quality.results import require_key
 from letwatch.session import cached, materialize
 from letwatch.sinks.store import Layout, TableStore
+from letwatch.sources.tables import MAPPING
 
 
 def extend_listing_facts(
@@ -34,10 +36,10 @@ def extend_listing_facts(
     if newest is None:
         return warehouse.store(FACTS, target)
 
-    is_new = F.col("snapshot_date") > newest
-    if not warehouse["stage_listings"].where(is_new).isEmpty():
+    staged = warehouse["stage_listings"].where(F.col("snapshot_date") > newest)
+    if not staged.isEmpty():
         target.note_progress(FACTS, {"adding_after": newest.isoformat()})
-        rows = warehouse.derive(FACTS).where(is_new)
+        rows = whole_listing_facts(staged, warehouse[MAPPING])
         target.replace_partitions(FACTS, rows, warehouse.tables[FACTS].layout)
     return target.read(FACTS)
 
@@ -66,8 +68,39 @@ def extend_history(warehouse: Warehouse, target: TableStore) -> DataFrame:
     return target.replace(HISTORY, history, warehouse.tables[HISTORY].layout)
 
 
+def extend_licence_checks(warehouse: Warehouse, target: TableStore) -> DataFrame:
+    """Check all of the fact's snapshots, and write those whose rows are not stored as they are now.
+
+    An old snapshot's checks change only with the registry, so mostly just the new ones are written.
+    """
+    if not target.is_complete(LICENCE_CHECKS):
+        return warehouse.store(LICENCE_CHECKS, target)
+    checks, layout = warehouse.derive(LICENCE_CHECKS), warehouse.tables[LICENCE_CHECKS].layout
+    wanted, stored = _checksums(checks), _checksums(target.read(LICENCE_CHECKS))
+    if stored.keys() - wanted.keys():
+        target.replace(LICENCE_CHECKS, checks, layout)
+    elif changed := [day for day in wanted if wanted[day] != stored.get(day)]:
+        # Until all are written, the stored checks do not count as those of the fact.
+        target.note_progress(LICENCE_CHECKS, {})
+        rows = checks.where(F.col("snapshot_date").isin(changed))
+        target.replace_partitions(LICENCE_CHECKS, rows, layout)
+    note_checks_current(target)
+    return target.read(LICENCE_CHECKS)
+
+
+def _checksums(rows: DataFrame) -> dict[date, Decimal]:
+    """Per snapshot, a checksum of its rows that does not depend on their order."""
+    # The hash passes over nulls, so it is told where they stand.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38,0)")
+    return dict(rows.groupBy("snapshot_date").agg(F.sum(hashed)).collect())
+
+
 # The tables that an incremental build extends, instead of deriving them anew.
-EXTENSIONS = {FACTS: extend_listing_facts, HISTORY: extend_history}
+EXTENSIONS = {
+    FACTS: extend_listing_facts,
+    HISTORY: extend_history,
+    LICENCE_CHECKS: extend_licence_checks,
+}
 
 
 class ListingHistory:

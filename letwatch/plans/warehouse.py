@@ -118,7 +118,7 @@ class Warehouse:
             rows = (table.derive_whole or table.derive)(*inputs)
             self._frames[name] = target.replace(name, rows, table.layout, in_ranges=in_ranges)
             if name == LICENCE_CHECKS:
-                target.note_progress(name, _state_of_facts(target))
+                note_checks_current(target)
             return self._frames[name]
 
     def use_stored(self, name: str, target: TableStore) -> None:
@@ -170,6 +170,11 @@ class Warehouse:
         return rows.where(self._filters[name]) if name in self._filters else rows
 
 
+def note_checks_current(store: TableStore) -> None:
+    """Record that the stored licence checks are those of the fact as it is stored now."""
+    store.note_progress(LICENCE_CHECKS, _state_of_facts(store))
+
+
 def _state_of_facts(store: TableStore) -> dict[str, int]:
     return {"facts_version": store.version(FACTS)}
 

@@ -9,6 +9,7 @@ import pytest
 from pyarrow import parquet
 
 from letwatch.operators import timeline
+from letwatch.plans.incremental import extend_licence_checks
 from letwatch.queries import warehouse
 from tests.support import assert_same_rows, rows_of
 
@@ -47,3 +48,24 @@ def test_the_history_is_windowed_and_ordered_by_one_shuffle(spark, built_dir, st
     assert rows_of(store.read(name)) == rows_of(built.derive(name))
     file = next(Path(store.path(name)).glob("*.parquet"))
     assert parquet.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_only_the_licence_checks_that_differ_are_written_again(spark, built_dir, store):
+    built, name = warehouse.Warehouse.open(spark, built_dir), "listing_licence_checks"
+    kept, stale, *_, missing = timeline.distinct_dates(built[name])
+    day, sharing = built[name]["snapshot_date"], built[name]["sharing_listings"]
+    earlier = built[name].withColumn("sharing_listings", sharing + (day == stale).cast("int"))
+    store.replace(name, earlier.where(day != missing), built.tables[name].layout)
+    files = sorted(Path(store.path(name), f"snapshot_date={kept}").iterdir())
+
+    assert_same_rows(extend_licence_checks(built, store), rows_of(built[name]))
+    assert sorted(files[0].parent.iterdir()) == files
+
+
+def test_new_snapshots_reach_the_fact_by_way_of_the_bitmap(spark, odd_dir, store, plans_of):
+    raw = warehouse.Warehouse.from_raw(spark, odd_dir)
+    first, *later = timeline.distinct_dates(raw["stage_listings"])
+    raw.on_snapshots(first).store("listing_facts", store)
+    *_, write = plans_of(lambda: warehouse.extend_listing_facts(raw, store))
+    assert later and re.search(r"Location: .*/repeats-", write)
+    assert rows_of(store.read("listing_facts")) == rows_of(raw.derive("listing_facts"))
