@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from letwatch.sources.unpack import each_file, unpacked
-from letwatch.tasks import Batches, joined
+from letwatch.tasks import Batches
 
 # The ids of a cube's two dimensions, which are also the keys by which a cell names its nodes.
 DIMENSIONS = {"dim0": "period", "dim1": "territory"}
 CELL_KEYS = [*DIMENSIONS, "value"]
 INSPECTED_CELLS = 5
 
-_BATCH_BYTES = 4 << 20
+# Parts are handed back once their documents are this long together, or this many.
+_BATCH_CHARACTERS = 1 << 20
+_BATCH_DOCUMENTS = 1_000
 
 
 def parsed(documents: DataFrame, parts: Callable[[str | None], tuple], adds: str) -> DataFrame:
@@ -60,9 +62,15 @@ def map_features(geojson: str | None) -> tuple:
 
 
 def _read_parts(batches: Batches, schema: pa.Schema, parts: Callable) -> Batches:
-    rows = ((*passed, *parts(text)) for *passed, text in each_file(batches))
-    singles = (pa.record_batch([[value] for value in row], schema=schema) for row in rows)
-    return joined(singles, _BATCH_BYTES)
+    rows, length = [], 0
+    for *passed, text in each_file(batches):
+        rows.append((*passed, *parts(text)))
+        length += len(text or "")
+        if length >= _BATCH_CHARACTERS or len(rows) >= _BATCH_DOCUMENTS:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            rows, length = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=schema)
 
 
 def _cube(payload: str | None) -> dict | None:

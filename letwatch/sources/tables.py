@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from letwatch.sinks.store import TableStore
 
@@ -68,6 +71,10 @@ SCHEMAS = {
     "dwelling_sheets": "file_id bigint, file_name string, sheet_text string",
 }
 
+# The tables of JSON documents, which are over ten times as large in memory as in Parquet.
+_DOCUMENTS = {"rent_cubes": "payload", "neighbourhood_maps": "geojson"}
+DOCUMENT_BYTES_PER_TASK = 8 << 20
+
 
 def read_input(store: TableStore, name: str) -> DataFrame:
     """Read an input table with its fixed schema."""
@@ -78,10 +85,17 @@ def read_landed(store: TableStore, name: str) -> DataFrame:
     """Read a table of landed files, dealt out anew if its scan would leave cores idle.
 
     Thousands of files fit into one Parquet row group, which is one task's share of a scan. Moving
-    them costs little beside unpacking and parsing them.
+    them costs little beside unpacking and parsing them. A Python worker holds its share several
+    times over, so JSON documents get as many tasks as keep the shares small.
     """
-    files, cores = read_input(store, name), store.spark.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores)
+    files, tasks = read_input(store, name), store.spark.sparkContext.defaultParallelism
+    if name in _DOCUMENTS:
+        (size,) = files.agg(F.zeroifnull(F.sum(F.octet_length(_DOCUMENTS[name])))).first()
+        tasks = max(tasks, math.ceil(size / DOCUMENT_BYTES_PER_TASK))
+    if files.rdd.getNumPartitions() > tasks:
+        return files
+    # By their key: to deal rows out in turn, Spark would first sort them whole.
+    return files.repartition(tasks, files.columns[0])
 
 
 def source_columns(raw: DataFrame) -> list[str]:

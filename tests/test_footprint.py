@@ -7,11 +7,15 @@ from pathlib import Path
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from letwatch.operators import timeline
 from letwatch.plans.incremental import extend_licence_checks
 from letwatch.queries import warehouse
-from tests.support import assert_same_rows, rows_of
+from letwatch.sinks.store import TableStore
+from letwatch.sources import tables
+from tests.made_up import cube
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 @pytest.fixture
@@ -69,3 +73,13 @@ def test_new_snapshots_reach_the_fact_by_way_of_the_bitmap(spark, odd_dir, store
     *_, write = plans_of(lambda: warehouse.extend_listing_facts(raw, store))
     assert later and re.search(r"Location: .*/repeats-", write)
     assert rows_of(store.read("listing_facts")) == rows_of(raw.derive("listing_facts"))
+
+
+def test_more_cubes_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "DOCUMENT_BYTES_PER_TASK", 100 * len("{}"))
+    total = 500 * spark.sparkContext.defaultParallelism
+    folder = write_tables(tmp_path, rent_cubes=[cube(n, "{}") for n in range(total)])
+    cubes = tables.read_landed(TableStore(spark, folder), "rent_cubes")
+    shares = [share for _, share in cubes.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == total
+    assert max(shares) < 200
