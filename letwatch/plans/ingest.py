@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from letwatch.functions.clock import utc_literal, utc_now
 from letwatch.operators.timeline import distinct_dates
-from letwatch.session import cached, concurrently, materialize, summary_frame
+from letwatch.session import cached, concurrently, materialize, session_with, summary_frame
 from letwatch.settings import DEFAULTS, City
 from letwatch.sinks.store import Layout, TableStore
 from letwatch.sources import (
@@ -53,6 +53,12 @@ BY_DATE = Layout(partition_by=("snapshot_date",))
 # Most statistics have about a hundred cells, too few for a folder each.
 BY_DATE_AND_STATISTIC = Layout(sort_by=("stat_id",), partition_by=("snapshot_date",))
 _PENDING_RENTS = "rent_stats_pending"
+# With one open file, a task has to sort its whole share of a scan by date, and raw text is some
+# twenty times as large in memory as in Parquet. Only rows beyond this many dates are sorted.
+_COPY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 
 def landed_in(store: TableStore) -> dict[str, DataFrame]:
@@ -66,7 +72,8 @@ def create_raw_tables(store: TableStore, copied_from: TableStore | None = None)
     def create(name: str) -> None:
         layout = BY_DATE_AND_STATISTIC if name == "rent_stats" else BY_DATE
         if copied_from and copied_from.has(name) and not copied_from.is_same_as(store):
-            store.replace(name, copied_from.read(name), layout)
+            source = TableStore(session_with(store.spark, _COPY_SETTINGS), copied_from.root)
+            store.replace(name, source.read(name), layout)
         else:
             store.replace(name, summary_frame(store.spark, [], SCHEMAS[name]), layout)
 

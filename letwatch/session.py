@@ -53,6 +53,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that they hold for no other job."""
+    other = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        if other.conf.isModifiable(name) or not name.startswith("spark."):
+            other.conf.set(name, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS))
 

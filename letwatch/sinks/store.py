@@ -40,7 +40,8 @@ class Layout:
         order = [*self.partition_by, *self.sort_by]
         if self.sort_by and not self.within_files:
             rows = rows.repartitionByRange(*order)
-        ordered = rows.sortWithinPartitions(*order) if order else rows
+        # Spark itself sorts by the partition columns where its writer needs that.
+        ordered = rows.sortWithinPartitions(*order) if self.sort_by else rows
         writer = ordered.write.mode("overwrite").partitionBy(*self.partition_by)
         if self.rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.rows_per_file)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from letwatch.operators import timeline
 from letwatch.plans.incremental import extend_licence_checks
+from letwatch.plans.ingest import create_raw_tables
 from letwatch.queries import warehouse
 from letwatch.sinks.store import TableStore
 from letwatch.sources import tables
@@ -83,3 +84,12 @@ def test_more_cubes_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeyp
     shares = [share for _, share in cubes.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == total
     assert max(shares) < 200
+
+
+def test_raw_tables_are_copied_without_sorting_them(spark, odd_dir, store, plans_of):
+    source, settings = TableStore(spark, odd_dir), spark.conf.getAll
+    plans = plans_of(lambda: create_raw_tables(store, source))
+    (plan,) = (plan for plan in plans if store.path("listings") in plan)
+    assert not re.search("Sort|Exchange", plan)
+    assert rows_of(store.read("listings")) == rows_of(source.read("listings"))
+    assert spark.conf.getAll == settings
