@@ -77,27 +77,36 @@ def licence_usage(declarations: DataFrame) -> DataFrame:
     )
 
 
-def with_sharing(declarations: DataFrame) -> DataFrame:
+def with_sharing(declarations: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add the `licence_usage` of each listing's number, or zeros if it declares none.
 
-    A listing that is alone with its number needs no lookup, and most are.
+    A listing that is alone with its number needs no lookup, and most are. `like` has about the same
+    numbers and is cheaper to read.
     """
     shared = licence_usage(declarations).where(F.col("sharing_listings") > 1)
     numbered = F.col("licence_number").isNotNull()
     alone = {"sharing_listings": numbered, "sharing_hosts": numbered & F.col("host_id").isNotNull()}
-    return with_lookup(declarations, shared, _NUMBER_KEY, spread_by="listing_id").withColumns(
+    found = with_lookup(declarations, shared, _NUMBER_KEY, spread_by="listing_id", keyed_like=like)
+    return found.withColumns(
         {name: F.coalesce(name, counts.cast("bigint")) for name, counts in alone.items()}
     )
 
 
 def with_verification(
-    declarations: DataFrame, registry_licences: DataFrame, as_of: DataFrame
+    declarations: DataFrame,
+    registry_licences: DataFrame,
+    as_of: DataFrame,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Look each declared number up in the edition that `as_of` names for the row's snapshot.
 
     `as_of` is the result of `registry.editions_in_force`. It tells which editions have to be read,
-    and how large they are.
+    and how large they are. `like` has about the same numbers and is cheaper to read.
     """
+
+    def with_edition(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(as_of.drop("numbered_rows")), "snapshot_date", "left")
+
     sizes = {row.edition: row.numbered_rows for row in as_of.collect() if row.edition}
     licences = sum(sizes.values())
     key = ["edition", "licence_number"]
@@ -108,11 +117,12 @@ def with_verification(
         *(F.col(name).alias(f"registered_{name}") for name in attributes),
     )
     looked_up = with_lookup(
-        declarations.join(F.broadcast(as_of.drop("numbered_rows")), "snapshot_date", "left"),
+        with_edition(declarations),
         in_force,
         key,
         spread_by="listing_id",
         size=Size(licences, licences * _LICENCE_BYTES),
+        keyed_like=None if like is None else with_edition(like),
     )
 
     positions = ("longitude", "latitude", "registered_longitude", "registered_latitude")
@@ -130,12 +140,22 @@ def listing_licence_checks(
     """One row per listing and snapshot: its declaration, verified, and who else makes it.
 
     The declarations are needed for their dates, their counts and themselves, so they are set aside.
+    Those without a number have nothing to look up.
     """
     declared = materialize(declarations.select(*_DECLARED, "longitude", "latitude"), "declarations")
     as_of = editions_in_force(declared, numbered_editions)
     findings = ("edition", "in_registry", "same_area", "distance_m", "registered_places")
-    verified = with_verification(with_sharing(declared), registry_licences, as_of)
-    return verified.select(*_DECLARED, *findings, *SHARING)
+    has_number = F.col("licence_number").isNotNull()
+    numbered = declared.where(has_number)
+    shared = with_sharing(numbered, like=numbered)
+    verified = with_verification(shared, registry_licences, as_of, like=numbered)
+    unnumbered = (
+        declared.where(~has_number)
+        .join(F.broadcast(as_of), "snapshot_date", "left")
+        .withColumns(dict.fromkeys(SHARING, F.lit(0).cast("bigint")))
+    )
+    checks = verified.unionByName(unnumbered, allowMissingColumns=True)
+    return checks.select(*_DECLARED, *findings, *SHARING)
 
 
 def is_impossible_number(rules: Rules) -> Column:

@@ -66,6 +66,7 @@ def with_lookup(
     spread_by: str,
     size: Size | None = None,
     usually_few: bool = False,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join `lookup`, which must be unique on `keys`, without overloading any task.
 
@@ -75,6 +76,10 @@ def with_lookup(
 
     `size` is an upper bound on the lookup's. Without one, the lookup is computed now, stored and
     measured. One that has `usually_few` rows is only stored if it turns out to have more.
+
+    To find their hot keys, `rows` are set aside with all their columns. That is spared by
+    `keyed_like`, a table that is cheap to read and has each key about as often. Spark then computes
+    only the columns that are used later, and null is dealt out like any other hot key.
     """
     spark = rows.sparkSession
     if usually_few and len(few := lookup.take(FEW_ROWS + 1)) <= FEW_ROWS:
@@ -84,10 +89,13 @@ def with_lookup(
         size = Size.of(lookup)
     if size.fits_broadcast(spark):
         return rows.join(F.broadcast(lookup), list(keys), "left")
+    if keyed_like is not None:
+        return _salted_join(rows, lookup, keys, spread_by, keyed_like)
 
     rows = materialize(rows, "probes")
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    joined = _salted_join(rows.where(has_key), lookup, keys, spread_by)
+    keyed = rows.where(has_key)
+    joined = _salted_join(keyed, lookup, keys, spread_by, keyed)
     return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
 
 
@@ -126,10 +134,11 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame
 ) -> DataFrame:
-    rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
-    hot = F.broadcast(materialize(_hot_keys(rows), "hot-keys"))
+    key = F.xxhash64(*keys)
+    rows, lookup, like = (table.withColumn("_key", key) for table in (rows, lookup, like))
+    hot = F.broadcast(materialize(_hot_keys(like), "hot-keys"))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.join(hot, "_key", "left").withColumn(

@@ -177,10 +177,20 @@ def shared_views(settings: Settings) -> list[Table]:
             partial(licences.with_declaration, city=settings.city),
             inputs=("listing_facts",),
         ),
-        Table("declarations_with_sharing", licences.with_sharing, ("declarations",)),
+        # With their repeated rows, these tell without a shuffle which numbers are common.
+        Table(
+            "staged_declarations",
+            partial(licences.with_declaration, city=settings.city),
+            inputs=("stage_listings",),
+        ),
+        Table(
+            "declarations_with_sharing",
+            licences.with_sharing,
+            inputs=("declarations", "staged_declarations"),
+        ),
         Table(
             "verified_facts",
             licences.with_verification,
-            inputs=("declarations", "registry_licences", "editions_in_force"),
+            inputs=("declarations", "registry_licences", "editions_in_force", "staged_declarations"),
         ),
     ]

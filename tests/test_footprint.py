@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from letwatch.operators import timeline
 from letwatch.plans.incremental import extend_licence_checks
+from letwatch.operators.lookups import BROADCAST_ROWS_SETTING
 from letwatch.plans.ingest import create_raw_tables
 from letwatch.queries import warehouse
+from letwatch.queries.catalog import all_queries
 from letwatch.sinks.store import TableStore
 from letwatch.sources import tables
 from tests.made_up import cube
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, session_settings, sql_result, write_tables
 
 
 @pytest.fixture
@@ -93,3 +95,15 @@ def test_raw_tables_are_copied_without_sorting_them(spark, odd_dir, store, plans
     assert not re.search("Sort|Exchange", plan)
     assert rows_of(store.read("listings")) == rows_of(source.read("listings"))
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", ["calendar_pickup"])
+def test_a_registry_too_large_to_broadcast_costs_no_unused_column(spark, odd_dir, plans_of, name):
+    def run() -> None:
+        assert_same_rows(all_queries()[name](spark, odd_dir), sql_result(name, odd_dir)[1])
+
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        scans = re.findall(r"ReadSchema: struct<(id:.*)>", "".join(plans_of(run)))
+    assert set(re.findall(r"(\w+):", ",".join(scans))) == set(
+        "id neighbourhood_cleansed minimum_nights license snapshot_date loaded_at".split()
+    )
