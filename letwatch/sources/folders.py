@@ -2,7 +2,7 @@
 
 Spark's own reader starts a task for every subfolder and gathers all names on the driver, and an
 archive has a subfolder for every download. Here the subfolders are dealt out to a few tasks, and
-the names stay a table.
+the names stay a table. Folders with few entries are left to Spark's reader.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ _BATCH_BYTES = 4 << 20
 _TASK_BYTES = 32 << 20
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 4 << 10
+# Spark lists up to this many subfolders without starting a task.
+_FEW_ENTRIES = 32
 
 
 class Folder:
@@ -56,7 +58,7 @@ class Folder:
         )
 
     def _scanned(self, pattern: str) -> DataFrame:
-        """The same rows from a store that only Spark's own readers can open."""
+        """The same rows by Spark's reader, which also opens the stores that Arrow cannot."""
         files = self._spark.read.load(
             self._path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
         )
@@ -81,7 +83,9 @@ def _is_named(pattern: str) -> Column:
     return F.substring_index("path", "/", -1).rlike(rf"(?s)\A{expression}\z")
 
 
-def _listing(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _listing(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All files beneath a folder, stored; None if the folder itself has only a few entries."""
+
     def children(batches: Batches) -> Batches:
         system, base = file_system(root)
         for _ in batches:
@@ -94,6 +98,9 @@ def _listing(spark: SparkSession, root: str, name: str) -> DataFrame:
             yield from _entries(_files_among(system, tops), base)
 
     tops = spark.range(1, numPartitions=1).mapInArrow(children, _ENTRIES).select("path")
+    tops = materialize(tops, "entries")
+    if tops.count() <= _FEW_ENTRIES:
+        return None
     dealt = tops.repartition(spark.sparkContext.defaultParallelism, "path")
     return materialize(dealt.mapInArrow(descendants, _ENTRIES), "listing")
 

@@ -123,6 +123,7 @@ def test_tasks_find_the_same_files_as_sparks_own_reader(spark, tmp_path, monkeyp
         file.write_text(name)
     (tmp_path / "rent/empty.json").touch()
 
+    monkeypatch.setattr(folders, "_FEW_ENTRIES", 0)
     found = rows_of(folders.Folder(spark, str(tmp_path), "rent").files("*.json"))
     assert [path for path, *_ in found] == sorted(f"rent/{name}" for name in shown)
     monkeypatch.setattr(folders, "_is_open", lambda root: False)
