@@ -10,8 +10,8 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from letwatch.operators import timeline
-from letwatch.plans.incremental import extend_licence_checks
 from letwatch.operators.lookups import BROADCAST_ROWS_SETTING
+from letwatch.plans.incremental import extend_licence_checks
 from letwatch.plans.ingest import create_raw_tables
 from letwatch.queries import warehouse
 from letwatch.queries.catalog import all_queries
@@ -97,7 +97,7 @@ def test_raw_tables_are_copied_without_sorting_them(spark, odd_dir, store, plans
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("name", ["calendar_pickup"])
+@pytest.mark.parametrize("name", ["calendar_pickup", "category_mix"])
 def test_a_registry_too_large_to_broadcast_costs_no_unused_column(spark, odd_dir, plans_of, name):
     def run() -> None:
         assert_same_rows(all_queries()[name](spark, odd_dir), sql_result(name, odd_dir)[1])
