@@ -6,17 +6,20 @@ No head is hot in training, or it would be in the trunk.
 
 A token travels as a *gram*: its word, and then the words before it from the newest to the oldest.
 The grams of a corpus are larger than its text, so the shards take turns, one *wave* at a time.
+Unpacked they are larger still, so a task takes the heads of its shard one *piece* at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from letwatch.llm.batches import bounds_of, list_array, places_in, runs, values_of
+from letwatch.llm.batches import bounds_of, list_array, runs, values_of
+from letwatch.llm.keys import SortedHashes, in_order, kinds_of, paired
 from letwatch.llm.suffix_tree import (
     END_HASH,
     MIN_COUNT,
@@ -32,6 +35,7 @@ type Columns = dict[str, np.ndarray]
 
 CODED_WORDS = (1 << 16) - 1
 GROWN = "branch bigint, escapes binary, entries binary, stems array<int>, worths array<double>"
+_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -52,32 +56,22 @@ class Wave:
 def packed(columns: Columns) -> bytes:
     """Columns of any lengths as one compressed parcel."""
     lists = {name: list_array(column, [0, len(column)]) for name, column in columns.items()}
-    batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    return _parcel(pa.record_batch(lists))
 
 
 def unpacked(parcels: pa.ChunkedArray) -> Columns:
     """The columns of one or more parcels, end to end."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    table = pa.concat_tables(
-        pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for parcel in parcels
-    )
-    return {name: values_of(table[name])[0] for name in table.column_names}
+    return _end_to_end(_opened(parcels))
 
 
 def parcelled(keys: Columns, columns: Columns) -> pa.Table:
     """One row for each value of the `keys`, with a `parcel` of its items in their given order."""
-    order = np.lexsort(list(keys.values()))
-    bounds = runs(*(key[order] for key in keys.values()))
-    parcels = [
-        packed({name: column[order[first:end]] for name, column in columns.items()})
-        for first, end in pairwise(bounds)
-    ]
+    spans = [key.max(initial=0) + 1 for key in keys.values()]
+    order, ordered = in_order(np.ravel_multi_index(tuple(keys.values()), spans))
+    bounds = runs(ordered)
+    lists = pa.record_batch({n: list_array(each[order], bounds) for n, each in columns.items()})
     firsts = {name: key[order[bounds[:-1]]] for name, key in keys.items()}
-    return pa.table({**firsts, "parcel": pa.array(parcels, pa.binary())})
+    return pa.table({**firsts, "parcel": _parcels(lists, rows=1)})
 
 
 @dataclass(frozen=True)
@@ -109,37 +103,41 @@ class Branching:
         Each gram brings its stem, and the `items` of its text.
         """
         stems, heads = self._forks(tokens)
-        shards = (heads >> np.uint64(32)).view(np.int64) * self.shards >> 32
-        sent = np.flatnonzero(wave.has(np.arange(self.shards))[shards] & (heads != ROOT_HASH))
+        pieces = (heads >> np.uint64(32)).view(np.int64) * (self.shards * _PIECES) >> 32
+        in_wave = wave.has(np.arange(self.shards * _PIECES) // _PIECES)
+        sent = np.flatnonzero(in_wave[pieces] & (heads != ROOT_HASH))
         sent = sent[self.trunk.retained[stems[sent]]]
-        # In this order the heads compress well, and those of a shard lie together.
-        sent = sent[np.argsort(heads[sent])]
-        backs, shards = np.arange(self.max_depth + 1), shards[sent]
-        codes = tokens.codes.take(sent[:, None] - backs, mode="clip")
-        codes[tokens.places[sent, None] < backs] = len(tokens.hashes) - 1
-        short = (places_in(tokens.hashes, self.coded_words) + 1).astype(np.uint16)
-
-        def parcel(first: int, end: int) -> bytes:
-            at, grams = sent[first:end], codes[first:end]
-            columns = {name: values[tokens.rows[at]] for name, values in items.items()}
-            parts = {"newest": grams[:, 1], "others": np.delete(grams, 1, axis=1).ravel()}
-            for name, words in parts.items():
-                coded = short[words]
-                columns[f"{name}_low"] = coded.astype(np.uint8)
-                columns[f"{name}_high"] = (coded >> 8).astype(np.uint8)
-                columns[f"{name}_rare"] = tokens.hashes[words[coded == 0]]
-            return packed(columns | {"stem": stems[at]})
-
-        bounds = runs(shards)
-        parcels = pa.array([parcel(*each) for each in pairwise(bounds)], pa.binary())
-        return pa.table({"branch": shards[bounds[:-1]], "parcel": parcels})
+        # In this order the heads compress well, and those of a piece or a shard lie together.
+        sent = sent[in_order(heads[sent])[0]]
+        pieces = pieces[sent]
+        shards = pieces[runs(pieces // _PIECES)[:-1]] // _PIECES
+        listed = (shards[:, None] * _PIECES + np.arange(_PIECES)).ravel()
+        bounds = np.append(np.searchsorted(pieces, listed), len(sent))
+
+        columns = {name: values[tokens.rows[sent]] for name, values in items.items()}
+        columns["stem"] = stems[sent]
+        lists = {name: list_array(column, bounds) for name, column in columns.items()}
+        short = (SortedHashes.of(self.coded_words).places_of(tokens.hashes) + 1).astype(np.uint16)
+        end_before = sent - tokens.places[sent] - 1
+        for back in range(self.max_depth + 1):
+            at = np.maximum(sent - back, end_before)
+            rare = np.flatnonzero((coded := short[at]) == 0)
+            lists[f"low{back}"] = list_array(coded.astype(np.uint8), bounds)
+            lists[f"high{back}"] = list_array((coded >> 8).astype(np.uint8), bounds)
+            lists[f"rare{back}"] = list_array(tokens.hashes[at[rare]], rare.searchsorted(bounds))
+        return pa.table({"branch": shards, "parcel": _parcels(pa.record_batch(lists), _PIECES)})
 
     def needs(self, bundles: pa.Table) -> Columns:
         """The distinct pairs of `stem` and `word` whose probabilities a shard builds on."""
-        grams, stems, _ = self._grams(bundles)
-        _, examples = _kinds(extended(self.trunk.hashes[stems], grams[0]))
-        examples = examples[np.lexsort((stems[examples], grams[0][examples]))]
-        return {"stem": stems[examples], "word": grams[0][examples]}
+
+        def distinct(words: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order, ordered = in_order(paired(words, stems))
+            examples = order[runs(ordered)[:-1]]
+            return words[examples], stems[examples]
+
+        pieces = [distinct(self._words(piece, 0), piece["stem"]) for piece in _pieces(bundles)]
+        words, stems = distinct(*map(np.concatenate, zip(*pieces)))
+        return {"stem": stems, "word": words}
 
     def grown(self, bundles: pa.Table, answers: pa.Table, min_divergence: float) -> pa.Table:
         """One row with a shard's retained contexts, and the `worths` they add to their `stems`.
@@ -148,29 +146,19 @@ class Branching:
         for all words that were not seen after it. `entries` has the counts of the other words and
         their probabilities in the trunk, which take far less room than a hash and a ratio each.
         """
-        (grams, stems, _), answers = self._grams(bundles), unpacked(answers["parcel"])
-        answered = places_in(extended(self.trunk.hashes[stems], grams[0]), answers["key"])
-        answers["word"] = np.empty_like(answers["key"])
-        answers["word"][answered] = grams[0]
-        levels = self._levels(grams, stems, answers, answered)
-        for level, above in pairwise(reversed(levels)):
-            adds = (level.parents >= 0) & (level.worths > min_divergence)
-            np.add.at(above.worths, level.parents[adds], level.worths[adds] - min_divergence)
-
-        worths, retained = np.zeros(len(self.trunk)), np.empty(0, bool)
-        kept, earlier = [], 0
-        for level in levels:
-            # The parent -1, of a head, reads the appended value.
-            retained = (level.worths > min_divergence) & np.append(retained, True)[level.parents]
-            heads, seen = retained & (level.parents < 0), np.flatnonzero(retained[level.owners])
-            np.add.at(worths, level.stems[heads], level.worths[heads] - min_divergence)
-            numbers = earlier + np.cumsum(retained) - 1
-            entries = (numbers[level.owners[seen]], level.answers[seen], level.counts[seen])
-            kept.append((level.hashes[retained], level.escapes[retained], *entries))
-            earlier += np.count_nonzero(retained)
-        hashes, escapes, *entries = map(np.concatenate, zip(*kept))
+        answers = unpacked(answers["parcel"])
+        asked, answers["word"] = SortedHashes.of(answers["key"]), np.empty_like(answers["key"])
+        worths, pieces = np.zeros(len(self.trunk)), []
+        for piece in _pieces(bundles):
+            grams, stems = self._grams(piece), piece["stem"]
+            answered = asked.places_of(paired(grams[0], stems))
+            answers["word"][answered] = grams[0]
+            levels = self._levels(grams, stems, answers, answered)
+            pieces.append(_retained(levels, min_divergence, worths))
+        hashes, escapes, *entries = map(np.concatenate, zip(*pieces))
+        sizes = np.array([len(contexts) for contexts, *_ in pieces])
         parcels = {
-            "escapes": [packed({"key": hashes, "ratio": escapes})],
+            "escapes": [packed({"key": hashes, "ratio": escapes, "piece_size": sizes})],
             "entries": [_packed_entries(*entries, answers)],
         }
         stems = np.flatnonzero(worths).astype(np.int32)
@@ -179,21 +167,36 @@ class Branching:
 
     def gains(self, bundles: pa.Table, grown: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Documents, and how much more their tokens score in this shard than under their stems."""
-        grams, stems, items = self._grams(bundles)
-        escapes, seen = unpacked(grown["escapes"]), _unpacked_entries(grown["entries"])
+        escapes, stored = unpacked(grown["escapes"]), _unpacked_entries(grown["entries"])
+        context_bounds, entry_bounds = map(bounds_of, (escapes["piece_size"], stored["followers"]))
+        sums = []
+        for piece, (first, end) in zip(_pieces(bundles), pairwise(context_bounds)):
+            entries = slice(entry_bounds[first], entry_bounds[end])
+            seen = {
+                "owner": np.repeat(np.arange(end - first), stored["followers"][first:end]),
+                "count": stored["count"][entries].astype(np.int64),
+                **{name: stored[name][stored["answer"][entries]] for name in ("word", "whole")},
+            }
+            own = {name: escapes[name][first:end] for name in ("key", "ratio")}
+            sums.append(_by_document(piece["doc_id"], self._token_gains(piece, own, seen)))
+        return _by_document(*map(np.concatenate, zip(*sums)))
+
+    def _token_gains(self, piece: Columns, escapes: Columns, seen: Columns) -> np.ndarray:
+        """Each token's gain, given the contexts of its piece and the words `seen` after them."""
+        grams, stems, states = self._grams(piece), piece["stem"], SortedHashes.of(escapes["key"])
         at, hashes = np.arange(len(stems)), np.full(len(stems), ROOT_HASH, np.uint64)
         stem_depths, retained = self.trunk.depths[stems], []
         for depth, oldest in enumerate(grams[1:], 1):
             hashes = extended(hashes, oldest := oldest[at])
-            found = places_in(hashes, escapes["key"])
+            found = states.places_of(hashes)
             retained.append((at[found >= 0], found[found >= 0]))
             # No context is retained without its parent.
             goes_on = ((found >= 0) | (stem_depths[at] >= depth)) & (oldest != END_HASH)
             at, hashes = at[goes_on], hashes[goes_on]
 
         positions, contexts = map(np.concatenate, zip(*retained))
-        keys = extended(escapes["key"][seen["owner"]], seen["word"])
-        entries = places_in(extended(escapes["key"][contexts], grams[0][positions]), keys)
+        keys = SortedHashes.of(extended(escapes["key"][seen["owner"]], seen["word"]))
+        entries = keys.places_of(extended(escapes["key"][contexts], grams[0][positions]))
         smoothing = _smoothing(seen["owner"], seen["count"])
         ratios, so_far = escapes["ratio"][contexts], np.ones(len(stems))
         for first, end in pairwise(bounds_of([len(at) for at, _ in retained])):
@@ -203,33 +206,27 @@ class Branching:
             ratio = smoothing.interpolated(contexts[known], seen["count"][entry], above) / above
             ratios[known] = np.log10(ratio)
             so_far[at] *= ratio
-        documents, examples = _kinds(doc_ids := items["doc_id"][positions])
-        return doc_ids[examples], np.bincount(documents, ratios).astype(np.float64)
-
-    def _grams(self, bundles: pa.Table) -> tuple[list[np.ndarray], np.ndarray, Columns]:
-        """The hashes of the grams' words, their stems, and their items."""
-        columns, hashes = unpacked(bundles["parcel"]), np.append(np.uint64(0), self.coded_words)
+        return np.bincount(positions, ratios, minlength=len(stems))
 
-        def words(name: str) -> np.ndarray:
-            coded = columns.pop(f"{name}_high").astype(np.uint16) << 8 | columns.pop(f"{name}_low")
-            found = hashes[coded]
-            found[np.flatnonzero(coded == 0)] = columns.pop(f"{name}_rare")
-            return found
+    def _grams(self, piece: Columns) -> list[np.ndarray]:
+        return [self._words(piece, back) for back in range(self.max_depth + 1)]
 
-        word, *older = words("others").reshape(-1, self.max_depth).T
-        return [word, words("newest"), *older], columns.pop("stem"), columns
+    def _words(self, piece: Columns, back: int) -> np.ndarray:
+        """The hash of the word that stands `back` places before each token."""
+        coded = piece[f"high{back}"].astype(np.uint16) << 8 | piece[f"low{back}"]
+        found = np.append(np.uint64(0), self.coded_words).take(coded)
+        found[np.flatnonzero(coded == 0)] = piece[f"rare{back}"]
+        return found
 
     def _forks(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's stem, and the hash of its head; that of the root if it ends in the trunk."""
-        stems = np.full(len(tokens.codes), ROOT, np.int32)
+        stems = np.full(len(tokens.hashes), ROOT, np.int32)
         heads = np.full(len(stems), ROOT_HASH, np.uint64)
         if not self.max_depth:
             return stems, heads
-        # Contexts of one word are looked up once per distinct word.
-        of_words = extended(np.full_like(tokens.hashes, ROOT_HASH), tokens.hashes)
-        before = np.roll(tokens.codes, 1)
-        heads, found = of_words[before], places_in(of_words, self.trunk.hashes)[before]
-        positions = np.arange(len(stems))
+        trunk = SortedHashes.of(self.trunk.hashes)
+        heads = extended(heads, np.roll(tokens.hashes, 1))
+        positions, found = np.arange(len(stems)), trunk.places_of(heads)
         for depth in range(1, self.max_depth + 1):
             in_trunk = np.flatnonzero(found >= 0)
             positions = positions[in_trunk]
@@ -237,7 +234,7 @@ class Branching:
             stems[positions], heads[positions] = found[in_trunk], ROOT_HASH
             if depth < self.max_depth:
                 reaches, contexts = tokens.deepened(positions, contexts, depth + 1)
-                positions, found = positions[reaches], places_in(contexts, self.trunk.hashes)
+                positions, found = positions[reaches], trunk.places_of(contexts)
                 heads[positions] = contexts
         return stems, heads
 
@@ -250,14 +247,14 @@ class Branching:
         going, suffixes = np.arange(len(stems)), np.full(len(stems), ROOT_HASH, np.uint64)
         for depth, oldest in enumerate(grams[1:], 1):
             suffixes = extended(suffixes, oldest := oldest[going])
-            kinds, examples = _kinds(suffixes)
+            kinds, examples = kinds_of(suffixes)
             in_trunk = stem_depths[going[examples]] >= depth
             repeated = (np.bincount(kinds) >= MIN_COUNT) & ~in_trunk
             chosen = np.flatnonzero(repeated[kinds])
             at, hashes = going[chosen], suffixes[chosen]
             contexts, examples = (np.cumsum(repeated) - 1)[kinds[chosen]], examples[repeated]
 
-            entries, firsts = _kinds(extended(hashes, grams[0][at]))
+            entries, firsts = kinds_of(extended(hashes, grams[0][at]))
             owners, counts = contexts[firsts], np.bincount(entries)
             smoothing = _smoothing(owners, counts)
             above, above_left_out = whole[at[firsts]], left_out[at[firsts]]
@@ -282,39 +279,95 @@ class Branching:
         return levels
 
 
+def _parcel(lists: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, lists.schema, options=options) as writer:
+        writer.write_batch(lists)
+    return sink.getvalue().to_pybytes()
+
+
+def _parcels(lists: pa.RecordBatch, rows: int) -> pa.Array:
+    """A parcel for every so many `rows`."""
+    firsts = range(0, len(lists), rows)
+    return pa.array([_parcel(lists.slice(first, rows)) for first in firsts], pa.binary())
+
+
+def _opened(parcels: pa.ChunkedArray) -> list[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    readers = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in parcels)
+    return [reader.read_next_batch() for reader in readers]
+
+
+def _end_to_end(lists: list[pa.RecordBatch]) -> Columns:
+    joined = pa.concat_batches(lists)
+    return {name: values_of(joined[name])[0] for name in joined.column_names}
+
+
+def _pieces(bundles: pa.Table) -> Iterator[Columns]:
+    """The grams of a shard, piece by piece. Each of its parcels has a row for every piece."""
+    parcels = _opened(bundles["parcel"])
+    for piece in range(_PIECES):
+        yield _end_to_end([parcel.slice(piece, 1) for parcel in parcels])
+
+
+def _retained(levels: list[_Level], min_divergence: float, worths: np.ndarray) -> tuple:
+    """Prune the `levels`, and add what their heads are worth to the `worths` of their stems.
+
+    Gives the retained contexts' hashes, escapes and numbers of followers, and then, context by
+    context, the answers and counts of those followers.
+    """
+    for level, above in pairwise(reversed(levels)):
+        adds = (level.parents >= 0) & (level.worths > min_divergence)
+        np.add.at(above.worths, level.parents[adds], level.worths[adds] - min_divergence)
+
+    retained, kept, earlier = np.empty(0, bool), [], 0
+    for level in levels:
+        # The parent -1, of a head, reads the appended value.
+        retained = (level.worths > min_divergence) & np.append(retained, True)[level.parents]
+        heads, seen = retained & (level.parents < 0), np.flatnonzero(retained[level.owners])
+        np.add.at(worths, level.stems[heads], level.worths[heads] - min_divergence)
+        numbers = earlier + np.cumsum(retained) - 1
+        entries = (numbers[level.owners[seen]], level.answers[seen], level.counts[seen])
+        kept.append((level.hashes[retained], level.escapes[retained], *entries))
+        earlier += np.count_nonzero(retained)
+    hashes, escapes, contexts, answered, counts = map(np.concatenate, zip(*kept))
+    order, _ = in_order(contexts * (answered.max(initial=0) + 1) + answered)
+    return hashes, escapes, np.bincount(contexts), _narrow(answered[order]), _narrow(counts[order])
+
+
 def _smoothing(contexts: np.ndarray, counts: np.ndarray) -> Smoothing:
     tallies = (counts, None, counts == 1, counts == 2)
     return Smoothing.of(*(np.bincount(contexts, each) for each in tallies))
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _packed_entries(
-    contexts: np.ndarray, answered: np.ndarray, counts: np.ndarray, answers: Columns
+    followers: np.ndarray, answered: np.ndarray, counts: np.ndarray, answers: Columns
 ) -> bytes:
     """Entries by context. Each names its answer by the step from that of the entry before."""
     used = np.bincount(answered, minlength=len(answers["word"])) > 0
     answered, size = (np.cumsum(used) - 1)[answered], np.count_nonzero(used)
-    order = np.argsort(contexts * size + answered)
-    high, low = np.divmod(np.diff(answered[order], prepend=0) % size, 256)
-    numbers = {"followers": np.bincount(contexts), "high": high, "low": low, "count": counts[order]}
-    narrow = {name: n.astype(np.min_scalar_type(n.max(initial=0))) for name, n in numbers.items()}
+    high, low = np.divmod(np.diff(answered, prepend=0) % size, 256)
+    numbers = {"followers": followers, "high": high, "low": low, "count": counts}
+    narrow = {name: _narrow(each) for name, each in numbers.items()}
     return packed(narrow | {name: answers[name][used] for name in ("word", "whole")})
 
 
 def _unpacked_entries(parcel: pa.ChunkedArray) -> Columns:
-    """Each entry's `owner`, `word` and `count`, and the word's `whole` probability in the trunk."""
+    """Each context's number of `followers`, and each entry's `count` and `answer`.
+
+    An answer has a `word`, and that word's `whole` probability in the trunk.
+    """
     stored = unpacked(parcel)
-    steps = stored["high"].astype(np.int64) * 256 + stored["low"]
-    answered = np.cumsum(steps) % len(stored["word"])
-    return {
-        "owner": np.repeat(np.arange(len(stored["followers"])), stored["followers"]),
-        "count": stored["count"].astype(np.int64),
-        **{name: stored[name][answered] for name in ("word", "whole")},
-    }
-
-
-def _kinds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's number among the distinct ones, and a position at which each of those stands."""
-    coded = pa.array(values).dictionary_encode()
-    kinds, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    examples[kinds] = np.arange(len(kinds))
-    return kinds, examples
+    steps = stored.pop("high").astype(np.int64) * 256 + stored.pop("low")
+    return stored | {"answer": _narrow(np.cumsum(steps) % len(stored["word"]))}
+
+
+def _by_document(doc_ids: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # No two ids are mixed into the same key.
+    documents, examples = kinds_of(extended(doc_ids.view(np.uint64), np.uint64(0)))
+    return doc_ids[examples], np.bincount(documents, gains).astype(np.float64)

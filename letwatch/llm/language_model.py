@@ -40,6 +40,7 @@ from letwatch.llm.batches import (
     values_of,
 )
 from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, Wave, parcelled, unpacked
+from letwatch.llm.keys import SortedHashes, in_order, kinds_of, paired
 from letwatch.llm.suffix_tree import (
     MIN_COUNT,
     ROOT,
@@ -111,7 +112,9 @@ class _Routes:
         return rows.join(F.broadcast(hot), "shard", "left").fillna({"salts": self.usual_salts})
 
     def salts_of(self, shards: np.ndarray) -> np.ndarray:
-        return np.append(self.hot_salts, self.usual_salts)[places_in(shards, self.hot_shards)]
+        salts = np.full(self.shards, self.usual_salts)
+        salts[self.hot_shards] = self.hot_salts
+        return salts[shards]
 
     def dealt_out(self, rows: DataFrame) -> DataFrame:
         """Each row once for every `salt` of its shard."""
@@ -121,13 +124,12 @@ class _Routes:
     def address(self, tokens: Tokens, doc_ids: np.ndarray) -> tuple[np.ndarray, dict]:
         """Each token's place in a list of shards, salts and words, and that list, by route."""
         shards = (tokens.hashes % np.uint64(self.shards)).astype(np.int64)
-        salt = _scattered(doc_ids)[tokens.rows] % self.salts_of(shards)[tokens.codes]
-        addresses = pa.array(salt << 32 | tokens.codes).dictionary_encode()
-        salt, codes = np.divmod(addresses.dictionary.to_numpy(), 1 << 32)
-        order = np.lexsort((salt, shards[codes]))
-        listed = {"shard": shards[codes], "salt": salt, "words": tokens.hashes[codes].view("int64")}
-        places = np.argsort(order)[addresses.indices.to_numpy()]
-        return places, {name: column[order] for name, column in listed.items()}
+        salt = _scattered(doc_ids)[tokens.rows] % self.salts_of(shards)
+        addresses, examples = kinds_of(paired(tokens.hashes, salt))
+        order, _ = in_order(shards[examples] * self.most_salts + salt[examples])
+        listed = {"shard": shards, "salt": salt, "words": tokens.hashes.view(np.int64)}
+        places = in_order(order)[0][addresses]
+        return places, {name: column[examples[order]] for name, column in listed.items()}
 
 
 @dataclass(frozen=True)
@@ -319,10 +321,10 @@ def _branches(
         if not len(questions):
             return parcelled({"branch": np.empty(0, np.int64)}, {})
         asked, counted = unpacked(questions["parcel"]), _summed(bundles, trunk)
-        places = places_in(asked["word"].view(np.int64), counted.words)
+        places = SortedHashes.of(counted.words).places_of(asked["word"])
         entries = counted.entries(places, asked["stem"])
         answers = {
-            "key": extended(trunk.hashes[asked["stem"]], asked["word"]),
+            "key": paired(asked["word"], asked["stem"]),
             "whole": smoothing.probabilities(counted)[entries],
             "left_out": smoothing.probabilities(counted, leave_out=1)[entries],
         }
@@ -394,17 +396,16 @@ def _common_contexts(batches: Batches, max_depth: int, share: float) -> Batches:
         for depth in range(1, max_depth + 1):
             reaches, contexts = tokens.deepened(positions, parents, depth)
             positions, parents = positions[reaches], parents[reaches]
-            kinds = pa.array(contexts).dictionary_encode().indices.to_numpy()
+            kinds, examples = kinds_of(contexts)
             counts = np.bincount(kinds)
-            is_common = counts >= share * len(tokens.codes)
-            examples = np.empty(len(counts), np.int64)
-            examples[kinds] = np.arange(len(kinds))
+            is_common = counts >= share * len(tokens.hashes)
             examples = examples[is_common]
-            oldest = tokens.hashes[tokens.codes[positions[examples] - depth]]
+            oldest = tokens.hashes[positions[examples] - depth]
             hashes = (h.view(np.int64) for h in (contexts[examples], parents[examples], oldest))
             depths = np.full(len(examples), depth)
             yield pa.record_batch([depths, *hashes, counts[is_common]], names=names)
-            positions, parents = positions[is_common[kinds]], contexts[is_common[kinds]]
+            common = np.flatnonzero(is_common[kinds])
+            positions, parents = positions[common], contexts[common]
 
 
 def _bundles(listed: dict, places: np.ndarray, **items: np.ndarray) -> dict:
@@ -444,13 +445,13 @@ def _bundle_tokens(batches: Batches, tree: SuffixTree, routes: _Routes) -> Batch
         places, states = np.divmod(keys >> _SLOT_BITS, len(tree))
         bundle = owners(runs(listed["shard"], listed["salt"]))[places]
         rows = keys % (1 << _SLOT_BITS)
-        present, slots = np.unique(bundle * len(batch) + rows, return_inverse=True)
-        bounds = runs(present // len(batch))
+        slots, present = kinds_of(bundle * len(batch) + rows)
+        bounds = runs(bundle[present])
         items = {
             "contexts": states.astype(np.int32),
             "slots": (slots - bounds[bundle]).astype(np.int16),
         }
-        listed_ids = list_array(doc_ids[present % len(batch)], bounds)
+        listed_ids = list_array(doc_ids[rows[present]], bounds)
         yield pa.record_batch(_bundles(listed, places, **items) | {"doc_ids": listed_ids})
 
 
@@ -459,17 +460,16 @@ def _summed(bundles: pa.Table | pa.RecordBatch, tree: SuffixTree) -> Counts:
     words, sizes, contexts, counts = (
         values_of(bundles[name])[0] for name in ("words", "sizes", "contexts", "counts")
     )
-    words, places = np.unique(words, return_inverse=True)
-    keys = np.repeat(places, sizes) * len(tree) + contexts
-    order = np.argsort(keys, kind="stable")
-    firsts = runs(keys[order])[:-1]
-    return Counts(tree, words, keys[order[firsts]], np.add.reduceat(counts[order], firsts))
+    places, examples = kinds_of(words := words.view(np.uint64))
+    order, keys = in_order(np.repeat(places, sizes) * len(tree) + contexts)
+    firsts = runs(keys)[:-1]
+    return Counts(tree, words[examples], keys[firsts], np.add.reduceat(counts[order], firsts))
 
 
 def _merge(bundles: pa.Table, tree: SuffixTree) -> pa.Table:
     summed = _summed(bundles, tree)
     listed = {name: np.full(len(summed.words), bundles[name][0].as_py()) for name in _ROUTE}
-    listed["words"] = summed.words
+    listed["words"] = summed.words.view(np.int64)
     return pa.table(_count_bundles(listed, summed.keys, summed.counts, tree))
 
 
@@ -503,11 +503,11 @@ def _score_tokens(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> p
     logs = np.log10(np.append(smoothing.probabilities(counted), smoothing.unseen))
     escapes = np.log10(smoothing.escapes)
     chunks = runs(values_of(bundles["slots"])[1][:-1] // _TOKENS_AT_ONCE)
-    sums = []
+    known, sums = SortedHashes.of(counted.words), []
     for first, end in pairwise(chunks if len(bundles) else (0, 0)):
         chunk = bundles.slice(first, end - first)
         words, sizes, contexts = (values_of(chunk[n])[0] for n in ("words", "sizes", "contexts"))
-        places = np.repeat(places_in(words, counted.words), sizes)
+        places = np.repeat(known.places_of(words.view(np.uint64)), sizes)
 
         scores, waiting = np.zeros(len(places)), np.arange(len(places))
         while len(waiting):

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from letwatch.llm.batches import bounds_of, owners, places_in, ranges
-from letwatch.llm.words import Words, extended, hashes_of
+from letwatch.llm.batches import bounds_of, owners, ranges
+from letwatch.llm.keys import SortedHashes
+from letwatch.llm.words import extended, lowered_hashes
 
 ROOT = 0
 ROOT_HASH = 1
@@ -28,31 +29,25 @@ MIN_COUNT = 2
 class Tokens:
     """The words of a batch of texts with A to Z in lower case, and an end after each text."""
 
-    codes: np.ndarray
-    hashes: np.ndarray  # by code
+    hashes: np.ndarray
     rows: np.ndarray
     places: np.ndarray  # within the token's own text
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        words = Words.of(texts, lower=True)
-        (codes, distinct), sizes = words.coded(), words.counts + 1
-        return cls(
-            np.insert(codes, words.bounds[1:], len(distinct)),
-            np.append(hashes_of(distinct), END_HASH),
-            owners(bounds_of(sizes)),
-            ranges(0, sizes),
-        )
+        words, bounds = lowered_hashes(texts)
+        hashes, sizes = np.insert(words, bounds[1:], END_HASH), np.diff(bounds) + 1
+        return cls(hashes, owners(bounds_of(sizes)), ranges(0, sizes))
 
     def empty_contexts(self) -> tuple[np.ndarray, np.ndarray]:
         """All positions, and the hash of the root for each."""
-        return np.arange(len(self.codes)), np.full(len(self.codes), ROOT_HASH, np.uint64)
+        return np.arange(len(self.hashes)), np.full(len(self.hashes), ROOT_HASH, np.uint64)
 
     def deepened(self, positions: np.ndarray, contexts: np.ndarray, depth: int) -> tuple:
         """Which `positions` have a context of `depth`, and its hash, given those one shorter."""
         reaches = self.places[positions] >= depth - 1
         # Before a text's first token lies an end: that of the text before, or of the batch's last.
-        oldest = self.hashes[self.codes[positions[reaches] - depth]]
+        oldest = self.hashes[positions[reaches] - depth]
         return reaches, extended(contexts[reaches], oldest)
 
 
@@ -75,13 +70,14 @@ class SuffixTree:
         for depth in range(1, self.depths[-1] + 1):
             level = np.flatnonzero(self.retained & (self.depths == depth))
             reaches, contexts = tokens.deepened(positions, contexts, depth)
-            found = places_in(contexts, self.hashes[level])
-            positions, contexts = positions[reaches][found >= 0], contexts[found >= 0]
-            yield positions, level[found[found >= 0]]
+            found = SortedHashes.of(self.hashes[level]).places_of(contexts)
+            known = np.flatnonzero(found >= 0)
+            positions, contexts = positions[reaches][known], contexts[known]
+            yield positions, level[found[known]]
 
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each position, the longest retained suffix of what came before it."""
-        states = np.empty(len(tokens.codes), np.int32)
+        states = np.empty(len(tokens.hashes), np.int32)
         for positions, contexts in self.walk(tokens):
             states[positions] = contexts
         return states

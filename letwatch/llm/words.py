@@ -8,11 +8,16 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from letwatch.llm.batches import binary_array, bounds_of, bytes_of
+from letwatch.llm.batches import binary_array, bounds_of, bytes_of, translated
 
 SPACE = 0x20
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+# Turns A to Z into a to z, and all ASCII white space into spaces.
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+# Words are hashed together, a block of bytes at a time. The few longer ones are hashed one by one.
+_BLOCK_BYTES, _LONG_WORD_BYTES = 8, 64
+_BLOCK_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_BLOCK_BYTES + 1)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,29 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def lowered_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word with A to Z in lower case, and the texts' bounds among them."""
+    data, text_bounds = bytes_of(texts)
+    gaps = np.append(text_bounds, np.full(_BLOCK_BYTES, len(data)))
+    data = translated(np.insert(data, gaps, SPACE), _FOLDED)
+    edges = np.flatnonzero(np.diff(data != SPACE))
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    blocks = np.ndarray(len(data) - _BLOCK_BYTES + 1, "<u8", data, strides=(1,))
+
+    def with_block(so_far: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        block = blocks[starts] & _BLOCK_MASKS.take(sizes, mode="clip")
+        return extended(extended(so_far, block), sizes.view(np.uint64))
+
+    hashes = with_block(np.zeros(1, np.uint64), starts, sizes)
+    at = np.flatnonzero(sizes > _BLOCK_BYTES)
+    for done in range(_BLOCK_BYTES, _LONG_WORD_BYTES, _BLOCK_BYTES):
+        hashes[at] = with_block(hashes[at], starts[at] + done, sizes[at] - done)
+        at = at[sizes[at] > done + _BLOCK_BYTES]
+    long_words = (data[start : start + size] for start, size in zip(starts[at], sizes[at]))
+    hashes[at] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(at))
+    return hashes, np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+
+
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences that have each been given one more word."""
     mixed = sequences * _GOLDEN + words

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from letwatch.llm import language_model, queries
-from letwatch.llm.branches import unpacked
+from letwatch.llm.branches import Wave, unpacked
 from letwatch.llm.language_model import LanguageModel
 from letwatch.llm.suffix_tree import END_HASH, ROOT_HASH, Tokens
 from letwatch.llm.words import extended
@@ -199,3 +200,34 @@ def test_each_wave_frees_its_shuffle_files_before_the_next_begins(spark, monkeyp
     docs = documents(spark, [(n, patterned(draw)) for n in range(100)])
     assert LanguageModel.fit(docs, task_bytes=1_500).score(docs).count() == 100
     assert left_by == {"branches": [0, 0, 0], "sums": [0, 0, 0]}
+
+
+def test_a_task_unpacks_only_a_piece_of_its_shard_at_a_time(spark):
+    draw = Random(4)
+    phrases = [" ".join(f"w{draw.randrange(20_000)}" for _ in range(5)) for _ in range(4_000)]
+    texts = [" ".join(draw.choices(phrases, k=100)) for _ in range(800)]
+    model = LanguageModel.fit(documents(spark, list(enumerate(texts))))
+    grown, wave = model.branches.where("branch = 0").toArrow(), Wave(0, model.branching.shards)
+    sent = model.branching.bundles(Tokens.of(pa.array(texts)), wave, doc_id=np.arange(len(texts)))
+
+    tracemalloc.start()
+    try:
+        doc_ids, gains = model.branching.gains(sent, grown)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(doc_ids) == list(range(len(texts))) and all(gains > 0)
+    assert peak / len(unpacked(sent["parcel"])["stem"]) < 60
+
+
+def test_words_of_any_length_are_told_apart_by_each_of_their_bytes():
+    words = [
+        "a" * at + other + "a" * (size - at - 1)
+        for size in range(1, 75)
+        for at in range(size)
+        for other in "aAb\0é"
+    ]
+    texts = ["", " ".join(words), "\t\r\n", "\v\f".join(reversed(words))]
+    tokens = [token for text in texts for token in tokens_of(text)]
+    hashes = Tokens.of(pa.array(texts)).hashes.tolist()
+    assert len(set(zip(tokens, hashes, strict=True))) == len(set(tokens)) == len(set(hashes))
