@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,12 +105,7 @@ def with_verification(
     `as_of` is the result of `registry.editions_in_force`. It tells which editions have to be read,
     and how large they are. `like` has about the same numbers and is cheaper to read.
     """
-
-    def with_edition(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(as_of.drop("numbered_rows")), "snapshot_date", "left")
-
-    sizes = {row.edition: row.numbered_rows for row in as_of.collect() if row.edition}
-    licences = sum(sizes.values())
+    sizes = _edition_sizes(as_of)
     key = ["edition", "licence_number"]
     attributes = ("area_id", "longitude", "latitude", "places")
     in_force = registry_licences.where(F.col("edition").isin(*sizes)).select(
@@ -117,12 +114,12 @@ def with_verification(
         *(F.col(name).alias(f"registered_{name}") for name in attributes),
     )
     looked_up = with_lookup(
-        with_edition(declarations),
+        _with_edition(declarations, as_of),
         in_force,
         key,
         spread_by="listing_id",
-        size=Size(licences, licences * _LICENCE_BYTES),
-        keyed_like=None if like is None else with_edition(like),
+        size=_lookup_size(sizes),
+        keyed_like=None if like is None else _with_edition(like, as_of),
     )
 
     positions = ("longitude", "latitude", "registered_longitude", "registered_latitude")
@@ -134,6 +131,22 @@ def with_verification(
     return looked_up.withColumns(findings).drop("found")
 
 
+def verified_in_place(
+    declarations: DataFrame, registry_licences: DataFrame, as_of: DataFrame, like: DataFrame
+) -> DataFrame:
+    """`with_verification` for declarations that cost less to read twice than to shuffle.
+
+    If the registry is too large to broadcast, only the listings with a number are sent to meet it.
+    """
+    if _lookup_size(_edition_sizes(as_of)).fits_broadcast(declarations.sparkSession):
+        return with_verification(declarations, registry_licences, as_of, like)
+    has_number = F.col("licence_number").isNotNull()
+    numbered, like = declarations.where(has_number), like.where(has_number)
+    return with_verification(numbered, registry_licences, as_of, like).unionByName(
+        _with_edition(declarations.where(~has_number), as_of), allowMissingColumns=True
+    )
+
+
 def listing_licence_checks(
     declarations: DataFrame, registry_licences: DataFrame, numbered_editions: DataFrame
 ) -> DataFrame:
@@ -186,3 +199,16 @@ def licence_label(licence: Column) -> Column:
     parts = F.filter(F.split(licence, LINE_BREAK), lambda p: (p != "") & ~p.contains(CAPTION))
     label = text.html_escape(F.array_join(parts, " · ")).substr(1, LABEL_LENGTH)
     return F.when(licence != "", label).otherwise(text.NO_VALUE)
+
+
+def _with_edition(rows: DataFrame, as_of: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(as_of.drop("numbered_rows")), "snapshot_date", "left")
+
+
+def _edition_sizes(as_of: DataFrame) -> dict[date, int]:
+    return {row.edition: row.numbered_rows for row in as_of.collect() if row.edition}
+
+
+def _lookup_size(edition_sizes: dict[date, int]) -> Size:
+    licences = sum(edition_sizes.values())
+    return Size(licences, licences * _LICENCE_BYTES)

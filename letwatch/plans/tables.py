@@ -49,6 +49,8 @@ class Table:
     # The first column of the stored order, if `derive` only takes windows over it. One shuffle of
     # the input into ranges of that column then serves both the windows and the order.
     windowed_by: str | None = None
+    # A table with the same rows as this view. Once that is stored, it is read instead.
+    same_as: str | None = None
 
     @property
     def layout(self) -> Layout:
@@ -188,9 +190,26 @@ def shared_views(settings: Settings) -> list[Table]:
             licences.with_sharing,
             inputs=("declarations", "staged_declarations"),
         ),
+        # Verifying may shuffle the listings by licence, so these do not shuffle them by key before.
+        Table(
+            "facts_in_place",
+            listings.whole_listing_facts,
+            inputs=("stage_listings", "area_mapping"),
+            same_as=FACTS,
+        ),
+        Table(
+            "declarations_in_place",
+            partial(licences.with_declaration, city=settings.city),
+            inputs=("facts_in_place",),
+        ),
         Table(
             "verified_facts",
-            licences.with_verification,
-            inputs=("declarations", "registry_licences", "editions_in_force", "staged_declarations"),
+            licences.verified_in_place,
+            inputs=(
+                "declarations_in_place",
+                "registry_licences",
+                "editions_in_force",
+                "staged_declarations",
+            ),
         ),
     ]

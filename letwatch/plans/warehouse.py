@@ -49,6 +49,7 @@ class Warehouse:
         self._built = built
         self._filters = filters or {}
         self._frames: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
         self._computed_once: dict[str, Collection[str] | None] = {}
         # Deriving a table may run a job, which threads that want the same table should share.
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -87,6 +88,9 @@ class Warehouse:
         self._computed_once[view] = columns
 
     def __getitem__(self, name: str) -> DataFrame:
+        same = self._derivable[name].same_as if name in self._derivable else None
+        if same and (same in self._stored or self.is_built(same)):
+            return self[same]
         with self._locks[name]:
             if name not in self._frames:
                 derived = name in self._derivable and not self.is_built(name)
@@ -117,6 +121,7 @@ class Warehouse:
                 inputs = [rows.repartitionByRange(table.windowed_by) for rows in inputs]
             rows = (table.derive_whole or table.derive)(*inputs)
             self._frames[name] = target.replace(name, rows, table.layout, in_ranges=in_ranges)
+            self._stored.add(name)
             if name == LICENCE_CHECKS:
                 note_checks_current(target)
             return self._frames[name]
@@ -125,6 +130,7 @@ class Warehouse:
         """From now on read the table as `target` holds it."""
         with self._locks[name]:
             self._frames[name] = target.read(name)
+            self._stored.add(name)
 
     def report_rejects(self, name: str, target: TableStore) -> int:
         """Store the raw rows that staging table `name` cannot read, and log them as an error."""

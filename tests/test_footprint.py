@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyarrow import parquet
@@ -17,7 +18,7 @@ from letwatch.queries import warehouse
 from letwatch.queries.catalog import all_queries
 from letwatch.sinks.store import TableStore
 from letwatch.sources import tables
-from tests.made_up import cube
+from tests.made_up import SEPTEMBER, case_file, cube, listing
 from tests.support import assert_same_rows, rows_of, session_settings, sql_result, write_tables
 
 
@@ -107,3 +108,31 @@ def test_a_registry_too_large_to_broadcast_costs_no_unused_column(spark, odd_dir
     assert set(re.findall(r"(\w+):", ",".join(scans))) == set(
         "id neighbourhood_cleansed minimum_nights license snapshot_date loaded_at".split()
     )
+
+
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_unnumbered_listings_that_were_loaded_once_stay_in_place(spark, tmp_path, broadcast_rows):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # The licence texts are made up for the test. They are noise, so that no shuffle shrinks them.
+    draw, name = Random(1), "category_mix"
+    texts = [draw.randbytes(500).hex() for _ in range(2_000)] + ["HUTB-000001", "HUTB-000002"]
+    rows = [listing(n, license=text) for n, text in enumerate(texts)]
+    registry = [case_file("01-2020-1", SEPTEMBER, "HUTB-000001")]
+    folder = write_tables(tmp_path, listings=rows + rows[-3:], licence_registry=registry)
+
+    before = shuffled_bytes()
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        assert_same_rows(all_queries()[name](spark, folder), sql_result(name, folder)[1])
+    assert 0 < shuffled_bytes() - before < sum(map(len, texts)) / 10
+
+
+def test_a_stored_fact_is_verified_as_it_is_stored(spark, odd_dir, store):
+    raw = warehouse.Warehouse.from_raw(spark, odd_dir)
+    first, *later = timeline.distinct_dates(raw["stage_listings"])
+    raw.on_snapshots(first).store("listing_facts", store)
+    raw.use_stored("listing_facts", store)
+    assert later and timeline.distinct_dates(raw.categories()) == [first]
