@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from letwatch.llm.batches import bounds_of, list_array, runs, values_of
-from letwatch.llm.keys import SortedHashes, in_order, kinds_of, paired
+from letwatch.llm.batches import bounds_of, owners, ranges, runs
+from letwatch.llm.keys import SortedHashes, in_order, kinds_of, paired, parts_of, slotted
+from letwatch.llm.parcels import Columns, Lists, opened, packed, parcels_of, unpacked
 from letwatch.llm.suffix_tree import (
     END_HASH,
     MIN_COUNT,
@@ -31,11 +33,11 @@ from letwatch.llm.suffix_tree import (
 )
 from letwatch.llm.words import extended
 
-type Columns = dict[str, np.ndarray]
-
 CODED_WORDS = (1 << 16) - 1
 GROWN = "branch bigint, escapes binary, entries binary, stems array<int>, worths array<double>"
-_PIECES = 16
+_PIECES = 32
+# A word's code is looked up by so many leading bits of its hash.
+_CODE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -53,27 +55,6 @@ class Wave:
         return numbers % self.count == self.number
 
 
-def packed(columns: Columns) -> bytes:
-    """Columns of any lengths as one compressed parcel."""
-    lists = {name: list_array(column, [0, len(column)]) for name, column in columns.items()}
-    return _parcel(pa.record_batch(lists))
-
-
-def unpacked(parcels: pa.ChunkedArray) -> Columns:
-    """The columns of one or more parcels, end to end."""
-    return _end_to_end(_opened(parcels))
-
-
-def parcelled(keys: Columns, columns: Columns) -> pa.Table:
-    """One row for each value of the `keys`, with a `parcel` of its items in their given order."""
-    spans = [key.max(initial=0) + 1 for key in keys.values()]
-    order, ordered = in_order(np.ravel_multi_index(tuple(keys.values()), spans))
-    bounds = runs(ordered)
-    lists = pa.record_batch({n: list_array(each[order], bounds) for n, each in columns.items()})
-    firsts = {name: key[order[bounds[:-1]]] for name, key in keys.items()}
-    return pa.table({**firsts, "parcel": _parcels(lists, rows=1)})
-
-
 @dataclass(frozen=True)
 class _Level:
     """The contexts of one depth in a shard, and their entries: the words seen after each."""
@@ -82,8 +63,7 @@ class _Level:
     parents: np.ndarray  # in the level before; -1 for a head
     stems: np.ndarray
     worths: np.ndarray
-    escapes: np.ndarray
-    owners: np.ndarray
+    owners: np.ndarray  # entries are sorted by owner, and then by answer
     answers: np.ndarray  # the trunk's answer for the entry's stem and word
     counts: np.ndarray
 
@@ -93,39 +73,40 @@ class Branching:
     """How tokens reach their branches. A token's *stem* is its longest suffix in the `trunk`."""
 
     trunk: SuffixTree
-    max_depth: int
     shards: int
     coded_words: np.ndarray  # these travel in two bytes, all others as their hashes
 
-    def bundles(self, tokens: Tokens, wave: Wave, **items: np.ndarray) -> pa.Table:
+    def bundles(self, tokens: Tokens, wave: Wave, doc_id: np.ndarray | None = None) -> pa.Table:
         """Per `branch` shard of the `wave`, the grams of tokens that reach past a retained stem.
 
-        Each gram brings its stem, and the `items` of its text.
+        Each gram brings its stem. Given each text's `doc_id`, a parcel lists those of its own
+        grams once, and each gram also brings its `slot` in that list.
         """
-        stems, heads = self._forks(tokens)
-        pieces = (heads >> np.uint64(32)).view(np.int64) * (self.shards * _PIECES) >> 32
-        in_wave = wave.has(np.arange(self.shards * _PIECES) // _PIECES)
-        sent = np.flatnonzero(in_wave[pieces] & (heads != ROOT_HASH))
-        sent = sent[self.trunk.retained[stems[sent]]]
+        in_wave = wave.has(np.arange(self.shards))
+        parts = (self._sent(part, first, in_wave) for first, part in tokens.parts())
+        heads, sent, stems, grams = map(np.concatenate, zip(*parts))
         # In this order the heads compress well, and those of a piece or a shard lie together.
-        sent = sent[in_order(heads[sent])[0]]
-        pieces = pieces[sent]
+        order, heads = in_order(heads)
+        sent, stems, grams = sent.take(order), stems.take(order), grams.take(order, axis=0)
+        pieces = heads.astype(np.int64) * (self.shards * _PIECES) >> 32
         shards = pieces[runs(pieces // _PIECES)[:-1]] // _PIECES
         listed = (shards[:, None] * _PIECES + np.arange(_PIECES)).ravel()
         bounds = np.append(np.searchsorted(pieces, listed), len(sent))
 
-        columns = {name: values[tokens.rows[sent]] for name, values in items.items()}
-        columns["stem"] = stems[sent]
-        lists = {name: list_array(column, bounds) for name, column in columns.items()}
-        short = (SortedHashes.of(self.coded_words).places_of(tokens.hashes) + 1).astype(np.uint16)
-        end_before = sent - tokens.places[sent] - 1
-        for back in range(self.max_depth + 1):
-            at = np.maximum(sent - back, end_before)
-            rare = np.flatnonzero((coded := short[at]) == 0)
-            lists[f"low{back}"] = list_array(coded.astype(np.uint8), bounds)
-            lists[f"high{back}"] = list_array((coded >> 8).astype(np.uint8), bounds)
-            lists[f"rare{back}"] = list_array(tokens.hashes[at[rare]], rare.searchsorted(bounds))
-        return pa.table({"branch": shards, "parcel": _parcels(pa.record_batch(lists), _PIECES)})
+        lows, highs, rares, texts = {}, {}, {}, {}
+        for back, coded in enumerate(map(np.ascontiguousarray, grams.T)):
+            rare = np.flatnonzero(coded == 0)
+            hashes = tokens.hashes.take(sent.take(rare) - back, mode="wrap")
+            lows[f"low{back}"] = (coded.astype(np.uint8), bounds)
+            highs[f"high{back}"] = ((coded >> 8).astype(np.uint8), bounds)
+            rares[f"rare{back}"] = (hashes, rare.searchsorted(bounds))
+        if doc_id is not None:
+            slots, rows, row_bounds = slotted(tokens.rows().take(sent), bounds[::_PIECES])
+            texts["slot"] = (slots, bounds)
+            # The ids of a parcel stand in its last piece.
+            texts["doc_id"] = (doc_id[rows], row_bounds.repeat(_PIECES)[: len(bounds)])
+        lists = highs | lows | rares | texts | {"stem": (stems, bounds)}
+        return pa.table({"branch": shards, "parcel": parcels_of(lists, _PIECES)})
 
     def needs(self, bundles: pa.Table) -> Columns:
         """The distinct pairs of `stem` and `word` whose probabilities a shard builds on."""
@@ -135,30 +116,32 @@ class Branching:
             examples = order[runs(ordered)[:-1]]
             return words[examples], stems[examples]
 
-        pieces = [distinct(self._words(piece, 0), piece["stem"]) for piece in _pieces(bundles)]
+        shard = opened(bundles["parcel"])
+        shard = {name: shard[name] for name in ("stem", "low0", "high0", "rare0")}
+        pieces = [distinct(self._words(piece, 0), piece["stem"]) for piece in _pieces(shard)]
         words, stems = distinct(*map(np.concatenate, zip(*pieces)))
         return {"stem": stems, "word": words}
 
     def grown(self, bundles: pa.Table, answers: pa.Table, min_divergence: float) -> pa.Table:
         """One row with a shard's retained contexts, and the `worths` they add to their `stems`.
 
-        For a context, `escapes` has the log10 ratio of its probability to that under the parent,
-        for all words that were not seen after it. `entries` has the counts of the other words and
-        their probabilities in the trunk, which take far less room than a hash and a ratio each.
+        `escapes` lists the contexts, from which words that were not seen after them escape to their
+        parents. `entries` has the counts of the other words and their probabilities in the trunk,
+        which take far less room than a hash and a ratio each.
         """
         answers = unpacked(answers["parcel"])
         asked, answers["word"] = SortedHashes.of(answers["key"]), np.empty_like(answers["key"])
         worths, pieces = np.zeros(len(self.trunk)), []
-        for piece in _pieces(bundles):
-            grams, stems = self._grams(piece), piece["stem"]
-            answered = asked.places_of(paired(grams[0], stems))
+        for piece in _pieces(opened(bundles["parcel"])):
+            grams, stems = self._grams(piece), piece["stem"].astype(np.int64)
+            answered = asked.places_of(answer_keys(grams[0], stems)).astype(np.int64)
             answers["word"][answered] = grams[0]
             levels = self._levels(grams, stems, answers, answered)
             pieces.append(_retained(levels, min_divergence, worths))
-        hashes, escapes, *entries = map(np.concatenate, zip(*pieces))
+        hashes, *entries = map(np.concatenate, zip(*pieces))
         sizes = np.array([len(contexts) for contexts, *_ in pieces])
         parcels = {
-            "escapes": [packed({"key": hashes, "ratio": escapes, "piece_size": sizes})],
+            "escapes": [packed({"key": hashes, "piece_size": sizes})],
             "entries": [_packed_entries(*entries, answers)],
         }
         stems = np.flatnonzero(worths).astype(np.int32)
@@ -166,156 +149,174 @@ class Branching:
         return pa.table({"branch": bundles["branch"][:1], **parcels, **added})
 
     def gains(self, bundles: pa.Table, grown: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Documents, and how much more their tokens score in this shard than under their stems."""
+        """Each text's id, and how much more its tokens score in this shard than under stems."""
         escapes, stored = unpacked(grown["escapes"]), _unpacked_entries(grown["entries"])
         context_bounds, entry_bounds = map(bounds_of, (escapes["piece_size"], stored["followers"]))
-        sums = []
-        for piece, (first, end) in zip(_pieces(bundles), pairwise(context_bounds)):
+        shard = opened(bundles["parcel"])
+        doc_ids, id_bounds = shard.pop("doc_id")
+        sums = np.zeros(len(doc_ids))
+        for piece, (first, end) in zip(_pieces(shard), pairwise(context_bounds)):
             entries = slice(entry_bounds[first], entry_bounds[end])
+            answered = stored["answer"][entries].astype(np.int64)
             seen = {
                 "owner": np.repeat(np.arange(end - first), stored["followers"][first:end]),
                 "count": stored["count"][entries].astype(np.int64),
-                **{name: stored[name][stored["answer"][entries]] for name in ("word", "whole")},
+                **{name: stored[name].take(answered) for name in ("word", "whole")},
             }
-            own = {name: escapes[name][first:end] for name in ("key", "ratio")}
-            sums.append(_by_document(piece["doc_id"], self._token_gains(piece, own, seen)))
-        return _by_document(*map(np.concatenate, zip(*sums)))
-
-    def _token_gains(self, piece: Columns, escapes: Columns, seen: Columns) -> np.ndarray:
-        """Each token's gain, given the contexts of its piece and the words `seen` after them."""
-        grams, stems, states = self._grams(piece), piece["stem"], SortedHashes.of(escapes["key"])
-        at, hashes = np.arange(len(stems)), np.full(len(stems), ROOT_HASH, np.uint64)
-        stem_depths, retained = self.trunk.depths[stems], []
+            texts = np.repeat(id_bounds[:-1:_PIECES], piece["per_parcel"]) + piece["slot"]
+            np.add.at(sums, texts, self._token_gains(piece, escapes["key"][first:end], seen))
+        return doc_ids, sums
+
+    @cached_property
+    def _word_of_code(self) -> np.ndarray:
+        return np.append(np.uint64(0), self.coded_words)
+
+    @cached_property
+    def _code_of_bits(self) -> np.ndarray:
+        """Of words with the same leading bits, the first has its code. The others count as rare."""
+        codes = np.zeros(1 << _CODE_BITS, np.uint16)
+        bits, firsts = np.unique(self.coded_words >> np.uint64(64 - _CODE_BITS), return_index=True)
+        codes[bits] = firsts + 1
+        return codes
+
+    def _sent(self, tokens: Tokens, first: int, in_wave: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of the tokens in a wave: lower half of the head, position, stem and coded gram."""
+        stems, heads = self.trunk.forks(tokens)
+        # Lookups go by leading bits, so the heads of one piece must not have those in common.
+        in_shards = in_wave.take(parts_of(heads << 32, self.shards))
+        sent = np.flatnonzero(in_shards & (heads != ROOT_HASH))
+        sent = sent[self.trunk.retained.take(stems[sent])]
+        codes = self._code_of_bits.take((tokens.hashes >> 64 - _CODE_BITS).view(np.int64))
+        codes *= self._word_of_code.take(codes) == tokens.hashes
+        # A gram may run on into the text before. No context reaches past the end between the two.
+        grams = np.empty((len(sent), self.trunk.max_depth + 1), np.uint16)
+        for back in range(self.trunk.max_depth + 1):
+            grams[:, back] = codes.take(sent - back, mode="wrap")
+        stems = stems[sent].astype(np.min_scalar_type(len(self.trunk)))
+        return heads[sent].astype(np.uint32), (sent + first).astype(np.int32), stems, grams
+
+    def _token_gains(self, piece: Columns, contexts: np.ndarray, seen: Columns) -> np.ndarray:
+        """Each token's gain, given the `contexts` of its piece and the words `seen` after them."""
+        grams, stem_depths = self._grams(piece), self.trunk.depths.take(piece["stem"])
+        states = SortedHashes.of(contexts)
+        keys = SortedHashes.of(extended(contexts[seen["owner"]], seen["word"]))
+        smoothing = _smoothing(seen["owner"], seen["count"])
+        own = seen["count"] - smoothing.discounts[seen["owner"]]
+        own /= smoothing.totals[seen["owner"]] * seen["whole"]
+        # The entry -1, of a word that was not seen after its context, reads the appended value.
+        own, shared_out, ratios = np.append(own, 0), smoothing.shared_out, np.ones(len(stem_depths))
+        at, hashes = np.arange(len(ratios)), np.full(1, ROOT_HASH, np.uint64)
         for depth, oldest in enumerate(grams[1:], 1):
             hashes = extended(hashes, oldest := oldest[at])
             found = states.places_of(hashes)
-            retained.append((at[found >= 0], found[found >= 0]))
+            retained = np.flatnonzero(found >= 0)
+            positions = at[retained]
+            entries = keys.places_of(extended(hashes[retained], grams[0][positions]))
+            inherited = shared_out.take(found[retained]) * ratios[positions]
+            ratios[positions] = own.take(entries) + inherited
             # No context is retained without its parent.
             goes_on = ((found >= 0) | (stem_depths[at] >= depth)) & (oldest != END_HASH)
-            at, hashes = at[goes_on], hashes[goes_on]
-
-        positions, contexts = map(np.concatenate, zip(*retained))
-        keys = SortedHashes.of(extended(escapes["key"][seen["owner"]], seen["word"]))
-        entries = keys.places_of(extended(escapes["key"][contexts], grams[0][positions]))
-        smoothing = _smoothing(seen["owner"], seen["count"])
-        ratios, so_far = escapes["ratio"][contexts], np.ones(len(stems))
-        for first, end in pairwise(bounds_of([len(at) for at, _ in retained])):
-            known = first + np.flatnonzero(entries[first:end] >= 0)
-            at, entry = positions[known], entries[known]
-            above = seen["whole"][entry] * so_far[at]
-            ratio = smoothing.interpolated(contexts[known], seen["count"][entry], above) / above
-            ratios[known] = np.log10(ratio)
-            so_far[at] *= ratio
-        return np.bincount(positions, ratios, minlength=len(stems))
+            at, hashes = at[going := np.flatnonzero(goes_on)], hashes[going]
+        return np.log10(ratios)
 
     def _grams(self, piece: Columns) -> list[np.ndarray]:
-        return [self._words(piece, back) for back in range(self.max_depth + 1)]
+        return [self._words(piece, back) for back in range(self.trunk.max_depth + 1)]
 
     def _words(self, piece: Columns, back: int) -> np.ndarray:
         """The hash of the word that stands `back` places before each token."""
         coded = piece[f"high{back}"].astype(np.uint16) << 8 | piece[f"low{back}"]
-        found = np.append(np.uint64(0), self.coded_words).take(coded)
+        found = self._word_of_code.take(coded)
         found[np.flatnonzero(coded == 0)] = piece[f"rare{back}"]
         return found
 
-    def _forks(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's stem, and the hash of its head; that of the root if it ends in the trunk."""
-        stems = np.full(len(tokens.hashes), ROOT, np.int32)
-        heads = np.full(len(stems), ROOT_HASH, np.uint64)
-        if not self.max_depth:
-            return stems, heads
-        trunk = SortedHashes.of(self.trunk.hashes)
-        heads = extended(heads, np.roll(tokens.hashes, 1))
-        positions, found = np.arange(len(stems)), trunk.places_of(heads)
-        for depth in range(1, self.max_depth + 1):
-            in_trunk = np.flatnonzero(found >= 0)
-            positions = positions[in_trunk]
-            contexts = heads[positions]
-            stems[positions], heads[positions] = found[in_trunk], ROOT_HASH
-            if depth < self.max_depth:
-                reaches, contexts = tokens.deepened(positions, contexts, depth + 1)
-                positions, found = positions[reaches], trunk.places_of(contexts)
-                heads[positions] = contexts
-        return stems, heads
-
     def _levels(
         self, grams: list[np.ndarray], stems: np.ndarray, answers: Columns, answered: np.ndarray
     ) -> list[_Level]:
         """Every repeated context of a shard. Its worth is its count times its divergence."""
-        whole, left_out = answers["whole"][answered], answers["left_out"][answered]
-        levels, parents, stem_depths = [], np.full(len(stems), -1), self.trunk.depths[stems]
-        going, suffixes = np.arange(len(stems)), np.full(len(stems), ROOT_HASH, np.uint64)
-        for depth, oldest in enumerate(grams[1:], 1):
-            suffixes = extended(suffixes, oldest := oldest[going])
-            kinds, examples = kinds_of(suffixes)
-            in_trunk = stem_depths[going[examples]] >= depth
-            repeated = (np.bincount(kinds) >= MIN_COUNT) & ~in_trunk
-            chosen = np.flatnonzero(repeated[kinds])
-            at, hashes = going[chosen], suffixes[chosen]
-            contexts, examples = (np.cumsum(repeated) - 1)[kinds[chosen]], examples[repeated]
-
-            entries, firsts = kinds_of(extended(hashes, grams[0][at]))
-            owners, counts = contexts[firsts], np.bincount(entries)
-            smoothing = _smoothing(owners, counts)
-            above, above_left_out = whole[at[firsts]], left_out[at[firsts]]
-            own = smoothing.interpolated(owners, counts, above)
-            own_left_out = smoothing.interpolated(owners, counts, above_left_out, leave_out=1)
-            divergences = np.bincount(owners, counts * np.log(own_left_out / above_left_out))
-            levels.append(
-                _Level(
-                    hashes=suffixes[examples],
-                    parents=parents[going[examples]],
-                    stems=stems[going[examples]],
-                    worths=divergences.astype(np.float64),
-                    escapes=np.log10(smoothing.shared_out),
-                    owners=owners,
-                    answers=answered[at[firsts]],
-                    counts=counts,
-                )
+        in_trunk, keys = in_order(stems * len(answers["key"]) + answered)
+        trunk_bounds, levels = runs(keys), []
+        examples = in_trunk[trunk_bounds[:-1]]
+        stems, answered = stems[examples], answered[examples]
+        # The entries that a level builds on. Those of the trunk have negative owners.
+        of_stems = {"hash": self.trunk.hashes[stems], "owner": ~stems, "stem": stems}
+        of_stems |= {"answer": answered} | {n: answers[n][answered] for n in ("whole", "left_out")}
+        above = {name: column[:0] for name, column in of_stems.items()}
+        going = entries = np.empty(0, np.int64)
+        by_depth = self.trunk.depths[stems].searchsorted(np.arange(len(grams)))
+        for oldest, (first, end) in zip(grams[1:], pairwise(by_depth)):
+            if first < end:
+                joining = trunk_bounds[first : end + 1]
+                going = np.append(going, in_trunk[joining[0] : joining[-1]])
+                entries = np.append(entries, len(above["owner"]) + owners(joining))
+                above = {name: np.append(above[name], of_stems[name][first:end]) for name in above}
+
+            # The tokens lie by context and entry. A stable sort by one more word keeps it so.
+            order, words = in_order(oldest[going])
+            bounds = runs(words, entries := entries[order])
+            words, sources = words[bounds[:-1]], entries[bounds[:-1]]
+            context_bounds = runs(words, above["owner"][sources])
+            repeated = np.flatnonzero(np.diff(bounds[context_bounds]) >= MIN_COUNT)
+            firsts, followers = context_bounds[repeated], np.diff(context_bounds)[repeated]
+            contexts = owners(kept_bounds := bounds_of(followers))
+            kept = np.arange(len(contexts)) + (firsts - kept_bounds[:-1])[contexts]
+            counts, parents, sources = np.diff(bounds)[kept], sources[firsts], sources[kept]
+
+            smoothing, inherited = _smoothing(contexts, counts), above["left_out"][sources]
+            left_out = smoothing.interpolated(contexts, counts, inherited, leave_out=1)
+            divergences = np.bincount(contexts, counts * np.log(left_out / inherited))
+            level = _Level(
+                hashes=extended(above["hash"][parents], words[firsts]),
+                parents=np.maximum(above["owner"][parents], -1),
+                stems=above["stem"][parents],
+                worths=divergences.astype(np.float64),
+                owners=contexts,
+                answers=above["answer"][sources],
+                counts=counts,
             )
-            parents[at], whole[at], left_out[at] = contexts, own[entries], own_left_out[entries]
-            goes_on = np.flatnonzero((repeated | in_trunk)[kinds] & (oldest != END_HASH))
-            going, suffixes = going[goes_on], suffixes[goes_on]
+            levels.append(level)
+            above = {
+                "hash": level.hashes[contexts],
+                "owner": contexts,
+                "stem": level.stems[contexts],
+                "answer": level.answers,
+                "whole": smoothing.interpolated(contexts, counts, above["whole"][sources]),
+                "left_out": left_out,
+            }
+            growing = np.flatnonzero(words[kept] != END_HASH)
+            going = going[order[ranges(bounds[kept[growing]], sizes := counts[growing])]]
+            entries = np.repeat(growing, sizes)
         return levels
 
 
-def _parcel(lists: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, lists.schema, options=options) as writer:
-        writer.write_batch(lists)
-    return sink.getvalue().to_pybytes()
-
-
-def _parcels(lists: pa.RecordBatch, rows: int) -> pa.Array:
-    """A parcel for every so many `rows`."""
-    firsts = range(0, len(lists), rows)
-    return pa.array([_parcel(lists.slice(first, rows)) for first in firsts], pa.binary())
+def answer_keys(words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """The hashes by which a branch finds the trunk's probabilities of `words` after `stems`."""
+    return extended(words, stems.astype(np.uint64))
 
 
-def _opened(parcels: pa.ChunkedArray) -> list[pa.RecordBatch]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    readers = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in parcels)
-    return [reader.read_next_batch() for reader in readers]
+def _pieces(shard: Lists) -> Iterator[Columns]:
+    """The grams of a shard piece by piece, and how many of them came `per_parcel`.
 
+    Each of its parcels has a row for every piece.
+    """
 
-def _end_to_end(lists: list[pa.RecordBatch]) -> Columns:
-    joined = pa.concat_batches(lists)
-    return {name: values_of(joined[name])[0] for name in joined.column_names}
-
+    def rows(name: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+        _, bounds = shard[name]
+        return (starts := bounds[number:-1:_PIECES]), bounds[number + 1 :: _PIECES] - starts
 
-def _pieces(bundles: pa.Table) -> Iterator[Columns]:
-    """The grams of a shard, piece by piece. Each of its parcels has a row for every piece."""
-    parcels = _opened(bundles["parcel"])
-    for piece in range(_PIECES):
-        yield _end_to_end([parcel.slice(piece, 1) for parcel in parcels])
+    for number in range(_PIECES):
+        starts, sizes = rows("stem", number)
+        piece, grams = {"per_parcel": sizes}, ranges(starts, sizes)
+        for name, (values, _) in shard.items():
+            at = ranges(*rows(name, number)) if name.startswith("rare") else grams
+            piece[name] = values.take(at)
+        yield piece
 
 
 def _retained(levels: list[_Level], min_divergence: float, worths: np.ndarray) -> tuple:
     """Prune the `levels`, and add what their heads are worth to the `worths` of their stems.
 
-    Gives the retained contexts' hashes, escapes and numbers of followers, and then, context by
-    context, the answers and counts of those followers.
+    Gives the retained contexts' hashes and numbers of followers, and then, context by context,
+    the answers and counts of those followers.
     """
     for level, above in pairwise(reversed(levels)):
         adds = (level.parents >= 0) & (level.worths > min_divergence)
@@ -329,11 +330,10 @@ def _retained(levels: list[_Level], min_divergence: float, worths: np.ndarray) -
         np.add.at(worths, level.stems[heads], level.worths[heads] - min_divergence)
         numbers = earlier + np.cumsum(retained) - 1
         entries = (numbers[level.owners[seen]], level.answers[seen], level.counts[seen])
-        kept.append((level.hashes[retained], level.escapes[retained], *entries))
+        kept.append((level.hashes[retained], *entries))
         earlier += np.count_nonzero(retained)
-    hashes, escapes, contexts, answered, counts = map(np.concatenate, zip(*kept))
-    order, _ = in_order(contexts * (answered.max(initial=0) + 1) + answered)
-    return hashes, escapes, np.bincount(contexts), _narrow(answered[order]), _narrow(counts[order])
+    hashes, contexts, answered, counts = map(np.concatenate, zip(*kept))
+    return hashes, np.bincount(contexts), _narrow(answered), _narrow(counts)
 
 
 def _smoothing(contexts: np.ndarray, counts: np.ndarray) -> Smoothing:
@@ -351,8 +351,9 @@ def _packed_entries(
     """Entries by context. Each names its answer by the step from that of the entry before."""
     used = np.bincount(answered, minlength=len(answers["word"])) > 0
     answered, size = (np.cumsum(used) - 1)[answered], np.count_nonzero(used)
-    high, low = np.divmod(np.diff(answered, prepend=0) % size, 256)
-    numbers = {"followers": followers, "high": high, "low": low, "count": counts}
+    steps = np.diff(answered, prepend=0)
+    steps += size * (steps < 0)
+    numbers = {"followers": followers, "high": steps >> 8, "low": steps & 0xFF, "count": counts}
     narrow = {name: _narrow(each) for name, each in numbers.items()}
     return packed(narrow | {name: answers[name][used] for name in ("word", "whole")})
 
@@ -365,9 +366,3 @@ def _unpacked_entries(parcel: pa.ChunkedArray) -> Columns:
     stored = unpacked(parcel)
     steps = stored.pop("high").astype(np.int64) * 256 + stored.pop("low")
     return stored | {"answer": _narrow(np.cumsum(steps) % len(stored["word"]))}
-
-
-def _by_document(doc_ids: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # No two ids are mixed into the same key.
-    documents, examples = kinds_of(extended(doc_ids.view(np.uint64), np.uint64(0)))
-    return doc_ids[examples], np.bincount(documents, gains).astype(np.float64)

@@ -6,24 +6,33 @@ Both rest on NumPy's plain sort, which takes a fraction of the time and memory o
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from letwatch.llm.batches import bounds_of, owners, runs
 
+SLOT_BITS = 15
+
 
 def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of non-negative `keys` in stable ascending order, and the keys so sorted."""
     # Each key's leading bits are sorted with its position behind them.
-    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    place_bits, key_bits = len(keys).bit_length(), int(keys.max(initial=1)).bit_length()
+    low, shift = np.uint64((1 << place_bits) - 1), np.uint64(64 - key_bits)
     tagged = keys.astype(np.uint64)
-    tagged <<= np.uint64(64 - int(keys.max(initial=1)).bit_length())
-    tagged &= ~low
-    tagged |= np.arange(len(keys), dtype=np.uint64)
+    if shift:
+        tagged <<= shift
+    if shift < place_bits:
+        tagged &= ~low
+    order = np.arange(len(keys))
+    tagged |= order.view(np.uint64)
     tagged.sort()
-    tagged &= low
-    order = tagged.view(np.int64)
-    ordered = keys[order]
+    np.bitwise_and(tagged, low, out=order.view(np.uint64))
+    if shift >= place_bits:
+        tagged >>= shift
+        return order, tagged.view(np.int64).astype(keys.dtype, copy=False)
+    ordered = keys.take(order)
     if np.any(ordered[1:] < ordered[:-1]):
         by_all_bits = np.argsort(ordered, kind="stable")
         return order[by_all_bits], ordered[by_all_bits]
@@ -43,30 +52,58 @@ def paired(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return hashes + (numbers.astype(np.uint64) << np.uint64(24))
 
 
+def parts_of(hashes: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
+    """In which of so many equal ranges each hash lies. This is much faster than a remainder."""
+    return (hashes >> np.uint64(32)).view(np.int64) * parts >> 32
+
+
+def slotted(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's slot in a list of the distinct rows of its stretch; those lists; their bounds.
+
+    A row is a number of at most `SLOT_BITS` bits.
+    """
+    slots, slot_of = np.empty(len(rows), np.int16), np.empty(1 << SLOT_BITS, np.int16)
+    lists = []
+    for first, end in pairwise(bounds):
+        own, present = rows[first:end].astype(np.int64), np.zeros(len(slot_of), bool)
+        present[own] = True
+        lists.append(listed := np.flatnonzero(present))
+        slot_of[listed] = np.arange(len(listed))
+        slots[first:end] = slot_of.take(own)
+    return slots, np.concatenate([rows[:0], *lists]), bounds_of(list(map(len, lists)))
+
+
 @dataclass(frozen=True)
 class SortedHashes:
     """Distinct hashes. They are spread evenly, so their leading bits tell about where each is."""
 
     hashes: np.ndarray
     places: np.ndarray  # in the order in which they were given
-    firsts: np.ndarray  # by leading bits
+    firsts: np.ndarray  # by leading bits; past the hashes if none begins so
     shift: np.uint64
 
     @classmethod
     def of(cls, hashes: np.ndarray) -> SortedHashes:
-        (order, ordered), bits = in_order(hashes), max(len(hashes).bit_length() + 1, 12)
+        (order, ordered), bits = in_order(hashes), max(len(hashes).bit_length() + 2, 12)
         shift = np.uint64(64 - bits)
-        sizes = np.bincount((ordered >> shift).view(np.int64), minlength=1 << bits)
-        places, firsts = np.append(order, -1).astype(np.int32), bounds_of(sizes)
+        leading = (ordered >> shift).view(np.int64)
+        firsts, begins = np.full(1 << bits, len(hashes), np.int32), runs(leading)[:-1]
+        firsts[leading[begins]] = begins
+        places = np.append(order, -1).astype(np.int32)
         return cls(np.append(ordered, ~np.uint64(0)), places, firsts, shift)
 
+    def likely(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of all `hashes` that have a place, and of a few others."""
+        at = self.firsts.take((hashes >> self.shift).view(np.int64))
+        return np.flatnonzero(at < len(self.hashes) - 1)
+
     def places_of(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each of `hashes`; -1 if it has none."""
-        at = self.firsts.take((hashes >> self.shift).view(np.int64))
+        at = self.firsts.take((hashes >> self.shift).view(np.int64)).astype(np.int64)
         behind = np.flatnonzero((found := self.hashes.take(at)) < hashes)
         while len(behind):
             at[behind] = further = at[behind] + 1
             found[behind] = there = self.hashes.take(further)
-            behind = behind[there < hashes[behind]]
+            behind = behind.compress(there < hashes[behind])
         # A miss sets all bits, which makes -1.
         return self.places.take(at) | -(found != hashes).view(np.int8)

@@ -39,8 +39,9 @@ from letwatch.llm.batches import (
     text_slices,
     values_of,
 )
-from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, Wave, parcelled, unpacked
-from letwatch.llm.keys import SortedHashes, in_order, kinds_of, paired
+from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, Wave, answer_keys
+from letwatch.llm.keys import SLOT_BITS, SortedHashes, in_order, kinds_of, paired, parts_of, slotted
+from letwatch.llm.parcels import parcelled, unpacked
 from letwatch.llm.suffix_tree import (
     MIN_COUNT,
     ROOT,
@@ -56,7 +57,8 @@ from letwatch.tasks import Batches, joined
 
 _SLICE_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
-_SLOT_BITS = 15
+# Contexts are first counted by so many leading bits, which rules out most of the rare ones.
+_SIEVE_BITS = 16
 # One task merges up to this many partial counts of a shard.
 _MERGED_AT_ONCE = 16
 # A token takes more memory in a branch than in the trunk, so branches have more shards.
@@ -72,7 +74,7 @@ _SHARDS_PER_ADDED_WAVE = 128
 _ROUTE = ("shard", "salt")
 _BUNDLE = "shard bigint, salt bigint, words array<bigint>, sizes array<int>, contexts array<int>"
 _COUNTS = f"{_BUNDLE}, counts array<bigint>"
-_TOKENS = f"{_BUNDLE}, slots array<smallint>, doc_ids array<bigint>"
+_TOKENS = f"{_BUNDLE}, counts array<int>, slots array<smallint>, doc_ids array<bigint>"
 _TALLIES = ("total", "followers", "once", "twice")
 _SUMS = {
     **dict.fromkeys(["doc_id", "n_tokens", "n_known"], "bigint"),
@@ -95,7 +97,7 @@ class _Routes:
     def of(cls, shards: int, word_shares: dict[int, float], tasks: float) -> _Routes:
         """Routes for `tasks` tasks' worth of tokens, given the shares of the common words."""
         words, shares = np.array(list(word_shares), np.uint64), list(word_shares.values())
-        loaded, slots = np.unique((words % shards).astype(np.int64), return_inverse=True)
+        loaded, slots = np.unique(parts_of(words, shards), return_inverse=True)
         of_rare_words = max(1 - sum(shares), 0) / shards
         salts = np.rint((np.bincount(slots, shares) + of_rare_words) * tasks).astype(np.int64)
         usual = max(round(of_rare_words * tasks), 1)
@@ -121,15 +123,28 @@ class _Routes:
         salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
         return self.with_salts(rows).withColumn("salt", salt)
 
-    def address(self, tokens: Tokens, doc_ids: np.ndarray) -> tuple[np.ndarray, dict]:
-        """Each token's place in a list of shards, salts and words, and that list, by route."""
-        shards = (tokens.hashes % np.uint64(self.shards)).astype(np.int64)
-        salt = _scattered(doc_ids)[tokens.rows] % self.salts_of(shards)
-        addresses, examples = kinds_of(paired(tokens.hashes, salt))
-        order, _ = in_order(shards[examples] * self.most_salts + salt[examples])
-        listed = {"shard": shards, "salt": salt, "words": tokens.hashes.view(np.int64)}
-        places = in_order(order)[0][addresses]
-        return places, {name: column[examples[order]] for name, column in listed.items()}
+    def address(self, tokens: Tokens, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
+        """All positions, each one's place in a list of shards, salts and words, and that list.
+
+        The list is sorted by route.
+        """
+        rows, of_texts, keys = tokens.rows(), _scattered(doc_ids), np.empty_like(tokens.hashes)
+
+        def routed(at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            shards = parts_of(tokens.hashes[at], self.shards)
+            return shards, parts_of(of_texts.take(rows[at]), self.salts_of(shards))
+
+        for first, part in tokens.parts():
+            at = slice(first, first + len(part.hashes))
+            keys[at] = paired(part.hashes, routed(at)[1])
+        order, keys = in_order(keys)
+        bounds = runs(keys)
+        shards, salts = routed(examples := order[bounds[:-1]])
+        listed = {"shard": shards, "salt": salts, "words": tokens.hashes[examples].view(np.int64)}
+        places, by_route = np.empty_like(examples), in_order(shards * self.most_salts + salts)[0]
+        places[by_route] = np.arange(len(places))
+        listed = {name: column[by_route] for name, column in listed.items()}
+        return order, np.repeat(places, np.diff(bounds)), listed
 
 
 @dataclass(frozen=True)
@@ -170,7 +185,7 @@ class LanguageModel:
             counts = _counts(texts, trunk, routes)
         smoothing = _smoothing(counts, len(trunk))
 
-        branching = Branching(trunk, max_depth, branch_shards, _coded_words(texts, size))
+        branching = Branching(trunk, branch_shards, _coded_words(texts, size))
         grow = partial(_branches, texts, branching, counts, smoothing, routes, min_divergence)
         with releasing_shuffles(docs.sparkSession):
             branches = reduce(DataFrame.union, map(grow, Wave.all_of(min(shards, _WAVES))))
@@ -220,8 +235,7 @@ class LanguageModel:
         tokens = texts.mapInArrow(partial(_bundle_tokens, tree=tree, routes=routes), _TOKENS)
 
         def score_shard(bundles: pa.Table, counted: pa.Table) -> pa.Table:
-            sums = _by_document(_score_tokens(bundles, _summed(counted, tree), smoothing))
-            return _bundle_sums(sums, buckets)
+            return _bundle_sums(_score_tokens(bundles, _summed(counted, tree), smoothing), buckets)
 
         sums = tokens.groupBy(*_ROUTE).cogroup(routes.dealt_out(self.counts).groupBy(*_ROUTE))
         return sums.applyInArrow(score_shard, _BUNDLED_SUMS)
@@ -231,10 +245,10 @@ class LanguageModel:
         branching = self.branching
 
         def bundle(batches: Batches) -> Batches:
-            for batch in _slices(batches):
-                salt_of = _scattered(batch["doc_id"].to_numpy()) % salts
+            for batch in _slices(batches, wave.count):
+                salt_of = parts_of(_scattered(batch["doc_id"].to_numpy()), salts)
                 for salt in np.unique(salt_of):
-                    part = batch.filter(salt_of == salt)
+                    part = batch.filter(salt_of == salt) if salts > 1 else batch
                     tokens = Tokens.of(part["text"])
                     sent = branching.bundles(tokens, wave, doc_id=part["doc_id"].to_numpy())
                     yield from sent.append_column("salt", [np.full(len(sent), salt)]).to_batches()
@@ -282,6 +296,7 @@ def _trunk(texts: DataFrame, max_depth: int, share: float) -> tuple[SuffixTree,
         np.append(ROOT, places_in(parents, hashes)),
         np.append(0, depths),
         np.ones(len(hashes), bool),
+        max_depth,
     )
     words = oldest[depths == 1].view(np.uint64)
     return tree, dict(zip(words.tolist(), (counts[depths == 1] / total).tolist()))
@@ -307,12 +322,12 @@ def _branches(
     trunk = branching.trunk
 
     def bundle(batches: Batches) -> Batches:
-        for batch in _slices(batches):
+        for batch in _slices(batches, wave.count):
             yield from branching.bundles(Tokens.of(batch["text"]), wave).to_batches()
 
     def ask(bundles: pa.Table) -> pa.Table:
         needs = branching.needs(bundles)
-        shards = (needs["word"] % np.uint64(routes.shards)).astype(np.int64)
+        shards = parts_of(needs["word"], routes.shards)
         branch = np.full(len(shards), bundles["branch"][0].as_py())
         route = {"shard": shards, "salt": branch % routes.salts_of(shards)}
         return parcelled(route, needs | {"branch": branch})
@@ -324,7 +339,7 @@ def _branches(
         places = SortedHashes.of(counted.words).places_of(asked["word"])
         entries = counted.entries(places, asked["stem"])
         answers = {
-            "key": paired(asked["word"], asked["stem"]),
+            "key": answer_keys(asked["word"], asked["stem"]),
             "whole": smoothing.probabilities(counted)[entries],
             "left_out": smoothing.probabilities(counted, leave_out=1)[entries],
         }
@@ -345,13 +360,14 @@ def _branches(
 def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
     """One stored bundle of counts per shard. The parts of a salted shard are merged in stages."""
 
-    def merged(bundles: DataFrame) -> DataFrame:
-        summed = bundles.groupBy(*_ROUTE).applyInArrow(lambda group: _merge(group, tree), _COUNTS)
+    def merged(bundles: DataFrame, with_suffixes: bool = False) -> DataFrame:
+        groups = bundles.groupBy(*_ROUTE)
+        summed = groups.applyInArrow(lambda group: _merge(group, tree, with_suffixes), _COUNTS)
         # Spark reads thousands of rows of a file at once, and each of these has megabytes.
         return materialize(summed, "counts", rows_per_file=1)
 
-    parts = merged(texts.mapInArrow(partial(_bundle_counts, tree=tree, routes=routes), _COUNTS))
-    parts = routes.with_salts(parts)
+    parts = texts.mapInArrow(partial(_bundle_counts, tree=tree, routes=routes), _COUNTS)
+    parts = routes.with_salts(merged(parts, with_suffixes=True))
     whole, parts = parts.where(F.col("salts") == 1), parts.where(F.col("salts") > 1)
     salts = routes.most_salts
     while salts > 1:
@@ -376,36 +392,44 @@ def _by_context(rows: DataFrame, contexts: int, *aggregates: Column) -> np.ndarr
 
 
 def _scattered(doc_ids: np.ndarray) -> np.ndarray:
-    """A non-negative hash of each id."""
-    return (extended(doc_ids.view(np.uint64), np.uint64(0)) >> np.uint64(16)).astype(np.int64)
+    """A hash of each id."""
+    return extended(doc_ids.view(np.uint64), np.uint64(0))
 
 
-def _slices(batches: Batches) -> Batches:
-    """Slices of about equal size, small batches joined, whose rows a 16-bit slot can number."""
-    for batch in text_slices(joined(batches, _SLICE_BYTES), _SLICE_BYTES):
-        for first in range(0, len(batch), 1 << _SLOT_BITS):
-            yield batch.slice(first, 1 << _SLOT_BITS)
+def _slices(batches: Batches, waves: int = 1) -> Batches:
+    """Slices of about equal size, small batches joined, whose rows a 16-bit slot can number.
+
+    Each of several `waves` sends only its part of the tokens, so it fills its bundles from a
+    larger slice.
+    """
+    size = _SLICE_BYTES * min(waves, _WAVES)
+    for batch in text_slices(joined(batches, size), size):
+        for first in range(0, len(batch), 1 << SLOT_BITS):
+            yield batch.slice(first, 1 << SLOT_BITS)
 
 
 def _common_contexts(batches: Batches, max_depth: int, share: float) -> Batches:
     names = ["depth", "context", "parent", "oldest", "count"]
     for batch in _slices(batches):
         tokens = Tokens.of(batch["text"])
-        positions, parents = tokens.empty_contexts()
-        yield pa.record_batch([[0], [ROOT_HASH], [ROOT_HASH], [0], [len(positions)]], names=names)
+        total, contexts = len(tokens.hashes), tokens.shortest_contexts()
+        positions, parents = np.arange(total), np.full(total, ROOT_HASH, np.uint64)
+        yield pa.record_batch([[0], [ROOT_HASH], [ROOT_HASH], [0], [total]], names=names)
         for depth in range(1, max_depth + 1):
-            reaches, contexts = tokens.deepened(positions, parents, depth)
-            positions, parents = positions[reaches], parents[reaches]
-            kinds, examples = kinds_of(contexts)
+            bits = (contexts >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+            likely = np.flatnonzero((np.bincount(bits) >= share * total).take(bits))
+            kinds, examples = kinds_of(contexts[likely])
             counts = np.bincount(kinds)
-            is_common = counts >= share * len(tokens.hashes)
-            examples = examples[is_common]
+            is_common = counts >= share * total
+            examples = likely[examples[is_common]]
             oldest = tokens.hashes[positions[examples] - depth]
             hashes = (h.view(np.int64) for h in (contexts[examples], parents[examples], oldest))
             depths = np.full(len(examples), depth)
             yield pa.record_batch([depths, *hashes, counts[is_common]], names=names)
-            common = np.flatnonzero(is_common[kinds])
+            common = likely[is_common[kinds]]
             positions, parents = positions[common], contexts[common]
+            reaches, contexts = tokens.deepened(positions, parents, depth + 1)
+            positions, parents = positions[reaches], parents[reaches]
 
 
 def _bundles(listed: dict, places: np.ndarray, **items: np.ndarray) -> dict:
@@ -422,37 +446,40 @@ def _bundles(listed: dict, places: np.ndarray, **items: np.ndarray) -> dict:
 
 
 def _count_bundles(listed: dict, keys: np.ndarray, counts: np.ndarray, tree: SuffixTree) -> dict:
-    places, contexts = np.divmod(keys, len(tree))
-    return _bundles(listed, places, contexts=contexts.astype(np.int32), counts=counts)
+    places = keys // len(tree)
+    contexts = (keys - places * len(tree)).astype(np.int32)
+    return _bundles(listed, places, contexts=contexts, counts=counts)
 
 
 def _bundle_counts(batches: Batches, tree: SuffixTree, routes: _Routes) -> Batches:
+    """Bundles that count each token after its longest context alone."""
     for batch in _slices(batches):
         tokens = Tokens.of(batch["text"])
-        places, listed = routes.address(tokens, batch["doc_id"].to_numpy())
-        keys = [places[at] * len(tree) + contexts for at, contexts in tree.walk(tokens)]
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        order, places, listed = routes.address(tokens, batch["doc_id"].to_numpy())
+        keys = places * len(tree) + tree.states(tokens).take(order)
+        keys, counts = np.unique(keys, return_counts=True)
         yield pa.record_batch(_count_bundles(listed, keys, counts, tree))
 
 
 def _bundle_tokens(batches: Batches, tree: SuffixTree, routes: _Routes) -> Batches:
-    """Bundles in which each token has a state, and a slot in its bundle's list of `doc_ids`."""
+    """Bundles of counts by word and state, with each token's slot in the bundle's `doc_ids`."""
     for batch in _slices(batches):
         tokens, doc_ids = Tokens.of(batch["text"]), batch["doc_id"].to_numpy()
-        places, listed = routes.address(tokens, doc_ids)
+        order, keys, listed = routes.address(tokens, doc_ids)
+        keys *= len(tree)
+        keys += tree.states(tokens).take(order)
+        keys <<= SLOT_BITS
+        keys |= tokens.rows().take(order)
         # In this order, lookups in the shard run forwards and the arrays compress well.
-        keys = np.sort((places * len(tree) + tree.states(tokens)) << _SLOT_BITS | tokens.rows)
-        places, states = np.divmod(keys >> _SLOT_BITS, len(tree))
-        bundle = owners(runs(listed["shard"], listed["salt"]))[places]
-        rows = keys % (1 << _SLOT_BITS)
-        slots, present = kinds_of(bundle * len(batch) + rows)
-        bounds = runs(bundle[present])
-        items = {
-            "contexts": states.astype(np.int32),
-            "slots": (slots - bounds[bundle]).astype(np.int16),
-        }
-        listed_ids = list_array(doc_ids[rows[present]], bounds)
-        yield pa.record_batch(_bundles(listed, places, **items) | {"doc_ids": listed_ids})
+        keys.sort()
+        rows = keys & (1 << SLOT_BITS) - 1
+        keys >>= SLOT_BITS
+        bounds = keys.searchsorted(runs(listed["shard"], listed["salt"]) * len(tree))
+        slots, rows, row_bounds = slotted(rows, bounds)
+        alike = runs(keys)
+        columns = _count_bundles(listed, keys[alike[:-1]], np.diff(alike).astype(np.int32), tree)
+        columns["slots"] = list_array(slots, bounds)
+        yield pa.record_batch(columns | {"doc_ids": list_array(doc_ids[rows], row_bounds)})
 
 
 def _summed(bundles: pa.Table | pa.RecordBatch, tree: SuffixTree) -> Counts:
@@ -461,13 +488,29 @@ def _summed(bundles: pa.Table | pa.RecordBatch, tree: SuffixTree) -> Counts:
         values_of(bundles[name])[0] for name in ("words", "sizes", "contexts", "counts")
     )
     places, examples = kinds_of(words := words.view(np.uint64))
-    order, keys = in_order(np.repeat(places, sizes) * len(tree) + contexts)
+    return _added(tree, words[examples], np.repeat(places, sizes) * len(tree) + contexts, counts)
+
+
+def _added(tree: SuffixTree, words: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Counts:
+    order, keys = in_order(keys)
     firsts = runs(keys)[:-1]
-    return Counts(tree, words[examples], keys[firsts], np.add.reduceat(counts[order], firsts))
+    return Counts(tree, words, keys[firsts], np.add.reduceat(counts[order], firsts))
 
 
-def _merge(bundles: pa.Table, tree: SuffixTree) -> pa.Table:
+def _with_suffixes(counted: Counts) -> Counts:
+    """What follows a context also follows each of its suffixes."""
+    tree, contexts, parts = counted.tree, counted.contexts, [(counted.keys, counted.counts)]
+    while len(deep := np.flatnonzero(contexts != ROOT)):
+        (keys, counts), parents = parts[-1], tree.parents[contexts[deep]]
+        parts.append((keys[deep] - contexts[deep] + parents, counts[deep]))
+        contexts = parents
+    return _added(tree, counted.words, *map(np.concatenate, zip(*parts)))
+
+
+def _merge(bundles: pa.Table, tree: SuffixTree, with_suffixes: bool) -> pa.Table:
     summed = _summed(bundles, tree)
+    if with_suffixes:
+        summed = _with_suffixes(summed)
     listed = {name: np.full(len(summed.words), bundles[name][0].as_py()) for name in _ROUTE}
     listed["words"] = summed.words.view(np.int64)
     return pa.table(_count_bundles(listed, summed.keys, summed.counts, tree))
@@ -501,6 +544,7 @@ def _score_tokens(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> p
     """Per bundle and document, the sums over its tokens."""
     # The entry -1, of a word that was never seen, reads the last of these.
     logs = np.log10(np.append(smoothing.probabilities(counted), smoothing.unseen))
+    base_logs = logs[np.append(np.flatnonzero(counted.contexts == ROOT), -1)]
     escapes = np.log10(smoothing.escapes)
     chunks = runs(values_of(bundles["slots"])[1][:-1] // _TOKENS_AT_ONCE)
     known, sums = SortedHashes.of(counted.words), []
@@ -517,32 +561,37 @@ def _score_tokens(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> p
             waiting, contexts = waiting[escaped], counted.tree.parents[contexts[escaped]]
 
         (slots, bounds), (doc_ids, doc_bounds) = map(values_of, chunk.select(["slots", "doc_ids"]))
-        rows = doc_bounds[owners(bounds)] + slots
+        rows = np.repeat(doc_bounds[:-1], np.diff(bounds)) + slots
         by_document = partial(np.bincount, rows, minlength=len(doc_ids))
+        pairs = owners(bounds_of(values_of(chunk["counts"])[0]))
         columns = (
             doc_ids,
             by_document(),
-            by_document(places >= 0).astype(np.int64),
-            by_document(logs[counted.entries(places, ROOT)]).astype(np.float64),
-            by_document(scores).astype(np.float64),
+            by_document((places >= 0).take(pairs)).astype(np.int64),
+            by_document(base_logs[places].take(pairs)).astype(np.float64),
+            by_document(scores.take(pairs)).astype(np.float64),
         )
         sums.append(pa.table(dict(zip(_SUMS, columns))))
     return pa.concat_tables(sums)
 
 
 def _by_document(sums: pa.Table) -> pa.Table:
-    totals = [(name, "sum") for name in sums.column_names[1:]]
-    added = sums.group_by("doc_id", use_threads=False).aggregate(totals)
-    return added.rename_columns({f"{name}_sum": name for name, _ in totals})
+    """The sums of each id, in the order of the ids' hashes."""
+    doc_ids, *figures = (column.to_numpy() for column in sums.columns)
+    # No two ids are mixed into the same key.
+    order, keys = in_order(_scattered(doc_ids))
+    firsts = runs(keys)[:-1]
+    added = (np.add.reduceat(figure[order], firsts) for figure in figures)
+    return pa.table([doc_ids[order[firsts]], *added], sums.column_names)
 
 
 def _bundle_sums(sums: pa.Table, buckets: int) -> pa.Table:
-    """One row of arrays for each bucket of documents."""
-    bucket = _scattered(sums["doc_id"].to_numpy()) % buckets
-    order = np.argsort(bucket, kind="stable")
-    bounds = runs(bucket[order])
-    arrays = {name: list_array(sums[name].to_numpy()[order], bounds) for name in _SUMS}
-    return pa.table({"bucket": bucket[order[bounds[:-1]]], **arrays})
+    """One row of arrays for each bucket of documents, which has each of them once."""
+    sums = _by_document(sums)
+    bucket = parts_of(_scattered(sums["doc_id"].to_numpy()), buckets)
+    bounds = runs(bucket)
+    arrays = {name: list_array(sums[name].to_numpy(), bounds) for name in _SUMS}
+    return pa.table({"bucket": bucket[bounds[:-1]], **arrays})
 
 
 def _add_up(bundles: pa.Table) -> pa.Table:

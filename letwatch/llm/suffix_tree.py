@@ -8,12 +8,15 @@ and contexts are represented by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from letwatch.llm.batches import bounds_of, owners, ranges
+from letwatch.llm.batches import bounds_of, runs
 from letwatch.llm.keys import SortedHashes
 from letwatch.llm.words import extended, lowered_hashes
 
@@ -23,6 +26,8 @@ ROOT_HASH = 1
 END_HASH = np.uint64(2)
 # Leaving one token out of a context that occurs once leaves nothing to estimate from.
 MIN_COUNT = 2
+# Texts are worked on a few at a time, so that the arrays in between stay in the processor's cache.
+_CACHED_BYTES, _CACHED_TOKENS = 1 << 18, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -30,23 +35,36 @@ class Tokens:
     """The words of a batch of texts with A to Z in lower case, and an end after each text."""
 
     hashes: np.ndarray
-    rows: np.ndarray
-    places: np.ndarray  # within the token's own text
+    bounds: np.ndarray  # of the texts
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        words, bounds = lowered_hashes(texts)
-        hashes, sizes = np.insert(words, bounds[1:], END_HASH), np.diff(bounds) + 1
-        return cls(hashes, owners(bounds_of(sizes)), ranges(0, sizes))
-
-    def empty_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """All positions, and the hash of the root for each."""
-        return np.arange(len(self.hashes)), np.full(len(self.hashes), ROOT_HASH, np.uint64)
+        starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+        parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for first, end in pairwise(runs(starts // _CACHED_BYTES)):
+            parts.append(lowered_hashes(texts[first:end], END_HASH))
+        hashes, sizes = map(np.concatenate, zip(*parts))
+        return cls(hashes, bounds_of(sizes))
+
+    def parts(self) -> Iterator[tuple[int, Tokens]]:
+        """A few whole texts at a time: the position of their first token, and their tokens."""
+        for first, end in pairwise(runs(self.bounds[:-1] // _CACHED_TOKENS)):
+            bounds = self.bounds[first : end + 1]
+            yield bounds[0], Tokens(self.hashes[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def rows(self) -> np.ndarray:
+        """The number of each token's text."""
+        texts = len(self.bounds) - 1
+        return np.repeat(np.arange(texts, dtype=np.min_scalar_type(texts)), np.diff(self.bounds))
+
+    def shortest_contexts(self) -> np.ndarray:
+        """The hash of each position's context of depth one."""
+        # Before a text's first token lies an end: that of the text before, or of the batch's last.
+        return extended(np.full(1, ROOT_HASH, np.uint64), np.roll(self.hashes, 1))
 
     def deepened(self, positions: np.ndarray, contexts: np.ndarray, depth: int) -> tuple:
-        """Which `positions` have a context of `depth`, and its hash, given those one shorter."""
-        reaches = self.places[positions] >= depth - 1
-        # Before a text's first token lies an end: that of the text before, or of the batch's last.
+        """Which `positions` have a context of `depth` over one, and its hash, given its parent."""
+        reaches = self.hashes[positions - (depth - 1)] != END_HASH
         oldest = self.hashes[positions[reaches] - depth]
         return reaches, extended(contexts[reaches], oldest)
 
@@ -59,28 +77,41 @@ class SuffixTree:
     parents: np.ndarray
     depths: np.ndarray
     retained: np.ndarray
+    max_depth: int
 
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def walk(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Depth by depth: the positions that follow a retained context, and that context."""
-        positions, contexts = tokens.empty_contexts()
-        yield positions, np.full(len(positions), ROOT)
+    @cached_property
+    def _numbers(self) -> SortedHashes:
+        return SortedHashes.of(self.hashes)
+
+    def forks(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's longest context in the tree, retained or not, and the hash of the next.
+
+        That is the root's hash if the token has no longer context within `max_depth`.
+        """
+        longest = np.full(len(tokens.hashes), ROOT, np.int32)
+        if not self.max_depth:
+            return longest, np.full(len(longest), ROOT_HASH, np.uint64)
+        positions = self._numbers.likely(beyond := tokens.shortest_contexts())
+        contexts = beyond[positions]
         for depth in range(1, self.depths[-1] + 1):
-            level = np.flatnonzero(self.retained & (self.depths == depth))
-            reaches, contexts = tokens.deepened(positions, contexts, depth)
-            found = SortedHashes.of(self.hashes[level]).places_of(contexts)
-            known = np.flatnonzero(found >= 0)
-            positions, contexts = positions[reaches][known], contexts[known]
-            yield positions, level[found[known]]
+            found = self._numbers.places_of(contexts)
+            positions = positions[known := np.flatnonzero(found >= 0)]
+            longest[positions], beyond[positions] = found[known], ROOT_HASH
+            if depth < self.max_depth:
+                reaches, contexts = tokens.deepened(positions, contexts[known], depth + 1)
+                beyond[positions := positions[reaches]] = contexts
+        return longest, beyond
 
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each position, the longest retained suffix of what came before it."""
-        states = np.empty(len(tokens.hashes), np.int32)
-        for positions, contexts in self.walk(tokens):
-            states[positions] = contexts
-        return states
+        state_of = np.arange(len(self))
+        for _ in range(self.depths[-1]):
+            state_of = np.where(self.retained[state_of], state_of, self.parents[state_of])
+        state_of = state_of.astype(np.min_scalar_type(len(self)))
+        return np.concatenate([state_of.take(self.forks(part)[0]) for _, part in tokens.parts()])
 
     def pruned(self, worth: np.ndarray) -> SuffixTree:
         """Retain each context whose `worth`, with that of its retained extensions, is positive."""
@@ -90,7 +121,7 @@ class SuffixTree:
             np.add.at(worth, self.parents[level], np.maximum(worth[level], 0))
         for level in levels:
             retained[level] = (worth[level] > 0) & retained[self.parents[level]]
-        return SuffixTree(self.hashes, self.parents, self.depths, retained)
+        return replace(self, retained=retained)
 
 
 @dataclass(frozen=True)

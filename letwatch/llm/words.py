@@ -6,18 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from letwatch.llm.batches import binary_array, bounds_of, bytes_of, translated
+from letwatch.llm.batches import binary_array, bounds_of, bytes_of
 
 SPACE = 0x20
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-# Turns A to Z into a to z, and all ASCII white space into spaces.
-_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 # Words are hashed together, a block of bytes at a time. The few longer ones are hashed one by one.
 _BLOCK_BYTES, _LONG_WORD_BYTES = 8, 64
 _BLOCK_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_BLOCK_BYTES + 1)], np.uint64)
+# A word of one byte holds the place of a text's end. The spaces after it fill a block.
+_GAP, _END = (pa.scalar(mark, pa.large_binary()) for mark in (b" ", b".".ljust(_BLOCK_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,16 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
 
 
-def lowered_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word with A to Z in lower case, and the texts' bounds among them."""
-    data, text_bounds = bytes_of(texts)
-    gaps = np.append(text_bounds, np.full(_BLOCK_BYTES, len(data)))
-    data = translated(np.insert(data, gaps, SPACE), _FOLDED)
-    edges = np.flatnonzero(np.diff(data != SPACE))
+def lowered_hashes(texts: pa.Array, end: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word with A to Z in lower case, and `end` after each text.
+
+    Also gives how many of these each text has.
+    """
+    wide = texts.cast(pa.large_binary())
+    data, text_bounds = bytes_of(pc.binary_join_element_wise(_GAP, wide, _END, _GAP))
+    data = data + (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(ord("a") - ord("A"))
+    in_word = (data != SPACE) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
     blocks = np.ndarray(len(data) - _BLOCK_BYTES + 1, "<u8", data, strides=(1,))
 
@@ -83,11 +88,14 @@ def lowered_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = with_block(np.zeros(1, np.uint64), starts, sizes)
     at = np.flatnonzero(sizes > _BLOCK_BYTES)
     for done in range(_BLOCK_BYTES, _LONG_WORD_BYTES, _BLOCK_BYTES):
-        hashes[at] = with_block(hashes[at], starts[at] + done, sizes[at] - done)
-        at = at[sizes[at] > done + _BLOCK_BYTES]
+        if len(at):
+            hashes[at] = with_block(hashes[at], starts[at] + done, rest := sizes[at] - done)
+            at = at[rest > _BLOCK_BYTES]
     long_words = (data[start : start + size] for start, size in zip(starts[at], sizes[at]))
     hashes[at] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(at))
-    return hashes, np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+    bounds = np.searchsorted(starts, text_bounds)
+    hashes[bounds[1:] - 1] = end
+    return hashes, np.diff(bounds)
 
 
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:

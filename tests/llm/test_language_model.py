@@ -14,6 +14,7 @@ import pytest
 
 from letwatch.llm import language_model, queries
 from letwatch.llm.branches import Wave, unpacked
+from letwatch.llm.keys import SortedHashes
 from letwatch.llm.language_model import LanguageModel
 from letwatch.llm.suffix_tree import END_HASH, ROOT_HASH, Tokens
 from letwatch.llm.words import extended
@@ -220,6 +221,35 @@ def test_a_task_unpacks_only_a_piece_of_its_shard_at_a_time(spark):
     assert peak / len(unpacked(sent["parcel"])["stem"]) < 60
 
 
+def test_a_lookup_in_a_shard_passes_only_a_few_other_contexts(spark, monkeypatch):
+    draw = Random(5)
+    phrases = [" ".join(f"w{draw.randrange(500_000)}" for _ in range(3)) for _ in range(20_000)]
+    texts = [" ".join(draw.choices(phrases, k=100)) for _ in range(1_000)]
+    model = LanguageModel.fit(documents(spark, list(enumerate(texts))))
+    grown, wave = model.branches.where("branch = 0").toArrow(), Wave(0, model.branching.shards)
+    sent = model.branching.bundles(Tokens.of(pa.array(texts)), wave, doc_id=np.arange(len(texts)))
+    places_of, longest_walks = SortedHashes.places_of, []
+
+    def watched(among: SortedHashes, hashes: np.ndarray) -> np.ndarray:
+        longest_walks.append(np.unique_counts(among.hashes >> among.shift).counts.max())
+        return places_of(among, hashes)
+
+    monkeypatch.setattr(SortedHashes, "places_of", watched)
+    model.branching.gains(sent, grown)
+    assert max(longest_walks) <= 8
+
+
+@pytest.mark.parametrize("max_depth", [0, 1, 6])
+def test_scores_hold_at_any_depth_and_for_ids_of_any_size(spark, max_depth):
+    draw = Random(6)
+    rows = [(draw.randrange(-(2**63), 2**63), patterned(draw)) for _ in range(300)]
+    model = LanguageModel.fit(documents(spark, rows), max_depth=max_depth)
+    by_hand = TreeByHand([text for _, text in rows], max_depth)
+    assert_same_rows(
+        model.score(documents(spark, rows)), [(n, *by_hand.figures(text)) for n, text in rows]
+    )
+
+
 def test_words_of_any_length_are_told_apart_by_each_of_their_bytes():
     words = [
         "a" * at + other + "a" * (size - at - 1)
