@@ -38,6 +38,8 @@ GROWN = "branch bigint, escapes binary, entries binary, stems array<int>, worths
 _PIECES = 32
 # A word's code is looked up by so many leading bits of its hash.
 _CODE_BITS = 20
+# By count. One sum of these tallies the words seen once in its lower half, and twice in its upper.
+_ONCE_OR_TWICE = np.array([0, 1, 1 << 32, 0])
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,16 @@ class Wave:
         return numbers % self.count == self.number
 
 
+@dataclass(frozen=True)
+class Marks:
+    """Every token's stem and code, and the positions and heads of those that a wave has `sent`."""
+
+    stems: np.ndarray
+    codes: np.ndarray  # counted from one; zero for a word without a code
+    sent: np.ndarray
+    heads: np.ndarray  # their lower halves
+
+
 @dataclass(frozen=True)
 class _Level:
     """The contexts of one depth in a shard, and their entries: the words seen after each."""
@@ -76,25 +88,37 @@ class Branching:
     shards: int
     coded_words: np.ndarray  # these travel in two bytes, all others as their hashes
 
-    def bundles(self, tokens: Tokens, wave: Wave, doc_id: np.ndarray | None = None) -> pa.Table:
+    def marks(self, tokens: Tokens, wave: Wave) -> Marks:
+        in_wave = wave.has(np.arange(self.shards))
+        parts = (self._marks(part, first, in_wave) for first, part in tokens.parts())
+        return Marks(*map(np.concatenate, zip(*parts)))
+
+    def bundles(
+        self,
+        tokens: Tokens,
+        wave: Wave,
+        doc_id: np.ndarray | None = None,
+        marks: Marks | None = None,
+    ) -> pa.Table:
         """Per `branch` shard of the `wave`, the grams of tokens that reach past a retained stem.
 
         Each gram brings its stem. Given each text's `doc_id`, a parcel lists those of its own
         grams once, and each gram also brings its `slot` in that list.
         """
-        in_wave = wave.has(np.arange(self.shards))
-        parts = (self._sent(part, first, in_wave) for first, part in tokens.parts())
-        heads, sent, stems, grams = map(np.concatenate, zip(*parts))
+        marks, depth = marks or self.marks(tokens, wave), self.trunk.max_depth
         # In this order the heads compress well, and those of a piece or a shard lie together.
-        order, heads = in_order(heads)
-        sent, stems, grams = sent.take(order), stems.take(order), grams.take(order, axis=0)
+        order, heads = in_order(marks.heads)
+        stems = marks.stems.take(sent := marks.sent.take(order).astype(np.int64))
         pieces = heads.astype(np.int64) * (self.shards * _PIECES) >> 32
         shards = pieces[runs(pieces // _PIECES)[:-1]] // _PIECES
         listed = (shards[:, None] * _PIECES + np.arange(_PIECES)).ravel()
         bounds = np.append(np.searchsorted(pieces, listed), len(sent))
 
         lows, highs, rares, texts = {}, {}, {}, {}
-        for back, coded in enumerate(map(np.ascontiguousarray, grams.T)):
+        # A gram may run on into the text before. No context reaches past the end between the two.
+        codes = np.append(marks.codes.take(np.arange(-depth, 0), mode="wrap"), marks.codes)
+        for back in range(depth + 1):
+            coded = codes[depth - back :].take(sent)
             rare = np.flatnonzero(coded == 0)
             hashes = tokens.hashes.take(sent.take(rare) - back, mode="wrap")
             lows[f"low{back}"] = (coded.astype(np.uint8), bounds)
@@ -116,8 +140,7 @@ class Branching:
             examples = order[runs(ordered)[:-1]]
             return words[examples], stems[examples]
 
-        shard = opened(bundles["parcel"])
-        shard = {name: shard[name] for name in ("stem", "low0", "high0", "rare0")}
+        shard = opened(bundles["parcel"], only=("stem", "low0", "high0", "rare0"))
         pieces = [distinct(self._words(piece, 0), piece["stem"]) for piece in _pieces(shard)]
         words, stems = distinct(*map(np.concatenate, zip(*pieces)))
         return {"stem": stems, "word": words}
@@ -159,7 +182,7 @@ class Branching:
             entries = slice(entry_bounds[first], entry_bounds[end])
             answered = stored["answer"][entries].astype(np.int64)
             seen = {
-                "owner": np.repeat(np.arange(end - first), stored["followers"][first:end]),
+                "bounds": entry_bounds[first : end + 1] - entry_bounds[first],
                 "count": stored["count"][entries].astype(np.int64),
                 **{name: stored[name].take(answered) for name in ("word", "whole")},
             }
@@ -179,8 +202,8 @@ class Branching:
         codes[bits] = firsts + 1
         return codes
 
-    def _sent(self, tokens: Tokens, first: int, in_wave: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the tokens in a wave: lower half of the head, position, stem and coded gram."""
+    def _marks(self, tokens: Tokens, first: int, in_wave: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The fields of `Marks` for a few texts, which begin at the position `first`."""
         stems, heads = self.trunk.forks(tokens)
         # Lookups go by leading bits, so the heads of one piece must not have those in common.
         in_shards = in_wave.take(parts_of(heads << 32, self.shards))
@@ -188,21 +211,17 @@ class Branching:
         sent = sent[self.trunk.retained.take(stems[sent])]
         codes = self._code_of_bits.take((tokens.hashes >> 64 - _CODE_BITS).view(np.int64))
         codes *= self._word_of_code.take(codes) == tokens.hashes
-        # A gram may run on into the text before. No context reaches past the end between the two.
-        grams = np.empty((len(sent), self.trunk.max_depth + 1), np.uint16)
-        for back in range(self.trunk.max_depth + 1):
-            grams[:, back] = codes.take(sent - back, mode="wrap")
-        stems = stems[sent].astype(np.min_scalar_type(len(self.trunk)))
-        return heads[sent].astype(np.uint32), (sent + first).astype(np.int32), stems, grams
+        stems = stems.astype(np.min_scalar_type(len(self.trunk)))
+        return stems, codes, (sent + first).astype(np.int32), heads[sent].astype(np.uint32)
 
     def _token_gains(self, piece: Columns, contexts: np.ndarray, seen: Columns) -> np.ndarray:
         """Each token's gain, given the `contexts` of its piece and the words `seen` after them."""
         grams, stem_depths = self._grams(piece), self.trunk.depths.take(piece["stem"])
-        states = SortedHashes.of(contexts)
-        keys = SortedHashes.of(extended(contexts[seen["owner"]], seen["word"]))
-        smoothing = _smoothing(seen["owner"], seen["count"])
-        own = seen["count"] - smoothing.discounts[seen["owner"]]
-        own /= smoothing.totals[seen["owner"]] * seen["whole"]
+        states, owner = SortedHashes.of(contexts), owners(seen["bounds"])
+        keys = SortedHashes.of(extended(contexts[owner], seen["word"]))
+        smoothing = _smoothing(seen["bounds"], seen["count"])
+        own = seen["count"] - smoothing.discounts[owner]
+        own /= smoothing.totals[owner] * seen["whole"]
         # The entry -1, of a word that was not seen after its context, reads the appended value.
         own, shared_out, ratios = np.append(own, 0), smoothing.shared_out, np.ones(len(stem_depths))
         at, hashes = np.arange(len(ratios)), np.full(1, ROOT_HASH, np.uint64)
@@ -238,9 +257,11 @@ class Branching:
         examples = in_trunk[trunk_bounds[:-1]]
         stems, answered = stems[examples], answered[examples]
         # The entries that a level builds on. Those of the trunk have negative owners.
-        of_stems = {"hash": self.trunk.hashes[stems], "owner": ~stems, "stem": stems}
-        of_stems |= {"answer": answered} | {n: answers[n][answered] for n in ("whole", "left_out")}
+        of_stems = {"owner": ~stems, "answer": answered, "left_out": answers["left_out"][answered]}
         above = {name: column[:0] for name, column in of_stems.items()}
+        # Negative owners count from the end, so the trunk's contexts stand there in reverse.
+        trunk_stems = np.arange(len(self.trunk))[::-1]
+        hash_of, stem_of = self.trunk.hashes[::-1], trunk_stems
         going = entries = np.empty(0, np.int64)
         by_depth = self.trunk.depths[stems].searchsorted(np.arange(len(grams)))
         for oldest, (first, end) in zip(grams[1:], pairwise(by_depth)):
@@ -254,34 +275,29 @@ class Branching:
             order, words = in_order(oldest[going])
             bounds = runs(words, entries := entries[order])
             words, sources = words[bounds[:-1]], entries[bounds[:-1]]
-            context_bounds = runs(words, above["owner"][sources])
+            context_bounds = runs(words, parents := above["owner"][sources])
             repeated = np.flatnonzero(np.diff(bounds[context_bounds]) >= MIN_COUNT)
             firsts, followers = context_bounds[repeated], np.diff(context_bounds)[repeated]
             contexts = owners(kept_bounds := bounds_of(followers))
             kept = np.arange(len(contexts)) + (firsts - kept_bounds[:-1])[contexts]
-            counts, parents, sources = np.diff(bounds)[kept], sources[firsts], sources[kept]
+            counts, parents, sources = np.diff(bounds)[kept], parents[firsts], sources[kept]
 
-            smoothing, inherited = _smoothing(contexts, counts), above["left_out"][sources]
+            smoothing, inherited = _smoothing(kept_bounds, counts), above["left_out"][sources]
             left_out = smoothing.interpolated(contexts, counts, inherited, leave_out=1)
             divergences = np.bincount(contexts, counts * np.log(left_out / inherited))
             level = _Level(
-                hashes=extended(above["hash"][parents], words[firsts]),
-                parents=np.maximum(above["owner"][parents], -1),
-                stems=above["stem"][parents],
+                hashes=extended(hash_of[parents], words[firsts]),
+                parents=np.maximum(parents, -1),
+                stems=stem_of[parents],
                 worths=divergences.astype(np.float64),
                 owners=contexts,
                 answers=above["answer"][sources],
                 counts=counts,
             )
             levels.append(level)
-            above = {
-                "hash": level.hashes[contexts],
-                "owner": contexts,
-                "stem": level.stems[contexts],
-                "answer": level.answers,
-                "whole": smoothing.interpolated(contexts, counts, above["whole"][sources]),
-                "left_out": left_out,
-            }
+            above = {"owner": contexts, "answer": level.answers, "left_out": left_out}
+            hash_of = np.append(level.hashes, self.trunk.hashes[::-1])
+            stem_of = np.append(level.stems, trunk_stems)
             growing = np.flatnonzero(words[kept] != END_HASH)
             going = going[order[ranges(bounds[kept[growing]], sizes := counts[growing])]]
             entries = np.repeat(growing, sizes)
@@ -336,9 +352,11 @@ def _retained(levels: list[_Level], min_divergence: float, worths: np.ndarray) -
     return hashes, np.bincount(contexts), _narrow(answered), _narrow(counts)
 
 
-def _smoothing(contexts: np.ndarray, counts: np.ndarray) -> Smoothing:
-    tallies = (counts, None, counts == 1, counts == 2)
-    return Smoothing.of(*(np.bincount(contexts, each) for each in tallies))
+def _smoothing(bounds: np.ndarray, counts: np.ndarray) -> Smoothing:
+    """Of contexts whose followers have these `bounds` among the `counts`."""
+    totals = np.diff(bounds_of(counts)[bounds]).astype(np.float64)
+    few = np.diff(bounds_of(_ONCE_OR_TWICE.take(counts, mode="clip"))[bounds])
+    return Smoothing.of(totals, np.diff(bounds), few & 0xFFFFFFFF, few >> 32)
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:

@@ -10,11 +10,13 @@ sparse counts alone would pass. How common a context is decides only where it is
   corpus and is never collected. A join brings them the trunk's probabilities that they build on.
 
 Scoring sends each token to its word's shard, for its score in the trunk, and to its branch's shard,
-for what its longer retained suffixes add. The shards send their sums on to the documents. Both
-travel in bundles, one row per pair of tasks. A shard with too many tokens is dealt out by document.
+for what its longer retained suffixes add. A common word whose state in the trunk is the root needs
+only the second trip, as every executor knows its count. The shards send their sums on to the
+documents. Both travel in bundles, one row per pair of tasks. A shard with too many tokens is dealt
+out by document.
 
 Fitting and scoring run in waves. Each stores its result and frees its shuffle files before the next
-begins, so the disks hold the model and one wave. Every wave reads the texts anew.
+begins, so the disks hold the model and one wave. Every wave reads the texts once.
 """
 
 from __future__ import annotations
@@ -35,13 +37,14 @@ from letwatch.llm.batches import (
     list_array,
     owners,
     places_in,
+    ranges,
     runs,
     text_slices,
     values_of,
 )
-from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, Wave, answer_keys
+from letwatch.llm.branches import CODED_WORDS, GROWN, Branching, Marks, Wave, answer_keys
 from letwatch.llm.keys import SLOT_BITS, SortedHashes, in_order, kinds_of, paired, parts_of, slotted
-from letwatch.llm.parcels import parcelled, unpacked
+from letwatch.llm.parcels import Columns, opened, packed, parcelled, parcels_of, unpacked
 from letwatch.llm.suffix_tree import (
     MIN_COUNT,
     ROOT,
@@ -70,11 +73,10 @@ _WAVES = 3
 # takes one more wave for every so many shards, and at most twice as many as fitting.
 _SHARDS_PER_ADDED_WAVE = 128
 
-# A bundle lists `words`; the `sizes` say how many items of its further arrays belong to each.
 _ROUTE = ("shard", "salt")
-_BUNDLE = "shard bigint, salt bigint, words array<bigint>, sizes array<int>, contexts array<int>"
-_COUNTS = f"{_BUNDLE}, counts array<bigint>"
-_TOKENS = f"{_BUNDLE}, counts array<int>, slots array<smallint>, doc_ids array<bigint>"
+_ROUTED = "shard bigint, salt bigint, parcel binary"
+# The `kind` of a parcel in scoring: tokens for the trunk, grams for a branch, or finished sums.
+_FOR_TRUNK, _FOR_BRANCH, _FINISHED = range(3)
 _TALLIES = ("total", "followers", "once", "twice")
 _SUMS = {
     **dict.fromkeys(["doc_id", "n_tokens", "n_known"], "bigint"),
@@ -123,28 +125,28 @@ class _Routes:
         salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
         return self.with_salts(rows).withColumn("salt", salt)
 
-    def address(self, tokens: Tokens, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
-        """All positions, each one's place in a list of shards, salts and words, and that list.
+    def bundles(self, tokens: Columns, doc_ids: np.ndarray, with_slots: bool = False) -> pa.Table:
+        """Per route, the `count` of its tokens by `word` and `context`.
 
-        The list is sorted by route.
+        Each token has a `row` in `doc_ids`. With slots, a parcel lists the ids of its own tokens
+        once, and has each token's `slot` in that list.
         """
-        rows, of_texts, keys = tokens.rows(), _scattered(doc_ids), np.empty_like(tokens.hashes)
-
-        def routed(at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-            shards = parts_of(tokens.hashes[at], self.shards)
-            return shards, parts_of(of_texts.take(rows[at]), self.salts_of(shards))
-
-        for first, part in tokens.parts():
-            at = slice(first, first + len(part.hashes))
-            keys[at] = paired(part.hashes, routed(at)[1])
-        order, keys = in_order(keys)
-        bounds = runs(keys)
-        shards, salts = routed(examples := order[bounds[:-1]])
-        listed = {"shard": shards, "salt": salts, "words": tokens.hashes[examples].view(np.int64)}
-        places, by_route = np.empty_like(examples), in_order(shards * self.most_salts + salts)[0]
-        places[by_route] = np.arange(len(places))
-        listed = {name: column[by_route] for name, column in listed.items()}
-        return order, np.repeat(places, np.diff(bounds)), listed
+        words, contexts, rows = tokens["word"], tokens["context"], tokens["row"]
+        shards = parts_of(words, self.shards)
+        salts = parts_of(_scattered(doc_ids).take(rows), self.salts_of(shards))
+        # In this order, lookups in the shard run forwards.
+        order, keys = in_order(paired(words, contexts.astype(np.int64) * self.most_salts + salts))
+        examples = order[(alike := runs(keys))[:-1]]
+        by_route, routes = in_order(shards[examples] * self.most_salts + salts[examples])
+        examples, counts, bounds = examples[by_route], np.diff(alike)[by_route], runs(routes)
+        lists = {name: (tokens[name][examples], bounds) for name in ("word", "context")}
+        lists["count"] = (counts.astype(np.int32), bounds)
+        if with_slots:
+            rows = rows.take(order.take(ranges(alike[by_route], counts)))
+            slots, rows, row_bounds = slotted(rows, slot_bounds := bounds_of(counts)[bounds])
+            lists |= {"slot": (slots, slot_bounds), "doc_id": (doc_ids[rows], row_bounds)}
+        shards, salts = np.divmod(routes[bounds[:-1]], self.most_salts)
+        return pa.table({"shard": shards, "salt": salts, "parcel": parcels_of(lists, rows=1)})
 
 
 @dataclass(frozen=True)
@@ -152,6 +154,7 @@ class LanguageModel:
     branching: Branching
     smoothing: Smoothing  # of the trunk
     counts: DataFrame  # of the trunk, one bundle per shard
+    coded_counts: np.ndarray  # in the root, of the words that have a code
     branches: DataFrame  # one row per branch shard
     shards: int
     word_shares: dict[int, float]
@@ -185,7 +188,8 @@ class LanguageModel:
             counts = _counts(texts, trunk, routes)
         smoothing = _smoothing(counts, len(trunk))
 
-        branching = Branching(trunk, branch_shards, _coded_words(texts, size))
+        coded_words, coded_counts = _commonest_words(counts, shards)
+        branching = Branching(trunk, branch_shards, coded_words)
         grow = partial(_branches, texts, branching, counts, smoothing, routes, min_divergence)
         with releasing_shuffles(docs.sparkSession):
             branches = reduce(DataFrame.union, map(grow, Wave.all_of(min(shards, _WAVES))))
@@ -195,7 +199,9 @@ class LanguageModel:
         )
         (worths,) = _by_context(parts, len(trunk), F.sum("worth"))
         branching = replace(branching, trunk=trunk.pruned(worths - min_divergence))
-        return cls(branching, smoothing, counts, branches, shards, word_shares, task_bytes)
+        return cls(
+            branching, smoothing, counts, coded_counts, branches, shards, word_shares, task_bytes
+        )
 
     @property
     def train_tokens(self) -> int:
@@ -215,11 +221,8 @@ class LanguageModel:
         waves = min(buckets, _WAVES + self.shards // _SHARDS_PER_ADDED_WAVE, 2 * _WAVES)
 
         def sums_of(wave: Wave) -> DataFrame:
-            """The trunk's sums for some of the documents, and some branches' sums for all."""
-            some = texts.where(wave.has(F.pmod(F.xxhash64("doc_id"), F.lit(waves))))
             sums = (
-                self._trunk_sums(some, routes, buckets)
-                .union(self._branch_sums(texts, wave, salts, buckets))
+                self._shard_sums(texts, wave, routes, salts, buckets)
                 .groupBy("bucket")
                 .applyInArrow(_add_up, ", ".join(map(" ".join, _SUMS.items())))
             )
@@ -229,45 +232,70 @@ class LanguageModel:
             parts = reduce(DataFrame.union, map(sums_of, Wave.all_of(waves)))
         return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
-    def _trunk_sums(self, texts: DataFrame, routes: _Routes, buckets: int) -> DataFrame:
-        """Bundles of the documents' figures under the trunk."""
-        tree, smoothing = self.branching.trunk, self.smoothing
-        tokens = texts.mapInArrow(partial(_bundle_tokens, tree=tree, routes=routes), _TOKENS)
-
-        def score_shard(bundles: pa.Table, counted: pa.Table) -> pa.Table:
-            return _bundle_sums(_score_tokens(bundles, _summed(counted, tree), smoothing), buckets)
-
-        sums = tokens.groupBy(*_ROUTE).cogroup(routes.dealt_out(self.counts).groupBy(*_ROUTE))
-        return sums.applyInArrow(score_shard, _BUNDLED_SUMS)
-
-    def _branch_sums(self, texts: DataFrame, wave: Wave, salts: int, buckets: int) -> DataFrame:
-        """Bundles of what the branches of one `wave` add to the documents' scores."""
-        branching = self.branching
+    def _shard_sums(
+        self, texts: DataFrame, wave: Wave, routes: _Routes, salts: int, buckets: int
+    ) -> DataFrame:
+        """Bundles of what one `wave` of shards, of trunk and branches, adds to the documents."""
+        branching, smoothing = self.branching, self.smoothing
+        code_logs = np.append(0, np.log10(smoothing.in_root(self.coded_counts)))
+
+        def parcels(batch: pa.RecordBatch, salt: int) -> dict[int, pa.Table]:
+            tokens, doc_ids = Tokens.of(batch["text"]), batch["doc_id"].to_numpy()
+            marks = branching.marks(tokens, wave)
+            grams = branching.bundles(tokens, wave, doc_ids, marks)
+            grams = grams.add_column(1, "salt", [np.full(len(grams), salt)])
+            codes, asking = _asking_trunk(tokens, marks, branching.trunk, routes, wave)
+            by_kind = {
+                _FOR_BRANCH: grams.rename_columns({"branch": "shard"}),
+                _FOR_TRUNK: routes.bundles(asking, doc_ids, with_slots=True),
+            }
+            if wave.number == 0:
+                route = {"shard": parts_of(_scattered(doc_ids[:1]), buckets), "salt": [0]}
+                sums = _coded_sums(tokens, codes, code_logs) | {"doc_id": doc_ids}
+                by_kind[_FINISHED] = pa.table(route | {"parcel": [packed(_by_document(sums))]})
+            return by_kind
 
         def bundle(batches: Batches) -> Batches:
             for batch in _slices(batches, wave.count):
                 salt_of = parts_of(_scattered(batch["doc_id"].to_numpy()), salts)
                 for salt in np.unique(salt_of):
                     part = batch.filter(salt_of == salt) if salts > 1 else batch
-                    tokens = Tokens.of(part["text"])
-                    sent = branching.bundles(tokens, wave, doc_id=part["doc_id"].to_numpy())
-                    yield from sent.append_column("salt", [np.full(len(sent), salt)]).to_batches()
-
-        def score_shard(bundles: pa.Table, grown: pa.Table) -> pa.Table:
-            doc_ids, gains = np.empty(0, np.int64), np.empty(0)
-            if len(bundles) and len(grown):
-                doc_ids, gains = branching.gains(bundles, grown)
-            none = np.zeros_like(doc_ids)
-            sums = (doc_ids, none, none, np.zeros_like(gains), gains)
-            return _bundle_sums(pa.table(dict(zip(_SUMS, sums))), buckets)
-
-        grams = texts.mapInArrow(bundle, f"{_PARCELS}, salt bigint")
-        salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint")))
-        grown = self.branches.where(wave.has(F.col("branch")))
-        grown = grown.select("branch", "escapes", "entries", salt.alias("salt"))
-        met = grams.groupBy("branch", "salt").cogroup(grown.groupBy("branch", "salt"))
+                    for kind, sent in parcels(part, salt).items():
+                        sent = sent.append_column("kind", [np.full(len(sent), kind)])
+                        yield from sent.to_batches()
+
+        def score_shard(bundles: pa.Table, stored: pa.Table) -> pa.Table:
+            kind = bundles["kind"][0].as_py() if len(bundles) else None
+            sums = {"doc_id": np.empty(0, np.int64)}
+            if kind == _FINISHED:
+                sums = unpacked(bundles["parcel"])
+            elif kind == _FOR_TRUNK:
+                counted = _stored(stored["entries"], branching.trunk)
+                sums = _score_tokens(bundles["parcel"], counted, smoothing)
+            elif kind == _FOR_BRANCH and len(stored):
+                sums["doc_id"], sums["score"] = branching.gains(bundles, stored)
+            return _bundle_sums(sums, buckets)
+
+        sent = texts.mapInArrow(bundle, f"{_ROUTED}, kind bigint").groupBy("kind", *_ROUTE)
+        met = sent.cogroup(self._shards_of(wave, routes, salts).groupBy("kind", *_ROUTE))
         return met.applyInArrow(score_shard, _BUNDLED_SUMS)
 
+    def _shards_of(self, wave: Wave, routes: _Routes, salts: int) -> DataFrame:
+        """The stored shards of a `wave`, each once for every `salt`. A branch has `salts`."""
+
+        def in_wave(stored: DataFrame, kind: int, shards: int) -> DataFrame:
+            # A list of numbers, unlike a remainder, lets Spark skip the other shards' files.
+            numbers = np.flatnonzero(wave.has(np.arange(shards))).tolist()
+            chosen = stored.where(F.col("shard").isin(numbers))
+            return chosen.withColumn("kind", F.lit(kind).cast("bigint"))
+
+        counts = routes.dealt_out(in_wave(self.counts, _FOR_TRUNK, self.shards))
+        counts = counts.select("kind", *_ROUTE, F.col("parcel").alias("entries"))
+        salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint")))
+        grown = self.branches.select(F.col("branch").alias("shard"), "escapes", "entries")
+        grown = in_wave(grown, _FOR_BRANCH, self.branching.shards).withColumn("salt", salt)
+        return grown.unionByName(counts, allowMissingColumns=True)
+
 
 def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -302,11 +330,24 @@ def _trunk(texts: DataFrame, max_depth: int, share: float) -> tuple[SuffixTree,
     return tree, dict(zip(words.tolist(), (counts[depths == 1] / total).tolist()))
 
 
-def _coded_words(texts: DataFrame, size: int) -> np.ndarray:
-    """The commonest words of a sample. They travel in fewer bytes, which changes no score."""
-    sample = texts.sample(min(4 * _SLICE_BYTES / max(size, 1), 1.0), seed=0)
-    _, word_shares = _trunk(sample, max_depth=1, share=1 / (8 * CODED_WORDS))
-    return np.array(list(word_shares)[:CODED_WORDS], np.uint64)
+def _commonest_words(counts: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words to give a code, equally many of each shard, and their counts, largest first.
+
+    They travel in fewer bytes and less often, which changes no score.
+    """
+    per_shard = math.ceil(CODED_WORDS / shards)
+
+    def commonest(batches: Batches) -> Batches:
+        for bundle in _one_by_one(batches):
+            stored = unpacked(bundle["parcel"])
+            in_root = np.flatnonzero(stored["context"] == ROOT)
+            most = in_root[in_order(stored["count"][in_root])[0][-per_shard:]]
+            words = stored["word"][most].view(np.int64)
+            yield pa.record_batch({"word": words, "count": stored["count"][most]})
+
+    found = counts.mapInArrow(commonest, "word bigint, count bigint").toArrow()
+    found = found.sort_by([("count", "descending"), ("word", "ascending")])[:CODED_WORDS]
+    return found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
 
 
 def _branches(
@@ -335,7 +376,7 @@ def _branches(
     def answer(questions: pa.Table, bundles: pa.Table) -> pa.Table:
         if not len(questions):
             return parcelled({"branch": np.empty(0, np.int64)}, {})
-        asked, counted = unpacked(questions["parcel"]), _summed(bundles, trunk)
+        asked, counted = unpacked(questions["parcel"]), _stored(bundles["parcel"], trunk)
         places = SortedHashes.of(counted.words).places_of(asked["word"])
         entries = counted.entries(places, asked["stem"])
         answers = {
@@ -350,7 +391,7 @@ def _branches(
 
     # Asking and growing read this one shuffle.
     grams = texts.mapInArrow(bundle, _PARCELS).repartition(branching.shards, "branch")
-    questions = grams.groupBy("branch").applyInArrow(ask, "shard long, salt long, parcel binary")
+    questions = grams.groupBy("branch").applyInArrow(ask, _ROUTED)
     asked = questions.groupBy(*_ROUTE).cogroup(routes.dealt_out(counts).groupBy(*_ROUTE))
     answers = asked.applyInArrow(answer, _PARCELS).repartition(branching.shards, "branch")
     grown = grams.groupBy("branch").cogroup(answers.groupBy("branch")).applyInArrow(grow, GROWN)
@@ -362,11 +403,11 @@ def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
 
     def merged(bundles: DataFrame, with_suffixes: bool = False) -> DataFrame:
         groups = bundles.groupBy(*_ROUTE)
-        summed = groups.applyInArrow(lambda group: _merge(group, tree, with_suffixes), _COUNTS)
+        summed = groups.applyInArrow(lambda group: _merge(group, tree, with_suffixes), _ROUTED)
         # Spark reads thousands of rows of a file at once, and each of these has megabytes.
         return materialize(summed, "counts", rows_per_file=1)
 
-    parts = texts.mapInArrow(partial(_bundle_counts, tree=tree, routes=routes), _COUNTS)
+    parts = texts.mapInArrow(partial(_bundle_counts, tree=tree, routes=routes), _ROUTED)
     parts = routes.with_salts(merged(parts, with_suffixes=True))
     whole, parts = parts.where(F.col("salts") == 1), parts.where(F.col("salts") > 1)
     salts = routes.most_salts
@@ -377,7 +418,7 @@ def _counts(texts: DataFrame, tree: SuffixTree, routes: _Routes) -> DataFrame:
 
 
 def _smoothing(counts: DataFrame, contexts: int) -> Smoothing:
-    parts = counts.select("contexts", "counts").mapInArrow(
+    parts = counts.mapInArrow(
         _tally_followers, ", ".join(f"{name} bigint" for name in ("context", *_TALLIES))
     )
     return Smoothing.of(*_by_context(parts, contexts, *map(F.sum, _TALLIES)))
@@ -432,63 +473,41 @@ def _common_contexts(batches: Batches, max_depth: int, share: float) -> Batches:
             positions, parents = positions[reaches], parents[reaches]
 
 
-def _bundles(listed: dict, places: np.ndarray, **items: np.ndarray) -> dict:
-    """The columns of one bundle per route. `items` are sorted by their `places` in `listed`."""
-    bounds = runs(listed["shard"], listed["salt"])
-    sizes = np.bincount(places, minlength=len(listed["words"]))
-    item_bounds = bounds_of(sizes)[bounds]
-    return {
-        **{name: listed[name][bounds[:-1]] for name in _ROUTE},
-        "words": list_array(listed["words"], bounds),
-        "sizes": list_array(sizes.astype(np.int32), bounds),
-        **{name: list_array(values, item_bounds) for name, values in items.items()},
-    }
-
-
-def _count_bundles(listed: dict, keys: np.ndarray, counts: np.ndarray, tree: SuffixTree) -> dict:
-    places = keys // len(tree)
-    contexts = (keys - places * len(tree)).astype(np.int32)
-    return _bundles(listed, places, contexts=contexts, counts=counts)
-
-
 def _bundle_counts(batches: Batches, tree: SuffixTree, routes: _Routes) -> Batches:
     """Bundles that count each token after its longest context alone."""
     for batch in _slices(batches):
         tokens = Tokens.of(batch["text"])
-        order, places, listed = routes.address(tokens, batch["doc_id"].to_numpy())
-        keys = places * len(tree) + tree.states(tokens).take(order)
-        keys, counts = np.unique(keys, return_counts=True)
-        yield pa.record_batch(_count_bundles(listed, keys, counts, tree))
+        counted = {"word": tokens.hashes, "context": tree.states(tokens), "row": tokens.rows()}
+        yield from routes.bundles(counted, batch["doc_id"].to_numpy()).to_batches()
 
 
-def _bundle_tokens(batches: Batches, tree: SuffixTree, routes: _Routes) -> Batches:
-    """Bundles of counts by word and state, with each token's slot in the bundle's `doc_ids`."""
-    for batch in _slices(batches):
-        tokens, doc_ids = Tokens.of(batch["text"]), batch["doc_id"].to_numpy()
-        order, keys, listed = routes.address(tokens, doc_ids)
-        keys *= len(tree)
-        keys += tree.states(tokens).take(order)
-        keys <<= SLOT_BITS
-        keys |= tokens.rows().take(order)
-        # In this order, lookups in the shard run forwards and the arrays compress well.
-        keys.sort()
-        rows = keys & (1 << SLOT_BITS) - 1
-        keys >>= SLOT_BITS
-        bounds = keys.searchsorted(runs(listed["shard"], listed["salt"]) * len(tree))
-        slots, rows, row_bounds = slotted(rows, bounds)
-        alike = runs(keys)
-        columns = _count_bundles(listed, keys[alike[:-1]], np.diff(alike).astype(np.int32), tree)
-        columns["slots"] = list_array(slots, bounds)
-        yield pa.record_batch(columns | {"doc_ids": list_array(doc_ids[rows], row_bounds)})
-
-
-def _summed(bundles: pa.Table | pa.RecordBatch, tree: SuffixTree) -> Counts:
-    """The counts of any number of bundles together."""
-    words, sizes, contexts, counts = (
-        values_of(bundles[name])[0] for name in ("words", "sizes", "contexts", "counts")
-    )
-    places, examples = kinds_of(words := words.view(np.uint64))
-    return _added(tree, words[examples], np.repeat(places, sizes) * len(tree) + contexts, counts)
+def _asking_trunk(
+    tokens: Tokens, marks: Marks, tree: SuffixTree, routes: _Routes, wave: Wave
+) -> tuple[np.ndarray, Columns]:
+    """Each token's code, or zero if it must ask the trunk; and those that ask in this `wave`."""
+    states = tree.state_of.take(marks.stems)
+    codes = marks.codes * (states == ROOT)
+    words = tokens.hashes.take(at := np.flatnonzero(codes == 0))
+    sent = np.flatnonzero(wave.has(np.arange(routes.shards)).take(parts_of(words, routes.shards)))
+    at = at.take(sent)
+    return codes, {"word": words.take(sent), "context": states[at], "row": tokens.rows()[at]}
+
+
+def _coded_sums(tokens: Tokens, codes: np.ndarray, code_logs: np.ndarray) -> Columns:
+    """Each text's number of tokens, and the other figures of its tokens with `codes`."""
+    logs = np.add.reduceat(code_logs.take(codes), tokens.bounds[:-1])
+    known = np.add.reduceat(codes > 0, tokens.bounds[:-1], dtype=np.int64)
+    return {"n_tokens": np.diff(tokens.bounds), "n_known": known, "base_score": logs, "score": logs}
+
+
+def _stored(parcel: pa.ChunkedArray, tree: SuffixTree) -> Counts:
+    """The counts of a shard, which are stored in order. A shard without words has no `parcel`."""
+    if not len(parcel):
+        return Counts(tree, np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    stored = unpacked(parcel)
+    bounds = runs(stored["word"])
+    keys = owners(bounds) * len(tree) + stored["context"]
+    return Counts(tree, stored["word"][bounds[:-1]], keys, stored["count"])
 
 
 def _added(tree: SuffixTree, words: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Counts:
@@ -508,17 +527,24 @@ def _with_suffixes(counted: Counts) -> Counts:
 
 
 def _merge(bundles: pa.Table, tree: SuffixTree, with_suffixes: bool) -> pa.Table:
-    summed = _summed(bundles, tree)
+    sent = unpacked(bundles["parcel"])
+    places, examples = kinds_of(sent["word"])
+    keys = places * len(tree) + sent["context"]
+    summed = _added(tree, sent["word"][examples], keys, sent["count"].astype(np.int64))
     if with_suffixes:
         summed = _with_suffixes(summed)
-    listed = {name: np.full(len(summed.words), bundles[name][0].as_py()) for name in _ROUTE}
-    listed["words"] = summed.words.view(np.int64)
-    return pa.table(_count_bundles(listed, summed.keys, summed.counts, tree))
+    entries = {
+        "word": summed.words[summed.keys // len(tree)],
+        "context": summed.contexts.astype(sent["context"].dtype),
+        "count": summed.counts,
+    }
+    return pa.table({name: bundles[name][:1] for name in _ROUTE} | {"parcel": [packed(entries)]})
 
 
 def _tally_followers(batches: Batches) -> Batches:
     for bundle in _one_by_one(batches):
-        contexts, counts = (values_of(column)[0] for column in bundle.columns)
+        stored = unpacked(bundle["parcel"])
+        contexts, counts = stored["context"].astype(np.int64), stored["count"]
         seen = np.flatnonzero(np.bincount(contexts))
         tallies = (np.bincount(contexts, each) for each in (counts, None, counts == 1, counts == 2))
         columns = [seen, *(tally[seen].astype(np.int64) for tally in tallies)]
@@ -532,26 +558,25 @@ def _one_by_one(batches: Batches) -> Batches:
 def _divergences(batches: Batches, tree: SuffixTree, smoothing: Smoothing) -> Batches:
     """Each shard's part of every context's count times its divergence from its parent."""
     for bundle in _one_by_one(batches):
-        counted = _summed(bundle, tree)
+        counted = _stored(bundle["parcel"], tree)
         logs = np.log(smoothing.probabilities(counted, leave_out=1))
-        gains = counted.counts * (logs - logs[counted.parent_entries()])
+        gains = counted.counts * (logs - logs[counted.parent_entries])
         sums = np.bincount(counted.contexts, gains)
         contexts = np.flatnonzero(sums)
         yield pa.record_batch({"context": contexts.astype(np.int32), "divergence": sums[contexts]})
 
 
-def _score_tokens(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> pa.Table:
-    """Per bundle and document, the sums over its tokens."""
+def _score_tokens(parcels: pa.ChunkedArray, counted: Counts, smoothing: Smoothing) -> Columns:
+    """Per parcel and document, the sums over its tokens."""
     # The entry -1, of a word that was never seen, reads the last of these.
     logs = np.log10(np.append(smoothing.probabilities(counted), smoothing.unseen))
     base_logs = logs[np.append(np.flatnonzero(counted.contexts == ROOT), -1)]
     escapes = np.log10(smoothing.escapes)
-    chunks = runs(values_of(bundles["slots"])[1][:-1] // _TOKENS_AT_ONCE)
-    known, sums = SortedHashes.of(counted.words), []
-    for first, end in pairwise(chunks if len(bundles) else (0, 0)):
-        chunk = bundles.slice(first, end - first)
-        words, sizes, contexts = (values_of(chunk[n])[0] for n in ("words", "sizes", "contexts"))
-        places = np.repeat(known.places_of(words.view(np.uint64)), sizes)
+    known, sent, sums = SortedHashes.of(counted.words), opened(parcels), []
+    (_, bounds), (doc_ids, doc_bounds) = sent["slot"], sent["doc_id"]
+    for first, end in pairwise(runs(bounds[:-1] // _TOKENS_AT_ONCE)):
+        chunk = {name: values[at[first] : at[end]] for name, (values, at) in sent.items()}
+        places, contexts = known.places_of(chunk["word"]), chunk["context"].astype(np.int64)
 
         scores, waiting = np.zeros(len(places)), np.arange(len(places))
         while len(waiting):
@@ -560,39 +585,46 @@ def _score_tokens(bundles: pa.Table, counted: Counts, smoothing: Smoothing) -> p
             escaped = (entries < 0) & (contexts != ROOT)
             waiting, contexts = waiting[escaped], counted.tree.parents[contexts[escaped]]
 
-        (slots, bounds), (doc_ids, doc_bounds) = map(values_of, chunk.select(["slots", "doc_ids"]))
-        rows = np.repeat(doc_bounds[:-1], np.diff(bounds)) + slots
-        by_document = partial(np.bincount, rows, minlength=len(doc_ids))
-        pairs = owners(bounds_of(values_of(chunk["counts"])[0]))
-        columns = (
-            doc_ids,
-            by_document(),
-            by_document((places >= 0).take(pairs)).astype(np.int64),
-            by_document(base_logs[places].take(pairs)).astype(np.float64),
-            by_document(scores.take(pairs)).astype(np.float64),
-        )
-        sums.append(pa.table(dict(zip(_SUMS, columns))))
-    return pa.concat_tables(sums)
+        firsts = doc_bounds[first:end] - doc_bounds[first]
+        rows = np.repeat(firsts, np.diff(bounds[first : end + 1])) + chunk["slot"]
+        pairs, figures = owners(bounds_of(chunk["count"])), (places >= 0, base_logs[places], scores)
+        sums.append([np.bincount(rows, figure.take(pairs)) for figure in figures])
+    n_known, base, score = map(np.concatenate, zip(*sums))
+    n_known = n_known.astype(np.int64)
+    return {"doc_id": doc_ids, "n_known": n_known, "base_score": base, "score": score}
 
 
-def _by_document(sums: pa.Table) -> pa.Table:
+def _by_document(sums: Columns) -> Columns:
     """The sums of each id, in the order of the ids' hashes."""
-    doc_ids, *figures = (column.to_numpy() for column in sums.columns)
     # No two ids are mixed into the same key.
-    order, keys = in_order(_scattered(doc_ids))
+    order, keys = in_order(_scattered(sums["doc_id"]))
     firsts = runs(keys)[:-1]
-    added = (np.add.reduceat(figure[order], firsts) for figure in figures)
-    return pa.table([doc_ids[order[firsts]], *added], sums.column_names)
+    added = {name: np.add.reduceat(sums[name][order], firsts) for name in sums if name != "doc_id"}
+    return {"doc_id": sums["doc_id"][order[firsts]], **added}
 
 
-def _bundle_sums(sums: pa.Table, buckets: int) -> pa.Table:
-    """One row of arrays for each bucket of documents, which has each of them once."""
+def _bundle_sums(sums: Columns, buckets: int) -> pa.Table:
+    """One row of arrays for each bucket of documents, which has each of them once.
+
+    The arrays of a figure that `sums` does not add to are empty.
+    """
     sums = _by_document(sums)
-    bucket = parts_of(_scattered(sums["doc_id"].to_numpy()), buckets)
+    bucket = parts_of(_scattered(sums["doc_id"]), buckets)
     bounds = runs(bucket)
-    arrays = {name: list_array(sums[name].to_numpy(), bounds) for name in _SUMS}
+    arrays = {
+        name: list_array(np.empty(0, float if kind == "double" else np.int64), 0 * bounds)
+        for name, kind in _SUMS.items()
+    }
+    arrays |= {name: list_array(values, bounds) for name, values in sums.items()}
     return pa.table({"bucket": bucket[bounds[:-1]], **arrays})
 
 
 def _add_up(bundles: pa.Table) -> pa.Table:
-    return _by_document(pa.table({name: values_of(bundles[name])[0] for name in _SUMS}))
+    lists = {name: values_of(bundles[name]) for name in _SUMS}
+    doc_ids, id_bounds = lists.pop("doc_id")
+    places, firsts = kinds_of(_scattered(doc_ids))
+    sums = {"doc_id": doc_ids[firsts]}
+    for name, (values, bounds) in lists.items():
+        given = np.repeat(np.diff(bounds) > 0, np.diff(id_bounds))
+        sums[name] = np.bincount(places[given], values, len(firsts)).astype(values.dtype)
+    return pa.table(sums)

@@ -2,12 +2,14 @@
 
 Each task sends a parcel to every shard, so a large job has very many small ones. A parcel is
 therefore compressed in one go, however many columns it has. Like columns should be neighbours.
+Columns of 64-bit hashes would hardly shrink, so they follow as they are.
 """
 
 from __future__ import annotations
 
 import json
 import struct
+from collections.abc import Collection
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +22,9 @@ type Columns = dict[str, np.ndarray]
 # Each column has its values, and the bounds of the rows among them.
 type Lists = dict[str, tuple[np.ndarray, np.ndarray]]
 
-# A parcel begins with its number of rows, and its size when it is not compressed.
-_HEADER = "<qq"
+# A parcel begins with its number of rows, and the size of what is compressed: before and after.
+_HEADER = "<qqq"
+_HASH = np.dtype(np.uint64)
 
 
 def packed(columns: Columns) -> bytes:
@@ -52,28 +55,37 @@ def parcels_of(lists: Lists, rows: int) -> pa.Array:
     sizes = np.ascontiguousarray(np.diff(bounds, axis=0), "<i4")
     kinds = json.dumps({name: column.dtype.str for name, column in zip(lists, columns)}).encode()
     codec, parcels = pa.Codec("zstd"), []
+    are_hashes = [column.dtype == _HASH for column in columns]
     for number, (firsts, ends) in enumerate(pairwise(bounds[::rows].tolist())):
-        values = [column[first:end] for column, first, end in zip(columns, firsts, ends)]
-        content = b"".join([kinds, b"\n", sizes[number * rows : (number + 1) * rows], *values])
-        header = struct.pack(_HEADER, rows, len(content))
-        parcels.append(header + codec.compress(content, asbytes=True))
+        values, hashes = [kinds, b"\n", sizes[number * rows : (number + 1) * rows]], []
+        for column, is_hash, first, end in zip(columns, are_hashes, firsts, ends):
+            (hashes if is_hash else values).append(column[first:end])
+        compressed = codec.compress(content := b"".join(values), asbytes=True)
+        header = struct.pack(_HEADER, rows, len(content), len(compressed))
+        parcels.append(b"".join([header, compressed, *hashes]))
     return pa.array(parcels, pa.binary())
 
 
-def opened(parcels: pa.ChunkedArray) -> Lists:
+def opened(parcels: pa.ChunkedArray, only: Collection[str] | None = None) -> Lists:
     """The rows of one or more `parcels` whose columns have the same names and types."""
     codec, kinds, sizes, values = pa.Codec("zstd"), {}, [], []
     for parcel in parcels:
-        rows, size = struct.unpack_from(_HEADER, cell := parcel.as_buffer())
-        content = codec.decompress(cell[struct.calcsize(_HEADER) :], size, asbytes=True)
+        rows, size, compressed = struct.unpack_from(_HEADER, cell := parcel.as_buffer())
+        hashes_at = struct.calcsize(_HEADER) + compressed
+        content = codec.decompress(cell[hashes_at - compressed : hashes_at], size, asbytes=True)
         at = content.index(b"\n") + 1
         kinds = kinds or {name: np.dtype(kind) for name, kind in json.loads(content[:at]).items()}
         sizes.append(np.frombuffer(content, "<i4", rows * len(kinds), at).reshape(rows, -1))
         at += sizes[-1].nbytes
         for kind, count in zip(kinds.values(), sizes[-1].sum(axis=0).tolist()):
-            values.append(np.frombuffer(content, kind, count, at))
-            at += count * kind.itemsize
+            if kind == _HASH:
+                values.append(np.frombuffer(cell, kind, count, hashes_at))
+                hashes_at += count * kind.itemsize
+            else:
+                values.append(np.frombuffer(content, kind, count, at))
+                at += count * kind.itemsize
     return {
         name: (np.concatenate(values[number :: len(kinds)]), bounds_of(of_rows))
         for number, (name, of_rows) in enumerate(zip(kinds, np.concatenate(sizes).T))
+        if only is None or name in only
     }

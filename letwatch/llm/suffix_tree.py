@@ -105,13 +105,18 @@ class SuffixTree:
                 beyond[positions := positions[reaches]] = contexts
         return longest, beyond
 
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For each position, the longest retained suffix of what came before it."""
+    @cached_property
+    def state_of(self) -> np.ndarray:
+        """Each context's longest retained suffix."""
         state_of = np.arange(len(self))
         for _ in range(self.depths[-1]):
             state_of = np.where(self.retained[state_of], state_of, self.parents[state_of])
-        state_of = state_of.astype(np.min_scalar_type(len(self)))
-        return np.concatenate([state_of.take(self.forks(part)[0]) for _, part in tokens.parts()])
+        return state_of.astype(np.min_scalar_type(len(self)))
+
+    def states(self, tokens: Tokens) -> np.ndarray:
+        """For each position, the longest retained suffix of what came before it."""
+        parts = [self.state_of.take(self.forks(part)[0]) for _, part in tokens.parts()]
+        return np.concatenate(parts)
 
     def pruned(self, worth: np.ndarray) -> SuffixTree:
         """Retain each context whose `worth`, with that of its retained extensions, is positive."""
@@ -133,7 +138,7 @@ class Counts:
     keys: np.ndarray  # the word's place, times the size of the tree, plus the context
     counts: np.ndarray
 
-    @property
+    @cached_property
     def contexts(self) -> np.ndarray:
         return self.keys % len(self.tree)
 
@@ -145,6 +150,7 @@ class Counts:
         is_there[is_there] = self.keys[found[is_there]] == keys[is_there]
         return np.where(is_there, found, -1)
 
+    @cached_property
     def parent_entries(self) -> np.ndarray:
         return self.entries(self.keys // len(self.tree), self.tree.parents[self.contexts])
 
@@ -186,10 +192,14 @@ class Smoothing:
         escapes[ROOT] = self.unseen
         return escapes
 
+    def in_root(self, counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
+        """The root's probabilities of words with these `counts`."""
+        return (counts - leave_out + 1) / (1 / self.unseen - leave_out)
+
     def probabilities(self, counted: Counts, leave_out: int = 0) -> np.ndarray:
         """Each entry's probability; with `leave_out` 1, as if it had been seen once less."""
-        contexts, above, counts = counted.contexts, counted.parent_entries(), counted.counts
-        found = (counts - leave_out + 1) / (1 / self.unseen - leave_out)
+        contexts, above, counts = counted.contexts, counted.parent_entries, counted.counts
+        found = self.in_root(counts, leave_out)
         depths = counted.tree.depths[contexts]
         for depth in range(1, counted.tree.depths[-1] + 1):
             level = np.flatnonzero(depths == depth)

@@ -203,6 +203,36 @@ def test_each_wave_frees_its_shuffle_files_before_the_next_begins(spark, monkeyp
     assert left_by == {"branches": [0, 0, 0], "sums": [0, 0, 0]}
 
 
+def test_each_wave_reads_the_texts_once(spark):
+    draw, read = Random(3), spark.sparkContext.accumulator(0)
+    docs = documents(spark, [(n, patterned(draw)) for n in range(100)])
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = docs.mapInArrow(counted, docs.schema)
+    model = LanguageModel.fit(docs, task_bytes=1_500)
+    in_fitting = read.value
+    assert model.score(docs).count() == 100
+    # Beside their three waves, both measure the texts. Fitting also finds and counts the trunk.
+    assert (in_fitting, read.value - in_fitting) == (600, 400)
+
+
+@pytest.mark.parametrize("task_bytes", [16 << 20, 3_000, 700])
+def test_scores_do_not_depend_on_which_words_have_a_code(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(language_model, "CODED_WORDS", 3)
+    draw = Random(7)
+    rows = [(n, patterned(draw)) for n in range(300)]
+    model = LanguageModel.fit(documents(spark, rows[:40]), task_bytes=task_bytes)
+    by_hand = TreeByHand([text for _, text in rows[:40]], depth=4)
+    assert len(model.branching.coded_words) == 3 < len(by_hand.after[()])
+    assert_same_rows(
+        model.score(documents(spark, rows)), [(n, *by_hand.figures(text)) for n, text in rows]
+    )
+
+
 def test_a_task_unpacks_only_a_piece_of_its_shard_at_a_time(spark):
     draw = Random(4)
     phrases = [" ".join(f"w{draw.randrange(20_000)}" for _ in range(5)) for _ in range(4_000)]

@@ -20,3 +20,14 @@ def test_parcels_give_back_their_rows_whatever_their_types_and_lengths():
     for name, given in lists.items():
         for array, expected in zip(found[name], given, strict=True):
             np.testing.assert_array_equal(array, expected, strict=True)
+
+
+def test_some_columns_of_a_parcel_are_opened_without_the_others():
+    kinds = {"a": np.uint64, "b": np.int16, "c": np.uint64, "d": np.float64}
+    lists = {
+        name: (np.arange(n, n + 3).astype(kind), np.array([0, 1, 3]))
+        for n, (name, kind) in enumerate(kinds.items())
+    }
+    found = opened(pa.chunked_array([parcels_of(lists, rows=1)]), only=("c", "d"))
+    values = {name: column.tolist() for name, (column, _) in found.items()}
+    assert values == {"c": [2, 3, 4], "d": [3, 4, 5]}
